@@ -1,0 +1,38 @@
+"""The models over the flat tables of a data folder, computed on demand.
+
+Nothing is stored, so a report reads and shuffles only the columns that it uses.
+"""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from farehouse.models import fact as fact_model
+from farehouse.models import marts, staging
+from farehouse.models.zones import flag_airports, stage_zones
+from farehouse.sources.tables import read_table
+
+
+def zones(spark: SparkSession, data_dir: str) -> DataFrame:
+    return flag_airports(stage_zones(read_table(spark, data_dir, "zone_lookup")))
+
+
+def typed_rows(spark: SparkSession, data_dir: str, table: str = "trip_records") -> DataFrame:
+    """Every loaded row with staged names and types, valid or not."""
+    return staging.type_rows(read_table(spark, data_dir, table))
+
+
+def trips(spark: SparkSession, data_dir: str, table: str = "trip_records") -> DataFrame:
+    """The fact without its zone columns."""
+    return fact_model.with_measures(fact_model.latest_trips(staging.clean(typed_rows(spark, data_dir, table))))
+
+
+def fact(spark: SparkSession, data_dir: str, table: str = "trip_records") -> DataFrame:
+    latest = fact_model.latest_trips(staging.clean(typed_rows(spark, data_dir, table)))
+    return fact_model.fact_rows(latest, zones(spark, data_dir))
+
+
+def daily_mart(spark: SparkSession, data_dir: str) -> DataFrame:
+    return marts.daily_revenue(fact(spark, data_dir))
+
+
+def hourly_mart(spark: SparkSession, data_dir: str) -> DataFrame:
+    return marts.hourly_demand(fact(spark, data_dir))

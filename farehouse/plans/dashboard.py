@@ -1,0 +1,18 @@
+"""Publish the dashboard's data sets."""
+
+from pyspark.sql import DataFrame
+
+from farehouse.models import relations
+from farehouse.plans.build import refresh_marts
+from farehouse.reports.dashboard import panels
+from farehouse.storage.warehouse import Relation, Warehouse
+
+
+def refresh_dashboard(warehouse: Warehouse) -> dict[str, DataFrame]:
+    """Store each data set as the table ``dashboard_<name>`` of the marts layer, and return them by name.
+
+    The marts first catch up with the fact, so that all data sets show the same state.
+    """
+    refresh_marts(warehouse)
+    data_sets = panels(*map(warehouse.read, relations.FACT_AND_MARTS))
+    return {name: warehouse.store(Relation("marts", f"dashboard_{name}"), rows) for name, rows in data_sets.items()}
