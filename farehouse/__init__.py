@@ -1 +1,8 @@
 """A layered warehouse for metered cab trips, built on PySpark."""
+
+import sys
+
+from pyspark import cloudpickle
+
+# The few functions that run in tasks travel with them, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -1,73 +1,109 @@
-"""Typing of semi-structured records.
+"""Typed fields of the semi-structured records in a column ``src``, held as variants or as JSON text.
 
-These functions take and give SQL text, so that one definition serves DataFrames and catalog views.
-Spark's own variant casts are too generous for a raw layer: they read ``true`` as 1, ``"12d"`` as 12
-and a bare date as midnight.
+Keys are case-sensitive. Text converts only if it is a plain decimal or an ISO date and time, because
+Spark's casts would also read "12d" as 12 and "2024" as a New Year's midnight. Whole numbers are
+rounded half away from zero. Everything here gives SQL text, so that one definition serves both
+DataFrames and catalog views.
 """
 
-_PLAIN_DECIMAL = r"\A[+-]?(\d+\.?\d*|\.\d+)\z"
-_ISO_TIME = r"\A\d\d\d\d-\d\d-\d\d[ T]\d\d:\d\d:\d\d(\.\d+)?\z"
+from collections.abc import Mapping, Sequence
+
+_PLAIN_DECIMAL = r"\A[+-]?(?:\d+(?:\.\d*)?|\.\d+)\z"
+_WITH_EXPONENT = r"\d[eE][+-]?\d+\z"
+_ISO_TIME = r"\A\d\d\d\d-\d\d-\d\d[ T]\d\d:\d\d:\d\d(?:\.\d+)?\z"
+_TEXT_FORM = {"double": _PLAIN_DECIMAL, "bigint": _PLAIN_DECIMAL, "timestamp_ntz": _ISO_TIME}
+
+# A cast to bigint cuts a fraction off, while a cast to a decimal rounds it.
+_READ_AS = {"double": "double", "bigint": "decimal(19,0)", "timestamp_ntz": "timestamp_ntz"}
+
 _STRICT_JSON = (
     "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'broken')"
 )
 
 
-def parse_object(text: str, data_type: str) -> str:
-    """JSON text as a struct or map, or null unless the text is exactly one well-formed object.
+def evaluated_once(expression: str, name: str) -> str:
+    """A costly column. Spark would copy a plain one into every filter that uses it, but never a generator."""
+    return f"explode(array({expression})) AS {name}"
+
+
+def parsed_object(data_type: str, name: str) -> str:
+    """A column ``name`` with the JSON text ``src`` as a struct or map; null unless it is one well-formed object.
 
     ``from_json`` stops at the first closing brace and keeps what it read before an error. Parsing
     the text inside an envelope shows both: the envelope is left open or marked as broken.
     """
-    envelope = f"""concat('{{"record":', {text}, ',"closed":true}}')"""
+    envelope = """concat('{"record":', src, ',"closed":true}')"""
     parsed = f"from_json({envelope}, 'record {data_type}, closed boolean, broken string', {_STRICT_JSON})"
-    return f"get(filter(array({parsed}), parsed -> parsed.closed AND parsed.broken IS NULL), 0).record"
-
+    return evaluated_once(f"get(filter(array({parsed}), e -> e.closed AND e.broken IS NULL), 0).record", name)
 
-def as_text(value: str) -> str:
-    return f"try_cast({value} AS STRING)"
-
-
-def as_number(value: str) -> str:
-    """A variant number, or text in plain decimal notation, as a double; otherwise null."""
-    return (
-        f"CASE WHEN schema_of_variant({value}) NOT IN ('STRING', 'BOOLEAN', 'TIMESTAMP')"
-        f" OR {as_text(value)} RLIKE r'{_PLAIN_DECIMAL}' THEN try_cast({value} AS DOUBLE) END"
-    )
 
+def value_kind(variant: str) -> str:
+    """The JSON kind of a variant: null, string, boolean, array, object or number."""
+    kinds = "'VOID', 'null', 'STRING', 'string', 'BOOLEAN', 'boolean', 'ARRAY', 'array', 'OBJECT', 'object'"
+    return f"ifnull(map({kinds})[substring_index(schema_of_variant({variant}), '<', 1)], 'number')"
 
-def as_whole_number(value: str) -> str:
-    """Like :func:`as_number`, rounded half away from zero. Integers keep all 64 bits."""
-    return (
-        f"CASE WHEN schema_of_variant({value}) = 'BIGINT' THEN try_cast({value} AS BIGINT)"
-        f" ELSE try_cast(round({as_number(value)}) AS BIGINT) END"
-    )
 
+class VariantRecords:
+    """Records as the file load stores them. Values that are not text convert by Spark's casts.
 
-def as_time(value: str) -> str:
-    """A variant wall-clock time, or ISO text with both date and time; otherwise null."""
-    return (
-        f"CASE WHEN schema_of_variant({value}) = 'TIMESTAMP_NTZ' OR {as_text(value)} RLIKE r'{_ISO_TIME}'"
-        f" THEN try_cast({value} AS TIMESTAMP_NTZ) END"
-    )
+    Every field is asked for with a type, which Spark reads straight from that field's Parquet column.
+    """
 
+    helper_columns: Sequence[str] = ()
 
-_CONVERSIONS = {"string": as_text, "double": as_number, "bigint": as_whole_number, "timestamp_ntz": as_time}
+    def text(self, key: str) -> str:
+        """Any value as text; null only if the key is absent or null."""
+        return self._get(key, "string")
 
+    def value(self, key: str, data_type: str) -> str:
+        """The value as ``data_type``, or null if it is absent or does not convert."""
+        if data_type == "string":
+            return self.text(key)
+        # Numbers and times have no binary form, so only text is held against the pattern.
+        acceptable = f"(string({self._get(key, 'binary')}) RLIKE r'{_TEXT_FORM[data_type]}') IS NOT FALSE"
+        return f"try_cast(if({acceptable}, {self._get(key, _READ_AS[data_type])}, NULL) AS {data_type})"
 
-def convert(value: str, data_type: str) -> str:
-    """A variant as ``data_type``, or null if it is missing or does not convert."""
-    return _CONVERSIONS[data_type](value)
+    def _get(self, key: str, data_type: str) -> str:
+        return f"try_variant_get(src, '$.{key}', '{data_type}')"
 
 
-def is_unconvertible(value: str, data_type: str) -> str:
-    """True if a value is present, is not a JSON null and still converts to nothing."""
-    return f"({value} IS NOT NULL AND NOT is_variant_null({value}) AND {convert(value, data_type)} IS NULL)"
+class JsonRecords:
+    """Records as JSON text, of which the keys in ``types`` can be read.
 
+    Each of the ``helper_columns`` must be added first, in turn: the values as text, and those of
+    the numeric keys that are numerals.
+    """
 
-def value_kind(value: str) -> str:
-    """The JSON kind of a variant: null, string, boolean, array, object or number."""
-    return (
-        f"CASE substring_index(schema_of_variant({value}), '<', 1) WHEN 'VOID' THEN 'null'"
-        " WHEN 'STRING' THEN 'string' WHEN 'BOOLEAN' THEN 'boolean' WHEN 'ARRAY' THEN 'array'"
-        " WHEN 'OBJECT' THEN 'object' ELSE 'number' END"
-    )
+    is_broken = "(src IS NOT NULL AND texts IS NULL)"
+
+    def __init__(self, types: Mapping[str, str]) -> None:
+        self._numeric_keys = [key for key, data_type in types.items() if data_type in ("double", "bigint")]
+        as_texts = ", ".join(f"{key}: string" for key in types)
+        self.helper_columns = (parsed_object(f"struct<{as_texts}>", "texts"), self._numerals())
+
+    def text(self, key: str) -> str:
+        """Any value as text; null only if the key is absent or null."""
+        return f"texts.{key}"
+
+    def value(self, key: str, data_type: str) -> str:
+        """The value as ``data_type``, or null if it is absent or does not convert."""
+        if data_type == "string":
+            return self.text(key)
+        if data_type == "timestamp_ntz":
+            return f"if({self.text(key)} RLIKE r'{_ISO_TIME}', try_cast({self.text(key)} AS timestamp_ntz), NULL)"
+        numeral = f"numerals[{self._numeric_keys.index(key)}]"
+        return f"try_cast(try_cast({numeral} AS {_READ_AS[data_type]}) AS {data_type})"
+
+    def _numerals(self) -> str:
+        texts = ", ".join(map(self.text, self._numeric_keys))
+        paths = ", ".join(f"'$.{key}'" for key in self._numeric_keys)
+        # Only a JSON number may have an exponent. That is rare enough to parse the record again for it.
+        is_number = "schema_of_variant(try_variant_get(try_parse_json(src), path)) != 'STRING'"
+        is_numeral = f"text RLIKE r'{_PLAIN_DECIMAL}' OR (text RLIKE r'{_WITH_EXPONENT}' AND {is_number})"
+        numerals = f"zip_with(array({texts}), array({paths}), (text, path) -> if({is_numeral}, text, NULL))"
+        return evaluated_once(numerals, "numerals")
+
+
+def is_unconvertible(records: VariantRecords | JsonRecords, key: str, data_type: str) -> str:
+    """True if a key has a value, and that converts to nothing."""
+    return f"({records.text(key)} IS NOT NULL AND {records.value(key, data_type)} IS NULL)"

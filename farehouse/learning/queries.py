@@ -1,4 +1,4 @@
-"""Fit the models on the trips of a data folder, and apply them to trips that they have not seen."""
+"""Fit the models on the trips in a ``folder``, a warehouse or a data folder, and apply them to unseen trips."""
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -6,15 +6,17 @@ from pyspark.sql import functions as F
 
 from farehouse.city import LOADED_MONTHS, TRAINING_END, Period
 from farehouse.learning import demand, durations, generosity, tariffs
-from farehouse.models import loaded
+from farehouse.models.access import models_in
+from farehouse.models.staging import TRIP_ID
+from farehouse.sources.fields import TRIP_KEY
 from farehouse.storage.scratch import materialize, scratch_folder
 
-_KNOWN_AT_PICKUP = ("trip_id", "pickup_at", "pickup_location_id", "dropoff_location_id", "trip_distance")
+_KNOWN_AT_PICKUP = (*TRIP_KEY, "pickup_at", "pickup_location_id", "dropoff_location_id", "trip_distance")
 
 
 def _earlier_and_later(trips: DataFrame) -> tuple[DataFrame, DataFrame]:
     stored, is_earlier = materialize(trips), F.expr(f"pickup_at < TIMESTAMP_NTZ '{TRAINING_END}'")
-    return stored.where(is_earlier), stored.where(~is_earlier)
+    return stored.where(is_earlier), stored.where(~is_earlier).withColumn("trip_id", F.expr(TRIP_ID))
 
 
 def _stored(spark: SparkSession, model: PipelineModel) -> PipelineModel:
@@ -23,39 +25,41 @@ def _stored(spark: SparkSession, model: PipelineModel) -> PipelineModel:
     return PipelineModel.load(path)
 
 
-def fare_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Base fare, price per mile and price per minute of each pickup borough."""
-    return tariffs.fit_tariffs(loaded.fact(spark, data_dir))
+def fare_model(spark: SparkSession, folder: str) -> DataFrame:
+    """What riders effectively pay in each pickup borough: base fare, price per mile and price per minute."""
+    return tariffs.fit_tariffs(models_in(spark, folder).fact)
 
 
-def duration_outlier_limits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each pickup zone's normal range of trip durations."""
-    return durations.normal_ranges(loaded.trips(spark, data_dir))
+def duration_outlier_limits(spark: SparkSession, folder: str) -> DataFrame:
+    """Each pickup zone's normal range of trip durations, as limits for checks of new trips."""
+    return durations.normal_ranges(models_in(spark, folder).trips)
 
 
-def trip_duration_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn and store the duration model, and predict the later trips with it."""
-    trips = loaded.trips(spark, data_dir).where(durations.ORDINARY_DURATION)
+def trip_duration_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Learn how long trips take, store the model, and predict the later trips with the stored one."""
+    trips = models_in(spark, folder).trips.where(durations.ORDINARY_DURATION)
     earlier, later = _earlier_and_later(trips.select(*_KNOWN_AT_PICKUP, "trip_duration_minutes"))
     scored = durations.predict_durations(_stored(spark, durations.fit_duration_model(earlier)), later)
     return scored.selectExpr("trip_id", "trip_duration_minutes AS actual_minutes", "predicted_minutes")
 
 
-def generous_tip_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn and store the tip model, and score the later card trips with it."""
-    trips = generosity.rated_card_trips(loaded.trips(spark, data_dir))
+def generous_tip_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Learn which card trips tip a fifth of the fare, store the model, and score the later trips with it."""
+    trips = generosity.rated_card_trips(models_in(spark, folder).trips)
     earlier, later = _earlier_and_later(trips.select(*_KNOWN_AT_PICKUP, "vendor_id", "fare_amount", "is_generous"))
     scored = generosity.predict_generosity(_stored(spark, generosity.fit_tip_model(earlier)), later)
     return scored.select("trip_id", "is_generous", "probability")
 
 
-def hourly_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Forecast the last loaded month's hourly pickups of every zone from the months before."""
-    hourly = materialize(loaded.hourly_mart(spark, data_dir).select("pickup_hour", "pickup_location_id", "trip_count"))
+def hourly_demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Forecast every zone's hourly pickups in the last loaded month from the months before, beside the real ones."""
+    models = models_in(spark, folder)
+    hourly = materialize(models.hourly_mart.select("pickup_hour", "pickup_location_id", "trip_count"))
     history, ahead = Period(LOADED_MONTHS.start, TRAINING_END), Period(TRAINING_END, LOADED_MONTHS.end)
-    return demand.forecast(hourly, loaded.zones(spark, data_dir), history, ahead)
+    return demand.forecast(hourly, models.zones, history, ahead)
 
 
-def zone_demand_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pickup zones grouped by the shape of their day."""
-    return demand.cluster_zones(loaded.hourly_mart(spark, data_dir), loaded.zones(spark, data_dir))
+def zone_demand_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Pickup zones grouped by the shape of their day, which tells commuter, office and night-life areas apart."""
+    models = models_in(spark, folder)
+    return demand.cluster_zones(models.hourly_mart, models.zones)

@@ -27,24 +27,22 @@ _ENDS = ("pickup", "dropoff")
 ZONE_COLUMNS = (*(f"{end}_{name}" for end in _ENDS for name in ("borough", "zone", "service_zone")), "is_airport_trip")
 
 
-def latest_trips(staged: DataFrame, version: Sequence[str] = ("loaded_at",)) -> DataFrame:
-    """The latest staged version of each trip, once. A null load time counts as the latest.
-
-    Versions meet on file and row number, which sort faster and shuffle smaller than their hash;
-    ``trip_id`` is computed afterwards, and only if it is used.
-    """
-    return latest_version(staged, TRIP_KEY, version).withColumn("trip_id", F.expr(TRIP_ID))
-
-
 def calendar_columns(time: str) -> dict[str, Column]:
+    """The pickup's date, hour of day and weekday, taken from the wall-clock column ``time``."""
     day = F.col(time).cast("date")
     return {"pickup_date": day, "pickup_hour_of_day": F.hour(time), "pickup_day_name": F.dayname(day)}
 
 
-def with_measures(trips: DataFrame) -> DataFrame:
-    """Add the fact's columns that need no zones. A ratio is null where its divisor is 0."""
-    return trips.withColumns(
+def latest_trips(staged: DataFrame, version: Sequence[str] = ("loaded_at",)) -> DataFrame:
+    """The latest staged version of each trip, once, with all fact columns that need no zones.
+
+    A null load time counts as the latest, and a ratio is null where its divisor is 0. Versions meet
+    on file and row number, which shuffle smaller than their hash; ``trip_id`` is computed
+    afterwards, and only if it is used.
+    """
+    return latest_version(staged, TRIP_KEY, version).withColumns(
         {
+            "trip_id": F.expr(TRIP_ID),
             "pickup_hour": clock.hour_start("pickup_at"),
             **calendar_columns("pickup_at"),
             "trip_duration_minutes": clock.minutes_crossed("pickup_at", "dropoff_at"),
@@ -62,8 +60,8 @@ def zones_as(zones: DataFrame, end: str) -> DataFrame:
 def with_zones(trips: DataFrame, zones: DataFrame) -> DataFrame:
     """Add both ends' zone columns and ``is_airport_trip``. Trips with unknown zones stay, without names.
 
-    Spark broadcasts the dimension while its size is under the session's limit, and otherwise
-    shuffles and splits the busy zones.
+    There is no join hint: Spark broadcasts the dimension while its size is under the session's
+    limit, and otherwise shuffles and splits the busy zones.
     """
     for end in _ENDS:
         trips = trips.join(zones_as(zones, end), f"{end}_location_id", "left")
@@ -72,4 +70,4 @@ def with_zones(trips: DataFrame, zones: DataFrame) -> DataFrame:
 
 def fact_rows(trips: DataFrame, zones: DataFrame, columns: Sequence[str] = FACT_COLUMNS) -> DataFrame:
     """The fact of ``trips``, as given by :func:`latest_trips`. ``columns`` may name any staged column too."""
-    return with_zones(with_measures(trips), zones).selectExpr(*columns)
+    return with_zones(trips, zones).selectExpr(*columns)

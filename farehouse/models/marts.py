@@ -14,20 +14,24 @@ from farehouse.storage.warehouse import Relation
 # Zone names repeat, so grouping by these merges the ids that share both names.
 PICKUP_NAMES = ("pickup_borough", "pickup_zone")
 
-_SUMMED = {"gross_revenue": "total_amount", "fare_revenue": "fare_amount", "tip_revenue": "tip_amount"}
+# What each measure means, for all marts and reports. Sums and means skip nulls.
+_MEASURES = {
+    "trip_count": "count(*)",
+    "airport_trip_count": "count_if(is_airport_trip)",
+    "gross_revenue": "sum(total_amount)",
+    "fare_revenue": "sum(fare_amount)",
+    "tip_revenue": "sum(tip_amount)",
+}
 
 
 def measures(*names: str) -> list[Column]:
-    """Aggregates over trips by the names that all marts and reports use; ``avg_x`` is the mean of ``x``."""
+    """Counts and sums over trips, by name."""
+    return [F.expr(f"{_MEASURES[name]} AS {name}") for name in names]
 
-    def aggregate(name: str) -> str:
-        if name.startswith("avg_"):
-            return f"avg({name.removeprefix('avg_')})"
-        if name in _SUMMED:
-            return f"sum({_SUMMED[name]})"
-        return {"trip_count": "count(*)", "airport_trip_count": "count_if(is_airport_trip)"}[name]
 
-    return [F.expr(f"{aggregate(name)} AS {name}") for name in names]
+def means(*columns: str) -> list[Column]:
+    """The plain mean of each column, named ``avg_<column>``."""
+    return [F.expr(f"avg({column}) AS avg_{column}") for column in columns]
 
 
 def totals(*names: str) -> list[Column]:
@@ -39,15 +43,16 @@ def daily_revenue(fact: DataFrame) -> DataFrame:
     """Revenue, tips and trip efficiency per pickup date, borough and zone name."""
     return fact.groupBy("pickup_date", *PICKUP_NAMES).agg(
         *measures("trip_count", "airport_trip_count", "gross_revenue", "fare_revenue", "tip_revenue"),
-        *measures("avg_tip_pct_of_fare", "avg_trip_distance", "avg_trip_duration_minutes", "avg_revenue_per_mile"),
+        *means("tip_pct_of_fare", "trip_distance", "trip_duration_minutes", "revenue_per_mile"),
     )
 
 
 def hourly_demand(fact: DataFrame) -> DataFrame:
     """Demand per clock hour and pickup zone id. The hour's calendar columns are added after grouping."""
     grouped = fact.groupBy("pickup_hour", "pickup_location_id", *PICKUP_NAMES).agg(
-        *measures("trip_count", "gross_revenue", "avg_total_amount", "avg_trip_distance"),
-        *measures("avg_trip_duration_minutes", "airport_trip_count"),
+        *measures("trip_count", "gross_revenue"),
+        *means("total_amount", "trip_distance", "trip_duration_minutes"),
+        *measures("airport_trip_count"),
     )
     calendar = calendar_columns("pickup_hour")
     return grouped.withColumns(calendar).selectExpr("pickup_hour", *calendar, *grouped.columns[1:])
@@ -75,16 +80,34 @@ class Mart:
     """A stored aggregate of the fact that can be refreshed date by date.
 
     Attributes:
+        inputs: the columns of the fact that ``aggregate`` reads.
         dated_by: the date or time column that gives a mart row's date.
         days_ahead: a row also depends on the pickups of this many days after its date.
     """
 
     relation: Relation
     aggregate: Callable[[DataFrame], DataFrame]
+    inputs: tuple[str, ...]
     dated_by: str = "pickup_date"
     days_ahead: int = 0
 
 
-DAILY_MART = Mart(relations.DAILY_REVENUE, daily_revenue)
-HOURLY_MART = Mart(relations.HOURLY_DEMAND, hourly_demand)
-AIRPORT_MART = Mart(relations.AIRPORT_DEMAND, airport_demand, dated_by="window_start", days_ahead=1)
+_COMMON_INPUTS = (*PICKUP_NAMES, "is_airport_trip", "total_amount", "trip_distance", "trip_duration_minutes")
+
+DAILY_MART = Mart(
+    relations.DAILY_REVENUE,
+    daily_revenue,
+    inputs=("pickup_date", *_COMMON_INPUTS, "fare_amount", "tip_amount", "tip_pct_of_fare", "revenue_per_mile"),
+)
+HOURLY_MART = Mart(
+    relations.HOURLY_DEMAND,
+    hourly_demand,
+    inputs=("pickup_hour", "pickup_location_id", *_COMMON_INPUTS),
+)
+AIRPORT_MART = Mart(
+    relations.AIRPORT_DEMAND,
+    airport_demand,
+    inputs=("pickup_at", "pickup_zone", "total_amount"),
+    dated_by="window_start",
+    days_ahead=1,
+)

@@ -2,15 +2,20 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from farehouse.models import loaded, relations, staging
+from farehouse.models import relations, staging
+from farehouse.models.access import Models
 from farehouse.models.fact import fact_rows, latest_trips
-from farehouse.models.zones import flag_airports, stage_zones
+from farehouse.models.zones import flag_airports
 from farehouse.sources.tables import read_table
 from farehouse.storage.warehouse import Warehouse
 
 
 def staging_trips(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
-    """Typed, cleaned and keyed raw records, also offered as the session's view ``stg_yellow_taxi_trips``."""
+    """The raw records that describe a possible trip, typed and keyed, with repeats and older versions.
+
+    They are also offered as the session's view ``stg_yellow_taxi_trips``. A value that does not
+    convert becomes null, or fails the query if ``strict`` is set.
+    """
     staged = staging.clean(staging.type_records(read_table(spark, data_dir, "raw_trips"), strict))
     staged.createOrReplaceTempView(relations.STAGED_TRIPS.name)
     return spark.table(relations.STAGED_TRIPS.name)
@@ -18,26 +23,26 @@ def staging_trips(spark: SparkSession, data_dir: str, strict: bool = False) -> D
 
 def zone_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """The zones with their airport flag, built on the session's view ``stg_taxi_zones``."""
-    stage_zones(read_table(spark, data_dir, "zone_lookup")).createOrReplaceTempView(relations.STAGED_ZONES.name)
+    Models(spark, data_dir).staged_zones.createOrReplaceTempView(relations.STAGED_ZONES.name)
     return Warehouse.in_scratch(spark).store(relations.ZONES, flag_airports(spark.table(relations.STAGED_ZONES.name)))
 
 
 def trip_fact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The trip fact of the flat loaded rows."""
-    return Warehouse.in_scratch(spark).store(relations.FACT, loaded.fact(spark, data_dir))
+    """The fact of the flat loaded rows: each trip's latest valid version, ready for analysis."""
+    return Warehouse.in_scratch(spark).store(relations.FACT, Models(spark, data_dir).fact)
 
 
 def trip_fact_from_raw(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The trip fact of the semi-structured raw records."""
-    trips = latest_trips(staging.clean(staging.type_records(read_table(spark, data_dir, "raw_trips"))))
-    return Warehouse.in_scratch(spark).store(relations.FACT, fact_rows(trips, loaded.zones(spark, data_dir)))
+    """The same fact, built from semi-structured records whose keys and types drift."""
+    fact = fact_rows(latest_trips(staging_trips(spark, data_dir)), Models(spark, data_dir).zones)
+    return Warehouse.in_scratch(spark).store(relations.FACT, fact)
 
 
 def daily_revenue_mart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Revenue, tips and trip efficiency per pickup date, borough and zone name."""
-    return Warehouse.in_scratch(spark).store(relations.DAILY_REVENUE, loaded.daily_mart(spark, data_dir))
+    """Revenue, tips and trip efficiency per pickup date, borough and zone name; the base of the revenue reports."""
+    return Warehouse.in_scratch(spark).store(relations.DAILY_REVENUE, Models(spark, data_dir).daily_mart)
 
 
 def hourly_zone_demand_mart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Demand per clock hour and pickup zone id."""
-    return Warehouse.in_scratch(spark).store(relations.HOURLY_DEMAND, loaded.hourly_mart(spark, data_dir))
+    """Trips and their means per clock hour and pickup zone id; the base of the demand reports."""
+    return Warehouse.in_scratch(spark).store(relations.HOURLY_DEMAND, Models(spark, data_dir).hourly_mart)

@@ -1,6 +1,8 @@
 """The tables and views of the warehouse."""
 
-from farehouse.sources.fields import FILE_MONTH_PATTERN
+from dataclasses import replace
+
+from farehouse.sources.fields import FILE_MONTH_PATTERN, TRIP_KEY
 from farehouse.storage.warehouse import Relation
 
 # All versions of a trip come from one file, while a correction can move it to any date. Keeping
@@ -32,7 +34,7 @@ TEST_REPORT = Relation("transform", "data_test_report")
 TEST_FAILURES = Relation("transform", "data_test_failures")
 
 ZONES = Relation("marts", "dim_zones")
-FACT = Relation("marts", "fct_taxi_trips", "incremental", BY_SOURCE_FILE, sort_by=("pickup_at",))
+FACT = Relation("marts", "fct_taxi_trips", "incremental", BY_SOURCE_FILE, sort_by=("pickup_date",), key=("trip_id",))
 DAILY_REVENUE = Relation("marts", "mart_daily_revenue", partition_by=by_month("pickup_date"))
 HOURLY_DEMAND = Relation("marts", "agg_hourly_zone_demand", partition_by=by_month("pickup_date"))
 AIRPORT_DEMAND = Relation("marts", "agg_airport_demand", partition_by=by_month("window_start"))
@@ -43,3 +45,12 @@ FACT_AND_MARTS = (FACT, DAILY_REVENUE, HOURLY_DEMAND)
 
 # The models of a build, each after those that it reads.
 MODELS = (STAGED_TRIPS, STAGED_ZONES, ZONES, *FACT_AND_MARTS)
+
+
+def dashboard(data_set: str) -> Relation:
+    return Relation("marts", f"dashboard_{data_set}")
+
+
+def trips_behind(mart: Relation) -> Relation:
+    """A narrow stand-in for the fact, from which a stream refreshes one mart."""
+    return replace(FACT, layer="transform", name=f"trips_behind_{mart.name}", key=TRIP_KEY)

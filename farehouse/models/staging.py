@@ -3,15 +3,16 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farehouse.functions import records
 from farehouse.functions.numbers import whole_number
-from farehouse.sources.fields import LINEAGE, TRIP_FIELDS
+from farehouse.functions.records import JsonRecords, VariantRecords, is_unconvertible
+from farehouse.sources.fields import FILE_KEYS, LINEAGE, TRIP_FIELDS
 
 # The limits of a plausible trip, inclusive. Null and NaN are outside them.
 _PLAUSIBLE_DISTANCE = "trip_distance BETWEEN 0 AND 100"
 _PLAUSIBLE_TOTAL = "total_amount BETWEEN 0 AND 1000"
 
 IS_VALID = f"pickup_at < dropoff_at AND {_PLAUSIBLE_DISTANCE} AND {_PLAUSIBLE_TOTAL}"
+IS_REJECTED = f"({IS_VALID}) IS NOT TRUE"
 
 # The same rule taken apart: each condition is true if a row breaks it, and never null.
 BROKEN_RULES = {
@@ -24,43 +25,23 @@ BROKEN_RULES = {
 
 TRIP_ID = "md5(concat_ws('|', ifnull(source_file, ''), ifnull(string(source_row_number), '')))"
 
-_FIELD_VARIANTS = f"struct<{', '.join(f'{field.key}: variant' for field in TRIP_FIELDS)}>"
-
-
-def _evaluated_once(expression: str, name: str) -> str:
-    """Spark copies a plain column into every filter that uses it, but never a generator."""
-    return f"explode(array({expression})) AS {name}"
-
-
-def parsed_fields(name: str) -> str:
-    """A column ``name`` with one variant per file key of the JSON text ``src``; null if that is no object."""
-    return _evaluated_once(records.parse_object("src", _FIELD_VARIANTS), name)
-
-
-def _stored_value(key: str) -> str:
-    return f"try_variant_get(src, '$.{key}')"
-
-
-def record_field(key: str, data_type: str) -> str:
-    """SQL for one field of the variant ``src``, null if it is absent or does not convert."""
-    return records.convert(_stored_value(key), data_type)
-
 
 def _typing_steps(raw: DataFrame, strict: bool) -> list[list[str]]:
     """The select lists that lead from raw records, as JSON text or variants, to typed fields."""
-    is_text = dict(raw.dtypes)["src"] == "string"
-    values = {field: f"src.{field.key}" if is_text else _stored_value(field.key) for field in TRIP_FIELDS}
+    records = JsonRecords(FILE_KEYS) if dict(raw.dtypes)["src"] == "string" else VariantRecords()
+    prepared = [["*", helper] for helper in records.helper_columns]
+    typed = [f"{records.value(field.key, field.data_type)} AS {field.name}" for field in TRIP_FIELDS]
     others = [*LINEAGE, *(name for name in raw.columns if name not in ("src", *LINEAGE))]
-    steps = [[parsed_fields("src"), *others]] if is_text else []
-    if strict:
-        failures = " ".join(
-            f"WHEN {records.is_unconvertible(value, field.data_type)} THEN raise_error(concat_ws(' ',"
-            f" '{field.key} is no {field.data_type} in', source_file, 'row', string(source_row_number)))"
-            for field, value in values.items()
-        )
-        steps.append([_evaluated_once(f"CASE {failures} ELSE src END", "src"), *others])
-    typed = [f"{records.convert(value, field.data_type)} AS {field.name}" for field, value in values.items()]
-    return [*steps, [*typed, *others]]
+    if not strict:
+        return [*prepared, [*typed, *others]]
+    failures = " ".join(
+        f"WHEN {is_unconvertible(records, field.key, field.data_type)} THEN raise_error(concat_ws(' ',"
+        f" '{field.key} is no {field.data_type} in', source_file, 'row', string(source_row_number)))"
+        for field in TRIP_FIELDS
+    )
+    checked = f"CASE {failures} ELSE struct({', '.join(typed)}) END AS trip"
+    # Unpacking by a generator keeps later filters from dropping a row before it is checked.
+    return [*prepared, [checked, *others], ["inline(array(trip))", *others]]
 
 
 def type_records(raw: DataFrame, strict: bool = False) -> DataFrame:
@@ -76,20 +57,21 @@ def type_records(raw: DataFrame, strict: bool = False) -> DataFrame:
 
 def rename_rows(rows: DataFrame) -> DataFrame:
     """Give flat loaded rows, whose columns are the file keys in lower case, their staged names."""
-    return rows.withColumnsRenamed({field.key.lower(): field.name for field in TRIP_FIELDS})
+    staged_names = {field.key.lower(): field.name for field in TRIP_FIELDS}
+    return rows.toDF(*(staged_names.get(name, name) for name in rows.columns))
 
 
 def type_rows(rows: DataFrame) -> DataFrame:
     """Like :func:`type_records`, for flat loaded rows."""
     renamed = rename_rows(rows)
-    loaded_types = dict(renamed.dtypes)
-    fractional = [f.name for f in TRIP_FIELDS if f.data_type == "bigint" and loaded_types.get(f.name) == "double"]
+    counts = {field.name for field in TRIP_FIELDS if field.data_type == "bigint"}
+    fractional = [name for name, data_type in renamed.dtypes if name in counts and data_type == "double"]
     return renamed.withColumns({name: whole_number(name) for name in fractional})
 
 
 def clean(typed: DataFrame) -> DataFrame:
     """The valid rows with their ``trip_id``. Repeats and older versions stay."""
-    return typed.where(IS_VALID).select(F.expr(TRIP_ID).alias("trip_id"), "*")
+    return typed.where(IS_VALID).selectExpr(f"{TRIP_ID} AS trip_id", "*")
 
 
 def staging_query(raw: DataFrame, raw_name: str, strict: bool = False) -> str:

@@ -7,35 +7,33 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from farehouse.functions.numbers import floor_div
-from farehouse.operators.frames import join_null_safe
 from farehouse.storage.scratch import materialize
 
 _COLUMNS_PER_BLOCK = 65_536
+_BANDS_PER_CELL = 4096
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """Label nodes of the undirected ``edges`` (a, b) with one node of their ``component``.
+    """Label each ``node`` of the undirected ``edges`` (a, b) with one node of its ``component``.
 
     Each pass merges every node into the one with the least hash among itself and its neighbours.
     With a fresh hash per pass even a long chain shrinks by a constant factor, so the number of
-    passes is logarithmic. A node that the result does not list is its own label.
+    passes is logarithmic (Bögeholz, Brand and Todor, "In-database connected component analysis").
     """
     merges = []
     edges = materialize(edges.where("a != b").select("a", "b"))
     for seed in count():
         if edges.isEmpty():
             break
-        ends = edges.selectExpr(
-            "explode(array(a, b)) AS node",
-            f"least(struct(xxhash64(a, {seed}) AS rank, a AS id), struct(xxhash64(b, {seed}) AS rank, b AS id)) AS low",
-        )
+        ranked_a, ranked_b = (f"struct(xxhash64({end}, {seed}) AS rank, {end} AS id)" for end in "ab")
+        ends = edges.selectExpr("explode(array(a, b)) AS node", f"least({ranked_a}, {ranked_b}) AS low")
         merged = materialize(ends.groupBy("node").agg(F.min("low").id.alias("component")))
         merges.append(merged)
-        for end in ("a", "b"):
-            edges = edges.join(merged.withColumnRenamed("node", end), end).drop(end).withColumnRenamed("component", end)
+        for end in "ab":
+            edges = edges.join(merged.toDF(end, "component"), end).drop(end).withColumnRenamed("component", end)
         edges = materialize(edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
 
-    labels = edges.selectExpr("a AS node", "b AS component").limit(0)
+    labels = edges.toDF("node", "component").limit(0)
     for merged in reversed(merges):
         labels = merged.join(labels.toDF("component", "final"), "component", "left").selectExpr(
             "node", "coalesce(final, component) AS component"
@@ -43,75 +41,87 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return labels
 
 
-def _with_neighbours(points: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _with_neighbours(points: DataFrame) -> DataFrame:
     """Drop the points that are alone in their grid column and the two beside it, as most are.
 
-    Keys are compared by hash to keep this shuffle narrow; a collision only keeps a point too many.
+    Kinds are compared by hash to keep this shuffle narrow; a collision only keeps a point too many.
     """
-    hashed = points.withColumn("key_hash", F.xxhash64(*keys))
-    block = Window.partitionBy("key_hash", floor_div("column", _COLUMNS_PER_BLOCK)).orderBy("column")
-    beside = (F.lag("column").over(block) == F.col("column") - 1) | (F.lead("column").over(block) == F.col("column") + 1)
-    at_block_edge = F.pmod("column", F.lit(_COLUMNS_PER_BLOCK)).isin(0, _COLUMNS_PER_BLOCK - 1)
+    hashed, column = points.withColumn("kind_hash", F.xxhash64("kind")), F.col("column")
+    block = Window.partitionBy("kind_hash", floor_div(column, _COLUMNS_PER_BLOCK)).orderBy(column)
+    beside = (F.lag(column).over(block) == column - 1) | (F.lead(column).over(block) == column + 1)
+    at_block_edge = F.pmod(column, F.lit(_COLUMNS_PER_BLOCK)).isin(0, _COLUMNS_PER_BLOCK - 1)
     crowded = (
-        hashed.groupBy("key_hash", "column")
+        hashed.groupBy("kind_hash", "column")
         .count()
         .withColumn("crowded", (F.col("count") > 1) | beside | at_block_edge)
         .where("crowded")
+        .select("kind_hash", "column")
     )
-    return hashed.join(crowded, ["key_hash", "column"], "left_semi").drop("key_hash")
+    return hashed.join(materialize(crowded), ["kind_hash", "column"], "left_semi").drop("kind_hash")
+
+
+def _cell(column: str = "column", row: str = "row") -> str:
+    return f"struct(kind, {column} AS column, {row} AS row)"
 
 
-def _cell_links(points: DataFrame, keys: Sequence[str], reach: int) -> DataFrame:
+def _cell_links(points: DataFrame, reach: int) -> DataFrame:
     """Pairs (a, b) of adjacent cells with two points in reach of each other, found without pairing points.
 
-    A cell meets the cell in each of four directions. With the y axis turned so that the far cell
-    never lies lower, a near point reaches a far one unless that exceeds it by more than ``reach``
-    on an axis. So one sweep along x, keeping the least far y so far, settles the meeting.
+    A near cell meets a far cell in each of four directions. With the y axis turned so that the far
+    cell never lies lower, and the far points moved back by ``reach`` on both axes, the cells are
+    linked if a far point lies at or below a near one on both. One sweep along x that keeps the least
+    far y settles this. It runs within bands of x and then over the bands, so a full cell is spread
+    over many tasks.
     """
-    outline = points.groupBy(*keys, "column", "row", "cell", "x").agg(F.min("y").alias("low"), F.max("y").alias("high"))
-    meetings = (
-        outline.selectExpr("*", "inline(array((1, -1), (1, 0), (1, 1), (0, 1))) AS (right, up)")
+    meeting = ("kind", "column", "row", "right", "up")
+    sides = (
+        points.groupBy("kind", "column", "row", "x")
+        .agg(F.min("y").alias("low"), F.max("y").alias("high"))
+        .selectExpr("*", "inline(array((1, -1), (1, 0), (1, 1), (0, 1))) AS (right, up)")
         .selectExpr("*", "explode(array(0, 1)) AS far")
         .selectExpr(
-            *keys,
+            "kind",
             "column - far * right AS column",
             "row - far * up AS row",
             "right",
             "up",
             "far",
-            "cell",
-            f"right * x - far * {reach}L AS x",
-            f"if(far = 1, least(up * low, up * high) - {reach}L, greatest(up * low, up * high)) AS y",
+            f"x - far * {reach}L AS x",
+            f"if(far = 1, least(up * low, up * high) - {reach}L, NULL) AS far_y",
+            "if(far = 0, greatest(up * low, up * high), NULL) AS near_y",
         )
+        .withColumn("band", floor_div("x", reach // _BANDS_PER_CELL + 1))
     )
-    sweep = (
-        Window.partitionBy(*keys, "column", "row", "right", "up")
-        .orderBy("x", F.desc("far"))
-        .rowsBetween(Window.unboundedPreceding, 0)
-    )
+    in_band = Window.partitionBy("band", *meeting).orderBy("x", F.desc("far")).rowsBetween(Window.unboundedPreceding, 0)
+    bands_before = Window.partitionBy(*meeting).orderBy("band").rowsBetween(Window.unboundedPreceding, -1)
     return (
-        meetings.withColumn("nearest", F.min(F.expr("if(far = 1, struct(y, cell), NULL)")).over(sweep))
-        .where("far = 0 AND nearest.y <= y")
-        .selectExpr("cell AS a", "nearest.cell AS b")
-        .distinct()
+        sides.withColumn("linked", F.min("far_y").over(in_band) <= F.col("near_y"))
+        .groupBy("band", *meeting)
+        .agg(F.bool_or("linked").alias("linked"), F.min("far_y").alias("far_y"), F.max("near_y").alias("near_y"))
+        .withColumn("linked", F.col("linked") | (F.min("far_y").over(bands_before) <= F.col("near_y")))
+        .where("linked")
+        .dropDuplicates(meeting)
+        .selectExpr(f"{_cell()} AS a", f"{_cell('column + right', 'row + up')} AS b")
     )
 
 
 def proximity_groups(points: DataFrame, keys: Sequence[str], reach: int) -> DataFrame:
     """Group points that share ``keys`` and are chained by steps of at most ``reach`` on both axes.
 
-    ``points`` has a unique ``id`` and integer ``x`` and ``y``. Returns ``id``, ``group_id`` (the
-    group's least id) and ``group_size`` for groups of two or more. Points are laid on a grid whose
-    cells are so small that all points of a cell are linked; only cells are then connected, which
-    keeps the work linear however many points crowd together.
+    ``points`` has a unique ``id`` and integer ``x`` and ``y``, and is read twice. Returns ``id``,
+    ``group_id`` (the group's least id) and ``group_size`` for groups of two or more. Points are laid
+    on a grid whose cells are so small that all points of a cell are linked; only cells are then
+    connected, which keeps the work linear however many points crowd together.
     """
-    cell_keys = [*keys, "column", "row"]
-    on_grid = points.withColumns({"column": floor_div("x", reach + 1), "row": floor_div("y", reach + 1)})
-    candidates = materialize(_with_neighbours(on_grid, keys))
-    cells = candidates.groupBy(cell_keys).agg(F.min("id").alias("cell"))
-    members = materialize(join_null_safe(candidates, cells, cell_keys))
-
-    components = connected_components(_cell_links(members, keys, reach)).withColumnRenamed("node", "cell")
-    labelled = members.join(components, "cell", "left").selectExpr("id", "coalesce(component, cell) AS component")
-    groups = labelled.groupBy("component").agg(F.min("id").alias("group_id"), F.count("*").alias("group_size"))
-    return join_null_safe(labelled, groups.where("group_size > 1"), ["component"]).drop("component")
+    grid = [floor_div("x", reach + 1).alias("column"), floor_div("y", reach + 1).alias("row")]
+    candidates = materialize(_with_neighbours(points.select("id", "x", "y", F.struct(*keys).alias("kind"), *grid)))
+    members = candidates.selectExpr("id", f"{_cell()} AS node")
+    cells = materialize(
+        members.groupBy("node")
+        .agg(F.min("id").alias("least_id"), F.count("*").alias("points"))
+        .join(connected_components(_cell_links(candidates, reach)), "node", "left")
+        .withColumn("component", F.coalesce("component", "node"))
+    )
+    groups = cells.groupBy("component").agg(F.min("least_id").alias("group_id"), F.sum("points").alias("group_size"))
+    grouped_cells = cells.join(groups.where("group_size > 1"), "component")
+    return members.join(grouped_cells, "node").select("id", "group_id", "group_size")

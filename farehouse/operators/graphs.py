@@ -1,106 +1,78 @@
 """Stationary probabilities and shortest paths on a graph of ``source``, ``target`` and ``weight`` rows.
 
-A graph of zones is small however many trips were aggregated into it, and iterating on it with
-joins would spend minutes on scheduling. So the graph is counted first: a small one is solved in
-one task, any other by joins, with the same result.
+Both repeat one join and one aggregation until nothing changes. A few steps at a time form one
+query, whose result is written to shared storage, so the plan stays short and a lost executor costs
+no more than those steps.
 """
 
-import heapq
-import math
-from collections import defaultdict
-from collections.abc import Callable
+from itertools import count
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farehouse.storage.scratch import materialize
 
-SMALL_GRAPH_ROWS = 1_000_000
+_STEPS_PER_QUERY = 8
 
 
-def _is_small(nodes: DataFrame, edges: DataFrame, limit: int) -> bool:
-    return nodes.select("node").union(edges.select("source")).count() <= limit
+def _moves(nodes: DataFrame, edges: DataFrame, follow: float) -> DataFrame:
+    """The ``chance`` of each move of the random walk.
 
-
-def _in_one_task(
-    nodes: DataFrame, edges: DataFrame, solve: Callable[[pa.Table, pa.Table], pa.Table], schema: str
-) -> DataFrame:
-    whole_nodes, whole_edges = (rows.withColumn("graph", F.lit(0)).groupBy("graph") for rows in (nodes, edges))
-    return whole_nodes.cogroup(whole_edges).applyInArrow(solve, schema)
-
-
-def stationary_scores(
-    nodes: DataFrame, edges: DataFrame, follow: float, tolerance: float = 1e-13, small: int = SMALL_GRAPH_ROWS
-) -> DataFrame:
-    """Each ``node``'s ``score``: how often a random walk is there in the long run.
-
-    With probability ``follow`` the walk takes an edge, chosen by weight. Otherwise, and where
-    there is no edge, it jumps to any node. Edges must join listed nodes and be cheap to read again.
-    Since all jumps land evenly, the scores are the visits of walks that end at their first jump,
-    scaled to add up to 1.
+    Jumps go by way of one extra node, null, instead of from every node to every other. The walk
+    stays there half of the time, which keeps it from swinging back and forth. Every node also has
+    a move to itself, if only with chance 0, so that a step can look back at its score before.
     """
-    steps = math.ceil(math.log(tolerance * (1 - follow), follow))
-
-    def solve(node_rows: pa.Table, edge_rows: pa.Table) -> pa.Table:
-        ids = np.sort(node_rows["node"].to_numpy())
-        source, target = (np.searchsorted(ids, edge_rows[end].to_numpy()) for end in ("source", "target"))
-        weight = edge_rows["weight"].to_numpy()
-        chance = follow * weight / np.bincount(source, weight, len(ids))[source]
-        visits = np.ones(len(ids))
-        for _ in range(steps):
-            visits = 1.0 + np.bincount(target, chance * visits[source], len(ids))
-        return pa.table({"node": ids, "score": visits / visits.sum()})
-
-    if _is_small(nodes, edges, small):
-        return _in_one_task(nodes, edges, solve, "node bigint, score double")
-
     leaving = edges.groupBy("source").agg(F.sum("weight").alias("leaving"))
-    moves = materialize(edges.join(leaving, "source").withColumn("chance", F.expr("weight / leaving") * follow))
-    visits = starts = nodes.selectExpr("node", "1D AS visits")
-    for _ in range(steps):
-        arrivals = moves.join(visits.toDF("source", "visits"), "source").selectExpr("target", "chance * visits")
-        visits = materialize(starts.union(arrivals).groupBy("node").agg(F.sum("visits").alias("visits")))
-    return visits.select("node", (F.col("visits") / visits.agg(F.sum("visits")).scalar()).alias("score"))
-
+    along_edges = edges.join(leaving, "source").selectExpr("source", "target", f"{follow}D * weight / leaving AS chance")
+    by_jumps = nodes.join(leaving.withColumnRenamed("source", "node"), "node", "left").selectExpr(
+        f"stack(3, node, NULL, if(leaving IS NULL, 1, 1 - {follow}D), NULL, node, 0.5D / {max(nodes.count(), 1)},"
+        " node, node, 0D)"
+    )
+    return along_edges.union(by_jumps).union(nodes.sparkSession.sql("SELECT NULL, NULL, 0.5D"))
 
-def _search_paths(origin_rows: pa.Table, edge_rows: pa.Table) -> pa.Table:
-    onward = defaultdict(list)
-    for edge in edge_rows.to_pylist():
-        onward[edge["source"]].append((edge["target"], edge["weight"]))
-    paths = []
-    for origin in origin_rows["node"].to_pylist():
-        reached, frontier = set(), [(0.0, 0, origin)]
-        while frontier:
-            length, hops, node = heapq.heappop(frontier)
-            if node not in reached:
-                reached.add(node)
-                paths.append({"origin": origin, "node": node, "length": length, "hops": hops})
-                for target, weight in onward[node]:
-                    heapq.heappush(frontier, (length + weight, hops + 1, target))
-    types = {"origin": pa.int64(), "node": pa.int64(), "length": pa.float64(), "hops": pa.int32()}
-    return pa.Table.from_pylist(paths, pa.schema(types))
 
+def stationary_scores(nodes: DataFrame, edges: DataFrame, follow: float, tolerance: float = 1e-10) -> DataFrame:
+    """Each ``node``'s ``score``: how often a random walk is there in the long run.
 
-def shortest_paths(origins: DataFrame, edges: DataFrame, small: int = SMALL_GRAPH_ROWS) -> DataFrame:
+    With probability ``follow`` the walk takes an edge, chosen by weight. Otherwise, and where there
+    is no edge, it jumps to any node. Edges must join listed nodes and be cheap to read again. The
+    walk goes on until one step changes all scores together by less than ``tolerance``.
+    """
+    if not 0 <= follow < 1:
+        raise ValueError(f"a walk settles only if follow is at least 0 and below 1, not {follow}")
+    moves = materialize(_moves(nodes, edges, follow))
+    scores = nodes.sparkSession.sql("SELECT NULL AS node, 1D AS score")
+    change = 1.0
+    while change >= tolerance:
+        for _ in range(_STEPS_PER_QUERY):
+            scores = (
+                scores.join(moves, F.expr("node <=> source"))
+                .groupBy(F.expr("target AS node"))
+                .agg(F.expr("sum(score * chance) AS score"), F.expr("max(if(source <=> target, score, 0)) AS before"))
+            )
+        scores = materialize(scores)
+        (change,) = scores.selectExpr("sum(abs(score - before))").first()
+    at_nodes = scores.where("node IS NOT NULL")
+    return at_nodes.select("node", (F.col("score") / at_nodes.agg(F.sum("score")).scalar()).alias("score"))
+
+
+def shortest_paths(origins: DataFrame, edges: DataFrame) -> DataFrame:
     """For each ``origin`` and ``node`` that it reaches: the least ``length``, then the fewest ``hops``.
 
-    ``origins`` lists a few nodes. Weights must not be negative, and edges cheap to read again.
+    ``origins`` lists nodes. Weights must not be negative, and edges cheap to read again.
     """
-    if _is_small(origins, edges, small):
-        return _in_one_task(origins, edges, _search_paths, "origin bigint, node bigint, length double, hops int")
-
-    paths = origins.selectExpr("node AS origin", "node", "0D AS length", "0 AS hops", "true AS improved")
-    while not (frontier := paths.where("improved")).isEmpty():
-        extended = frontier.join(edges, F.expr("node = source")).selectExpr(
-            "origin", "target", "length + weight", "hops + 1", "true"
-        )
-        paths = materialize(
-            paths.withColumn("improved", F.lit(False))
-            .union(extended)
-            .groupBy("origin", "node")
-            .agg(F.min(F.struct("length", "hops", "improved")).alias("best"))
-            .select("origin", "node", "best.*")
-        )
-    return paths.drop("improved")
+    # Staying in place is a free move, which carries the paths found so far into the next step.
+    stays = origins.union(edges.select("target")).distinct().selectExpr("node", "node", "0D", "0")
+    moves = materialize(edges.selectExpr("source", "target", "double(weight) AS weight", "1 AS hop").union(stays))
+    paths = origins.selectExpr("node AS origin", "node", "struct(0D AS length, 0 AS hops) AS best")
+    for steps in count(_STEPS_PER_QUERY, _STEPS_PER_QUERY):
+        for _ in range(_STEPS_PER_QUERY):
+            paths = (
+                paths.join(moves, F.expr("node = source"))
+                .groupBy("origin", F.expr("target AS node"))
+                .agg(F.expr("min(struct(best.length + weight AS length, best.hops + hop AS hops)) AS best"))
+            )
+        paths = materialize(paths)
+        # Only a path that the last step improved has used every step.
+        if paths.where(F.col("best.hops") == steps).isEmpty():
+            return paths.select("origin", "node", "best.*")

@@ -1,21 +1,20 @@
-"""Build the models from a warehouse's raw table and zone list, and keep them current."""
+"""Build the models from a warehouse's raw table and zone list."""
 
 from collections.abc import Sequence
-from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farehouse.city import AIRPORTS
 from farehouse.models import relations
 from farehouse.models.fact import ZONE_COLUMNS, fact_rows, latest_trips, with_zones
-from farehouse.models.marts import DAILY_MART, HOURLY_MART, Mart
 from farehouse.models.staging import staging_query
 from farehouse.models.zones import flag_airports, staged_zones_query
 from farehouse.operators.frames import union_all
 from farehouse.operators.versions import latest_version
+from farehouse.plans.refresh import refresh_marts
 from farehouse.storage.merge import merge
-from farehouse.storage.table import Table, Version
+from farehouse.storage.table import Version
 from farehouse.storage.warehouse import Relation, Warehouse, layer_name
 
 
@@ -27,6 +26,7 @@ def define_views(warehouse: Warehouse, strict: bool = False) -> None:
 
 
 def build_zones(warehouse: Warehouse, airports: Sequence[str] = AIRPORTS) -> DataFrame:
+    """Replace the zone dimension, and return it."""
     return warehouse.store(relations.ZONES, flag_airports(warehouse.read(relations.STAGED_ZONES), airports))
 
 
@@ -35,9 +35,9 @@ def _zones_by_id(warehouse: Warehouse) -> DataFrame:
     return latest_version(warehouse.read(relations.ZONES), ["location_id"], ["borough", "zone", "service_zone"])
 
 
-def merge_fact(warehouse: Warehouse, batch: DataFrame, **options) -> Version:
-    """Upsert fact rows on ``trip_id``, noting the pickup dates for the marts. See :func:`merge`."""
-    return merge(warehouse.table(relations.FACT), batch, ["trip_id"], track="pickup_date", **options)
+def merge_fact(warehouse: Warehouse, batch: DataFrame, relation: Relation = relations.FACT, **options) -> Version:
+    """Upsert fact rows, noting for the marts which pickup dates changed. See :func:`merge`."""
+    return merge(warehouse.table(relation), batch, relation.key, track="pickup_date", **options)
 
 
 def build_fact(warehouse: Warehouse) -> Version:
@@ -46,51 +46,6 @@ def build_fact(warehouse: Warehouse) -> Version:
     return merge_fact(warehouse, fact_rows(trips, _zones_by_id(warehouse)))
 
 
-def touched_dates(fact: Table, after: int, through: int) -> set[date] | None:
-    """The pickup dates changed between two versions of the fact; None if any date may have changed."""
-    dates = set()
-    for number in range(after + 1, through + 1):
-        touched = fact.version(number).notes.get("touched")
-        if touched is None:
-            return None
-        dates.update(map(date.fromisoformat, touched))
-    return dates
-
-
-def on_dates(column: str, dates: set[date]) -> Column:
-    listed = ", ".join(f"DATE '{day}'" for day in sorted(dates))
-    return F.expr(f"CAST({column} AS DATE) IN ({listed})") if dates else F.lit(False)
-
-
-def _shifted(dates: set[date], days: range) -> set[date]:
-    return {day + timedelta(n) for day in dates for n in days if date.min - day <= timedelta(n) <= date.max - day}
-
-
-def refresh_mart(warehouse: Warehouse, mart: Mart, full: bool = False) -> None:
-    """Bring a mart up to date with the fact, aggregating only the dates that changed since its last refresh.
-
-    A mart remembers which version of the fact it shows, so a refresh that was missed or died is
-    made up for by the next. Rows of other dates are kept as they are, unless ``full`` is set.
-    """
-    fact, table = warehouse.table(relations.FACT), warehouse.table(mart.relation)
-    source, stored = fact.latest(), table.latest()
-    notes = {"fact_version": source.number}
-    touched = None if full else touched_dates(fact, stored.notes.get("fact_version", 0), source.number)
-    if touched is None:
-        table.replace(mart.aggregate(fact.read(source)), notes=notes)
-    elif touched:
-        stale = _shifted(touched, range(-mart.days_ahead, 1))
-        trips = fact.read(source).where(on_dates("pickup_date", _shifted(stale, range(mart.days_ahead + 1))))
-        is_stale, months = on_dates(mart.dated_by, stale), {day.isoformat()[:7] for day in stale}
-        rows = table.read(stored.only(months)).where(~is_stale).unionByName(mart.aggregate(trips).where(is_stale))
-        table.append(rows, replacing=months, notes=notes)
-
-
-def refresh_marts(warehouse: Warehouse, marts: Sequence[Mart] = (DAILY_MART, HOURLY_MART), full: bool = False) -> None:
-    for mart in marts:
-        refresh_mart(warehouse, mart, full)
-
-
 def build_models(warehouse: Warehouse, airports: Sequence[str] = AIRPORTS, strict: bool = False) -> None:
     """Build all six models, each after those that it reads, without loading any file."""
     define_views(warehouse, strict)

@@ -11,6 +11,7 @@ from farehouse.city import AIRPORTS
 from farehouse.models import relations
 from farehouse.models.marts import DAILY_MART, HOURLY_MART
 from farehouse.plans import build, load
+from farehouse.plans.refresh import refresh_mart
 from farehouse.quality.data_tests import DataTest, require_passed, run_tests
 from farehouse.quality.suite import DATA_TESTS
 from farehouse.reports.summary import run_summary
@@ -70,7 +71,7 @@ def run_monthly_job(
     build.define_views(warehouse, strict)
     stage("build_zones", build.build_zones, airports)
     stage("merge_fact", build.build_fact)
-    stage("daily_mart", build.refresh_mart, DAILY_MART)
-    stage("hourly_mart", build.refresh_mart, HOURLY_MART)
+    stage("daily_mart", refresh_mart, DAILY_MART)
+    stage("hourly_mart", refresh_mart, HOURLY_MART)
     stage("data_tests", check_models, tests)
     return release_summary(warehouse)

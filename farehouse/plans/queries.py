@@ -1,97 +1,54 @@
-"""Trial runs and recovery drills of the warehouse jobs, each on an empty warehouse in scratch space."""
+"""The warehouse jobs, each run from the tables of a data folder into an empty warehouse in scratch space."""
 
-from collections.abc import Callable
+from collections.abc import Sequence
 from contextlib import suppress
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farehouse.models import loaded, relations, staging
-from farehouse.models.fact import FACT_COLUMNS, fact_rows, latest_trips
+from farehouse.functions.records import VariantRecords
+from farehouse.models import relations
+from farehouse.models.access import Models
+from farehouse.models.fact import FACT_COLUMNS, fact_rows
 from farehouse.models.marts import measures
 from farehouse.models.zones import flag_airports, stage_zones
 from farehouse.operators.frames import union_all
 from farehouse.operators.versions import latest_version
-from farehouse.plans import build, load
+from farehouse.plans import build, load, refresh, trials
 from farehouse.plans.monthly import check_models, release_summary, run_monthly_job
 from farehouse.quality.data_tests import DataTestsFailed
-from farehouse.quality.reconciliation import figures_by_date, reconcile_marts
+from farehouse.quality.reconciliation import reconcile_marts
+from farehouse.sources.fields import LINEAGE
 from farehouse.sources.landing import stage_deliveries
 from farehouse.sources.tables import read_table
-from farehouse.sources.zone_files import edition_lines, newest_edition, save_newest_edition
+from farehouse.sources.zone_files import edition_lines, newest_edition
 from farehouse.storage.scratch import scratch_folder
+from farehouse.storage.table import no_rows
 from farehouse.storage.warehouse import Warehouse
 
-
-class _DrillStop(Exception):
-    """Ends a job at a chosen point of a recovery drill."""
-
-
-def _stop_after(last_stage: str) -> Callable[[str], None]:
-    def stop(stage: str) -> None:
-        if stage == last_stage:
-            raise _DrillStop(stage)
-
-    return stop
-
-
-def _stop_before_commit(_merged: DataFrame) -> None:
-    raise _DrillStop("merge")
-
-
-def _with_fact(spark: SparkSession, data_dir: str) -> Warehouse:
-    warehouse = Warehouse.in_scratch(spark)
-    build.merge_fact(warehouse, loaded.fact(spark, data_dir))
-    return warehouse
-
-
-def _with_models_of_raw_trips(spark: SparkSession, data_dir: str) -> Warehouse:
-    warehouse = Warehouse.in_scratch(spark)
-    warehouse.store(relations.RAW_TRIPS, read_table(spark, data_dir, "raw_trips"))
-    load.load_zones(warehouse, read_table(spark, data_dir, "zone_lookup"))
-    build.build_models(warehouse)
-    return warehouse
-
-
-def _newest_zone_file(spark: SparkSession, data_dir: str) -> str:
-    return save_newest_edition(read_table(spark, data_dir, "zone_files"), f"{scratch_folder(spark)}/zones.csv")
+_RUN_FIGURES = """
+    run_month string, staged_files bigint, unreadable_files bigint, raw_rows bigint,
+    inserted_trips bigint, updated_trips bigint, fact_rows bigint, gross_revenue double
+"""
 
 
 def warehouse_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the monthly job. Gives the metric ``data_tests`` and, only if they passed, the run summary."""
-    landing = scratch_folder(spark)
-    stage_deliveries(read_table(spark, data_dir, "trip_files"), landing)
+    """Run the monthly job, from delivered files to tested models.
+
+    Returns the metric ``data_tests`` and, only if they passed, the run summary.
+    """
+    landing, zone_file = trials.landing_folder(spark, data_dir), trials.newest_zone_file(spark, data_dir)
     try:
-        summary = run_monthly_job(Warehouse.in_scratch(spark), landing, _newest_zone_file(spark, data_dir))
+        summary = run_monthly_job(Warehouse.in_scratch(spark), landing, zone_file)
     except DataTestsFailed:
         return spark.sql("SELECT 'data_tests' AS metric, 'failed' AS value")
     return spark.sql("SELECT 'data_tests' AS metric, 'passed' AS value").unionByName(summary)
 
 
-def warehouse_run_restart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stop the monthly job three times and resume it; then count each date's trips in the fact and both marts."""
-    landing, trial = scratch_folder(spark), Warehouse.in_scratch(spark)
-    stage_deliveries(read_table(spark, data_dir, "trip_files"), landing)
-    zones = read_table(spark, data_dir, "zone_lookup")
-    for stop in (_stop_after("load_raw"), _stop_after("merge_fact"), _stop_after("daily_mart"), None):
-        with suppress(_DrillStop, DataTestsFailed):
-            run_monthly_job(Warehouse(spark, trial.root, trial.prefix), landing, zones, "drill", after_stage=stop)
-    figures = figures_by_date(*map(trial.read, relations.FACT_AND_MARTS))
-    return figures.selectExpr(
-        "pickup_date",
-        "fact_trips",
-        "double(fact_revenue) AS gross_revenue",
-        "daily_rows",
-        "hourly_rows",
-        "daily_trips",
-        "hourly_trips",
-    )
-
-
-def _replay_month(warehouse: Warehouse, landing: str, month: str) -> DataFrame:
+def _run_month(warehouse: Warehouse, landing: str, month: str) -> DataFrame:
     report = load.reload_raw(warehouse, landing)
     merged = build.build_fact(warehouse).notes
-    build.refresh_marts(warehouse)
+    refresh.refresh_marts(warehouse)
     files = report.selectExpr("1 AS file", "status", "rows_loaded")
     trips = warehouse.read(relations.FACT).selectExpr("1 AS trip", "total_amount")
     # The merge that creates the fact counts nothing: all its trips are new.
@@ -109,7 +66,10 @@ def _replay_month(warehouse: Warehouse, landing: str, month: str) -> DataFrame:
 
 
 def warehouse_monthly_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay the schedule, with one load and merge for each month of deliveries; one row per run."""
+    """Backfill the schedule: one full reload and merge for each month of deliveries, oldest first.
+
+    Returns one row per run. The fact only grows, even when a file comes back shorter or unreadable.
+    """
     landing, warehouse = scratch_folder(spark), Warehouse.in_scratch(spark)
     load.set_up(warehouse)
     load.load_zones(warehouse, read_table(spark, data_dir, "zone_lookup"))
@@ -117,19 +77,18 @@ def warehouse_monthly_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     build.build_zones(warehouse)
 
     deliveries, delivery_month = read_table(spark, data_dir, "trip_files"), F.expr(relations.by_month("delivered_at"))
-    runs = spark.createDataFrame(
-        [],
-        "run_month string, staged_files bigint, unreadable_files bigint, raw_rows bigint, inserted_trips bigint,"
-        " updated_trips bigint, fact_rows bigint, gross_revenue double",
-    ).limit(0)
+    runs = [no_rows(spark, _RUN_FIGURES)]
     for (month,) in sorted(deliveries.select(delivery_month).distinct().collect()):
         stage_deliveries(deliveries.where(delivery_month == month), landing)
-        runs = runs.unionByName(_replay_month(warehouse, landing, month))
-    return runs
+        runs.append(_run_month(warehouse, landing, month))
+    return union_all(runs)
 
 
 def warehouse_setup_upgrade(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Set up twice over a raw table without row numbers, append numbered rows and describe each file."""
+    """Upgrade a raw table from before row numbers were recorded, and append numbered rows to it.
+
+    Setup runs twice, as it does on every schedule. Returns the stored rows by file, none of them lost.
+    """
     warehouse = Warehouse.in_scratch(spark)
     warehouse.store(relations.RAW_TRIPS, read_table(spark, data_dir, "raw_trips_legacy"))
     load.set_up(warehouse)
@@ -148,48 +107,52 @@ def warehouse_setup_upgrade(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def raw_full_reload(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load all staged files into the raw table, and show each record's lineage and five of its fields."""
-    landing, warehouse = scratch_folder(spark), Warehouse.in_scratch(spark)
-    stage_deliveries(read_table(spark, data_dir, "trip_files"), landing)
-    load.reload_raw(warehouse, landing)
+def raw_full_reload(spark: SparkSession, data_dir: str, months: Sequence[str] | None = None) -> DataFrame:
+    """Load the trip files of ``months``, by default all, into the raw table, whatever their schemas.
+
+    Returns each stored record's lineage and five of its fields, uncleaned.
+    """
+    warehouse, record = Warehouse.in_scratch(spark), VariantRecords()
+    load.reload_raw(warehouse, trials.landing_folder(spark, data_dir, months))
     return warehouse.read(relations.RAW_TRIPS).selectExpr(
-        "source_file",
-        "source_row_number",
-        "loaded_at",
-        f"{staging.record_field('tpep_pickup_datetime', 'timestamp_ntz')} AS pickup_at",
-        f"{staging.record_field('PULocationID', 'bigint')} AS pickup_location_id",
-        f"{staging.record_field('passenger_count', 'double')} AS passenger_count",
-        f"{staging.record_field('total_amount', 'double')} AS total_amount",
-        f"{staging.record_field('Airport_fee', 'double')} AS airport_fee",
+        *LINEAGE,
+        f"{record.value('tpep_pickup_datetime', 'timestamp_ntz')} AS pickup_at",
+        f"{record.value('PULocationID', 'bigint')} AS pickup_location_id",
+        f"{record.value('passenger_count', 'double')} AS passenger_count",
+        f"{record.value('total_amount', 'double')} AS total_amount",
+        f"{record.value('Airport_fee', 'double')} AS airport_fee",
     )
 
 
 def raw_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load all staged files, and account for each of them with its deliveries."""
-    landing, deliveries = scratch_folder(spark), read_table(spark, data_dir, "trip_files")
-    stage_deliveries(deliveries, landing)
-    history = deliveries.groupBy("file_name").agg(
-        F.count("*").alias("deliveries"), F.max("delivered_at").alias("delivered_at")
+    """Load all trip files, and account for each as loaded, empty or unreadable, so that none is lost unseen."""
+    report = load.reload_raw(Warehouse.in_scratch(spark), trials.landing_folder(spark, data_dir))
+    return (
+        read_table(spark, data_dir, "trip_files")
+        .groupBy("file_name")
+        .agg(F.count("*").alias("deliveries"), F.max("delivered_at").alias("delivered_at"))
+        .join(report, "file_name")
     )
-    return history.join(load.reload_raw(Warehouse.in_scratch(spark), landing), "file_name")
 
 
 def zone_file_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the newest edition of the zone list from its CSV file."""
-    return stage_zones(load.load_zones(Warehouse.in_scratch(spark), _newest_zone_file(spark, data_dir)))
+    """Load the newest edition of the zone list from its CSV file, line for line."""
+    return stage_zones(load.load_zones(Warehouse.in_scratch(spark), trials.newest_zone_file(spark, data_dir)))
 
 
 def model_build(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the six models twice from the raw records, and describe them as the catalog shows them."""
-    warehouse = _with_models_of_raw_trips(spark, data_dir)
+    """Build the six models from the raw records, build them again, and describe them as the catalog shows them."""
+    warehouse = trials.warehouse_with_models(spark, data_dir)
     build.build_models(warehouse)
     return build.describe_models(warehouse)
 
 
 def data_test_gate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build and test the models; per model its test results and rows, and whether the summary was released."""
-    warehouse = _with_models_of_raw_trips(spark, data_dir)
+    """Build and test the models, and release the run summary only if every test passes.
+
+    Returns each model's test results and rows; a failed gate removes nothing.
+    """
+    warehouse = trials.warehouse_with_models(spark, data_dir)
     report = check_models(warehouse)
     with suppress(DataTestsFailed):
         release_summary(warehouse)
@@ -203,63 +166,70 @@ def data_test_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     return results.join(sizes, "model").withColumn("summary_released", F.lit(released))
 
 
-def trip_fact_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored fact after the next batch has been merged into it."""
-    warehouse = _with_fact(spark, data_dir)
-    build.merge_fact(warehouse, loaded.fact(spark, data_dir, "trip_reloads"))
-    return warehouse.read(relations.FACT)
-
+def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the dashboard's five data sets from one state of the fact and marts.
 
-def trip_fact_merge_restart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stop a merge after it has written its data, run it again and then once more; the fact by file after each."""
-    warehouse, batch = _with_fact(spark, data_dir), loaded.fact(spark, data_dir, "trip_reloads")
-    phases = []
-    for phase, stop in (("stopped", _stop_before_commit), ("restarted", None), ("replayed", None)):
-        with suppress(_DrillStop):
-            build.merge_fact(warehouse, batch, before_commit=stop)
-        phases.append(warehouse.read(relations.FACT).withColumn("phase", F.lit(phase)))
-    return (
-        union_all(phases)
-        .groupBy("phase", "source_file")
-        .agg(
-            *measures("trip_count"),
-            F.count_distinct("trip_id").alias("distinct_trips"),
-            *measures("gross_revenue"),
-            F.max("loaded_at").alias("last_loaded_at"),
-        )
+    Returns their main columns together, each row naming its data set as ``panel``.
+    """
+    data_sets = refresh.refresh_dashboard(trials.warehouse_with_fact(spark, data_dir))
+    return union_all(rows.withColumn("panel", F.lit(name)) for name, rows in data_sets.items()).select(
+        "panel",
+        "pickup_date",
+        "pickup_day_name",
+        "pickup_hour_of_day",
+        "pickup_borough",
+        "pickup_zone",
+        "trip_count",
+        "gross_revenue",
+        "airport_trip_pct",
     )
 
 
+def trip_fact_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored fact after the next batch is merged in: matches overwritten, others inserted, none deleted."""
+    warehouse = trials.warehouse_with_fact(spark, data_dir)
+    build.merge_fact(warehouse, trials.next_batch(spark, data_dir))
+    return warehouse.read(relations.FACT)
+
+
 def trip_fact_schema_sync(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored fact after a merge under a changed model, which drops ``mta_tax`` and adds ``access_fee``."""
-    warehouse = _with_fact(spark, data_dir)
+    """The stored fact after a merge under a changed model, which drops ``mta_tax`` and adds ``access_fee``.
+
+    Trips that the batch does not bring show null in the new column.
+    """
+    warehouse, batch = trials.warehouse_with_fact(spark, data_dir), Models(spark, data_dir, "trip_reloads")
     columns = [*(name for name in FACT_COLUMNS if name != "mta_tax"), "access_fee"]
-    trips = latest_trips(staging.clean(loaded.typed_rows(spark, data_dir, "trip_reloads")))
-    build.merge_fact(warehouse, fact_rows(trips, loaded.zones(spark, data_dir), columns))
+    build.merge_fact(warehouse, fact_rows(batch.trips, batch.zones, columns))
     return warehouse.read(relations.FACT)
 
 
 def marts_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the next batch and refresh both marts; the daily mart, with ``refreshed`` true on the touched dates."""
-    warehouse = _with_fact(spark, data_dir)
-    build.refresh_marts(warehouse)
-    merged = build.merge_fact(warehouse, loaded.fact(spark, data_dir, "trip_reloads")).number
-    build.refresh_marts(warehouse)
-    touched = build.touched_dates(warehouse.table(relations.FACT), after=merged - 1, through=merged)
-    return warehouse.read(relations.DAILY_REVENUE).withColumn("refreshed", build.on_dates("pickup_date", touched))
+    """Merge the next batch, and refresh both marts on only the dates that it touches.
+
+    Returns the whole daily mart, with ``refreshed`` true on those dates.
+    """
+    warehouse = trials.warehouse_with_fact(spark, data_dir)
+    refresh.refresh_marts(warehouse)
+    merged = build.merge_fact(warehouse, trials.next_batch(spark, data_dir)).number
+    refresh.refresh_marts(warehouse)
+    touched = refresh.touched_dates(warehouse.table(relations.FACT), after=merged - 1, through=merged)
+    return warehouse.read(relations.DAILY_REVENUE).withColumn("refreshed", refresh.on_dates("pickup_date", touched))
 
 
 def mart_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the next batch without refreshing the marts, and find the dates on which they went stale."""
-    warehouse = _with_fact(spark, data_dir)
-    build.refresh_marts(warehouse)
-    build.merge_fact(warehouse, loaded.fact(spark, data_dir, "trip_reloads"))
+    warehouse = trials.warehouse_with_fact(spark, data_dir)
+    refresh.refresh_marts(warehouse)
+    build.merge_fact(warehouse, trials.next_batch(spark, data_dir))
     return reconcile_marts(*map(warehouse.read, relations.FACT_AND_MARTS))
 
 
 def zone_change_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replace the zones by the newest edition, in which an id counts by its last line, and list the restated trips."""
-    warehouse = _with_fact(spark, data_dir)
+    """Restate the fact and marts under the newest edition of the zone list, and list the trips that changed.
+
+    An id that the edition repeats counts by its last line.
+    """
+    warehouse = trials.warehouse_with_fact(spark, data_dir)
     lines = edition_lines(newest_edition(read_table(spark, data_dir, "zone_files"))).where("locationid IS NOT NULL")
     warehouse.store(relations.ZONES, flag_airports(stage_zones(latest_version(lines, ["locationid"], ["line_number"]))))
     return build.restate_zones(warehouse)

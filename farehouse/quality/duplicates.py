@@ -50,13 +50,9 @@ def repeats(trips: DataFrame) -> DataFrame:
 
 def near_repeats(trips: DataFrame, max_drift_seconds: float = 60) -> DataFrame:
     """Groups of trips that agree in all but their clocks, chained by drifts within the limit at both ends."""
-    points = trips.select(
-        *_UNTIMED_RIDE,
-        F.col("trip_id").alias("id"),
-        clock.to_micros("pickup_at").alias("x"),
-        clock.to_micros("dropoff_at").alias("y"),
-    )
-    groups = proximity_groups(materialize(points), _UNTIMED_RIDE, round(max_drift_seconds * clock.SECOND))
+    times = clock.to_micros("pickup_at").alias("x"), clock.to_micros("dropoff_at").alias("y")
+    points = materialize(trips.select(*TRIP_KEY, *_UNTIMED_RIDE, *times)).withColumn("id", F.expr(TRIP_ID))
+    groups = proximity_groups(points, _UNTIMED_RIDE, round(max_drift_seconds * clock.SECOND))
     return groups.withColumnRenamed("id", "trip_id")
 
 

@@ -4,9 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farehouse.functions.numbers import is_finite
-from farehouse.sources.fields import LINEAGE
-
-_LOAD = ("source_file", "loaded_at")
+from farehouse.sources.fields import LINEAGE, LOAD
 
 
 def column_profile(rows: DataFrame) -> DataFrame:
@@ -22,8 +20,8 @@ def column_profile(rows: DataFrame) -> DataFrame:
     ]
     # A double cannot tell the largest integers apart, so these are also grouped as they are.
     histogram = (
-        rows.selectExpr(*_LOAD, f"stack({len(cells)}, {', '.join(cells)}) AS (column_name, value, whole)")
-        .groupBy(*_LOAD, "column_name", "value", "whole")
+        rows.selectExpr(*LOAD, f"stack({len(cells)}, {', '.join(cells)}) AS (column_name, value, whole)")
+        .groupBy(*LOAD, "column_name", "value", "whole")
         .count()
     )
 
@@ -32,7 +30,7 @@ def column_profile(rows: DataFrame) -> DataFrame:
 
     return (
         histogram.withColumn("finite", F.when(is_finite("value"), F.col("value")))
-        .groupBy(*_LOAD, "column_name")
+        .groupBy(*LOAD, "column_name")
         .agg(
             F.sum("count").alias("row_count"),
             rows_where("value IS NULL", "null_count"),

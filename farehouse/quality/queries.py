@@ -1,12 +1,15 @@
-"""Data tests and audits of the tables in a data folder. What they store goes to a trial warehouse."""
+"""Data tests and audits. What they store goes to a trial warehouse in scratch space.
+
+Those that take a ``folder`` work on a warehouse as well as on a data folder; those that take a
+``data_dir`` need its input tables.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farehouse.models import loaded, relations, staging
-from farehouse.models.fact import latest_trips, with_measures
-from farehouse.models.marts import daily_revenue, hourly_demand
-from farehouse.models.zones import stage_zones
+from farehouse.models import relations, staging
+from farehouse.models.access import Models, models_in
+from farehouse.models.fact import FACT_COLUMNS, latest_trips
 from farehouse.quality import data_tests, deliveries, duplicates, raw_records, reloads, trip_checks
 from farehouse.quality.profile import column_profile
 from farehouse.quality.reconciliation import reconcile_layers
@@ -15,46 +18,33 @@ from farehouse.sources.fields import LINEAGE
 from farehouse.sources.landing import archive_deliveries
 from farehouse.sources.tables import read_table
 from farehouse.sources.trip_files import inspect_files
-from farehouse.storage.scratch import materialize, scratch_folder
+from farehouse.storage.scratch import scratch_folder
 from farehouse.storage.warehouse import Warehouse
 
 
-def _models(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    fact = materialize(loaded.fact(spark, data_dir))
-    return {
-        relations.STAGED_TRIPS.name: staging.clean(loaded.typed_rows(spark, data_dir)),
-        relations.STAGED_ZONES.name: stage_zones(read_table(spark, data_dir, "zone_lookup")),
-        relations.ZONES.name: loaded.zones(spark, data_dir),
-        relations.FACT.name: fact,
-        relations.DAILY_REVENUE.name: daily_revenue(fact),
-        relations.HOURLY_DEMAND.name: hourly_demand(fact),
-    }
-
-
-def _reissued_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = reloads.of_reissued_files(loaded.typed_rows(spark, data_dir), read_table(spark, data_dir, "trip_reloads"))
-    return with_measures(latest_trips(staging.clean(rows)))
+def _reissued_trips(history: Models, batch: Models) -> DataFrame:
+    return latest_trips(reloads.of_reissued_files(history.staged_trips, batch.raw))
 
 
-def data_test_suite(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The report of all declared data tests on the six models."""
-    report = data_tests.run_tests(_models(spark, data_dir), DATA_TESTS)
-    return Warehouse.in_scratch(spark).store(relations.TEST_REPORT, report)
+def data_test_suite(spark: SparkSession, folder: str) -> DataFrame:
+    """Run all declared data tests on the six models, and count the failures of each."""
+    models = models_in(spark, folder).sharing_fact(*(test.column for test in DATA_TESTS))
+    return Warehouse.in_scratch(spark).store(relations.TEST_REPORT, data_tests.run_tests(models.by_name(), DATA_TESTS))
 
 
-def data_test_failures(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the rows behind failed data tests, and list their offending values."""
-    failures = data_tests.failing_rows(_models(spark, data_dir), DATA_TESTS)
+def data_test_failures(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the rows behind failed data tests, and list their offending values with a file to look in."""
+    failures = data_tests.failing_rows(models_in(spark, folder).sharing_fact(*FACT_COLUMNS).by_name(), DATA_TESTS)
     return data_tests.offending_values(Warehouse.in_scratch(spark).store(relations.TEST_FAILURES, failures))
 
 
 def zone_file_tests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Test every downloaded edition of the zone list."""
+    """Test every downloaded edition of the zone list, before a bad one can replace the dimension."""
     return deliveries.check_zone_editions(read_table(spark, data_dir, "zone_files"))
 
 
 def preload_file_checks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check every delivery, load only those that pass, and return the stored report."""
+    """Check the columns and rows of every delivery, load only those that pass, and return the stored report."""
     warehouse = Warehouse.in_scratch(spark)
     inspected = inspect_files(archive_deliveries(read_table(spark, data_dir, "trip_files"), scratch_folder(spark)))
     report = warehouse.store(relations.FILE_CHECKS, deliveries.check_trip_files(inspected))
@@ -63,79 +53,82 @@ def preload_file_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rejected_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quarantine the rows that cleaning drops, and list each with the rules that it breaks."""
+    """Quarantine the rows that cleaning drops, as they were loaded, and list each with the rules that it breaks."""
     rejected = trip_checks.rejected_rows(staging.rename_rows(read_table(spark, data_dir, "trip_records")))
     quarantine = Warehouse.in_scratch(spark).store(relations.REJECTED_TRIPS, rejected)
     return quarantine.select(*LINEAGE, "copies", "reasons", "has_valid_version")
 
 
-def abnormal_trip_checks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cleaned trips whose amount, distance or duration is still abnormal."""
-    return trip_checks.abnormal_trips(loaded.trips(spark, data_dir))
+def abnormal_trip_checks(spark: SparkSession, folder: str) -> DataFrame:
+    """Trips that pass cleaning although their amount, distance, duration or speed is hard to believe."""
+    return trip_checks.abnormal_trips(models_in(spark, folder).trips)
 
 
-def fare_total_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Gaps between totals and their charges, per vendor and payment type."""
-    return trip_checks.total_mismatches(loaded.trips(spark, data_dir))
+def fare_total_mismatches(spark: SparkSession, folder: str) -> DataFrame:
+    """How often and how far totals differ from the sum of their charges, per vendor and payment type."""
+    return trip_checks.total_mismatches(models_in(spark, folder).trips)
 
 
-def out_of_month_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Late and misdated trips, per file and pickup month."""
-    return trip_checks.out_of_month(loaded.trips(spark, data_dir))
+def out_of_month_trips(spark: SparkSession, folder: str) -> DataFrame:
+    """Late and misdated trips: those outside the month of their file, per file and pickup month."""
+    return trip_checks.out_of_month(models_in(spark, folder).trips)
 
 
-def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each file's rows went on their way from raw to the fact."""
-    return reconcile_layers(loaded.typed_rows(spark, data_dir))
+def layer_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each file's rows went on their way from raw to the fact: rejected, superseded or kept."""
+    return reconcile_layers(models_in(spark, folder).typed_rows)
 
 
 def trip_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A profile of the numeric fields of every file and load."""
+    """A profile of the numeric fields of every file and load, uncleaned, for spotting drift and setting limits."""
     return column_profile(read_table(spark, data_dir, "trip_records"))
 
 
 def raw_cast_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the raw records that are broken or would fail strict typing, and list their errors."""
     untypable = raw_records.untypable_records(read_table(spark, data_dir, "raw_trips"))
-    return Warehouse.in_scratch(spark).store(relations.UNTYPABLE_RECORDS, untypable).select(*LINEAGE, F.inline("errors"))
+    quarantine = Warehouse.in_scratch(spark).store(relations.UNTYPABLE_RECORDS, untypable)
+    return quarantine.select(*LINEAGE, F.inline("errors"))
 
 
 def raw_key_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The keys and kinds of value in each file's raw records."""
+    """The keys and kinds of value in each file's raw records, marking those that staging would miss."""
     return raw_records.key_drift(read_table(spark, data_dir, "raw_trips"))
 
 
 def trip_key_collapses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trips that the fact would lose because rows without row numbers share one key."""
+    """Trips that the fact would lose because old rows without row numbers share one key."""
     numbered, legacy = read_table(spark, data_dir, "raw_trips"), read_table(spark, data_dir, "raw_trips_legacy")
     return raw_records.key_collapses(numbered.unionByName(legacy, allowMissingColumns=True))
 
 
-def trip_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every loaded version of the trips that came more than once."""
-    return reloads.version_history(loaded.typed_rows(spark, data_dir))
+def trip_version_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every loaded version of the trips that came more than once, and which of them the fact keeps."""
+    return reloads.version_history(models_in(spark, folder).typed_rows)
 
 
 def reload_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The trips that the next batch would insert or change."""
-    return reloads.preview_merge(_reissued_trips(spark, data_dir), loaded.trips(spark, data_dir, "trip_reloads"))
+    """A preview of the next merge: the trips that it would insert or really change, and in which fields."""
+    batch = Models(spark, data_dir, "trip_reloads")
+    return reloads.preview_merge(_reissued_trips(Models(spark, data_dir), batch), batch.trips)
 
 
 def stale_fact_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The trips that stay in the fact although their reissued file no longer supports them."""
-    return reloads.stale_trips(_reissued_trips(spark, data_dir), loaded.typed_rows(spark, data_dir, "trip_reloads"))
+    """The trips that the next merge would leave in the fact although their reissued file no longer has them."""
+    batch = Models(spark, data_dir, "trip_reloads")
+    return reloads.stale_trips(_reissued_trips(Models(spark, data_dir), batch), batch.typed_rows)
 
 
-def repeated_rides(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rides that the fact counts again under another file or row number."""
-    return duplicates.repeats(loaded.trips(spark, data_dir))
+def repeated_rides(spark: SparkSession, folder: str) -> DataFrame:
+    """Rides that the fact counts again, because they were sent under another file or row number."""
+    return duplicates.repeats(models_in(spark, folder).trips)
 
 
-def near_duplicate_rides(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Groups of trips that look like one ride sent with drifting clocks."""
-    return duplicates.near_repeats(loaded.trips(spark, data_dir))
+def near_duplicate_rides(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of trips that look like one ride, sent several times with drifting clocks."""
+    return duplicates.near_repeats(models_in(spark, folder).trips)
 
 
-def reversed_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Charged trips with the reversal rows that take them back."""
-    return duplicates.reversals(loaded.typed_rows(spark, data_dir))
+def reversed_trips(spark: SparkSession, folder: str) -> DataFrame:
+    """Trips that still count as revenue, each with the negative row that took its charge back."""
+    return duplicates.reversals(models_in(spark, folder).typed_rows)

@@ -5,32 +5,42 @@ import string
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farehouse.functions import records
-from farehouse.models.staging import IS_VALID, TRIP_ID, parsed_fields, type_records
+from farehouse.functions.records import JsonRecords, evaluated_once, is_unconvertible, parsed_object, value_kind
+from farehouse.models.staging import IS_VALID, TRIP_ID, type_records
 from farehouse.sources.fields import FILE_KEYS, LINEAGE, TRIP_FIELDS, TRIP_KEY
 from farehouse.storage.scratch import materialize
 
+_EXPECTED = {"timestamp_ntz": "timestamp", "double": "number", "bigint": "number"}
 
-def _error(condition: str, field: str, expected: str, bad_text: str = "string(NULL)") -> str:
-    return f"if({condition}, struct('{field}' AS field, '{expected}' AS expected, {bad_text} AS bad_text), NULL)"
+
+def _error(condition: str, field: str, expected: str, text: str) -> str:
+    return f"if({condition}, struct('{field}' AS field, '{expected}' AS expected, {text} AS text), NULL)"
 
 
 def untypable_records(raw: DataFrame) -> DataFrame:
-    """The records that are no JSON object or hold a value that does not convert, once each, with their ``errors``."""
-    errors = [_error("src IS NOT NULL AND fields IS NULL", "$", "object")]
-    for field in TRIP_FIELDS:
-        if field.data_type != "string":
-            value, is_time = f"fields.{field.key}", field.data_type == "timestamp_ntz"
-            failed = records.is_unconvertible(value, "timestamp_ntz" if is_time else "double")
-            text = f"if({records.value_kind(value)} = 'string', {records.as_text(value)}, NULL)"
-            errors.append(_error(failed, field.key, "timestamp" if is_time else "number", text))
-    return (
-        raw.selectExpr(*LINEAGE, "src", parsed_fields("fields"))
-        .selectExpr(*LINEAGE, "src", f"explode(array(array({', '.join(errors)}))) AS errors")
-        .withColumn("errors", F.array_compact("errors"))
-        .where("size(errors) > 0")
+    """The records that are no JSON object or hold a value that does not convert, once each.
+
+    ``errors`` lists each fault's ``field``, what was ``expected`` and, for a JSON string, the ``bad_text``.
+    """
+    records = JsonRecords(FILE_KEYS)
+    faults = [_error(records.is_broken, "$", "object", "string(NULL)")]
+    for key, _, data_type in TRIP_FIELDS:
+        if expected := _EXPECTED.get(data_type):
+            failed = is_unconvertible(records, key, "double" if expected == "number" else data_type)
+            faults.append(_error(failed, key, expected, records.text(key)))
+    for helper in records.helper_columns:
+        raw = raw.selectExpr("*", helper)
+    failing = (
+        raw.selectExpr(*LINEAGE, "src", evaluated_once(f"array_compact(array({', '.join(faults)}))", "faults"))
+        .where("size(faults) > 0")
         .distinct()
     )
+    # Only the few failing records are parsed again, to tell their strings from lists, objects and booleans.
+    last_value = "element_at(filter(map_entries(entries), entry -> entry.key = fault.field), -1).value"
+    bad_text = f"if({value_kind(last_value)} = 'string', fault.text, NULL) AS bad_text"
+    return failing.selectExpr("*", parsed_object("map<string, variant>", "entries")).selectExpr(
+        *LINEAGE, "src", f"transform(faults, fault -> struct(fault.field, fault.expected, {bad_text})) AS errors"
+    )
 
 
 def key_drift(raw: DataFrame) -> DataFrame:
@@ -39,11 +49,9 @@ def key_drift(raw: DataFrame) -> DataFrame:
     ``status`` is 'expected' for a file key, 'case_variant' for one that staging misses only by its
     letter case, and otherwise 'unknown'. A key that an object repeats counts by its last value.
     """
-    objects = raw.selectExpr(
-        "source_file", f"explode(array({records.parse_object('src', 'map<string, variant>')})) AS record"
-    ).where("record IS NOT NULL")
+    objects = raw.selectExpr("source_file", parsed_object("map<string, variant>", "record")).where("record IS NOT NULL")
     # Records of one file have few shapes, so they are counted by shape before their keys are taken apart.
-    kinds = F.expr(f"transform(map_values(record), value -> {records.value_kind('value')}) AS kinds")
+    kinds = F.expr(f"transform(map_values(record), value -> {value_kind('value')}) AS kinds")
     shapes = materialize(objects.groupBy("source_file", F.map_keys("record").alias("keys"), kinds).count())
     found = (
         shapes.select("*", F.posexplode("keys").alias("position", "field"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from farehouse.functions import clock
 from farehouse.functions.numbers import cents
 from farehouse.models.marts import measures
-from farehouse.models.staging import BROKEN_RULES, IS_VALID
+from farehouse.models.staging import BROKEN_RULES, IS_REJECTED, IS_VALID
 from farehouse.sources.fields import FILE_MONTH_PATTERN, TRIP_KEY
 
 # The amounts that a trip's total is made of.
@@ -40,7 +40,7 @@ def rejection_reasons() -> Column:
 
 def rejected_rows(rows: DataFrame) -> DataFrame:
     """The rows that cleaning drops, with all their fields, ``copies``, ``reasons`` and ``has_valid_version``."""
-    key, rejected = list(TRIP_KEY), rows.where(f"({IS_VALID}) IS NOT TRUE")
+    key, rejected = list(TRIP_KEY), rows.where(IS_REJECTED)
     valid = rows.where(IS_VALID).select(key).distinct().withColumn("has_valid_version", F.lit(True))
     return (
         rejected.groupBy(rows.columns)

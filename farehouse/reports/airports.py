@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from farehouse.city import AIRPORTS
 from farehouse.functions.numbers import exact_ratio, rounded
-from farehouse.models.marts import PICKUP_NAMES, measures, totals
+from farehouse.models.marts import PICKUP_NAMES, means, measures, totals
 from farehouse.operators.graphs import shortest_paths
 from farehouse.operators.running import exact_percentiles
 from farehouse.reports.ranking import share
@@ -37,14 +37,17 @@ def percent_by_hour(hourly: DataFrame) -> DataFrame:
 def corridors(fact: DataFrame, airports: Sequence[str] = AIRPORTS) -> DataFrame:
     """Demand, revenue and travel time for each pair of zone names that touches an airport."""
     names = (*PICKUP_NAMES, "dropoff_borough", "dropoff_zone")
-    figures = ("trip_count", "gross_revenue", "avg_total_amount", "avg_trip_distance", "avg_trip_duration_minutes")
     leaves, arrives = (F.col(name).isin(list(airports)) for name in ("pickup_zone", "dropoff_zone"))
     direction = F.when(leaves & arrives, "between_airports").when(leaves, "from_airport").otherwise("to_airport")
     return (
         fact.where("is_airport_trip")
         .groupBy(*names)
-        .agg(*measures(*figures))
-        .select(*names, direction.alias("direction"), *figures, share("trip_count").alias("corridor_share"))
+        .agg(
+            direction.alias("direction"),
+            *measures("trip_count", "gross_revenue"),
+            *means("total_amount", "trip_distance", "trip_duration_minutes"),
+        )
+        .withColumn("corridor_share", share("trip_count"))
     )
 
 

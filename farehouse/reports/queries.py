@@ -1,200 +1,180 @@
-"""The reports over the tables of a data folder, with the models that they read computed on the way."""
+"""The reports over a ``folder``: a warehouse, whose stored fact and marts they read, or a data folder."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from farehouse.models import loaded, relations
-from farehouse.operators.frames import union_all
-from farehouse.plans.build import refresh_marts
-from farehouse.plans.dashboard import refresh_dashboard
+from farehouse.models import relations
+from farehouse.models.access import models_in
 from farehouse.reports import airports, dashboard, demand, revenue, routes, sketches, summary, tips, utilization
-from farehouse.sources.tables import read_table
 from farehouse.storage.warehouse import Warehouse
 
 
-def warehouse_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Table sizes, pickup date range and gross revenue of the stored fact and marts."""
-    warehouse = Warehouse.in_scratch(spark)
-    warehouse.store(relations.FACT, loaded.fact(spark, data_dir))
-    refresh_marts(warehouse)
-    raw = read_table(spark, data_dir, "trip_records")
-    return summary.table_metrics(raw, *map(warehouse.read, relations.FACT_AND_MARTS))
+def warehouse_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """The sizes of the raw table, fact and marts, the range of pickup dates and the revenue, as text."""
+    models = models_in(spark, folder).sharing_fact()
+    return summary.table_metrics(models.raw, models.fact, models.daily_mart, models.hourly_mart)
 
 
-def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the five dashboard data sets, and show their main columns together, named by ``panel``."""
-    warehouse = Warehouse.in_scratch(spark)
-    warehouse.store(relations.FACT, loaded.fact(spark, data_dir))
-    data_sets = refresh_dashboard(warehouse)
-    return union_all(rows.withColumn("panel", F.lit(name)) for name, rows in data_sets.items()).select(
-        "panel",
-        "pickup_date",
-        "pickup_day_name",
-        "pickup_hour_of_day",
-        "pickup_borough",
-        "pickup_zone",
-        "trip_count",
-        "gross_revenue",
-        "airport_trip_pct",
-    )
+def kpi_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """The dashboard's headline: trips, revenue, average fare, average distance and the percentage of airport trips."""
+    return dashboard.headline_figures(models_in(spark, folder).fact)
 
 
-def kpi_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trips, revenue, average fare, average distance and the percentage of airport trips."""
-    return dashboard.headline_figures(loaded.fact(spark, data_dir))
+def top_pickup_boroughs(spark: SparkSession, folder: str) -> DataFrame:
+    """The five pickup boroughs with the most trips, with their revenue."""
+    return summary.top_boroughs(models_in(spark, folder).fact)
 
 
-def top_pickup_boroughs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five pickup boroughs with the most trips."""
-    return summary.top_boroughs(loaded.fact(spark, data_dir))
+def top_zones_by_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 pickup zones that earn the most, with what a trip from each brings in."""
+    return revenue.top_zones(models_in(spark, folder).daily_mart)
 
 
-def top_zones_by_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 20 pickup zones with the most revenue."""
-    return revenue.top_zones(loaded.daily_mart(spark, data_dir))
+def daily_revenue_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue, trips and the zones' mean revenue per mile by pickup date, oldest first."""
+    return revenue.daily_trend(models_in(spark, folder).daily_mart)
 
 
-def daily_revenue_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Revenue, trips and revenue per mile by pickup date."""
-    return revenue.daily_trend(loaded.daily_mart(spark, data_dir))
+def borough_revenue_ranking(spark: SparkSession, folder: str) -> DataFrame:
+    """All pickup boroughs ranked by revenue, with shares that show how concentrated it is."""
+    return revenue.borough_ranking(models_in(spark, folder).daily_mart)
 
 
-def borough_revenue_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All pickup boroughs ranked by revenue, with their shares."""
-    return revenue.borough_ranking(loaded.daily_mart(spark, data_dir))
+def zone_monthly_ranking(spark: SparkSession, folder: str) -> DataFrame:
+    """Zones ranked by revenue within their borough each month, to see which rise and fall."""
+    return revenue.monthly_zone_ranking(models_in(spark, folder).daily_mart)
 
 
-def zone_monthly_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Zones ranked by revenue within their borough each month."""
-    return revenue.monthly_zone_ranking(loaded.daily_mart(spark, data_dir))
+def revenue_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    """Trips and revenue to drill down into: overall, per month, per borough and per zone."""
+    return revenue.rollup(models_in(spark, folder).daily_mart)
 
 
-def revenue_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Drill-down totals: overall, per month, per borough and per zone."""
-    return revenue.rollup(loaded.daily_mart(spark, data_dir))
+def zone_rolling_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Each zone's daily revenue, with the trailing weeks that take the weekday's swing out of it."""
+    return revenue.rolling_zone_revenue(models_in(spark, folder).daily_mart)
 
 
-def zone_rolling_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each zone's daily revenue, smoothed over trailing weeks."""
-    return revenue.rolling_zone_revenue(loaded.daily_mart(spark, data_dir))
+def top_zones_by_trips(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 pickup zones with the most trips, with their revenue."""
+    return demand.top_zones(models_in(spark, folder).hourly_mart)
 
 
-def top_zones_by_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 20 pickup zones with the most trips."""
-    return demand.top_zones(loaded.hourly_mart(spark, data_dir))
+def late_night_top_zones(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 pickup zones with the most trips between midnight and six, where night shifts find work."""
+    return demand.top_late_night_zones(models_in(spark, folder).hourly_mart)
 
 
-def late_night_top_zones(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 20 pickup zones with the most trips between midnight and six."""
-    return demand.top_late_night_zones(loaded.hourly_mart(spark, data_dir))
+def weekday_hour_demand(spark: SparkSession, folder: str) -> DataFrame:
+    """Trips by weekday and hour of day, for the dashboard's heatmap."""
+    return demand.week_heatmap(models_in(spark, folder).hourly_mart)
 
 
-def weekday_hour_demand(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trips by weekday and hour of day."""
-    return demand.week_heatmap(loaded.hourly_mart(spark, data_dir))
+def borough_weekday_hour_demand(spark: SparkSession, folder: str) -> DataFrame:
+    """Each borough's demand over the week, and the hours in which it departs from the whole city's."""
+    return demand.borough_heatmaps(models_in(spark, folder).hourly_mart)
 
 
-def borough_weekday_hour_demand(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each borough's demand over the week, compared with the whole city."""
-    return demand.borough_heatmaps(loaded.hourly_mart(spark, data_dir))
+def hourly_demand_anomalies(spark: SparkSession, folder: str) -> DataFrame:
+    """Zone hours with far more or fewer trips than usual at that time of the week: events and outages."""
+    models = models_in(spark, folder)
+    return demand.anomalies(models.hourly_mart, models.zones)
 
 
-def hourly_demand_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Zone hours with unusually high or low demand for their time of the week."""
-    return demand.anomalies(loaded.hourly_mart(spark, data_dir), loaded.zones(spark, data_dir))
+def airport_share_by_hour(spark: SparkSession, folder: str) -> DataFrame:
+    """The share of trips that start or end at an airport, in each hour of the day."""
+    return airports.share_by_hour(models_in(spark, folder).hourly_mart)
 
 
-def airport_share_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The share of airport trips in each hour of the day."""
-    return airports.share_by_hour(loaded.hourly_mart(spark, data_dir))
+def airport_pct_by_hour(spark: SparkSession, folder: str) -> DataFrame:
+    """The airport share of each hour of the day as the dashboard shows it, in percent."""
+    return airports.percent_by_hour(models_in(spark, folder).hourly_mart)
 
 
-def airport_pct_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The percentage of airport trips in each hour of the day."""
-    return airports.percent_by_hour(loaded.hourly_mart(spark, data_dir))
+def airport_corridors(spark: SparkSession, folder: str) -> DataFrame:
+    """Demand, revenue and travel time between the airports and each zone, in both directions."""
+    return airports.corridors(models_in(spark, folder).fact)
 
 
-def airport_corridors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Demand, revenue and travel time between the airports and each zone."""
-    return airports.corridors(loaded.fact(spark, data_dir))
+def airport_travel_times(spark: SparkSession, folder: str) -> DataFrame:
+    """The quickest typical time from each airport to every zone, by way of others where direct trips are rare."""
+    models = models_in(spark, folder)
+    return airports.travel_times(models.trips, models.zones)
 
 
-def airport_travel_times(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The quickest typical travel time from each airport to every zone."""
-    return airports.travel_times(loaded.trips(spark, data_dir), loaded.zones(spark, data_dir))
+def high_tip_zones(spark: SparkSession, folder: str) -> DataFrame:
+    """Each pickup zone's mean tip rate, marking those that stand out among all zones."""
+    models = models_in(spark, folder)
+    return tips.generous_zones(models.trips, models.zones)
 
 
-def high_tip_zones(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pickup zones by tip rate, marking the unusually high ones."""
-    return tips.generous_zones(loaded.trips(spark, data_dir), loaded.zones(spark, data_dir))
+def payment_type_comparison(spark: SparkSession, folder: str) -> DataFrame:
+    """Card, cash and the other payment types side by side: volume, revenue and tipping."""
+    return tips.by_payment_type(models_in(spark, folder).trips)
 
 
-def payment_type_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Volume, revenue and tipping of each payment type."""
-    return tips.by_payment_type(loaded.trips(spark, data_dir))
+def tip_rate_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    """A histogram of tip rates per pickup borough and payment type, which shows habits that a mean hides."""
+    return tips.rate_histogram(models_in(spark, folder).fact)
 
 
-def tip_rate_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A histogram of tip rates per pickup borough and payment type."""
-    return tips.rate_histogram(loaded.fact(spark, data_dir))
+def borough_trip_averages(spark: SparkSession, folder: str) -> DataFrame:
+    """The typical trip of each pickup borough: mean fare, tip rate, distance and duration."""
+    return tips.borough_averages(models_in(spark, folder).fact)
 
 
-def borough_trip_averages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Average fare, tip rate, distance and duration per pickup borough."""
-    return tips.borough_averages(loaded.fact(spark, data_dir))
+def long_trip_zones(spark: SparkSession, folder: str) -> DataFrame:
+    """Where long trips start: exact percentiles of distance and duration per pickup zone."""
+    models = models_in(spark, folder)
+    return routes.trip_lengths(models.trips, models.zones)
 
 
-def long_trip_zones(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distance and duration percentiles per pickup zone, with its share of long trips."""
-    return routes.trip_lengths(loaded.trips(spark, data_dir), loaded.zones(spark, data_dir))
+def route_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    """The origin-destination table: trips, revenue, travel time and speed between each two zones."""
+    return routes.origin_destination(models_in(spark, folder).trips)
 
 
-def route_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trips, revenue, travel time and speed between every two zones."""
-    return routes.origin_destination(loaded.trips(spark, data_dir))
+def route_fare_outliers(spark: SparkSession, folder: str) -> DataFrame:
+    """Trips whose fare is far from what others paid on the same route, as leads on over- and undercharging."""
+    return routes.fare_outliers(models_in(spark, folder).trips)
 
 
-def route_fare_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trips whose fare is abnormal for their own route."""
-    return routes.fare_outliers(loaded.trips(spark, data_dir))
+def zone_flow_rank(spark: SparkSession, folder: str) -> DataFrame:
+    """Zones scored by where cabs end up in the long run when they follow the passengers."""
+    models = models_in(spark, folder)
+    return routes.flow_rank(models.trips, models.zones)
 
 
-def zone_flow_rank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Zones scored by where cabs end up when they follow the passengers."""
-    return routes.flow_rank(loaded.trips(spark, data_dir), loaded.zones(spark, data_dir))
+def occupied_time_by_hour(spark: SparkSession, folder: str) -> DataFrame:
+    """How much cabs are in use: occupied and passenger time per clock hour and pickup borough."""
+    return utilization.occupied_time(models_in(spark, folder).fact)
 
 
-def occupied_time_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Occupied and passenger time per clock hour and pickup borough."""
-    return utilization.occupied_time(loaded.fact(spark, data_dir))
+def peak_trips_in_progress(spark: SparkSession, folder: str) -> DataFrame:
+    """Each day's greatest number of simultaneous trips, which no smaller fleet could have served."""
+    return utilization.daily_peaks(models_in(spark, folder).trips)
 
 
-def peak_trips_in_progress(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each day's greatest number of simultaneous trips."""
-    return utilization.daily_peaks(loaded.trips(spark, data_dir))
+def zone_net_flow(spark: SparkSession, folder: str) -> DataFrame:
+    """Where cabs pile up or run short: dropoffs against pickups per zone and clock hour."""
+    return utilization.net_flow(models_in(spark, folder).trips)
 
 
-def zone_net_flow(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where cabs pile up or run short, per zone and clock hour."""
-    return utilization.net_flow(loaded.trips(spark, data_dir))
+def dropoff_to_next_pickup(spark: SparkSession, folder: str) -> DataFrame:
+    """How long a cab would stand idle: the wait from a dropoff to the next pickup in the same zone."""
+    return utilization.idle_time(models_in(spark, folder).trips)
 
 
-def dropoff_to_next_pickup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The wait from a dropoff to the next pickup in the same zone."""
-    return utilization.idle_time(loaded.trips(spark, data_dir))
+def approx_zone_trip_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Percentiles of distance, duration and total per pickup zone, estimated in bounded memory."""
+    return sketches.zone_quantiles(models_in(spark, folder).trips)
 
 
-def approx_zone_trip_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated percentiles of distance, duration and total per pickup zone."""
-    return sketches.zone_quantiles(loaded.trips(spark, data_dir))
+def approx_frequent_routes(spark: SparkSession, folder: str) -> DataFrame:
+    """The routes with half a percent or more of each hour of the day's trips, found in bounded memory."""
+    return sketches.frequent_routes(models_in(spark, folder).trips)
 
 
-def approx_frequent_routes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The busiest routes of each hour of the day, with estimated trips."""
-    return sketches.frequent_routes(loaded.trips(spark, data_dir))
-
-
-def approx_distinct_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_distinct_routes(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated numbers of different routes per day, per month and overall, from stored daily sketches."""
-    daily = sketches.daily_route_sketches(loaded.trips(spark, data_dir))
+    daily = sketches.daily_route_sketches(models_in(spark, folder).trips)
     return sketches.distinct_routes(Warehouse.in_scratch(spark).store(relations.ROUTE_SKETCHES, daily))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from farehouse.functions.numbers import cents, is_finite
 from farehouse.models.fact import zones_as
-from farehouse.models.marts import PICKUP_NAMES, measures, totals
+from farehouse.models.marts import PICKUP_NAMES, means, measures, totals
 from farehouse.reports.ranking import share
 
 
@@ -18,7 +18,7 @@ def generous_zones(trips: DataFrame, zones: DataFrame, min_trips: int = 30, min_
     return (
         trips.where(is_finite("tip_pct_of_fare"))
         .groupBy("pickup_location_id")
-        .agg(F.count("*").alias("rated_trips"), *measures("avg_tip_pct_of_fare"))
+        .agg(F.count("*").alias("rated_trips"), *means("tip_pct_of_fare"))
         .where(F.col("rated_trips") >= min_trips)
         .join(zones_as(zones, "pickup"), "pickup_location_id")
         .select("pickup_location_id", *PICKUP_NAMES, "rated_trips", rate, z_score.alias("z_score"))
@@ -28,13 +28,13 @@ def generous_zones(trips: DataFrame, zones: DataFrame, min_trips: int = 30, min_
 
 def by_payment_type(trips: DataFrame) -> DataFrame:
     """Volume, revenue and tipping of each payment type."""
-    figures = ("gross_revenue", "tip_revenue", "avg_total_amount", "avg_trip_distance", "avg_tip_pct_of_fare")
     tipped = F.count_if(is_finite("tip_amount") & (F.col("tip_amount") > 0))
-    return (
-        trips.groupBy("payment_type")
-        .agg(*measures("trip_count", *figures), (tipped / F.count("*")).alias("tipped_share"))
-        .select("payment_type", "trip_count", share("trip_count").alias("trip_share"), *figures, "tipped_share")
+    types = trips.groupBy("payment_type").agg(
+        *measures("trip_count", "gross_revenue", "tip_revenue"),
+        *means("total_amount", "trip_distance", "tip_pct_of_fare"),
+        (tipped / F.count("*")).alias("tipped_share"),
     )
+    return types.select("payment_type", "trip_count", share("trip_count").alias("trip_share"), *types.columns[2:])
 
 
 def rate_histogram(fact: DataFrame, band_width: int = 5, top_band: int = 50) -> DataFrame:
@@ -54,6 +54,7 @@ def rate_histogram(fact: DataFrame, band_width: int = 5, top_band: int = 50) ->
 def borough_averages(fact: DataFrame) -> DataFrame:
     """Fare, tip rate, distance and duration per pickup borough, with every trip weighing the same."""
     return fact.groupBy("pickup_borough").agg(
-        *measures("trip_count", "avg_fare_amount", "avg_total_amount", "avg_tip_pct_of_fare"),
-        *measures("avg_trip_distance", "avg_trip_duration_minutes", "avg_revenue_per_mile"),
+        *measures("trip_count"),
+        *means("fare_amount", "total_amount", "tip_pct_of_fare"),
+        *means("trip_distance", "trip_duration_minutes", "revenue_per_mile"),
     )

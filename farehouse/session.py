@@ -1,7 +1,9 @@
-"""The Spark session of the command line and the tests."""
+"""Starting a Spark session, and keeping it busy with several jobs at once."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 _SETTINGS = {
@@ -11,7 +13,19 @@ _SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_CONCURRENT_JOBS = 5
+
 
 def spark_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Get or start a session. The library needs no particular settings and changes none."""
     return SparkSession.builder.appName("farehouse").config(map={**_SETTINGS, **(settings or {})}).getOrCreate()
+
+
+def side_by_side(spark: SparkSession, jobs: Iterable[Callable[[], object]]) -> list:
+    """Run independent jobs at the same time, so that one fills the executors that another leaves idle.
+
+    Returns their results in order. If any fails, its error is raised once all of them have ended.
+    """
+    with ThreadPoolExecutor(_CONCURRENT_JOBS) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+    return [job.result() for job in running]

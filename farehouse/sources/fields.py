@@ -31,11 +31,12 @@ TRIP_FIELDS = (
     TripField("congestion_surcharge", "congestion_surcharge", "double"),
     TripField("Airport_fee", "airport_fee", "double"),
 )
-FILE_KEYS = tuple(field.key for field in TRIP_FIELDS)
+FILE_KEYS = {field.key: field.data_type for field in TRIP_FIELDS}
 
 # A file and a position in it identify a trip; each load of that position is one version of it.
 TRIP_KEY = ("source_file", "source_row_number")
 LINEAGE = (*TRIP_KEY, "loaded_at")
+LOAD = ("source_file", "loaded_at")
 
 # The month that a file covers is the first yyyy-MM in its name.
 FILE_MONTH_PATTERN = "[0-9]{4}-(?:0[1-9]|1[0-2])"

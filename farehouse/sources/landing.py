@@ -57,8 +57,12 @@ def _write_files(deliveries: DataFrame, folder: str, prefix: Column) -> DataFram
 
 
 def latest_deliveries(deliveries: DataFrame) -> DataFrame:
-    """Each file name's last delivery. It is chosen without moving the files' bytes."""
-    latest = deliveries.groupBy("file_name").agg(F.max("delivered_at").alias("delivered_at"))
+    """Each file name's last delivery.
+
+    The list of them is written first. Spark then knows its size, and while that is small it
+    broadcasts the list instead of shuffling the files' bytes.
+    """
+    latest = materialize(deliveries.groupBy("file_name").agg(F.max("delivered_at").alias("delivered_at")))
     return deliveries.join(latest, ["file_name", "delivered_at"], "left_semi")
 
 

@@ -22,6 +22,7 @@ from pyspark.sql.types import StructType
 from farehouse.sources.fields import LINEAGE
 from farehouse.sources.landing import open_folder
 from farehouse.storage.scratch import materialize
+from farehouse.storage.table import no_rows
 
 RAW_SCHEMA = "src variant, source_file string, source_row_number bigint, loaded_at timestamp_ntz"
 
@@ -165,4 +166,4 @@ def read_records(inspected: DataFrame, keys: Collection[str] | None = None) -> D
         scans.append(
             pieces.mapInArrow(partial(_load_slices, layout), schema).withColumn("src", F.to_variant_object("src"))
         )
-    return reduce(DataFrame.unionByName, scans) if scans else spark.createDataFrame([], RAW_SCHEMA).limit(0)
+    return reduce(DataFrame.unionByName, scans) if scans else no_rows(spark, RAW_SCHEMA)

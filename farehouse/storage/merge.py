@@ -1,4 +1,4 @@
-"""Upsert a batch into a stored table, at a cost that follows the batch and not the table."""
+"""Upsert a batch into a stored table, at a cost that follows the batch's partitions and not the table."""
 
 from collections.abc import Callable, Sequence
 from dataclasses import replace
@@ -6,7 +6,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from farehouse.storage.table import PARTITION, Table, Version, columns_of, partition_of
+from farehouse.storage.table import Table, Version, columns_of
 
 
 def _sync_columns(table: Table, base: Version, columns: dict[str, str]) -> Version:
@@ -18,31 +18,27 @@ def _sync_columns(table: Table, base: Version, columns: dict[str, str]) -> Versi
     if not retyped and columns.keys().isdisjoint(base.dropped_columns):
         dropped = sorted({*base.dropped_columns, *base.columns} - columns.keys())
         return replace(base, columns=columns, dropped_columns=dropped)
-    aligned = table.read(base).select(
-        [(F.col(name) if name in base.columns else F.lit(None)).cast(kind).alias(name) for name, kind in columns.items()]
-    )
+    values = {name: F.col(name) if name in base.columns else F.lit(None) for name in columns}
+    aligned = table.read(base).select([value.cast(columns[name]).alias(name) for name, value in values.items()])
     return replace(base, columns=columns, dropped_columns=[], folders=table.write(aligned, base.partition_by))
 
 
-def _match(stored: DataFrame, batch: DataFrame, key: Sequence[str], partition_by: str, track: str | None) -> list[Row]:
-    """For each partition of the batch: how many rows are inserted, updated and kept, and what they touch."""
-
-    def side(rows: DataFrame, name: str) -> DataFrame:
-        tracked = F.col(track) if track else F.lit(None)
-        return rows.select(*key, F.expr(partition_by).alias(PARTITION), F.struct(tracked.alias("value")).alias(name))
+def _count_fates(stored: DataFrame, batch: DataFrame, key: list[str], partition_by: str, track: str) -> list[Row]:
+    """One row per partition, with its ``incoming`` rows and the stored ones that are ``overwritten`` or ``kept``.
 
+    ``touched`` lists the values of ``track`` in all but the kept rows. Only keys are joined here.
+    """
+    described = (f"{partition_by} AS part", f"{track} AS tracked")
+    matched = stored.join(batch.selectExpr(*key, "'overwritten' AS fate"), key, "left")
     return (
-        side(stored, "old")
-        .join(side(batch, "new"), [*key, PARTITION], "full")
-        .groupBy(PARTITION, "old", "new")
+        matched.selectExpr(*described, "ifnull(fate, 'kept') AS fate")
+        .union(batch.selectExpr(*described, "'incoming'"))
+        .groupBy("part", "tracked", "fate")
         .count()
-        .groupBy(PARTITION)
+        .groupBy("part")
         .agg(
-            F.expr("sum(if(old IS NULL, count, 0)) AS inserted"),
-            F.expr("sum(if(old IS NOT NULL AND new IS NOT NULL, count, 0)) AS updated"),
-            F.expr("sum(if(new IS NULL, count, 0)) AS kept"),
-            F.expr("collect_set(string(new.value)) AS written"),
-            F.expr("collect_set(string(old.value)) FILTER (WHERE new IS NOT NULL) AS overwritten"),
+            *(F.expr(f"sum(if(fate = '{fate}', count, 0)) AS {fate}") for fate in ("incoming", "overwritten", "kept")),
+            F.expr("collect_set(string(tracked)) FILTER (WHERE fate != 'kept') AS touched"),
         )
         .collect()
     )
@@ -53,11 +49,6 @@ def partitions_of(table: Table, batch: DataFrame) -> set[str]:
     return {partition for (partition,) in batch.selectExpr(table.latest().partition_by).distinct().collect()}
 
 
-def rows_near(table: Table, batch: DataFrame) -> DataFrame:
-    """The stored rows in the batch's partitions, the only ones that it can match."""
-    return table.read(table.latest().only(partitions_of(table, batch)))
-
-
 def merge(
     table: Table,
     batch: DataFrame,
@@ -77,7 +68,7 @@ def merge(
     A merge that creates the table leaves no notes. ``before_commit`` is shown the table as it will
     be, and calls the merge off by raising. ``changes`` sets further fields of the version.
     """
-    base = table.latest()
+    base, key = table.latest(), list(key)
     if base.partition_by is None:
         raise ValueError(f"{table.path} must be partitioned to be merged into")
     base = _sync_columns(table, base, columns_of(batch))
@@ -85,20 +76,27 @@ def merge(
     folders, notes = incoming.folders, {}
 
     if base.number:
-        written = table.read(incoming)
-        nearby = table.read(base.only({partition_of(folder) for folder in incoming.folders}))
-        matches = _match(nearby, written, key, base.partition_by, track)
-        folders = base.without({match[PARTITION] for match in matches if match.updated}).folders + folders
-        if partly := {match[PARTITION] for match in matches if match.updated and match.kept}:
-            kept = table.read(base.only(partly)).join(written, list(key), "left_anti")
-            folders += table.write(kept, base.partition_by)
+        written, nearby = table.read(incoming), table.read(base.only(incoming.partitions()))
+        fates = _count_fates(nearby, written, key, base.partition_by, track or "NULL")
+        folders = base.without({fate.part for fate in fates if fate.overwritten}).folders + folders
+        if partly := {fate.part for fate in fates if fate.overwritten and fate.kept}:
+            folders += table.write(table.read(base.only(partly)).join(written, key, "left_anti"), base.partition_by)
         notes = {
-            "inserted": sum(match.inserted for match in matches),
-            "updated": sum(match.updated for match in matches),
-            "touched": sorted({value for match in matches for value in match.written + match.overwritten}),
+            "inserted": sum(fate.incoming - fate.overwritten for fate in fates),
+            "updated": sum(fate.overwritten for fate in fates),
+            "touched": sorted({value for fate in fates for value in fate.touched}),
         }
 
     merged = base.next(folders=folders, notes=notes, **changes)
     if before_commit:
         before_commit(table.read(merged))
     return table.commit(merged)
+
+
+def compact(table: Table) -> Version:
+    """Rewrite each partition that many small merges have spread over several folders. No row changes."""
+    base = table.latest()
+    scattered = {partition for partition, folders in base.partitions().items() if folders > 1}
+    if not scattered:
+        return base
+    return table.append(table.read(base.only(scattered)), replacing=scattered, notes={"touched": []})

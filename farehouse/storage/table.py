@@ -7,6 +7,7 @@ A job that stops before that file appears has changed nothing, and can simply be
 
 import json
 import uuid
+from collections import Counter
 from collections.abc import Collection, Sequence
 from dataclasses import asdict, dataclass, field, replace
 
@@ -42,14 +43,18 @@ class Version:
     def next(self, **changes) -> "Version":
         return replace(self, number=self.number + 1, **{"notes": {}, **changes})
 
+    def partitions(self) -> Counter[str]:
+        """The number of folders of each partition."""
+        return Counter(map(_partition_of, self.folders))
+
     def only(self, partitions: Collection[str]) -> "Version":
-        return replace(self, folders=[folder for folder in self.folders if partition_of(folder) in partitions])
+        return replace(self, folders=[folder for folder in self.folders if _partition_of(folder) in partitions])
 
     def without(self, partitions: Collection[str]) -> "Version":
-        return replace(self, folders=[folder for folder in self.folders if partition_of(folder) not in partitions])
+        return replace(self, folders=[folder for folder in self.folders if _partition_of(folder) not in partitions])
 
 
-def partition_of(folder: str) -> str:
+def _partition_of(folder: str) -> str:
     return folder.partition("=")[2]
 
 
@@ -57,6 +62,11 @@ def columns_of(rows: DataFrame) -> dict[str, str]:
     return dict(rows.dtypes)
 
 
+def no_rows(spark: SparkSession, schema: str) -> DataFrame:
+    """An empty DataFrame. The limit lets Spark drop it from plans without starting a task."""
+    return spark.createDataFrame([], schema).limit(0)
+
+
 @dataclass(frozen=True)
 class Table:
     """A table under ``path``, for one writer at a time and any number of readers.
@@ -90,7 +100,7 @@ class Table:
             raise FileNotFoundError(f"no table has been written to {self.path}")
         schema = catalog.column_list(version.columns)
         if not version.folders:
-            return self.spark.createDataFrame([], schema).limit(0)
+            return no_rows(self.spark, schema)
         return self.spark.read.schema(schema).parquet(*self._paths(version))
 
     def write(self, rows: DataFrame, partition_by: str | None) -> list[str]:
@@ -132,6 +142,20 @@ class Table:
         folders = base.without(replacing).folders + self.write(rows, base.partition_by)
         return self.commit(base.next(folders=folders, **changes))
 
+    def unused_folders(self, keep_versions: int = 2) -> list[str]:
+        """The folders that none of the last versions reads: outdated rows, and what stopped jobs left.
+
+        Nothing here deletes them. Whoever does must make sure that no job is writing to the table.
+        """
+        newest = self.latest().number
+        used = {f for number in range(newest, 0, -1)[:keep_versions] for f in self.version(number).folders}
+        unused = []
+        for write in (f"data/{name}" for name in files.list_names(self.spark, f"{self.path}/data")):
+            parts = {f"{write}/{name}" for name in files.list_names(self.spark, f"{self.path}/{write}")}
+            if write not in used:
+                unused += sorted(parts - used) if parts & used else [write]
+        return [f"{self.path}/{folder}" for folder in unused]
+
     def _version_file(self, number: int) -> str:
         return f"{self.path}/versions/{number:010d}.json"
 

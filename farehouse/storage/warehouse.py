@@ -12,7 +12,7 @@ from farehouse.storage.table import Table
 DEFAULT_LAYER = "TRANSFORM"
 LAYERS = ("RAW", "TRANSFORM", "MARTS")
 
-_MAX_BUCKETS = 1024
+_MAX_BUCKETS = 256
 
 
 def layer_name(name: str | None = None) -> str:
@@ -27,6 +27,8 @@ class Relation:
     Attributes:
         materialization: 'view', 'table' (replaced by each build) or 'incremental' (merged into).
         partition_by: as in :class:`Table`; ``$buckets`` stands for the warehouse's bucket count.
+        sort_by: as in :class:`Table`.
+        key: the columns on which an incremental table is merged.
     """
 
     layer: str | None
@@ -34,6 +36,7 @@ class Relation:
     materialization: str = "table"
     partition_by: str | None = None
     sort_by: tuple[str, ...] = ()
+    key: tuple[str, ...] = ()
 
 
 class Warehouse:
@@ -55,22 +58,33 @@ class Warehouse:
         """An empty warehouse for a trial run, which lasts until the application ends."""
         return cls(spark, scratch_folder(spark), prefix=f"trial_{uuid.uuid4().hex[:12]}_")
 
-    def create_layer(self, name: str | None = None) -> str:
-        """Create a layer if it is missing, and return its folder."""
+    def exists(self) -> bool:
+        return any(name in LAYERS for name in files.list_names(self.spark, self.root))
+
+    def create_layer(self, name: str | None = None) -> None:
+        """Create a layer's folder and database if they are missing."""
         layer = layer_name(name)
-        folder = f"{self.root}/{layer}"
         if layer not in self._created_layers:
-            catalog.create_database(self.spark, self.prefix + layer, folder)
+            catalog.create_database(self.spark, self.prefix + layer, f"{self.root}/{layer}")
             self._created_layers.add(layer)
-        return folder
 
     def sql_name(self, relation: Relation) -> str:
         return f"{self.prefix}{layer_name(relation.layer)}.{relation.name}"
 
     def table(self, relation: Relation) -> Table:
-        path = f"{self.create_layer(relation.layer)}/{relation.name}"
+        """The table of a relation, for writing to it."""
+        self.create_layer(relation.layer)
         partition_by = relation.partition_by and relation.partition_by.replace("$buckets", str(self.buckets))
-        return Table(self.spark, path, self.sql_name(relation), partition_by, relation.sort_by)
+        return Table(self.spark, self._path(relation), self.sql_name(relation), partition_by, relation.sort_by)
+
+    def stored_tables(self) -> list[Table]:
+        """All tables that have been written so far, whichever job wrote them."""
+        tables = (
+            self.table(Relation(layer, name))
+            for layer in LAYERS
+            for name in files.list_names(self.spark, f"{self.root}/{layer}")
+        )
+        return [table for table in tables if table.exists()]
 
     def store(self, relation: Relation, rows: DataFrame) -> DataFrame:
         """Replace a table's content, and return the rows as stored."""
@@ -84,12 +98,12 @@ class Warehouse:
     def read(self, relation: Relation) -> DataFrame:
         if relation.materialization == "view":
             return self.spark.table(self.sql_name(relation))
-        return self.table(relation).read()
+        return Table(self.spark, self._path(relation)).read()
 
     def register(self) -> None:
         """Name all stored tables in the catalog, which a session without a metastore starts without."""
-        for layer in files.list_names(self.spark, self.root):
-            for name in files.list_names(self.spark, f"{self.root}/{layer}"):
-                if files.list_names(self.spark, f"{self.root}/{layer}/{name}/versions"):
-                    table = self.table(Relation(layer, name))
-                    table.publish(table.latest())
+        for table in self.stored_tables():
+            table.publish(table.latest())
+
+    def _path(self, relation: Relation) -> str:
+        return f"{self.root}/{layer_name(relation.layer)}/{relation.name}"

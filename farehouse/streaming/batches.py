@@ -1,6 +1,6 @@
 """Apply each micro-batch to stored tables exactly once."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -27,6 +27,11 @@ class MicroBatch:
         """The ``batches`` of the table's next version."""
         return {**table.latest().batches, self.query_id: self.number}
 
+    def append_once(self, table: Table, rows: DataFrame, replacing: Collection[str] = ()) -> None:
+        """Append what this batch has for a table, unless an earlier attempt did."""
+        if not self.is_in(table):
+            table.append(rows, replacing, batches=self.recorded_in(table))
+
 
 def each_batch(stream: DataFrame, checkpoint: str, apply: Callable[[MicroBatch], None]) -> DataStreamWriter:
     """A writer that hands every micro-batch to ``apply``. The caller picks the trigger and starts it."""

@@ -23,10 +23,9 @@ def ingest_files(warehouse: Warehouse, arrivals: DataFrame, checkpoint: str) ->
         if batch.is_in(log):
             return
         inspected = inspect_files(batch.rows).withColumn("loaded_at", F.col("delivered_at"))
-        if not batch.is_in(raw):
-            raw.append(read_records(inspected), batches=batch.recorded_in(raw))
+        batch.append_once(raw, read_records(inspected))
         entries = inspected.selectExpr("file_name AS source_file", "loaded_at", "size_bytes", "row_count", "error")
-        log.append(entries, batches=batch.recorded_in(log))
+        batch.append_once(log, entries)
 
     return each_batch(arrivals, checkpoint, load)
 

@@ -1,5 +1,7 @@
 """Watch the quality of loads while their rows stream in."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -7,51 +9,54 @@ from pyspark.sql.streaming import DataStreamWriter
 from farehouse.functions.numbers import exceeds_percent
 from farehouse.models import relations
 from farehouse.models.marts import totals
-from farehouse.models.staging import BROKEN_RULES, IS_VALID
-from farehouse.operators.frames import union_all
+from farehouse.models.staging import BROKEN_RULES, IS_REJECTED, IS_VALID
 from farehouse.quality.trip_checks import rejection_reasons
+from farehouse.session import side_by_side
+from farehouse.sources.fields import LOAD
 from farehouse.storage.merge import partitions_of
+from farehouse.storage.table import Table
 from farehouse.storage.warehouse import Warehouse
 from farehouse.streaming.batches import MicroBatch, each_batch
 
-_LOAD = ("source_file", "loaded_at")
-_IS_REJECTED = f"({IS_VALID}) IS NOT TRUE"
 _COUNTED = {
     "row_count": "true",
     "missing_time_rows": f"{BROKEN_RULES['missing_pickup']} OR {BROKEN_RULES['missing_dropoff']}",
     "time_order_rows": BROKEN_RULES["time_order"],
     "bad_distance_rows": BROKEN_RULES["distance_range"],
     "bad_total_rows": BROKEN_RULES["total_range"],
-    "rejected_rows": _IS_REJECTED,
+    "rejected_rows": IS_REJECTED,
 }
 
 
+def _add_counts(quality: Table, batch: MicroBatch, alert_percent: float) -> None:
+    """Add a batch's counts to the stored ones, rewriting only the months in which its loads began."""
+    if batch.is_in(quality):
+        return
+    counts = batch.rows.groupBy(*LOAD).agg(*(F.expr(f"count_if({rule}) AS {name}") for name, rule in _COUNTED.items()))
+    months = partitions_of(quality, batch.rows.select("loaded_at").distinct()) if quality.exists() else set()
+    if months:
+        stored = quality.read(quality.latest().only(months)).drop("alert")
+        counts = counts.unionByName(stored).groupBy(*LOAD).agg(*totals(*_COUNTED))
+    alert = exceeds_percent("rejected_rows", "row_count", alert_percent)
+    batch.append_once(quality, counts.withColumn("alert", alert), replacing=months)
+
+
 def watch_loads(warehouse: Warehouse, rows: DataFrame, checkpoint: str, alert_percent: float = 2.5) -> DataStreamWriter:
     """Write each row once, as clean or quarantined, and keep counts of broken rules per file and load.
 
     A load's ``alert`` is true while more than ``alert_percent`` of its rows are rejected.
     """
-    clean, quarantine, quality = map(
-        warehouse.table, (relations.CLEAN_ROWS, relations.QUARANTINED_ROWS, relations.LOAD_QUALITY)
-    )
-
-    def add_counts(batch: MicroBatch) -> None:
-        counts = [batch.rows.groupBy(*_LOAD).agg(*(F.count_if(F.expr(rule)).alias(n) for n, rule in _COUNTED.items()))]
-        stored, partitions = quality.latest(), set()
-        if stored.number:
-            partitions = partitions_of(quality, batch.rows)
-            counts.append(quality.read(stored.only(partitions)))
-        summed = union_all(counts).groupBy(*_LOAD).agg(*totals(*_COUNTED))
-        alert = exceeds_percent("rejected_rows", "row_count", alert_percent)
-        quality.append(summed.withColumn("alert", alert), replacing=partitions, batches=batch.recorded_in(quality))
+    clean = warehouse.table(relations.CLEAN_ROWS)
+    quarantine = warehouse.table(relations.QUARANTINED_ROWS)
+    quality = warehouse.table(relations.LOAD_QUALITY)
 
     def split(batch: MicroBatch) -> None:
-        if not batch.is_in(clean):
-            clean.append(batch.rows.where(IS_VALID), batches=batch.recorded_in(clean))
-        if not batch.is_in(quarantine):
-            rejected = batch.rows.where(_IS_REJECTED).withColumn("reasons", rejection_reasons())
-            quarantine.append(rejected, batches=batch.recorded_in(quarantine))
-        if not batch.is_in(quality):
-            add_counts(batch)
+        rejected = batch.rows.where(IS_REJECTED).withColumn("reasons", rejection_reasons())
+        writes = [
+            partial(batch.append_once, clean, batch.rows.where(IS_VALID)),
+            partial(batch.append_once, quarantine, rejected),
+            partial(_add_counts, quality, batch, alert_percent),
+        ]
+        side_by_side(warehouse.spark, writes)
 
     return each_batch(rows, checkpoint, split)

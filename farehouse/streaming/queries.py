@@ -1,14 +1,20 @@
-"""The streaming jobs, fed with the tables of a data folder and run into a trial warehouse."""
+"""The streaming jobs, fed with the tables of a data folder and run into a trial warehouse.
 
+The rows arrive in three waves and out of order. Each job is stopped after a wave and resumed from
+its checkpoint for the next, and what it has stored in the end is returned.
+"""
+
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farehouse.models import loaded, relations, staging
-from farehouse.models.marts import AIRPORT_MART, DAILY_MART, HOURLY_MART
+from farehouse.models import relations, staging
+from farehouse.models.access import Models
+from farehouse.models.marts import AIRPORT_MART, DAILY_MART, HOURLY_MART, Mart
 from farehouse.operators.frames import union_all
-from farehouse.sources.fields import LINEAGE
+from farehouse.sources.fields import LINEAGE, LOAD
 from farehouse.sources.landing import archive_deliveries
 from farehouse.sources.tables import read_table
 from farehouse.storage.scratch import scratch_folder
@@ -16,18 +22,18 @@ from farehouse.storage.warehouse import Warehouse
 from farehouse.streaming.ingest import ingest_files, ingested_deliveries
 from farehouse.streaming.load_quality import watch_loads
 from farehouse.streaming.replay import replay
-from farehouse.streaming.trips import upsert_trips
+from farehouse.streaming.trips import MART_FIELDS, maintain_mart, upsert_trips
 
 
-def _stream_loads(rows: DataFrame, zones: DataFrame, **options) -> Warehouse:
-    """Let whole loads of files arrive out of order."""
+def _streamed_mart(mart: Mart, rows: DataFrame, zones: DataFrame, version: Sequence[str] = ("loaded_at",)) -> DataFrame:
     warehouse = Warehouse.in_scratch(rows.sparkSession)
-    replay(rows, partial(upsert_trips, warehouse, zones=zones, **options), together=["source_file", "loaded_at"])
-    return warehouse
+    job = partial(maintain_mart, warehouse, zones=zones, mart=mart, version=version)
+    replay(rows.select(*MART_FIELDS, *version), job, together=LOAD)
+    return warehouse.read(mart.relation)
 
 
 def stream_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append every delivery to the raw table as it arrives, and account for each."""
+    """Append every delivery to the raw table once, as it arrives, and show what the table holds of each."""
     warehouse = Warehouse.in_scratch(spark)
     arrivals = archive_deliveries(read_table(spark, data_dir, "trip_files"), scratch_folder(spark))
     replay(arrivals, partial(ingest_files, warehouse), together=["path"])
@@ -35,35 +41,33 @@ def stream_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_fact_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The trip fact, kept current from the stream of loaded rows."""
-    return _stream_loads(loaded.typed_rows(spark, data_dir), loaded.zones(spark, data_dir)).read(relations.FACT)
+    """The trip fact, kept current from a stream of loaded rows. Repeats and older versions change nothing."""
+    warehouse, models = Warehouse.in_scratch(spark), Models(spark, data_dir)
+    replay(models.typed_rows, partial(upsert_trips, warehouse, zones=models.zones), together=LOAD)
+    return warehouse.read(relations.FACT)
 
 
 def stream_hourly_zone_demand(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hourly mart, kept current through late rows and corrections."""
-    warehouse = _stream_loads(loaded.typed_rows(spark, data_dir), loaded.zones(spark, data_dir), marts=[HOURLY_MART])
-    return warehouse.read(relations.HOURLY_DEMAND)
+    """The hourly mart, kept current. A corrected trip leaves its old hour and zone, however late it comes."""
+    models = Models(spark, data_dir)
+    return _streamed_mart(HOURLY_MART, models.typed_rows, models.zones)
 
 
 def stream_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily mart over the history and its reissues as one stream. At equal load times the reissue wins."""
-    rows = union_all(
-        loaded.typed_rows(spark, data_dir, table).withColumn("is_reissue", F.lit(table == "trip_reloads"))
-        for table in ("trip_records", "trip_reloads")
-    )
-    zones = loaded.zones(spark, data_dir)
-    warehouse = _stream_loads(rows, zones, marts=[DAILY_MART], version=("loaded_at", "is_reissue"))
-    return warehouse.read(relations.DAILY_REVENUE)
+    history, reissues = Models(spark, data_dir), Models(spark, data_dir, "trip_reloads")
+    rows = union_all(part.typed_rows.withColumn("is_reissue", F.lit(part is reissues)) for part in (history, reissues))
+    return _streamed_mart(DAILY_MART, rows, history.zones, version=("loaded_at", "is_reissue"))
 
 
 def stream_airport_demand(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pickups at each airport over a sliding hour, kept current through late rows and corrections."""
-    warehouse = _stream_loads(loaded.typed_rows(spark, data_dir), loaded.zones(spark, data_dir), marts=[AIRPORT_MART])
-    return warehouse.read(relations.AIRPORT_DEMAND)
+    """Pickups and revenue at each airport over a sliding hour, for sending cabs where queues build."""
+    models = Models(spark, data_dir)
+    return _streamed_mart(AIRPORT_MART, models.typed_rows, models.zones)
 
 
 def stream_load_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Counts of broken rules per file and load, whose rows arrive spread over all batches."""
+    """Counts of broken rules per file and load, with an alert on bad loads. A load's rows span all batches."""
     warehouse = Warehouse.in_scratch(spark)
     rows = staging.rename_rows(read_table(spark, data_dir, "trip_records"))
     replay(rows, partial(watch_loads, warehouse), together=LINEAGE)

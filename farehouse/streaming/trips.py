@@ -2,10 +2,13 @@
 
 A correction can come months after its trip and must take the old values back, and a pickup dated
 years ahead would push any watermark past all real trips. So there is no watermark and no state in
-the stream: the stored fact is the state, and the marts follow its changes.
+the stream: a stored table of trips is the state, and the marts follow its changes.
+
+A valid row replaces a stored trip only if its version is greater, so the results do not depend on
+how rows are ordered or batched.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
@@ -14,35 +17,69 @@ from farehouse.models import relations, staging
 from farehouse.models.fact import FACT_COLUMNS, fact_rows, latest_trips
 from farehouse.models.marts import Mart
 from farehouse.operators.versions import newer_than
-from farehouse.plans.build import merge_fact, refresh_marts
+from farehouse.plans.build import merge_fact
+from farehouse.plans.refresh import refresh_marts
 from farehouse.sources.fields import TRIP_KEY
-from farehouse.storage.merge import rows_near
-from farehouse.storage.warehouse import Warehouse
+from farehouse.storage.merge import partitions_of
+from farehouse.storage.warehouse import Relation, Warehouse
 from farehouse.streaming.batches import MicroBatch, each_batch
 
+# The staged fields from which cleaning and the inputs of all marts are computed.
+MART_FIELDS = (
+    *TRIP_KEY,
+    "pickup_at",
+    "dropoff_at",
+    "trip_distance",
+    "pickup_location_id",
+    "dropoff_location_id",
+    "fare_amount",
+    "tip_amount",
+    "total_amount",
+)
+
+
+def _upsert_into(
+    warehouse: Warehouse,
+    relation: Relation,
+    columns: Sequence[str],
+    zones: DataFrame,
+    marts: Sequence[Mart],
+    version: Sequence[str],
+) -> Callable[[MicroBatch], None]:
+    table = warehouse.table(relation)
+
+    def upsert(batch: MicroBatch) -> None:
+        if not batch.is_in(table):
+            trips = latest_trips(batch.rows, version)
+            if table.exists():
+                nearby = table.latest().only(partitions_of(table, batch.rows.select("source_file").distinct()))
+                trips = newer_than(trips, table.read(nearby), TRIP_KEY, version)
+            merge_fact(warehouse, fact_rows(trips, zones, columns), relation, batches=batch.recorded_in(table))
+        refresh_marts(warehouse, marts, source=relation)
+
+    return upsert
+
 
 def upsert_trips(
+    warehouse: Warehouse, rows: DataFrame, checkpoint: str, zones: DataFrame, marts: Sequence[Mart] = ()
+) -> DataStreamWriter:
+    """Merge each batch of typed ``rows`` into the fact, and then refresh ``marts`` on the dates it changed."""
+    upsert = _upsert_into(warehouse, relations.FACT, FACT_COLUMNS, zones, marts, version=["loaded_at"])
+    return each_batch(rows.where(staging.IS_VALID), checkpoint, upsert)
+
+
+def maintain_mart(
     warehouse: Warehouse,
     rows: DataFrame,
     checkpoint: str,
     zones: DataFrame,
-    marts: Sequence[Mart] = (),
+    mart: Mart,
     version: Sequence[str] = ("loaded_at",),
 ) -> DataStreamWriter:
-    """Merge each batch of typed ``rows`` into the fact, and then refresh ``marts`` on the dates it changed.
+    """Keep one mart current without a fact, remembering of each trip only what that mart reads.
 
-    A valid row replaces a stored trip only if its ``version`` columns are greater, so the result
-    does not depend on how rows are ordered or batched. Version columns that the fact lacks are added to it.
+    ``rows`` need the ``MART_FIELDS`` and the ``version`` columns, which rank the versions of a trip.
     """
-    fact = warehouse.table(relations.FACT)
-    columns = list(dict.fromkeys([*FACT_COLUMNS, *version]))
-
-    def upsert(batch: MicroBatch) -> None:
-        if not batch.is_in(fact):
-            trips = latest_trips(staging.clean(batch.rows), version)
-            if fact.exists():
-                trips = newer_than(trips, rows_near(fact, batch.rows), TRIP_KEY, version)
-            merge_fact(warehouse, fact_rows(trips, zones, columns), batches=batch.recorded_in(fact))
-        refresh_marts(warehouse, marts)
-
-    return each_batch(rows, checkpoint, upsert)
+    columns = list(dict.fromkeys([*TRIP_KEY, *version, "pickup_date", *mart.inputs]))
+    upsert = _upsert_into(warehouse, relations.trips_behind(mart.relation), columns, zones, [mart], version)
+    return each_batch(rows.where(staging.IS_VALID).select(*MART_FIELDS, *version), checkpoint, upsert)
