@@ -1,10 +1,11 @@
 """How long trips take: a model of single trips, and each zone's normal range."""
 
 from pyspark.ml import PipelineModel
+from pyspark.ml.feature import SQLTransformer
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 
-from farehouse.learning.estimators import count_examples, trip_estimator
+from farehouse.learning.estimators import trip_estimator
 from farehouse.operators.clipping import sigma_clip
 
 _SHORTEST, _LONGEST = 1, 180
@@ -25,6 +26,8 @@ _CATEGORIES = {
 
 # A zone or hour needs about this many trips before half of its own effect is believed.
 _PRIOR_TRIPS = 20
+# The minutes predicted until there are trips to learn from.
+_GUESS = 15
 
 
 def fit_duration_model(trips: DataFrame) -> PipelineModel:
@@ -34,7 +37,9 @@ def fit_duration_model(trips: DataFrame) -> PipelineModel:
     logarithm. The normal equations take one pass over the trips.
     """
     examples = trips.where(ORDINARY_DURATION).selectExpr("*", "ln(trip_duration_minutes) AS label")
-    learner = LinearRegression(solver="normal", standardization=False, regParam=_PRIOR_TRIPS / count_examples(examples))
+    if not (count := examples.count()):
+        return PipelineModel([SQLTransformer(statement=f"SELECT *, ln({_GUESS}) AS prediction FROM __THIS__")])
+    learner = LinearRegression(solver="normal", standardization=False, regParam=_PRIOR_TRIPS / count)
     return trip_estimator(_NUMBERS, _CATEGORIES, 1024, learner).fit(examples)
 
 

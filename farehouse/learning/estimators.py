@@ -4,11 +4,6 @@ from collections.abc import Mapping
 
 from pyspark.ml import Estimator, Pipeline
 from pyspark.ml.feature import FeatureHasher, SQLTransformer, VectorAssembler
-from pyspark.sql import DataFrame
-
-
-class NoTrainingTrips(ValueError):
-    """A model cannot be fitted because none of the given trips qualifies."""
 
 
 def trip_estimator(
@@ -31,9 +26,3 @@ def trip_estimator(
             learner,
         ]
     )
-
-
-def count_examples(examples: DataFrame) -> int:
-    if count := examples.count():
-        return count
-    raise NoTrainingTrips("there are no trips to learn from")

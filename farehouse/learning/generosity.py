@@ -2,13 +2,14 @@
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farehouse.city import CARD_PAYMENT
 from farehouse.functions.numbers import cents, is_finite
-from farehouse.learning.estimators import count_examples, trip_estimator
+from farehouse.learning.estimators import trip_estimator
 
 # Neither the tip nor the total, which includes it, is among the features.
 _NUMBERS = {
@@ -33,15 +34,22 @@ def rated_card_trips(trips: DataFrame) -> DataFrame:
 
 
 def fit_tip_model(rated: DataFrame) -> PipelineModel:
-    """Learn ``is_generous`` by logistic regression on fare, distance, time, pickup zone and vendor."""
+    """Learn ``is_generous`` by logistic regression on fare, distance, time, pickup zone and vendor.
+
+    Without trips to learn from, the model gives even chances.
+    """
+    examples = rated.selectExpr("*", "double(is_generous) AS label")
+    if not (count := examples.count()):
+        even = SQLTransformer(statement="SELECT *, 0.5D AS no, 0.5D AS yes FROM __THIS__")
+        return PipelineModel([even, VectorAssembler(inputCols=["no", "yes"], outputCol="chances")])
     learner = LogisticRegression(
         probabilityCol="chances",
         standardization=False,
-        regParam=_PRIOR_PRECISION / count_examples(rated),
+        regParam=_PRIOR_PRECISION / count,
         maxIter=30,
         tol=1e-5,
     )
-    return trip_estimator(_NUMBERS, _CATEGORIES, 16_384, learner).fit(rated.selectExpr("*", "double(is_generous) AS label"))
+    return trip_estimator(_NUMBERS, _CATEGORIES, 16_384, learner).fit(examples)
 
 
 def predict_generosity(model: PipelineModel, trips: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from farehouse.models import marts, relations, staging
-from farehouse.models.fact import ZONE_COLUMNS, fact_rows, latest_trips
+from farehouse.models.fact import ZONE_COLUMNS, fact_rows, latest_trips, with_measures
 from farehouse.models.zones import flag_airports, stage_zones
 from farehouse.sources.tables import read_table
 from farehouse.storage.scratch import materialize
@@ -43,14 +43,18 @@ class Models:
     def zones(self) -> DataFrame:
         return flag_airports(self.staged_zones)
 
+    @cached_property
+    def latest_trips(self) -> DataFrame:
+        return latest_trips(self.staged_trips)
+
     @cached_property
     def trips(self) -> DataFrame:
         """The fact without its zone columns."""
-        return latest_trips(self.staged_trips)
+        return with_measures(self.latest_trips)
 
     @cached_property
     def fact(self) -> DataFrame:
-        return fact_rows(self.trips, self.zones)
+        return fact_rows(self.latest_trips, self.zones)
 
     @property
     def daily_mart(self) -> DataFrame:

@@ -34,13 +34,17 @@ def calendar_columns(time: str) -> dict[str, Column]:
 
 
 def latest_trips(staged: DataFrame, version: Sequence[str] = ("loaded_at",)) -> DataFrame:
-    """The latest staged version of each trip, once, with all fact columns that need no zones.
+    """The latest staged version of each trip, once. A null load time counts as the latest.
 
-    A null load time counts as the latest, and a ratio is null where its divisor is 0. Versions meet
-    on file and row number, which shuffle smaller than their hash; ``trip_id`` is computed
-    afterwards, and only if it is used.
+    Versions meet on file and row number and not on their hash, ``trip_id``: that shuffles fewer
+    bytes, and loaded rows already come in long runs of this order.
     """
-    return latest_version(staged, TRIP_KEY, version).withColumns(
+    return latest_version(staged.drop("trip_id"), TRIP_KEY, version)
+
+
+def with_measures(trips: DataFrame) -> DataFrame:
+    """Add the fact's columns that need no zones. A ratio is null where its divisor is 0."""
+    return trips.withColumns(
         {
             "trip_id": F.expr(TRIP_ID),
             "pickup_hour": clock.hour_start("pickup_at"),
@@ -70,4 +74,4 @@ def with_zones(trips: DataFrame, zones: DataFrame) -> DataFrame:
 
 def fact_rows(trips: DataFrame, zones: DataFrame, columns: Sequence[str] = FACT_COLUMNS) -> DataFrame:
     """The fact of ``trips``, as given by :func:`latest_trips`. ``columns`` may name any staged column too."""
-    return with_zones(trips, zones).selectExpr(*columns)
+    return with_zones(with_measures(trips), zones).selectExpr(*columns)

@@ -4,8 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from farehouse.models import relations, staging
 from farehouse.models.access import Models
-from farehouse.models.fact import fact_rows, latest_trips
+from farehouse.models.fact import latest_trips
 from farehouse.models.zones import flag_airports
+from farehouse.plans.build import merge_fact
+from farehouse.plans.trials import warehouse_with_fact
 from farehouse.sources.tables import read_table
 from farehouse.storage.warehouse import Warehouse
 
@@ -29,13 +31,14 @@ def zone_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trip_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact of the flat loaded rows: each trip's latest valid version, ready for analysis."""
-    return Warehouse.in_scratch(spark).store(relations.FACT, Models(spark, data_dir).fact)
+    return warehouse_with_fact(spark, data_dir).read(relations.FACT)
 
 
 def trip_fact_from_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same fact, built from semi-structured records whose keys and types drift."""
-    fact = fact_rows(latest_trips(staging_trips(spark, data_dir)), Models(spark, data_dir).zones)
-    return Warehouse.in_scratch(spark).store(relations.FACT, fact)
+    warehouse = Warehouse.in_scratch(spark)
+    merge_fact(warehouse, latest_trips(staging_trips(spark, data_dir)), Models(spark, data_dir).zones)
+    return warehouse.read(relations.FACT)
 
 
 def daily_revenue_mart(spark: SparkSession, data_dir: str) -> DataFrame:

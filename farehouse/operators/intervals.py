@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from farehouse.functions.clock import DAY, HOUR, MINUTE
+from farehouse.functions.clock import DAY, HOUR, MINUTE, SECOND
 from farehouse.functions.numbers import floor_div
 
 
@@ -80,8 +80,8 @@ def _best_prefix(steps: DataFrame, width: int) -> DataFrame:
 def daily_peaks(intervals: DataFrame, length: int) -> DataFrame:
     """Per day of the period (``time``): the intervals open ``at_midnight``, their ``peak`` and its first ``peak_time``.
 
-    The sweep over starts and ends is done within each minute, then over the minutes of each day,
-    so no task sorts more than a minute's instants.
+    The sweep over starts and ends is done within each ten seconds, then within each day and last
+    over the days, so no group is larger than the instants of ten seconds.
     """
     ends = _clipped(intervals, length).selectExpr("stack(2, start, 1L, end, -1L) AS (time, change)")
     midnights = intervals.sparkSession.range(0, length, DAY, 1).selectExpr("id AS time", "0L AS change")
@@ -92,7 +92,7 @@ def daily_peaks(intervals: DataFrame, length: int) -> DataFrame:
         .agg(F.sum("change").alias("change"))
         .selectExpr("*", f"if(time % {DAY} = 0, change, 0) AS at_midnight", "change AS peak", "time AS peak_time")
     )
-    days = _best_prefix(_best_prefix(instants, MINUTE), DAY)
+    days = _best_prefix(_best_prefix(instants, 10 * SECOND), DAY)
     return days.withColumn("before", F.sum("change").over(Window.orderBy("time")) - F.col("change")).selectExpr(
         "time", "before + at_midnight AS at_midnight", "before + peak AS peak", "peak_time"
     )
@@ -106,20 +106,16 @@ def wait_for_next(events: DataFrame, keys: Sequence[str], longest: int) -> DataF
     awaited event, null if it is above ``longest``. Time is cut into spans at least that long, so
     the match lies in the same span or is the first of the next, and no group is sorted whole.
     """
+    # An awaited event also reports to the span before its own, which keeps only the first of these.
     instants = (
-        events.groupBy(*keys, "time")
-        .agg(F.expr("count_if(NOT awaited) AS count"), F.expr("bool_or(awaited) AS awaited"))
-        .withColumn("span", floor_div("time", max(longest, MINUTE)))
+        events.withColumn("back", F.expr("explode(if(awaited, array(0, 1), array(0)))"))
+        .withColumn("span", floor_div("time", max(longest, MINUTE)) - F.col("back"))
+        .groupBy(*keys, "span", F.expr("if(back = 0, time, NULL)"))
+        .agg(F.expr("min(time) AS time"), F.expr("count_if(NOT awaited) AS count"), F.expr("any(awaited) AS awaited"))
     )
-    firsts_of_next_span = (
-        events.where("awaited")
-        .groupBy(*keys, (floor_div("time", max(longest, MINUTE)) - 1).alias("span"))
-        .agg(F.min("time").alias("time"), F.expr("0L AS count"), F.expr("true AS awaited"))
-    )
-    later = Window.partitionBy(*keys, "span").orderBy(F.desc("time")).rowsBetween(Window.unboundedPreceding, -1)
+    later = Window.partitionBy("span", *keys).orderBy(F.desc("time")).rowsBetween(Window.unboundedPreceding, -1)
     return (
-        instants.unionByName(firsts_of_next_span)
-        .withColumn("wait", F.min(F.expr("if(awaited, time, NULL)")).over(later) - F.col("time"))
+        instants.withColumn("wait", F.min(F.expr("if(awaited, time, NULL)")).over(later) - F.col("time"))
         .where("count > 0")
         .selectExpr(*keys, "time", "count", f"if(wait <= {longest}L, wait, NULL) AS wait")
     )

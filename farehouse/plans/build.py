@@ -1,13 +1,14 @@
 """Build the models from a warehouse's raw table and zone list."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farehouse.city import AIRPORTS
 from farehouse.models import relations
-from farehouse.models.fact import ZONE_COLUMNS, fact_rows, latest_trips, with_zones
+from farehouse.models.fact import FACT_COLUMNS, ZONE_COLUMNS, fact_rows, latest_trips, with_zones
 from farehouse.models.staging import staging_query
 from farehouse.models.zones import flag_airports, staged_zones_query
 from farehouse.operators.frames import union_all
@@ -35,15 +36,25 @@ def _zones_by_id(warehouse: Warehouse) -> DataFrame:
     return latest_version(warehouse.read(relations.ZONES), ["location_id"], ["borough", "zone", "service_zone"])
 
 
-def merge_fact(warehouse: Warehouse, batch: DataFrame, relation: Relation = relations.FACT, **options) -> Version:
-    """Upsert fact rows, noting for the marts which pickup dates changed. See :func:`merge`."""
-    return merge(warehouse.table(relation), batch, relation.key, track="pickup_date", **options)
+def merge_fact(
+    warehouse: Warehouse,
+    trips: DataFrame,
+    zones: DataFrame,
+    columns: Sequence[str] = FACT_COLUMNS,
+    relation: Relation = relations.FACT,
+    **options,
+) -> Version:
+    """Upsert the fact rows of ``trips``, one version of each, noting for the marts which dates changed.
+
+    The stored table takes on ``columns``. For ``options``, see :func:`merge`.
+    """
+    widen = partial(fact_rows, zones=zones, columns=columns)
+    return merge(warehouse.table(relation), trips, relation.key, widen, track="pickup_date", **options)
 
 
 def build_fact(warehouse: Warehouse) -> Version:
     """Merge all staged trips into the fact. Trips that have left the raw table stay in it."""
-    trips = latest_trips(warehouse.read(relations.STAGED_TRIPS))
-    return merge_fact(warehouse, fact_rows(trips, _zones_by_id(warehouse)))
+    return merge_fact(warehouse, latest_trips(warehouse.read(relations.STAGED_TRIPS)), _zones_by_id(warehouse))
 
 
 def build_models(warehouse: Warehouse, airports: Sequence[str] = AIRPORTS, strict: bool = False) -> None:
@@ -75,9 +86,9 @@ def restate_zones(warehouse: Warehouse) -> DataFrame:
 
     Returns the trips that changed: ``trip_id``, the new zone columns and ``was_airport_trip``.
     """
-    fact = warehouse.read(relations.FACT)
+    fact, zones = warehouse.read(relations.FACT), _zones_by_id(warehouse)
     unnamed = fact.withColumn("before", F.struct(*ZONE_COLUMNS)).drop(*ZONE_COLUMNS)
-    changed = with_zones(unnamed, _zones_by_id(warehouse)).where(~F.struct(*ZONE_COLUMNS).eqNullSafe(F.col("before")))
-    merge_fact(warehouse, changed.selectExpr(*fact.columns))
+    changed = with_zones(unnamed, zones).where(~F.struct(*ZONE_COLUMNS).eqNullSafe(F.col("before")))
+    merge_fact(warehouse, changed.selectExpr(*unnamed.columns), zones, fact.columns)
     refresh_marts(warehouse)
     return changed.selectExpr("trip_id", *ZONE_COLUMNS, "before.is_airport_trip AS was_airport_trip")

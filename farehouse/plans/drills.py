@@ -10,7 +10,6 @@ from farehouse.models import relations
 from farehouse.models.marts import measures
 from farehouse.operators.frames import union_all
 from farehouse.plans import trials
-from farehouse.plans.build import merge_fact
 from farehouse.plans.monthly import run_monthly_job
 from farehouse.quality.data_tests import DataTestsFailed
 from farehouse.quality.reconciliation import figures_by_date
@@ -65,11 +64,11 @@ def trip_fact_merge_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     Returns the fact by file as readers see it after each ``phase``: untouched when 'stopped', and
     merged exactly once when 'restarted' and 'replayed'.
     """
-    warehouse, batch = trials.warehouse_with_fact(spark, data_dir), trials.next_batch(spark, data_dir)
+    warehouse = trials.warehouse_with_fact(spark, data_dir)
     phases = []
     for phase, stop in (("stopped", stop_before_commit), ("restarted", None), ("replayed", None)):
         with suppress(DrillStop):
-            merge_fact(warehouse, batch, before_commit=stop)
+            trials.merge_next_batch(warehouse, data_dir, before_commit=stop)
         phases.append(warehouse.read(relations.FACT).withColumn("phase", F.lit(phase)))
     return (
         union_all(phases)

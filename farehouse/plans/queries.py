@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 
 from farehouse.functions.records import VariantRecords
 from farehouse.models import relations
-from farehouse.models.access import Models
-from farehouse.models.fact import FACT_COLUMNS, fact_rows
+from farehouse.models.fact import FACT_COLUMNS
 from farehouse.models.marts import measures
 from farehouse.models.zones import flag_airports, stage_zones
 from farehouse.operators.frames import union_all
@@ -188,7 +187,7 @@ def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 def trip_fact_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored fact after the next batch is merged in: matches overwritten, others inserted, none deleted."""
     warehouse = trials.warehouse_with_fact(spark, data_dir)
-    build.merge_fact(warehouse, trials.next_batch(spark, data_dir))
+    trials.merge_next_batch(warehouse, data_dir)
     return warehouse.read(relations.FACT)
 
 
@@ -197,9 +196,9 @@ def trip_fact_schema_sync(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Trips that the batch does not bring show null in the new column.
     """
-    warehouse, batch = trials.warehouse_with_fact(spark, data_dir), Models(spark, data_dir, "trip_reloads")
+    warehouse = trials.warehouse_with_fact(spark, data_dir)
     columns = [*(name for name in FACT_COLUMNS if name != "mta_tax"), "access_fee"]
-    build.merge_fact(warehouse, fact_rows(batch.trips, batch.zones, columns))
+    trials.merge_next_batch(warehouse, data_dir, columns=columns)
     return warehouse.read(relations.FACT)
 
 
@@ -210,7 +209,7 @@ def marts_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     warehouse = trials.warehouse_with_fact(spark, data_dir)
     refresh.refresh_marts(warehouse)
-    merged = build.merge_fact(warehouse, trials.next_batch(spark, data_dir)).number
+    merged = trials.merge_next_batch(warehouse, data_dir).number
     refresh.refresh_marts(warehouse)
     touched = refresh.touched_dates(warehouse.table(relations.FACT), after=merged - 1, through=merged)
     return warehouse.read(relations.DAILY_REVENUE).withColumn("refreshed", refresh.on_dates("pickup_date", touched))
@@ -220,7 +219,7 @@ def mart_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the next batch without refreshing the marts, and find the dates on which they went stale."""
     warehouse = trials.warehouse_with_fact(spark, data_dir)
     refresh.refresh_marts(warehouse)
-    build.merge_fact(warehouse, trials.next_batch(spark, data_dir))
+    trials.merge_next_batch(warehouse, data_dir)
     return reconcile_marts(*map(warehouse.read, relations.FACT_AND_MARTS))
 
 

@@ -11,6 +11,7 @@ from farehouse.sources.landing import stage_deliveries
 from farehouse.sources.tables import read_table
 from farehouse.sources.zone_files import save_newest_edition
 from farehouse.storage.scratch import scratch_folder
+from farehouse.storage.table import Version
 from farehouse.storage.warehouse import Warehouse
 
 
@@ -28,8 +29,8 @@ def newest_zone_file(spark: SparkSession, data_dir: str) -> str:
 
 def warehouse_with_fact(spark: SparkSession, data_dir: str) -> Warehouse:
     """A warehouse that holds the fact of all rows loaded so far, and nothing else."""
-    warehouse = Warehouse.in_scratch(spark)
-    build.merge_fact(warehouse, Models(spark, data_dir).fact)
+    warehouse, history = Warehouse.in_scratch(spark), Models(spark, data_dir)
+    build.merge_fact(warehouse, history.latest_trips, history.zones)
     return warehouse
 
 
@@ -42,6 +43,7 @@ def warehouse_with_models(spark: SparkSession, data_dir: str) -> Warehouse:
     return warehouse
 
 
-def next_batch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fact rows of the new and reissued files that are waiting to be merged."""
-    return Models(spark, data_dir, "trip_reloads").fact
+def merge_next_batch(warehouse: Warehouse, data_dir: str, **options) -> Version:
+    """Merge the new and reissued files that are waiting in the data folder. See :func:`build.merge_fact`."""
+    batch = Models(warehouse.spark, data_dir, "trip_reloads")
+    return build.merge_fact(warehouse, batch.latest_trips, batch.zones, **options)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from farehouse.functions import clock
 from farehouse.functions.numbers import floor_div
-from farehouse.models.staging import IS_VALID, TRIP_ID
+from farehouse.models.staging import IS_REJECTED, TRIP_ID
 from farehouse.operators.components import proximity_groups
 from farehouse.operators.frames import join_null_safe
 from farehouse.operators.running import running_total
@@ -18,7 +18,7 @@ _UNTIMED_RIDE = ("vendor_id", "pickup_location_id", "dropoff_location_id", "trip
 _RIDE = ("pickup_at", "dropoff_at", *_UNTIMED_RIDE)
 _CHARGE = ("pickup_at", "dropoff_at", "vendor_id", "pickup_location_id", "dropoff_location_id", "amount")
 
-_ROWS_PER_BAND = 1 << 20
+_ROWS_PER_BAND = 65_536
 
 
 def repeats(trips: DataFrame) -> DataFrame:
@@ -61,7 +61,7 @@ def reversals(rows: DataFrame) -> DataFrame:
 
     ``rows`` are uncleaned. Within one charge, trips and reversals pair up in the order of file and row number.
     """
-    latest = latest_version(rows.withColumn("is_trip", F.expr(f"({IS_VALID}) IS TRUE")), TRIP_KEY, ["is_trip", "loaded_at"])
+    latest = latest_version(rows.withColumn("is_trip", ~F.expr(IS_REJECTED)), TRIP_KEY, ["is_trip", "loaded_at"])
     entries = materialize(
         latest.where("is_trip OR total_amount < 0")
         .withColumn("amount", F.abs("total_amount"))

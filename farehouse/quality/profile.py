@@ -1,10 +1,15 @@
 """Profiles of loaded values, for spotting drift and setting check limits."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from farehouse.functions import clock
 from farehouse.functions.numbers import is_finite
 from farehouse.sources.fields import LINEAGE, LOAD
+from farehouse.storage.scratch import materialize
+
+# Values are compared in bands that double in width: below 1, below 2, below 4 and so on, the last one open.
+_DRIFT_BANDS = 10
 
 
 def column_profile(rows: DataFrame) -> DataFrame:
@@ -25,7 +30,7 @@ def column_profile(rows: DataFrame) -> DataFrame:
         .count()
     )
 
-    def rows_where(condition: str, name: str):
+    def rows_where(condition: str, name: str) -> Column:
         return F.expr(f"sum(if({condition}, count, 0)) AS {name}")
 
     return (
@@ -43,3 +48,38 @@ def column_profile(rows: DataFrame) -> DataFrame:
             F.expr("sum(finite * count) / sum(count) FILTER (WHERE finite IS NOT NULL) AS mean_value"),
         )
     )
+
+
+def value_drift(staged: DataFrame, limit: float = 0.1) -> DataFrame:
+    """Per file, load and metric, the population ``stability_index`` of its rows against all other loads'.
+
+    The index is 0 for equal distributions, and a load ``has_drifted`` above ``limit``. Every band
+    is given half a row on both sides, which keeps the index finite where one is empty.
+    """
+    metrics = {
+        "total_amount": F.col("total_amount"),
+        "trip_distance": F.col("trip_distance"),
+        "trip_duration_minutes": clock.minutes_crossed("pickup_at", "dropoff_at").cast("double"),
+    }
+    band = " + ".join(f"int(value >= {2**power})" for power in range(_DRIFT_BANDS - 1))
+    counts = ", ".join(f"count_if(band = {number})" for number in range(_DRIFT_BANDS))
+    by_load = materialize(
+        staged.withColumns(metrics)
+        .unpivot(list(LOAD), list(metrics), "metric", "value")
+        .withColumn("band", F.expr(band))
+        .groupBy(*LOAD, "metric")
+        .agg(F.expr(f"posexplode(array({counts})) AS (band, own)"))
+    )
+    overall = by_load.groupBy("metric", "band").agg(F.sum("own").alias("overall"))
+
+    def share(rows: Column) -> Column:
+        return (rows + 0.5) / F.sum(rows + 0.5).over(Window.partitionBy(*LOAD, "metric"))
+
+    own, others = F.col("own"), F.col("overall") - F.col("own")
+    return (
+        by_load.join(overall, ["metric", "band"])
+        .withColumn("term", (share(own) - share(others)) * F.log(share(own) / share(others)))
+        .groupBy(*LOAD, "metric")
+        .agg(F.sum(own).alias("row_count"), F.when(F.sum(others) > 0, F.sum("term")).alias("stability_index"))
+        .withColumn("has_drifted", F.coalesce(F.col("stability_index") > limit, F.lit(False)))
+    )

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from farehouse.models import relations, staging
 from farehouse.models.access import Models, models_in
-from farehouse.models.fact import FACT_COLUMNS, latest_trips
+from farehouse.models.fact import FACT_COLUMNS, latest_trips, with_measures
 from farehouse.quality import data_tests, deliveries, duplicates, raw_records, reloads, trip_checks
-from farehouse.quality.profile import column_profile
+from farehouse.quality.profile import column_profile, value_drift
 from farehouse.quality.reconciliation import reconcile_layers
 from farehouse.quality.suite import DATA_TESTS
 from farehouse.sources.fields import LINEAGE
@@ -23,7 +23,7 @@ from farehouse.storage.warehouse import Warehouse
 
 
 def _reissued_trips(history: Models, batch: Models) -> DataFrame:
-    return latest_trips(reloads.of_reissued_files(history.staged_trips, batch.raw))
+    return with_measures(latest_trips(reloads.of_reissued_files(history.staged_trips, batch.raw)))
 
 
 def data_test_suite(spark: SparkSession, folder: str) -> DataFrame:
@@ -84,6 +84,11 @@ def trip_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return column_profile(read_table(spark, data_dir, "trip_records"))
 
 
+def load_value_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each load's amounts, distances and durations are from all other loads', as after a change of unit."""
+    return value_drift(models_in(spark, folder).staged_trips)
+
+
 def raw_cast_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the raw records that are broken or would fail strict typing, and list their errors."""
     untypable = raw_records.untypable_records(read_table(spark, data_dir, "raw_trips"))
@@ -107,6 +112,11 @@ def trip_version_history(spark: SparkSession, folder: str) -> DataFrame:
     return reloads.version_history(models_in(spark, folder).typed_rows)
 
 
+def revenue_restatements(spark: SparkSession, folder: str) -> DataFrame:
+    """How each load changed the trips and revenue of each pickup date: why a figure once reported has moved."""
+    return reloads.restatements(models_in(spark, folder).staged_trips)
+
+
 def reload_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """A preview of the next merge: the trips that it would insert or really change, and in which fields."""
     batch = Models(spark, data_dir, "trip_reloads")

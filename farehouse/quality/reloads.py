@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from farehouse.functions.numbers import cents
 from farehouse.models.staging import IS_VALID, TRIP_ID
 from farehouse.sources.fields import LINEAGE, TRIP_FIELDS, TRIP_KEY
 
@@ -32,6 +33,33 @@ def version_history(rows: DataFrame) -> DataFrame:
     )
 
 
+def restatements(staged: DataFrame) -> DataFrame:
+    """Per pickup date and load: the trips that it added and withdrew, and the date's figures from then on.
+
+    A version of a trip counts from its own load until the load of the next valid version.
+    """
+    next_load = F.lead("loaded_at").over(Window.partitionBy(*TRIP_KEY).orderBy("loaded_at"))
+    changes = (
+        staged.select(*LINEAGE, F.expr("date(pickup_at) AS pickup_date"), cents("total_amount").alias("cents"))
+        .distinct()
+        .withColumn("superseded_at", next_load)
+        .selectExpr("pickup_date", "cents", "stack(2, loaded_at, 1, superseded_at, -1) AS (loaded_at, sign)")
+        .where("sign = 1 OR loaded_at IS NOT NULL")
+        .groupBy("pickup_date", "loaded_at")
+        .agg(
+            F.expr("count_if(sign = 1) AS added_trips"),
+            F.expr("count_if(sign = -1) AS withdrawn_trips"),
+            F.expr("sum(sign * cents) AS change_cents"),
+        )
+    )
+    so_far = Window.partitionBy("pickup_date").orderBy("loaded_at")
+    return changes.select(
+        "*",
+        F.sum(F.col("added_trips") - F.col("withdrawn_trips")).over(so_far).alias("trip_count"),
+        F.sum("change_cents").over(so_far).alias("revenue_cents"),
+    )
+
+
 def of_reissued_files(rows: DataFrame, batch: DataFrame) -> DataFrame:
     """The rows of the files that ``batch`` brings again: all of the history that the batch can affect."""
     return rows.join(batch.select("source_file").distinct(), "source_file", "left_semi")

@@ -34,6 +34,11 @@ def daily_revenue_trend(spark: SparkSession, folder: str) -> DataFrame:
     return revenue.daily_trend(models_in(spark, folder).daily_mart)
 
 
+def daily_yield_per_mile(spark: SparkSession, folder: str) -> DataFrame:
+    """What a driven mile earned on each date, weighted by miles and not by zones."""
+    return revenue.yield_per_mile(models_in(spark, folder).daily_mart)
+
+
 def borough_revenue_ranking(spark: SparkSession, folder: str) -> DataFrame:
     """All pickup boroughs ranked by revenue, with shares that show how concentrated it is."""
     return revenue.borough_ranking(models_in(spark, folder).daily_mart)

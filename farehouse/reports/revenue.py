@@ -34,6 +34,22 @@ def daily_trend(daily: DataFrame) -> DataFrame:
     )
 
 
+def yield_per_mile(daily: DataFrame) -> DataFrame:
+    """Each date's revenue over all its miles, beside the mean of zone means that :func:`daily_trend` gives.
+
+    That mean lets one short trip in a quiet zone weigh as much as a busy zone's whole day.
+    """
+    return (
+        daily.groupBy("pickup_date")
+        .agg(
+            *totals("trip_count", "gross_revenue"),
+            F.expr("sum(avg_trip_distance * trip_count) AS miles"),
+            F.expr("avg(avg_revenue_per_mile) AS mean_of_zone_means"),
+        )
+        .withColumn("revenue_per_mile", F.try_divide("gross_revenue", "miles"))
+    )
+
+
 def borough_ranking(daily: DataFrame) -> DataFrame:
     """All pickup boroughs ranked by revenue in whole cents; ties share a rank and a cumulative share."""
     richest_first = Window.orderBy(cents("gross_revenue").desc())

@@ -40,7 +40,8 @@ def by_payment_type(trips: DataFrame) -> DataFrame:
 def rate_histogram(fact: DataFrame, band_width: int = 5, top_band: int = 50) -> DataFrame:
     """Trips per band of tip percentage, by borough and payment type. Whole cents keep the bands' edges exact."""
     group = ("pickup_borough", "payment_type")
-    band = F.expr(f"int(least(100 * tip_cents div fare_cents div {band_width} * {band_width}, {top_band})) AS band_pct")
+    percent = "try_multiply(100, tip_cents) div fare_cents"
+    band = F.expr(f"int(least({percent} div {band_width} * {band_width}, {top_band})) AS band_pct")
     return (
         fact.select(*group, cents("fare_amount").alias("fare_cents"), cents("tip_amount").alias("tip_cents"))
         .where("fare_cents > 0 AND tip_cents >= 0")

@@ -98,3 +98,23 @@ def list_landing(spark: SparkSession, landing: str) -> DataFrame:
         "path": pa.array([entry.base_name for entry in visible], pa.string()),
     }
     return spark.createDataFrame(pa.table(listing)).withColumn("folder", F.lit(folder))
+
+
+def watch_landing(spark: SparkSession, landing: str) -> DataFrame:
+    """A stream of the files that appear in the landing folder, described as by :func:`stage_deliveries`.
+
+    Spark reports each name once and passes over files without bytes; a full reload catches both up.
+    """
+    folder = files.qualified(spark, landing)
+    listing = "path string, modificationTime timestamp, length bigint, content binary"
+    return (
+        spark.readStream.load(folder, "binaryFile", listing)
+        .withColumn("path", F.substring_index("path", "/", -1))
+        .select(
+            F.expr("ifnull(try_url_decode(replace(path, '+', '%2B')), path) AS file_name"),
+            F.col("modificationTime").cast("timestamp_ntz").alias("delivered_at"),
+            F.col("length").alias("size_bytes"),
+            "path",
+            F.lit(folder).alias("folder"),
+        )
+    )

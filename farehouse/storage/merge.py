@@ -6,7 +6,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from farehouse.storage.table import Table, Version, columns_of
+from farehouse.storage.table import Table, Version, columns_of, gather
 
 
 def _sync_columns(table: Table, base: Version, columns: dict[str, str]) -> Version:
@@ -53,6 +53,7 @@ def merge(
     table: Table,
     batch: DataFrame,
     key: Sequence[str],
+    widen: Callable[[DataFrame], DataFrame] = lambda rows: rows,
     track: str | None = None,
     before_commit: Callable[[DataFrame], None] | None = None,
     **changes,
@@ -61,7 +62,8 @@ def merge(
 
     The key must be unique in the batch, never null, and determine a row's partition. The table
     takes on the batch's columns. The batch is computed and written once; of the stored partitions
-    only those that are partly overwritten are written again.
+    only those that are partly overwritten are written again. ``widen`` completes the batch's rows
+    after they have been shuffled to their partitions, so that derived columns need not travel.
 
     The new version's notes give the numbers ``inserted`` and ``updated``, and as ``touched`` the
     values of ``track``, a column with few of them, in the batch and in the rows that it overwrote.
@@ -71,8 +73,9 @@ def merge(
     base, key = table.latest(), list(key)
     if base.partition_by is None:
         raise ValueError(f"{table.path} must be partitioned to be merged into")
+    batch = widen(gather(batch, base.partition_by))
     base = _sync_columns(table, base, columns_of(batch))
-    incoming = replace(base, folders=table.write(batch, base.partition_by))
+    incoming = replace(base, folders=table.write(batch, base.partition_by, gathered=True))
     folders, notes = incoming.folders, {}
 
     if base.number:

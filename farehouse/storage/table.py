@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from farehouse.storage import catalog, files
 
-PARTITION = "table_partition"
+_PARTITION = "table_partition"
 
 
 @dataclass(frozen=True)
@@ -62,6 +62,11 @@ def columns_of(rows: DataFrame) -> dict[str, str]:
     return dict(rows.dtypes)
 
 
+def gather(rows: DataFrame, partition_by: str) -> DataFrame:
+    """Shuffle rows so that each partition is written as few files, yet a large one by many tasks."""
+    return rows.withColumn(_PARTITION, F.expr(partition_by)).hint("rebalance", _PARTITION).drop(_PARTITION)
+
+
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     """An empty DataFrame. The limit lets Spark drop it from plans without starting a task."""
     return spark.createDataFrame([], schema).limit(0)
@@ -103,16 +108,18 @@ class Table:
             return no_rows(self.spark, schema)
         return self.spark.read.schema(schema).parquet(*self._paths(version))
 
-    def write(self, rows: DataFrame, partition_by: str | None) -> list[str]:
-        """Write rows to new folders, which no reader sees until a version names them."""
+    def write(self, rows: DataFrame, partition_by: str | None, gathered: bool = False) -> list[str]:
+        """Write rows to new folders, which no reader sees until a version names them.
+
+        ``gathered`` says that the rows stem from :func:`gather`, and need no further shuffle.
+        """
         folder = f"data/{uuid.uuid4().hex}"
         target = f"{self.path}/{folder}"
         if partition_by is None:
             rows.write.parquet(target)
             return [folder]
-        # Rebalancing gathers each partition into few files, yet splits a large one over many tasks.
-        arranged = rows.withColumn(PARTITION, F.expr(partition_by)).hint("rebalance", PARTITION)
-        arranged.sortWithinPartitions(PARTITION, *self.sort_by).write.partitionBy(PARTITION).parquet(target)
+        placed = (rows if gathered else gather(rows, partition_by)).withColumn(_PARTITION, F.expr(partition_by))
+        placed.sortWithinPartitions(_PARTITION, *self.sort_by).write.partitionBy(_PARTITION).parquet(target)
         return [f"{folder}/{name}" for name in files.list_names(self.spark, target)]
 
     def commit(self, version: Version) -> Version:

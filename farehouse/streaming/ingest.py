@@ -6,6 +6,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from farehouse.models import relations
 from farehouse.models.staging import IS_VALID, type_records
+from farehouse.sources.fields import LOAD
 from farehouse.sources.trip_files import inspect_files, read_records
 from farehouse.storage.warehouse import Warehouse
 from farehouse.streaming.batches import MicroBatch, each_batch
@@ -14,8 +15,8 @@ from farehouse.streaming.batches import MicroBatch, each_batch
 def ingest_files(warehouse: Warehouse, arrivals: DataFrame, checkpoint: str) -> DataStreamWriter:
     """Append each arriving file to the raw table once, and note it in the delivery log, readable or not.
 
-    ``arrivals`` streams one row per file, as ``archive_deliveries`` gives them. Delivery times become
-    ``loaded_at``, so a name that comes again adds a later version of its trips.
+    ``arrivals`` streams one row per file, as ``watch_landing`` or ``archive_deliveries`` gives them.
+    Delivery times become ``loaded_at``, so a name that comes again adds a later version of its trips.
     """
     raw, log = warehouse.table(relations.RAW_TRIPS), warehouse.table(relations.DELIVERY_LOG)
 
@@ -32,11 +33,10 @@ def ingest_files(warehouse: Warehouse, arrivals: DataFrame, checkpoint: str) ->
 
 def ingested_deliveries(warehouse: Warehouse) -> DataFrame:
     """For each logged delivery, what the raw table holds of it."""
-    delivery = ["source_file", "loaded_at"]
     loaded = (
         type_records(warehouse.read(relations.RAW_TRIPS))
         .withColumn("is_valid", F.expr(IS_VALID))
-        .groupBy(delivery)
+        .groupBy(*LOAD)
         .agg(
             F.expr("count(*) AS raw_rows"),
             F.expr("max(source_row_number) AS last_row_number"),
@@ -45,4 +45,4 @@ def ingested_deliveries(warehouse: Warehouse) -> DataFrame:
         )
     )
     logged = warehouse.read(relations.DELIVERY_LOG).selectExpr(*delivery, "error IS NULL AS readable")
-    return logged.join(loaded, delivery, "left").fillna({"raw_rows": 0, "valid_rows": 0})
+    return logged.join(loaded, list(LOAD), "left").fillna({"raw_rows": 0, "valid_rows": 0})

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from farehouse.models import relations, staging
-from farehouse.models.fact import FACT_COLUMNS, fact_rows, latest_trips
+from farehouse.models.fact import FACT_COLUMNS, latest_trips
 from farehouse.models.marts import Mart
 from farehouse.operators.versions import newer_than
 from farehouse.plans.build import merge_fact
@@ -54,7 +54,7 @@ def _upsert_into(
             if table.exists():
                 nearby = table.latest().only(partitions_of(table, batch.rows.select("source_file").distinct()))
                 trips = newer_than(trips, table.read(nearby), TRIP_KEY, version)
-            merge_fact(warehouse, fact_rows(trips, zones, columns), relation, batches=batch.recorded_in(table))
+            merge_fact(warehouse, trips, zones, columns, relation, batches=batch.recorded_in(table))
         refresh_marts(warehouse, marts, source=relation)
 
     return upsert
