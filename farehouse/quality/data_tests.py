@@ -4,6 +4,7 @@ All tests of a model except ``unique`` share one scan, and all models share one
 test never keeps another from running. Null passes every test but ``not_null``.
 """
 
+import logging
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
@@ -12,6 +13,8 @@ from pyspark.sql import functions as F
 
 from farehouse.operators.frames import union_all
 
+log = logging.getLogger(__name__)
+
 _TEST_KEY = ("model", "test", "column_name")
 
 
@@ -138,5 +141,6 @@ def offending_values(failures: DataFrame) -> DataFrame:
 def require_passed(report: DataFrame) -> None:
     """Raise :class:`DataTestsFailed` if a report of :func:`run_tests` has any failure."""
     failed = report.where("NOT passed").select(*_TEST_KEY).collect()
-    if failed:
-        raise DataTestsFailed(sorted(f"{test}({model}.{column})" for model, test, column in failed))
+    if names := sorted(f"{test}({model}.{column})" for model, test, column in failed):
+        log.warning("failed data tests: %s", ", ".join(names))
+        raise DataTestsFailed(names)

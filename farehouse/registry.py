@@ -2,6 +2,7 @@
 
 import inspect
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,9 +14,15 @@ from farehouse.quality import queries as quality
 from farehouse.reports import queries as reports
 from farehouse.streaming import queries as streaming
 
+
+def _is_query(name: str, function: Callable, module: ModuleType) -> bool:
+    is_own = function.__module__ == module.__name__ and not name.startswith("_")
+    return is_own and "spark" in inspect.signature(function).parameters
+
+
 QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     name: function
     for module in (models, plans, drills, reports, quality, streaming, learning)
     for name, function in vars(module).items()
-    if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
+    if inspect.isfunction(function) and _is_query(name, function, module)
 }

@@ -44,5 +44,5 @@ def ingested_deliveries(warehouse: Warehouse) -> DataFrame:
             F.expr("sum(total_amount) FILTER (WHERE is_valid) AS gross_revenue"),
         )
     )
-    logged = warehouse.read(relations.DELIVERY_LOG).selectExpr(*delivery, "error IS NULL AS readable")
+    logged = warehouse.read(relations.DELIVERY_LOG).selectExpr(*LOAD, "error IS NULL AS readable")
     return logged.join(loaded, list(LOAD), "left").fillna({"raw_rows": 0, "valid_rows": 0})

@@ -22,6 +22,9 @@ def replay(
     folder = scratch_folder(spark)
     pending, inbox = f"{folder}/pending", f"{folder}/inbox"
     rows.withColumn("wave", F.pmod(F.xxhash64(*together), F.lit(waves))).write.partitionBy("wave").parquet(pending)
+    if not files.list_names(spark, pending):
+        # One empty batch lets the job create its tables.
+        rows.write.parquet(f"{pending}/empty")
     files.make_folder(spark, inbox)
     for wave in files.list_names(spark, pending):
         files.move(spark, f"{pending}/{wave}", f"{inbox}/{wave}")
