@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -16,11 +16,7 @@ def latest_version(rows: DataFrame, key: Sequence[str], version: Sequence[str])
     return rows.withColumn("recency", F.row_number().over(newest_first)).where("recency = 1").drop("recency")
 
 
-def newer_than(rows: DataFrame, stored: DataFrame, key: Sequence[str], version: Sequence[str]) -> DataFrame:
-    """The rows whose key is not in ``stored``, or only with a version that :func:`latest_version` ranks lower."""
-    rank = F.struct([part for name in version for part in (F.isnull(name).alias(f"no_{name}"), name)])
-    return (
-        rows.join(stored.select(*key, rank.alias("stored_rank")), list(key), "left")
-        .where(F.col("stored_rank").isNull() | (rank > F.col("stored_rank")))
-        .select(rows.columns)
-    )
+def version_rank(version: Sequence[str]) -> Column:
+    """A value, never null, that orders rows as :func:`latest_version` does. Without columns all rank alike."""
+    parts = [part for name in version for part in (F.isnull(name).alias(f"no_{name}"), name)]
+    return F.struct(parts) if parts else F.lit(0)

@@ -14,7 +14,7 @@ from farehouse.models.zones import flag_airports, staged_zones_query
 from farehouse.operators.frames import union_all
 from farehouse.operators.versions import latest_version
 from farehouse.plans.refresh import refresh_marts
-from farehouse.storage.merge import merge
+from farehouse.storage.merge import merge, update
 from farehouse.storage.table import Version
 from farehouse.storage.warehouse import Relation, Warehouse, layer_name
 
@@ -49,7 +49,7 @@ def merge_fact(
     The stored table takes on ``columns``. For ``options``, see :func:`merge`.
     """
     widen = partial(fact_rows, zones=zones, columns=columns)
-    return merge(warehouse.table(relation), trips, relation.key, widen, track="pickup_date", **options)
+    return merge(warehouse.table(relation), trips, relation.key, widen=widen, track="pickup_date", **options)
 
 
 def build_fact(warehouse: Warehouse) -> Version:
@@ -87,8 +87,12 @@ def restate_zones(warehouse: Warehouse) -> DataFrame:
     Returns the trips that changed: ``trip_id``, the new zone columns and ``was_airport_trip``.
     """
     fact, zones = warehouse.read(relations.FACT), _zones_by_id(warehouse)
-    unnamed = fact.withColumn("before", F.struct(*ZONE_COLUMNS)).drop(*ZONE_COLUMNS)
-    changed = with_zones(unnamed, zones).where(~F.struct(*ZONE_COLUMNS).eqNullSafe(F.col("before")))
-    merge_fact(warehouse, changed.selectExpr(*unnamed.columns), zones, fact.columns)
+
+    def renamed(trips: DataFrame) -> DataFrame:
+        return with_zones(trips.drop(*ZONE_COLUMNS), zones).selectExpr(*trips.columns)
+
+    names = F.struct(*ZONE_COLUMNS)
+    changed = renamed(fact.withColumn("before", names)).where(~names.eqNullSafe(F.col("before")))
+    update(warehouse.table(relations.FACT), changed, renamed, track="pickup_date")
     refresh_marts(warehouse)
     return changed.selectExpr("trip_id", *ZONE_COLUMNS, "before.is_airport_trip AS was_airport_trip")

@@ -1,13 +1,28 @@
-"""Upsert a batch into a stored table, at a cost that follows the batch's partitions and not the table."""
+"""Change a stored table in part, at a cost that follows the partitions concerned and not the table."""
 
 from collections.abc import Callable, Sequence
 from dataclasses import replace
+from functools import partial
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from farehouse.operators.versions import version_rank
+from farehouse.session import side_by_side
 from farehouse.storage.table import Table, Version, columns_of, gather
 
+# Up to this many counted keys, some tens of megabytes, are broadcast to the partitions that they rewrite.
+MAX_BROADCAST_KEYS = 1_000_000
+
+
+class _Contest(NamedTuple):
+    """How the rows of one side of a merge fare against the other side's in one partition."""
+
+    rows: int
+    beaten: int
+    rivals: int
+
 
 def _sync_columns(table: Table, base: Version, columns: dict[str, str]) -> Version:
     """The stored rows under a new column list: added columns are null, removed ones gone.
@@ -20,86 +35,146 @@ def _sync_columns(table: Table, base: Version, columns: dict[str, str]) -> Versi
         return replace(base, columns=columns, dropped_columns=dropped)
     values = {name: F.col(name) if name in base.columns else F.lit(None) for name in columns}
     aligned = table.read(base).select([value.cast(columns[name]).alias(name) for name, value in values.items()])
-    return replace(base, columns=columns, dropped_columns=[], folders=table.write(aligned, base.partition_by))
+    folders = table.write(aligned, base.partition_by, gathered=True)
+    return replace(base, columns=columns, dropped_columns=[], folders=folders)
 
 
-def _count_fates(stored: DataFrame, batch: DataFrame, key: list[str], partition_by: str, track: str) -> list[Row]:
-    """One row per partition, with its ``incoming`` rows and the stored ones that are ``overwritten`` or ``kept``.
+def _count_matches(
+    table: Table, stored: Version, incoming: Version, key: Sequence[str], newer_by: Sequence[str], track: str
+) -> list[Row]:
+    """One row per partition of the batch. Only keys and versions are joined here.
 
-    ``touched`` lists the values of ``track`` in all but the kept rows. Only keys are joined here.
+    Of its ``stored`` rows some are ``overwritten``, and of its ``incoming`` rows some are ``outdated``.
+    ``touched`` lists the values of ``track`` in the incoming and the overwritten rows.
     """
-    described = (f"{partition_by} AS part", f"{track} AS tracked")
-    matched = stored.join(batch.selectExpr(*key, "'overwritten' AS fate"), key, "left")
+    batch, rank = table.read(incoming), version_rank(newer_by)
+    is_outdated = F.col("offered") <= rank if newer_by else F.lit(False)
+    fate = F.when(F.isnull("offered"), "unmatched").when(is_outdated, "outdated").otherwise("overwritten")
+    described = F.expr(stored.partition_by).alias("part"), F.expr(track).alias("tracked")
     return (
-        matched.selectExpr(*described, "ifnull(fate, 'kept') AS fate")
-        .union(batch.selectExpr(*described, "'incoming'"))
+        table.read(stored.only(incoming.partitions()))
+        .join(batch.select(*key, rank.alias("offered")), list(key), "left")
+        .select(*described, fate.alias("fate"))
+        .union(batch.select(*described, F.lit("incoming")))
         .groupBy("part", "tracked", "fate")
         .count()
         .groupBy("part")
         .agg(
-            *(F.expr(f"sum(if(fate = '{fate}', count, 0)) AS {fate}") for fate in ("incoming", "overwritten", "kept")),
-            F.expr("collect_set(string(tracked)) FILTER (WHERE fate != 'kept') AS touched"),
+            F.expr("sum(if(fate != 'incoming', count, 0)) AS stored"),
+            F.expr("sum(if(fate = 'overwritten', count, 0)) AS overwritten"),
+            F.expr("sum(if(fate = 'incoming', count, 0)) AS incoming"),
+            F.expr("sum(if(fate = 'outdated', count, 0)) AS outdated"),
+            F.expr("collect_set(string(tracked)) FILTER (WHERE fate IN ('incoming', 'overwritten')) AS touched"),
         )
         .collect()
     )
 
 
-def partitions_of(table: Table, batch: DataFrame) -> set[str]:
-    """The partitions that a batch's rows fall in. Their number follows the table's layout, not the batch."""
-    return {partition for (partition,) in batch.selectExpr(table.latest().partition_by).distinct().collect()}
+def _without_beaten(
+    table: Table,
+    key: Sequence[str],
+    rank: Column,
+    side: Version,
+    other_side: Version,
+    contests: dict[str, _Contest],
+    wins_ties: bool,
+) -> list[str]:
+    """The folders of one side of a merge, without its rows that a row of the other side beats.
+
+    A partition is written again only if it loses some of its rows but not all. Against few rivals
+    that takes no shuffle.
+    """
+    affected = {part: contest for part, contest in contests.items() if contest.beaten}
+    partly = {part: contest for part, contest in affected.items() if contest.beaten < contest.rows}
+    if not partly:
+        return side.without(affected).folders
+    rivals = table.read(other_side.only(partly)).select(*key, rank).toDF(*(f"rival_{name}" for name in (*key, "rank")))
+    are_few = sum(contest.rivals for contest in partly.values()) <= MAX_BROADCAST_KEYS
+    is_beaten = [
+        *(F.col(name) == F.col(f"rival_{name}") for name in key),
+        F.col("rival_rank") > rank if wins_ties else F.col("rival_rank") >= rank,
+    ]
+    kept = table.read(side.only(partly)).join(F.broadcast(rivals) if are_few else rivals, is_beaten, "left_anti")
+    return side.without(affected).folders + table.write(kept, side.partition_by, gathered=are_few)
+
+
+def _resolve_matches(
+    table: Table, stored: Version, incoming: Version, key: Sequence[str], newer_by: Sequence[str], track: str
+) -> tuple[list[str], dict]:
+    """The folders that hold the winner of every key, and the notes of the merge."""
+    counts = _count_matches(table, stored, incoming, key, newer_by, track)
+    of_stored = {row.part: _Contest(row.stored, row.overwritten, rivals=row.incoming) for row in counts}
+    of_incoming = {row.part: _Contest(row.incoming, row.outdated, rivals=row.stored) for row in counts}
+    prune = partial(_without_beaten, table, key, version_rank(newer_by))
+    old_folders, new_folders = side_by_side(
+        table.spark,
+        [
+            partial(prune, stored, incoming, of_stored, wins_ties=bool(newer_by)),
+            partial(prune, incoming, stored, of_incoming, wins_ties=not newer_by),
+        ],
+    )
+    notes = {
+        "inserted": sum(row.incoming - row.overwritten - row.outdated for row in counts),
+        "updated": sum(row.overwritten for row in counts),
+        "touched": sorted({value for row in counts if row.incoming > row.outdated for value in row.touched}),
+    }
+    return old_folders + new_folders, notes
 
 
 def merge(
     table: Table,
     batch: DataFrame,
     key: Sequence[str],
+    newer_by: Sequence[str] = (),
     widen: Callable[[DataFrame], DataFrame] = lambda rows: rows,
     track: str | None = None,
     before_commit: Callable[[DataFrame], None] | None = None,
     **changes,
 ) -> Version:
-    """Overwrite the stored rows that match ``batch`` on ``key``, insert the rest and delete nothing.
-
-    The key must be unique in the batch, never null, and determine a row's partition. The table
-    takes on the batch's columns. The batch is computed and written once; of the stored partitions
-    only those that are partly overwritten are written again. ``widen`` completes the batch's rows
-    after they have been shuffled to their partitions, so that derived columns need not travel.
-
-    The new version's notes give the numbers ``inserted`` and ``updated``, and as ``touched`` the
-    values of ``track``, a column with few of them, in the batch and in the rows that it overwrote.
-    A merge that creates the table leaves no notes. ``before_commit`` is shown the table as it will
-    be, and calls the merge off by raising. ``changes`` sets further fields of the version.
+    """Overwrite the stored rows that match ``batch``, insert the rest and delete nothing.
+
+    The batch is computed and written once, and the table takes on its columns. The new version's
+    notes give the numbers ``inserted`` and ``updated``; a merge that creates the table leaves none.
+
+    Args:
+        key: unique in the batch and never null. Rows with the same key must have the same partition.
+        newer_by: if given, a match is overwritten only by a row that is greater in these columns.
+        widen: completes the batch's rows after their shuffle, so that derived columns need not travel.
+        track: a column with few values. The notes list as ``touched`` those whose rows may have changed.
+        before_commit: is shown the table as it will be, and calls the merge off by raising.
+        changes: further fields of the version.
     """
-    base, key = table.latest(), list(key)
-    if base.partition_by is None:
+    stored = table.latest()
+    if stored.partition_by is None:
         raise ValueError(f"{table.path} must be partitioned to be merged into")
-    batch = widen(gather(batch, base.partition_by))
-    base = _sync_columns(table, base, columns_of(batch))
-    incoming = replace(base, folders=table.write(batch, base.partition_by, gathered=True))
+    batch = widen(gather(batch, stored.partition_by))
+    stored = _sync_columns(table, stored, columns_of(batch))
+    incoming = replace(stored, folders=table.write(batch, stored.partition_by, gathered=True))
     folders, notes = incoming.folders, {}
-
-    if base.number:
-        written, nearby = table.read(incoming), table.read(base.only(incoming.partitions()))
-        fates = _count_fates(nearby, written, key, base.partition_by, track or "NULL")
-        folders = base.without({fate.part for fate in fates if fate.overwritten}).folders + folders
-        if partly := {fate.part for fate in fates if fate.overwritten and fate.kept}:
-            folders += table.write(table.read(base.only(partly)).join(written, key, "left_anti"), base.partition_by)
-        notes = {
-            "inserted": sum(fate.incoming - fate.overwritten for fate in fates),
-            "updated": sum(fate.overwritten for fate in fates),
-            "touched": sorted({value for fate in fates for value in fate.touched}),
-        }
-
-    merged = base.next(folders=folders, notes=notes, **changes)
+    if stored.number:
+        folders, notes = _resolve_matches(table, stored, incoming, key, newer_by, track or "NULL")
+    merged = stored.next(folders=folders, notes=notes, **changes)
     if before_commit:
         before_commit(table.read(merged))
     return table.commit(merged)
 
 
+def update(table: Table, changing: DataFrame, change: Callable[[DataFrame], DataFrame], track: str) -> Version:
+    """Apply ``change`` to the partitions that hold the ``changing`` rows, noting their ``track`` as :func:`merge` does.
+
+    ``change`` must keep the columns, leave all other rows as they are and move none to another partition.
+    """
+    stored = table.latest()
+    touched = dict(changing.groupBy(F.expr(stored.partition_by)).agg(F.collect_set(track)).collect())
+    notes = {"touched": sorted({str(value) for values in touched.values() for value in values})}
+    folders = table.write(change(table.read(stored.only(touched))), stored.partition_by, gathered=True)
+    return table.commit(stored.next(folders=stored.without(touched).folders + folders, notes=notes))
+
+
 def compact(table: Table) -> Version:
     """Rewrite each partition that many small merges have spread over several folders. No row changes."""
-    base = table.latest()
-    scattered = {partition for partition, folders in base.partitions().items() if folders > 1}
+    stored = table.latest()
+    scattered = {partition for partition, folders in stored.partitions().items() if folders > 1}
     if not scattered:
-        return base
-    return table.append(table.read(base.only(scattered)), replacing=scattered, notes={"touched": []})
+        return stored
+    return table.append(table.read(stored.only(scattered)), replacing=scattered, notes={"touched": []})

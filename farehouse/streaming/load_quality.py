@@ -13,7 +13,6 @@ from farehouse.models.staging import BROKEN_RULES, IS_REJECTED, IS_VALID
 from farehouse.quality.trip_checks import rejection_reasons
 from farehouse.session import side_by_side
 from farehouse.sources.fields import LOAD
-from farehouse.storage.merge import partitions_of
 from farehouse.storage.table import Table
 from farehouse.storage.warehouse import Warehouse
 from farehouse.streaming.batches import MicroBatch, each_batch
@@ -29,12 +28,14 @@ _COUNTED = {
 
 
 def _add_counts(quality: Table, batch: MicroBatch, alert_percent: float) -> None:
-    """Add a batch's counts to the stored ones, rewriting only the months in which its loads began."""
+    """Add a batch's counts to the stored ones, rewriting only the months of its loads."""
     if batch.is_in(quality):
         return
     counts = batch.rows.groupBy(*LOAD).agg(*(F.expr(f"count_if({rule}) AS {name}") for name, rule in _COUNTED.items()))
-    months = partitions_of(quality, batch.rows.select("loaded_at").distinct()) if quality.exists() else set()
-    if months:
+    months = set()
+    if quality.exists():
+        load_times = batch.rows.select("loaded_at").distinct()
+        months = {month for (month,) in load_times.selectExpr(quality.partition_by).distinct().collect()}
         stored = quality.read(quality.latest().only(months)).drop("alert")
         counts = counts.unionByName(stored).groupBy(*LOAD).agg(*totals(*_COUNTED))
     alert = exceeds_percent("rejected_rows", "row_count", alert_percent)

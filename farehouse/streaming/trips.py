@@ -16,11 +16,9 @@ from pyspark.sql.streaming import DataStreamWriter
 from farehouse.models import relations, staging
 from farehouse.models.fact import FACT_COLUMNS, latest_trips
 from farehouse.models.marts import Mart
-from farehouse.operators.versions import newer_than
 from farehouse.plans.build import merge_fact
 from farehouse.plans.refresh import refresh_marts
 from farehouse.sources.fields import TRIP_KEY
-from farehouse.storage.merge import partitions_of
 from farehouse.storage.warehouse import Relation, Warehouse
 from farehouse.streaming.batches import MicroBatch, each_batch
 
@@ -51,10 +49,7 @@ def _upsert_into(
     def upsert(batch: MicroBatch) -> None:
         if not batch.is_in(table):
             trips = latest_trips(batch.rows, version)
-            if table.exists():
-                nearby = table.latest().only(partitions_of(table, batch.rows.select("source_file").distinct()))
-                trips = newer_than(trips, table.read(nearby), TRIP_KEY, version)
-            merge_fact(warehouse, trips, zones, columns, relation, batches=batch.recorded_in(table))
+            merge_fact(warehouse, trips, zones, columns, relation, newer_by=version, batches=batch.recorded_in(table))
         refresh_marts(warehouse, marts, source=relation)
 
     return upsert

@@ -7,7 +7,7 @@ import pytest
 
 from farehouse.plans.drills import DrillStop, stop_before_commit
 from farehouse.session import side_by_side
-from farehouse.storage.merge import compact, merge
+from farehouse.storage.merge import compact, merge, update
 from farehouse.storage.scratch import scratch_folder
 from farehouse.storage.warehouse import Relation, Warehouse, layer_name
 
@@ -19,6 +19,12 @@ def items(warehouse):
     return warehouse.table(ITEMS)
 
 
+@pytest.fixture(params=["broadcast", "shuffle"])
+def either_join(request, monkeypatch):
+    if request.param == "shuffle":
+        monkeypatch.setattr("farehouse.storage.merge.MAX_BROADCAST_KEYS", 0)
+
+
 def rows(spark, values, column="value string"):
     name, data_type = column.split()
     listed = ", ".join(f"({key}, CAST('{value}' AS {data_type}))" for key, value in values.items())
@@ -77,7 +83,7 @@ def test_another_catalog_can_name_the_stored_tables(spark, warehouse, items):
     assert dict(spark.table(reopened.sql_name(ITEMS)).collect()) == {1: "a"}
 
 
-def test_a_merge_updates_inserts_and_deletes_nothing(spark, items):
+def test_a_merge_updates_inserts_and_deletes_nothing(spark, items, either_join):
     merge(items, rows(spark, {1: "a", 2: "b", 11: "c", 21: "d"}), ["id"])
     batch = rows(spark, {2: "B", 11: "C", 22: "E", 31: "F"})
     notes = merge(items, batch, ["id"], track="value").notes
@@ -88,6 +94,28 @@ def test_a_merge_updates_inserts_and_deletes_nothing(spark, items):
     assert content(items) == expected
 
 
+def test_a_versioned_merge_overwrites_only_with_newer_rows(spark, items, either_join):
+    def merge_versions(side, versions):
+        batch = rows(spark, versions, "version int").selectExpr("*", f"'{side}' AS side")
+        return merge(items, batch, ["id"], newer_by=["version"], track="side").notes
+
+    merge_versions("old", {1: 5, 2: 5, 3: 5, 4: 5, 11: 5, 21: 5})
+    batch = {1: 6, 2: 5, 3: 4, 5: 1, 11: 4, 21: 6}
+    assert merge_versions("new", batch) == {"inserted": 1, "updated": 2, "touched": ["new", "old"]}
+    merged = items.latest()
+    assert sorted(items.read().where("side = 'new'").drop("side").collect()) == [(1, 6), (5, 1), (21, 6)]
+    assert sorted(items.read().where("side = 'old'").drop("side").collect()) == [(2, 5), (3, 5), (4, 5), (11, 5)]
+    assert merge_versions("again", batch) == {"inserted": 0, "updated": 0, "touched": []}
+    assert items.latest().folders == merged.folders
+
+
+def test_an_update_rewrites_only_the_partitions_of_the_changing_rows(spark, items):
+    before = items.replace(rows(spark, {1: "a", 2: "b", 11: "c"}))
+    after = update(items, items.read().where("value = 'b'"), lambda stored: stored.replace("b", "B"), track="id")
+    assert (content(items), after.notes) == ({1: "a", 2: "B", 11: "c"}, {"touched": ["2"]})
+    assert after.only({"1"}).folders == before.only({"1"}).folders
+
+
 def test_a_merge_rewrites_only_partitions_with_a_match(spark, items):
     before = merge(items, rows(spark, {1: "a", 2: "b", 11: "c", 21: "d"}), ["id"])
     after = merge(items, rows(spark, {2: "B", 22: "E"}), ["id"])
