@@ -32,6 +32,7 @@ _ARGUMENTS = {
     "--zones": {"required": True, "help": "the zone list as a CSV file"},
     "--run-id": {"help": "resume the run of this id at its first unfinished stage"},
     "--strict": {"action": "store_true", "help": "fail on a value that does not convert, instead of reading null"},
+    "--incremental": {"action": "store_true", "help": "read only the raw records added since the last build"},
     "--airports": {"nargs": "+", "default": AIRPORTS, "metavar": "ZONE", "help": "the zone names of the airports"},
     "--boroughs": {"nargs": "+", "default": BOROUGHS, "metavar": "NAME", "help": "the boroughs that the tests accept"},
     "--prefix": {"default": "", "help": "put before the layers' names in the Spark catalog"},
@@ -81,7 +82,7 @@ def _ingest(options: argparse.Namespace) -> None:
 def _build(options: argparse.Namespace) -> None:
     """Build all models from what is loaded, and show their sizes."""
     warehouse = _warehouse(options)
-    build.build_models(warehouse, options.airports, options.strict)
+    build.build_models(warehouse, options.airports, options.strict, options.incremental)
     _deliver(build.describe_models(warehouse))
 
 
@@ -151,7 +152,7 @@ def _parser() -> argparse.ArgumentParser:
     add("run", _run, *stored, "--landing", "--zones", "--run-id", "--strict", "--airports", "--boroughs")
     add("load", _load, *stored, "--landing", "--zones")
     add("ingest", _ingest, *stored, "--landing")
-    add("build", _build, *stored, "--strict", "--airports")
+    add("build", _build, *stored, "--incremental", "--strict", "--airports")
     add("test", _test, *stored, "--strict", "--boroughs")
     add("dashboard", _dashboard, *stored)
     add("restate", _restate, *stored, "--zones", "--strict", "--airports")

@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 from farehouse.city import CARD_PAYMENT
 from farehouse.functions.numbers import cents, is_finite
 from farehouse.learning.estimators import trip_estimator
+from farehouse.storage.scratch import materialize
 
 # Neither the tip nor the total, which includes it, is among the features.
+_INPUTS = ("pickup_location_id", "vendor_id", "pickup_at", "fare_amount", "trip_distance")
 _NUMBERS = {
     "log_fare": "ln(least(fare_amount, 1000) + 1) - 3",
     "log_miles": "ln(trip_distance + 1) - 1.5",
@@ -33,16 +35,36 @@ def rated_card_trips(trips: DataFrame) -> DataFrame:
     )
 
 
+def _weighted_examples(rated: DataFrame) -> DataFrame:
+    """One example for all trips that the features hardly tell apart, weighted by their number.
+
+    Their count is bounded by zones, hours and bands of fare and distance, so the many passes of
+    the fit do not grow with the trips.
+    """
+    bands = F.floor(F.log1p("fare_amount") * 2), F.floor(F.log1p("trip_distance") * 2)
+    return (
+        rated.groupBy("pickup_location_id", "vendor_id", "is_generous", F.hour("pickup_at"), *bands)
+        .agg(
+            F.count("*").alias("trips"),
+            F.min("pickup_at").alias("pickup_at"),
+            *(F.avg(name).alias(name) for name in ("fare_amount", "trip_distance")),
+        )
+        .selectExpr(*_INPUTS, "trips", "double(is_generous) AS label")
+    )
+
+
 def fit_tip_model(rated: DataFrame) -> PipelineModel:
     """Learn ``is_generous`` by logistic regression on fare, distance, time, pickup zone and vendor.
 
     Without trips to learn from, the model gives even chances.
     """
-    examples = rated.selectExpr("*", "double(is_generous) AS label")
-    if not (count := examples.count()):
+    examples = materialize(_weighted_examples(rated))
+    (count,) = examples.agg(F.sum("trips")).first()
+    if not count:
         even = SQLTransformer(statement="SELECT *, 0.5D AS no, 0.5D AS yes FROM __THIS__")
         return PipelineModel([even, VectorAssembler(inputCols=["no", "yes"], outputCol="chances")])
     learner = LogisticRegression(
+        weightCol="trips",
         probabilityCol="chances",
         standardization=False,
         regParam=_PRIOR_PRECISION / count,

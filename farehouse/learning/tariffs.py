@@ -14,29 +14,33 @@ def fit_tariffs(fact: DataFrame, min_trips: int = 100) -> DataFrame:
     With two inputs the fit follows from means and covariances, so all boroughs are fitted in one
     aggregation. It is null where distance and duration do not vary independently.
     """
-    metered = fact.where(
-        (F.col("rate_code_id") == METERED_RATE)
-        & is_finite("fare_amount")
-        & F.expr(f"fare_amount > 0 AND trip_distance > 0 AND {ORDINARY_DURATION}")
-    ).selectExpr("pickup_borough", "trip_distance AS d", "double(trip_duration_minutes) AS m", "fare_amount AS f")
+    metered = (
+        fact.where((F.col("rate_code_id") == METERED_RATE) & is_finite("fare_amount"))
+        .where(f"fare_amount > 0 AND trip_distance > 0 AND {ORDINARY_DURATION}")
+        .withColumnsRenamed({"trip_distance": "miles", "trip_duration_minutes": "minutes", "fare_amount": "fare"})
+    )
     moments = metered.groupBy("pickup_borough").agg(
         F.count("*").alias("trip_count"),
-        *(F.avg(name).alias(f"mean_{name}") for name in "dmf"),
-        *(F.covar_pop(*pair).alias(pair) for pair in ("dd", "mm", "ff", "dm", "df", "mf")),
+        *(F.avg(name).alias(f"mean_{name}") for name in ("miles", "minutes", "fare")),
+        *(F.var_pop(name).alias(f"var_{name}") for name in ("miles", "minutes", "fare")),
+        F.covar_pop("miles", "minutes").alias("miles_minutes"),
+        F.covar_pop("miles", "fare").alias("miles_fare"),
+        F.covar_pop("minutes", "fare").alias("minutes_fare"),
     )
+    determinant = F.expr("var_miles * var_minutes - miles_minutes * miles_minutes")
     # Constant or collinear inputs leave only rounding noise in the determinant.
-    determinant = F.expr("if(dd > 1e-20 AND dd * mm - dm * dm > 1e-10 * dd * mm, dd * mm - dm * dm, NULL)")
+    is_unique = (F.col("var_miles") > 1e-20) & (determinant > F.expr("1e-10 * var_miles * var_minutes"))
     return (
         moments.where(F.col("trip_count") >= min_trips)
-        .withColumn("determinant", determinant)
-        .withColumn("per_mile", F.expr("(df * mm - mf * dm) / determinant"))
-        .withColumn("per_minute", F.expr("(mf * dd - df * dm) / determinant"))
+        .withColumn("determinant", F.when(is_unique, determinant))
+        .withColumn("per_mile", F.expr("(miles_fare * var_minutes - minutes_fare * miles_minutes) / determinant"))
+        .withColumn("per_minute", F.expr("(minutes_fare * var_miles - miles_fare * miles_minutes) / determinant"))
         .selectExpr(
             "pickup_borough",
             "trip_count",
-            "mean_f - per_mile * mean_d - per_minute * mean_m AS base_fare",
+            "mean_fare - per_mile * mean_miles - per_minute * mean_minutes AS base_fare",
             "per_mile",
             "per_minute",
-            "sqrt(abs(ff - per_mile * df - per_minute * mf)) AS rmse",
+            "sqrt(abs(var_fare - per_mile * miles_fare - per_minute * minutes_fare)) AS rmse",
         )
     )

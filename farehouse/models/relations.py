@@ -7,34 +7,45 @@ from farehouse.storage.warehouse import Relation
 
 # All versions of a trip come from one file, while a correction can move it to any date. Keeping
 # rows by their file's month and hash bucket lets a merge find its matches in a few partitions.
-BY_SOURCE_FILE = (
+_BY_SOURCE_FILE = (
     f"concat('m', regexp_extract(source_file, '{FILE_MONTH_PATTERN}', 0), '-b', pmod(xxhash64(source_file), $buckets))"
 )
 
 
 def by_month(column: str) -> str:
-    """Partition by the yyyy-MM of a date or wall-clock time."""
+    """SQL for the yyyy-MM of a date or wall-clock time."""
     return f"left(string({column}), 7)"
 
 
+# Every row of the trip files, uncleaned: the record as ``src``, with its file, row number and load time.
 RAW_TRIPS = Relation("raw", "yellow_taxi_trips")
+
+# What became of each file in a full reload, in the ingest stream and in the checks before a load.
 LOAD_REPORT = Relation("raw", "load_report")
 DELIVERY_LOG = Relation("raw", "delivery_log")
 FILE_CHECKS = Relation("raw", "file_checks")
-UNTYPABLE_RECORDS = Relation("raw", "untypable_records")
 
+# The zone list as loaded, and the two staging views.
 ZONE_LIST = Relation("transform", "taxi_zone_lookup")
 STAGED_TRIPS = Relation("transform", "stg_yellow_taxi_trips", "view")
 STAGED_ZONES = Relation("transform", "stg_taxi_zones", "view")
+
+# Quarantines of the records that do not convert, and of the rows that cleaning drops.
+UNTYPABLE_RECORDS = Relation("raw", "untypable_records")
 REJECTED_TRIPS = Relation("transform", "rejected_trips")
+
+# The outputs of the stream that watches loads.
 CLEAN_ROWS = Relation("transform", "clean_rows")
 QUARANTINED_ROWS = Relation("transform", "quarantined_rows")
 LOAD_QUALITY = Relation("transform", "load_quality", partition_by=by_month("loaded_at"))
+
+# The results of the data tests, and the rows behind their failures.
 TEST_REPORT = Relation("transform", "data_test_report")
 TEST_FAILURES = Relation("transform", "data_test_failures")
 
+# What analysts read.
 ZONES = Relation("marts", "dim_zones")
-FACT = Relation("marts", "fct_taxi_trips", "incremental", BY_SOURCE_FILE, sort_by=("pickup_date",), key=("trip_id",))
+FACT = Relation("marts", "fct_taxi_trips", "incremental", _BY_SOURCE_FILE, sort_by=("pickup_date",), key=("trip_id",))
 DAILY_REVENUE = Relation("marts", "mart_daily_revenue", partition_by=by_month("pickup_date"))
 HOURLY_DEMAND = Relation("marts", "agg_hourly_zone_demand", partition_by=by_month("pickup_date"))
 AIRPORT_DEMAND = Relation("marts", "agg_airport_demand", partition_by=by_month("window_start"))
@@ -48,6 +59,7 @@ MODELS = (STAGED_TRIPS, STAGED_ZONES, ZONES, *FACT_AND_MARTS)
 
 
 def dashboard(data_set: str) -> Relation:
+    """The table behind one panel of the dashboard."""
     return Relation("marts", f"dashboard_{data_set}")
 
 

@@ -1,7 +1,7 @@
--- One fact row for the latest valid version of each trip in `judged`.
+-- One fact row for the latest valid version of each trip in `marked`.
 WITH dimension AS ($zone_dimension),
 newest AS (
-    SELECT DISTINCT ON (source_file, source_row_number) * FROM judged WHERE is_valid ORDER BY loaded_at DESC NULLS FIRST
+    SELECT DISTINCT ON (source_file, source_row_number) * FROM marked WHERE is_valid ORDER BY loaded_at DESC NULLS FIRST
 ),
 located AS (
     SELECT *,

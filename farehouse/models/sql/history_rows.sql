@@ -1,3 +1,3 @@
--- Every row loaded so far, typed and judged.
+-- Every row loaded so far, typed and marked as valid or not.
 WITH loaded AS (FROM trip_records), typed AS ($staged_names)
-FROM ($judged_rows)
+FROM ($marked_rows)

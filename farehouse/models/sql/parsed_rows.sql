@@ -1,4 +1,4 @@
--- The JSON records of `raw`, typed and judged.
+-- The JSON records of `raw`, typed and marked as valid or not.
 WITH objects AS (
     SELECT *, CASE WHEN json_valid(src) THEN src ELSE '{}' END AS object FROM raw
 ),
@@ -30,4 +30,4 @@ typed AS (
         number[15] AS congestion_surcharge, number[16] AS airport_fee, source_file, source_row_number, loaded_at, src
     FROM (SELECT *, [TRY_CAST(round(n) AS BIGINT) FOR n IN number] AS whole FROM converted)
 )
-FROM ($judged_rows)
+FROM ($marked_rows)

@@ -1,3 +1,3 @@
--- Every row of the next batch, typed and judged.
+-- Every row of the next batch, typed and marked as valid or not.
 WITH loaded AS (FROM trip_reloads), typed AS ($staged_names)
-FROM ($judged_rows)
+FROM ($marked_rows)

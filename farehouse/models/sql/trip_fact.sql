@@ -1,3 +1,3 @@
 -- The fact of all rows loaded so far.
-WITH judged AS ($history_rows)
+WITH marked AS ($history_rows)
 FROM ($fact_rows)

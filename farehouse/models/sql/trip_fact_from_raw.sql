@@ -1,3 +1,3 @@
 -- The fact of the semi-structured raw records.
-WITH raw AS (FROM raw_trips), judged AS ($parsed_rows)
+WITH raw AS (FROM raw_trips), marked AS ($parsed_rows)
 FROM ($fact_rows)

@@ -1,7 +1,6 @@
 """Staging: give loaded rows their names and types, drop impossible trips and add the trip key."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from farehouse.functions.numbers import whole_number
 from farehouse.functions.records import JsonRecords, VariantRecords, is_unconvertible

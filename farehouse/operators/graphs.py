@@ -23,12 +23,13 @@ def _moves(nodes: DataFrame, edges: DataFrame, follow: float) -> DataFrame:
     a move to itself, if only with chance 0, so that a step can look back at its score before.
     """
     leaving = edges.groupBy("source").agg(F.sum("weight").alias("leaving"))
-    along_edges = edges.join(leaving, "source").selectExpr("source", "target", f"{follow}D * weight / leaving AS chance")
-    by_jumps = nodes.join(leaving.withColumnRenamed("source", "node"), "node", "left").selectExpr(
-        f"stack(3, node, NULL, if(leaving IS NULL, 1, 1 - {follow}D), NULL, node, 0.5D / {max(nodes.count(), 1)},"
-        " node, node, 0D)"
+    by_edges = edges.join(leaving, "source").selectExpr("source", "target", f"{follow}D * weight / leaving AS chance")
+    take_off = f"node, NULL, if(leaving IS NULL, 1, 1 - {follow}D)"
+    land = f"NULL, node, 0.5D / {max(nodes.count(), 1)}"
+    by_jumps = nodes.join(leaving, F.expr("node = source"), "left").selectExpr(
+        f"stack(3, {take_off}, {land}, node, node, 0D)"
     )
-    return along_edges.union(by_jumps).union(nodes.sparkSession.sql("SELECT NULL, NULL, 0.5D"))
+    return by_edges.union(by_jumps).union(nodes.sparkSession.sql("SELECT NULL, NULL, 0.5D"))
 
 
 def stationary_scores(nodes: DataFrame, edges: DataFrame, follow: float, tolerance: float = 1e-10) -> DataFrame:

@@ -7,9 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farehouse.city import AIRPORTS
-from farehouse.models import relations
+from farehouse.models import relations, staging
 from farehouse.models.fact import FACT_COLUMNS, ZONE_COLUMNS, fact_rows, latest_trips, with_zones
-from farehouse.models.staging import staging_query
 from farehouse.models.zones import flag_airports, staged_zones_query
 from farehouse.operators.frames import union_all
 from farehouse.operators.versions import latest_version
@@ -21,8 +20,8 @@ from farehouse.storage.warehouse import Relation, Warehouse, layer_name
 
 def define_views(warehouse: Warehouse, strict: bool = False) -> None:
     """Define the two staging views. With ``strict``, reading a value that does not convert is an error."""
-    raw = relations.RAW_TRIPS
-    warehouse.create_view(relations.STAGED_TRIPS, staging_query(warehouse.read(raw), warehouse.sql_name(raw), strict))
+    raw, raw_name = warehouse.read(relations.RAW_TRIPS), warehouse.sql_name(relations.RAW_TRIPS)
+    warehouse.create_view(relations.STAGED_TRIPS, staging.staging_query(raw, raw_name, strict))
     warehouse.create_view(relations.STAGED_ZONES, staged_zones_query(warehouse.sql_name(relations.ZONE_LIST)))
 
 
@@ -52,17 +51,44 @@ def merge_fact(
     return merge(warehouse.table(relation), trips, relation.key, widen=widen, track="pickup_date", **options)
 
 
+def _having_read(warehouse: Warehouse, raw: Version) -> dict[str, int]:
+    return {**warehouse.table(relations.FACT).latest().progress, relations.RAW_TRIPS.name: raw.number}
+
+
 def build_fact(warehouse: Warehouse) -> Version:
     """Merge all staged trips into the fact. Trips that have left the raw table stay in it."""
-    return merge_fact(warehouse, latest_trips(warehouse.read(relations.STAGED_TRIPS)), _zones_by_id(warehouse))
+    progress = _having_read(warehouse, warehouse.table(relations.RAW_TRIPS).latest())
+    trips = latest_trips(warehouse.read(relations.STAGED_TRIPS))
+    return merge_fact(warehouse, trips, _zones_by_id(warehouse), progress=progress)
+
+
+def extend_fact(warehouse: Warehouse, strict: bool = False) -> Version:
+    """Like :func:`build_fact`, but read only the raw records that were written since the fact was last built.
+
+    Trips stored before keep their zone names, until :func:`restate_zones` changes them.
+    """
+    raw = warehouse.table(relations.RAW_TRIPS)
+    current = raw.latest()
+    seen = raw.version(warehouse.table(relations.FACT).latest().progress.get(relations.RAW_TRIPS.name, 0))
+    trips = latest_trips(staging.clean(staging.type_records(raw.read(current.added_since(seen)), strict)))
+    progress = _having_read(warehouse, current)
+    return merge_fact(warehouse, trips, _zones_by_id(warehouse), newer_by=["loaded_at"], progress=progress)
 
 
-def build_models(warehouse: Warehouse, airports: Sequence[str] = AIRPORTS, strict: bool = False) -> None:
-    """Build all six models, each after those that it reads, without loading any file."""
+def build_models(
+    warehouse: Warehouse, airports: Sequence[str] = AIRPORTS, strict: bool = False, incremental: bool = False
+) -> None:
+    """Build all six models, each after those that it reads, without loading any file.
+
+    An ``incremental`` build reads only new raw records, and aggregates only the dates that they touch.
+    """
     define_views(warehouse, strict)
     build_zones(warehouse, airports)
-    build_fact(warehouse)
-    refresh_marts(warehouse, full=True)
+    if incremental:
+        extend_fact(warehouse, strict)
+    else:
+        build_fact(warehouse)
+    refresh_marts(warehouse, full=not incremental)
 
 
 def describe_models(warehouse: Warehouse) -> DataFrame:

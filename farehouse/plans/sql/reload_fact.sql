@@ -1,3 +1,3 @@
 -- The fact rows of the next batch.
-WITH judged AS ($reload_rows)
+WITH marked AS ($reload_rows)
 FROM ($fact_rows)

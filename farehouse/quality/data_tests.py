@@ -66,7 +66,7 @@ def _trace(rows: DataFrame) -> list[str]:
 
 
 def _row_failures(models: Mapping[str, DataFrame], tests: Sequence[DataTest]) -> Iterator[DataFrame]:
-    """For each model, one row per row and failed test, among the tests that judge single rows."""
+    """For each model, one row per row and failed test, among the tests that look at single rows."""
     row_tests = [test for test in tests if test.kind != "unique"]
     for model in dict.fromkeys(test.model for test in row_tests):
         rows, marks = models[model], []

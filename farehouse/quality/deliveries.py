@@ -18,7 +18,7 @@ _CLEANING_KEYS = ("tpep_pickup_datetime", "tpep_dropoff_datetime", "trip_distanc
 
 
 def check_trip_files(inspected: DataFrame, max_invalid_percent: float = 5) -> DataFrame:
-    """Judge each inspected delivery by its columns and by how many of its rows cleaning would drop.
+    """Check each inspected delivery by its columns and by how many of its rows cleaning would drop.
 
     A delivery has ``passed`` if it has rows, lacks no file key and stays within the limit.
     """

@@ -51,7 +51,7 @@ def figures_by_date(fact: DataFrame, daily: DataFrame, hourly: DataFrame) -> Dat
 
 
 def reconcile_marts(fact: DataFrame, daily: DataFrame, hourly: DataFrame) -> DataFrame:
-    """Per pickup date, the trips and revenue in cents of the fact and both marts, and whether they are ``consistent``."""
+    """Per pickup date, the trips and cents in the fact and in both marts, and whether they are ``consistent``."""
     trips = [f"{name}_trips" for name in _TABLES]
     revenues = {f"{name}_revenue_cents": cents(f"{name}_revenue") for name in _TABLES}
     agree = (F.least(*trips) == F.greatest(*trips)) & (F.least(*revenues) == F.greatest(*revenues))

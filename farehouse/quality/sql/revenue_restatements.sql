@@ -5,7 +5,8 @@ WITH versions AS (
     WHERE is_valid
 ),
 spans AS (
-    SELECT pickup_date, cents, loaded_at AS since, lead(loaded_at) OVER (PARTITION BY trip_id ORDER BY loaded_at) AS till
+    SELECT pickup_date, cents, loaded_at AS since,
+        lead(loaded_at) OVER (PARTITION BY trip_id ORDER BY loaded_at) AS till
     FROM versions
 ),
 loads AS (SELECT DISTINCT pickup_date, unnest([since, till]) AS loaded_at FROM spans)

@@ -1,4 +1,4 @@
--- Every value that a declared test judges in the models of `staged` and `fact`, and whether it offends.
+-- Every value that a declared test looks at in the models of `staged` and `fact`, and whether it offends.
 WITH dimension AS ($zone_dimension),
 declared (model, test, names) AS (
     VALUES

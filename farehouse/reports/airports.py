@@ -1,12 +1,10 @@
 """Airport reports. An airport trip starts or ends at an airport."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farehouse.city import AIRPORTS
 from farehouse.functions.numbers import exact_ratio, rounded
+from farehouse.models.fact import with_zones
 from farehouse.models.marts import PICKUP_NAMES, means, measures, totals
 from farehouse.operators.graphs import shortest_paths
 from farehouse.operators.running import exact_percentiles
@@ -34,13 +32,14 @@ def percent_by_hour(hourly: DataFrame) -> DataFrame:
     return _by_hour(hourly).withColumn("airport_trip_pct", rounded(F.col("share") * 100)).drop("share")
 
 
-def corridors(fact: DataFrame, airports: Sequence[str] = AIRPORTS) -> DataFrame:
+def corridors(trips: DataFrame, zones: DataFrame) -> DataFrame:
     """Demand, revenue and travel time for each pair of zone names that touches an airport."""
     names = (*PICKUP_NAMES, "dropoff_borough", "dropoff_zone")
-    leaves, arrives = (F.col(name).isin(list(airports)) for name in ("pickup_zone", "dropoff_zone"))
+    leaves, arrives = F.bool_or("pickup_is_airport"), F.bool_or("dropoff_is_airport")
     direction = F.when(leaves & arrives, "between_airports").when(leaves, "from_airport").otherwise("to_airport")
     return (
-        fact.where("is_airport_trip")
+        with_zones(trips, zones)
+        .where("is_airport_trip")
         .groupBy(*names)
         .agg(
             direction.alias("direction"),

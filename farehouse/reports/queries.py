@@ -97,7 +97,8 @@ def airport_pct_by_hour(spark: SparkSession, folder: str) -> DataFrame:
 
 def airport_corridors(spark: SparkSession, folder: str) -> DataFrame:
     """Demand, revenue and travel time between the airports and each zone, in both directions."""
-    return airports.corridors(models_in(spark, folder).fact)
+    models = models_in(spark, folder)
+    return airports.corridors(models.trips, models.zones)
 
 
 def airport_travel_times(spark: SparkSession, folder: str) -> DataFrame:

@@ -54,11 +54,12 @@ def fare_outliers(trips: DataFrame, min_trips: int = 10, fence: float = 3) -> Da
     quartiles = exact_percentiles(histogram, ROUTE, "fare_cents", {"q1_cents": 25, "q3_cents": 75})
     fare, q1, q3 = map(F.col, ("fare_cents", "q1_cents", "q3_cents"))
     side = F.when(fare < q1 - (q3 - q1) * fence, "low").when(fare > q3 + (q3 - q1) * fence, "high")
+    busy_routes = materialize(quartiles.where(F.col("count") >= min_trips).withColumnRenamed("count", "route_trips"))
     return (
-        fares.join(materialize(quartiles.where(F.col("count") >= min_trips)), list(ROUTE))
+        fares.join(busy_routes, list(ROUTE))
         .withColumn("side", side)
         .where("side IS NOT NULL")
-        .selectExpr(f"{TRIP_ID} AS trip_id", *ROUTE, "fare_cents", "count AS route_trips", "q1_cents", "q3_cents", "side")
+        .selectExpr(f"{TRIP_ID} AS trip_id", *ROUTE, "fare_cents", "route_trips", "q1_cents", "q3_cents", "side")
     )
 
 

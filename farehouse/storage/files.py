@@ -3,10 +3,12 @@
 import posixpath
 import uuid
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
-def _locate(spark: SparkSession, path: str):
+def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """Hadoop's file system and path, with the session's credentials. PySpark has no public way to them."""
     location = spark._jvm.org.apache.hadoop.fs.Path(str(path))
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 

@@ -13,7 +13,7 @@ from farehouse.session import side_by_side
 from farehouse.storage.table import Table, Version, columns_of, gather
 
 # Up to this many counted keys, some tens of megabytes, are broadcast to the partitions that they rewrite.
-MAX_BROADCAST_KEYS = 1_000_000
+MAX_BROADCAST_KEYS = 500_000
 
 
 class _Contest(NamedTuple):

@@ -28,7 +28,7 @@ class Version:
         folders: where the rows are, relative to the table.
         partition_by: the SQL expression by which the folders were split, if any.
         dropped_columns: names that have left ``columns``, but may still have values in the folders.
-        batches: the last micro-batch applied, by streaming query.
+        progress: how far each source has been applied, such as the last micro-batch of a stream.
         notes: what the job that made this version has to tell later jobs.
     """
 
@@ -37,10 +37,11 @@ class Version:
     folders: list[str] = field(default_factory=list)
     partition_by: str | None = None
     dropped_columns: list[str] = field(default_factory=list)
-    batches: dict[str, int] = field(default_factory=dict)
+    progress: dict[str, int] = field(default_factory=dict)
     notes: dict = field(default_factory=dict)
 
     def next(self, **changes) -> "Version":
+        """The version after this one. It inherits all but the notes."""
         return replace(self, number=self.number + 1, **{"notes": {}, **changes})
 
     def partitions(self) -> Counter[str]:
@@ -50,6 +51,10 @@ class Version:
     def only(self, partitions: Collection[str]) -> "Version":
         return replace(self, folders=[folder for folder in self.folders if _partition_of(folder) in partitions])
 
+    def added_since(self, earlier: "Version") -> "Version":
+        known = set(earlier.folders)
+        return replace(self, folders=[folder for folder in self.folders if folder not in known])
+
     def without(self, partitions: Collection[str]) -> "Version":
         return replace(self, folders=[folder for folder in self.folders if _partition_of(folder) not in partitions])
 
@@ -89,11 +94,13 @@ class Table:
     sort_by: Sequence[str] = ()
 
     def version(self, number: int) -> Version:
+        if number == 0:
+            return Version(partition_by=self.partition_by)
         return Version(**json.loads(files.read_text(self.spark, self._version_file(number))))
 
     def latest(self) -> Version:
         names = files.list_names(self.spark, f"{self.path}/versions")
-        return self.version(int(names[-1].removesuffix(".json"))) if names else Version(partition_by=self.partition_by)
+        return self.version(int(names[-1].removesuffix(".json")) if names else 0)
 
     def exists(self) -> bool:
         return self.latest().number > 0
@@ -111,7 +118,7 @@ class Table:
     def write(self, rows: DataFrame, partition_by: str | None, gathered: bool = False) -> list[str]:
         """Write rows to new folders, which no reader sees until a version names them.
 
-        ``gathered`` says that the rows stem from :func:`gather`, and need no further shuffle.
+        ``gathered`` says that the rows stem from :func:`gather` or from stored partitions, and need no shuffle.
         """
         folder = f"data/{uuid.uuid4().hex}"
         target = f"{self.path}/{folder}"

@@ -21,16 +21,16 @@ class MicroBatch:
     number: int
 
     def is_in(self, table: Table) -> bool:
-        return table.latest().batches.get(self.query_id, -1) >= self.number
+        return table.latest().progress.get(self.query_id, -1) >= self.number
 
     def recorded_in(self, table: Table) -> dict[str, int]:
-        """The ``batches`` of the table's next version."""
-        return {**table.latest().batches, self.query_id: self.number}
+        """The ``progress`` of the table's next version."""
+        return {**table.latest().progress, self.query_id: self.number}
 
     def append_once(self, table: Table, rows: DataFrame, replacing: Collection[str] = ()) -> None:
         """Append what this batch has for a table, unless an earlier attempt did."""
         if not self.is_in(table):
-            table.append(rows, replacing, batches=self.recorded_in(table))
+            table.append(rows, replacing, progress=self.recorded_in(table))
 
 
 def each_batch(stream: DataFrame, checkpoint: str, apply: Callable[[MicroBatch], None]) -> DataStreamWriter:

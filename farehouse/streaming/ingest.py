@@ -1,32 +1,47 @@
 """Load trip files as they arrive, instead of reloading all of them."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from farehouse.models import relations
 from farehouse.models.staging import IS_VALID, type_records
+from farehouse.plans.build import extend_fact
+from farehouse.plans.refresh import refresh_marts
 from farehouse.sources.fields import LOAD
 from farehouse.sources.trip_files import inspect_files, read_records
 from farehouse.storage.warehouse import Warehouse
 from farehouse.streaming.batches import MicroBatch, each_batch
 
 
+def _append_files(warehouse: Warehouse, batch: MicroBatch) -> None:
+    raw, log = warehouse.table(relations.RAW_TRIPS), warehouse.table(relations.DELIVERY_LOG)
+    if batch.is_in(log):
+        return
+    files = inspect_files(batch.rows).withColumn("loaded_at", F.col("delivered_at"))
+    batch.append_once(raw, read_records(files))
+    entries = files.selectExpr("file_name AS source_file", "loaded_at", "size_bytes", "row_count", "error")
+    batch.append_once(log, entries)
+
+
 def ingest_files(warehouse: Warehouse, arrivals: DataFrame, checkpoint: str) -> DataStreamWriter:
     """Append each arriving file to the raw table once, and note it in the delivery log, readable or not.
 
     ``arrivals`` streams one row per file, as ``watch_landing`` or ``archive_deliveries`` gives them.
     Delivery times become ``loaded_at``, so a name that comes again adds a later version of its trips.
     """
-    raw, log = warehouse.table(relations.RAW_TRIPS), warehouse.table(relations.DELIVERY_LOG)
+    return each_batch(arrivals, checkpoint, partial(_append_files, warehouse))
+
+
+def ingest_into_marts(warehouse: Warehouse, arrivals: DataFrame, checkpoint: str) -> DataStreamWriter:
+    """Like :func:`ingest_files`, and carry each batch on into the fact and both marts. The dimension must exist."""
 
     def load(batch: MicroBatch) -> None:
-        if batch.is_in(log):
-            return
-        inspected = inspect_files(batch.rows).withColumn("loaded_at", F.col("delivered_at"))
-        batch.append_once(raw, read_records(inspected))
-        entries = inspected.selectExpr("file_name AS source_file", "loaded_at", "size_bytes", "row_count", "error")
-        batch.append_once(log, entries)
+        _append_files(warehouse, batch)
+        extend_fact(warehouse)
+        refresh_marts(warehouse)
 
     return each_batch(arrivals, checkpoint, load)
 

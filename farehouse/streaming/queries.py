@@ -14,17 +14,22 @@ from farehouse.models import relations, staging
 from farehouse.models.access import Models
 from farehouse.models.marts import AIRPORT_MART, DAILY_MART, HOURLY_MART, Mart
 from farehouse.operators.frames import union_all
+from farehouse.quality.reconciliation import reconcile_marts
 from farehouse.sources.fields import LINEAGE, LOAD
 from farehouse.sources.landing import archive_deliveries
 from farehouse.sources.tables import read_table
 from farehouse.storage.scratch import scratch_folder
 from farehouse.storage.warehouse import Warehouse
-from farehouse.streaming.ingest import ingest_files, ingested_deliveries
+from farehouse.streaming.ingest import ingest_files, ingest_into_marts, ingested_deliveries
 from farehouse.streaming.load_quality import watch_loads
 from farehouse.streaming.replay import replay
 from farehouse.streaming.trips import MART_FIELDS, maintain_mart, upsert_trips
 
 
+def _arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return archive_deliveries(read_table(spark, data_dir, "trip_files"), scratch_folder(spark))
+
+
 def _streamed_mart(mart: Mart, rows: DataFrame, zones: DataFrame, version: Sequence[str] = ("loaded_at",)) -> DataFrame:
     warehouse = Warehouse.in_scratch(rows.sparkSession)
     job = partial(maintain_mart, warehouse, zones=zones, mart=mart, version=version)
@@ -35,11 +40,21 @@ def _streamed_mart(mart: Mart, rows: DataFrame, zones: DataFrame, version: Seque
 def stream_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append every delivery to the raw table once, as it arrives, and show what the table holds of each."""
     warehouse = Warehouse.in_scratch(spark)
-    arrivals = archive_deliveries(read_table(spark, data_dir, "trip_files"), scratch_folder(spark))
-    replay(arrivals, partial(ingest_files, warehouse), together=["path"])
+    replay(_arrivals(spark, data_dir), partial(ingest_files, warehouse), together=["path"])
     return ingested_deliveries(warehouse)
 
 
+def stream_files_to_marts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Carry each arriving file through the raw table and the fact into both marts, reading no file twice.
+
+    Returns each date's trips and revenue as the three tables have them in the end.
+    """
+    warehouse = Warehouse.in_scratch(spark)
+    warehouse.store(relations.ZONES, Models(spark, data_dir).zones)
+    replay(_arrivals(spark, data_dir), partial(ingest_into_marts, warehouse), together=["path"])
+    return reconcile_marts(*map(warehouse.read, relations.FACT_AND_MARTS))
+
+
 def stream_fact_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trip fact, kept current from a stream of loaded rows. Repeats and older versions change nothing."""
     warehouse, models = Warehouse.in_scratch(spark), Models(spark, data_dir)

@@ -49,7 +49,7 @@ def _upsert_into(
     def upsert(batch: MicroBatch) -> None:
         if not batch.is_in(table):
             trips = latest_trips(batch.rows, version)
-            merge_fact(warehouse, trips, zones, columns, relation, newer_by=version, batches=batch.recorded_in(table))
+            merge_fact(warehouse, trips, zones, columns, relation, newer_by=version, progress=batch.recorded_in(table))
         refresh_marts(warehouse, marts, source=relation)
 
     return upsert

@@ -67,7 +67,8 @@ _ODD_RECORDS = [
     *(as_json(**{key: value}) for key in ("fare_amount", "passenger_count", "trip_distance") for value in _ODD_VALUES),
     *(as_json(tpep_pickup_datetime=value) for value in _ODD_TIMES),
     as_json(airport_fee=9, VENDORID=2, meter={"total_amount": "x"}, note='"quoted" \\ ☃'),
-    *(None, "", "null", "7", '"text"', "[]", "{}", f"[{as_json()}]", as_json()[:-1], as_json() + "}", f" {as_json()}\n"),
+    *(None, "", "null", "7", '"text"', "[]", "{}"),
+    *(f"[{as_json()}]", as_json()[:-1], as_json() + "}", f" {as_json()}\n"),
 ]
 
 

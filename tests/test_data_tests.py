@@ -2,15 +2,13 @@
 
 import json
 
-import pytest
-
 from farehouse.quality import data_tests
 from farehouse.quality.data_tests import accepted_values, not_null, relationships, unique
 
 TESTS = [
     *not_null("rides", "id"),
     unique("rides", "id"),
-    accepted_values("rides", "kind", ["card", "driver's tab"]),
+    accepted_values("rides", "kind", ["card", "rider's tab"]),
     relationships("rides", "zone", "zones", "id"),
 ]
 
@@ -27,7 +25,7 @@ def failures(spark, rides):
 
 
 def test_sound_rows_pass_the_gate(spark):
-    report = data_tests.run_tests(models(spark, [(1, "card", 1), (2, "driver's tab", 1)]), TESTS)
+    report = data_tests.run_tests(models(spark, [(1, "card", 1), (2, "rider's tab", 1)]), TESTS)
     assert [row.passed for row in report.collect()] == [True] * 4
     data_tests.require_passed(report)
 

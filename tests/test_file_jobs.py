@@ -13,7 +13,7 @@ from farehouse.plans import drills
 from farehouse.plans import queries as plans
 from farehouse.quality.queries import preload_file_checks
 from farehouse.sources.fields import FILE_KEYS
-from farehouse.streaming.queries import stream_file_ingest
+from farehouse.streaming.queries import stream_file_ingest, stream_files_to_marts
 from tests.builders import FIRST_LOAD, ZONE_CSV, parquet_bytes, record, write_tables
 from tests.compare import stated
 
@@ -37,7 +37,8 @@ def time_of(row, end="pickup"):
 
 
 def is_valid(row):
-    pickup, dropoff, miles, total = time_of(row), time_of(row, "dropoff"), row.get("trip_distance"), row.get("total_amount")
+    pickup, dropoff = time_of(row), time_of(row, "dropoff")
+    miles, total = row.get("trip_distance"), row.get("total_amount")
     return None not in (pickup, dropoff, miles, total) and pickup < dropoff and 0 <= miles <= 100 and 0 <= total <= 1000
 
 
@@ -60,7 +61,8 @@ def deliveries(data_dir):
             return Delivery(file_name, delivered_at, len(content), None, [])
         return Delivery(file_name, delivered_at, len(content), set(rows.column_names), rows.to_pylist())
 
-    return [opened(**row) for row in pq.read_table(f"{data_dir}/trip_files.parquet").sort_by("delivered_at").to_pylist()]
+    table = pq.read_table(f"{data_dir}/trip_files.parquet")
+    return [opened(**row) for row in table.sort_by("delivered_at").to_pylist()]
 
 
 @pytest.fixture(scope="module")
@@ -122,6 +124,14 @@ def test_stream_file_ingest(spark, data_dir, deliveries):
     assert found == sorted((file.name, file.at, *stored(file)) for file in deliveries)
 
 
+def test_stream_files_to_marts(spark, data_dir, deliveries):
+    totals = defaultdict(list)
+    for row in {key: row for file in deliveries for key, row in file.trips.items()}.values():
+        totals[time_of(row).date()].append(round(100 * row["total_amount"]))
+    expected = [(day, *[len(cents)] * 3, *[sum(cents)] * 3, True) for day, cents in totals.items()]
+    assert sorted(map(tuple, stream_files_to_marts(spark, data_dir).collect())) == sorted(expected)
+
+
 def test_warehouse_monthly_runs(spark, data_dir, deliveries):
     fact, expected = {}, []
     for month in sorted({f"{delivery.at:%Y-%m}" for delivery in deliveries}):
@@ -160,7 +170,8 @@ def test_warehouse_run_withholds_the_summary_after_a_failed_test(spark, tmp_path
 
 def test_warehouse_run_without_any_file(spark, tmp_path):
     summary = dict(plans.warehouse_run(spark, write_tables(tmp_path)).collect())
-    assert [summary.pop(name) for name in ("data_tests", "pickup_date_range", "gross_revenue")] == ["passed", None, None]
+    assert summary.pop("data_tests") == "passed"
+    assert (summary.pop("pickup_date_range"), summary.pop("gross_revenue")) == (None, None)
     assert list(summary.values()) == ["0"] * 4
 
 

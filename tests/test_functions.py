@@ -43,7 +43,8 @@ def test_microseconds_convert_back_to_the_same_time(spark, time):
     [(1.5, 2, 150), (-2.5, -3, -250), (1.005, 1, 101), (-0.125, 0, -13), (math.nan, None, None), (1e30, None, None)],
 )
 def test_rounding_goes_half_away_from_zero(spark, value, whole, cents):
-    assert spark.range(1).select(numbers.whole_number(F.lit(value)), numbers.cents(F.lit(value))).first() == (whole, cents)
+    rounded = spark.range(1).select(numbers.whole_number(F.lit(value)), numbers.cents(F.lit(value)))
+    assert rounded.first() == (whole, cents)
 
 
 def test_floor_division_agrees_with_python(spark):

@@ -1,4 +1,4 @@
-"""The learned models, judged on trips that they have not seen."""
+"""The learned models, scored on trips that they have not seen."""
 
 from datetime import date
 

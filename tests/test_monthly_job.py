@@ -86,7 +86,8 @@ def test_a_run_from_the_command_line_can_be_queried(warehouse, command, landing,
 
     zone_file.write_text(ZONE_CSV.replace("Old Quay", "New Quay"))
     assert "2 trips restated" in command("restate", "--zones", zone_file)
-    assert {row.pickup_zone for row in warehouse.read(relations.HOURLY_DEMAND).collect()} == {"New Quay", "Halvern Airport"}
+    hours = warehouse.read(relations.HOURLY_DEMAND).collect()
+    assert {row.pickup_zone for row in hours} == {"New Quay", "Halvern Airport"}
 
 
 def test_the_steps_run_one_by_one_and_a_failed_test_sets_the_exit_status(command, landing, zone_file):

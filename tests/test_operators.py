@@ -45,11 +45,14 @@ def test_components_of_a_long_chain_a_star_and_scattered_pairs(frame, dice):
 
 @pytest.mark.parametrize(("reach", "spread"), [(0, 6), (4, 45), (100_000, 900_000)])
 def test_proximity_groups(frame, dice, reach, spread):
-    points = [(n, dice.choice([1, None]), dice.randint(-spread, spread), dice.randint(-spread, spread)) for n in range(160)]
+    def anywhere():
+        return dice.randint(-spread, spread), dice.randint(-spread, spread)
+
+    points = [(number, dice.choice([1, None]), *anywhere()) for number in range(160)]
     # Pairs right at and just beyond the reach, in every direction.
     steps = [(dx, dy) for dx in (0, reach, reach + 1) for dy in (-reach - 1, -reach, 0, reach, reach + 1)]
     for kind, (dx, dy) in enumerate(steps * 4, 2):
-        x, y = dice.randint(-spread, spread), dice.randint(-spread, spread)
+        x, y = anywhere()
         points += [(len(points), kind, x, y), (len(points) + 1, kind, x + dx, y + dy)]
     links = [
         (a, b)
@@ -98,7 +101,8 @@ def test_exact_percentiles_agree_with_numpy(frame, dice, banded):
     band = F.floor("value") if banded else None
     found = exact_percentiles(rows.groupBy("key", "value").count(), ["key"], "value", percents, band).collect()
     assert {row.key: row[1:] for row in found} == {
-        key: pytest.approx((len(values), *np.percentile(values, list(percents.values())))) for key, values in groups.items()
+        key: pytest.approx((len(values), *np.percentile(values, list(percents.values()))))
+        for key, values in groups.items()
     }
 
 
@@ -155,7 +159,8 @@ def test_daily_peaks(frame, spans):
     for midnight in range(0, 4 * DAY, DAY):
         peak_time = max(sorted({midnight, *(start for start, _ in spans if 0 <= start - midnight < DAY)}), key=open_at)
         expected.append((midnight, open_at(midnight), open_at(peak_time), peak_time))
-    assert sorted(map(tuple, intervals.daily_peaks(frame(spans, "start long, end long"), 4 * DAY).collect())) == expected
+    found = intervals.daily_peaks(frame(spans, "start long, end long"), 4 * DAY).collect()
+    assert sorted(map(tuple, found)) == expected
 
 
 def test_wait_for_next(frame, dice):

@@ -1,4 +1,4 @@
-"""Refreshing marts by date gives what a full rebuild gives."""
+"""Building only what changed gives what a full rebuild gives."""
 
 from datetime import datetime
 
@@ -6,10 +6,11 @@ import pytest
 
 from farehouse.models import relations
 from farehouse.models.marts import AIRPORT_MART, DAILY_MART, HOURLY_MART
-from farehouse.plans.build import merge_fact
+from farehouse.plans.build import build_models, merge_fact
+from farehouse.plans.load import load_zones
 from farehouse.plans.refresh import refresh_marts
 from farehouse.storage.merge import compact
-from tests.builders import dimension, trip, trips_of
+from tests.builders import SECOND_LOAD, ZONES, as_json, dimension, frame, raw_row, trip, trips_of
 from tests.compare import assert_same_rows
 
 MARTS = (DAILY_MART, HOURLY_MART, AIRPORT_MART)
@@ -47,3 +48,19 @@ def test_a_refresh_writes_nothing_if_no_trip_changed(warehouse, merge_pickups):
     merge_pickups({})
     refresh_marts(warehouse)
     assert warehouse.table(relations.DAILY_REVENUE).latest() == before
+
+
+def test_an_incremental_build_reads_only_new_records_and_equals_a_full_one(spark, warehouse):
+    raw, fact = warehouse.table(relations.RAW_TRIPS), warehouse.table(relations.FACT)
+    load_zones(warehouse, frame(spark, "zone_lookup", ZONES))
+    raw.append(frame(spark, "raw_trips", [raw_row(1, as_json(extra="n/a")), raw_row(2, as_json(), SECOND_LOAD)]))
+    build_models(warehouse)
+    changed = as_json(total_amount=20)
+    raw.append(frame(spark, "raw_trips", [raw_row(1, changed, SECOND_LOAD), raw_row(2, changed), raw_row(3, changed)]))
+    # Strict typing would fail if the first record were read again.
+    build_models(warehouse, strict=True, incremental=True)
+    assert (fact.latest().notes["inserted"], fact.latest().notes["updated"]) == (1, 1)
+    extended = [warehouse.read(relation) for relation in relations.FACT_AND_MARTS]
+    build_models(warehouse)
+    for rows, relation in zip(extended, relations.FACT_AND_MARTS):
+        assert_same_rows(rows.toArrow(), warehouse.read(relation).toArrow())

@@ -85,7 +85,7 @@ def test_a_crash_between_outputs_writes_no_row_twice(warehouse, feed, crash_once
         feed(job, trip(2), trip(3, trip_distance=None, seconds=0))
     feed(job)
     assert sorted(row.source_row_number for row in warehouse.read(relations.CLEAN_ROWS).collect()) == [1, 2]
-    assert [row.reasons for row in warehouse.read(relations.QUARANTINED_ROWS).collect()] == ["time_order,distance_range"]
+    assert warehouse.read(relations.QUARANTINED_ROWS).select("reasons").collect() == [("time_order,distance_range",)]
     assert [row[2:] for row in warehouse.read(relations.LOAD_QUALITY).collect()] == [(3, 0, 1, 1, 0, 1, True)]
 
 
