@@ -59,7 +59,7 @@ def _run(options: argparse.Namespace) -> None:
     summary = monthly.run_monthly_job(
         warehouse, options.landing, options.zones, options.run_id, options.airports, tests, options.strict
     )
-    _deliver(summary)
+    _deliver(summary.orderBy("metric"))
     _deliver(top_boroughs(warehouse.read(relations.FACT)))
 
 
@@ -91,7 +91,7 @@ def _test(options: argparse.Namespace) -> None:
     warehouse = _warehouse(options)
     build.define_views(warehouse, options.strict)
     _deliver(monthly.check_models(warehouse, standard_tests(options.boroughs)).orderBy("passed", "model", "test"))
-    _deliver(monthly.release_summary(warehouse))
+    _deliver(monthly.release_summary(warehouse).orderBy("metric"))
 
 
 def _dashboard(options: argparse.Namespace) -> None:

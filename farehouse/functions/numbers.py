@@ -26,8 +26,13 @@ def floor_div(value: Column | str, divisor: int) -> Column:
 
 
 def cents(amount: Column | str) -> Column:
-    """An amount in whole cents, or null if it is not finite."""
-    return (_column(amount).try_cast("decimal(18,2)") * 100).cast("bigint")
+    """An amount in whole cents, or null if it is not finite.
+
+    Only an amount close to half a cent takes the slow way through a decimal, where 1.005 is a true tie.
+    """
+    scaled = _column(amount) * 100
+    by_decimal = (_column(amount).try_cast("decimal(18,2)") * 100).cast("bigint")
+    return F.when(F.abs(scaled - F.rint(scaled)) < 0.49, F.rint(scaled).try_cast("bigint")).otherwise(by_decimal)
 
 
 def exact_sum(amount: Column | str) -> Column:

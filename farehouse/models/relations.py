@@ -45,7 +45,15 @@ TEST_FAILURES = Relation("transform", "data_test_failures")
 
 # What analysts read.
 ZONES = Relation("marts", "dim_zones")
-FACT = Relation("marts", "fct_taxi_trips", "incremental", _BY_SOURCE_FILE, sort_by=("pickup_date",), key=("trip_id",))
+FACT = Relation(
+    "marts",
+    "fct_taxi_trips",
+    "incremental",
+    partition_by=_BY_SOURCE_FILE,
+    sort_by=("pickup_date",),
+    salt_by="pmod(source_row_number div 32768, 8)",
+    key=("trip_id",),
+)
 DAILY_REVENUE = Relation("marts", "mart_daily_revenue", partition_by=by_month("pickup_date"))
 HOURLY_DEMAND = Relation("marts", "agg_hourly_zone_demand", partition_by=by_month("pickup_date"))
 AIRPORT_DEMAND = Relation("marts", "agg_airport_demand", partition_by=by_month("window_start"))

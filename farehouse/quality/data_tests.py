@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farehouse.operators.frames import union_all
+from farehouse.storage.scratch import materialize
 
 log = logging.getLogger(__name__)
 
@@ -124,7 +125,8 @@ def failing_rows(models: Mapping[str, DataFrame], tests: Sequence[DataTest]) ->
 
     def repeated_rows(test: DataTest) -> DataFrame:
         rows = models[test.model]
-        return rows.join(_repeated_values(rows, test.column), test.column, "left_semi").selectExpr(
+        # Written first, the values have a known size, and while they are few the model is not shuffled.
+        return rows.join(materialize(_repeated_values(rows, test.column)), test.column, "left_semi").selectExpr(
             f"inline(array({_offence(test)}))", *_trace(rows)
         )
 

@@ -21,13 +21,20 @@ _CHARGE = ("pickup_at", "dropoff_at", "vendor_id", "pickup_location_id", "dropof
 _ROWS_PER_BAND = 65_536
 
 
+def _possibly_repeated(trips: DataFrame) -> DataFrame:
+    """The few trips that share the hash of their ride with another. Counting hashes takes only a narrow shuffle."""
+    rides = materialize(trips.select(*_RIDE, *TRIP_KEY)).withColumn("ride_hash", F.xxhash64(*_RIDE))
+    shared = materialize(rides.groupBy("ride_hash").count().where("count > 1").select("ride_hash"))
+    return materialize(rides.join(shared, "ride_hash", "left_semi").drop("ride_hash"))
+
+
 def repeats(trips: DataFrame) -> DataFrame:
     """The trips that repeat a ride, each with the ride's original: its trip of the least file and row number.
 
     Originals come from an aggregate that is joined back, so a ride sent any number of times is
     never gathered in one task.
     """
-    rides = materialize(trips.select(*_RIDE, *TRIP_KEY))
+    rides = _possibly_repeated(trips)
     originals = (
         rides.groupBy(*_RIDE)
         .agg(F.min(F.struct(*TRIP_KEY)).alias("original"), F.count("*").alias("ride_trips"))

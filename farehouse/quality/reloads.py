@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from farehouse.functions.numbers import cents
 from farehouse.models.staging import IS_VALID, TRIP_ID
 from farehouse.sources.fields import LINEAGE, TRIP_FIELDS, TRIP_KEY
+from farehouse.storage.scratch import materialize
 
 
 def version_history(rows: DataFrame) -> DataFrame:
@@ -60,9 +61,17 @@ def restatements(staged: DataFrame) -> DataFrame:
     )
 
 
-def of_reissued_files(rows: DataFrame, batch: DataFrame) -> DataFrame:
-    """The rows of the files that ``batch`` brings again: all of the history that the batch can affect."""
-    return rows.join(batch.select("source_file").distinct(), "source_file", "left_semi")
+def of_reissued_files(rows: DataFrame, batch: DataFrame, max_listed: int = 1000) -> DataFrame:
+    """The rows of the files that ``batch`` brings again: all of the history that the batch can affect.
+
+    Up to ``max_listed`` names become a filter, with which the scan skips the row groups of other
+    files. More names are joined.
+    """
+    names = batch.select("source_file").distinct()
+    listed = [name for (name,) in names.take(max_listed + 1)]
+    if len(listed) <= max_listed:
+        return rows.where(F.col("source_file").isin(listed))
+    return rows.join(materialize(names), "source_file", "left_semi")
 
 
 def preview_merge(old_trips: DataFrame, new_trips: DataFrame) -> DataFrame:

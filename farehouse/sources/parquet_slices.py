@@ -1,0 +1,67 @@
+"""What a task does with one slice of a Parquet file: an equal share of its rows, as Arrow records."""
+
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.parquet as pq
+
+_BATCH_ROWS = 16_384
+
+
+def _record_type(kind: pa.DataType) -> pa.DataType:
+    """The widest type of the same family that a variant can hold, or text if there is none."""
+    if pa.types.is_dictionary(kind):
+        return _record_type(kind.value_type)
+    if isinstance(kind, pa.BaseExtensionType):
+        return _record_type(kind.storage_type)
+    if pa.types.is_struct(kind):
+        return pa.struct([(field.name, _record_type(field.type)) for field in kind])
+    if pa.types.is_map(kind):
+        return pa.map_(pa.string(), _record_type(kind.item_type))
+    if pa.types.is_nested(kind):
+        return pa.list_(_record_type(kind.value_type))
+    if pa.types.is_integer(kind):
+        return pa.decimal128(20, 0) if kind == pa.uint64() else pa.int64()
+    if pa.types.is_floating(kind):
+        return pa.float64()
+    if pa.types.is_timestamp(kind):
+        return pa.timestamp("us")
+    if kind in (pa.binary(), pa.large_binary()) or pa.types.is_fixed_size_binary(kind):
+        return pa.binary()
+    if kind in (pa.bool_(), pa.date32()) or pa.types.is_decimal128(kind):
+        return kind
+    return pa.string()
+
+
+def layout_of(parquet: pq.ParquetFile) -> pa.Schema:
+    """A file's schema up to column order and number width, so that many files share one."""
+    types = {field.name: _record_type(field.type) for field in parquet.schema_arrow}
+    return pa.schema(sorted(types.items()))
+
+
+def _batches(parquet: pq.ParquetFile, names: list[str], rows: range) -> Iterator[tuple[int, pa.RecordBatch]]:
+    """The file's ``rows`` in batches, each with its position. Row groups outside them are not read."""
+    group_end = 0
+    for group in range(parquet.num_row_groups):
+        position, group_end = group_end, group_end + parquet.metadata.row_group(group).num_rows
+        if max(position, rows.start) >= min(group_end, rows.stop):
+            continue
+        for batch in parquet.iter_batches(_BATCH_ROWS, [group], names, use_threads=False):
+            first, last = max(position, rows.start), min(position + batch.num_rows, rows.stop)
+            if first < last:
+                yield first, batch.slice(first - position, last - first)
+            position += batch.num_rows
+            if position >= rows.stop:
+                return
+
+
+def read_slice(
+    parquet: pq.ParquetFile, layout: pa.Schema, number: int, slices: int
+) -> Iterator[tuple[int, pa.StructArray]]:
+    """Slice ``number`` of ``slices`` as batches of records, each with the row number, from 1, of its first."""
+    total = parquet.metadata.num_rows
+    rows = range(total * number // slices, total * (number + 1) // slices)
+    for position, batch in _batches(parquet, layout.names, rows):
+        columns = dict(zip(batch.schema.names, batch.columns, strict=True))
+        values = [columns[field.name].cast(field.type, safe=False) for field in layout]
+        yield position + 1, pa.StructArray.from_arrays(values, fields=list(layout))

@@ -1,15 +1,15 @@
 """Read Parquet trip files of any schema as raw records with file and row lineage.
 
-``spark.read.parquet`` wants one schema for all files and, told to ignore corrupt ones, silently
-keeps the rows before the damage. A raw load has to take each file with its own schema, whole or
-not at all. So files are first inspected and then read, both by tasks that take a slice of a
-file's row groups, which spreads even a single large file over the cluster.
+``spark.read.parquet`` wants one schema for all files, takes no two columns that differ only in case
+and, told to ignore corrupt files, silently keeps the rows before the damage. A raw load has to take
+each file with its own schema, whole or not at all. So files are first inspected and then read, both
+by tasks that take slices of them, which spreads even a single large file over the cluster.
 """
 
 import math
 import posixpath
 from collections.abc import Collection, Iterator
-from functools import partial, reduce
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -19,57 +19,37 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
+from farehouse.operators.frames import union_all
 from farehouse.sources.fields import LINEAGE
 from farehouse.sources.landing import open_folder
+from farehouse.sources.parquet_slices import layout_of, read_slice
 from farehouse.storage.scratch import materialize
 from farehouse.storage.table import no_rows
 
 RAW_SCHEMA = "src variant, source_file string, source_row_number bigint, loaded_at timestamp_ntz"
 
+# An inspection knows only the files' sizes, while a load also knows their rows.
 SLICE_BYTES = 32 * 1024 * 1024
+MIN_SLICE_ROWS = 1000
+_MAX_TASK_ROWS = 2_000_000
+_SLICES_PER_TASK = 8
 
 _FINDINGS = pa.schema(
     {"row_count": pa.int64(), "layout": pa.binary(), "columns": pa.list_(pa.string()), "error": pa.string()}
 )
-_LINEAGE_TYPES = dict(zip(LINEAGE, (pa.string(), pa.int64(), pa.timestamp("us"))))
-
-
-def _record_type(kind: pa.DataType) -> pa.DataType:
-    """The widest type of the same family that a variant can hold, or text if there is none."""
-    if pa.types.is_dictionary(kind):
-        return _record_type(kind.value_type)
-    if isinstance(kind, pa.BaseExtensionType):
-        return _record_type(kind.storage_type)
-    if pa.types.is_struct(kind):
-        return pa.struct([(field.name, _record_type(field.type)) for field in kind])
-    if pa.types.is_map(kind):
-        return pa.map_(pa.string(), _record_type(kind.item_type))
-    if pa.types.is_nested(kind):
-        return pa.list_(_record_type(kind.value_type))
-    if pa.types.is_integer(kind):
-        return pa.decimal128(20, 0) if kind == pa.uint64() else pa.int64()
-    if pa.types.is_floating(kind):
-        return pa.float64()
-    if pa.types.is_timestamp(kind):
-        return pa.timestamp("us")
-    if kind in (pa.binary(), pa.large_binary()) or pa.types.is_fixed_size_binary(kind):
-        return pa.binary()
-    if kind in (pa.bool_(), pa.date32()) or pa.types.is_decimal128(kind):
-        return kind
-    return pa.string()
-
-
-def _layout(parquet: pq.ParquetFile) -> pa.Schema:
-    """A file's schema up to column order and number width, which few files differ in."""
-    types = {field.name: _record_type(field.type) for field in parquet.schema_arrow}
-    return pa.schema(sorted(types.items()))
-
-
-def _slices(files: DataFrame, tasks: int) -> DataFrame:
-    return files.withColumn("slice", F.explode(F.sequence(F.lit(0), F.col("slices") - 1))).repartition(tasks)
-
-
-def _open_slices(batch: pa.RecordBatch) -> Iterator[tuple[dict, pa.NativeFile]]:
+_LINEAGE_TYPES = dict(zip(LINEAGE, (pa.string(), pa.int64(), pa.timestamp("us")), strict=True))
+
+
+def _sliced(files: DataFrame, size: str, per_slice: int, tasks: int) -> DataFrame:
+    """One row for each ``slice`` of a file's ``slices``, dealt out over the tasks."""
+    return (
+        files.withColumn("slices", F.greatest(F.ceil(F.col(size) / per_slice), F.lit(1)))
+        .withColumn("slice", F.expr("explode(sequence(0, slices - 1))"))
+        .repartition(tasks)
+    )
+
+
+def _opened(batch: pa.RecordBatch) -> Iterator[tuple[dict, pa.NativeFile]]:
     folders = {folder: open_folder(folder) for folder in batch["folder"].unique().to_pylist()}
     for piece in batch.to_pylist():
         storage, root = folders[piece["folder"]]
@@ -77,51 +57,35 @@ def _open_slices(batch: pa.RecordBatch) -> Iterator[tuple[dict, pa.NativeFile]]:
             yield piece, stream
 
 
-def _read_slice(parquet: pq.ParquetFile, piece: dict, layout: pa.Schema) -> Iterator[tuple[int, pa.StructArray]]:
-    """Batches of a slice's records, each with the file's row number of its first record."""
-    groups = parquet.num_row_groups
-    first, last = (groups * edge // piece["slices"] for edge in (piece["slice"], piece["slice"] + 1))
-    if first == last:
-        return
-    row_number = 1 + sum(parquet.metadata.row_group(group).num_rows for group in range(first))
-    for batch in parquet.iter_batches(16_384, row_groups=range(first, last), columns=layout.names, use_threads=False):
-        columns = dict(zip(batch.schema.names, batch.columns))
-        values = [columns[field.name].cast(field.type, safe=False) for field in layout]
-        yield row_number, pa.StructArray.from_arrays(values, fields=list(layout))
-        row_number += batch.num_rows
-
-
 def _inspect_slice(piece: dict, stream: pa.NativeFile) -> dict:
     try:
         parquet = pq.ParquetFile(stream)
-        layout = _layout(parquet)
-        rows = sum(len(records) for _, records in _read_slice(parquet, piece, layout))
+        layout = layout_of(parquet)
+        rows = sum(len(records) for _, records in read_slice(parquet, layout, piece["slice"], piece["slices"]))
+    except MemoryError:
+        raise
     except (pa.ArrowException, OSError, UnicodeDecodeError) as error:
-        if isinstance(error, MemoryError):
-            raise
         return {"error": f"{type(error).__name__}: {error}"}
     return {"row_count": rows, "layout": layout.serialize().to_pybytes(), "columns": layout.names}
 
 
 def _inspect_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        findings = pa.RecordBatch.from_pylist([_inspect_slice(*opened) for opened in _open_slices(batch)], _FINDINGS)
+        findings = pa.RecordBatch.from_pylist([_inspect_slice(*opened) for opened in _opened(batch)], _FINDINGS)
         yield pa.RecordBatch.from_arrays(batch.columns + findings.columns, batch.schema.names + _FINDINGS.names)
 
 
 def inspect_files(files: DataFrame, slice_bytes: int = SLICE_BYTES) -> DataFrame:
     """Read every staged file in full, and add what was found to its row.
 
-    A sound file gets its ``row_count`` and sorted ``columns``; any other only an ``error``.
+    A sound file gets its ``row_count``, ``layout`` and sorted ``columns``; any other only an ``error``.
     A file that cannot even be opened fails the job instead: that is a fault of the storage.
     """
-    sliced = files.withColumn("slices", F.greatest(F.ceil(F.col("size_bytes") / slice_bytes), F.lit(1)).cast("int"))
-    pieces = _slices(sliced, files.sparkSession.sparkContext.defaultParallelism)
-    schema = StructType([*pieces.schema, *from_arrow_schema(_FINDINGS)])
+    pieces = _sliced(files, "size_bytes", slice_bytes, files.sparkSession.sparkContext.defaultParallelism)
     sound = F.min("error").isNull()
     return materialize(
-        pieces.mapInArrow(_inspect_slices, schema)
-        .groupBy(sliced.columns)
+        pieces.mapInArrow(_inspect_slices, StructType([*pieces.schema, *from_arrow_schema(_FINDINGS)]))
+        .groupBy(files.columns)
         .agg(
             F.when(sound, F.sum("row_count")).alias("row_count"),
             F.when(sound, F.first("layout")).alias("layout"),
@@ -133,8 +97,8 @@ def inspect_files(files: DataFrame, slice_bytes: int = SLICE_BYTES) -> DataFrame
 
 def _load_slices(layout: pa.Schema, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for piece, stream in _open_slices(batch):
-            for first_row, records in _read_slice(pq.ParquetFile(stream), piece, layout):
+        for piece, stream in _opened(batch):
+            for first_row, records in read_slice(pq.ParquetFile(stream), layout, piece["slice"], piece["slices"]):
                 count = len(records)
                 lineage = [
                     pa.repeat(piece["file_name"], count),
@@ -144,26 +108,29 @@ def _load_slices(layout: pa.Schema, batches: Iterator[pa.RecordBatch]) -> Iterat
                 yield pa.RecordBatch.from_arrays([records, *lineage], ["src", *LINEAGE])
 
 
-def read_records(inspected: DataFrame, keys: Collection[str] | None = None) -> DataFrame:
-    """The rows of the sound files as raw records: a variant ``src`` and its lineage.
+def _scan(pieces: DataFrame, layout: pa.Schema, keys: Collection[str] | None) -> DataFrame:
+    if keys is not None:
+        layout = pa.schema([field for field in layout if field.name in keys] or [layout.field(0)])
+    schema = from_arrow_schema(pa.schema({"src": pa.struct(layout), **_LINEAGE_TYPES}), prefer_timestamp_ntz=True)
+    return pieces.mapInArrow(partial(_load_slices, layout), schema).withColumn("src", F.to_variant_object("src"))
+
+
+def read_records(
+    inspected: DataFrame, keys: Collection[str] | None = None, min_slice_rows: int = MIN_SLICE_ROWS
+) -> DataFrame:
+    """The rows of the sound files as raw records: a variant ``src`` and its lineage. Each layout is one scan.
 
     ``inspected`` comes from :func:`inspect_files` and has a ``loaded_at`` column. Records keep
     every field under its exact name, unless ``keys`` names the only ones that are needed.
     """
-    spark = inspected.sparkSession
-    loadable = inspected.where("row_count > 0")
-    layouts = loadable.groupBy("layout").agg(F.sum("size_bytes"), F.sum("slices")).collect()
-    task_bytes = min(SLICE_BYTES, sum(size for _, size, _ in layouts) / spark.sparkContext.defaultParallelism)
-
-    scans = []
-    for serialized, size, slices in layouts:
-        layout = pa.ipc.read_schema(pa.py_buffer(serialized))
-        if keys is not None:
-            layout = pa.schema([field for field in layout if field.name in keys] or [layout.field(0)])
-        schema = from_arrow_schema(pa.schema({"src": pa.struct(layout), **_LINEAGE_TYPES}), prefer_timestamp_ntz=True)
-        alike = loadable.where(F.col("layout") == F.lit(serialized)).drop("layout", "columns")
-        pieces = _slices(alike, min(slices, math.ceil(size / task_bytes)))
-        scans.append(
-            pieces.mapInArrow(partial(_load_slices, layout), schema).withColumn("src", F.to_variant_object("src"))
-        )
-    return reduce(DataFrame.unionByName, scans) if scans else no_rows(spark, RAW_SCHEMA)
+    spark, loadable = inspected.sparkSession, inspected.where("row_count > 0")
+    layouts = loadable.groupBy("layout").agg(F.sum("row_count")).collect()
+    task_rows = min(_MAX_TASK_ROWS, sum(rows for _, rows in layouts) // spark.sparkContext.defaultParallelism)
+    slice_rows = max(min_slice_rows, task_rows // _SLICES_PER_TASK)
+
+    scans = [no_rows(spark, RAW_SCHEMA)]
+    for layout, rows in layouts:
+        alike = loadable.where(F.col("layout") == F.lit(layout)).drop("layout", "columns")
+        pieces = _sliced(alike, "row_count", slice_rows, tasks=math.ceil(rows / slice_rows / _SLICES_PER_TASK))
+        scans.append(_scan(pieces, pa.ipc.read_schema(pa.py_buffer(layout)), keys))
+    return union_all(scans)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from farehouse.operators.versions import version_rank
 from farehouse.session import side_by_side
-from farehouse.storage.table import Table, Version, columns_of, gather
+from farehouse.storage.table import Table, Version, columns_of
 
 # Up to this many counted keys, some tens of megabytes, are broadcast to the partitions that they rewrite.
 MAX_BROADCAST_KEYS = 500_000
@@ -147,7 +147,7 @@ def merge(
     stored = table.latest()
     if stored.partition_by is None:
         raise ValueError(f"{table.path} must be partitioned to be merged into")
-    batch = widen(gather(batch, stored.partition_by))
+    batch = widen(table.gather(batch, stored.partition_by))
     stored = _sync_columns(table, stored, columns_of(batch))
     incoming = replace(stored, folders=table.write(batch, stored.partition_by, gathered=True))
     folders, notes = incoming.folders, {}

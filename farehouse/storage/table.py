@@ -67,11 +67,6 @@ def columns_of(rows: DataFrame) -> dict[str, str]:
     return dict(rows.dtypes)
 
 
-def gather(rows: DataFrame, partition_by: str) -> DataFrame:
-    """Shuffle rows so that each partition is written as few files, yet a large one by many tasks."""
-    return rows.withColumn(_PARTITION, F.expr(partition_by)).hint("rebalance", _PARTITION).drop(_PARTITION)
-
-
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     """An empty DataFrame. The limit lets Spark drop it from plans without starting a task."""
     return spark.createDataFrame([], schema).limit(0)
@@ -85,6 +80,7 @@ class Table:
         name: its name in the Spark catalog, kept current with every version; none by default.
         partition_by: a SQL expression giving short text of letters, digits and dashes.
         sort_by: the order within each file, which lets filters on these columns skip row groups.
+        salt_by: a SQL expression with few values, by which several tasks share the writing of a partition.
     """
 
     spark: SparkSession
@@ -92,6 +88,7 @@ class Table:
     name: str | None = None
     partition_by: str | None = None
     sort_by: Sequence[str] = ()
+    salt_by: str = "0"
 
     def version(self, number: int) -> Version:
         if number == 0:
@@ -115,17 +112,22 @@ class Table:
             return no_rows(self.spark, schema)
         return self.spark.read.schema(schema).parquet(*self._paths(version))
 
+    def gather(self, rows: DataFrame, partition_by: str) -> DataFrame:
+        """Shuffle rows so that each partition is written as few files, yet a large one by many tasks."""
+        keys = {_PARTITION: F.expr(partition_by), "table_salt": F.expr(self.salt_by)}
+        return rows.withColumns(keys).hint("rebalance", *keys).drop(*keys)
+
     def write(self, rows: DataFrame, partition_by: str | None, gathered: bool = False) -> list[str]:
         """Write rows to new folders, which no reader sees until a version names them.
 
-        ``gathered`` says that the rows stem from :func:`gather` or from stored partitions, and need no shuffle.
+        ``gathered`` says that the rows stem from :meth:`gather` or from stored partitions, and need no shuffle.
         """
         folder = f"data/{uuid.uuid4().hex}"
         target = f"{self.path}/{folder}"
         if partition_by is None:
             rows.write.parquet(target)
             return [folder]
-        placed = (rows if gathered else gather(rows, partition_by)).withColumn(_PARTITION, F.expr(partition_by))
+        placed = (rows if gathered else self.gather(rows, partition_by)).withColumn(_PARTITION, F.expr(partition_by))
         placed.sortWithinPartitions(_PARTITION, *self.sort_by).write.partitionBy(_PARTITION).parquet(target)
         return [f"{folder}/{name}" for name in files.list_names(self.spark, target)]
 

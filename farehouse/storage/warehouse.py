@@ -27,7 +27,7 @@ class Relation:
     Attributes:
         materialization: 'view', 'table' (replaced by each build) or 'incremental' (merged into).
         partition_by: as in :class:`Table`; ``$buckets`` stands for the warehouse's bucket count.
-        sort_by: as in :class:`Table`.
+        sort_by, salt_by: as in :class:`Table`.
         key: the columns on which an incremental table is merged.
     """
 
@@ -36,6 +36,7 @@ class Relation:
     materialization: str = "table"
     partition_by: str | None = None
     sort_by: tuple[str, ...] = ()
+    salt_by: str = "0"
     key: tuple[str, ...] = ()
 
 
@@ -75,7 +76,8 @@ class Warehouse:
         """The table of a relation, for writing to it."""
         self.create_layer(relation.layer)
         partition_by = relation.partition_by and relation.partition_by.replace("$buckets", str(self.buckets))
-        return Table(self.spark, self._path(relation), self.sql_name(relation), partition_by, relation.sort_by)
+        path, name = self._path(relation), self.sql_name(relation)
+        return Table(self.spark, path, name, partition_by, relation.sort_by, relation.salt_by)
 
     def stored_tables(self) -> list[Table]:
         """All tables that have been written so far, whichever job wrote them."""

@@ -40,6 +40,8 @@ _ODD_TRIPS = [
     {"pickup": datetime(1969, 12, 31, 23, 59, 30, 500_000), "pulocationid": 9001},
     {"pickup": datetime(2200, 6, 1, 0, 5), "pulocationid": 9001, "dolocationid": 9001},
     {"trip_distance": 20, "seconds": 900},
+    # One ride, although the zeros differ in sign.
+    *({"total_amount": 66.0, "trip_distance": zero} for zero in (0.0, -0.0)),
     # One ride charged three times and reversed twice, and a chain of drifting clocks with a break in it.
     *({"vendorid": None, "total_amount": total} for total in (77.0, 77.0, 77.0, -77.0, -77.0)),
     *({"total_amount": 88.0, "pickup": NOON + timedelta(seconds=drift)} for drift in (0, 60, 120, 180, 240.000001)),

@@ -18,21 +18,29 @@ from tests.builders import FIRST_LOAD, NOON, SECOND_LOAD, damaged_at_the_end, fr
 def load(spark, tmp_path):
     """Puts files into a landing folder, and gives their findings and their raw records."""
 
-    def of(contents: dict[str, bytes], slice_bytes: int = SLICE_BYTES):
+    def of(contents: dict[str, bytes], slice_bytes: int = SLICE_BYTES, **options):
         for name, content in contents.items():
             (tmp_path / name).write_bytes(content)
         inspected = inspect_files(list_landing(spark, str(tmp_path)), slice_bytes)
-        return inspected, read_records(inspected.withColumn("loaded_at", F.localtimestamp()))
+        return inspected, read_records(inspected.withColumn("loaded_at", F.localtimestamp()), **options)
 
     return of
 
 
 @pytest.mark.parametrize("slice_bytes", [SLICE_BYTES, 9000, 500])
-def test_row_numbers_follow_the_file_however_it_is_split(load, slice_bytes):
-    rows = [record(total_amount=float(number)) for number in range(1, 101)]
-    _, raw = load({"long.parquet": parquet_bytes(rows, row_group_size=7)}, slice_bytes)
+@pytest.mark.parametrize(("count", "group_rows"), [(100, 7), (40_000, 35_000)])
+def test_row_numbers_follow_the_file_however_it_is_split(load, slice_bytes, count, group_rows):
+    rows = [{"total_amount": float(number), "stops": [number]} for number in range(1, count + 1)]
+    _, raw = load({"long.parquet": parquet_bytes(rows, row_group_size=group_rows)}, slice_bytes, min_slice_rows=1)
     numbered = type_records(raw).select("source_row_number", "total_amount").collect()
-    assert sorted(map(tuple, numbered)) == [(number, number) for number in range(1, 101)]
+    assert sorted(map(tuple, numbered)) == [(number, number) for number in range(1, count + 1)]
+    assert raw.where("variant_get(src, '$.stops[0]', 'bigint') IS DISTINCT FROM source_row_number").isEmpty()
+
+
+def test_a_file_of_one_row_group_is_loaded_by_all_tasks(spark, load):
+    _, raw = load({"dense.parquet": parquet_bytes(pa.table({"extra": pa.repeat(1.0, 64_000)}))}, min_slice_rows=1)
+    tasks = raw.groupBy(F.spark_partition_id()).count().collect()
+    assert max(rows for _, rows in tasks) <= 1.5 * 64_000 / spark.sparkContext.defaultParallelism
 
 
 @pytest.mark.parametrize("slice_bytes", [SLICE_BYTES, 500])
