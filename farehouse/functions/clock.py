@@ -22,6 +22,7 @@ _MICROSECOND = "INTERVAL '0.000001' SECOND"
 
 
 def elapsed_micros(start: str, end: str) -> Column:
+    """The wall-clock time between two times, in microseconds."""
     return F.expr(f"({end} - {start}) div {_MICROSECOND}")
 
 
@@ -36,6 +37,7 @@ def from_micros(micros: Column, origin: date = _EPOCH) -> Column:
 
 
 def hour_start(time: str) -> Column:
+    """The start of the clock hour in which a time lies."""
     return F.expr(f"CAST(CAST({time} AS DATE) AS TIMESTAMP_NTZ) + INTERVAL '1' HOUR * hour({time})")
 
 

@@ -46,6 +46,7 @@ def exact_ratio(part: Column | str, whole: Column | str) -> Column:
 
 
 def rounded(value: Column | str, digits: int = 2) -> Column:
+    """A decimal rounded for a report, as a double."""
     return F.round(value, digits).cast("double")
 
 

@@ -24,6 +24,7 @@ class Models:
 
     @cached_property
     def raw(self) -> DataFrame:
+        """Every row as it was loaded."""
         return read_table(self.spark, self.folder, self.table)
 
     @cached_property
@@ -33,6 +34,7 @@ class Models:
 
     @cached_property
     def staged_trips(self) -> DataFrame:
+        """The valid rows, repeats and older versions included."""
         return staging.clean(self.typed_rows)
 
     @cached_property
@@ -45,6 +47,7 @@ class Models:
 
     @cached_property
     def latest_trips(self) -> DataFrame:
+        """One staged row per trip, as a merge takes them."""
         return latest_trips(self.staged_trips)
 
     @cached_property

@@ -11,6 +11,7 @@ _STAGED_COLUMNS = ("bigint(locationid) AS location_id", "borough", "zone", "serv
 
 
 def stage_zones(zone_list: DataFrame) -> DataFrame:
+    """The loaded zone list under its staged names and types, row for row."""
     return zone_list.selectExpr(*_STAGED_COLUMNS)
 
 

@@ -1,14 +1,14 @@
-"""Declared data tests: not null, unique, accepted values and relationships.
+"""Declared data tests: not null, unique, accepted values, accepted range and relationships.
 
 All tests of a model except ``unique`` share one scan, and all models share one query, so a failed
 test never keeps another from running. Null passes every test but ``not_null``.
 """
 
 import logging
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farehouse.operators.frames import union_all
@@ -18,29 +18,48 @@ log = logging.getLogger(__name__)
 
 _TEST_KEY = ("model", "test", "column_name")
 
+# These kinds of test count each offending value once; the others count failing rows.
+_COUNTED_BY_VALUE = ("unique", "accepted_values")
+
 
 @dataclass(frozen=True)
 class DataTest:
+    """One test of one column of a model. The functions below make them.
+
+    Attributes:
+        offends: tells from a value alone whether it fails.
+        parent: the model and column that must hold every value.
+    """
+
     model: str
     kind: str
     column: str
-    accepted: tuple = ()
+    offends: Callable[[Column], Column] | None = None
     parent: tuple[str, str] | None = None
 
 
 def not_null(model: str, *columns: str) -> list[DataTest]:
-    return [DataTest(model, "not_null", column) for column in columns]
+    """For each column: it has a value in every row."""
+    return [DataTest(model, "not_null", column, offends=F.isnull) for column in columns]
 
 
 def unique(model: str, column: str) -> DataTest:
+    """No value occurs twice."""
     return DataTest(model, "unique", column)
 
 
 def accepted_values(model: str, column: str, values: Sequence) -> DataTest:
-    return DataTest(model, "accepted_values", column, accepted=tuple(values))
+    """Every value is exactly one of ``values``."""
+    return DataTest(model, "accepted_values", column, offends=lambda value: ~value.isin(list(values)))
+
+
+def accepted_range(model: str, column: str, lowest: float, highest: float) -> DataTest:
+    """Every value lies within the limits, inclusive."""
+    return DataTest(model, "accepted_range", column, offends=lambda value: ~value.between(lowest, highest))
 
 
 def relationships(model: str, column: str, parent_model: str, parent_column: str) -> DataTest:
+    """Every value occurs in the parent's column."""
     return DataTest(model, "relationships", column, parent=(parent_model, parent_column))
 
 
@@ -52,43 +71,46 @@ class DataTestsFailed(Exception):
         self.tests = tuple(tests)
 
 
-def _labelled(test: DataTest, column: str) -> str:
-    return f"struct('{test.model}' AS model, '{test.kind}' AS test, '{test.column}' AS column_name, {column})"
+def _label(test: DataTest) -> str:
+    return f"'{test.model}' AS model, '{test.kind}' AS test, '{test.column}' AS column_name"
 
 
-def _offence(test: DataTest) -> str:
-    return _labelled(test, f"string({test.column}) AS value")
+def _failure(test: DataTest) -> Column:
+    return F.expr(f"struct({_label(test)}, string({test.column}) AS value)")
 
 
-def _trace(rows: DataFrame) -> list[str]:
-    """What leads back to a failing row. Spark computes it only where the rows are asked for."""
-    source_file = "source_file" if "source_file" in rows.columns else "string(NULL) AS source_file"
-    return [source_file, f"to_json(struct({', '.join(rows.columns)}), map('ignoreNullFields', 'false')) AS record"]
+def _traced(failures: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Each ``failure`` with what leads back to its row. Spark computes that only where it is asked for."""
+    return failures.selectExpr(
+        "failure.*",
+        "source_file" if "source_file" in columns else "string(NULL) AS source_file",
+        f"to_json(struct({', '.join(columns)}), map('ignoreNullFields', 'false')) AS record",
+    )
+
+
+def _scan_model(models: Mapping[str, DataFrame], model: str, tests: Sequence[DataTest]) -> DataFrame:
+    """One row for each row of the model and each of ``tests`` that it fails."""
+    rows, marks = models[model], []
+    for number, test in enumerate(tests):
+        value = F.col(test.column)
+        if test.parent:
+            (parent_model, parent_column), match = test.parent, f"parent_{number}"
+            parents = models[parent_model].select(F.col(parent_column).alias(match)).distinct()
+            rows = rows.join(parents, value == F.col(match), "left")
+            fails = value.isNotNull() & F.isnull(match)
+        else:
+            fails = test.offends(value)
+        marks.append(F.when(fails, _failure(test)))
+    failures = rows.where(F.coalesce(*marks).isNotNull()).withColumn("failure", F.explode(F.array(marks)))
+    return _traced(failures.where("failure IS NOT NULL"), models[model].columns)
 
 
-def _row_failures(models: Mapping[str, DataFrame], tests: Sequence[DataTest]) -> Iterator[DataFrame]:
-    """For each model, one row per row and failed test, among the tests that look at single rows."""
-    row_tests = [test for test in tests if test.kind != "unique"]
-    for model in dict.fromkeys(test.model for test in row_tests):
-        rows, marks = models[model], []
-        for test in (test for test in row_tests if test.model == model):
-            value = F.col(test.column)
-            if test.kind == "not_null":
-                failed = value.isNull()
-            elif test.kind == "accepted_values":
-                failed = value.isNotNull() & ~value.isin(list(test.accepted))
-            else:
-                (parent_model, parent_column), match = test.parent, f"parent_of_{test.column}"
-                parents = models[parent_model].select(F.col(parent_column).alias(match)).distinct()
-                rows = rows.join(parents, value == F.col(match), "left")
-                failed = value.isNotNull() & F.isnull(match)
-            marks.append(F.when(failed, F.expr(_offence(test))))
-        yield (
-            rows.where(F.coalesce(*marks).isNotNull())
-            .withColumn("failure", F.explode(F.array(marks)))
-            .where("failure IS NOT NULL")
-            .selectExpr("failure.*", *_trace(models[model]))
-        )
+def _row_failures(models: Mapping[str, DataFrame], tests: Sequence[DataTest]) -> list[DataFrame]:
+    by_model: dict[str, list[DataTest]] = {}
+    for test in tests:
+        if test.kind != "unique":
+            by_model.setdefault(test.model, []).append(test)
+    return [_scan_model(models, model, its_tests) for model, its_tests in by_model.items()]
 
 
 def _repeated_values(rows: DataFrame, column: str) -> DataFrame:
@@ -96,24 +118,22 @@ def _repeated_values(rows: DataFrame, column: str) -> DataFrame:
 
 
 def run_tests(models: Mapping[str, DataFrame], tests: Sequence[DataTest]) -> DataFrame:
-    """One row per test with its ``failures`` and whether it ``passed``.
-
-    ``not_null`` and ``relationships`` count failing rows; the others count distinct offending values.
-    """
+    """One row per test with its ``failures`` and whether it ``passed``."""
     spark = next(iter(models.values())).sparkSession
-    repeats = (
-        _repeated_values(models[test.model], test.column).selectExpr(f"inline(array({_offence(test)}))")
+    repeats = [
+        _repeated_values(models[test.model], test.column).withColumn("failure", _failure(test)).select("failure.*")
         for test in tests
         if test.kind == "unique"
-    )
+    ]
     offences = (
-        union_all([*_row_failures(models, tests), *repeats])
+        union_all(_row_failures(models, tests) + repeats)
         .groupBy(*_TEST_KEY, "value")
-        .agg(F.expr("if(test IN ('not_null', 'relationships'), count(*), 1) AS failures"))
+        .agg(F.when(F.col("test").isin(*_COUNTED_BY_VALUE), 1).otherwise(F.count("*")).alias("failures"))
     )
-    declared = spark.sql(f"SELECT inline(array({', '.join(_labelled(test, '0L AS failures') for test in tests)}))")
+    # Every test starts from 0, so that those without offences are reported too.
+    declared = ", ".join(f"struct({_label(test)}, 0L AS failures)" for test in tests)
     return (
-        union_all([declared, offences])
+        union_all([spark.sql(f"SELECT inline(array({declared}))"), offences])
         .groupBy(*_TEST_KEY)
         .agg(F.sum("failures").alias("failures"))
         .withColumn("passed", F.col("failures") == 0)
@@ -126,11 +146,10 @@ def failing_rows(models: Mapping[str, DataFrame], tests: Sequence[DataTest]) ->
     def repeated_rows(test: DataTest) -> DataFrame:
         rows = models[test.model]
         # Written first, the values have a known size, and while they are few the model is not shuffled.
-        return rows.join(materialize(_repeated_values(rows, test.column)), test.column, "left_semi").selectExpr(
-            f"inline(array({_offence(test)}))", *_trace(rows)
-        )
+        repeated = rows.join(materialize(_repeated_values(rows, test.column)), test.column, "left_semi")
+        return _traced(repeated.withColumn("failure", _failure(test)), rows.columns)
 
-    return union_all([*_row_failures(models, tests), *(repeated_rows(test) for test in tests if test.kind == "unique")])
+    return union_all(_row_failures(models, tests) + [repeated_rows(test) for test in tests if test.kind == "unique"])
 
 
 def offending_values(failures: DataFrame) -> DataFrame:

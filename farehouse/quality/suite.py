@@ -8,6 +8,7 @@ from farehouse.quality.data_tests import DataTest, accepted_values, not_null, re
 
 
 def standard_tests(boroughs: Sequence[str] = BOROUGHS, payment_types: Sequence[int] = PAYMENT_TYPES) -> list[DataTest]:
+    """The 26 tests of the six models, accepting the given boroughs and payment codes."""
     staged_trips, staged_zones, zones, fact, daily, hourly = (model.name for model in relations.MODELS)
     return [
         *not_null(staged_trips, "trip_id", "pickup_at", "dropoff_at", "pickup_location_id", "dropoff_location_id"),

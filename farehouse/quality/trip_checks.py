@@ -26,6 +26,8 @@ CHARGES = (
 
 @dataclass(frozen=True)
 class TripLimits:
+    """Fare and distance must lie above their minimum; duration and speed may lie on their limits."""
+
     min_fare: float = 0
     min_distance: float = 0
     min_seconds: float = 60

@@ -46,6 +46,7 @@ def borough_heatmaps(hourly: DataFrame) -> DataFrame:
 
 
 def of_known_zones(hourly: DataFrame, zones: DataFrame) -> DataFrame:
+    """The rows of the hourly mart whose zone is in the zone list."""
     return hourly.join(zones.selectExpr("location_id AS pickup_location_id"), "pickup_location_id", "left_semi")
 
 

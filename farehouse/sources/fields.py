@@ -4,6 +4,8 @@ from typing import NamedTuple
 
 
 class TripField(NamedTuple):
+    """One field of a trip file."""
+
     key: str
     name: str
     data_type: str

@@ -21,6 +21,7 @@ def read_zone_file(spark: SparkSession, path: str) -> DataFrame:
 
 
 def newest_edition(editions: DataFrame) -> DataFrame:
+    """The edition that was fetched last."""
     return editions.orderBy(F.desc("fetched_at")).limit(1)
 
 

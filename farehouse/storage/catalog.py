@@ -14,6 +14,7 @@ def _literal(text: str) -> str:
 
 
 def column_list(columns: Mapping[str, str]) -> str:
+    """Column names with their SQL types, as a schema in DDL."""
     return ", ".join(f"{_identifier(name)} {data_type}" for name, data_type in columns.items())
 
 

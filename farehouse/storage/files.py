@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """Hadoop's file system and path, with the session's credentials. PySpark has no public way to them."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(str(path))
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -19,6 +19,11 @@ def qualified(spark: SparkSession, path: str) -> str:
     return storage.makeQualified(location).toString()
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    storage, location = _locate(spark, path)
+    return storage.exists(location)
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     storage, location = _locate(spark, path)
     storage.mkdirs(location)

@@ -7,6 +7,7 @@ A job that stops before that file appears has changed nothing, and can simply be
 
 import json
 import uuid
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Collection, Sequence
 from dataclasses import asdict, dataclass, field, replace
@@ -49,13 +50,16 @@ class Version:
         return Counter(map(_partition_of, self.folders))
 
     def only(self, partitions: Collection[str]) -> "Version":
+        """This version with only the folders of ``partitions``."""
         return replace(self, folders=[folder for folder in self.folders if _partition_of(folder) in partitions])
 
     def added_since(self, earlier: "Version") -> "Version":
+        """This version with only the folders that ``earlier`` lacks."""
         known = set(earlier.folders)
         return replace(self, folders=[folder for folder in self.folders if folder not in known])
 
     def without(self, partitions: Collection[str]) -> "Version":
+        """This version without the folders of ``partitions``."""
         return replace(self, folders=[folder for folder in self.folders if _partition_of(folder) not in partitions])
 
 
@@ -96,11 +100,15 @@ class Table:
         return Version(**json.loads(files.read_text(self.spark, self._version_file(number))))
 
     def latest(self) -> Version:
-        names = files.list_names(self.spark, f"{self.path}/versions")
-        return self.version(int(names[-1].removesuffix(".json")) if names else 0)
+        """The newest version. It is found by bisection, since a stream leaves too many of them to list."""
+        beyond = 1
+        while self._has_version(beyond):
+            beyond *= 2
+        first_missing = bisect_left(range(beyond), True, beyond // 2 + 1, key=lambda n: not self._has_version(n))
+        return self.version(first_missing - 1)
 
     def exists(self) -> bool:
-        return self.latest().number > 0
+        return self._has_version(1)
 
     def read(self, version: Version | None = None) -> DataFrame:
         """The rows of a version, by default the latest. Later changes do not affect the result."""
@@ -138,6 +146,7 @@ class Table:
         return version
 
     def publish(self, version: Version) -> None:
+        """Point the table's name in the Spark catalog, if it has one, at ``version``."""
         if self.name:
             catalog.publish(self.spark, self.name, version.number, version.columns, self.path, self._paths(version))
 
@@ -163,8 +172,8 @@ class Table:
 
         Nothing here deletes them. Whoever does must make sure that no job is writing to the table.
         """
-        newest = self.latest().number
-        used = {f for number in range(newest, 0, -1)[:keep_versions] for f in self.version(number).folders}
+        kept = range(self.latest().number, 0, -1)[:keep_versions]
+        used = {folder for number in kept for folder in self.version(number).folders}
         unused = []
         for write in (f"data/{name}" for name in files.list_names(self.spark, f"{self.path}/data")):
             parts = {f"{write}/{name}" for name in files.list_names(self.spark, f"{self.path}/{write}")}
@@ -172,6 +181,9 @@ class Table:
                 unused += sorted(parts - used) if parts & used else [write]
         return [f"{self.path}/{folder}" for folder in unused]
 
+    def _has_version(self, number: int) -> bool:
+        return files.exists(self.spark, self._version_file(number))
+
     def _version_file(self, number: int) -> str:
         return f"{self.path}/versions/{number:010d}.json"
 

@@ -60,6 +60,7 @@ class Warehouse:
         return cls(spark, scratch_folder(spark), prefix=f"trial_{uuid.uuid4().hex[:12]}_")
 
     def exists(self) -> bool:
+        """Whether the folder holds any layer."""
         return any(name in LAYERS for name in files.list_names(self.spark, self.root))
 
     def create_layer(self, name: str | None = None) -> None:
@@ -98,6 +99,7 @@ class Warehouse:
         catalog.create_view(self.spark, self.sql_name(relation), query)
 
     def read(self, relation: Relation) -> DataFrame:
+        """The current rows of a table, or of a view that the catalog knows."""
         if relation.materialization == "view":
             return self.spark.table(self.sql_name(relation))
         return Table(self.spark, self._path(relation)).read()

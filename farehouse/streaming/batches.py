@@ -21,6 +21,7 @@ class MicroBatch:
     number: int
 
     def is_in(self, table: Table) -> bool:
+        """Whether an earlier attempt has applied this batch to the table."""
         return table.latest().progress.get(self.query_id, -1) >= self.number
 
     def recorded_in(self, table: Table) -> dict[str, int]:

@@ -3,7 +3,7 @@
 import json
 
 from farehouse.quality import data_tests
-from farehouse.quality.data_tests import accepted_values, not_null, relationships, unique
+from farehouse.quality.data_tests import accepted_range, accepted_values, not_null, relationships, unique
 
 TESTS = [
     *not_null("rides", "id"),
@@ -44,3 +44,8 @@ def test_failing_rows_are_kept_whole_once_per_test(spark):
     rows = data_tests.failing_rows(models(spark, [(1, "cash", 9), (2, "card", 1)]), TESTS).collect()
     assert sorted((row.test, row.value) for row in rows) == [("accepted_values", "cash"), ("relationships", "9")]
     assert all(json.loads(row.record) == {"id": 1, "kind": "cash", "zone": 9} for row in rows)
+
+
+def test_a_range_accepts_its_limits_and_nulls(spark):
+    rides = models(spark, [(number, "card", 1) for number in (0, 1, 5, 6, 6, None)])
+    assert data_tests.run_tests(rides, [accepted_range("rides", "id", 1, 5)]).first().failures == 3

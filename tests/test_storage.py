@@ -9,6 +9,7 @@ from farehouse.plans.drills import DrillStop, stop_before_commit
 from farehouse.session import side_by_side
 from farehouse.storage.merge import compact, merge, update
 from farehouse.storage.scratch import scratch_folder
+from farehouse.storage.table import Table
 from farehouse.storage.warehouse import Relation, Warehouse, layer_name
 
 ITEMS = Relation("marts", "items", partition_by="string(id div 10)")
@@ -55,6 +56,13 @@ def test_a_reader_keeps_its_version_while_the_name_moves_on(spark, items):
     assert dict(spark.table(items.name).collect()) == {2: "b"}
 
 
+def test_the_latest_of_any_number_of_versions_is_found(spark, tmp_path):
+    table = Table(spark, str(tmp_path))
+    for number in range(20):
+        assert (table.latest().number, table.exists()) == (number, number > 0)
+        table.commit(table.latest().next())
+
+
 def test_a_failed_write_changes_nothing(spark, items):
     items.replace(rows(spark, {1: "a"}))
     with pytest.raises(Exception, match="lost midway"):
