@@ -4,7 +4,7 @@ from itertools import count
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farehouse.city import Period
@@ -17,6 +17,8 @@ _ZONE = "pickup_location_id"
 
 # A pattern needs about this many trips before it counts as much as the broader one that it refines.
 _PRIOR_TRIPS = 8
+# An hour with more than this many times its usual trips was a one-off, such as an event or a repeated upload.
+_ONE_OFF_FACTOR = 3
 
 
 def _week_slot(hour: str, period: Period) -> str:
@@ -28,6 +30,13 @@ def _each_hour(zones: DataFrame, hours: int) -> DataFrame:
     return zones.selectExpr(f"location_id AS {_ZONE}", f"explode(sequence(0L, {hours - 1}L)) AS hour")
 
 
+def _without_one_offs() -> Column:
+    """A slot's trips over all ``weeks``, with its ``busiest`` week cut down to what the others make plausible."""
+    others = F.col("trip_count") - F.col("busiest")
+    plausible = _ONE_OFF_FACTOR * F.try_divide(others, F.col("weeks") - 1) + _PRIOR_TRIPS
+    return F.coalesce(others + F.least("busiest", plausible), F.lit(0))
+
+
 def weekly_rates(hourly: DataFrame, zones: DataFrame, history: Period) -> DataFrame:
     """The expected trips (``rate``) of every zone in each hour of the week (``slot``).
 
@@ -39,12 +48,13 @@ def weekly_rates(hourly: DataFrame, zones: DataFrame, history: Period) -> DataFr
     if history.hours < week:
         raise ValueError("a weekly pattern needs at least a week of history")
     slot = F.expr(f"{_week_slot('hour', history)} AS slot")
-    seen = numbered_hours(hourly, history).groupBy(_ZONE, slot).agg(*totals("trip_count"))
+    busiest = F.max("trip_count").alias("busiest")
+    seen = numbered_hours(hourly, history).groupBy(_ZONE, slot).agg(*totals("trip_count"), busiest)
     cells = (
         _each_hour(zones, week)
         .select(_ZONE, slot, F.expr(f"({history.hours - 1} - hour) div {week} + 1 AS weeks"))
         .join(seen, [_ZONE, "slot"], "left")
-        .fillna({"trip_count": 0})
+        .withColumn("trip_count", _without_one_offs())
         .withColumn("expected", F.sum("trip_count").over(Window.partitionBy(_ZONE)) * F.col("weeks") / history.hours)
     )
     for pattern in (["slot"], [_ZONE, F.expr("slot >= 5 * 24"), F.expr("slot % 24")], [_ZONE, "slot"]):

@@ -1,7 +1,7 @@
 -- The daily mart of `fact`.
 SELECT pickup_date, pickup_borough, pickup_zone, count() AS trip_count,
     count() FILTER (is_airport_trip) AS airport_trip_count, fsum(total_amount) AS gross_revenue,
-    fsum(COLUMNS('^(fare|tip)_amount')) AS "\1_revenue",
+    sum(COLUMNS('^(fare|tip)_amount')) AS "\1_revenue",
     avg(tip_pct_of_fare) AS avg_tip_pct_of_fare, avg(trip_distance) AS avg_trip_distance,
     avg(COLUMNS(['trip_duration_minutes', 'revenue_per_mile'])) AS "avg_\0"
 FROM fact

@@ -19,43 +19,51 @@ def _clipped(intervals: DataFrame, length: int) -> DataFrame:
     )
 
 
-def hourly_overlap(intervals: DataFrame, keys: Sequence[str], length: int) -> DataFrame:
-    """Per group and ``hour`` number: the ``active`` intervals, their ``overlap`` and ``weighted_overlap``.
+def _hour_marks(intervals: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per group and hour, sums over the intervals whose first or last hour it is.
 
-    An interval, with its ``weight``, only marks its first and last hour, however long it is. The
-    hours between are filled in from running sums, after the marks have been aggregated.
+    An interval that spans several hours makes a ``step`` of 1 in its first and of -1 in its last.
     """
-    marks = (
-        _clipped(intervals, length)
-        .selectExpr(
-            *keys,
-            "double(weight) AS weight",
-            f"stack(2, 1, start, start div {HOUR}, -1, end, (end - 1) div {HOUR}) AS (step, time, hour)",
-        )
-        .withColumn("rest_of_hour", F.expr(f"double(step * ((hour + 1) * {HOUR} - time))"))
+    first_mark = f"first_hour, least(end, (first_hour + 1) * {HOUR}) - start, int(first_hour < last_hour)"
+    last_mark = f"nullif(last_hour, first_hour), end - last_hour * {HOUR}, -1"
+    return (
+        intervals.withColumns({"first_hour": F.expr(f"start div {HOUR}"), "last_hour": F.expr(f"(end - 1) div {HOUR}")})
+        .selectExpr(*keys, "double(weight) AS weight", f"stack(2, {first_mark}, {last_mark}) AS (hour, overlap, step)")
+        .where("hour IS NOT NULL")
         .groupBy(*keys, "hour")
         .agg(
-            F.expr("count_if(step = 1) AS started"),
+            F.expr("count(*) AS active"),
+            F.expr("sum(double(overlap)) AS overlap"),
+            F.expr("sum(overlap * weight) AS weighted_overlap"),
             F.expr("sum(step) AS change"),
             F.expr("sum(step * weight) AS weight_change"),
-            F.expr("sum(rest_of_hour) AS partial"),
-            F.expr("sum(rest_of_hour * weight) AS weighted_partial"),
+            F.expr("count_if(step = 1) AS opened"),
+            F.expr("sum(if(step = 1, weight, 0)) AS opened_weight"),
         )
     )
+
+
+def hourly_overlap(intervals: DataFrame, keys: Sequence[str], length: int) -> DataFrame:
+    """Per group and ``hour`` number: the ``active`` intervals, their ``overlap`` and ``weighted_overlap``.
+
+    An interval, with its ``weight``, only marks its first and last hour, however long it is. The
+    hours between are filled in from running sums, after the marks have been aggregated.
+    """
     in_order = Window.partitionBy(*keys).orderBy("hour")
-    carried = marks.withColumns(
+    carried = _hour_marks(_clipped(intervals, length), keys).withColumns(
         {
             "open": F.sum("change").over(in_order),
             "open_weight": F.sum("weight_change").over(in_order),
             "next_mark": F.lead("hour").over(in_order),
         }
     )
+    # In a marked hour, the open intervals that began before it cover it whole; in the hours after it, all do.
     return carried.selectExpr("*", "explode(sequence(hour, if(open > 0, next_mark - 1, hour))) AS filled").selectExpr(
         *keys,
         "filled AS hour",
-        "if(filled = hour, open - change + started, open) AS active",
-        f"if(filled = hour, (open - change) * {HOUR}D + partial, open * {HOUR}D) AS overlap",
-        f"if(filled = hour, (open_weight - weight_change) * {HOUR}D + weighted_partial, open_weight * {HOUR}D)"
+        "if(filled = hour, open - opened + active, open) AS active",
+        f"if(filled = hour, (open - opened) * {HOUR}D + overlap, open * {HOUR}D) AS overlap",
+        f"if(filled = hour, (open_weight - opened_weight) * {HOUR}D + weighted_overlap, open_weight * {HOUR}D)"
         " AS weighted_overlap",
     )
 

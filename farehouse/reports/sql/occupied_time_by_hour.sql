@@ -11,7 +11,7 @@ measured AS (
     FROM pieces
 )
 SELECT hour_start, pickup_borough, count() AS active_trips, sum(micros) / 1e6 AS occupied_seconds,
-    sum(micros * greatest(coalesce(passenger_count, 0), 0)) / 1e6 AS passenger_seconds,
+    sum(micros::HUGEINT * greatest(coalesce(passenger_count, 0), 0)) / 1e6 AS passenger_seconds,
     occupied_seconds / 3600 AS avg_trips_in_progress
 FROM measured
 GROUP BY hour_start, pickup_borough

@@ -81,6 +81,17 @@ def test_the_forecast_does_not_look_ahead(spark, samples):
     assert_same_rows(with_future, without)
 
 
+def test_a_one_off_spike_is_not_forecast_to_return(spark):
+    hourly = spark.range(28 * 24).selectExpr(
+        "TIMESTAMP_NTZ '2024-01-01' + INTERVAL '1' HOUR * id AS pickup_hour",
+        "1L AS pickup_location_id",
+        "if(id = 30, 1000000, 100) AS trip_count",
+    )
+    history, ahead = Period(date(2024, 1, 1), date(2024, 1, 29)), Period(date(2024, 1, 29), date(2024, 2, 5))
+    forecast = demand.forecast(hourly, dimension(spark), history, ahead).where("pickup_location_id = 1")
+    assert forecast.where("forecast_trips BETWEEN 95 AND 160").count() == 7 * 24
+
+
 def test_every_zone_is_nearest_to_its_own_cluster(spark, data_dir, fact, zone_ids):
     found = learning.zone_demand_clusters(spark, data_dir).toPandas().set_index("pickup_location_id").sort_index()
     counts = pd.crosstab(fact.pickup_location_id, fact.pickup_hour_of_day)

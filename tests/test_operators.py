@@ -151,6 +151,11 @@ def test_hourly_overlap(frame, dice, spans):
     assert {row[:2]: row[2:] for row in found.collect()} == {key: tuple(sums) for key, sums in expected.items()}
 
 
+def test_a_tiny_overlap_with_a_huge_weight_loses_no_digits(frame):
+    rows = frame([("a", 7, 8, 10**10 + 1)], "key string, start long, end long, weight long")
+    assert intervals.hourly_overlap(rows, ["key"], DAY).collect() == [("a", 0, 1, 1, 10**10 + 1)]
+
+
 def test_daily_peaks(frame, spans):
     def open_at(time):
         return sum(start <= time < end for start, end in spans)
