@@ -5,7 +5,6 @@ from pyspark.sql import DataFrame, SparkSession
 from farehouse.models import relations, staging
 from farehouse.models.access import Models
 from farehouse.models.fact import latest_trips
-from farehouse.models.zones import flag_airports
 from farehouse.plans.build import merge_fact
 from farehouse.plans.trials import warehouse_with_fact
 from farehouse.sources.tables import read_table
@@ -20,13 +19,14 @@ def staging_trips(spark: SparkSession, data_dir: str, strict: bool = False) -> D
     """
     staged = staging.clean(staging.type_records(read_table(spark, data_dir, "raw_trips"), strict))
     staged.createOrReplaceTempView(relations.STAGED_TRIPS.name)
-    return spark.table(relations.STAGED_TRIPS.name)
+    return staged
 
 
 def zone_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The zones with their airport flag, built on the session's view ``stg_taxi_zones``."""
-    Models(spark, data_dir).staged_zones.createOrReplaceTempView(relations.STAGED_ZONES.name)
-    return Warehouse.in_scratch(spark).store(relations.ZONES, flag_airports(spark.table(relations.STAGED_ZONES.name)))
+    """The zones with their airport flag. Without it, they are offered as the session's view ``stg_taxi_zones``."""
+    models = Models(spark, data_dir)
+    models.staged_zones.createOrReplaceTempView(relations.STAGED_ZONES.name)
+    return Warehouse.in_scratch(spark).store(relations.ZONES, models.zones)
 
 
 def trip_fact(spark: SparkSession, data_dir: str) -> DataFrame:
