@@ -16,6 +16,12 @@ _TEXT_FORM = {"double": _PLAIN_DECIMAL, "bigint": _PLAIN_DECIMAL, "timestamp_ntz
 # A cast to bigint cuts a fraction off, while a cast to a decimal rounds it.
 _READ_AS = {"double": "double", "bigint": "decimal(19,0)", "timestamp_ntz": "timestamp_ntz"}
 
+# A JSON string after its opening quote. Matching one that is cut off as well keeps the search linear.
+_STRING_TOKEN = r'(?s)"((?:[^"\\]++|\\.)*+"?)'
+_STRING_MARK = "s"
+# The kinds of JSON value other than numbers and null, by the first letter of their marked text.
+_KINDS = {_STRING_MARK: "string", "t": "boolean", "f": "boolean", "[": "array", "{": "object"}
+
 _STRICT_JSON = (
     "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'broken')"
 )
@@ -26,21 +32,36 @@ def evaluated_once(expression: str, name: str) -> str:
     return f"explode(array({expression})) AS {name}"
 
 
-def parsed_object(data_type: str, name: str) -> str:
-    """A column ``name`` with the JSON text ``src`` as a struct or map; null unless it is one well-formed object.
+def parsed_object(data_type: str, name: str, text: str = "src") -> str:
+    """A column ``name`` with the JSON ``text`` as a struct or map; null unless it is one well-formed object.
 
     ``from_json`` stops at the first closing brace and keeps what it read before an error. Parsing
     the text inside an envelope shows both: the envelope is left open or marked as broken.
     """
-    envelope = """concat('{"record":', src, ',"closed":true}')"""
+    envelope = f"""concat('{{"record":', {text}, ',"closed":true}}')"""
     parsed = f"from_json({envelope}, 'record {data_type}, closed boolean, broken string', {_STRICT_JSON})"
     return evaluated_once(f"get(filter(array({parsed}), e -> e.closed AND e.broken IS NULL), 0).record", name)
 
 
-def value_kind(variant: str) -> str:
-    """The JSON kind of a variant: null, string, boolean, array, object or number."""
-    kinds = "'VOID', 'null', 'STRING', 'string', 'BOOLEAN', 'boolean', 'ARRAY', 'array', 'OBJECT', 'object'"
-    return f"ifnull(map({kinds})[substring_index(schema_of_variant({variant}), '<', 1)], 'number')"
+def marked_entries(name: str) -> str:
+    """A column ``name`` that maps the top-level keys of ``src``, repeats included, to their values as text.
+
+    As text, "12" and 12 look alike, and a variant, which tells them apart, refuses repeated keys. So
+    every string, key or value, is given a mark before it is parsed. :func:`unmarked` takes that off.
+    """
+    marked = f"""regexp_replace(src, r'{_STRING_TOKEN}', '"{_STRING_MARK}$1')"""
+    return parsed_object("map<string, string>", name, marked)
+
+
+def unmarked(marked: str) -> str:
+    """The text of a key or value of :func:`marked_entries`; null if it is no JSON string."""
+    return f"if(startswith({marked}, '{_STRING_MARK}'), substr({marked}, 2), NULL)"
+
+
+def value_kind(marked: str) -> str:
+    """The JSON kind of a value of :func:`marked_entries`: null, string, boolean, array, object or number."""
+    kinds = " ".join(f"WHEN startswith({marked}, '{letter}') THEN '{kind}'" for letter, kind in _KINDS.items())
+    return f"CASE WHEN {marked} IS NULL THEN 'null' {kinds} ELSE 'number' END"
 
 
 class VariantRecords:
@@ -98,7 +119,9 @@ class JsonRecords:
         texts = ", ".join(map(self.text, self._numeric_keys))
         paths = ", ".join(f"'$.{key}'" for key in self._numeric_keys)
         # Only a JSON number may have an exponent. That is rare enough to parse the record again for it.
-        is_number = "schema_of_variant(try_variant_get(try_parse_json(src), path)) != 'STRING'"
+        # A record with a repeated key makes no variant; there, a string is known by its quotes.
+        by_type = "schema_of_variant(try_variant_get(try_parse_json(src), path)) != 'STRING'"
+        is_number = f"""ifnull({by_type}, NOT contains(src, concat('"', text, '"')))"""
         is_numeral = f"text RLIKE r'{_PLAIN_DECIMAL}' OR (text RLIKE r'{_WITH_EXPONENT}' AND {is_number})"
         numerals = f"zip_with(array({texts}), array({paths}), (text, path) -> if({is_numeral}, text, NULL))"
         return evaluated_once(numerals, "numerals")

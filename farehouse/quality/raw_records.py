@@ -5,7 +5,14 @@ import string
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farehouse.functions.records import JsonRecords, evaluated_once, is_unconvertible, parsed_object, value_kind
+from farehouse.functions.records import (
+    JsonRecords,
+    evaluated_once,
+    is_unconvertible,
+    marked_entries,
+    unmarked,
+    value_kind,
+)
 from farehouse.models.staging import IS_VALID, TRIP_ID, type_records
 from farehouse.sources.fields import FILE_KEYS, LINEAGE, TRIP_FIELDS, TRIP_KEY
 from farehouse.storage.scratch import materialize
@@ -13,8 +20,8 @@ from farehouse.storage.scratch import materialize
 _EXPECTED = {"timestamp_ntz": "timestamp", "double": "number", "bigint": "number"}
 
 
-def _error(condition: str, field: str, expected: str, text: str) -> str:
-    return f"if({condition}, struct('{field}' AS field, '{expected}' AS expected, {text} AS text), NULL)"
+def _error(condition: str, field: str, expected: str) -> str:
+    return f"if({condition}, struct('{field}' AS field, '{expected}' AS expected), NULL)"
 
 
 def untypable_records(raw: DataFrame) -> DataFrame:
@@ -23,11 +30,11 @@ def untypable_records(raw: DataFrame) -> DataFrame:
     ``errors`` lists each fault's ``field``, what was ``expected`` and, for a JSON string, the ``bad_text``.
     """
     records = JsonRecords(FILE_KEYS)
-    faults = [_error(records.is_broken, "$", "object", "string(NULL)")]
+    faults = [_error(records.is_broken, "$", "object")]
     for key, _, data_type in TRIP_FIELDS:
         if expected := _EXPECTED.get(data_type):
             failed = is_unconvertible(records, key, "double" if expected == "number" else data_type)
-            faults.append(_error(failed, key, expected, records.text(key)))
+            faults.append(_error(failed, key, expected))
     for helper in records.helper_columns:
         raw = raw.selectExpr("*", helper)
     failing = (
@@ -36,9 +43,9 @@ def untypable_records(raw: DataFrame) -> DataFrame:
         .distinct()
     )
     # Only the few failing records are parsed again, to tell their strings from lists, objects and booleans.
-    last_value = "element_at(filter(map_entries(entries), entry -> entry.key = fault.field), -1).value"
-    bad_text = f"if({value_kind(last_value)} = 'string', fault.text, NULL) AS bad_text"
-    return failing.selectExpr("*", parsed_object("map<string, variant>", "entries")).selectExpr(
+    of_field = f"filter(map_entries(entries), entry -> {unmarked('entry.key')} = fault.field)"
+    bad_text = unmarked(f"try_element_at({of_field}, -1).value") + " AS bad_text"
+    return failing.selectExpr("*", marked_entries("entries")).selectExpr(
         *LINEAGE, "src", f"transform(faults, fault -> struct(fault.field, fault.expected, {bad_text})) AS errors"
     )
 
@@ -49,14 +56,14 @@ def key_drift(raw: DataFrame) -> DataFrame:
     ``status`` is 'expected' for a file key, 'case_variant' for one that staging misses only by its
     letter case, and otherwise 'unknown'. A key that an object repeats counts by its last value.
     """
-    objects = raw.selectExpr("source_file", parsed_object("map<string, variant>", "record")).where("record IS NOT NULL")
+    objects = raw.selectExpr("source_file", marked_entries("record")).where("record IS NOT NULL")
     # Records of one file have few shapes, so they are counted by shape before their keys are taken apart.
     kinds = F.expr(f"transform(map_values(record), value -> {value_kind('value')}) AS kinds")
     shapes = materialize(objects.groupBy("source_file", F.map_keys("record").alias("keys"), kinds).count())
     found = (
-        shapes.select("*", F.posexplode("keys").alias("position", "field"))
-        .where("position + array_position(reverse(keys), field) = size(keys)")
-        .groupBy("source_file", "field", F.expr("kinds[position] AS value_kind"))
+        shapes.select("*", F.posexplode("keys").alias("position", "key"))
+        .where("position + array_position(reverse(keys), key) = size(keys)")
+        .groupBy("source_file", F.expr(f"{unmarked('key')} AS field"), F.expr("kinds[position] AS value_kind"))
         .agg(F.sum("count").alias("row_count"))
     )
     folded = F.translate("field", string.ascii_uppercase, string.ascii_lowercase)

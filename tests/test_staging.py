@@ -53,6 +53,12 @@ def test_keys_are_case_sensitive_and_top_level(raw):
     assert typed(raw(*records), "airport_fee") == [1, None, None, None, None, None]
 
 
+def test_a_repeated_key_does_not_hide_a_number_with_an_exponent(spark):
+    records = [f'{{"extra": 1, "extra": 2, "fare_amount": {value}}}' for value in ("2.5e10", '"2.5E10"')]
+    rows = frame(spark, "raw_trips", [raw_row(row, src) for row, src in enumerate(records)])
+    assert typed(rows, "fare_amount") == [2.5e10, None]
+
+
 def test_json_that_is_cut_off_or_runs_on_gives_no_fields(spark):
     records = [as_json()[:-1], as_json() + " x", as_json() * 2, as_json().replace('"', "'")]
     rows = frame(spark, "raw_trips", [raw_row(row, src) for row, src in enumerate(records)])
