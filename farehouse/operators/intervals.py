@@ -6,7 +6,7 @@ measured from the first midnight of a period that is ``length`` long.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farehouse.functions.clock import DAY, HOUR, MINUTE, SECOND
@@ -111,19 +111,23 @@ def wait_for_next(events: DataFrame, keys: Sequence[str], longest: int) -> DataF
 
     ``events`` has non-null ``keys``, a ``time`` and the flag ``awaited``. Returns one row per group
     and time with waiting events: their ``count``, and the ``wait`` for the first strictly later
-    awaited event, null if it is above ``longest``. Time is cut into spans at least that long, so
-    the match lies in the same span or is the first of the next, and no group is sorted whole.
+    awaited event, null if it is above ``longest``. Events are sorted only within their minute. Those
+    that find no match there take the first of a later minute, from a list with one row per minute.
     """
-    # An awaited event also reports to the span before its own, which keeps only the first of these.
-    instants = (
-        events.withColumn("back", F.expr("explode(if(awaited, array(0, 1), array(0)))"))
-        .withColumn("span", floor_div("time", max(longest, MINUTE)) - F.col("back"))
-        .groupBy(*keys, "span", F.expr("if(back = 0, time, NULL)"))
-        .agg(F.expr("min(time) AS time"), F.expr("count_if(NOT awaited) AS count"), F.expr("any(awaited) AS awaited"))
-    )
-    later = Window.partitionBy("span", *keys).orderBy(F.desc("time")).rowsBetween(Window.unboundedPreceding, -1)
+
+    def first_later(partition: Sequence[str], order: str) -> Column:
+        later = Window.partitionBy(*partition).orderBy(F.desc(order)).rowsBetween(Window.unboundedPreceding, -1)
+        return F.min("awaited_at").over(later)
+
+    minute, first_awaited = ["minute", *keys], F.expr("min(time) FILTER (WHERE awaited) AS awaited_at")
+    events = events.withColumn("minute", floor_div("time", MINUTE))
+    minutes = events.groupBy(minute).agg(first_awaited).select(*minute, first_later(keys, "minute").alias("afterwards"))
     return (
-        instants.withColumn("wait", F.min(F.expr("if(awaited, time, NULL)")).over(later) - F.col("time"))
+        events.groupBy(*minute, "time")
+        .agg(F.expr("count_if(NOT awaited) AS count"), first_awaited)
+        .withColumn("in_minute", first_later(minute, "time"))
         .where("count > 0")
+        .join(minutes, minute)
+        .withColumn("wait", F.expr("coalesce(in_minute, afterwards) - time"))
         .selectExpr(*keys, "time", "count", f"if(wait <= {longest}L, wait, NULL) AS wait")
     )

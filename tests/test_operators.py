@@ -168,8 +168,9 @@ def test_daily_peaks(frame, spans):
     assert sorted(map(tuple, found)) == expected
 
 
-def test_wait_for_next(frame, dice):
-    events = [(dice.randint(1, 2), dice.randint(-100, 200) * 10 * MINUTE, dice.random() < 0.2) for _ in range(500)]
+@pytest.mark.parametrize("step", [10 * MINUTE, MINUTE // 20], ids=["sparse", "within minutes"])
+def test_wait_for_next(frame, dice, step):
+    events = [(dice.randint(1, 2), dice.randint(-100, 200) * step, dice.random() < 0.2) for _ in range(500)]
     expected = []
     for (key, time), count in Counter((key, time) for key, time, awaited in events if not awaited).items():
         waits = [then - time for other, then, awaited in events if awaited and other == key and 0 < then - time <= HOUR]
