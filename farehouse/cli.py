@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from farehouse.city import AIRPORTS, BOROUGHS
 from farehouse.models import relations
 from farehouse.plans import build, load, monthly, refresh
-from farehouse.quality.data_tests import DataTestsFailed
+from farehouse.quality.data_tests import DataTestsFailed, offending_values
 from farehouse.quality.suite import standard_tests
 from farehouse.registry import QUERIES
 from farehouse.reports.summary import top_boroughs
@@ -33,6 +33,13 @@ _ARGUMENTS = {
     "--run-id": {"help": "resume the run of this id at its first unfinished stage"},
     "--strict": {"action": "store_true", "help": "fail on a value that does not convert, instead of reading null"},
     "--incremental": {"action": "store_true", "help": "read only the raw records added since the last build"},
+    "--full-refresh": {"action": "store_true", "help": "replace the fact, dropping trips that the raw table has lost"},
+    "--store-failures": {"action": "store_true", "help": "store the failing rows, and show their offending values"},
+    "--max-invalid": {
+        "type": float,
+        "metavar": "PERCENT",
+        "help": "check the files first, and hold back those that lack a column or have more invalid rows",
+    },
     "--airports": {"nargs": "+", "default": AIRPORTS, "metavar": "ZONE", "help": "the zone names of the airports"},
     "--boroughs": {"nargs": "+", "default": BOROUGHS, "metavar": "NAME", "help": "the boroughs that the tests accept"},
     "--prefix": {"default": "", "help": "put before the layers' names in the Spark catalog"},
@@ -55,9 +62,16 @@ def _deliver(rows: DataFrame, output: str | None = None) -> None:
 
 def _run(options: argparse.Namespace) -> None:
     """Load, build and test the warehouse, and show the run summary."""
-    warehouse, tests = _warehouse(options), standard_tests(options.boroughs)
+    warehouse = _warehouse(options)
     summary = monthly.run_monthly_job(
-        warehouse, options.landing, options.zones, options.run_id, options.airports, tests, options.strict
+        warehouse,
+        options.landing,
+        options.zones,
+        run_id=options.run_id,
+        airports=options.airports,
+        tests=standard_tests(options.boroughs),
+        strict=options.strict,
+        max_invalid_percent=options.max_invalid,
     )
     _deliver(summary.orderBy("metric"))
     _deliver(top_boroughs(warehouse.read(relations.FACT)))
@@ -68,7 +82,7 @@ def _load(options: argparse.Namespace) -> None:
     warehouse = _warehouse(options)
     load.set_up(warehouse)
     load.load_zones(warehouse, options.zones)
-    _deliver(load.reload_raw(warehouse, options.landing).where("status != 'loaded'"))
+    _deliver(load.reload_raw(warehouse, options.landing, options.max_invalid).where("status != 'loaded'"))
 
 
 def _ingest(options: argparse.Namespace) -> None:
@@ -82,15 +96,17 @@ def _ingest(options: argparse.Namespace) -> None:
 def _build(options: argparse.Namespace) -> None:
     """Build all models from what is loaded, and show their sizes."""
     warehouse = _warehouse(options)
-    build.build_models(warehouse, options.airports, options.strict, options.incremental)
+    build.build_models(warehouse, options.airports, options.strict, options.incremental, options.full_refresh)
     _deliver(build.describe_models(warehouse))
 
 
 def _test(options: argparse.Namespace) -> None:
     """Run the data tests, and release the run summary if they pass."""
-    warehouse = _warehouse(options)
+    warehouse, tests = _warehouse(options), standard_tests(options.boroughs)
     build.define_views(warehouse, options.strict)
-    _deliver(monthly.check_models(warehouse, standard_tests(options.boroughs)).orderBy("passed", "model", "test"))
+    _deliver(monthly.check_models(warehouse, tests).orderBy("passed", "model", "test"))
+    if options.store_failures:
+        _deliver(offending_values(monthly.store_failures(warehouse, tests)).orderBy("row_count", ascending=False))
     _deliver(monthly.release_summary(warehouse).orderBy("metric"))
 
 
@@ -148,12 +164,12 @@ def _parser() -> argparse.ArgumentParser:
         for argument in arguments:
             command.add_argument(argument, **_ARGUMENTS[argument])
 
-    stored = ("warehouse", "--prefix")
-    add("run", _run, *stored, "--landing", "--zones", "--run-id", "--strict", "--airports", "--boroughs")
-    add("load", _load, *stored, "--landing", "--zones")
+    stored, inputs = ("warehouse", "--prefix"), ("--landing", "--zones", "--max-invalid")
+    add("run", _run, *stored, *inputs, "--run-id", "--strict", "--airports", "--boroughs")
+    add("load", _load, *stored, *inputs)
     add("ingest", _ingest, *stored, "--landing")
-    add("build", _build, *stored, "--incremental", "--strict", "--airports")
-    add("test", _test, *stored, "--strict", "--boroughs")
+    add("build", _build, *stored, "--incremental", "--full-refresh", "--strict", "--airports")
+    add("test", _test, *stored, "--store-failures", "--strict", "--boroughs")
     add("dashboard", _dashboard, *stored)
     add("restate", _restate, *stored, "--zones", "--strict", "--airports")
     add("compact", _compact, *stored)

@@ -1,4 +1,7 @@
-"""Fit the models on the trips in a ``folder``, a warehouse or a data folder, and apply them to unseen trips."""
+"""Fit the models on the trips in a ``folder``, a warehouse or a data folder, and apply them to unseen trips.
+
+A fitted model is stored in scratch space, or for good in the new folder ``model_path``.
+"""
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -19,8 +22,8 @@ def _earlier_and_later(trips: DataFrame) -> tuple[DataFrame, DataFrame]:
     return stored.where(is_earlier), stored.where(~is_earlier).withColumn("trip_id", F.expr(TRIP_ID))
 
 
-def _stored(spark: SparkSession, model: PipelineModel) -> PipelineModel:
-    path = f"{scratch_folder(spark)}/model"
+def _stored(spark: SparkSession, model: PipelineModel, path: str | None) -> PipelineModel:
+    path = path or f"{scratch_folder(spark)}/model"
     model.save(path)
     return PipelineModel.load(path)
 
@@ -35,19 +38,19 @@ def duration_outlier_limits(spark: SparkSession, folder: str) -> DataFrame:
     return durations.normal_ranges(models_in(spark, folder).trips)
 
 
-def trip_duration_model(spark: SparkSession, folder: str) -> DataFrame:
+def trip_duration_model(spark: SparkSession, folder: str, model_path: str | None = None) -> DataFrame:
     """Learn how long trips take, store the model, and predict the later trips with the stored one."""
     trips = models_in(spark, folder).trips.where(durations.ORDINARY_DURATION)
     earlier, later = _earlier_and_later(trips.select(*_KNOWN_AT_PICKUP, "trip_duration_minutes"))
-    scored = durations.predict_durations(_stored(spark, durations.fit_duration_model(earlier)), later)
+    scored = durations.predict_durations(_stored(spark, durations.fit_duration_model(earlier), model_path), later)
     return scored.selectExpr("trip_id", "trip_duration_minutes AS actual_minutes", "predicted_minutes")
 
 
-def generous_tip_model(spark: SparkSession, folder: str) -> DataFrame:
+def generous_tip_model(spark: SparkSession, folder: str, model_path: str | None = None) -> DataFrame:
     """Learn which card trips tip a fifth of the fare, store the model, and score the later trips with it."""
     trips = generosity.rated_card_trips(models_in(spark, folder).trips)
     earlier, later = _earlier_and_later(trips.select(*_KNOWN_AT_PICKUP, "vendor_id", "fare_amount", "is_generous"))
-    scored = generosity.predict_generosity(_stored(spark, generosity.fit_tip_model(earlier)), later)
+    scored = generosity.predict_generosity(_stored(spark, generosity.fit_tip_model(earlier), model_path), later)
     return scored.select("trip_id", "is_generous", "probability")
 
 

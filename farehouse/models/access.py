@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from farehouse.models import marts, relations, staging
 from farehouse.models.fact import ZONE_COLUMNS, fact_rows, latest_trips, with_measures
-from farehouse.models.zones import flag_airports, stage_zones
+from farehouse.models.zones import flag_airports, one_per_id, stage_zones
 from farehouse.sources.tables import read_table
 from farehouse.storage.scratch import materialize
 from farehouse.storage.warehouse import Warehouse
@@ -101,7 +101,7 @@ class StoredModels(Models):
 
     @cached_property
     def zones(self) -> DataFrame:
-        return self._read(relations.ZONES)
+        return one_per_id(self._read(relations.ZONES))
 
     @cached_property
     def trips(self) -> DataFrame:
@@ -119,6 +119,9 @@ class StoredModels(Models):
     def hourly_mart(self) -> DataFrame:
         return self._read(relations.HOURLY_DEMAND)
 
+    def by_name(self) -> dict[str, DataFrame]:
+        return {**super().by_name(), relations.ZONES.name: self._read(relations.ZONES)}
+
     def sharing_fact(self, *columns: str) -> "Models":
         return self
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farehouse.city import AIRPORTS
+from farehouse.operators.versions import latest_version
 
 _STAGED_COLUMNS = ("bigint(locationid) AS location_id", "borough", "zone", "service_zone")
 
@@ -23,3 +24,8 @@ def staged_zones_query(zone_list_name: str) -> str:
 def flag_airports(staged_zones: DataFrame, airports: Sequence[str] = AIRPORTS) -> DataFrame:
     """Add ``is_airport``: the zone's name is exactly one of ``airports``. It is never null."""
     return staged_zones.withColumn("is_airport", F.coalesce(F.col("zone").isin(list(airports)), F.lit(False)))
+
+
+def one_per_id(zones: DataFrame) -> DataFrame:
+    """The dimension as it can be joined. A repeated id fails its data test, but must not double trips."""
+    return latest_version(zones, ["location_id"], ["borough", "zone", "service_zone"])

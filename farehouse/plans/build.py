@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from farehouse.city import AIRPORTS
 from farehouse.models import relations, staging
 from farehouse.models.fact import FACT_COLUMNS, ZONE_COLUMNS, fact_rows, latest_trips, with_zones
-from farehouse.models.zones import flag_airports, staged_zones_query
+from farehouse.models.zones import flag_airports, one_per_id, staged_zones_query
 from farehouse.operators.frames import union_all
-from farehouse.operators.versions import latest_version
+from farehouse.plans.load import SINGLE_LOAD
 from farehouse.plans.refresh import refresh_marts
 from farehouse.storage.merge import merge, update
 from farehouse.storage.table import Version
@@ -31,8 +31,7 @@ def build_zones(warehouse: Warehouse, airports: Sequence[str] = AIRPORTS) -> Dat
 
 
 def _zones_by_id(warehouse: Warehouse) -> DataFrame:
-    """The dimension with one row per id. A repeated id fails its data test, but must not double trips."""
-    return latest_version(warehouse.read(relations.ZONES), ["location_id"], ["borough", "zone", "service_zone"])
+    return one_per_id(warehouse.read(relations.ZONES))
 
 
 def merge_fact(
@@ -55,11 +54,23 @@ def _having_read(warehouse: Warehouse, raw: Version) -> dict[str, int]:
     return {**warehouse.table(relations.FACT).latest().progress, relations.RAW_TRIPS.name: raw.number}
 
 
+def current_trips(staged: DataFrame, raw: Version) -> DataFrame:
+    """The latest version of each trip staged from ``raw``. A full reload leaves only one, which saves a shuffle."""
+    return staged.drop("trip_id") if raw.notes.get(SINGLE_LOAD) else latest_trips(staged)
+
+
 def build_fact(warehouse: Warehouse) -> Version:
     """Merge all staged trips into the fact. Trips that have left the raw table stay in it."""
-    progress = _having_read(warehouse, warehouse.table(relations.RAW_TRIPS).latest())
-    trips = latest_trips(warehouse.read(relations.STAGED_TRIPS))
-    return merge_fact(warehouse, trips, _zones_by_id(warehouse), progress=progress)
+    raw = warehouse.table(relations.RAW_TRIPS).latest()
+    trips = current_trips(warehouse.read(relations.STAGED_TRIPS), raw)
+    return merge_fact(warehouse, trips, _zones_by_id(warehouse), progress=_having_read(warehouse, raw))
+
+
+def rebuild_fact(warehouse: Warehouse) -> Version:
+    """Replace the fact with the staged trips. Unlike a merge, this drops the trips that have left the raw table."""
+    raw = warehouse.table(relations.RAW_TRIPS).latest()
+    rows = fact_rows(current_trips(warehouse.read(relations.STAGED_TRIPS), raw), _zones_by_id(warehouse))
+    return warehouse.table(relations.FACT).replace(rows, progress=_having_read(warehouse, raw))
 
 
 def extend_fact(warehouse: Warehouse, strict: bool = False) -> Version:
@@ -70,22 +81,31 @@ def extend_fact(warehouse: Warehouse, strict: bool = False) -> Version:
     raw = warehouse.table(relations.RAW_TRIPS)
     current = raw.latest()
     seen = raw.version(warehouse.table(relations.FACT).latest().progress.get(relations.RAW_TRIPS.name, 0))
-    trips = latest_trips(staging.clean(staging.type_records(raw.read(current.added_since(seen)), strict)))
+    trips = current_trips(staging.clean(staging.type_records(raw.read(current.added_since(seen)), strict)), current)
     progress = _having_read(warehouse, current)
     return merge_fact(warehouse, trips, _zones_by_id(warehouse), newer_by=["loaded_at"], progress=progress)
 
 
 def build_models(
-    warehouse: Warehouse, airports: Sequence[str] = AIRPORTS, strict: bool = False, incremental: bool = False
+    warehouse: Warehouse,
+    airports: Sequence[str] = AIRPORTS,
+    strict: bool = False,
+    incremental: bool = False,
+    full_refresh: bool = False,
 ) -> None:
     """Build all six models, each after those that it reads, without loading any file.
 
     An ``incremental`` build reads only new raw records, and aggregates only the dates that they touch.
+    A ``full_refresh`` replaces the fact instead of merging into it.
     """
+    if incremental and full_refresh:
+        raise ValueError("a build is either incremental or a full refresh")
     define_views(warehouse, strict)
     build_zones(warehouse, airports)
     if incremental:
         extend_fact(warehouse, strict)
+    elif full_refresh:
+        rebuild_fact(warehouse)
     else:
         build_fact(warehouse)
     refresh_marts(warehouse, full=not incremental)

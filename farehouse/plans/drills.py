@@ -43,7 +43,7 @@ def warehouse_run_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     or done twice.
     """
     landing, zones = trials.landing_folder(spark, data_dir), read_table(spark, data_dir, "zone_lookup")
-    trial = Warehouse.in_scratch(spark)
+    trial = Warehouse.in_scratch(spark, in_catalog=True)
     for stop in (stop_after("load_raw"), stop_after("merge_fact"), stop_after("daily_mart"), None):
         with suppress(DrillStop, DataTestsFailed):
             run_monthly_job(Warehouse(spark, trial.root, trial.prefix), landing, zones, "drill", after_stage=stop)

@@ -5,11 +5,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from farehouse.models import relations
+from farehouse.quality.deliveries import check_trip_files
 from farehouse.sources.landing import list_landing
 from farehouse.sources.trip_files import RAW_SCHEMA, inspect_files, read_records
 from farehouse.sources.zone_files import read_zone_file
 from farehouse.storage.warehouse import LAYERS, Warehouse
 
+# The note on a version of the raw table that one full reload made, and that so has no trip twice.
+SINGLE_LOAD = "single_load"
+
 
 def set_up(warehouse: Warehouse) -> None:
     """Create the layers and the raw table where missing, and add the columns that an old raw table lacks.
@@ -25,20 +29,32 @@ def set_up(warehouse: Warehouse) -> None:
         raw.commit(stored.next(columns={**stored.columns, **missing}))
 
 
-def reload_raw(warehouse: Warehouse, landing: str) -> DataFrame:
+def _checked(warehouse: Warehouse, files: DataFrame, max_invalid_percent: float | None) -> DataFrame:
+    """Add whether each file has ``passed`` the checks before a load. Without a limit none are run, and all pass."""
+    if max_invalid_percent is None:
+        return files.withColumn("passed", F.lit(True))
+    checks = warehouse.store(relations.FILE_CHECKS, check_trip_files(files, max_invalid_percent))
+    return files.join(checks.select("file_name", "passed"), "file_name")
+
+
+def reload_raw(warehouse: Warehouse, landing: str, max_invalid_percent: float | None = None) -> DataFrame:
     """Replace the raw table with the rows of all files in the landing folder, going on past bad ones.
 
-    Returns the stored load report, in which every file is 'loaded', 'empty' or 'unreadable'.
+    Returns the stored load report, in which every file is 'loaded', 'empty' or 'unreadable'. Given
+    ``max_invalid_percent``, a file with more invalid rows than that or a missing column is 'held_back'.
     """
-    files = inspect_files(list_landing(warehouse.spark, landing))
-    warehouse.store(relations.RAW_TRIPS, read_records(files.withColumn("loaded_at", F.localtimestamp())))
-    report = files.selectExpr(
-        "file_name",
-        "size_bytes",
-        "CASE WHEN error IS NOT NULL THEN 'unreadable' WHEN row_count = 0 THEN 'empty' ELSE 'loaded' END AS status",
-        "ifnull(row_count, 0) AS rows_loaded",
-        "error",
+    status = (
+        F.when(F.isnotnull("error"), "unreadable")
+        .when(F.col("row_count") == 0, "empty")
+        .when(F.col("passed"), "loaded")
+        .otherwise("held_back")
     )
+    inspected = inspect_files(list_landing(warehouse.spark, landing))
+    files = _checked(warehouse, inspected, max_invalid_percent).withColumn("status", status)
+    records = read_records(files.where("passed").withColumn("loaded_at", F.localtimestamp()))
+    warehouse.table(relations.RAW_TRIPS).replace(records, notes={SINGLE_LOAD: True})
+    rows_loaded = "if(status = 'loaded', row_count, 0) AS rows_loaded"
+    report = files.selectExpr("file_name", "size_bytes", "status", rows_loaded, "error")
     return warehouse.store(relations.LOAD_REPORT, report)
 
 

@@ -12,7 +12,7 @@ from farehouse.models import relations
 from farehouse.models.marts import DAILY_MART, HOURLY_MART
 from farehouse.plans import build, load
 from farehouse.plans.refresh import refresh_mart
-from farehouse.quality.data_tests import DataTest, require_passed, run_tests
+from farehouse.quality.data_tests import DataTest, failing_rows, require_passed, run_tests
 from farehouse.quality.suite import DATA_TESTS
 from farehouse.reports.summary import run_summary
 from farehouse.storage import files
@@ -21,10 +21,18 @@ from farehouse.storage.warehouse import Warehouse
 log = logging.getLogger(__name__)
 
 
+def _stored_models(warehouse: Warehouse) -> dict[str, DataFrame]:
+    return {model.name: warehouse.read(model) for model in relations.MODELS}
+
+
 def check_models(warehouse: Warehouse, tests: Sequence[DataTest] = DATA_TESTS) -> DataFrame:
     """Run all data tests on the stored models, and return the stored report."""
-    models = {model.name: warehouse.read(model) for model in relations.MODELS}
-    return warehouse.store(relations.TEST_REPORT, run_tests(models, tests))
+    return warehouse.store(relations.TEST_REPORT, run_tests(_stored_models(warehouse), tests))
+
+
+def store_failures(warehouse: Warehouse, tests: Sequence[DataTest] = DATA_TESTS) -> DataFrame:
+    """Store and return the rows of the models that fail a data test, so that they can be traced."""
+    return warehouse.store(relations.TEST_FAILURES, failing_rows(_stored_models(warehouse), tests))
 
 
 def release_summary(warehouse: Warehouse) -> DataFrame:
@@ -42,6 +50,7 @@ def run_monthly_job(
     airports: Sequence[str] = AIRPORTS,
     tests: Sequence[DataTest] = DATA_TESTS,
     strict: bool = False,
+    max_invalid_percent: float | None = None,
     after_stage: Callable[[str], None] | None = None,
 ) -> DataFrame:
     """Load, build and test the warehouse, and return the run summary.
@@ -50,6 +59,7 @@ def run_monthly_job(
     resumes at the first unfinished stage; without an id the run starts from the top. Every stage
     takes effect at once and can be repeated, so the job may stop anywhere. ``after_stage`` is told
     each stage that finishes. Failed data tests raise ``DataTestsFailed`` and leave the models stored.
+    With ``max_invalid_percent``, files are checked first, as in :func:`load.reload_raw`.
     """
     journal = f"{warehouse.root}/_runs/run-{quote(run_id or uuid.uuid4().hex, safe='')}"
     finished = files.list_names(warehouse.spark, journal)
@@ -66,7 +76,7 @@ def run_monthly_job(
 
     warehouse.register()
     load.set_up(warehouse)
-    stage("load_raw", load.reload_raw, landing)
+    stage("load_raw", load.reload_raw, landing, max_invalid_percent)
     stage("load_zones", load.load_zones, zones)
     build.define_views(warehouse, strict)
     stage("build_zones", build.build_zones, airports)

@@ -21,6 +21,7 @@ from farehouse.sources.fields import LINEAGE
 from farehouse.sources.landing import stage_deliveries
 from farehouse.sources.tables import read_table
 from farehouse.sources.zone_files import edition_lines, newest_edition
+from farehouse.storage.merge import compact
 from farehouse.storage.scratch import scratch_folder
 from farehouse.storage.table import no_rows
 from farehouse.storage.warehouse import Warehouse
@@ -38,7 +39,7 @@ def warehouse_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     landing, zone_file = trials.landing_folder(spark, data_dir), trials.newest_zone_file(spark, data_dir)
     try:
-        summary = run_monthly_job(Warehouse.in_scratch(spark), landing, zone_file)
+        summary = run_monthly_job(Warehouse.in_scratch(spark, in_catalog=True), landing, zone_file)
     except DataTestsFailed:
         return spark.sql("SELECT 'data_tests' AS metric, 'failed' AS value")
     return spark.sql("SELECT 'data_tests' AS metric, 'passed' AS value").unionByName(summary)
@@ -69,7 +70,7 @@ def warehouse_monthly_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Returns one row per run. The fact only grows, even when a file comes back shorter or unreadable.
     """
-    landing, warehouse = scratch_folder(spark), Warehouse.in_scratch(spark)
+    landing, warehouse = scratch_folder(spark), Warehouse.in_scratch(spark, in_catalog=True)
     load.set_up(warehouse)
     load.load_zones(warehouse, read_table(spark, data_dir, "zone_lookup"))
     build.define_views(warehouse)
@@ -88,7 +89,7 @@ def warehouse_setup_upgrade(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Setup runs twice, as it does on every schedule. Returns the stored rows by file, none of them lost.
     """
-    warehouse = Warehouse.in_scratch(spark)
+    warehouse = Warehouse.in_scratch(spark, in_catalog=True)
     warehouse.store(relations.RAW_TRIPS, read_table(spark, data_dir, "raw_trips_legacy"))
     load.set_up(warehouse)
     load.set_up(warehouse)
@@ -191,6 +192,14 @@ def trip_fact_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read(relations.FACT)
 
 
+def trip_fact_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored fact after the small files that a merge leaves have been gathered, which changes no trip."""
+    warehouse = trials.warehouse_with_fact(spark, data_dir)
+    trials.merge_next_batch(warehouse, data_dir)
+    compact(warehouse.table(relations.FACT))
+    return warehouse.read(relations.FACT)
+
+
 def trip_fact_schema_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored fact after a merge under a changed model, which drops ``mta_tax`` and adds ``access_fee``.
 

@@ -36,7 +36,7 @@ def warehouse_with_fact(spark: SparkSession, data_dir: str) -> Warehouse:
 
 def warehouse_with_models(spark: SparkSession, data_dir: str) -> Warehouse:
     """A warehouse that holds the raw records, the zone list and the six models built from them."""
-    warehouse = Warehouse.in_scratch(spark)
+    warehouse = Warehouse.in_scratch(spark, in_catalog=True)
     warehouse.store(relations.RAW_TRIPS, read_table(spark, data_dir, "raw_trips"))
     load.load_zones(warehouse, read_table(spark, data_dir, "zone_lookup"))
     build.build_models(warehouse)

@@ -5,6 +5,7 @@ Tasks write and read the files themselves, so the folder must be on storage that
 
 import posixpath
 import uuid
+from collections import Counter
 from collections.abc import Iterator, Sequence
 from urllib.parse import quote, unquote
 
@@ -70,7 +71,7 @@ def stage_deliveries(deliveries: DataFrame, landing: str, months: Sequence[str]
     """Put each name's last delivery into the landing folder, where it takes that name's place.
 
     ``months`` (yyyy-MM) selects files by the month in their name; the default is all files.
-    Returns the staged files, described as by :func:`list_landing`, with ``delivered_at``.
+    Returns the staged files, described as by :func:`list_landing`.
     """
     if months is not None:
         deliveries = deliveries.where(F.regexp_extract("file_name", FILE_MONTH_PATTERN, 0).isin(list(months)))
@@ -84,24 +85,31 @@ def archive_deliveries(deliveries: DataFrame, archive: str) -> DataFrame:
 
 
 def list_landing(spark: SparkSession, landing: str) -> DataFrame:
-    """One row per visible file: ``file_name``, ``size_bytes``, and its ``path`` within ``folder``.
+    """One row per visible file: ``file_name``, ``delivered_at``, ``size_bytes``, and its ``path`` within ``folder``.
 
-    Spark's own file sources leave out files without bytes, which a load report has to name.
+    Spark's own file sources leave out files without bytes, which a load report has to name. Two files
+    whose names differ only by percent-encoding are refused, because their trips would share keys.
     """
     folder = files.qualified(spark, landing)
     storage, root = open_folder(folder)
     entries = storage.get_file_info(fs.FileSelector(root))
     visible = [entry for entry in entries if entry.is_file and not entry.base_name.startswith((".", "_"))]
+    names = [unquote(entry.base_name) for entry in visible]
+    if ambiguous := [name for name, spellings in Counter(names).items() if spellings > 1]:
+        raise ValueError(f"{landing} holds more than one file for each of {ambiguous}")
     listing = {
-        "file_name": pa.array([unquote(entry.base_name) for entry in visible], pa.string()),
+        "file_name": pa.array(names, pa.string()),
+        "delivered_at": pa.array([entry.mtime for entry in visible], pa.timestamp("us", "UTC")),
         "size_bytes": pa.array([entry.size for entry in visible], pa.int64()),
         "path": pa.array([entry.base_name for entry in visible], pa.string()),
     }
-    return spark.createDataFrame(pa.table(listing)).withColumn("folder", F.lit(folder))
+    return spark.createDataFrame(pa.table(listing)).withColumns(
+        {"delivered_at": F.col("delivered_at").cast("timestamp_ntz"), "folder": F.lit(folder)}
+    )
 
 
 def watch_landing(spark: SparkSession, landing: str) -> DataFrame:
-    """A stream of the files that appear in the landing folder, described as by :func:`stage_deliveries`.
+    """A stream of the files that appear in the landing folder, described as by :func:`list_landing`.
 
     Spark reports each name once and passes over files without bytes; a full reload catches both up.
     """

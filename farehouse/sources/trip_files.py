@@ -65,6 +65,9 @@ def _inspect_slice(piece: dict, stream: pa.NativeFile) -> dict:
     except MemoryError:
         raise
     except (pa.ArrowException, OSError, UnicodeDecodeError) as error:
+        # Damaged bytes come without an error number from the operating system.
+        if getattr(error, "errno", None):
+            raise
         return {"error": f"{type(error).__name__}: {error}"}
     return {"row_count": rows, "layout": layout.serialize().to_pybytes(), "columns": layout.names}
 
@@ -79,7 +82,7 @@ def inspect_files(files: DataFrame, slice_bytes: int = SLICE_BYTES) -> DataFrame
     """Read every staged file in full, and add what was found to its row.
 
     A sound file gets its ``row_count``, ``layout`` and sorted ``columns``; any other only an ``error``.
-    A file that cannot even be opened fails the job instead: that is a fault of the storage.
+    If the storage fails to open or read a file, the task fails instead, and Spark tries it again.
     """
     pieces = _sliced(files, "size_bytes", slice_bytes, files.sparkSession.sparkContext.defaultParallelism)
     sound = F.min("error").isNull()

@@ -43,11 +43,12 @@ class Relation:
 class Warehouse:
     """The tables under ``root``, named ``<prefix><layer>.<name>`` in SQL.
 
-    Warehouses that share a catalog need different prefixes. ``buckets`` is the number of hash
-    buckets for new tables that use them; by default it grows with the cluster.
+    Warehouses that share a catalog need different prefixes. With None as its prefix, a warehouse stays
+    out of the catalog and can have no views. ``buckets`` is the number of hash buckets for new tables
+    that use them; by default it grows with the cluster.
     """
 
-    def __init__(self, spark: SparkSession, root: str, prefix: str = "", buckets: int | None = None) -> None:
+    def __init__(self, spark: SparkSession, root: str, prefix: str | None = "", buckets: int | None = None) -> None:
         self.spark = spark
         self.root = files.qualified(spark, root)
         self.prefix = prefix
@@ -55,9 +56,16 @@ class Warehouse:
         self._created_layers: set[str] = set()
 
     @classmethod
-    def in_scratch(cls, spark: SparkSession) -> "Warehouse":
-        """An empty warehouse for a trial run, which lasts until the application ends."""
-        return cls(spark, scratch_folder(spark), prefix=f"trial_{uuid.uuid4().hex[:12]}_")
+    def in_scratch(cls, spark: SparkSession, in_catalog: bool = False) -> "Warehouse":
+        """An empty warehouse for a trial run, which lasts until the application ends.
+
+        Names in a shared metastore would outlast it, so it is only ``in_catalog`` if a job needs them.
+        """
+        return cls(spark, scratch_folder(spark), f"trial_{uuid.uuid4().hex[:12]}_" if in_catalog else None)
+
+    @property
+    def in_catalog(self) -> bool:
+        return self.prefix is not None
 
     def exists(self) -> bool:
         """Whether the folder holds any layer."""
@@ -66,19 +74,24 @@ class Warehouse:
     def create_layer(self, name: str | None = None) -> None:
         """Create a layer's folder and database if they are missing."""
         layer = layer_name(name)
-        if layer not in self._created_layers:
+        if layer in self._created_layers:
+            return
+        files.make_folder(self.spark, f"{self.root}/{layer}")
+        if self.in_catalog:
             catalog.create_database(self.spark, self.prefix + layer, f"{self.root}/{layer}")
-            self._created_layers.add(layer)
+        self._created_layers.add(layer)
 
     def sql_name(self, relation: Relation) -> str:
+        if not self.in_catalog:
+            raise ValueError(f"{relation.name} has no name in SQL, as its warehouse is not in the catalog")
         return f"{self.prefix}{layer_name(relation.layer)}.{relation.name}"
 
     def table(self, relation: Relation) -> Table:
         """The table of a relation, for writing to it."""
         self.create_layer(relation.layer)
         partition_by = relation.partition_by and relation.partition_by.replace("$buckets", str(self.buckets))
-        path, name = self._path(relation), self.sql_name(relation)
-        return Table(self.spark, path, name, partition_by, relation.sort_by, relation.salt_by)
+        name = self.sql_name(relation) if self.in_catalog else None
+        return Table(self.spark, self._path(relation), name, partition_by, relation.sort_by, relation.salt_by)
 
     def stored_tables(self) -> list[Table]:
         """All tables that have been written so far, whichever job wrote them."""

@@ -44,4 +44,4 @@ def data_dir(samples: Path, tmp_path_factory: pytest.TempPathFactory) -> str:
 
 @pytest.fixture
 def warehouse(spark: SparkSession) -> Warehouse:
-    return Warehouse.in_scratch(spark)
+    return Warehouse.in_scratch(spark, in_catalog=True)

@@ -6,8 +6,9 @@ import pyarrow.parquet as pq
 import pytest
 
 from farehouse.cli import main
-from farehouse.models import relations
-from farehouse.plans import load
+from farehouse.models import relations, staging
+from farehouse.models.access import models_in
+from farehouse.plans import build, load
 from farehouse.plans.drills import DrillStop, stop_after
 from farehouse.plans.monthly import run_monthly_job
 from farehouse.quality.data_tests import DataTestsFailed
@@ -60,6 +61,8 @@ def test_a_repeated_zone_id_fails_the_gate_but_doubles_no_trip(warehouse, landin
     assert failure.value.tests == ("unique(dim_zones.location_id)", "unique(stg_taxi_zones.location_id)")
     assert (warehouse.read(relations.FACT).count(), warehouse.read(relations.TEST_REPORT).count()) == (2, 26)
     assert not warehouse.table(relations.RUN_SUMMARY).exists()
+    stored = models_in(warehouse.spark, warehouse.root)
+    assert (stored.zones.count(), stored.by_name()[relations.ZONES.name].count()) == (5, 6)
 
 
 def test_setup_adds_the_row_number_once_and_rewrites_nothing(spark, warehouse):
@@ -97,6 +100,38 @@ def test_the_steps_run_one_by_one_and_a_failed_test_sets_the_exit_status(command
     assert "accepted_values(dim_zones.borough)" in command("test", "--boroughs", "Aldmere", status=1)
 
 
+def test_a_checked_load_holds_back_a_bad_file(warehouse, landing):
+    (landing / "sound.parquet").write_bytes(parquet_bytes([record()]))
+    report = load.reload_raw(warehouse, str(landing), max_invalid_percent=5)
+    assert sorted(report.select("status", "rows_loaded").collect()) == [("held_back", 0), ("loaded", 1)]
+    assert warehouse.read(relations.RAW_TRIPS).select("source_file").collect() == [("sound.parquet",)]
+    assert warehouse.read(relations.FILE_CHECKS).where("NOT passed").first().invalid_rows == 1
+
+
+def test_versions_are_only_compared_once_a_reloaded_table_has_been_appended_to(warehouse, landing, capsys):
+    def trips():
+        return build.current_trips(staging.clean(staging.type_records(raw.read())), raw.latest())
+
+    raw = warehouse.table(relations.RAW_TRIPS)
+    load.reload_raw(warehouse, str(landing))
+    trips().explain()
+    assert "Exchange" not in capsys.readouterr().out
+    assert trips().count() == 2
+    raw.append(raw.read())
+    assert trips().count() == 2
+
+
+def test_a_full_refresh_drops_a_bad_trip_that_a_merge_would_keep(warehouse, command, landing, zone_file):
+    reissued = landing / "trips_2024-01.parquet"
+    for rows in ([record(), record(PULocationID=777)], [record()]):
+        reissued.write_bytes(parquet_bytes(rows))
+        command("load", "--landing", landing, "--zones", zone_file, "--max-invalid", 5)
+        build.build_models(warehouse)
+    assert "777" in command("test", "--store-failures", status=1)
+    command("build", "--full-refresh")
+    assert [warehouse.read(relation).count() for relation in relations.FACT_AND_MARTS] == [1, 1, 1]
+
+
 def test_ingest_appends_only_new_files(warehouse, command, landing):
     command("ingest", "--landing", landing)
     (landing / "late+1 %C3%A9.parquet").write_bytes(parquet_bytes([record(tpep_pickup_datetime=datetime(2024, 1, 1))]))

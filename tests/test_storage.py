@@ -91,6 +91,14 @@ def test_another_catalog_can_name_the_stored_tables(spark, warehouse, items):
     assert dict(spark.table(reopened.sql_name(ITEMS)).collect()) == {1: "a"}
 
 
+def test_a_trial_warehouse_leaves_nothing_in_the_catalog(spark):
+    before, trial = spark.sql("SHOW DATABASES").collect(), Warehouse.in_scratch(spark)
+    assert dict(trial.store(ITEMS, rows(spark, {1: "a"})).collect()) == {1: "a"}
+    assert spark.sql("SHOW DATABASES").collect() == before
+    with pytest.raises(ValueError, match="not in the catalog"):
+        trial.create_view(Relation("marts", "one", "view"), "SELECT 1 AS id")
+
+
 def test_a_merge_updates_inserts_and_deletes_nothing(spark, items, either_join):
     merge(items, rows(spark, {1: "a", 2: "b", 11: "c", 21: "d"}), ["id"])
     batch = rows(spark, {2: "B", 11: "C", 22: "E", 31: "F"})

@@ -88,6 +88,13 @@ def test_only_the_chosen_months_are_staged(spark, tmp_path):
     assert deliver(spark, tmp_path, contents, months=["2024-02"]) == {"trips_2024-02.parquet": 2}
 
 
+def test_two_files_that_stand_for_one_name_are_refused(spark, tmp_path):
+    for name in ("a b", "a%20b"):
+        (tmp_path / name).write_bytes(b"x")
+    with pytest.raises(ValueError, match="a b"):
+        list_landing(spark, str(tmp_path))
+
+
 def test_no_file_name_leaves_the_landing_folder_or_hides_in_it(spark, tmp_path):
     names = ["../outside", "/etc/made-up", ".hidden", "_SUCCESS", "a b+c%20[é]*", ".."]
     assert set(deliver(spark, tmp_path / "landing", dict.fromkeys(names, b"x"), datetime(2024, 1, 1))) == set(names)
