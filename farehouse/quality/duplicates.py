@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farehouse.functions import clock
-from farehouse.functions.numbers import floor_div
+from farehouse.functions.numbers import cents, floor_div
 from farehouse.models.staging import IS_REJECTED, TRIP_ID
 from farehouse.operators.components import proximity_groups
-from farehouse.operators.frames import join_null_safe
+from farehouse.operators.frames import join_null_safe, union_all
 from farehouse.operators.running import running_total
 from farehouse.operators.versions import latest_version
 from farehouse.sources.fields import TRIP_KEY
@@ -28,12 +28,8 @@ def _possibly_repeated(trips: DataFrame) -> DataFrame:
     return materialize(rides.join(shared, "ride_hash", "left_semi").drop("ride_hash"))
 
 
-def repeats(trips: DataFrame) -> DataFrame:
-    """The trips that repeat a ride, each with the ride's original: its trip of the least file and row number.
-
-    Originals come from an aggregate that is joined back, so a ride sent any number of times is
-    never gathered in one task.
-    """
+def _with_originals(trips: DataFrame) -> DataFrame:
+    """Originals come from an aggregate that is joined back, so no ride is gathered in one task, however often sent."""
     rides = _possibly_repeated(trips)
     originals = (
         rides.groupBy(*_RIDE)
@@ -45,13 +41,14 @@ def repeats(trips: DataFrame) -> DataFrame:
     return (
         join_null_safe(rides, originals, _RIDE)
         .where(F.struct(*TRIP_KEY) != F.col("original"))
-        .selectExpr(
-            f"{TRIP_ID} AS trip_id",
-            "original_trip_id",
-            "source_file = original.source_file AS same_file",
-            "ride_trips",
-            "total_amount",
-        )
+        .selectExpr("*", f"{TRIP_ID} AS trip_id", "date(pickup_at) AS pickup_date")
+    )
+
+
+def repeats(trips: DataFrame) -> DataFrame:
+    """The trips that repeat a ride, each with the ride's original: its trip of the least file and row number."""
+    return _with_originals(trips).selectExpr(
+        "trip_id", "original_trip_id", "source_file = original.source_file AS same_file", "ride_trips", "total_amount"
     )
 
 
@@ -94,3 +91,27 @@ def reversals(rows: DataFrame) -> DataFrame:
         "reversal_source_file",
         "reversal_row_number",
     )
+
+
+def net_revenue(trips: DataFrame, rows: DataFrame) -> DataFrame:
+    """Per pickup date, the trips and cents that are ``gross``, ``reversed``, ``repeated`` and ``net`` of these two.
+
+    ``rows`` are the uncleaned rows behind ``trips``. A trip that is both counts once, as reversed.
+    """
+    charge = ("trip_id", "pickup_date", "total_amount")
+    suspects = [reversals(rows).selectExpr(*charge, "true AS is_reversed"), _with_originals(trips).select(*charge)]
+    kind = F.expr("if(any(is_reversed), 'reversed', 'repeated') AS kind")
+    deductions = union_all(suspects).groupBy(*charge).agg(kind)
+    entries = union_all([trips.selectExpr("pickup_date", "total_amount", "'gross' AS kind"), deductions])
+    figures = (
+        F.expr(f"sum(if(kind = '{name}', {amount}, 0)) AS {name}_{unit}")
+        for name in ("gross", "reversed", "repeated")
+        for unit, amount in (("trips", "1"), ("cents", "cents"))
+    )
+    return (
+        entries.withColumn("cents", cents("total_amount"))
+        .groupBy("pickup_date")
+        .agg(*figures)
+        .withColumn("net_trips", F.expr("gross_trips - reversed_trips - repeated_trips"))
+        .withColumn("net_cents", F.expr("gross_cents - reversed_cents - repeated_cents"))
+    )

@@ -12,7 +12,7 @@ from farehouse.models.access import Models, models_in
 from farehouse.models.fact import FACT_COLUMNS, latest_trips, with_measures
 from farehouse.quality import data_tests, deliveries, duplicates, raw_records, reloads, trip_checks
 from farehouse.quality.profile import column_profile, value_drift
-from farehouse.quality.reconciliation import reconcile_layers
+from farehouse.quality.reconciliation import reconcile_layers, row_coverage
 from farehouse.quality.suite import DATA_TESTS
 from farehouse.sources.fields import LINEAGE
 from farehouse.sources.landing import archive_deliveries
@@ -69,6 +69,11 @@ def fare_total_mismatches(spark: SparkSession, folder: str) -> DataFrame:
     return trip_checks.total_mismatches(models_in(spark, folder).trips)
 
 
+def vendor_scorecard(spark: SparkSession, folder: str) -> DataFrame:
+    """Each meter provider's faulty trips by month and kind, which tells whom to ask for better data."""
+    return trip_checks.vendor_faults(models_in(spark, folder).fact)
+
+
 def out_of_month_trips(spark: SparkSession, folder: str) -> DataFrame:
     """Late and misdated trips: those outside the month of their file, per file and pickup month."""
     return trip_checks.out_of_month(models_in(spark, folder).trips)
@@ -79,6 +84,11 @@ def layer_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     return reconcile_layers(models_in(spark, folder).typed_rows)
 
 
+def load_completeness(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each load brought its whole file, or left gaps in the row numbers or stopped short of an earlier load."""
+    return row_coverage(models_in(spark, folder).raw)
+
+
 def trip_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """A profile of the numeric fields of every file and load, uncleaned, for spotting drift and setting limits."""
     return column_profile(read_table(spark, data_dir, "trip_records"))
@@ -142,3 +152,9 @@ def near_duplicate_rides(spark: SparkSession, folder: str) -> DataFrame:
 def reversed_trips(spark: SparkSession, folder: str) -> DataFrame:
     """Trips that still count as revenue, each with the negative row that took its charge back."""
     return duplicates.reversals(models_in(spark, folder).typed_rows)
+
+
+def net_revenue_by_date(spark: SparkSession, folder: str) -> DataFrame:
+    """What each date really earned: its gross revenue, less reversed charges and rides that were counted again."""
+    models = models_in(spark, folder)
+    return duplicates.net_revenue(models.trips, models.typed_rows)

@@ -1,12 +1,12 @@
 """Reconciliations: do the layers agree on how many trips and how much revenue there are?"""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from farehouse.functions.numbers import cents, exact_sum
 from farehouse.models.staging import IS_VALID
 from farehouse.operators.frames import union_all
-from farehouse.sources.fields import TRIP_KEY
+from farehouse.sources.fields import LOAD, TRIP_KEY
 
 _TABLES = ("fact", "daily", "hourly")
 
@@ -34,6 +34,35 @@ def reconcile_layers(rows: DataFrame) -> DataFrame:
     return rows.groupBy("source_file").agg(F.count_distinct("loaded_at").alias("loads")).join(by_file, "source_file")
 
 
+def row_coverage(rows: DataFrame) -> DataFrame:
+    """Per file and load, whether its row numbers run from 1 without gaps and as far as in any earlier load.
+
+    ``missing_rows`` lie below the load's last row number, and ``cut_rows`` beyond it. Numbers are
+    counted as bits, 64 to a word, so rows that lie together in a file shrink before the shuffle.
+    """
+    words = (
+        rows.withColumn("number", F.expr("if(source_row_number > 0, source_row_number, NULL)"))
+        .groupBy(*LOAD, F.expr("number div 64"))
+        .agg(
+            F.expr("count(*) AS rows"),
+            F.expr("bit_or(shiftleft(1L, int(number % 64))) AS seen"),
+            F.expr("max(number) AS last"),
+        )
+    )
+    so_far = Window.partitionBy("source_file").orderBy(F.asc_nulls_last("loaded_at"))
+    return (
+        words.groupBy(*LOAD)
+        .agg(
+            F.expr("sum(rows) AS row_count"),
+            F.expr("ifnull(sum(bit_count(seen)), 0) AS distinct_rows"),
+            F.expr("ifnull(max(last), 0) AS last_row_number"),
+        )
+        .withColumn("missing_rows", F.expr("last_row_number - distinct_rows"))
+        .withColumn("cut_rows", F.max("last_row_number").over(so_far) - F.col("last_row_number"))
+        .withColumn("is_complete", F.expr("missing_rows = 0 AND cut_rows = 0"))
+    )
+
+
 def figures_by_date(fact: DataFrame, daily: DataFrame, hourly: DataFrame) -> DataFrame:
     """Per pickup date, each table's own ``_rows``, ``_trips`` and decimal ``_revenue``; 0 where it lacks the date."""
     single_trips = fact.selectExpr("pickup_date", "1L AS trip_count", "total_amount AS gross_revenue")

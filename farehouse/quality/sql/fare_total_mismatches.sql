@@ -1,16 +1,5 @@
 -- The gaps in cents between totals and their charges, per vendor and payment type.
-WITH gaps AS (
-    SELECT vendor_id, payment_type,
-        list_sum([
-            if(isfinite(amount), round(100 * amount), 0)
-            FOR amount IN [
-                total_amount, -fare_amount, -extra_amount, -mta_tax, -tip_amount, -tolls_amount,
-                -improvement_surcharge, -congestion_surcharge, -airport_fee
-            ]
-        ])::BIGINT AS gap
-    FROM ($trip_fact)
-)
 SELECT vendor_id, payment_type, count() AS trip_count, count() FILTER (gap > 0) AS over_trips,
     count() FILTER (gap < 0) AS under_trips, sum(gap)::BIGINT AS net_gap_cents, max(abs(gap)) AS max_gap_cents
-FROM gaps
+FROM ($total_gaps)
 GROUP BY ALL

@@ -53,11 +53,12 @@ def rejected_rows(rows: DataFrame) -> DataFrame:
     )
 
 
-def abnormal_trips(trips: DataFrame, limits: TripLimits = TripLimits()) -> DataFrame:
-    """One row per trip and failed check, with the ``observed`` value. A null or NaN input passes."""
-    fare, tip, distance, seconds = map(F.col, ("fare_amount", "tip_amount", "trip_distance", "seconds"))
+def _observations(limits: TripLimits) -> dict[str, Column]:
+    """For each check, the value by which a trip fails it; null if it passes."""
+    fare, tip, distance = map(F.col, ("fare_amount", "tip_amount", "trip_distance"))
+    seconds = clock.elapsed_micros("pickup_at", "dropoff_at") / clock.SECOND
     speed = distance * 3600 / seconds
-    checks = {
+    return {
         "fare_not_positive": F.when(fare <= limits.min_fare, fare),
         "tip_above_fare": F.when((tip > fare) & ~F.isnan(tip), tip),
         "zero_distance": F.when(distance <= limits.min_distance, distance),
@@ -66,9 +67,17 @@ def abnormal_trips(trips: DataFrame, limits: TripLimits = TripLimits()) -> DataF
         # The margin keeps a speed right on the limit from being rounded over it.
         "too_fast": F.when((seconds >= limits.min_seconds) & (speed > limits.max_mph * (1 + 1e-14)), speed),
     }
+
+
+def _gap_cents() -> Column:
+    return cents("total_amount") - sum(F.coalesce(cents(charge), F.lit(0)) for charge in CHARGES)
+
+
+def abnormal_trips(trips: DataFrame, limits: TripLimits = TripLimits()) -> DataFrame:
+    """One row per trip and failed check, with the ``observed`` value. A null or NaN input passes."""
+    checks = _observations(limits)
     return (
-        trips.withColumn("seconds", clock.elapsed_micros("pickup_at", "dropoff_at") / clock.SECOND)
-        .withColumns(checks)
+        trips.withColumns(checks)
         .where(F.coalesce(*checks).isNotNull())
         .unpivot(["trip_id", "source_file"], list(checks), "check_name", "observed")
         .where("observed IS NOT NULL")
@@ -78,9 +87,8 @@ def abnormal_trips(trips: DataFrame, limits: TripLimits = TripLimits()) -> DataF
 
 def total_mismatches(trips: DataFrame) -> DataFrame:
     """Per vendor and payment type, how often and how far totals differ from their charges, in cents."""
-    gap = cents("total_amount") - sum(F.coalesce(cents(charge), F.lit(0)) for charge in CHARGES)
     return (
-        trips.withColumn("gap", gap)
+        trips.withColumn("gap", _gap_cents())
         .groupBy("vendor_id", "payment_type")
         .agg(
             *measures("trip_count"),
@@ -92,6 +100,25 @@ def total_mismatches(trips: DataFrame) -> DataFrame:
     )
 
 
+def vendor_faults(fact: DataFrame, limits: TripLimits = TripLimits()) -> DataFrame:
+    """Per vendor and pickup month, the trips with each kind of fault, and the ``sound_share`` that has none."""
+    faults = {
+        "abnormal_trips": F.coalesce(*_observations(limits).values()).isNotNull(),
+        "mismatched_trips": _gap_cents() != 0,
+        "unplaced_trips": F.expr("pickup_zone IS NULL OR dropoff_zone IS NULL"),
+        "riderless_trips": F.expr("(passenger_count > 0) IS NOT TRUE"),
+    }
+    return (
+        fact.withColumns(faults)
+        .groupBy("vendor_id", F.trunc("pickup_date", "month").alias("pickup_month"))
+        .agg(
+            *measures("trip_count"),
+            *(F.count_if(name).alias(name) for name in faults),
+            (F.count_if(~F.greatest(*faults)) / F.count("*")).alias("sound_share"),
+        )
+    )
+
+
 def out_of_month(trips: DataFrame) -> DataFrame:
     """Per file and pickup month, the trips that lie outside the month in the file's name."""
     return (

@@ -49,6 +49,11 @@ def zone_monthly_ranking(spark: SparkSession, folder: str) -> DataFrame:
     return revenue.monthly_zone_ranking(models_in(spark, folder).daily_mart)
 
 
+def revenue_change_causes(spark: SparkSession, folder: str) -> DataFrame:
+    """Why each borough's revenue moved since the month before: by prices, by volume or by the mix of its zones."""
+    return revenue.change_causes(models_in(spark, folder).daily_mart)
+
+
 def revenue_rollup(spark: SparkSession, folder: str) -> DataFrame:
     """Trips and revenue to drill down into: overall, per month, per borough and per zone."""
     return revenue.rollup(models_in(spark, folder).daily_mart)

@@ -78,6 +78,30 @@ def monthly_zone_ranking(daily: DataFrame) -> DataFrame:
     )
 
 
+def change_causes(daily: DataFrame) -> DataFrame:
+    """Each borough's change of revenue from the calendar month before, as three effects that add up to it.
+
+    ``volume_effect`` is more or fewer trips at the old mean total, and ``price_effect`` other totals per
+    trip within the same zones. ``mix_effect`` is the rest: trips that shift between cheap and dear zones.
+    A borough needs trips in both months.
+    """
+    this_month = "pickup_month, trip_count, gross_revenue, NULL, NULL"
+    next_month = "add_months(pickup_month, 1), NULL, NULL, trip_count, gross_revenue"
+    figures = ("trip_count", "gross_revenue", "previous_trips", "previous_revenue")
+    repriced = "gross_revenue - trip_count * previous_revenue / previous_trips"
+    return (
+        _with_month(daily)
+        .selectExpr(*PICKUP_NAMES, f"stack(2, {this_month}, {next_month}) AS (pickup_month, {', '.join(figures)})")
+        .groupBy("pickup_month", *PICKUP_NAMES)
+        .agg(*totals(*figures))
+        .groupBy("pickup_month", "pickup_borough")
+        .agg(*totals(*figures), F.expr(f"ifnull(sum({repriced}), 0) AS price_effect"))
+        .where("trip_count > 0 AND previous_trips > 0")
+        .withColumn("volume_effect", F.expr("(trip_count - previous_trips) * previous_revenue / previous_trips"))
+        .withColumn("mix_effect", F.expr("gross_revenue - previous_revenue - price_effect - volume_effect"))
+    )
+
+
 def rollup(daily: DataFrame) -> DataFrame:
     """Totals by zone, borough and month, and overall. ``level`` tells rolled-up nulls from unknown names."""
     figures = ("trip_count", "airport_trip_count", "gross_revenue")

@@ -3,11 +3,13 @@
 import pytest
 
 from farehouse.models import staging
+from farehouse.models.fact import with_measures
 from farehouse.quality import deliveries, duplicates, raw_records, reloads
 from farehouse.quality.profile import value_drift
+from farehouse.quality.reconciliation import row_coverage
 from farehouse.sources.landing import archive_deliveries
 from farehouse.sources.trip_files import inspect_files
-from tests.builders import FIRST_LOAD, SECOND_LOAD, frame, parquet_bytes, raw_row, record, trip
+from tests.builders import FIRST_LOAD, SECOND_LOAD, frame, parquet_bytes, raw_row, record, trip, trips_of
 
 
 def typed(spark, rows):
@@ -45,6 +47,34 @@ def test_a_repeated_key_counts_by_its_last_value(spark):
     assert (quarantined.src, quarantined.errors) == (src, [("extra", "number", "n/a")])
 
 
+def test_kinds_of_values_are_told_apart_whatever_they_hold(spark):
+    # A made-up record with repeated keys inside an object, and strings that look like other values.
+    src = r"""{"meter": {"a": 1, "a": 2}, "extra": "s \"1\" \u00e9\\", "": "", "mta_tax": "[1]", "tip_amount": [1],
+        "sealed": false, "huge": 1e999, "log": "%s"}""" % (r"\"line\n" * 20_000)
+    raw = frame(spark, "raw_trips", [raw_row(1, src), raw_row(2, src[:-9])])
+    assert dict(raw_records.key_drift(raw).where("row_count = 1").select("field", "value_kind").collect()) == {
+        **dict.fromkeys(["extra", "", "mta_tax", "log"], "string"),
+        **{"meter": "object", "tip_amount": "array", "sealed": "boolean", "huge": "number"},
+    }
+    assert dict(raw_records.untypable_records(raw).select("source_row_number", "errors").collect()) == {
+        1: [("extra", "number", 's "1" é\\'), ("mta_tax", "number", "[1]"), ("tip_amount", "number", None)],
+        2: [("$", "object", None)],
+    }
+
+
+def test_a_load_is_incomplete_with_gaps_or_an_early_end(spark):
+    first = [trip(row) for row in range(1, 131)]
+    second = [trip(row, loaded_at=SECOND_LOAD) for row in (-1, 0, 1, 63, 63, 64, 127)]
+    found = row_coverage(typed(spark, first + second)).orderBy("loaded_at").collect()
+    assert [row[2:] for row in found] == [(130, 130, 130, 0, 0, True), (7, 4, 127, 123, 3, False)]
+
+
+def test_a_trip_that_is_repeated_and_reversed_is_deducted_once(spark):
+    rows = [trip(1), trip(2), trip(3), trip(4, total_amount=-13.5), trip(5, total_amount=-13.5), trip(6, seconds=60)]
+    (day,) = duplicates.net_revenue(with_measures(trips_of(spark, rows)), typed(spark, rows)).collect()
+    assert day[1:] == (4, 5400, 2, 2700, 1, 1350, 1, 1350)
+
+
 def test_a_load_in_another_unit_has_drifted_in_that_metric_alone(spark):
     usual = [trip(row, trip_distance=1 + row % 3) for row in range(60)]
     in_tenths = [trip(row, trip_distance=10 + row % 3 * 10, loaded_at=SECOND_LOAD) for row in range(60)]
