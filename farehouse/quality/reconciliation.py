@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from farehouse.functions.numbers import cents, exact_sum
 from farehouse.models.staging import IS_VALID
 from farehouse.operators.frames import union_all
+from farehouse.operators.row_sets import ROW_WORD, row_bits
 from farehouse.sources.fields import LOAD, TRIP_KEY
 
 _TABLES = ("fact", "daily", "hourly")
@@ -37,25 +38,20 @@ def reconcile_layers(rows: DataFrame) -> DataFrame:
 def row_coverage(rows: DataFrame) -> DataFrame:
     """Per file and load, whether its row numbers run from 1 without gaps and as far as in any earlier load.
 
-    ``missing_rows`` lie below the load's last row number, and ``cut_rows`` beyond it. Numbers are
-    counted as bits, 64 to a word, so rows that lie together in a file shrink before the shuffle.
+    ``missing_rows`` lie below the load's last row number, and ``cut_rows`` beyond it.
     """
-    words = (
-        rows.withColumn("number", F.expr("if(source_row_number > 0, source_row_number, NULL)"))
-        .groupBy(*LOAD, F.expr("number div 64"))
-        .agg(
-            F.expr("count(*) AS rows"),
-            F.expr("bit_or(shiftleft(1L, int(number % 64))) AS seen"),
-            F.expr("max(number) AS last"),
-        )
+    words = rows.groupBy(*LOAD, F.expr(ROW_WORD)).agg(
+        F.count("*").alias("rows"),
+        row_bits("source_row_number > 0").alias("seen"),
+        F.max("source_row_number").alias("last"),
     )
     so_far = Window.partitionBy("source_file").orderBy(F.asc_nulls_last("loaded_at"))
     return (
         words.groupBy(*LOAD)
         .agg(
             F.expr("sum(rows) AS row_count"),
-            F.expr("ifnull(sum(bit_count(seen)), 0) AS distinct_rows"),
-            F.expr("ifnull(max(last), 0) AS last_row_number"),
+            F.expr("sum(bit_count(seen)) AS distinct_rows"),
+            F.expr("greatest(max(last), 0) AS last_row_number"),
         )
         .withColumn("missing_rows", F.expr("last_row_number - distinct_rows"))
         .withColumn("cut_rows", F.max("last_row_number").over(so_far) - F.col("last_row_number"))

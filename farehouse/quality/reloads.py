@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from farehouse.functions.numbers import cents
 from farehouse.models.staging import IS_VALID, TRIP_ID
+from farehouse.operators.row_sets import mark_counterparts
 from farehouse.sources.fields import LINEAGE, TRIP_FIELDS, TRIP_KEY
 from farehouse.storage.scratch import materialize
 
@@ -95,15 +96,14 @@ def preview_merge(old_trips: DataFrame, new_trips: DataFrame) -> DataFrame:
 
 def stale_trips(reissued_trips: DataFrame, batch_rows: DataFrame) -> DataFrame:
     """The trips of reissued files that a merge would leave behind: 'vanished' from the file or 'now_invalid'."""
-    offered = batch_rows.groupBy(*TRIP_KEY).agg(F.expr(f"bool_or(({IS_VALID}) IS TRUE) AS still_valid"))
     return (
-        reissued_trips.join(offered, list(TRIP_KEY), "left")
-        .where("still_valid IS NOT TRUE")
+        mark_counterparts(reissued_trips, batch_rows, {"still_there": "true", "still_valid": IS_VALID})
+        .where("NOT still_valid")
         .selectExpr(
             f"{TRIP_ID} AS trip_id",
             *TRIP_KEY,
             "pickup_date",
             "total_amount",
-            "if(still_valid IS NULL, 'vanished', 'now_invalid') AS reason",
+            "if(still_there, 'now_invalid', 'vanished') AS reason",
         )
     )

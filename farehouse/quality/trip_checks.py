@@ -9,7 +9,8 @@ from farehouse.functions import clock
 from farehouse.functions.numbers import cents
 from farehouse.models.marts import measures
 from farehouse.models.staging import BROKEN_RULES, IS_REJECTED, IS_VALID
-from farehouse.sources.fields import FILE_MONTH_PATTERN, TRIP_KEY
+from farehouse.operators.row_sets import mark_counterparts
+from farehouse.sources.fields import FILE_MONTH_PATTERN
 
 # The amounts that a trip's total is made of.
 CHARGES = (
@@ -42,15 +43,8 @@ def rejection_reasons() -> Column:
 
 def rejected_rows(rows: DataFrame) -> DataFrame:
     """The rows that cleaning drops, with all their fields, ``copies``, ``reasons`` and ``has_valid_version``."""
-    key, rejected = list(TRIP_KEY), rows.where(IS_REJECTED)
-    valid = rows.where(IS_VALID).select(key).distinct().withColumn("has_valid_version", F.lit(True))
-    return (
-        rejected.groupBy(rows.columns)
-        .agg(F.count("*").alias("copies"))
-        .withColumn("reasons", rejection_reasons())
-        .join(valid, key, "left")
-        .fillna({"has_valid_version": False})
-    )
+    rejected = rows.where(IS_REJECTED).groupBy(rows.columns).agg(F.count("*").alias("copies"))
+    return mark_counterparts(rejected.withColumn("reasons", rejection_reasons()), rows, {"has_valid_version": IS_VALID})
 
 
 def _observations(limits: TripLimits) -> dict[str, Column]:

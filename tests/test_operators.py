@@ -14,6 +14,7 @@ from farehouse.functions.clock import DAY, HOUR, MINUTE, SECOND
 from farehouse.operators import graphs, intervals
 from farehouse.operators.clipping import sigma_clip
 from farehouse.operators.components import connected_components, proximity_groups
+from farehouse.operators.row_sets import mark_counterparts
 from farehouse.operators.running import exact_percentiles, running_total
 
 
@@ -177,3 +178,14 @@ def test_wait_for_next(frame, dice, step):
         expected.append((key, time, count, min(waits, default=None)))
     found = intervals.wait_for_next(frame(events, "key long, time long, awaited boolean"), ["key"], HOUR).collect()
     assert sorted(map(tuple, found)) == sorted(expected)
+
+
+def test_counterparts_are_found_at_any_row_number(frame, dice):
+    keys = [(name, number) for name in "ab" for number in (-(2**63), *range(-130, 130), 2**63 - 1)]
+    others = [(*key, dice.choice([True, False, None])) for key in dice.choices(keys, k=500)]
+    key_columns = "source_file string, source_row_number long"
+    found = mark_counterparts(
+        frame(keys, key_columns), frame(others, f"{key_columns}, sound boolean"), {"there": "true", "is_sound": "sound"}
+    )
+    present = {row[:2] for row in others}
+    assert sorted(map(tuple, found.collect())) == [(*key, key in present, (*key, True) in others) for key in keys]
