@@ -16,7 +16,7 @@ from farehouse.quality.suite import standard_tests
 from farehouse.registry import QUERIES
 from farehouse.reports.summary import top_boroughs
 from farehouse.session import spark_session
-from farehouse.sources.landing import watch_landing
+from farehouse.sources.landing import poll_landing
 from farehouse.storage.merge import compact
 from farehouse.storage.warehouse import Warehouse
 from farehouse.streaming.ingest import ingest_files
@@ -86,10 +86,11 @@ def _load(options: argparse.Namespace) -> None:
 
 
 def _ingest(options: argparse.Namespace) -> None:
-    """Append to the raw table only the files that have arrived since the last ingest."""
+    """Append to the raw table only the files that have arrived or been replaced since the last ingest."""
     warehouse = _warehouse(options)
-    arrivals = watch_landing(warehouse.spark, options.landing)
-    writer = ingest_files(warehouse, arrivals, checkpoint=f"{warehouse.root}/_streams/ingest")
+    state = f"{warehouse.root}/_streams/ingest"
+    arrivals = poll_landing(warehouse.spark, options.landing, journal=f"{state}/arrivals")
+    writer = ingest_files(warehouse, arrivals, checkpoint=f"{state}/checkpoint")
     writer.trigger(availableNow=True).start().awaitTermination()
 
 

@@ -108,10 +108,23 @@ def list_landing(spark: SparkSession, landing: str) -> DataFrame:
     )
 
 
+def poll_landing(spark: SparkSession, landing: str, journal: str) -> DataFrame:
+    """Note the deliveries that the folder ``journal`` lacks, and return a stream of all that it has noted.
+
+    A delivery is a file's name and modification time, so a file that was replaced comes again.
+    """
+    listing = list_landing(spark, landing)
+    files.make_folder(spark, journal)
+    noted = spark.read.schema(listing.schema).parquet(journal)
+    listing.join(noted, ["file_name", "delivered_at"], "left_anti").write.mode("append").parquet(journal)
+    return spark.readStream.schema(listing.schema).parquet(journal)
+
+
 def watch_landing(spark: SparkSession, landing: str) -> DataFrame:
     """A stream of the files that appear in the landing folder, described as by :func:`list_landing`.
 
-    Spark reports each name once and passes over files without bytes; a full reload catches both up.
+    This suits a job that is always on. Unlike :func:`poll_landing`, it reports each name only once and
+    passes over files without bytes.
     """
     folder = files.qualified(spark, landing)
     listing = "path string, modificationTime timestamp, length bigint, content binary"

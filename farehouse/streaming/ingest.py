@@ -29,7 +29,7 @@ def _append_files(warehouse: Warehouse, batch: MicroBatch) -> None:
 def ingest_files(warehouse: Warehouse, arrivals: DataFrame, checkpoint: str) -> DataStreamWriter:
     """Append each arriving file to the raw table once, and note it in the delivery log, readable or not.
 
-    ``arrivals`` streams one row per file, as ``watch_landing`` or ``archive_deliveries`` gives them.
+    ``arrivals`` streams one row per file, as the functions of ``sources.landing`` describe them.
     Delivery times become ``loaded_at``, so a name that comes again adds a later version of its trips.
     """
     return each_batch(arrivals, checkpoint, partial(_append_files, warehouse))

@@ -13,6 +13,7 @@ from farehouse.plans.drills import DrillStop, stop_after
 from farehouse.plans.monthly import run_monthly_job
 from farehouse.quality.data_tests import DataTestsFailed
 from farehouse.registry import QUERIES
+from farehouse.streaming.ingest import ingested_deliveries
 from tests.builders import ZONE_CSV, as_json, frame, parquet_bytes, raw_row, record
 
 
@@ -141,6 +142,16 @@ def test_ingest_appends_only_new_files(warehouse, command, landing):
     assert command("compact") == ""
 
 
+def test_ingest_takes_a_replaced_file_again_and_logs_one_without_bytes(warehouse, command, landing):
+    command("ingest", "--landing", landing)
+    (landing / "trips_2024-01.parquet").write_bytes(parquet_bytes([record(total_amount=20.0)]))
+    (landing / "nothing.parquet").touch()
+    for _ in range(2):
+        command("ingest", "--landing", landing)
+    loads = ingested_deliveries(warehouse).orderBy("source_file", "loaded_at").select("raw_rows", "gross_revenue")
+    assert loads.collect() == [(0, None), (3, 73.5), (1, 20)]
+
+
 def test_every_query_is_listed_with_a_description(capsys):
     assert main(["list"]) == 0
     listed = dict(line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines())
