@@ -119,15 +119,22 @@ def wait_for_next(events: DataFrame, keys: Sequence[str], longest: int) -> DataF
         later = Window.partitionBy(*partition).orderBy(F.desc(order)).rowsBetween(Window.unboundedPreceding, -1)
         return F.min("awaited_at").over(later)
 
-    minute, first_awaited = ["minute", *keys], F.expr("min(time) FILTER (WHERE awaited) AS awaited_at")
-    events = events.withColumn("minute", floor_div("time", MINUTE))
-    minutes = events.groupBy(minute).agg(first_awaited).select(*minute, first_later(keys, "minute").alias("afterwards"))
+    minute = ["minute", *keys]
+    instants = (
+        events.groupBy(*keys, "time")
+        .agg(F.expr("count_if(NOT awaited) AS count"), F.expr("any(awaited) AS awaited"))
+        .withColumns({"minute": floor_div("time", MINUTE), "awaited_at": F.expr("if(awaited, time, NULL)")})
+    )
+    minutes = (
+        instants.groupBy(minute)
+        .agg(F.sum("count").alias("waiting"), F.min("awaited_at").alias("awaited_at"))
+        .select(*minute, "waiting", first_later(keys, "minute").alias("afterwards"))
+        .where("waiting > 0")
+    )
     return (
-        events.groupBy(*minute, "time")
-        .agg(F.expr("count_if(NOT awaited) AS count"), first_awaited)
-        .withColumn("in_minute", first_later(minute, "time"))
+        instants.withColumn("in_minute", first_later(minute, "time"))
         .where("count > 0")
-        .join(minutes, minute)
+        .join(minutes, minute, "left")
         .withColumn("wait", F.expr("coalesce(in_minute, afterwards) - time"))
         .selectExpr(*keys, "time", "count", f"if(wait <= {longest}L, wait, NULL) AS wait")
     )

@@ -39,6 +39,13 @@ def test_copies_of_a_trip_are_dropped_before_the_shuffle(spark, data_dir, plan):
     assert re.search(r"row_number\(\), 1, Partial", plan(QUERIES["kpi_summary"](spark, data_dir)))
 
 
+def test_both_sides_of_the_as_of_join_share_one_choice_of_versions(spark, data_dir, plan):
+    rows = QUERIES["dropoff_to_next_pickup"](spark, data_dir)
+    rows.collect()
+    executed = plan(rows).partition("== Initial Plan ==")[0]
+    assert (executed.count("Scan parquet"), executed.count("WindowGroupLimit")) == (1, 2)
+
+
 def test_json_is_parsed_once_per_record(spark, data_dir, plan):
     assert plan(QUERIES["staging_trips"](spark, data_dir)).count("from_json(") == 1
 

@@ -1,5 +1,7 @@
 """Reading trip files of any schema. The damaged files are made up for these tests."""
 
+import errno
+import io
 import json
 from datetime import date, datetime, time
 from decimal import Decimal
@@ -10,7 +12,7 @@ from pyspark.sql import functions as F
 
 from farehouse.models.staging import type_records
 from farehouse.sources.landing import list_landing, stage_deliveries
-from farehouse.sources.trip_files import SLICE_BYTES, inspect_files, read_records
+from farehouse.sources.trip_files import SLICE_BYTES, _inspect_slice, inspect_files, read_records
 from tests.builders import FIRST_LOAD, NOON, SECOND_LOAD, damaged_at_the_end, frame, parquet_bytes, record
 
 
@@ -52,6 +54,15 @@ def test_a_file_adds_all_of_its_rows_or_none(load, slice_bytes):
     assert dict(raw.groupBy("source_file").count().collect()) == {"sound": 10}
 
 
+def test_a_fault_of_the_storage_is_not_taken_for_a_damaged_file():
+    class FailingDisk(io.BytesIO):
+        def read(self, *_):
+            raise OSError(errno.EIO, "made-up disk fault")
+
+    with pytest.raises(OSError, match="made-up disk fault"):
+        _inspect_slice({"slice": 0, "slices": 1}, FailingDisk(parquet_bytes([record()])))
+
+
 def test_drifting_types_stage_to_the_same_values(load):
     layouts = {
         "narrow": (pa.array([2], pa.int32()), pa.array([NOON], pa.timestamp("ms"))),
