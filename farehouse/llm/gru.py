@@ -14,9 +14,12 @@ Weights = dict[str, np.ndarray]
 
 
 def initial_weights(inputs: int, hidden: int, random: np.random.Generator) -> Weights:
+    """Random weights, but signed so that at first a greater input draws attention and raises the logit."""
     shapes = {"input": (2, 3 * hidden, inputs), "recurrent": (2, 3 * hidden, hidden)}
     shapes |= {"attention": (2 * hidden,), "output": (2 * hidden,)}
     weights = {name: random.normal(0, 0.5 / shape[-1] ** 0.5, shape) for name, shape in shapes.items()}
+    for rising in (weights["input"][:, 2 * hidden :], weights["attention"], weights["output"]):
+        rising[:] = 2 * np.abs(rising)
     weights |= {"gate_bias": np.zeros((2, 3 * hidden, 1)), "output_bias": np.zeros(1)}
     return {name: values.astype(np.float32) for name, values in weights.items()}
 

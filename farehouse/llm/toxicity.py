@@ -5,8 +5,9 @@ are recognised. Each way has a learned embedding and an *evidence* value: how mu
 (Wang and Manning, "Baselines and bigrams"). In training, a text's evidence is counted on other folds only, so the
 network learns how far to trust it on new texts.
 
-A text is as toxic as its worst window. Labels are for whole texts, so training picks each text's worst window again
-in every pass and descends on these.
+Labels are for whole texts, so training picks each text's worst window again in every pass and descends on these.
+A text's score starts from its worst window. Bad windows elsewhere in it add to that, by fitted weights, which tells a
+tirade of mild words from a single one. Clean windows take nothing away, so length cannot hide an insult.
 """
 
 import string
@@ -28,8 +29,9 @@ WINDOW_WORDS = 32
 STRIDE_WORDS = 24
 
 _LETTERS_AND_DIGITS = folding_table(string.ascii_lowercase + string.digits)
-_RUN_BYTES = 5
-_EVIDENCE_INPUTS = 3
+_RUN_BYTES = 6
+# Keeps strong evidence out of the range in which the gates saturate.
+_EVIDENCE_SCALE = 0.4
 _WINDOWS_AT_ONCE = 512
 
 
@@ -39,8 +41,11 @@ class Training:
 
     Attributes:
         max_texts, max_bytes: the bounds of the labelled sample, half for each class.
-        min_texts: a word or run of characters is known only if so many texts have it.
-        prior_texts: evidence is shrunk as if so many more texts had the word, toxic at the usual rate.
+        min_uses: a word or run of characters is known only if it is used so often.
+        prior_uses: evidence is shrunk as if there were so many more uses, toxic at the usual rate. Each
+            number gives one input: a large one shows how sure the evidence is, a small one how pure.
+        word_dropout: the share of training windows whose words count as unknown, so that characters are learned too.
+        label_noise: the chance that a harmless text is labelled toxic. Such texts then teach the network little.
     """
 
     max_texts: int = 3000
@@ -48,13 +53,15 @@ class Training:
     embedding: int = 4
     hidden: int = 8
     folds: int = 8
-    min_texts: int = 3
-    prior_texts: float = 10.0
+    min_uses: int = 3
+    prior_uses: tuple[float, ...] = (10.0, 1.0)
     passes: int = 3
     steps_per_pass: int = 80
     batch: int = 64
-    learning_rate: float = 0.03
-    embedding_rate: float = 0.02
+    learning_rate: float = 0.01
+    embedding_rate: float = 0.01
+    word_dropout: float = 0.5
+    label_noise: float = 0.02
 
 
 class _Reading:
@@ -93,19 +100,23 @@ class _Reading:
     def worst_windows(self, scores: np.ndarray) -> np.ndarray:
         return np.lexsort((scores, owners(np.diff(self.window_bounds))))[self.window_bounds[1:] - 1]
 
-    def text_counts(self, is_toxic: np.ndarray) -> list[pd.DataFrame]:
-        """For words and for runs: the number of clean (0) and of toxic (1) texts that have each key."""
-        text, item, tables = owners(self._word_counts), self._codes[:-1], []
-        for keys in self.keys:
-            codes, distinct = pd.factorize(keys)
-            pairs = np.sort(text << 32 | codes[item])
-            text, item = np.divmod(pairs[run_starts(pairs)], 1 << 32)
-            counts = np.bincount(2 * item + is_toxic[text], minlength=2 * len(distinct))
-            tables.append(pd.DataFrame(counts.reshape(-1, 2).astype(np.int32), distinct))
-            if keys is self.keys[0]:
-                run_counts = np.diff(self.run_bounds)[item]
-                text, item = np.repeat(text, run_counts), ranges(self.run_bounds[item], run_counts)
-        return tables
+    def summary(self, logits: np.ndarray) -> np.ndarray:
+        """For each text: its worst window's logit, the chances of the next two apart from it, the mean chance and 1."""
+        text, left, found = owners(np.diff(self.window_bounds)), logits.astype(float), []
+        for _ in range(3):
+            worst = self.worst_windows(left)
+            found.append(left[worst])
+            left[np.abs(self._firsts - self._firsts[worst][text]) < WINDOW_WORDS] = -np.inf
+        mean = row_sums(sigmoid(logits), self.window_bounds, float) / np.diff(self.window_bounds)
+        return np.stack([found[0], *map(sigmoid, found[1:]), mean, np.ones(len(mean))], axis=1)
+
+    def uses(self, is_toxic: np.ndarray) -> list[pd.DataFrame]:
+        """For words and for runs: how often clean (0) and toxic (1) texts use each. A text's words count once each."""
+        pairs = np.sort(owners(self._word_counts) << 32 | self._codes[:-1])
+        text, word = np.divmod(pairs[run_starts(pairs)], 1 << 32)
+        of_words = np.bincount(2 * word + is_toxic[text], minlength=2 * len(self.keys[0])).reshape(-1, 2)
+        of_runs = pd.DataFrame(np.repeat(of_words, np.diff(self.run_bounds), axis=0)).groupby(self.keys[1]).sum()
+        return [pd.DataFrame(of_words, self.keys[0]), of_runs]
 
 
 class _Lexicon:
@@ -113,9 +124,9 @@ class _Lexicon:
 
     def __init__(self, fold_counts: list[pd.DataFrame], training: Training) -> None:
         counts = pd.concat(fold_counts).groupby(level=0).sum()
-        self._prior = training.prior_texts * (counts.sum().to_numpy() + 1) / (counts.to_numpy().sum() + 2)
-        self._counts = counts[counts.sum(axis=1) >= training.min_texts]
-        self._min_texts = training.min_texts
+        self._prior = np.outer(training.prior_uses, (counts.sum().to_numpy() + 1) / (counts.to_numpy().sum() + 2))
+        self._counts = counts[counts.sum(axis=1) >= training.min_uses]
+        self._min_uses = training.min_uses
         self.embeddings = np.zeros((training.embedding, len(self._counts) + 1), np.float32)
         self.evidence = self.evidence_without(counts[:0])
 
@@ -124,8 +135,9 @@ class _Lexicon:
 
     def evidence_without(self, fold: pd.DataFrame) -> np.ndarray:
         counts = (self._counts - fold.reindex(self._counts.index, fill_value=0)).to_numpy()
-        clean, toxic = np.log1p(counts / self._prior).T
-        return np.append(np.maximum(toxic - clean, 0) * (counts.sum(axis=1) >= self._min_texts), 0).astype(np.float32)
+        clean, toxic = np.log1p(counts[:, None] / self._prior).T
+        evidence = _EVIDENCE_SCALE * np.maximum(toxic - clean, 0) * (counts.sum(axis=1) >= self._min_uses)
+        return np.pad(evidence, [(0, 0), (0, 1)]).astype(np.float32, order="C")
 
 
 class _Inputs:
@@ -138,12 +150,11 @@ class _Inputs:
         )
         self._run_bounds = np.append(reading.run_bounds, len(self._run_entries))
         self._run_counts = np.diff(self._run_bounds)
-        of_runs = evidence[1][self._run_entries]
-        strongest, mean = np.maximum.reduceat(of_runs, reading.run_bounds), self._means(of_runs, self._run_counts)
-        self.evidence = np.stack([evidence[0][self._word_entries], strongest, mean])
+        strongest_run = np.maximum.reduceat(evidence[1].take(self._run_entries, 1), reading.run_bounds, axis=1)
+        self.evidence = np.vstack([strongest_run, evidence[0].take(self._word_entries, 1)])
 
     def vectors(self, words: np.ndarray | None = None) -> np.ndarray:
-        """A row for each of the words, by default for all."""
+        """A row for each of the words, by default for all: both embeddings, then the evidence of runs and words."""
         which, runs = (slice(None), self._run_entries) if words is None else (words, self._runs_of(words))
         spelling = self._means(self._runs.embeddings.take(runs, 1), self._run_counts[which])
         whole = self._words.embeddings.take(self._word_entries[which], 1)
@@ -175,27 +186,32 @@ def _window_logits(weights: gru.Weights, inputs: _Inputs) -> np.ndarray:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A fitted network. ``offset`` turns the odds in the balanced sample into those among all labelled texts.
+    """A fitted network, and the ``head`` that weighs the summary of a text's windows.
 
     Without ``weights`` it is a model of texts that were all labelled alike, and gives every text the same score.
     """
 
-    offset: float
+    head: np.ndarray
     lexicons: list[_Lexicon] | None = None
     weights: gru.Weights | None = None
 
     def scores(self, texts: pa.Array) -> np.ndarray:
         if self.weights is None:
-            return sigmoid(np.full(len(texts), self.offset))
+            return sigmoid(np.full(len(texts), self.head[-1]))
         inputs = _Inputs(_Reading(texts), self.lexicons, [lexicon.evidence for lexicon in self.lexicons])
-        worst = np.maximum.reduceat(_window_logits(self.weights, inputs), inputs.reading.window_bounds[:-1])
-        return sigmoid(worst.astype(float) + self.offset)
+        return sigmoid(inputs.reading.summary(_window_logits(self.weights, inputs)) @ self.head)
+
+
+def _errors(logits: np.ndarray, is_toxic: np.ndarray, label_noise: float) -> np.ndarray:
+    """The gradient of the log loss by each logit, if a toxic label can also have come about by noise."""
+    chance = sigmoid(logits)
+    return chance - is_toxic * chance / (chance + label_noise * (1 - chance) + 1e-9)
 
 
 def _train(folds: list[_Inputs], labels: list[np.ndarray], training: Training) -> gru.Weights:
     """The untrained network knows no worst windows, so the first pass takes those with the most evidence."""
     random = np.random.default_rng(0)
-    weights = gru.initial_weights(2 * training.embedding + _EVIDENCE_INPUTS, training.hidden, random)
+    weights = gru.initial_weights(2 * training.embedding + len(folds[0].evidence), training.hidden, random)
     optimiser, steps = gru.Adam(weights), training.passes * training.steps_per_pass
     scores = [(fold.evidence**4).sum(axis=0)[fold.reading.windows(slice(None))].sum(axis=0) for fold in folds]
     for step in range(steps):
@@ -205,27 +221,43 @@ def _train(folds: list[_Inputs], labels: list[np.ndarray], training: Training) -
         turn = step % len(folds)
         texts = random.integers(len(labels[turn]), size=training.batch)
         words = folds[turn].reading.windows(worst[turn][texts]).ravel()
-        logits, backward = gru.forward(weights, folds[turn].vectors(words).reshape(WINDOW_WORDS, len(texts), -1).mT)
-        gradients, by_input = backward((sigmoid(logits) - labels[turn][texts]) / len(texts))
+        vectors = folds[turn].vectors(words).reshape(WINDOW_WORDS, len(texts), -1)
+        vectors[:, random.random(len(texts)) < training.word_dropout, -len(training.prior_uses) :] = 0
+        logits, backward = gru.forward(weights, vectors.mT)
+        gradients, by_input = backward(_errors(logits, labels[turn][texts], training.label_noise) / len(texts))
         optimiser.step(gradients, training.learning_rate * min(1, 2 - 2 * step / steps))
         folds[turn].nudge(words, -training.embedding_rate * by_input.mT.reshape(len(words), -1))
     return weights
 
 
+def _fit_head(summaries: np.ndarray, is_toxic: np.ndarray, label_noise: float) -> np.ndarray:
+    """Logistic regression, drawn towards the worst window alone. No bad window may count in a text's favour."""
+    prior, pull = np.array([1.0, 0, 0, 0, 0]), np.array([1.0, 0.3, 0.3, 0.3, 0.1])
+    head, step = prior, np.linalg.inv(summaries.T @ summaries / 4 + np.diag(pull))
+    for _ in range(500):
+        head = head - step @ (summaries.T @ _errors(summaries @ head, is_toxic, label_noise) + pull * (head - prior))
+        head[:-1] = np.maximum(head[:-1], 0)
+    return head
+
+
 def fit_on_texts(texts: pa.Array, is_toxic: np.ndarray, weights: np.ndarray, training: Training) -> ToxicityModel:
     """Fit a model to texts in memory, each of which stands for ``weights`` texts of its class."""
     if is_toxic.all() or not is_toxic.any():
-        return ToxicityModel(np.inf if is_toxic.any() else -np.inf)
+        return ToxicityModel(np.array([np.inf if is_toxic.any() else -np.inf]))
     members = np.array_split(np.arange(len(texts)), min(training.folds, len(texts)))
     readings, labels = [_Reading(texts.take(rows)) for rows in members], [is_toxic[rows] for rows in members]
-    counts = [reading.text_counts(fold_labels) for reading, fold_labels in zip(readings, labels)]
+    counts = [reading.uses(fold_labels) for reading, fold_labels in zip(readings, labels)]
     lexicons = [_Lexicon(list(of_kind), training) for of_kind in zip(*counts)]
     folds = [
         _Inputs(reading, lexicons, [lexicon.evidence_without(table) for lexicon, table in zip(lexicons, own)])
         for reading, own in zip(readings, counts)
     ]
-    offset = float(np.log(weights[is_toxic].mean() / weights[~is_toxic].mean()))
-    return ToxicityModel(offset, lexicons, _train(folds, labels, training))
+    network = _train(folds, labels, training)
+    summaries = np.vstack([fold.reading.summary(_window_logits(network, fold)) for fold in folds])
+    head = _fit_head(summaries, is_toxic, training.label_noise)
+    # From the odds in the balanced sample to those among all labelled texts.
+    head[-1] += np.log(weights[is_toxic].mean() / weights[~is_toxic].mean())
+    return ToxicityModel(head, lexicons, network)
 
 
 def fit_toxicity_model(docs: DataFrame, labels: DataFrame, training: Training = Training()) -> ToxicityModel:
@@ -239,7 +271,7 @@ def fit_toxicity_model(docs: DataFrame, labels: DataFrame, training: Training =
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, column: str = "toxicity") -> DataFrame:
-    """Add ``column``, from 0 to 1: the score of the worst window of the whole ``text``. It replaces one of that name.
+    """Add ``column``: the chance, by all of its windows, that ``text`` is toxic. It replaces one of that name.
 
     A null or empty text is scored as one window without words. Each row is scored on its own, with no shuffle.
     """
