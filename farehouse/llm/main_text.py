@@ -111,6 +111,16 @@ class _Densities:
         ]
 
 
+def _parts_of_body(elements: list[Element], measured: _Densities, threshold: float) -> set[int]:
+    """A body of plain paragraphs is the article. Of one that is laid out in boxes, only the dense boxes are."""
+    boxes = {at for at in elements[0].children if elements[at].tag not in _PROSE}
+    boxed = sum(measured.chars[at] for at in boxes if any(elements[child].tag in BLOCKS for child in elements[at].children))
+    if 2 * boxed < measured.chars[0]:
+        return {0}
+    dense = (at for at in elements[0].children if at not in boxes or measured.density[at] >= threshold)
+    return {at for at in dense if not measured.is_mostly_links(at)} or {0}
+
+
 def _article_parts(elements: list[Element], measured: _Densities) -> set[int]:
     """The core, and the siblings along its path to the body that continue it."""
     is_declared = [element.tag in ("article", "main") for element in elements]
@@ -129,6 +139,8 @@ def _article_parts(elements: list[Element], measured: _Densities) -> set[int]:
     threshold = min(measured.density[at] for at in path)
     in_article = measured.inherited([element.tag == "article" for element in elements])
 
+    if path == [0]:
+        return _parts_of_body(elements, measured, threshold)
     parts = {path[0]}
     for inner, outer in zip(path, path[1:]):
         if is_declared[inner]:
