@@ -11,10 +11,9 @@ from collections.abc import Mapping, Sequence
 _PLAIN_DECIMAL = r"\A[+-]?(?:\d+(?:\.\d*)?|\.\d+)\z"
 _WITH_EXPONENT = r"\d[eE][+-]?\d+\z"
 _ISO_TIME = r"\A\d\d\d\d-\d\d-\d\d[ T]\d\d:\d\d:\d\d(?:\.\d+)?\z"
-_TEXT_FORM = {"double": _PLAIN_DECIMAL, "bigint": _PLAIN_DECIMAL, "timestamp_ntz": _ISO_TIME}
 
 # A cast to bigint cuts a fraction off, while a cast to a decimal rounds it.
-_READ_AS = {"double": "double", "bigint": "decimal(19,0)", "timestamp_ntz": "timestamp_ntz"}
+_READ_AS = {"double": "double", "bigint": "decimal(19,0)"}
 
 # A JSON string after its opening quote. Matching one that is cut off as well keeps the search linear.
 _STRING_TOKEN = r'(?s)"((?:[^"\\]++|\\.)*+"?)'
@@ -36,11 +35,13 @@ def parsed_object(data_type: str, name: str, text: str = "src") -> str:
     """A column ``name`` with the JSON ``text`` as a struct or map; null unless it is one well-formed object.
 
     ``from_json`` stops at the first closing brace and keeps what it read before an error. Parsing
-    the text inside an envelope shows both: the envelope is left open or marked as broken.
+    the text inside an envelope shows both: the envelope is left open or marked as broken, or
+    has gained keys.
     """
     envelope = f"""concat('{{"record":', {text}, ',"closed":true}}')"""
     parsed = f"from_json({envelope}, 'record {data_type}, closed boolean, broken string', {_STRICT_JSON})"
-    return evaluated_once(f"get(filter(array({parsed}), e -> e.closed AND e.broken IS NULL), 0).record", name)
+    is_whole = f"e.closed AND e.broken IS NULL AND size(json_object_keys({envelope})) = 2"
+    return evaluated_once(f"get(filter(array({parsed}), e -> {is_whole}), 0).record", name)
 
 
 def marked_entries(name: str) -> str:
@@ -65,7 +66,7 @@ def value_kind(marked: str) -> str:
 
 
 class VariantRecords:
-    """Records as the file load stores them. Values that are not text convert by Spark's casts.
+    """Records as the file load stores them. As in JSON text, a boolean is no number and a bare date no time.
 
     Every field is asked for with a type, which Spark reads straight from that field's Parquet column.
     """
@@ -80,9 +81,14 @@ class VariantRecords:
         """The value as ``data_type``, or null if it is absent or does not convert."""
         if data_type == "string":
             return self.text(key)
-        # Numbers and times have no binary form, so only text is held against the pattern.
-        acceptable = f"(string({self._get(key, 'binary')}) RLIKE r'{_TEXT_FORM[data_type]}') IS NOT FALSE"
-        return f"try_cast(if({acceptable}, {self._get(key, _READ_AS[data_type])}, NULL) AS {data_type})"
+        if data_type == "timestamp_ntz":
+            time = f"if({self.text(key)} RLIKE r'{_ISO_TIME}', {self._get(key, data_type)}, NULL)"
+            return f"ifnull({time}, {self._get(f'{key}.wall_clock', data_type)})"
+        # Only text has a binary form. A boolean is the only other value that casts to 0 or 1 and not to a time.
+        number = self._get(key, _READ_AS[data_type])
+        is_numeral = f"string({self._get(key, 'binary')}) RLIKE r'{_PLAIN_DECIMAL}'"
+        is_number = f"{self._get(key, 'timestamp')} IS NOT NULL OR {number} NOT IN (0, 1)"
+        return f"try_cast(if(ifnull({is_numeral}, {is_number}), {number}, NULL) AS {data_type})"
 
     def _get(self, key: str, data_type: str) -> str:
         return f"try_variant_get(src, '$.{key}', '{data_type}')"

@@ -28,8 +28,8 @@ def typed(rows, column):
 
 
 def test_numbers_are_json_numbers_or_plain_decimal_text(raw):
-    converting = [(12, 12.0), (1e-7, 1e-7), (2.5e10, 2.5e10), ("12.50", 12.5), ("-.5", -0.5), ("+3", 3.0)]
-    failing = [None, "", "n/a", "12,50", "12d", " 12", "1e2", "2.5E10", "NaN", [1], {"a": 1}]
+    converting = [(0, 0), (1, 1), (12, 12.0), (1e-7, 1e-7), (2.5e10, 2.5e10), ("12.50", 12.5), ("-.5", -0.5), ("+3", 3.0)]
+    failing = [None, True, False, "", "n/a", "12,50", "12d", " 12", "1e2", "2.5E10", "NaN", [1], {"a": 1}]
     values, expected = zip(*converting, *((value, None) for value in failing))
     assert typed(raw(*(as_json(fare_amount=value) for value in values)), "fare_amount") == list(expected)
 
@@ -60,9 +60,9 @@ def test_a_repeated_key_does_not_hide_a_number_with_an_exponent(spark):
 
 
 def test_json_that_is_cut_off_or_runs_on_gives_no_fields(spark):
-    records = [as_json()[:-1], as_json() + " x", as_json() * 2, as_json().replace('"', "'")]
+    records = [as_json()[:-1], as_json() + " x", as_json() * 2, as_json().replace('"', "'"), as_json() + ',"x":1']
     rows = frame(spark, "raw_trips", [raw_row(row, src) for row, src in enumerate(records)])
-    assert typed(rows, "total_amount") == [None] * 4
+    assert typed(rows, "total_amount") == [None] * 5
 
 
 def test_strict_typing_fails_even_on_a_row_that_cleaning_would_drop(raw):
@@ -72,6 +72,12 @@ def test_strict_typing_fails_even_on_a_row_that_cleaning_would_drop(raw):
         staging.clean(staging.type_records(rows, strict=True)).count()
 
 
+@pytest.mark.parametrize(("key", "value"), [("PULocationID", True), ("tpep_pickup_datetime", "2024-01-15")])
+def test_strict_typing_fails_on_booleans_and_bare_dates(raw, key, value):
+    with pytest.raises(SparkRuntimeException, match=f"{key} is no"):
+        staging.type_records(raw(as_json(**{key: value})), strict=True).collect()
+
+
 def test_strict_typing_accepts_nulls_and_missing_keys(raw):
     rows = raw(as_json(tip_amount=None), "{}")
     assert_same_rows(staging.type_records(rows, strict=True).toArrow(), staging.type_records(rows).toArrow())
