@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from farehouse.city import Period
 from farehouse.functions import clock
+from farehouse.learning.estimators import require_converged
 from farehouse.models.marts import totals
 from farehouse.reports.demand import numbered_hours, of_known_zones
 from farehouse.storage.scratch import materialize
@@ -90,24 +91,28 @@ def day_profiles(hourly: DataFrame, zones: DataFrame, min_trips: int) -> DataFra
     )
 
 
-def _assign_clusters(profiles: DataFrame, clusters: int) -> DataFrame:
+def _assign_clusters(profiles: DataFrame, clusters: int, max_iterations: int) -> DataFrame:
     """Run k-means until no zone moves, from new starts for as long as a cluster ends up empty."""
     if clusters < 2:
         return profiles.withColumn("cluster", F.lit(0))
     points = profiles.withColumn("features", array_to_vector("profile"))
     for seed in count():
-        model = KMeans(k=clusters, seed=seed, tol=0.0, maxIter=500, predictionCol="cluster").fit(points)
+        model = KMeans(k=clusters, seed=seed, tol=0.0, maxIter=max_iterations, predictionCol="cluster").fit(points)
+        require_converged("the clustering of zones", model.summary.numIter, max_iterations)
         if sum(size > 0 for size in model.summary.clusterSizes) == clusters:
             return model.transform(points)
 
 
-def cluster_zones(hourly: DataFrame, zones: DataFrame, clusters: int = 4, min_trips: int = 50) -> DataFrame:
+def cluster_zones(
+    hourly: DataFrame, zones: DataFrame, clusters: int = 4, min_trips: int = 50, max_iterations: int = 500
+) -> DataFrame:
     """Group zones by the shape of their day. A cluster is named by its least zone id.
 
     ``distance`` is how far a zone's profile lies from the mean profile of its cluster.
+    If zones still move after ``max_iterations``, ``NotConverged`` is raised.
     """
     profiles = materialize(day_profiles(hourly, zones, min_trips).orderBy(_ZONE))
-    assigned = _assign_clusters(profiles, min(clusters, profiles.select("profile").distinct().count()))
+    assigned = _assign_clusters(profiles, min(clusters, profiles.select("profile").distinct().count()), max_iterations)
     squares = " + ".join(
         f"pow(profile[{hour}] - avg(profile[{hour}]) OVER (PARTITION BY cluster), 2)" for hour in range(24)
     )

@@ -1,4 +1,4 @@
-"""The feature steps that the trip models share."""
+"""The feature steps and the check of convergence that the models share."""
 
 from collections.abc import Mapping
 
@@ -6,6 +6,15 @@ from pyspark.ml import Estimator, Pipeline
 from pyspark.ml.feature import FeatureHasher, SQLTransformer, VectorAssembler
 
 
+class NotConverged(Exception):
+    """A fit was still moving when it reached its limit of iterations."""
+
+
+def require_converged(model: str, iterations: int, limit: int) -> None:
+    if iterations >= limit:
+        raise NotConverged(f"{model} has not converged after {limit} iterations")
+
+
 def trip_estimator(
     numbers: Mapping[str, str], categories: Mapping[str, str], slots: int, learner: Estimator
 ) -> Pipeline:

@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from farehouse.city import CARD_PAYMENT
 from farehouse.functions.numbers import cents, is_finite
-from farehouse.learning.estimators import trip_estimator
+from farehouse.learning.estimators import require_converged, trip_estimator
 from farehouse.storage.scratch import materialize
 
 # Neither the tip nor the total, which includes it, is among the features.
 _INPUTS = ("pickup_location_id", "vendor_id", "pickup_at", "fare_amount", "trip_distance")
+_BANDED = ("fare_amount", "trip_distance")
 _NUMBERS = {
     "log_fare": "ln(least(fare_amount, 1000) + 1) - 3",
     "log_miles": "ln(trip_distance + 1) - 1.5",
@@ -35,27 +36,30 @@ def rated_card_trips(trips: DataFrame) -> DataFrame:
     )
 
 
-def _weighted_examples(rated: DataFrame) -> DataFrame:
+def _weighted_examples(rated: DataFrame, band_width: float | None) -> DataFrame:
     """One example for all trips that the features hardly tell apart, weighted by their number.
 
     Their count is bounded by zones, hours and bands of fare and distance, so the many passes of
     the fit do not grow with the trips.
     """
-    bands = F.floor(F.log1p("fare_amount") * 2), F.floor(F.log1p("trip_distance") * 2)
+    bands = [F.floor(F.log1p(name) / band_width) if band_width else F.log1p(name) for name in _BANDED]
     return (
         rated.groupBy("pickup_location_id", "vendor_id", "is_generous", F.hour("pickup_at"), *bands)
         .agg(
             F.count("*").alias("trips"),
             F.min("pickup_at").alias("pickup_at"),
-            *(F.avg(name).alias(name) for name in ("fare_amount", "trip_distance")),
+            *(F.avg(name).alias(name) for name in _BANDED),
         )
         .selectExpr(*_INPUTS, "trips", "double(is_generous) AS label")
     )
 
 
-def fit_tip_model(rated: DataFrame) -> PipelineModel:
+def fit_tip_model(rated: DataFrame, band_width: float | None = 0.5, max_iterations: int = 1000) -> PipelineModel:
     """Learn ``is_generous`` by logistic regression on fare, distance, time, pickup zone and vendor.
 
+    Trips of one zone, vendor, hour and outcome are fitted as one weighted example, at their mean fare and distance,
+    if ln(1 + fare) and ln(1 + miles) fall into the same bands of ``band_width``. With None, only equal values are
+    merged, and the fit is exact. A fit that has not converged after ``max_iterations`` raises ``NotConverged``.
     Without trips to learn from, the model gives even chances.
     """
     examples = materialize(_weighted_examples(rated))
@@ -68,10 +72,12 @@ def fit_tip_model(rated: DataFrame) -> PipelineModel:
         probabilityCol="chances",
         standardization=False,
         regParam=_PRIOR_PRECISION / count,
-        maxIter=30,
+        maxIter=max_iterations,
         tol=1e-5,
     )
-    return trip_estimator(_NUMBERS, _CATEGORIES, 16_384, learner).fit(examples)
+    model = trip_estimator(_NUMBERS, _CATEGORIES, 16_384, learner).fit(examples)
+    require_converged("the tip model", model.stages[-1].summary.totalIterations, max_iterations)
+    return model
 
 
 def predict_generosity(model: PipelineModel, trips: DataFrame) -> DataFrame:

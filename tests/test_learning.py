@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from farehouse.city import TRAINING_END, Period
 from farehouse.learning import demand, generosity, tariffs
 from farehouse.learning import queries as learning
+from farehouse.learning.estimators import NotConverged
 from farehouse.models.access import Models
 from farehouse.models.fact import fact_rows
 from farehouse.models.marts import hourly_demand
@@ -117,6 +118,14 @@ def test_equal_profiles_share_a_cluster_even_if_that_leaves_fewer(spark):
     assert sorted(map(tuple, found)) == [(1, 1, 1, 0), (2, 1, 2, 0), (3, 1, 1, 0)]
 
 
+def test_a_fit_that_is_cut_short_says_so(spark, data_dir):
+    models = Models(spark, data_dir)
+    with pytest.raises(NotConverged, match="tip model"):
+        generosity.fit_tip_model(generosity.rated_card_trips(models.trips), band_width=None, max_iterations=2)
+    with pytest.raises(NotConverged, match="clustering"):
+        demand.cluster_zones(models.hourly_mart, models.zones, max_iterations=1)
+
+
 def test_an_exact_tariff_is_recovered_unless_miles_and_minutes_move_together(spark):
     def metered(row, zone, miles, minutes):
         fare = 3 + 2 * miles + 0.5 * minutes
