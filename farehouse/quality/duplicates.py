@@ -7,7 +7,7 @@ from farehouse.functions import clock
 from farehouse.functions.numbers import cents, floor_div
 from farehouse.models.staging import IS_REJECTED, TRIP_ID
 from farehouse.operators.components import proximity_groups
-from farehouse.operators.frames import join_null_safe, union_all
+from farehouse.operators.frames import join_null_safe
 from farehouse.operators.running import running_total
 from farehouse.operators.versions import latest_version
 from farehouse.sources.fields import TRIP_KEY
@@ -28,8 +28,11 @@ def _possibly_repeated(trips: DataFrame) -> DataFrame:
     return materialize(rides.join(shared, "ride_hash", "left_semi").drop("ride_hash"))
 
 
-def _with_originals(trips: DataFrame) -> DataFrame:
-    """Originals come from an aggregate that is joined back, so no ride is gathered in one task, however often sent."""
+def repeats(trips: DataFrame) -> DataFrame:
+    """The trips that repeat a ride, each with the ride's original: its trip of the least file and row number.
+
+    Originals come from an aggregate that is joined back, so no ride is gathered in one task, however often sent.
+    """
     rides = _possibly_repeated(trips)
     originals = (
         rides.groupBy(*_RIDE)
@@ -38,17 +41,11 @@ def _with_originals(trips: DataFrame) -> DataFrame:
         .select("*", "original.*")
         .selectExpr(*_RIDE, "original", "ride_trips", f"{TRIP_ID} AS original_trip_id")
     )
+    same_file = "source_file = original.source_file AS same_file"
     return (
         join_null_safe(rides, originals, _RIDE)
         .where(F.struct(*TRIP_KEY) != F.col("original"))
-        .selectExpr("*", f"{TRIP_ID} AS trip_id", "date(pickup_at) AS pickup_date")
-    )
-
-
-def repeats(trips: DataFrame) -> DataFrame:
-    """The trips that repeat a ride, each with the ride's original: its trip of the least file and row number."""
-    return _with_originals(trips).selectExpr(
-        "trip_id", "original_trip_id", "source_file = original.source_file AS same_file", "ride_trips", "total_amount"
+        .selectExpr(f"{TRIP_ID} AS trip_id", "original_trip_id", same_file, "ride_trips", "total_amount")
     )
 
 
@@ -60,17 +57,18 @@ def near_repeats(trips: DataFrame, max_drift_seconds: float = 60) -> DataFrame:
     return groups.withColumnRenamed("id", "trip_id")
 
 
+def _charges_and_reversals(rows: DataFrame) -> DataFrame:
+    """The fact's trips, and the latest negative rows of the positions that hold none, with their absolute ``amount``."""
+    latest = latest_version(rows.withColumn("is_trip", ~F.expr(IS_REJECTED)), TRIP_KEY, ["is_trip", "loaded_at"])
+    return latest.where("is_trip OR total_amount < 0").withColumn("amount", F.abs("total_amount"))
+
+
 def reversals(rows: DataFrame) -> DataFrame:
     """Pair negative rows, which cleaning drops, one to one with the charged trips that they take back.
 
     ``rows`` are uncleaned. Within one charge, trips and reversals pair up in the order of file and row number.
     """
-    latest = latest_version(rows.withColumn("is_trip", ~F.expr(IS_REJECTED)), TRIP_KEY, ["is_trip", "loaded_at"])
-    entries = materialize(
-        latest.where("is_trip OR total_amount < 0")
-        .withColumn("amount", F.abs("total_amount"))
-        .select(*_CHARGE, "is_trip", *TRIP_KEY)
-    )
+    entries = materialize(_charges_and_reversals(rows).select(*_CHARGE, "is_trip", *TRIP_KEY))
     reversed_charges = entries.where("NOT is_trip").select(*_CHARGE).distinct()
     numbered = materialize(
         running_total(
@@ -93,25 +91,29 @@ def reversals(rows: DataFrame) -> DataFrame:
     )
 
 
-def net_revenue(trips: DataFrame, rows: DataFrame) -> DataFrame:
+def net_revenue(rows: DataFrame) -> DataFrame:
     """Per pickup date, the trips and cents that are ``gross``, ``reversed``, ``repeated`` and ``net`` of these two.
 
-    ``rows`` are the uncleaned rows behind ``trips``. A trip that is both counts once, as reversed.
+    ``rows`` are uncleaned. A reversal takes back a repeat of its charge if there is one, and only otherwise a ride.
+    So a ride that was sent twice and reversed once has earned its total once.
     """
-    charge = ("trip_id", "pickup_date", "total_amount")
-    suspects = [reversals(rows).selectExpr(*charge, "true AS is_reversed"), _with_originals(trips).select(*charge)]
-    kind = F.expr("if(any(is_reversed), 'reversed', 'repeated') AS kind")
-    deductions = union_all(suspects).groupBy(*charge).agg(kind)
-    entries = union_all([trips.selectExpr("pickup_date", "total_amount", "'gross' AS kind"), deductions])
-    figures = (
-        F.expr(f"sum(if(kind = '{name}', {amount}, 0)) AS {name}_{unit}")
-        for name in ("gross", "reversed", "repeated")
-        for unit, amount in (("trips", "1"), ("cents", "cents"))
+    charges = (
+        _charges_and_reversals(rows)
+        .groupBy(*_CHARGE, "trip_distance")
+        .agg(F.expr("count_if(is_trip) AS trips"), F.expr("count_if(NOT is_trip) AS reversals"))
+        .groupBy(*_CHARGE)
+        .agg(
+            F.expr("sum(trips) AS gross"),
+            F.expr("least(sum(trips), sum(reversals)) AS reversed"),
+            F.expr("count_if(trips > 0) AS rides"),
+        )
+        .where("gross > 0")
+        .withColumn("net", F.expr("least(rides, gross - reversed)"))
+        .withColumns({"repeated": F.expr("gross - reversed - net"), "cents": cents("amount")})
     )
-    return (
-        entries.withColumn("cents", cents("total_amount"))
-        .groupBy("pickup_date")
-        .agg(*figures)
-        .withColumn("net_trips", F.expr("gross_trips - reversed_trips - repeated_trips"))
-        .withColumn("net_cents", F.expr("gross_cents - reversed_cents - repeated_cents"))
+    figures = (
+        F.expr(f"sum({kind} * {each}) AS {kind}_{unit}")
+        for kind in ("gross", "reversed", "repeated", "net")
+        for unit, each in (("trips", "1"), ("cents", "cents"))
     )
+    return charges.groupBy(F.expr("date(pickup_at) AS pickup_date")).agg(*figures)

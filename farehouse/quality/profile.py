@@ -1,6 +1,6 @@
 """Profiles of loaded values, for spotting drift and setting check limits."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farehouse.functions import clock
@@ -8,8 +8,13 @@ from farehouse.functions.numbers import is_finite
 from farehouse.sources.fields import LINEAGE, LOAD
 from farehouse.storage.scratch import materialize
 
-# Values are compared in bands that double in width: below 1, below 2, below 4 and so on, the last one open.
-_DRIFT_BANDS = 10
+# Values are compared in bands: negative, below 1, below 2, below 4 and so on, from 1024 up, and null or NaN.
+_BAND_EDGES = (0, *(2**power for power in range(11)))
+_BANDS = len(_BAND_EDGES) + 2
+# Chance alone seldom gives a load of n rows an index above this divided by n.
+_CHANCE_INDEX = 20
+# Shares are cut to so many steps, which bounds what their exact median has to hold.
+_SHARE_STEPS = 10_000
 
 
 def column_profile(rows: DataFrame) -> DataFrame:
@@ -50,36 +55,34 @@ def column_profile(rows: DataFrame) -> DataFrame:
     )
 
 
-def value_drift(staged: DataFrame, limit: float = 0.1) -> DataFrame:
-    """Per file, load and metric, the population ``stability_index`` of its rows against all other loads'.
+def value_drift(rows: DataFrame, limit: float = 0.1) -> DataFrame:
+    """Per file, load and metric, the population ``stability_index`` of its uncleaned rows against the usual load.
 
-    The index is 0 for equal distributions, and a load ``has_drifted`` above ``limit``. Every band
-    is given half a row on both sides, which keeps the index finite where one is empty.
+    The usual load has, in each band, the median of all loads' shares, so a few bad loads do not move it. That takes
+    three loads; with fewer the index is null. It is 0 for equal distributions, and a load ``has_drifted`` if it is
+    above ``limit`` by more than chance. Every band is given half a row, which keeps the index finite.
     """
     metrics = {
         "total_amount": F.col("total_amount"),
         "trip_distance": F.col("trip_distance"),
         "trip_duration_minutes": clock.minutes_crossed("pickup_at", "dropoff_at").cast("double"),
     }
-    band = " + ".join(f"int(value >= {2**power})" for power in range(_DRIFT_BANDS - 1))
-    counts = ", ".join(f"count_if(band = {number})" for number in range(_DRIFT_BANDS))
+    edges_passed = " + ".join(f"int(value >= {edge})" for edge in _BAND_EDGES)
+    counts = ", ".join(f"count_if(band = {number})" for number in range(_BANDS))
     by_load = materialize(
-        staged.withColumns(metrics)
+        rows.withColumns(metrics)
         .unpivot(list(LOAD), list(metrics), "metric", "value")
-        .withColumn("band", F.expr(band))
+        .withColumn("band", F.expr(f"if(value IS NULL OR isnan(value), {_BANDS - 1}, {edges_passed})"))
         .groupBy(*LOAD, "metric")
-        .agg(F.expr(f"posexplode(array({counts})) AS (band, own)"))
+        .agg(F.count("*").alias("row_count"), F.expr(f"posexplode(array({counts})) AS (band, own)"))
     )
-    overall = by_load.groupBy("metric", "band").agg(F.sum("own").alias("overall"))
-
-    def share(rows: Column) -> Column:
-        return (rows + 0.5) / F.sum(rows + 0.5).over(Window.partitionBy(*LOAD, "metric"))
-
-    own, others = F.col("own"), F.col("overall") - F.col("own")
+    usual = by_load.groupBy("metric", "band").agg(
+        F.expr(f"if(count(*) >= 3, median(own * {_SHARE_STEPS} div row_count), NULL) AS usual_steps")
+    )
+    seen, expected = F.col("own") + 0.5, F.col("usual_steps") * F.col("row_count") / _SHARE_STEPS + 0.5
     return (
-        by_load.join(overall, ["metric", "band"])
-        .withColumn("term", (share(own) - share(others)) * F.log(share(own) / share(others)))
-        .groupBy(*LOAD, "metric")
-        .agg(F.sum(own).alias("row_count"), F.when(F.sum(others) > 0, F.sum("term")).alias("stability_index"))
-        .withColumn("has_drifted", F.coalesce(F.col("stability_index") > limit, F.lit(False)))
+        by_load.join(usual, ["metric", "band"])
+        .groupBy(*LOAD, "metric", "row_count")
+        .agg(F.sum((seen - expected) * F.log(seen / expected) / (F.col("row_count") + _BANDS / 2)).alias("stability_index"))
+        .withColumn("has_drifted", F.expr(f"(stability_index > {limit} + {_CHANCE_INDEX} / row_count) IS TRUE"))
     )

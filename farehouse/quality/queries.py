@@ -18,6 +18,7 @@ from farehouse.sources.fields import LINEAGE
 from farehouse.sources.landing import archive_deliveries
 from farehouse.sources.tables import read_table
 from farehouse.sources.trip_files import inspect_files
+from farehouse.storage import files
 from farehouse.storage.scratch import scratch_folder
 from farehouse.storage.warehouse import Warehouse
 
@@ -95,8 +96,11 @@ def trip_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_value_drift(spark: SparkSession, folder: str) -> DataFrame:
-    """How far each load's amounts, distances and durations are from all other loads', as after a change of unit."""
-    return value_drift(models_in(spark, folder).staged_trips)
+    """How far each load's amounts, distances and durations are from the usual load's, as after a change of unit."""
+    rows = models_in(spark, folder).typed_rows
+    if files.exists(spark, f"{folder}/trip_loads.parquet"):
+        rows = rows.unionByName(Models(spark, folder, "trip_loads").typed_rows)
+    return value_drift(rows)
 
 
 def raw_cast_errors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -156,5 +160,4 @@ def reversed_trips(spark: SparkSession, folder: str) -> DataFrame:
 
 def net_revenue_by_date(spark: SparkSession, folder: str) -> DataFrame:
     """What each date really earned: its gross revenue, less reversed charges and rides that were counted again."""
-    models = models_in(spark, folder)
-    return duplicates.net_revenue(models.trips, models.typed_rows)
+    return duplicates.net_revenue(models_in(spark, folder).typed_rows)

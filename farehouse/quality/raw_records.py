@@ -85,9 +85,9 @@ def key_drift(raw: DataFrame) -> DataFrame:
 def key_collapses(raw: DataFrame) -> DataFrame:
     """Trip keys whose latest load holds several different valid records, of which the fact keeps one.
 
-    Only rows without a row number can collapse: numbered rows of one key and load are copies.
+    Rows without a row number are the usual cause. Records are compared by a digest of their exact text.
     """
-    valid = type_records(raw.where("source_row_number IS NULL").withColumn("record", F.col("src"))).where(IS_VALID)
+    valid = type_records(raw.withColumn("record", F.unhex(F.sha2("src", 256)))).where(IS_VALID)
     by_load = (
         valid.groupBy(*LINEAGE, "record")
         .count()

@@ -1,12 +1,21 @@
--- Each date's trips and cents, less the reversed trips and the other repeats of a ride.
-WITH judged AS (
-    SELECT pickup_date, round(100 * total_amount)::BIGINT AS cents,
+-- Each date's trips and cents. The reversals of a charge take back its repeats first, and then its rides.
+WITH latest AS (SELECT DISTINCT ON (trip_id) * FROM ($history_rows) ORDER BY is_valid DESC, loaded_at DESC),
+charges AS (
+    SELECT *, trip_id IN (SELECT trip_id FROM ($repeated_rides)) AS is_repeat, dense_rank() OVER (
+        ORDER BY vendor_id, pickup_at, dropoff_at, pickup_location_id, dropoff_location_id, abs(total_amount)
+    ) AS charge
+    FROM latest
+    WHERE is_valid OR total_amount < 0
+),
+judged AS (
+    SELECT pickup_at::DATE AS pickup_date, is_valid, TRY_CAST(round(100 * total_amount) AS BIGINT) AS cents,
         CASE
-            WHEN trip_id IN (SELECT trip_id FROM ($reversed_trips)) THEN 'reversed'
-            WHEN trip_id IN (SELECT trip_id FROM ($repeated_rides)) THEN 'repeated'
+            WHEN row_number() OVER (PARTITION BY charge, is_valid ORDER BY is_repeat DESC)
+                <= count() FILTER (NOT is_valid) OVER (PARTITION BY charge) THEN 'reversed'
+            WHEN is_repeat THEN 'repeated'
             ELSE 'net'
         END AS kind
-    FROM ($trip_fact)
+    FROM charges
 )
 SELECT pickup_date, count() AS gross_trips, sum(cents)::BIGINT AS gross_cents,
     count() FILTER (kind = 'reversed') AS reversed_trips,
@@ -16,4 +25,5 @@ SELECT pickup_date, count() AS gross_trips, sum(cents)::BIGINT AS gross_cents,
     count() FILTER (kind = 'net') AS net_trips,
     sum(if(kind = 'net', cents, 0))::BIGINT AS net_cents
 FROM judged
+WHERE is_valid
 GROUP BY pickup_date

@@ -10,16 +10,20 @@ _TRIP_ROWS = f"""
     mta_tax double, tip_amount double, tolls_amount double, improvement_surcharge double,
     total_amount double, congestion_surcharge double, airport_fee double
 """
+_DELIVERIES = "file_name string, delivered_at timestamp_ntz, content binary"
 
 SCHEMAS = {
     # Flat, uncleaned rows of every load so far, and of the next batch.
     "trip_records": _TRIP_ROWS,
     "trip_reloads": f"{_TRIP_ROWS}, access_fee double",
+    # Later loads, which no fact has been built from.
+    "trip_loads": _TRIP_ROWS,
     # File rows as JSON text, with row numbers and from before these were recorded.
     "raw_trips": f"{_LINEAGE}, src string",
     "raw_trips_legacy": "source_file string, loaded_at timestamp_ntz, src string",
-    # The bytes of every delivered trip file.
-    "trip_files": "file_name string, delivered_at timestamp_ntz, content binary",
+    # The bytes of every delivered trip file, and of the next deliveries.
+    "trip_files": _DELIVERIES,
+    "trip_files_next": _DELIVERIES,
     # The zone list in use, and the CSV text of its downloaded editions.
     "zone_lookup": "locationid bigint, borough string, zone string, service_zone string",
     "zone_files": "fetched_at timestamp_ntz, content string",

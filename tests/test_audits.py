@@ -1,15 +1,16 @@
 """What the audits hand on and find, beyond the rows that their queries return."""
 
+from datetime import datetime
+
 import pytest
 
 from farehouse.models import staging
-from farehouse.models.fact import with_measures
 from farehouse.quality import deliveries, duplicates, raw_records, reloads
 from farehouse.quality.profile import value_drift
 from farehouse.quality.reconciliation import row_coverage
 from farehouse.sources.landing import archive_deliveries
 from farehouse.sources.trip_files import inspect_files
-from tests.builders import FIRST_LOAD, SECOND_LOAD, frame, parquet_bytes, raw_row, record, trip, trips_of
+from tests.builders import FIRST_LOAD, SECOND_LOAD, as_json, frame, parquet_bytes, raw_row, record, trip
 
 
 def typed(spark, rows):
@@ -69,18 +70,38 @@ def test_a_load_is_incomplete_with_gaps_or_an_early_end(spark):
     assert [row[2:] for row in found] == [(130, 130, 130, 0, 0, True), (7, 4, 127, 123, 3, False)]
 
 
-def test_a_trip_that_is_repeated_and_reversed_is_deducted_once(spark):
-    rows = [trip(1), trip(2), trip(3), trip(4, total_amount=-13.5), trip(5, total_amount=-13.5), trip(6, seconds=60)]
-    (day,) = duplicates.net_revenue(with_measures(trips_of(spark, rows)), typed(spark, rows)).collect()
-    assert day[1:] == (4, 5400, 2, 2700, 1, 1350, 1, 1350)
+def test_a_reversal_takes_back_a_repeat_before_the_ride_itself(spark):
+    sent_and_reversed = [(1, 1), (2, 1), (3, 1), (2, 3), (0, 1)]
+    rows = [
+        trip(10 * day + number, datetime(2024, 1, day), total_amount=total)
+        for day, (sent, taken_back) in enumerate(sent_and_reversed, 1)
+        for number, total in enumerate([10] * sent + [-10] * taken_back)
+    ]
+    days = duplicates.net_revenue(typed(spark, rows)).orderBy("pickup_date")
+    figures = days.select("gross_trips", "reversed_trips", "repeated_trips", "net_trips", "net_cents").collect()
+    assert figures == [(1, 1, 0, 0, 0), (2, 1, 0, 1, 1000), (3, 1, 1, 1, 1000), (2, 2, 0, 0, 0)]
+
+
+def test_among_four_loads_only_the_one_in_cents_has_drifted(spark):
+    def load(name, factor):
+        return [trip(row, source_file=name, total_amount=(12 + row % 30) * factor) for row in range(60)]
+
+    rows = [*load("a", 1), *load("b", 1), *load("c", 1), *load("cents", 100)]
+    drifted = value_drift(typed(spark, rows)).where("has_drifted").select("source_file", "metric", "row_count")
+    assert drifted.collect() == [("cents", "total_amount", 60)]
+    assert value_drift(typed(spark, rows[120:])).where("stability_index IS NOT NULL OR has_drifted").isEmpty()
+
+
+def test_json_that_runs_on_booleans_and_bare_dates_are_cast_errors(spark):
+    records = [as_json() + ',"x":1', as_json(total_amount=True), as_json(tpep_pickup_datetime="2024-01-15")]
+    raw = frame(spark, "raw_trips", [raw_row(row, src) for row, src in enumerate(records)])
+    found = raw_records.untypable_records(raw).orderBy("source_row_number").select("errors.field")
+    assert found.collect() == [(["$"],), (["total_amount"],), (["tpep_pickup_datetime"],)]
 
 
-def test_a_load_in_another_unit_has_drifted_in_that_metric_alone(spark):
-    usual = [trip(row, trip_distance=1 + row % 3) for row in range(60)]
-    in_tenths = [trip(row, trip_distance=10 + row % 3 * 10, loaded_at=SECOND_LOAD) for row in range(60)]
-    drifted = value_drift(typed(spark, usual + in_tenths)).where("has_drifted").collect()
-    assert {row.metric for row in drifted} == {"trip_distance"}
-    assert value_drift(typed(spark, usual)).where("stability_index IS NOT NULL OR has_drifted").isEmpty()
+def test_numbered_rows_that_differ_within_a_load_collapse_too(spark):
+    raw = frame(spark, "raw_trips", [raw_row(1, as_json(total_amount=total)) for total in (1, 2, 2)])
+    assert raw_records.key_collapses(raw).select("staged_rows", "lost_trips").collect() == [(3, 1)]
 
 
 def test_a_ride_sent_a_great_many_times_forms_one_group_without_pairing(spark):
