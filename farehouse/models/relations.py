@@ -3,13 +3,11 @@
 from dataclasses import replace
 
 from farehouse.sources.fields import FILE_MONTH_PATTERN, TRIP_KEY
+from farehouse.storage.catalog import Description
 from farehouse.storage.warehouse import Relation
 
-# All versions of a trip come from one file, while a correction can move it to any date. Keeping
-# rows by their file's month and hash bucket lets a merge find its matches in a few partitions.
-_BY_SOURCE_FILE = (
-    f"concat('m', regexp_extract(source_file, '{FILE_MONTH_PATTERN}', 0), '-b', pmod(xxhash64(source_file), $buckets))"
-)
+# The split of the fact that holds the few trips dated far from their file's month, which would make many tiny files.
+STRAY_PICKUPS = "stray"
 
 
 def by_month(column: str) -> str:
@@ -17,8 +15,24 @@ def by_month(column: str) -> str:
     return f"left(string({column}), 7)"
 
 
-# Every row of the trip files, uncleaned: the record as ``src``, with its file, row number and load time.
-RAW_TRIPS = Relation("raw", "yellow_taxi_trips")
+_FILE_MONTH = f"regexp_extract(ifnull(source_file, ''), '{FILE_MONTH_PATTERN}', 0)"
+_PICKUP_MONTH = by_month("date(pickup_at)")
+_DAY_OF_FILE_MONTH = f"datediff(date(pickup_at), try_cast({_FILE_MONTH} AS date))"
+
+_LINEAGE = {
+    "source_file": "The name of the trip file that the row came from.",
+    "source_row_number": "The row's position in that file, from 1. Null in loads from before it was recorded.",
+    "loaded_at": "When this version of the row was loaded.",
+}
+
+RAW_TRIPS = Relation(
+    "raw",
+    "yellow_taxi_trips",
+    description=Description(
+        "Every row of the trip files as it was delivered, uncleaned.",
+        {"src": "The whole row as one record, with the file's own field names and values.", **_LINEAGE},
+    ),
+)
 
 # What became of each file in a full reload, in the ingest stream and in the checks before a load.
 LOAD_REPORT = Relation("raw", "load_report")
@@ -27,8 +41,16 @@ FILE_CHECKS = Relation("raw", "file_checks")
 
 # The zone list as loaded, and the two staging views.
 ZONE_LIST = Relation("transform", "taxi_zone_lookup")
-STAGED_TRIPS = Relation("transform", "stg_yellow_taxi_trips", "view")
-STAGED_ZONES = Relation("transform", "stg_taxi_zones", "view")
+STAGED_TRIPS = Relation(
+    "transform",
+    "stg_yellow_taxi_trips",
+    "view",
+    reads=(RAW_TRIPS,),
+    description=Description("The raw rows that are possible trips, typed and keyed. Older versions are included."),
+)
+STAGED_ZONES = Relation(
+    "transform", "stg_taxi_zones", "view", description=Description("The loaded zone list, typed, line for line.")
+)
 
 # Quarantines of the records that do not convert, and of the rows that cleaning drops.
 UNTYPABLE_RECORDS = Relation("raw", "untypable_records")
@@ -43,27 +65,68 @@ LOAD_QUALITY = Relation("transform", "load_quality", partition_by=by_month("load
 TEST_REPORT = Relation("transform", "data_test_report")
 TEST_FAILURES = Relation("transform", "data_test_failures")
 
+# The verdicts of the last release gate, and of the last model-by-model build.
+RELEASE_CHECKS = Relation("transform", "release_checks")
+BUILD_REPORT = Relation("transform", "build_report")
+
 # What analysts read.
-ZONES = Relation("marts", "dim_zones")
+ZONES = Relation(
+    "marts",
+    "dim_zones",
+    reads=(STAGED_ZONES,),
+    description=Description(
+        "The city's zones, with their boroughs. Names can repeat; ids do not.",
+        {"is_airport": "Whether the zone's name is exactly that of an airport."},
+    ),
+)
+# All versions of a trip come from one file, while a correction can move it to any date. So a merge looks for matches
+# by the file's month and rewrites data files, which hold runs of source rows, and a refresh reads by pickup month.
 FACT = Relation(
     "marts",
     "fct_taxi_trips",
     "incremental",
-    partition_by=_BY_SOURCE_FILE,
-    sort_by=("pickup_date",),
-    salt_by="pmod(source_row_number div 32768, 8)",
-    key=("trip_id",),
+    partition_by=f"concat('m', {_FILE_MONTH})",
+    split_by=f"if({_DAY_OF_FILE_MONTH} NOT BETWEEN -62 AND 92, '{STRAY_PICKUPS}', {_PICKUP_MONTH})",
+    cluster_by=f"if({_PICKUP_MONTH} = {_FILE_MONTH}, hash(source_file, source_row_number div 262144), 0)",
+    sort_by=TRIP_KEY,
+    key=TRIP_KEY,
+    reads=(STAGED_TRIPS, ZONES),
+    description=Description(
+        "One row for each trip, in its latest valid version, with its calendar columns and both zones.",
+        {
+            "trip_id": "The MD5 of source file and row number.",
+            "trip_duration_minutes": "The minute boundaries crossed between pickup and dropoff.",
+            "tip_pct_of_fare": "Tip divided by fare; null for a fare of 0. Cash tips go unrecorded.",
+            "revenue_per_mile": "Total divided by distance; null for a distance of 0.",
+            "is_airport_trip": "Whether either end is an airport.",
+            **_LINEAGE,
+        },
+    ),
+)
+DAILY_REVENUE = Relation(
+    "marts",
+    "mart_daily_revenue",
+    partition_by=by_month("pickup_date"),
+    reads=(FACT,),
+    description=Description("Revenue, tips and trip efficiency for each pickup date, borough and zone name."),
+)
+HOURLY_DEMAND = Relation(
+    "marts",
+    "agg_hourly_zone_demand",
+    partition_by=by_month("pickup_date"),
+    reads=(FACT,),
+    description=Description("Trips and revenue for each clock hour and pickup zone id."),
 )
-DAILY_REVENUE = Relation("marts", "mart_daily_revenue", partition_by=by_month("pickup_date"))
-HOURLY_DEMAND = Relation("marts", "agg_hourly_zone_demand", partition_by=by_month("pickup_date"))
 AIRPORT_DEMAND = Relation("marts", "agg_airport_demand", partition_by=by_month("window_start"))
 ROUTE_SKETCHES = Relation("marts", "agg_daily_route_sketches")
 RUN_SUMMARY = Relation("marts", "run_summary")
+DATA_DICTIONARY = Relation("marts", "data_dictionary")
 
 FACT_AND_MARTS = (FACT, DAILY_REVENUE, HOURLY_DEMAND)
 
 # The models of a build, each after those that it reads.
 MODELS = (STAGED_TRIPS, STAGED_ZONES, ZONES, *FACT_AND_MARTS)
+DESCRIBED = (RAW_TRIPS, *MODELS)
 
 
 def dashboard(data_set: str) -> Relation:
@@ -73,4 +136,4 @@ def dashboard(data_set: str) -> Relation:
 
 def trips_behind(mart: Relation) -> Relation:
     """A narrow stand-in for the fact, from which a stream refreshes one mart."""
-    return replace(FACT, layer="transform", name=f"trips_behind_{mart.name}", key=TRIP_KEY)
+    return replace(FACT, layer="transform", name=f"trips_behind_{mart.name}", description=Description())

@@ -18,13 +18,22 @@ from farehouse.storage.table import Version
 from farehouse.storage.warehouse import Relation, Warehouse, layer_name
 
 
-def define_views(warehouse: Warehouse, strict: bool = False) -> None:
-    """Define the two staging views. With ``strict``, reading a value that does not convert is an error."""
-    raw, raw_name = warehouse.read(relations.RAW_TRIPS), warehouse.sql_name(relations.RAW_TRIPS)
-    warehouse.create_view(relations.STAGED_TRIPS, staging.staging_query(raw, raw_name, strict))
+def define_trips_view(warehouse: Warehouse, raw_table: str, strict: bool = False) -> None:
+    """Stage the table named ``raw_table``. With ``strict``, reading a value that does not convert is an error."""
+    query = staging.staging_query(warehouse.spark.table(raw_table), raw_table, strict)
+    warehouse.create_view(relations.STAGED_TRIPS, query)
+
+
+def define_zones_view(warehouse: Warehouse) -> None:
     warehouse.create_view(relations.STAGED_ZONES, staged_zones_query(warehouse.sql_name(relations.ZONE_LIST)))
 
 
+def define_views(warehouse: Warehouse, strict: bool = False) -> None:
+    """Define the two staging views over the warehouse's own raw table and zone list."""
+    define_trips_view(warehouse, warehouse.sql_name(relations.RAW_TRIPS), strict)
+    define_zones_view(warehouse)
+
+
 def build_zones(warehouse: Warehouse, airports: Sequence[str] = AIRPORTS) -> DataFrame:
     """Replace the zone dimension, and return it."""
     return warehouse.store(relations.ZONES, flag_airports(warehouse.read(relations.STAGED_ZONES), airports))
@@ -137,8 +146,10 @@ def restate_zones(warehouse: Warehouse) -> DataFrame:
     def renamed(trips: DataFrame) -> DataFrame:
         return with_zones(trips.drop(*ZONE_COLUMNS), zones).selectExpr(*trips.columns)
 
-    names = F.struct(*ZONE_COLUMNS)
-    changed = renamed(fact.withColumn("before", names)).where(~names.eqNullSafe(F.col("before")))
+    def changed(trips: DataFrame) -> DataFrame:
+        names = F.struct(*ZONE_COLUMNS)
+        return renamed(trips.withColumn("before", names)).where(~names.eqNullSafe(F.col("before")))
+
     update(warehouse.table(relations.FACT), changed, renamed, track="pickup_date")
     refresh_marts(warehouse)
-    return changed.selectExpr("trip_id", *ZONE_COLUMNS, "before.is_airport_trip AS was_airport_trip")
+    return changed(fact).selectExpr("trip_id", *ZONE_COLUMNS, "before.is_airport_trip AS was_airport_trip")

@@ -11,7 +11,7 @@ from farehouse.models import relations
 from farehouse.models.marts import DAILY_MART, HOURLY_MART, Mart
 from farehouse.reports.dashboard import panels
 from farehouse.session import side_by_side
-from farehouse.storage.table import Table
+from farehouse.storage.table import Table, Version
 from farehouse.storage.warehouse import Relation, Warehouse
 
 
@@ -36,6 +36,12 @@ def _shifted(dates: set[date], days: range) -> set[date]:
     return {day + timedelta(n) for day in dates for n in days if date.min - day <= timedelta(n) <= date.max - day}
 
 
+def trips_on(fact: Table, version: Version, dates: set[date]) -> DataFrame:
+    """The trips picked up on ``dates``, read from the folders of their months and the small ones of stray pickups."""
+    splits = {relations.STRAY_PICKUPS, *(day.isoformat()[:7] for day in dates)}
+    return fact.read(version.only_splits(splits)).where(on_dates("pickup_date", dates))
+
+
 def refresh_mart(warehouse: Warehouse, mart: Mart, full: bool = False, source: Relation = relations.FACT) -> None:
     """Bring a mart up to date with the trips in ``source``, aggregating only the dates that changed.
 
@@ -50,7 +56,7 @@ def refresh_mart(warehouse: Warehouse, mart: Mart, full: bool = False, source: R
         table.replace(mart.aggregate(fact.read(current)), notes=notes)
     elif touched:
         stale = _shifted(touched, range(-mart.days_ahead, 1))
-        trips = fact.read(current).where(on_dates("pickup_date", _shifted(stale, range(mart.days_ahead + 1))))
+        trips = trips_on(fact, current, _shifted(stale, range(mart.days_ahead + 1)))
         is_stale, months = on_dates(mart.dated_by, stale), {day.isoformat()[:7] for day in stale}
         rows = table.read(stored.only(months)).where(~is_stale).unionByName(mart.aggregate(trips).where(is_stale))
         table.append(rows, replacing=months, notes=notes)

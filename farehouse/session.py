@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -17,15 +18,24 @@ _CONCURRENT_JOBS = 5
 
 
 def spark_session(settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Get or start a session. The library needs no particular settings and changes none."""
+    """Get or start a session. The library needs no particular settings."""
     return SparkSession.builder.appName("farehouse").config(map={**_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def with_settings(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A session like ``spark`` but for ``settings``, which jobs that run in the original never see."""
+    own = spark.newSession()
+    for name, value in {**dict(spark.conf.getAll.items() - own.conf.getAll.items()), **settings}.items():
+        if own.conf.isModifiable(name) or not name.startswith("spark."):
+            own.conf.set(name, value)
+    return own
+
+
 def side_by_side(spark: SparkSession, jobs: Iterable[Callable[[], object]]) -> list:
     """Run independent jobs at the same time, so that one fills the executors that another leaves idle.
 
     Returns their results in order. If any fails, its error is raised once all of them have ended.
     """
     with ThreadPoolExecutor(_CONCURRENT_JOBS) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(job)) for job in jobs]
     return [job.result() for job in running]

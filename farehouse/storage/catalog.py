@@ -1,47 +1,68 @@
 """Names in the Spark catalog, so that stored tables can be queried in plain SQL."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Iterable, Mapping
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
 
-def _identifier(name: str) -> str:
+class Description(NamedTuple):
+    """What a table or view holds, and what some of its columns mean."""
+
+    summary: str = ""
+    columns: Mapping[str, str] = {}
+
+
+def identifier(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
-def _literal(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+def literal(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'").replace("${", "$\\{") + "'"
 
 
 def column_list(columns: Mapping[str, str]) -> str:
     """Column names with their SQL types, as a schema in DDL."""
-    return ", ".join(f"{_identifier(name)} {data_type}" for name, data_type in columns.items())
+    return ", ".join(f"{identifier(name)} {data_type}" for name, data_type in columns.items())
 
 
 def create_database(spark: SparkSession, name: str, location: str) -> None:
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION {_literal(location)}")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION {literal(location)}")
+
+
+def create_view(spark: SparkSession, name: str, query: str, columns: Iterable[str], description: Description) -> None:
+    """Define or replace a view, with comments that ``DESCRIBE`` shows. ``columns`` are those of the query."""
+    comments = {column: f" COMMENT {literal(text)}" for column, text in description.columns.items()}
+    described = f"({', '.join(identifier(column) + comments.get(column, '') for column in columns)})" if comments else ""
+    spark.sql(f"CREATE OR REPLACE VIEW {name} {described} COMMENT {literal(description.summary)} AS {query}")
+
 
+def _partition(folder: str) -> str:
+    return f"PARTITION (table_folder = {literal(folder)})"
 
-def create_view(spark: SparkSession, name: str, query: str) -> None:
-    spark.sql(f"CREATE OR REPLACE VIEW {name} AS {query}")
 
+def _add_folders(spark: SparkSession, table: str, root: str, folders: Collection[str]) -> None:
+    if folders:
+        partitions = (f"{_partition(folder)} LOCATION {literal(f'{root}/{folder}')}" for folder in folders)
+        spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {' '.join(partitions)}")
 
-def publish(
-    spark: SparkSession, name: str, number: int, columns: Mapping[str, str], root: str, folders: Sequence[str]
-) -> None:
-    """Point the view ``name`` at version ``number`` of a table, which consists of ``folders``.
 
-    Each version is an external table of its own, and swapping the view is one step for readers.
-    The version before stays registered for queries under way; older ones lose only their name.
-    """
-    external = f"{name}__v{number}"
+def create_external(spark: SparkSession, table: str, columns: Mapping[str, str], root: str, folders: Collection[str]) -> None:
+    """Name ``folders`` of Parquet files under ``root`` as one table. Dropping it, or any of them, deletes no file."""
     spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {external} ({column_list(columns)}, table_folder int)"
-        f" USING parquet PARTITIONED BY (table_folder) LOCATION {_literal(root)}"
+        f"CREATE TABLE IF NOT EXISTS {table} ({column_list(columns)}, table_folder string)"
+        f" USING parquet PARTITIONED BY (table_folder) LOCATION {literal(root)}"
     )
-    if folders:
-        partitions = (f"PARTITION (table_folder = {i}) LOCATION {_literal(path)}" for i, path in enumerate(folders))
-        spark.sql(f"ALTER TABLE {external} ADD IF NOT EXISTS {' '.join(partitions)}")
-    create_view(spark, name, f"SELECT {', '.join(map(_identifier, columns))} FROM {external}")
-    if number > 2:
-        spark.sql(f"DROP TABLE IF EXISTS {name}__v{number - 2}")
+    _add_folders(spark, table, root, folders)
+
+
+def has_folder(spark: SparkSession, table: str, folder: str) -> bool:
+    return bool(spark.sql(f"SHOW PARTITIONS {table} {_partition(folder)}").collect())
+
+
+def reuse_external(spark: SparkSession, old: str, table: str, root: str, added: Collection[str], gone: Collection[str]) -> None:
+    """Make ``table`` out of the external table ``old``, telling the catalog only which folders differ."""
+    if gone:
+        spark.sql(f"ALTER TABLE {old} DROP IF EXISTS {', '.join(map(_partition, gone))}")
+    _add_folders(spark, old, root, added)
+    spark.sql(f"ALTER TABLE {old} RENAME TO {table}")

@@ -32,9 +32,23 @@ def make_folder(spark: SparkSession, path: str) -> None:
 def make_temporary_folder(spark: SparkSession, parent: str) -> str:
     """Make a new, uniquely named folder that lasts until the application ends."""
     storage, location = _locate(spark, posixpath.join(parent, f"farehouse-{uuid.uuid4().hex}"))
+    location = storage.makeQualified(location)
     storage.mkdirs(location)
     storage.deleteOnExit(location)
-    return storage.makeQualified(location).toString()
+    return location.toString()
+
+
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that this run has made under a name of its own."""
+    storage, location = _locate(spark, path)
+    storage.delete(location, True)
+    storage.cancelDeleteOnExit(location)
+
+
+def size(spark: SparkSession, folder: str) -> int:
+    """The bytes of all files in a folder."""
+    storage, location = _locate(spark, folder)
+    return storage.getContentSummary(location).getLength()
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:

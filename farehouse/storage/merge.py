@@ -1,27 +1,24 @@
-"""Change a stored table in part, at a cost that follows the partitions concerned and not the table."""
+"""Change a stored table in part, at a cost that follows the data files concerned and not the table."""
 
-from collections.abc import Callable, Sequence
+from collections import Counter
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import replace
 from functools import partial
-from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farehouse.operators.versions import version_rank
 from farehouse.session import side_by_side
-from farehouse.storage.table import Table, Version, columns_of
+from farehouse.storage import files
+from farehouse.storage.scratch import materialize, passing_scratch
+from farehouse.storage.table import FOLDER, Table, Version, columns_of, place_of
 
-# Up to this many counted keys, some tens of megabytes, are broadcast to the partitions that they rewrite.
+# Up to this many counted keys, some tens of megabytes, are broadcast to the files that lose them.
 MAX_BROADCAST_KEYS = 500_000
-
-
-class _Contest(NamedTuple):
-    """How the rows of one side of a merge fare against the other side's in one partition."""
-
-    rows: int
-    beaten: int
-    rivals: int
+# Up to this many values of the key's first column are listed in the scan for matches; more are given as a range.
+MAX_LISTED_VALUES = 1000
+SMALL_FILE_BYTES = 32 * 1024 * 1024
 
 
 def _sync_columns(table: Table, base: Version, columns: dict[str, str]) -> Version:
@@ -39,86 +36,75 @@ def _sync_columns(table: Table, base: Version, columns: dict[str, str]) -> Versi
     return replace(base, columns=columns, dropped_columns=[], folders=folders)
 
 
-def _count_matches(
-    table: Table, stored: Version, incoming: Version, key: Sequence[str], newer_by: Sequence[str], track: str
-) -> list[Row]:
-    """One row per partition of the batch. Only keys and versions are joined here.
+def _could_match(batch: DataFrame, column: str) -> Column:
+    """A filter to the batch's values of a column, by which Parquet skips the row groups that have none of them."""
+    values, stored = batch.select(column).distinct().limit(MAX_LISTED_VALUES + 1).collect(), F.col(column)
+    if len(values) > MAX_LISTED_VALUES:
+        return stored.between(*batch.agg(F.min(column), F.max(column)).first()) | stored.isNull()
+    return stored.isin([value for (value,) in values if value is not None]) | stored.isNull()
 
-    Of its ``stored`` rows some are ``overwritten``, and of its ``incoming`` rows some are ``outdated``.
-    ``touched`` lists the values of ``track`` in the incoming and the overwritten rows.
+
+def find_matches(
+    table: Table, stored: Version, incoming: Version, key: Sequence[str], newer_by: Sequence[str] = (), track: str = "NULL"
+) -> DataFrame:
+    """A row for each key of both sides: whether the incoming row ``wins``, and the ``folder`` of the row that loses.
+
+    Only keys, versions and the stored value of ``track`` are read, and only in the partitions of the batch.
     """
     batch, rank = table.read(incoming), version_rank(newer_by)
-    is_outdated = F.col("offered") <= rank if newer_by else F.lit(False)
-    fate = F.when(F.isnull("offered"), "unmatched").when(is_outdated, "outdated").otherwise("overwritten")
-    described = F.expr(stored.partition_by).alias("part"), F.expr(track).alias("tracked")
+    offers = batch.select(*key, rank, F.expr(FOLDER)).toDF(*(f"offered_{name}" for name in (*key, "rank", "folder")))
+    rivals = table.read(stored.only(incoming.partitions())).withColumn("stored_folder", F.expr(FOLDER))
+    wins = F.col("offered_rank") > rank if newer_by else F.lit(True)
     return (
-        table.read(stored.only(incoming.partitions()))
-        .join(batch.select(*key, rank.alias("offered")), list(key), "left")
-        .select(*described, fate.alias("fate"))
-        .union(batch.select(*described, F.lit("incoming")))
-        .groupBy("part", "tracked", "fate")
-        .count()
-        .groupBy("part")
-        .agg(
-            F.expr("sum(if(fate != 'incoming', count, 0)) AS stored"),
-            F.expr("sum(if(fate = 'overwritten', count, 0)) AS overwritten"),
-            F.expr("sum(if(fate = 'incoming', count, 0)) AS incoming"),
-            F.expr("sum(if(fate = 'outdated', count, 0)) AS outdated"),
-            F.expr("collect_set(string(tracked)) FILTER (WHERE fate IN ('incoming', 'overwritten')) AS touched"),
-        )
-        .collect()
+        rivals.where(_could_match(batch, key[0]))
+        .join(offers, [F.col(name).eqNullSafe(F.col(f"offered_{name}")) for name in key])
+        .withColumn("wins", wins)
+        .selectExpr(*key, "wins", "if(wins, stored_folder, offered_folder) AS folder", f"string({track}) AS tracked")
     )
 
 
-def _without_beaten(
-    table: Table,
-    key: Sequence[str],
-    rank: Column,
-    side: Version,
-    other_side: Version,
-    contests: dict[str, _Contest],
-    wins_ties: bool,
-) -> list[str]:
-    """The folders of one side of a merge, without its rows that a row of the other side beats.
-
-    A partition is written again only if it loses some of its rows but not all. Against few rivals
-    that takes no shuffle.
+def _without_losers(table: Table, side: Version, key: Sequence[str], losers: DataFrame, losses: Mapping[str, int]) -> list[str]:
+    """The folders of one side of a merge, without the rows that have the keys of ``losers``.
+
+    Only a data file that loses rows is written again, and against few keys that takes no shuffle.
     """
-    affected = {part: contest for part, contest in contests.items() if contest.beaten}
-    partly = {part: contest for part, contest in affected.items() if contest.beaten < contest.rows}
-    if not partly:
-        return side.without(affected).folders
-    rivals = table.read(other_side.only(partly)).select(*key, rank).toDF(*(f"rival_{name}" for name in (*key, "rank")))
-    are_few = sum(contest.rivals for contest in partly.values()) <= MAX_BROADCAST_KEYS
-    is_beaten = [
-        *(F.col(name) == F.col(f"rival_{name}") for name in key),
-        F.col("rival_rank") > rank if wins_ties else F.col("rival_rank") >= rank,
-    ]
-    kept = table.read(side.only(partly)).join(F.broadcast(rivals) if are_few else rivals, is_beaten, "left_anti")
-    return side.without(affected).folders + table.write(kept, side.partition_by, gathered=are_few)
+    untouched = [folder for folder in side.folders if folder not in losses]
+    rewritten, are_few = list(losses), sum(losses.values()) <= MAX_BROADCAST_KEYS
+    if not are_few:
+        sizes = table.read(replace(side, folders=rewritten)).groupBy(F.expr(FOLDER)).count().collect()
+        rewritten = [folder for folder, rows in sizes if rows > losses[folder]]
+    if not rewritten:
+        return untouched
+    lost = losers.select(*key).toDF(*(f"lost_{name}" for name in key))
+    is_lost = [F.col(name).eqNullSafe(F.col(f"lost_{name}")) for name in key]
+    kept = table.read(replace(side, folders=rewritten)).join(F.broadcast(lost) if are_few else lost, is_lost, "left_anti")
+    return untouched + table.write(kept, side.partition_by, gathered=are_few)
 
 
 def _resolve_matches(
     table: Table, stored: Version, incoming: Version, key: Sequence[str], newer_by: Sequence[str], track: str
 ) -> tuple[list[str], dict]:
     """The folders that hold the winner of every key, and the notes of the merge."""
-    counts = _count_matches(table, stored, incoming, key, newer_by, track)
-    of_stored = {row.part: _Contest(row.stored, row.overwritten, rivals=row.incoming) for row in counts}
-    of_incoming = {row.part: _Contest(row.incoming, row.outdated, rivals=row.stored) for row in counts}
-    prune = partial(_without_beaten, table, key, version_rank(newer_by))
-    old_folders, new_folders = side_by_side(
-        table.spark,
-        [
-            partial(prune, stored, incoming, of_stored, wins_ties=bool(newer_by)),
-            partial(prune, incoming, stored, of_incoming, wins_ties=not newer_by),
-        ],
-    )
-    notes = {
-        "inserted": sum(row.incoming - row.overwritten - row.outdated for row in counts),
-        "updated": sum(row.overwritten for row in counts),
-        "touched": sorted({value for row in counts if row.incoming > row.outdated for value in row.touched}),
-    }
-    return old_folders + new_folders, notes
+    matches, losses = None, []
+    if stored.only(incoming.partitions()).folders:
+        matches = materialize(find_matches(table, stored, incoming, key, newer_by, track))
+        losses = matches.groupBy("wins", "folder").agg(F.count("*"), F.collect_set("tracked")).collect()
+
+    def settle(side: Version, when_incoming_wins: bool) -> list[str]:
+        its_losses = {folder: rows for wins, folder, rows, _ in losses if wins == when_incoming_wins}
+        if not its_losses:
+            return side.folders
+        return _without_losers(table, side, key, matches.where(F.col("wins") == when_incoming_wins), its_losses)
+
+    def settle_incoming() -> tuple[list[str], int, list[str]]:
+        folders = settle(incoming, False)
+        winners = table.read(replace(incoming, folders=folders))
+        return folders, *winners.agg(F.count("*"), F.collect_set(F.expr(f"string({track})"))).first()
+
+    old_folders, (new_folders, written, touched) = side_by_side(table.spark, [partial(settle, stored, True), settle_incoming])
+    updated = sum(rows for wins, _, rows, _ in losses if wins)
+    touched = sorted({*touched, *(value for wins, _, _, values in losses if wins for value in values)})
+    return old_folders + new_folders, {"inserted": written - updated, "updated": updated, "touched": touched}
 
 
 def merge(
@@ -137,7 +123,8 @@ def merge(
     notes give the numbers ``inserted`` and ``updated``; a merge that creates the table leaves none.
 
     Args:
-        key: unique in the batch and never null. Rows with the same key must have the same partition.
+        key: unique in the batch; null matches null. Rows with the same key must have the same partition.
+            The search for matches skips row groups by its first column.
         newer_by: if given, a match is overwritten only by a row that is greater in these columns.
         widen: completes the batch's rows after their shuffle, so that derived columns need not travel.
         track: a column with few values. The notes list as ``touched`` those whose rows may have changed.
@@ -152,29 +139,40 @@ def merge(
     incoming = replace(stored, folders=table.write(batch, stored.partition_by, gathered=True))
     folders, notes = incoming.folders, {}
     if stored.number:
-        folders, notes = _resolve_matches(table, stored, incoming, key, newer_by, track or "NULL")
+        with passing_scratch(table.spark):
+            folders, notes = _resolve_matches(table, stored, incoming, key, newer_by, track or "NULL")
     merged = stored.next(folders=folders, notes=notes, **changes)
     if before_commit:
         before_commit(table.read(merged))
     return table.commit(merged)
 
 
-def update(table: Table, changing: DataFrame, change: Callable[[DataFrame], DataFrame], track: str) -> Version:
-    """Apply ``change`` to the partitions that hold the ``changing`` rows, noting their ``track`` as :func:`merge` does.
+def update(table: Table, is_changing: Callable[[DataFrame], DataFrame], change: Callable[[DataFrame], DataFrame], track: str) -> Version:
+    """Apply ``change`` to the data files with a row that ``is_changing`` keeps, noting ``track`` as :func:`merge` does.
 
     ``change`` must keep the columns, leave all other rows as they are and move none to another partition.
     """
-    stored = table.latest()
-    touched = dict(changing.groupBy(F.expr(stored.partition_by)).agg(F.collect_set(track)).collect())
+    stored, touched = table.latest(), {}
+    if stored.folders:
+        changing = is_changing(table.read(stored).withColumn("stored_folder", F.expr(FOLDER)))
+        touched = dict(changing.groupBy("stored_folder").agg(F.collect_set(track)).collect())
     notes = {"touched": sorted({str(value) for values in touched.values() for value in values})}
-    folders = table.write(change(table.read(stored.only(touched))), stored.partition_by, gathered=True)
-    return table.commit(stored.next(folders=stored.without(touched).folders + folders, notes=notes))
+    return _rewrite(table, stored, list(touched), change, notes)
 
 
-def compact(table: Table) -> Version:
-    """Rewrite each partition that many small merges have spread over several folders. No row changes."""
+def compact(table: Table, small_bytes: int = SMALL_FILE_BYTES) -> Version:
+    """Gather the small files that many merges have left side by side. Large files stay, and no row changes."""
     stored = table.latest()
-    scattered = {partition for partition, folders in stored.partitions().items() if folders > 1}
+    small = [folder for folder in stored.folders if files.size(table.spark, f"{table.path}/{folder}") < small_bytes]
+    neighbours = Counter(map(place_of, small))
+    scattered = [folder for folder in small if neighbours[place_of(folder)] > 1]
     if not scattered:
         return stored
-    return table.append(table.read(stored.only(scattered)), replacing=scattered, notes={"touched": []})
+    gather = partial(replace(table, cluster_by="0").gather, partition_by=stored.partition_by)
+    return _rewrite(table, stored, scattered, gather, {"touched": []})
+
+
+def _rewrite(table: Table, stored: Version, folders: list[str], change: Callable[[DataFrame], DataFrame], notes: dict) -> Version:
+    outdated = replace(stored, folders=folders)
+    written = table.write(change(table.read(outdated)), stored.partition_by, gathered=True)
+    return table.commit(stored.next(folders=stored.added_since(outdated).folders + written, notes=notes))

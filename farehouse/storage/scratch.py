@@ -1,11 +1,16 @@
 """Scratch space on shared storage, which outlives any executor."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from farehouse.storage import files
 
+_PASSING: ContextVar[list[str]] = ContextVar("passing_scratch")
+
 
 def scratch_folder(spark: SparkSession) -> str:
     """A new, empty folder under ``spark.checkpoint.dir`` that lasts until the application ends.
@@ -18,7 +23,22 @@ def scratch_folder(spark: SparkSession) -> str:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         shared = f"file:{tempfile.gettempdir()}"
-    return files.make_temporary_folder(spark, shared)
+    folder = files.make_temporary_folder(spark, shared)
+    _PASSING.get([]).append(folder)
+    return folder
+
+
+@contextmanager
+def passing_scratch(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch folders made within this block at its end, so that a job which is always on leaves none."""
+    made: list[str] = []
+    outer = _PASSING.set(made)
+    try:
+        yield
+    finally:
+        _PASSING.reset(outer)
+        for folder in made:
+            files.remove_own_folder(spark, folder)
 
 
 def materialize(rows: DataFrame) -> DataFrame:

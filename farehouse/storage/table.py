@@ -3,6 +3,9 @@
 Overwriting Parquet in place shows readers a half-written table and loses rows if the job dies.
 So every write goes to a new folder, and one small file then names the folders of the next version.
 A job that stops before that file appears has changed nothing, and can simply be run again.
+
+In a partitioned table each data file has a folder to itself, ``<partition>_<split>_<task>``, so that a
+version can drop one file and keep those beside it.
 """
 
 import json
@@ -19,6 +22,9 @@ from farehouse.storage import catalog, files
 
 _PARTITION = "table_partition"
 
+# SQL for the folder from which a row of a partitioned table was read, as a version names it.
+FOLDER = "substring_index(substring_index(_metadata.file_path, '/', -4), '/', 3)"
+
 
 @dataclass(frozen=True)
 class Version:
@@ -53,6 +59,10 @@ class Version:
         """This version with only the folders of ``partitions``."""
         return replace(self, folders=[folder for folder in self.folders if _partition_of(folder) in partitions])
 
+    def only_splits(self, splits: Collection[str]) -> "Version":
+        """This version with only the folders of ``splits``, and those that were written without being split."""
+        return replace(self, folders=[folder for folder in self.folders if place_of(folder)[1] in ("", *splits)])
+
     def added_since(self, earlier: "Version") -> "Version":
         """This version with only the folders that ``earlier`` lacks."""
         known = set(earlier.folders)
@@ -63,8 +73,23 @@ class Version:
         return replace(self, folders=[folder for folder in self.folders if _partition_of(folder) not in partitions])
 
 
+def place_of(folder: str) -> tuple[str, str]:
+    """The partition and the split of a folder's rows."""
+    partition, _, rest = folder.partition("=")[2].partition("_")
+    return partition, rest.partition("_")[0]
+
+
 def _partition_of(folder: str) -> str:
-    return folder.partition("=")[2]
+    return place_of(folder)[0]
+
+
+def _write_of(folder: str) -> str:
+    return "/".join(folder.split("/")[:2])
+
+
+def _base_of(number: int) -> int:
+    """The version against which another's folders are listed. Any version then follows from a few short lists."""
+    return number & (number - 1)
 
 
 def columns_of(rows: DataFrame) -> dict[str, str]:
@@ -83,21 +108,30 @@ class Table:
     Attributes:
         name: its name in the Spark catalog, kept current with every version; none by default.
         partition_by: a SQL expression giving short text of letters, digits and dashes.
+        split_by: another, which divides a partition for readers, and may differ between versions of a row.
+        cluster_by: a SQL expression. Rows of a split that are equal in it go to the same data file, if they fit.
         sort_by: the order within each file, which lets filters on these columns skip row groups.
-        salt_by: a SQL expression with few values, by which several tasks share the writing of a partition.
+        written: the folders that this run has written, and not yet removed.
     """
 
     spark: SparkSession
     path: str
     name: str | None = None
     partition_by: str | None = None
+    split_by: str = "''"
+    cluster_by: str = "0"
     sort_by: Sequence[str] = ()
-    salt_by: str = "0"
+    description: catalog.Description = catalog.Description()
+    written: set[str] = field(default_factory=set)
 
     def version(self, number: int) -> Version:
         if number == 0:
             return Version(partition_by=self.partition_by)
-        return Version(**json.loads(files.read_text(self.spark, self._version_file(number))))
+        fields = json.loads(files.read_text(self.spark, self._version_file(number)))
+        if "gone" in fields:
+            kept = self.version(_base_of(number)).added_since(Version(folders=fields.pop("gone")))
+            fields["folders"] = kept.folders + fields["folders"]
+        return Version(**fields)
 
     def latest(self) -> Version:
         """The newest version. It is found by bisection, since a stream leaves too many of them to list."""
@@ -121,8 +155,8 @@ class Table:
         return self.spark.read.schema(schema).parquet(*self._paths(version))
 
     def gather(self, rows: DataFrame, partition_by: str) -> DataFrame:
-        """Shuffle rows so that each partition is written as few files, yet a large one by many tasks."""
-        keys = {_PARTITION: F.expr(partition_by), "table_salt": F.expr(self.salt_by)}
+        """Shuffle rows into the data files to be. Spark merges and splits these by their bytes."""
+        keys = {_PARTITION: F.expr(self._place(partition_by)), "table_cluster": F.expr(self.cluster_by)}
         return rows.withColumns(keys).hint("rebalance", *keys).drop(*keys)
 
     def write(self, rows: DataFrame, partition_by: str | None, gathered: bool = False) -> list[str]:
@@ -134,21 +168,47 @@ class Table:
         target = f"{self.path}/{folder}"
         if partition_by is None:
             rows.write.parquet(target)
-            return [folder]
-        placed = (rows if gathered else self.gather(rows, partition_by)).withColumn(_PARTITION, F.expr(partition_by))
-        placed.sortWithinPartitions(_PARTITION, *self.sort_by).write.partitionBy(_PARTITION).parquet(target)
-        return [f"{folder}/{name}" for name in files.list_names(self.spark, target)]
+            folders = [folder]
+        else:
+            own_folder = F.expr(f"concat({self._place(partition_by)}, '_', spark_partition_id())")
+            placed = (rows if gathered else self.gather(rows, partition_by)).withColumn(_PARTITION, own_folder)
+            placed.sortWithinPartitions(_PARTITION, *self.sort_by).write.partitionBy(_PARTITION).parquet(target)
+            folders = [f"{folder}/{name}" for name in files.list_names(self.spark, target)]
+        self.written.update(folders or [folder])
+        return folders
 
     def commit(self, version: Version) -> Version:
         """Make a version the latest. Raises ``FileExistsError`` if another writer got there first."""
-        files.create_text(self.spark, self._version_file(version.number), json.dumps(asdict(version)))
+        base, fields = self.version(_base_of(version.number)), asdict(version)
+        added, gone = version.added_since(base).folders, base.added_since(version).folders
+        if len(added) + len(gone) < len(version.folders):
+            fields |= {"folders": added, "gone": gone}
+        files.create_text(self.spark, self._version_file(version.number), json.dumps(fields))
         self.publish(version)
         return version
 
     def publish(self, version: Version) -> None:
-        """Point the table's name in the Spark catalog, if it has one, at ``version``."""
-        if self.name:
-            catalog.publish(self.spark, self.name, version.number, version.columns, self.path, self._paths(version))
+        """Point the table's name in the Spark catalog, if it has one, at ``version``.
+
+        The name is a view of an external table, so swapping is one step for readers. The version before stays
+        registered for queries under way, and the one before that is made over into the new one.
+        """
+        if not self.name:
+            return
+        spare = self.version(max(version.number - 2, 0))
+        external, old = (f"{self.name}__v{number}" for number in (version.number, spare.number))
+        has_old = spare.number > 0 and self.spark.catalog.tableExists(old)
+        added, gone = version.added_since(spare).folders, spare.added_since(version).folders
+        is_close = has_old and spare.columns == version.columns and len(added) < len(version.folders)
+        # A job may have died after it had registered the old table, and before it had added the folders.
+        if is_close and catalog.has_folder(self.spark, old, spare.folders[-1]):
+            catalog.reuse_external(self.spark, old, external, self.path, added, gone)
+        else:
+            catalog.create_external(self.spark, external, version.columns, self.path, version.folders)
+            if has_old:
+                self.spark.sql(f"DROP TABLE {old}")
+        query = f"SELECT {', '.join(map(catalog.identifier, version.columns))} FROM {external}"
+        catalog.create_view(self.spark, self.name, query, version.columns, self.description)
 
     def replace(self, rows: DataFrame, **changes) -> Version:
         """Make ``rows`` the table's whole content. ``changes`` sets further fields of the version."""
@@ -170,17 +230,32 @@ class Table:
     def unused_folders(self, keep_versions: int = 2) -> list[str]:
         """The folders that none of the last versions reads: outdated rows, and what stopped jobs left.
 
-        Nothing here deletes them. Whoever does must make sure that no job is writing to the table.
+        Whoever deletes them must make sure that no job is writing to the table.
         """
-        kept = range(self.latest().number, 0, -1)[:keep_versions]
-        used = {folder for number in kept for folder in self.version(number).folders}
-        unused = []
+        used, unused = self._used_folders(keep_versions), []
         for write in (f"data/{name}" for name in files.list_names(self.spark, f"{self.path}/data")):
             parts = {f"{write}/{name}" for name in files.list_names(self.spark, f"{self.path}/{write}")}
             if write not in used:
                 unused += sorted(parts - used) if parts & used else [write]
         return [f"{self.path}/{folder}" for folder in unused]
 
+    def free_own_outdated(self, keep_versions: int) -> None:
+        """Remove the folders that this run wrote and none of the last versions reads. Call it between writes."""
+        if not self.written:
+            return
+        outdated = self.written - self._used_folders(keep_versions)
+        self.written.difference_update(outdated)
+        live_writes = {_write_of(folder) for folder in self.written}
+        for folder in {folder if _write_of(folder) in live_writes else _write_of(folder) for folder in outdated}:
+            files.remove_own_folder(self.spark, f"{self.path}/{folder}")
+
+    def _used_folders(self, keep_versions: int) -> set[str]:
+        kept = range(self.latest().number, 0, -1)[: max(keep_versions, 1)]
+        return {folder for number in kept for folder in self.version(number).folders}
+
+    def _place(self, partition_by: str) -> str:
+        return f"concat_ws('_', {partition_by}, ifnull({self.split_by}, ''))"
+
     def _has_version(self, number: int) -> bool:
         return files.exists(self.spark, self._version_file(number))
 

@@ -1,6 +1,8 @@
 """A warehouse: layers of tables under one folder, each layer a database in the Spark catalog."""
 
 import uuid
+from collections import defaultdict
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,8 +14,6 @@ from farehouse.storage.table import Table
 DEFAULT_LAYER = "TRANSFORM"
 LAYERS = ("RAW", "TRANSFORM", "MARTS")
 
-_MAX_BUCKETS = 256
-
 
 def layer_name(name: str | None = None) -> str:
     """A layer's name, trimmed and in upper case; the default layer if no name is given."""
@@ -26,33 +26,35 @@ class Relation:
 
     Attributes:
         materialization: 'view', 'table' (replaced by each build) or 'incremental' (merged into).
-        partition_by: as in :class:`Table`; ``$buckets`` stands for the warehouse's bucket count.
-        sort_by, salt_by: as in :class:`Table`.
+        partition_by, split_by, cluster_by, sort_by: as in :class:`Table`.
         key: the columns on which an incremental table is merged.
+        reads: the raw table or the models that it is built from.
     """
 
     layer: str | None
     name: str
     materialization: str = "table"
     partition_by: str | None = None
+    split_by: str = "''"
+    cluster_by: str = "0"
     sort_by: tuple[str, ...] = ()
-    salt_by: str = "0"
     key: tuple[str, ...] = ()
+    reads: tuple["Relation", ...] = ()
+    description: catalog.Description = catalog.Description()
 
 
 class Warehouse:
     """The tables under ``root``, named ``<prefix><layer>.<name>`` in SQL.
 
     Warehouses that share a catalog need different prefixes. With None as its prefix, a warehouse stays
-    out of the catalog and can have no views. ``buckets`` is the number of hash buckets for new tables
-    that use them; by default it grows with the cluster.
+    out of the catalog and can have no views.
     """
 
-    def __init__(self, spark: SparkSession, root: str, prefix: str | None = "", buckets: int | None = None) -> None:
+    def __init__(self, spark: SparkSession, root: str, prefix: str | None = "") -> None:
         self.spark = spark
         self.root = files.qualified(spark, root)
         self.prefix = prefix
-        self.buckets = buckets or min(spark.sparkContext.defaultParallelism, _MAX_BUCKETS)
+        self._written: dict[str, set[str]] = defaultdict(set)
         self._created_layers: set[str] = set()
 
     @classmethod
@@ -89,14 +91,15 @@ class Warehouse:
     def table(self, relation: Relation) -> Table:
         """The table of a relation, for writing to it."""
         self.create_layer(relation.layer)
-        partition_by = relation.partition_by and relation.partition_by.replace("$buckets", str(self.buckets))
-        name = self.sql_name(relation) if self.in_catalog else None
-        return Table(self.spark, self._path(relation), name, partition_by, relation.sort_by, relation.salt_by)
+        path, name = self._path(relation), self.sql_name(relation) if self.in_catalog else None
+        layout = relation.partition_by, relation.split_by, relation.cluster_by, relation.sort_by
+        return Table(self.spark, path, name, *layout, relation.description, self._written[path])
 
-    def stored_tables(self) -> list[Table]:
-        """All tables that have been written so far, whichever job wrote them."""
+    def stored_tables(self, declared: Iterable[Relation] = ()) -> list[Table]:
+        """All tables that have been written so far, whichever job wrote them; some of them as ``declared``."""
+        known = {(layer_name(relation.layer), relation.name): relation for relation in declared}
         tables = (
-            self.table(Relation(layer, name))
+            self.table(known.get((layer, name), Relation(layer, name)))
             for layer in LAYERS
             for name in files.list_names(self.spark, f"{self.root}/{layer}")
         )
@@ -109,7 +112,8 @@ class Warehouse:
 
     def create_view(self, relation: Relation, query: str) -> None:
         self.create_layer(relation.layer)
-        catalog.create_view(self.spark, self.sql_name(relation), query)
+        columns = self.spark.sql(query).columns if relation.description.columns else ()
+        catalog.create_view(self.spark, self.sql_name(relation), query, columns, relation.description)
 
     def read(self, relation: Relation) -> DataFrame:
         """The current rows of a table, or of a view that the catalog knows."""
@@ -117,9 +121,9 @@ class Warehouse:
             return self.spark.table(self.sql_name(relation))
         return Table(self.spark, self._path(relation)).read()
 
-    def register(self) -> None:
+    def register(self, declared: Iterable[Relation] = ()) -> None:
         """Name all stored tables in the catalog, which a session without a metastore starts without."""
-        for table in self.stored_tables():
+        for table in self.stored_tables(declared):
             table.publish(table.latest())
 
     def _path(self, relation: Relation) -> str:

@@ -1,13 +1,17 @@
 """Apply each micro-batch to stored tables exactly once."""
 
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+from farehouse.storage.scratch import passing_scratch
 from farehouse.storage.table import Table
 
+# A reader of a table that a stream writes has the time of this many of its commits to finish.
+KEPT_VERSIONS = 10
+
 
 @dataclass(frozen=True)
 class MicroBatch:
@@ -34,12 +38,21 @@ class MicroBatch:
             table.append(rows, replacing, progress=self.recorded_in(table))
 
 
-def each_batch(stream: DataFrame, checkpoint: str, apply: Callable[[MicroBatch], None]) -> DataStreamWriter:
-    """A writer that hands every micro-batch to ``apply``. The caller picks the trigger and starts it."""
+def each_batch(
+    stream: DataFrame, checkpoint: str, apply: Callable[[MicroBatch], None], rewritten: Sequence[Table] = ()
+) -> DataStreamWriter:
+    """A writer that hands every micro-batch to ``apply``. The caller picks the trigger and starts it.
+
+    After each batch its scratch space is freed, and what the stream has written to the ``rewritten`` tables
+    but has since replaced.
+    """
 
     def handle(rows: DataFrame, number: int) -> None:
         # The id lasts as long as the checkpoint, and with it the numbering of the batches.
         query_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        apply(MicroBatch(rows, query_id, number))
+        with passing_scratch(rows.sparkSession):
+            apply(MicroBatch(rows, query_id, number))
+        for table in rewritten:
+            table.free_own_outdated(KEPT_VERSIONS)
 
     return stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(handle)

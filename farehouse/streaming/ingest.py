@@ -43,7 +43,7 @@ def ingest_into_marts(warehouse: Warehouse, arrivals: DataFrame, checkpoint: str
         extend_fact(warehouse)
         refresh_marts(warehouse)
 
-    return each_batch(arrivals, checkpoint, load)
+    return each_batch(arrivals, checkpoint, load, list(map(warehouse.table, relations.FACT_AND_MARTS)))
 
 
 def ingested_deliveries(warehouse: Warehouse) -> DataFrame:

@@ -60,4 +60,4 @@ def watch_loads(warehouse: Warehouse, rows: DataFrame, checkpoint: str, alert_pe
         ]
         side_by_side(warehouse.spark, writes)
 
-    return each_batch(rows, checkpoint, split)
+    return each_batch(rows, checkpoint, split, [quality])

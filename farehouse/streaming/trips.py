@@ -8,7 +8,7 @@ A valid row replaces a stored trip only if its version is greater, so the result
 how rows are ordered or batched.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
@@ -38,12 +38,14 @@ MART_FIELDS = (
 
 def _upsert_into(
     warehouse: Warehouse,
+    rows: DataFrame,
+    checkpoint: str,
     relation: Relation,
     columns: Sequence[str],
     zones: DataFrame,
     marts: Sequence[Mart],
     version: Sequence[str],
-) -> Callable[[MicroBatch], None]:
+) -> DataStreamWriter:
     table = warehouse.table(relation)
 
     def upsert(batch: MicroBatch) -> None:
@@ -52,15 +54,15 @@ def _upsert_into(
             merge_fact(warehouse, trips, zones, columns, relation, newer_by=version, progress=batch.recorded_in(table))
         refresh_marts(warehouse, marts, source=relation)
 
-    return upsert
+    rewritten = [table, *(warehouse.table(mart.relation) for mart in marts)]
+    return each_batch(rows.where(staging.IS_VALID), checkpoint, upsert, rewritten)
 
 
 def upsert_trips(
     warehouse: Warehouse, rows: DataFrame, checkpoint: str, zones: DataFrame, marts: Sequence[Mart] = ()
 ) -> DataStreamWriter:
     """Merge each batch of typed ``rows`` into the fact, and then refresh ``marts`` on the dates it changed."""
-    upsert = _upsert_into(warehouse, relations.FACT, FACT_COLUMNS, zones, marts, version=["loaded_at"])
-    return each_batch(rows.where(staging.IS_VALID), checkpoint, upsert)
+    return _upsert_into(warehouse, rows, checkpoint, relations.FACT, FACT_COLUMNS, zones, marts, version=["loaded_at"])
 
 
 def maintain_mart(
@@ -75,6 +77,6 @@ def maintain_mart(
 
     ``rows`` need the ``MART_FIELDS`` and the ``version`` columns, which rank the versions of a trip.
     """
-    columns = list(dict.fromkeys([*TRIP_KEY, *version, "pickup_date", *mart.inputs]))
-    upsert = _upsert_into(warehouse, relations.trips_behind(mart.relation), columns, zones, [mart], version)
-    return each_batch(rows.where(staging.IS_VALID).select(*MART_FIELDS, *version), checkpoint, upsert)
+    columns = list(dict.fromkeys([*TRIP_KEY, *version, "pickup_at", "pickup_date", *mart.inputs]))
+    narrow, relation = rows.select(*MART_FIELDS, *version), relations.trips_behind(mart.relation)
+    return _upsert_into(warehouse, narrow, checkpoint, relation, columns, zones, [mart], version)

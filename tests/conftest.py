@@ -33,6 +33,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 @pytest.fixture(scope="session")
 def samples() -> Path:
     """The folder that holds the sample tables at their several scales."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -45,3 +47,16 @@ def data_dir(samples: Path, tmp_path_factory: pytest.TempPathFactory) -> str:
 @pytest.fixture
 def warehouse(spark: SparkSession) -> Warehouse:
     return Warehouse.in_scratch(spark, in_catalog=True)
+
+
+@pytest.fixture
+def trial_warehouses(monkeypatch: pytest.MonkeyPatch) -> list[Warehouse]:
+    """The warehouses that queries make in scratch space during a test, so that it can see what they stored."""
+    made, make = [], Warehouse.in_scratch
+
+    def noting(*arguments, **options) -> Warehouse:
+        made.append(make(*arguments, **options))
+        return made[-1]
+
+    monkeypatch.setattr(Warehouse, "in_scratch", noting)
+    return made

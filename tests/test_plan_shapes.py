@@ -6,7 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from farehouse.models import relations, staging
+from farehouse.plans import trials
 from farehouse.registry import QUERIES
+from farehouse.storage.merge import find_matches
 from tests.builders import as_json, frame, raw_row
 from tests.compare import assert_same_rows, stated
 
@@ -53,11 +55,21 @@ def test_json_is_parsed_once_per_record(spark, data_dir, plan):
 def test_staging_reads_single_fields_of_stored_variants(spark, warehouse, plan):
     raw = frame(spark, "raw_trips", [raw_row(1, as_json())]).withColumn("src", F.parse_json("src"))
     text = plan(staging.type_records(warehouse.store(relations.RAW_TRIPS, raw)).select("total_amount"))
-    assert "ReadSchema: struct<src:struct<0:binary,1:double>>" in text
+    assert "ReadSchema: struct<src:struct<0:binary,1:timestamp,2:double>>" in text
 
 
-@pytest.mark.parametrize("name", ["daily_revenue_trend", "route_fare_outliers", "repeated_rides", "trip_fact_merge"])
+@pytest.mark.parametrize("name", ["daily_revenue_trend", "route_fare_outliers", "repeated_rides"])
 def test_no_broadcast_is_forced(spark, data_dir, plan, no_broadcasts, name):
     rows = QUERIES[name](spark, data_dir)
     assert "Broadcast" not in plan(rows)
     assert_same_rows(rows.toArrow(), stated(name, data_dir))
+
+
+def test_a_merge_looks_for_matches_by_pushed_down_keys_and_forces_no_broadcast(spark, data_dir, plan, no_broadcasts):
+    fact = trials.warehouse_with_fact(spark, data_dir).table(relations.FACT)
+    stored = fact.latest()
+    matches = find_matches(fact, stored, stored.only({"m2024-02"}), relations.FACT.key)
+    text = plan(matches)
+    assert "Broadcast" not in text and "trip_id" not in text and "total_amount" not in text
+    assert re.search(r"PushedFilters: \[.*(In|EqualTo)\(source_file", text)
+    assert all("=m2024-02_" in path for path in matches.inputFiles())

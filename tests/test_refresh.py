@@ -1,15 +1,17 @@
 """Building only what changed gives what a full rebuild gives."""
 
-from datetime import datetime
+from datetime import date, datetime
 
 import pytest
 
 from farehouse.models import relations
 from farehouse.models.marts import AIRPORT_MART, DAILY_MART, HOURLY_MART
+from farehouse.plans import queries
 from farehouse.plans.build import build_models, merge_fact
 from farehouse.plans.load import load_zones
-from farehouse.plans.refresh import refresh_marts
+from farehouse.plans.refresh import refresh_marts, trips_on
 from farehouse.storage.merge import compact
+from farehouse.storage.table import place_of
 from tests.builders import SECOND_LOAD, ZONES, as_json, dimension, frame, raw_row, trip, trips_of
 from tests.compare import assert_same_rows
 
@@ -64,3 +66,44 @@ def test_an_incremental_build_reads_only_new_records_and_equals_a_full_one(spark
     build_models(warehouse)
     for rows, relation in zip(extended, relations.FACT_AND_MARTS):
         assert_same_rows(rows.toArrow(), warehouse.read(relation).toArrow())
+
+
+def test_a_refresh_of_one_date_reads_one_pickup_month(warehouse, merge_pickups):
+    merge_pickups({3: datetime(2024, 3, 2)})
+    fact = warehouse.table(relations.FACT)
+    trips = trips_on(fact, fact.latest(), {date(2024, 2, 1)})
+    assert (len(fact.read().inputFiles()), len(trips.inputFiles()), trips.count()) == (3, 1, 1)
+
+
+def test_a_one_row_merge_rewrites_only_the_data_file_that_holds_the_row(spark, warehouse):
+    rows = [trip(row, source_file=f"made_up_2024-01_{number}.parquet") for number in range(40) for row in range(50)]
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    try:
+        merge_fact(warehouse, trips_of(spark, rows), dimension(spark))
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    before = warehouse.read(relations.FACT)
+    (holder,) = before.where(before.source_file == rows[0]["source_file"]).select("_metadata.file_name").distinct().first()
+
+    merged = merge_fact(warehouse, trips_of(spark, [{**rows[0], "total_amount": 99}]), dimension(spark))
+    after = warehouse.read(relations.FACT)
+    (replaced,) = set(before.inputFiles()) - set(after.inputFiles())
+    assert len(before.inputFiles()) > 4 and replaced.endswith(holder)
+    assert (merged.notes["updated"], after.count(), after.where("total_amount = 99").count()) == (1, len(rows), 1)
+
+
+def test_the_compaction_query_leaves_one_small_file_in_each_place(spark, data_dir, trial_warehouses):
+    queries.trip_fact_compaction(spark, data_dir)
+    fact = trial_warehouses[0].table(relations.FACT)
+    merged, compacted = (list(map(place_of, version.folders)) for version in (fact.version(2), fact.latest()))
+    assert len(merged) > len(set(merged)) == len(compacted)
+
+
+def test_restated_marts_equal_a_rebuild(spark, data_dir, trial_warehouses):
+    queries.zone_change_restatement(spark, data_dir)
+    (warehouse,) = trial_warehouses
+    assert warehouse.table(relations.ZONES).latest().number == 2
+    for mart in (DAILY_MART, HOURLY_MART):
+        table = warehouse.table(mart.relation)
+        assert not table.read(table.version(1)).exceptAll(table.read()).isEmpty()
+        assert_same_rows(table.read().toArrow(), mart.aggregate(warehouse.read(relations.FACT)).toArrow())

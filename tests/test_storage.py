@@ -24,6 +24,7 @@ def items(warehouse):
 def either_join(request, monkeypatch):
     if request.param == "shuffle":
         monkeypatch.setattr("farehouse.storage.merge.MAX_BROADCAST_KEYS", 0)
+        monkeypatch.setattr("farehouse.storage.merge.MAX_LISTED_VALUES", 1)
 
 
 def rows(spark, values, column="value string"):
@@ -127,7 +128,7 @@ def test_a_versioned_merge_overwrites_only_with_newer_rows(spark, items, either_
 
 def test_an_update_rewrites_only_the_partitions_of_the_changing_rows(spark, items):
     before = items.replace(rows(spark, {1: "a", 2: "b", 11: "c"}))
-    after = update(items, items.read().where("value = 'b'"), lambda stored: stored.replace("b", "B"), track="id")
+    after = update(items, lambda stored: stored.where("value = 'b'"), lambda stored: stored.replace("b", "B"), "id")
     assert (content(items), after.notes) == ({1: "a", 2: "B", 11: "c"}, {"touched": ["2"]})
     assert after.only({"1"}).folders == before.only({"1"}).folders
 
@@ -176,6 +177,27 @@ def test_compaction_leaves_one_folder_per_partition_and_the_same_rows(spark, ite
     assert not any(f"{items.path}/{folder}".startswith(tuple(unused)) for folder in compacted.folders)
 
 
+def test_compaction_leaves_large_files_alone(spark, items):
+    large = items.replace(spark.range(5000, numPartitions=1).selectExpr("int(id % 10) AS id", "md5(string(id)) AS value"))
+    for batch in ({1: "a"}, {2: "b"}):
+        items.append(rows(spark, batch))
+    compacted = compact(items, small_bytes=20_000)
+    assert (compacted.folders[:1], len(compacted.folders), items.read().count()) == (large.folders, 2, 5002)
+
+
+def test_a_commit_lists_and_publishes_only_the_folders_that_changed(spark, items, monkeypatch):
+    first = items.replace(rows(spark, {10 * number: "a" for number in range(8)}))
+    items.append(rows(spark, {1: "b"}))
+    statements, run = [], spark.sql
+    monkeypatch.setattr(spark, "sql", lambda text: statements.append(text) or run(text))
+    latest = items.append(rows(spark, {11: "c"}), replacing={"1"})
+    recorded = Path(f"{items.path}/versions/{3:010d}.json".removeprefix("file:")).read_text()
+    changes = [recorded, *(text for text in statements if not text.startswith("SHOW"))]
+    assert not any(folder in text for folder in first.without({"1"}).folders for text in changes)
+    assert items.latest() == latest
+    assert dict(spark.table(items.name).collect()) == content(items) and 10 not in content(items)
+
+
 def test_scratch_space_lies_in_the_shared_checkpoint_folder(spark):
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     assert Path(scratch_folder(spark).removeprefix("file:")).is_relative_to(shared.removeprefix("file:"))

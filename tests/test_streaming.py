@@ -2,6 +2,7 @@
 
 from datetime import datetime
 from functools import partial
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -11,6 +12,7 @@ from farehouse.models import relations, staging
 from farehouse.models.marts import DAILY_MART, HOURLY_MART
 from farehouse.sources.landing import watch_landing
 from farehouse.sources.tables import SCHEMAS
+from farehouse.storage.scratch import scratch_folder
 from farehouse.storage.table import Table
 from farehouse.streaming.ingest import ingest_files, ingested_deliveries
 from farehouse.streaming.load_quality import watch_loads
@@ -78,6 +80,18 @@ def test_a_crash_between_fact_and_mart_is_made_up_for(spark, warehouse, feed, cr
     assert warehouse.read(relations.DAILY_REVENUE).select("trip_count", "gross_revenue").collect() == [(1, 20)]
 
 
+def test_a_long_stream_frees_its_scratch_space_and_the_files_that_it_has_replaced(spark, warehouse, feed, monkeypatch):
+    monkeypatch.setattr("farehouse.streaming.batches.KEPT_VERSIONS", 2)
+    scratch = Path(scratch_folder(spark).removeprefix("file:")).parent
+    before = set(scratch.iterdir())
+    for day in range(1, 5):
+        feed(partial(upsert_trips, warehouse, zones=dimension(spark)), trip(loaded_at=datetime(2024, 2, day), total_amount=day))
+    fact = warehouse.table(relations.FACT)
+    assert len(list(Path(fact.path.removeprefix("file:"), "data").iterdir())) == 2
+    assert set(scratch.iterdir()) == before
+    assert [row.total_amount for row in spark.table(fact.name).collect()] == [4]
+
+
 def test_a_crash_between_outputs_writes_no_row_twice(warehouse, feed, crash_once):
     job = partial(watch_loads, warehouse, alert_percent=30)
     feed(job, trip(1))
