@@ -3,11 +3,14 @@
 Tasks write and read the files themselves, so the folder must be on storage that all executors share.
 """
 
+import hashlib
 import posixpath
+import re
 import uuid
 from collections import Counter
 from collections.abc import Iterator, Sequence
-from urllib.parse import quote, unquote
+from functools import partial
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyarrow import fs
@@ -16,7 +19,17 @@ from pyspark.sql import functions as F
 
 from farehouse.sources.fields import FILE_MONTH_PATTERN
 from farehouse.storage import files
-from farehouse.storage.scratch import materialize
+from farehouse.storage.scratch import materialize, passing_scratch
+
+# What a segment of a Hadoop path cannot hold, what would hide a file from Spark, and the escape sign itself.
+_UNFIT = re.compile(r"[%/:\\\x00-\x1f]|\A[._]|_\Z")
+_MAX_SEGMENT_BYTES = 220
+# Starts the stand-in for a name that is too long, or empty. A hidden file beside it holds the name.
+_STAND_IN = "%~"
+
+
+class MissingMonths(Exception):
+    """Some of the months that a run was asked for have no delivery."""
 
 
 def open_folder(folder: str) -> tuple[fs.FileSystem, str]:
@@ -29,8 +42,24 @@ def open_folder(folder: str) -> tuple[fs.FileSystem, str]:
 
 def _escape(file_name: str) -> str:
     """One visible path segment for any name, so that a delivery cannot reach outside its folder."""
-    segment = quote(file_name, safe="")
-    return f"%{ord(segment[0]):02X}{segment[1:]}" if segment.startswith((".", "_")) else segment
+    segment = _UNFIT.sub(lambda unfit: f"%{ord(unfit[0]):02X}", file_name)
+    fits = 0 < len(segment.encode()) <= _MAX_SEGMENT_BYTES
+    return segment if fits else _STAND_IN + hashlib.sha256(file_name.encode()).hexdigest()
+
+
+def _unescape(storage: fs.FileSystem, root: str, segment: str) -> str:
+    if not segment.startswith(_STAND_IN):
+        return unquote(segment)
+    with storage.open_input_stream(posixpath.join(root, f".{segment}")) as stream:
+        return stream.readall().decode()
+
+
+def _put(storage: fs.FileSystem, root: str, segment: str, content: bytes | pa.Buffer) -> None:
+    """A task that dies leaves a hidden draft behind, never half a file."""
+    draft = posixpath.join(root, f".{uuid.uuid4().hex}")
+    with storage.open_output_stream(draft, compression=None) as stream:
+        stream.write(content)
+    storage.move(draft, posixpath.join(root, segment))
 
 
 def _write_files(deliveries: DataFrame, folder: str, prefix: Column) -> DataFrame:
@@ -41,12 +70,10 @@ def _write_files(deliveries: DataFrame, folder: str, prefix: Column) -> DataFram
         storage, root = open_folder(folder)
         for batch in batches:
             paths = [start.as_py() + _escape(name.as_py()) for start, name in zip(batch["prefix"], batch["file_name"])]
-            for path, content in zip(paths, batch["content"]):
-                # A task that dies leaves a hidden draft behind, never half a trip file.
-                draft = posixpath.join(root, f".{uuid.uuid4().hex}")
-                with storage.open_output_stream(draft, compression=None) as stream:
-                    stream.write(content.as_buffer())
-                storage.move(draft, posixpath.join(root, path))
+            for path, name, content in zip(paths, batch["file_name"], batch["content"]):
+                if path.startswith(_STAND_IN):
+                    _put(storage, root, f".{path}", name.as_py().encode())
+                _put(storage, root, path, content.as_buffer())
             yield batch.select(["file_name", "delivered_at", "size_bytes"]).append_column(
                 "path", pa.array(paths, pa.string())
             )
@@ -67,6 +94,25 @@ def latest_deliveries(deliveries: DataFrame) -> DataFrame:
     return deliveries.join(latest, ["file_name", "delivered_at"], "left_semi")
 
 
+def file_month(name: str) -> Column:
+    """The yyyy-MM that a file covers, by the column with its name; empty if that has none."""
+    return F.regexp_extract(name, FILE_MONTH_PATTERN, 0)
+
+
+def deliveries_in(spark: SparkSession, folder: str) -> DataFrame:
+    """The files of a folder as deliveries, dated by their last change."""
+    return spark.read.load(folder, "binaryFile").selectExpr(
+        "substring_index(path, '/', -1) AS file_name", "CAST(modificationTime AS timestamp_ntz) AS delivered_at", "content"
+    )
+
+
+def require_months(deliveries: DataFrame, months: Sequence[str]) -> None:
+    """Raise :class:`MissingMonths` unless each of ``months`` has a delivery."""
+    delivered = deliveries.select(file_month("file_name")).distinct().collect()
+    if missing := sorted(set(months) - {month for (month,) in delivered if month}):
+        raise MissingMonths(f"nothing was delivered for {', '.join(missing)}")
+
+
 def stage_deliveries(deliveries: DataFrame, landing: str, months: Sequence[str] | None = None) -> DataFrame:
     """Put each name's last delivery into the landing folder, where it takes that name's place.
 
@@ -74,7 +120,7 @@ def stage_deliveries(deliveries: DataFrame, landing: str, months: Sequence[str]
     Returns the staged files, described as by :func:`list_landing`.
     """
     if months is not None:
-        deliveries = deliveries.where(F.regexp_extract("file_name", FILE_MONTH_PATTERN, 0).isin(list(months)))
+        deliveries = deliveries.where(file_month("file_name").isin(list(months)))
     return _write_files(latest_deliveries(deliveries), landing, F.lit(""))
 
 
@@ -84,28 +130,35 @@ def archive_deliveries(deliveries: DataFrame, archive: str) -> DataFrame:
     return _write_files(deliveries, archive, F.concat(stamp, F.lit("_")))
 
 
+def _list(folder: str, _trigger: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    storage, root = open_folder(folder)
+    entries = storage.get_file_info(fs.FileSelector(root))
+    visible = [entry for entry in entries if entry.is_file and not re.search(r"\A[._]|\._COPYING_\Z", entry.base_name)]
+    names = [_unescape(storage, root, entry.base_name) for entry in visible]
+    if ambiguous := [name for name, spellings in Counter(names).items() if spellings > 1]:
+        raise ValueError(f"{folder} holds more than one file for each of {ambiguous}")
+    yield pa.record_batch(
+        {
+            "file_name": pa.array(names, pa.string()),
+            "delivered_at": pa.array([entry.mtime for entry in visible], pa.timestamp("us", "UTC")),
+            "size_bytes": pa.array([entry.size for entry in visible], pa.int64()),
+            "path": pa.array([entry.base_name for entry in visible], pa.string()),
+        }
+    )
+
+
 def list_landing(spark: SparkSession, landing: str) -> DataFrame:
     """One row per visible file: ``file_name``, ``delivered_at``, ``size_bytes``, and its ``path`` within ``folder``.
 
-    Spark's own file sources leave out files without bytes, which a load report has to name. Two files
-    whose names differ only by percent-encoding are refused, because their trips would share keys.
+    Spark's own file sources leave out files without bytes, which a load report has to name. So an executor
+    lists the folder into a scratch table. Two files whose names differ only by percent-encoding are refused,
+    because their trips would share keys.
     """
     folder = files.qualified(spark, landing)
-    storage, root = open_folder(folder)
-    entries = storage.get_file_info(fs.FileSelector(root))
-    visible = [entry for entry in entries if entry.is_file and not entry.base_name.startswith((".", "_"))]
-    names = [unquote(entry.base_name) for entry in visible]
-    if ambiguous := [name for name, spellings in Counter(names).items() if spellings > 1]:
-        raise ValueError(f"{landing} holds more than one file for each of {ambiguous}")
-    listing = {
-        "file_name": pa.array(names, pa.string()),
-        "delivered_at": pa.array([entry.mtime for entry in visible], pa.timestamp("us", "UTC")),
-        "size_bytes": pa.array([entry.size for entry in visible], pa.int64()),
-        "path": pa.array([entry.base_name for entry in visible], pa.string()),
-    }
-    return spark.createDataFrame(pa.table(listing)).withColumns(
-        {"delivered_at": F.col("delivered_at").cast("timestamp_ntz"), "folder": F.lit(folder)}
-    )
+    schema = "file_name string, delivered_at timestamp, size_bytes bigint, path string"
+    listing = spark.range(1, numPartitions=1).mapInArrow(partial(_list, folder), schema)
+    local_time = F.col("delivered_at").cast("timestamp_ntz")
+    return materialize(listing.withColumns({"delivered_at": local_time, "folder": F.lit(folder)}))
 
 
 def poll_landing(spark: SparkSession, landing: str, journal: str) -> DataFrame:
@@ -113,10 +166,11 @@ def poll_landing(spark: SparkSession, landing: str, journal: str) -> DataFrame:
 
     A delivery is a file's name and modification time, so a file that was replaced comes again.
     """
-    listing = list_landing(spark, landing)
     files.make_folder(spark, journal)
-    noted = spark.read.schema(listing.schema).parquet(journal)
-    listing.join(noted, ["file_name", "delivered_at"], "left_anti").write.mode("append").parquet(journal)
+    with passing_scratch(spark):
+        listing = list_landing(spark, landing)
+        noted = spark.read.schema(listing.schema).parquet(journal)
+        listing.join(noted, ["file_name", "delivered_at"], "left_anti").write.mode("append").parquet(journal)
     return spark.readStream.schema(listing.schema).parquet(journal)
 
 

@@ -1,77 +1,89 @@
 """Read Parquet trip files of any schema as raw records with file and row lineage.
 
-``spark.read.parquet`` wants one schema for all files, takes no two columns that differ only in case
-and, told to ignore corrupt files, silently keeps the rows before the damage. A raw load has to take
-each file with its own schema, whole or not at all. So files are first inspected and then read, both
-by tasks that take slices of them, which spreads even a single large file over the cluster.
+``spark.read.parquet`` wants one schema for all files and, told to ignore corrupt ones, silently keeps the rows before
+the damage. A raw load has to take each file with its own schema, whole or not at all. So one pass validates the files
+and notes their layouts, and Spark's reader then scans the sound files of each layout.
 """
 
 import math
 import posixpath
+import re
 from collections.abc import Collection, Iterator
 from functools import partial
 
-import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
 from farehouse.operators.frames import union_all
-from farehouse.sources.fields import LINEAGE
+from farehouse.session import side_by_side, with_settings
+from farehouse.sources.file_layouts import fields_reading, layout_of
 from farehouse.sources.landing import open_folder
-from farehouse.sources.parquet_slices import layout_of, read_slice
+from farehouse.storage.catalog import literal
 from farehouse.storage.scratch import materialize
 from farehouse.storage.table import no_rows
 
 RAW_SCHEMA = "src variant, source_file string, source_row_number bigint, loaded_at timestamp_ntz"
 
-# An inspection knows only the files' sizes, while a load also knows their rows.
-SLICE_BYTES = 32 * 1024 * 1024
-MIN_SLICE_ROWS = 1000
-_MAX_TASK_ROWS = 2_000_000
-_SLICES_PER_TASK = 8
+# A task validates about this much. The row groups of a larger file are shared by several.
+SLICE_BYTES = 128 * 1024 * 1024
+_OPEN_COST_BYTES = 1024 * 1024
+_BATCH_ROWS = 16_384
 
 _FINDINGS = pa.schema(
     {"row_count": pa.int64(), "layout": pa.binary(), "columns": pa.list_(pa.string()), "error": pa.string()}
 )
-_LINEAGE_TYPES = dict(zip(LINEAGE, (pa.string(), pa.int64(), pa.timestamp("us")), strict=True))
+# Spark gives a file's name as it stands in a URI.
+_NAME = "_metadata.file_name"
+_PATH = f"if(contains({_NAME}, '%'), url_decode(replace({_NAME}, '+', '%2B')), {_NAME})"
 
 
-def _sliced(files: DataFrame, size: str, per_slice: int, tasks: int) -> DataFrame:
-    """One row for each ``slice`` of a file's ``slices``, dealt out over the tasks."""
-    return (
-        files.withColumn("slices", F.greatest(F.ceil(F.col(size) / per_slice), F.lit(1)))
-        .withColumn("slice", F.expr("explode(sequence(0, slices - 1))"))
-        .repartition(tasks)
-    )
+class StorageFault(Exception):
+    """The storage failed to deliver a file's bytes, which says nothing about the file."""
 
 
-def _opened(batch: pa.RecordBatch) -> Iterator[tuple[dict, pa.NativeFile]]:
-    folders = {folder: open_folder(folder) for folder in batch["folder"].unique().to_pylist()}
-    for piece in batch.to_pylist():
-        storage, root = folders[piece["folder"]]
-        with storage.open_input_file(posixpath.join(root, piece["path"])) as stream:
-            yield piece, stream
+class _Guarded:
+    """A stream whose own errors cannot be mistaken for those of decoding what it delivers."""
+
+    closed = False
+
+    def __init__(self, stream: pa.NativeFile) -> None:
+        self.read = partial(self._call, stream.read)
+        self.seek = partial(self._call, stream.seek)
+        self.tell = partial(self._call, stream.tell)
+
+    @staticmethod
+    def _call(method, *arguments):
+        try:
+            return method(*arguments)
+        except Exception as error:
+            raise StorageFault(str(error)) from error
 
 
 def _inspect_slice(piece: dict, stream: pa.NativeFile) -> dict:
     try:
-        parquet = pq.ParquetFile(stream)
-        layout = layout_of(parquet)
-        rows = sum(len(records) for _, records in read_slice(parquet, layout, piece["slice"], piece["slices"]))
+        parquet = pq.ParquetFile(_Guarded(stream), coerce_int96_timestamp_unit="us", page_checksum_verification=True)
+        layout, rows = layout_of(parquet.schema_arrow), 0
+        for group in range(piece["slice"], parquet.num_row_groups, piece["slices"]):
+            rows += sum(map(len, parquet.iter_batches(_BATCH_ROWS, [group], use_threads=False)))
     except MemoryError:
         raise
     except (pa.ArrowException, OSError, UnicodeDecodeError) as error:
-        # Damaged bytes come without an error number from the operating system.
-        if getattr(error, "errno", None):
-            raise
         return {"error": f"{type(error).__name__}: {error}"}
     return {"row_count": rows, "layout": layout.serialize().to_pybytes(), "columns": layout.names}
 
 
+def _opened(batch: pa.RecordBatch) -> Iterator[tuple[dict, pa.NativeFile]]:
+    folders = {folder: open_folder(folder) for folder in batch["folder"].unique().to_pylist()}
+    for piece in batch.to_pylist():
+        storage, root = folders[piece["folder"]]
+        with storage.open_input_file(posixpath.join(root, piece["path"])) as stream:
+            yield piece, stream
+
+
 def _inspect_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         findings = pa.RecordBatch.from_pylist([_inspect_slice(*opened) for opened in _opened(batch)], _FINDINGS)
@@ -79,12 +91,17 @@ def _inspect_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 
 def inspect_files(files: DataFrame, slice_bytes: int = SLICE_BYTES) -> DataFrame:
-    """Read every staged file in full, and add what was found to its row.
+    """Decode every staged file once, and add what was found to its row.
 
-    A sound file gets its ``row_count``, ``layout`` and sorted ``columns``; any other only an ``error``.
-    If the storage fails to open or read a file, the task fails instead, and Spark tries it again.
+    A sound file gets its ``row_count``, ``layout`` and sorted ``columns``; one that does not decode only an ``error``.
+    Any error of the storage fails the task instead, and Spark tries it again.
     """
-    pieces = _sliced(files, "size_bytes", slice_bytes, files.sparkSession.sparkContext.defaultParallelism)
+    (work,) = files.agg(F.sum(F.col("size_bytes") + _OPEN_COST_BYTES)).first()
+    pieces = (
+        files.withColumn("slices", F.greatest(F.ceil(F.col("size_bytes") / slice_bytes), F.lit(1)))
+        .withColumn("slice", F.expr("explode(sequence(0, slices - 1))"))
+        .repartition(math.ceil((work or 1) / SLICE_BYTES))
+    )
     sound = F.min("error").isNull()
     return materialize(
         pieces.mapInArrow(_inspect_slices, StructType([*pieces.schema, *from_arrow_schema(_FINDINGS)]))
@@ -98,42 +115,29 @@ def inspect_files(files: DataFrame, slice_bytes: int = SLICE_BYTES) -> DataFrame
     )
 
 
-def _load_slices(layout: pa.Schema, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for piece, stream in _opened(batch):
-            for first_row, records in read_slice(pq.ParquetFile(stream), layout, piece["slice"], piece["slices"]):
-                count = len(records)
-                lineage = [
-                    pa.repeat(piece["file_name"], count),
-                    pa.array(np.arange(first_row, first_row + count, dtype=np.int64)),
-                    pa.repeat(pa.scalar(piece["loaded_at"], pa.timestamp("us")), count),
-                ]
-                yield pa.RecordBatch.from_arrays([records, *lineage], ["src", *LINEAGE])
-
-
-def _scan(pieces: DataFrame, layout: pa.Schema, keys: Collection[str] | None) -> DataFrame:
-    if keys is not None:
-        layout = pa.schema([field for field in layout if field.name in keys] or [layout.field(0)])
-    schema = from_arrow_schema(pa.schema({"src": pa.struct(layout), **_LINEAGE_TYPES}), prefer_timestamp_ntz=True)
-    return pieces.mapInArrow(partial(_load_slices, layout), schema).withColumn("src", F.to_variant_object("src"))
-
-
-def read_records(
-    inspected: DataFrame, keys: Collection[str] | None = None, min_slice_rows: int = MIN_SLICE_ROWS
-) -> DataFrame:
+def _scan(spark: SparkSession, keys: Collection[str] | None, layout: bytes, folder: str, paths: list[str]) -> DataFrame:
+    fields = [field for field in pa.ipc.read_schema(pa.py_buffer(layout)) if keys is None or field.name in keys]
+    reading = fields_reading(fields)
+    without_patterns = (re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", f"{folder}/{path}") for path in paths)
+    return spark.read.schema(reading.data_type).parquet(*without_patterns).selectExpr(
+        f"to_variant_object({reading.to_record('')}) AS src",
+        "_metadata.row_index + 1 AS source_row_number",
+        f"{literal(folder)} AS folder",
+        f"{_PATH} AS path",
+    )
+
+
+def read_records(inspected: DataFrame, keys: Collection[str] | None = None) -> DataFrame:
     """The rows of the sound files as raw records: a variant ``src`` and its lineage. Each layout is one scan.
 
     ``inspected`` comes from :func:`inspect_files` and has a ``loaded_at`` column. Records keep
     every field under its exact name, unless ``keys`` names the only ones that are needed.
     """
-    spark, loadable = inspected.sparkSession, inspected.where("row_count > 0")
-    layouts = loadable.groupBy("layout").agg(F.sum("row_count")).collect()
-    task_rows = min(_MAX_TASK_ROWS, sum(rows for _, rows in layouts) // spark.sparkContext.defaultParallelism)
-    slice_rows = max(min_slice_rows, task_rows // _SLICES_PER_TASK)
-
-    scans = [no_rows(spark, RAW_SCHEMA)]
-    for layout, rows in layouts:
-        alike = loadable.where(F.col("layout") == F.lit(layout)).drop("layout", "columns")
-        pieces = _sliced(alike, "row_count", slice_rows, tasks=math.ceil(rows / slice_rows / _SLICES_PER_TASK))
-        scans.append(_scan(pieces, pa.ipc.read_schema(pa.py_buffer(layout)), keys))
-    return union_all(scans)
+    loadable = inspected.where("row_count > 0")
+    groups = loadable.groupBy("layout", "folder").agg(F.collect_set("path")).collect()
+    if not groups:
+        return no_rows(inspected.sparkSession, RAW_SCHEMA)
+    spark = with_settings(inspected.sparkSession, {"spark.sql.caseSensitive": "true"})
+    records = union_all(side_by_side(spark, [partial(_scan, spark, keys, *group) for group in groups]))
+    named = records.join(loadable.select("folder", "path", "file_name", "loaded_at"), ["folder", "path"])
+    return named.selectExpr("src", "file_name AS source_file", "source_row_number", "loaded_at")

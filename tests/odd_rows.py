@@ -70,7 +70,7 @@ _ODD_RECORDS = [
     *(as_json(tpep_pickup_datetime=value) for value in _ODD_TIMES),
     as_json(airport_fee=9, VENDORID=2, meter={"total_amount": "x"}, note='"quoted" \\ ☃'),
     *(None, "", "null", "7", '"text"', "[]", "{}"),
-    *(f"[{as_json()}]", as_json()[:-1], as_json() + "}", f" {as_json()}\n"),
+    *(f"[{as_json()}]", as_json()[:-1], as_json() + "}", as_json() + ',"x":1', f" {as_json()}\n"),
 ]
 
 
@@ -88,6 +88,7 @@ _DELIVERIES = [
     _delivery("no rows.parquet", 3, parquet_bytes(pa.Table.from_pylist(_TEN).slice(0, 0))),
     _delivery("../_odd name%20+[é]*.parquet", 3, parquet_bytes([record(airport_fee=3.0, tags=["a", "b"])])),
     _delivery("texts.parquet", 4, parquet_bytes([record(tpep_pickup_datetime="2024-01-15T11:00:00.5")])),
+    _delivery("поездки за январь, исправленные после проверки счётчиков.parquet", 4, parquet_bytes([record()])),
     _delivery("strangers.parquet", 4, parquet_bytes([{"answer": 42}])),
 ]
 
@@ -108,6 +109,7 @@ TABLES = {
     ],
     "raw_trips_legacy": [raw_row(0, as_json(total_amount=total)) for total in (1, 1, 2, -3)],
     "trip_files": _DELIVERIES,
+    "trip_files_next": [_delivery("shrinks.parquet", 1, parquet_bytes([record(), record(total_amount=-5.0)]))],
     "zone_lookup": [{"locationid": 9001, "zone": "Halvern Airport"}, {"locationid": -7}, {"locationid": 9002}],
     "zone_files": [
         {"fetched_at": FIRST_LOAD - timedelta(days=400 + age), "content": content}

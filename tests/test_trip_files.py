@@ -3,16 +3,19 @@
 import errno
 import io
 import json
-from datetime import date, datetime, time
+from datetime import date, datetime, time, timedelta, timezone
 from decimal import Decimal
 
 import pyarrow as pa
 import pytest
+from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
+from farehouse.models import relations
 from farehouse.models.staging import type_records
+from farehouse.plans.load import reload_raw
 from farehouse.sources.landing import list_landing, stage_deliveries
-from farehouse.sources.trip_files import SLICE_BYTES, _inspect_slice, inspect_files, read_records
+from farehouse.sources.trip_files import SLICE_BYTES, inspect_files, read_records
 from tests.builders import FIRST_LOAD, NOON, SECOND_LOAD, damaged_at_the_end, frame, parquet_bytes, record
 
 
@@ -33,16 +36,20 @@ def load(spark, tmp_path):
 @pytest.mark.parametrize(("count", "group_rows"), [(100, 7), (40_000, 35_000)])
 def test_row_numbers_follow_the_file_however_it_is_split(load, slice_bytes, count, group_rows):
     rows = [{"total_amount": float(number), "stops": [number]} for number in range(1, count + 1)]
-    _, raw = load({"long.parquet": parquet_bytes(rows, row_group_size=group_rows)}, slice_bytes, min_slice_rows=1)
+    _, raw = load({"long.parquet": parquet_bytes(rows, row_group_size=group_rows)}, slice_bytes)
     numbered = type_records(raw).select("source_row_number", "total_amount").collect()
     assert sorted(map(tuple, numbered)) == [(number, number) for number in range(1, count + 1)]
     assert raw.where("variant_get(src, '$.stops[0]', 'bigint') IS DISTINCT FROM source_row_number").isEmpty()
 
 
-def test_a_file_of_one_row_group_is_loaded_by_all_tasks(spark, load):
-    _, raw = load({"dense.parquet": parquet_bytes(pa.table({"extra": pa.repeat(1.0, 64_000)}))}, min_slice_rows=1)
-    tasks = raw.groupBy(F.spark_partition_id()).count().collect()
-    assert max(rows for _, rows in tasks) <= 1.5 * 64_000 / spark.sparkContext.defaultParallelism
+def test_no_loaded_row_passes_through_python(load, capsys):
+    narrow, wide = (parquet_bytes(pa.table({"VendorID": pa.array([7], kind)})) for kind in (pa.int32(), pa.int64()))
+    _, raw = load({"narrow": narrow, "wide": wide, "other": parquet_bytes([record()])})
+    raw.explain()
+    plan = capsys.readouterr().out
+    assert plan.count("row_index") >= 2 and plan.count("to_variant_object") == 2
+    assert not any(word in plan for word in ("Python", "Arrow", "Pandas"))
+    assert sorted(row.vendor_id for row in type_records(raw).collect()) == [1, 7, 7]
 
 
 @pytest.mark.parametrize("slice_bytes", [SLICE_BYTES, 500])
@@ -54,13 +61,24 @@ def test_a_file_adds_all_of_its_rows_or_none(load, slice_bytes):
     assert dict(raw.groupBy("source_file").count().collect()) == {"sound": 10}
 
 
-def test_a_fault_of_the_storage_is_not_taken_for_a_damaged_file():
-    class FailingDisk(io.BytesIO):
+@pytest.mark.parametrize("fault", [OSError(errno.EIO, "made-up fault"), OSError("made-up fault")], ids=["disk", "network"])
+def test_a_fault_of_the_storage_fails_the_load_and_leaves_the_raw_table(warehouse, tmp_path, monkeypatch, fault):
+    content = parquet_bytes([record()])
+    (tmp_path / "sound.parquet").write_bytes(content)
+    reload_raw(warehouse, str(tmp_path))
+    before = warehouse.table(relations.RAW_TRIPS).latest()
+
+    class FailingStorage(io.BytesIO):
         def read(self, *_):
-            raise OSError(errno.EIO, "made-up disk fault")
+            raise fault
+
+    def opened(batch):
+        return ((piece, FailingStorage(content)) for piece in batch.to_pylist())
 
-    with pytest.raises(OSError, match="made-up disk fault"):
-        _inspect_slice({"slice": 0, "slices": 1}, FailingDisk(parquet_bytes([record()])))
+    monkeypatch.setattr("farehouse.sources.trip_files._opened", opened)
+    with pytest.raises(PythonException, match="made-up fault"):
+        reload_raw(warehouse, str(tmp_path))
+    assert warehouse.table(relations.RAW_TRIPS).latest() == before
 
 
 def test_drifting_types_stage_to_the_same_values(load):
@@ -83,6 +101,23 @@ def test_a_record_keeps_unknown_fields_under_their_exact_names(load):
     assert stored == {**plain, "day": "2024-01-02", "shift": "06:00:00.000000", "fee": 1.5}
 
 
+def test_nanoseconds_and_zones_are_kept_and_repeated_column_names_refused(load):
+    zoned = datetime(2024, 1, 15, 7, tzinfo=timezone(timedelta(hours=-5)))
+    times = {"tpep_pickup_datetime": pa.array([zoned]), "ticks": pa.array([[-1]], pa.list_(pa.timestamp("ns")))}
+    inspected, raw = load({"times": parquet_bytes(pa.table(times)), "twins": parquet_bytes(pa.table([[1], [2]], ["a", "a"]))})
+    stored = json.loads(raw.select(F.to_json("src")).first()[0])
+    assert stored["ticks"] == ["1969-12-31 23:59:59.999999999"]
+    assert (stored["tpep_pickup_datetime"]["utc"], stored["tpep_pickup_datetime"]["zone"]) == (str(NOON), "-05:00")
+    assert type_records(raw).first().pickup_at == zoned.replace(tzinfo=None)
+    assert "same name" in inspected.where("file_name = 'twins'").first().error
+
+
+def test_stored_booleans_are_no_numbers_and_stored_dates_no_times(load, warehouse):
+    _, raw = load({"odd": parquet_bytes([record(total_amount=True, PULocationID=True, tpep_pickup_datetime=NOON.date())])})
+    typed = type_records(warehouse.store(relations.RAW_TRIPS, raw)).first()
+    assert (typed.total_amount, typed.pickup_location_id, typed.pickup_at, typed.vendor_id) == (None, None, None, 1)
+
+
 def deliver(spark, landing, contents, delivered_at=FIRST_LOAD, **options):
     rows = [{"file_name": name, "delivered_at": delivered_at, "content": content} for name, content in contents.items()]
     stage_deliveries(frame(spark, "trip_files", rows), str(landing), **options)
@@ -102,11 +137,11 @@ def test_only_the_chosen_months_are_staged(spark, tmp_path):
 def test_two_files_that_stand_for_one_name_are_refused(spark, tmp_path):
     for name in ("a b", "a%20b"):
         (tmp_path / name).write_bytes(b"x")
-    with pytest.raises(ValueError, match="a b"):
+    with pytest.raises(PythonException, match="a b"):
         list_landing(spark, str(tmp_path))
 
 
 def test_no_file_name_leaves_the_landing_folder_or_hides_in_it(spark, tmp_path):
-    names = ["../outside", "/etc/made-up", ".hidden", "_SUCCESS", "a b+c%20[é]*", ".."]
+    names = ["../outside", "/etc/made-up", ".hidden", "_SUCCESS", "a b+c%20[é]*", "..", "", "é" * 53, "漢/" * 200]
     assert set(deliver(spark, tmp_path / "landing", dict.fromkeys(names, b"x"), datetime(2024, 1, 1))) == set(names)
     assert [path.name for path in tmp_path.iterdir()] == ["landing"]
