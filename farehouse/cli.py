@@ -1,6 +1,7 @@
 """The command line. Each command is one step that a scheduler can run, and is safe to run again."""
 
 import argparse
+import csv
 import inspect
 import logging
 import sys
@@ -10,25 +11,25 @@ from pyspark.sql import DataFrame
 
 from farehouse.city import AIRPORTS, BOROUGHS
 from farehouse.models import relations
-from farehouse.plans import build, load, monthly, refresh
+from farehouse.plans import build, load, monthly, refresh, release
 from farehouse.quality.data_tests import DataTestsFailed, offending_values
 from farehouse.quality.suite import standard_tests
 from farehouse.registry import QUERIES
 from farehouse.reports.summary import top_boroughs
 from farehouse.session import spark_session
-from farehouse.sources.landing import poll_landing
+from farehouse.sources.landing import MissingMonths, deliveries_in, poll_landing
 from farehouse.storage.merge import compact
 from farehouse.storage.warehouse import Warehouse
 from farehouse.streaming.ingest import ingest_files
 
-_SHOWN_ROWS = 200
-
 _ARGUMENTS = {
     "warehouse": {"help": "the warehouse's folder"},
     "folder": {"help": "a data folder, or for reports, audits and learned models also a warehouse"},
     "name": {"choices": QUERIES, "metavar": "name", "help": "a query that 'list' shows"},
     "statement": {"help": "Spark SQL over the layers raw, transform and marts"},
     "--landing": {"required": True, "help": "the folder of Parquet trip files"},
+    "--source": {"help": "a folder of delivered trip files, which are first staged in the landing folder"},
+    "--months": {"nargs": "+", "metavar": "YYYY-MM", "help": "stage only the source's files of these months"},
     "--zones": {"required": True, "help": "the zone list as a CSV file"},
     "--run-id": {"help": "resume the run of this id at its first unfinished stage"},
     "--strict": {"action": "store_true", "help": "fail on a value that does not convert, instead of reading null"},
@@ -40,24 +41,34 @@ _ARGUMENTS = {
         "metavar": "PERCENT",
         "help": "check the files first, and hold back those that lack a column or have more invalid rows",
     },
+    "--max-abnormal": {
+        "type": float,
+        "default": release.SanityChecks.allowed_percent,
+        "metavar": "PERCENT",
+        "help": "withhold the summary if more trips have an abnormal fare, distance or duration",
+    },
     "--airports": {"nargs": "+", "default": AIRPORTS, "metavar": "ZONE", "help": "the zone names of the airports"},
     "--boroughs": {"nargs": "+", "default": BOROUGHS, "metavar": "NAME", "help": "the boroughs that the tests accept"},
     "--prefix": {"default": "", "help": "put before the layers' names in the Spark catalog"},
-    "--output": {"help": f"write all rows as Parquet to this new folder, instead of showing {_SHOWN_ROWS}"},
+    "--output": {"help": "write the rows as Parquet to this new folder, instead of printing them"},
 }
 
 
 def _warehouse(options: argparse.Namespace) -> Warehouse:
     warehouse = Warehouse(spark_session(), options.warehouse, options.prefix)
-    warehouse.register()
+    warehouse.register(relations.DESCRIBED)
     return warehouse
 
 
 def _deliver(rows: DataFrame, output: str | None = None) -> None:
+    """Write or print all rows. Printing is tab-separated, and fetches one partition at a time."""
     if output:
         rows.write.parquet(output)
-    else:
-        rows.show(_SHOWN_ROWS, truncate=False)
+        return
+    lines = csv.writer(sys.stdout, "excel-tab", lineterminator="\n")
+    lines.writerow(rows.columns)
+    lines.writerows(rows.toLocalIterator(prefetchPartitions=True))
+    print()
 
 
 def _run(options: argparse.Namespace) -> None:
@@ -72,6 +83,9 @@ def _run(options: argparse.Namespace) -> None:
         tests=standard_tests(options.boroughs),
         strict=options.strict,
         max_invalid_percent=options.max_invalid,
+        deliveries=deliveries_in(warehouse.spark, options.source) if options.source else None,
+        months=options.months,
+        checks=release.SanityChecks(allowed_percent=options.max_abnormal),
     )
     _deliver(summary.orderBy("metric"))
     _deliver(top_boroughs(warehouse.read(relations.FACT)))
@@ -102,13 +116,14 @@ def _build(options: argparse.Namespace) -> None:
 
 
 def _test(options: argparse.Namespace) -> None:
-    """Run the data tests, and release the run summary if they pass."""
+    """Run the data tests and sanity checks, and release the run summary if they pass."""
     warehouse, tests = _warehouse(options), standard_tests(options.boroughs)
     build.define_views(warehouse, options.strict)
-    _deliver(monthly.check_models(warehouse, tests).orderBy("passed", "model", "test"))
+    _deliver(release.check_models(warehouse, tests).orderBy("passed", "model", "test"))
     if options.store_failures:
-        _deliver(offending_values(monthly.store_failures(warehouse, tests)).orderBy("row_count", ascending=False))
-    _deliver(monthly.release_summary(warehouse).orderBy("metric"))
+        _deliver(offending_values(release.store_failures(warehouse, tests)).orderBy("row_count", ascending=False))
+    checks = release.SanityChecks(allowed_percent=options.max_abnormal)
+    _deliver(release.release_summary(warehouse, checks).orderBy("metric"))
 
 
 def _dashboard(options: argparse.Namespace) -> None:
@@ -166,11 +181,12 @@ def _parser() -> argparse.ArgumentParser:
             command.add_argument(argument, **_ARGUMENTS[argument])
 
     stored, inputs = ("warehouse", "--prefix"), ("--landing", "--zones", "--max-invalid")
-    add("run", _run, *stored, *inputs, "--run-id", "--strict", "--airports", "--boroughs")
+    gate = ("--strict", "--boroughs", "--max-abnormal")
+    add("run", _run, *stored, *inputs, "--source", "--months", "--run-id", "--airports", *gate)
     add("load", _load, *stored, *inputs)
     add("ingest", _ingest, *stored, "--landing")
     add("build", _build, *stored, "--incremental", "--full-refresh", "--strict", "--airports")
-    add("test", _test, *stored, "--store-failures", "--strict", "--boroughs")
+    add("test", _test, *stored, "--store-failures", *gate)
     add("dashboard", _dashboard, *stored)
     add("restate", _restate, *stored, "--zones", "--strict", "--airports")
     add("compact", _compact, *stored)
@@ -181,13 +197,13 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run a command and return its exit status, which is 1 if data tests failed."""
+    """Run a command and return its exit status, which is 1 if data tests failed or a month is missing."""
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("farehouse").setLevel(logging.INFO)
     try:
         options.action(options)
-    except DataTestsFailed as failure:
+    except (DataTestsFailed, MissingMonths) as failure:
         print(failure, file=sys.stderr)
         return 1
     return 0

@@ -3,6 +3,7 @@
 import logging
 import uuid
 from collections.abc import Callable, Sequence
+from functools import partial
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame
@@ -12,34 +13,21 @@ from farehouse.models import relations
 from farehouse.models.marts import DAILY_MART, HOURLY_MART
 from farehouse.plans import build, load
 from farehouse.plans.refresh import refresh_mart
-from farehouse.quality.data_tests import DataTest, failing_rows, require_passed, run_tests
+from farehouse.plans.release import SanityChecks, check_models, release_summary
+from farehouse.quality.data_tests import DataTest
 from farehouse.quality.suite import DATA_TESTS
-from farehouse.reports.summary import run_summary
+from farehouse.session import side_by_side
+from farehouse.sources.landing import require_months, stage_deliveries
 from farehouse.storage import files
 from farehouse.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
 
-def _stored_models(warehouse: Warehouse) -> dict[str, DataFrame]:
-    return {model.name: warehouse.read(model) for model in relations.MODELS}
-
-
-def check_models(warehouse: Warehouse, tests: Sequence[DataTest] = DATA_TESTS) -> DataFrame:
-    """Run all data tests on the stored models, and return the stored report."""
-    return warehouse.store(relations.TEST_REPORT, run_tests(_stored_models(warehouse), tests))
-
-
-def store_failures(warehouse: Warehouse, tests: Sequence[DataTest] = DATA_TESTS) -> DataFrame:
-    """Store and return the rows of the models that fail a data test, so that they can be traced."""
-    return warehouse.store(relations.TEST_FAILURES, failing_rows(_stored_models(warehouse), tests))
-
-
-def release_summary(warehouse: Warehouse) -> DataFrame:
-    """The gate: store and return the run summary, or raise ``DataTestsFailed`` if the test report has failures."""
-    require_passed(warehouse.read(relations.TEST_REPORT))
-    tables = (relations.RAW_TRIPS, *relations.FACT_AND_MARTS)
-    return warehouse.store(relations.RUN_SUMMARY, run_summary(*map(warehouse.read, tables)))
+def _replace_zones(warehouse: Warehouse, zones: str | DataFrame, airports: Sequence[str]) -> None:
+    load.load_zones(warehouse, zones)
+    build.define_zones_view(warehouse)
+    build.build_zones(warehouse, airports)
 
 
 def run_monthly_job(
@@ -51,16 +39,27 @@ def run_monthly_job(
     tests: Sequence[DataTest] = DATA_TESTS,
     strict: bool = False,
     max_invalid_percent: float | None = None,
+    deliveries: DataFrame | None = None,
+    months: Sequence[str] | None = None,
+    checks: SanityChecks | None = None,
     after_stage: Callable[[str], None] | None = None,
 ) -> DataFrame:
     """Load, build and test the warehouse, and return the run summary.
 
     Finished stages are recorded in the warehouse under ``run_id``. Calling again with the same id
     resumes at the first unfinished stage; without an id the run starts from the top. Every stage
-    takes effect at once and can be repeated, so the job may stop anywhere. ``after_stage`` is told
-    each stage that finishes. Failed data tests raise ``DataTestsFailed`` and leave the models stored.
-    With ``max_invalid_percent``, files are checked first, as in :func:`load.reload_raw`.
+    takes effect at once and can be repeated, so the job may stop anywhere. Independent stages run
+    side by side, unless ``after_stage`` is given, which is told each stage before the next starts.
+
+    ``deliveries`` are first staged in the landing folder: those of ``months``, by default all. Files
+    staged earlier stay and are loaded again. A month without a delivery raises ``MissingMonths``
+    before anything has changed. With ``max_invalid_percent``, files are checked as in
+    :func:`load.reload_raw`. Failed tests or ``checks`` raise ``DataTestsFailed`` and leave the models stored.
     """
+    if months is not None:
+        if deliveries is None:
+            raise ValueError("months choose among deliveries, and none were given")
+        require_months(deliveries, months)
     journal = f"{warehouse.root}/_runs/run-{quote(run_id or uuid.uuid4().hex, safe='')}"
     finished = files.list_names(warehouse.spark, journal)
 
@@ -74,14 +73,17 @@ def run_monthly_job(
         if after_stage:
             after_stage(name)
 
-    warehouse.register()
+    def stages(*independent: tuple) -> None:
+        for group in [[one] for one in independent] if after_stage else [independent]:
+            side_by_side(warehouse.spark, [partial(stage, *arguments) for arguments in group])
+
+    warehouse.register(relations.DESCRIBED)
     load.set_up(warehouse)
-    stage("load_raw", load.reload_raw, landing, max_invalid_percent)
-    stage("load_zones", load.load_zones, zones)
+    if deliveries is not None:
+        stage("stage_files", lambda _: stage_deliveries(deliveries, landing, months))
+    stages(("load_raw", load.reload_raw, landing, max_invalid_percent), ("load_zones", _replace_zones, zones, airports))
     build.define_views(warehouse, strict)
-    stage("build_zones", build.build_zones, airports)
     stage("merge_fact", build.build_fact)
-    stage("daily_mart", refresh_mart, DAILY_MART)
-    stage("hourly_mart", refresh_mart, HOURLY_MART)
+    stages(("daily_mart", refresh_mart, DAILY_MART), ("hourly_mart", refresh_mart, HOURLY_MART))
     stage("data_tests", check_models, tests)
-    return release_summary(warehouse)
+    return release_summary(warehouse, checks)

@@ -14,7 +14,8 @@ from farehouse.models.zones import flag_airports, stage_zones
 from farehouse.operators.frames import union_all
 from farehouse.operators.versions import latest_version
 from farehouse.plans import build, load, refresh, trials
-from farehouse.plans.monthly import check_models, release_summary, run_monthly_job
+from farehouse.plans.monthly import run_monthly_job
+from farehouse.plans.release import check_models, release_summary
 from farehouse.quality.data_tests import DataTestsFailed
 from farehouse.quality.reconciliation import reconcile_marts
 from farehouse.sources.fields import LINEAGE
@@ -233,11 +234,13 @@ def mart_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def zone_change_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Restate the fact and marts under the newest edition of the zone list, and list the trips that changed.
+    """Restate the stored fact and marts under the newest edition of the zone list, and list the trips that changed.
 
     An id that the edition repeats counts by its last line.
     """
     warehouse = trials.warehouse_with_fact(spark, data_dir)
+    warehouse.store(relations.ZONES, flag_airports(stage_zones(read_table(spark, data_dir, "zone_lookup"))))
+    refresh.refresh_marts(warehouse)
     lines = edition_lines(newest_edition(read_table(spark, data_dir, "zone_files"))).where("locationid IS NOT NULL")
     warehouse.store(relations.ZONES, flag_airports(stage_zones(latest_version(lines, ["locationid"], ["line_number"]))))
     return build.restate_zones(warehouse)

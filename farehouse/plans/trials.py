@@ -7,6 +7,7 @@ from pyspark.sql import SparkSession
 from farehouse.models import relations
 from farehouse.models.access import Models
 from farehouse.plans import build, load
+from farehouse.sources.fields import LINEAGE
 from farehouse.sources.landing import stage_deliveries
 from farehouse.sources.tables import read_table
 from farehouse.sources.zone_files import save_newest_edition
@@ -37,7 +38,7 @@ def warehouse_with_fact(spark: SparkSession, data_dir: str) -> Warehouse:
 def warehouse_with_models(spark: SparkSession, data_dir: str) -> Warehouse:
     """A warehouse that holds the raw records, the zone list and the six models built from them."""
     warehouse = Warehouse.in_scratch(spark, in_catalog=True)
-    warehouse.store(relations.RAW_TRIPS, read_table(spark, data_dir, "raw_trips"))
+    warehouse.store(relations.RAW_TRIPS, read_table(spark, data_dir, "raw_trips").select("src", *LINEAGE))
     load.load_zones(warehouse, read_table(spark, data_dir, "zone_lookup"))
     build.build_models(warehouse)
     return warehouse

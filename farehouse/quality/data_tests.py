@@ -4,7 +4,6 @@ All tests of a model except ``unique`` share one scan, and all models share one
 test never keeps another from running. Null passes every test but ``not_null``.
 """
 
-import logging
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
@@ -13,8 +12,7 @@ from pyspark.sql import functions as F
 
 from farehouse.operators.frames import union_all
 from farehouse.storage.scratch import materialize
-
-log = logging.getLogger(__name__)
+from farehouse.storage.table import no_rows
 
 _TEST_KEY = ("model", "test", "column_name")
 
@@ -53,9 +51,13 @@ def accepted_values(model: str, column: str, values: Sequence) -> DataTest:
     return DataTest(model, "accepted_values", column, offends=lambda value: ~value.isin(list(values)))
 
 
-def accepted_range(model: str, column: str, lowest: float, highest: float) -> DataTest:
+def accepted_range(model: str, column: str, lowest: float, highest: float, nan_passes: bool = False) -> DataTest:
     """Every value lies within the limits, inclusive."""
-    return DataTest(model, "accepted_range", column, offends=lambda value: ~value.between(lowest, highest))
+
+    def offends(value: Column) -> Column:
+        return ~(value.between(lowest, highest) | (F.isnan(value) & F.lit(nan_passes)))
+
+    return DataTest(model, "accepted_range", column, offends)
 
 
 def relationships(model: str, column: str, parent_model: str, parent_column: str) -> DataTest:
@@ -114,12 +116,19 @@ def _row_failures(models: Mapping[str, DataFrame], tests: Sequence[DataTest]) ->
 
 
 def _repeated_values(rows: DataFrame, column: str) -> DataFrame:
-    return rows.groupBy(column).count().where(f"count > 1 AND {column} IS NOT NULL").select(column)
+    """Of texts, the hashes are counted first. That shuffle is narrow, and leaves few or no texts to count."""
+    values = rows.select(column).dropna()
+    if values.dtypes[0][1] == "string":
+        hashed = values.withColumn("value_hash", F.xxhash64(column))
+        values = hashed.join(materialize(hashed.groupBy("value_hash").count().where("count > 1")), "value_hash", "left_semi")
+    return values.groupBy(column).count().where("count > 1").select(column)
 
 
 def run_tests(models: Mapping[str, DataFrame], tests: Sequence[DataTest]) -> DataFrame:
     """One row per test with its ``failures`` and whether it ``passed``."""
     spark = next(iter(models.values())).sparkSession
+    if not tests:
+        return no_rows(spark, "model string, test string, column_name string, failures bigint, passed boolean")
     repeats = [
         _repeated_values(models[test.model], test.column).withColumn("failure", _failure(test)).select("failure.*")
         for test in tests
@@ -159,9 +168,7 @@ def offending_values(failures: DataFrame) -> DataFrame:
     )
 
 
-def require_passed(report: DataFrame) -> None:
-    """Raise :class:`DataTestsFailed` if a report of :func:`run_tests` has any failure."""
+def failed_tests(report: DataFrame) -> list[str]:
+    """The names of the tests that failed in a report of :func:`run_tests`."""
     failed = report.where("NOT passed").select(*_TEST_KEY).collect()
-    if names := sorted(f"{test}({model}.{column})" for model, test, column in failed):
-        log.warning("failed data tests: %s", ", ".join(names))
-        raise DataTestsFailed(names)
+    return sorted(f"{test}({model}.{column})" for model, test, column in failed)

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from farehouse.city import BOROUGHS, PAYMENT_TYPES
 from farehouse.models import relations
-from farehouse.quality.data_tests import DataTest, accepted_values, not_null, relationships, unique
+from farehouse.quality.data_tests import DataTest, accepted_range, accepted_values, not_null, relationships, unique
 
 
 def standard_tests(boroughs: Sequence[str] = BOROUGHS, payment_types: Sequence[int] = PAYMENT_TYPES) -> list[DataTest]:
@@ -27,4 +27,15 @@ def standard_tests(boroughs: Sequence[str] = BOROUGHS, payment_types: Sequence[i
     ]
 
 
+def range_tests(
+    fare: tuple[float, float] = (0.01, 1000), miles: tuple[float, float] = (0.01, 100), minutes: tuple[int, int] = (1, 180)
+) -> dict[str, DataTest]:
+    """The limits of a believable trip, by the name of their check. Cleaning lets more through than these."""
+    return {
+        "amount_range": accepted_range(relations.FACT.name, "fare_amount", *fare, nan_passes=True),
+        "distance_range": accepted_range(relations.FACT.name, "trip_distance", *miles, nan_passes=True),
+        "duration_range": accepted_range(relations.FACT.name, "trip_duration_minutes", *minutes),
+    }
+
+
 DATA_TESTS = tuple(standard_tests())

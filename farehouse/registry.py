@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from farehouse.learning import queries as learning
 from farehouse.models import queries as models
-from farehouse.plans import drills
+from farehouse.plans import drills, rehearsals
 from farehouse.plans import queries as plans
 from farehouse.quality import queries as quality
 from farehouse.reports import queries as reports
@@ -22,7 +22,7 @@ def _is_query(name: str, function: Callable, module: ModuleType) -> bool:
 
 QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     name: function
-    for module in (models, plans, drills, reports, quality, streaming, learning)
+    for module in (models, plans, drills, rehearsals, reports, quality, streaming, learning)
     for name, function in vars(module).items()
     if inspect.isfunction(function) and _is_query(name, function, module)
 }

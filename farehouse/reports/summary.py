@@ -15,24 +15,28 @@ def _metrics(rows: DataFrame, figures: dict[str, Column]) -> DataFrame:
     return as_text.unpivot([], list(figures), "metric", "value")
 
 
+def _sizes(raw: DataFrame, daily: DataFrame, hourly: DataFrame) -> list[DataFrame]:
+    names = f"raw_{relations.RAW_TRIPS.name}", relations.DAILY_REVENUE.name, relations.HOURLY_DEMAND.name
+    return [_metrics(rows, {name: F.count("*")}) for name, rows in zip(names, (raw, daily, hourly))]
+
+
+def _totals(fact: DataFrame, *keys: str) -> DataFrame:
+    dates = F.min("pickup_date").alias("first_date"), F.max("pickup_date").alias("last_date")
+    return fact.groupBy(*keys).agg(*measures("trip_count"), exact_sum("total_amount").alias("revenue"), *dates)
+
+
+def _fact_figures() -> dict[str, Column]:
+    """The fact's metrics, as aggregates of :func:`_totals`."""
+    return {
+        relations.FACT.name: F.expr("ifnull(sum(trip_count), 0)"),
+        "pickup_date_range": F.expr("concat(string(min(first_date)), ' to ', string(max(last_date)))"),
+        "gross_revenue": F.round(F.sum("revenue"), 2),
+    }
+
+
 def table_metrics(raw: DataFrame, fact: DataFrame, daily: DataFrame, hourly: DataFrame) -> DataFrame:
     """Each table's size, and the fact's range of pickup dates and revenue from the same scan as its size."""
-    rows = F.count("*")
-    return union_all(
-        [
-            _metrics(raw, {f"raw_{relations.RAW_TRIPS.name}": rows}),
-            _metrics(
-                fact,
-                {
-                    relations.FACT.name: rows,
-                    "pickup_date_range": F.expr("concat(string(min(pickup_date)), ' to ', string(max(pickup_date)))"),
-                    "gross_revenue": F.round(exact_sum("total_amount"), 2),
-                },
-            ),
-            _metrics(daily, {relations.DAILY_REVENUE.name: rows}),
-            _metrics(hourly, {relations.HOURLY_DEMAND.name: rows}),
-        ]
-    )
+    return union_all([*_sizes(raw, daily, hourly), _metrics(_totals(fact), _fact_figures())])
 
 
 def top_boroughs(fact: DataFrame, limit: int = 5) -> DataFrame:
@@ -42,8 +46,11 @@ def top_boroughs(fact: DataFrame, limit: int = 5) -> DataFrame:
     return top(boroughs, "trip_count", ["pickup_borough"], limit)
 
 
-def run_summary(raw: DataFrame, fact: DataFrame, daily: DataFrame, hourly: DataFrame) -> DataFrame:
-    """The table metrics, followed by the names of the top boroughs as ``top_borough_1`` and so on."""
-    place = F.row_number().over(Window.orderBy(F.desc("trip_count"), F.asc_nulls_last("pickup_borough")))
-    boroughs = top_boroughs(fact).select(F.format_string("top_borough_%s", place), "pickup_borough")
-    return table_metrics(raw, fact, daily, hourly).union(boroughs)
+def run_summary(raw: DataFrame, fact: DataFrame, daily: DataFrame, hourly: DataFrame, boroughs: int = 5) -> DataFrame:
+    """The table metrics and the names of the top boroughs, as ``top_borough_1`` and so on, from one scan of the fact."""
+    ranked = "sort_array(collect_list(struct(-trip_count, isnull(pickup_borough), pickup_borough)))"
+    top_names = f"transform(slice({ranked}, 1, {boroughs}), (b, i) -> array('top_borough_' || (i + 1), b.pickup_borough))"
+    figures = F.array(*(F.array(F.lit(name), figure.cast("string")) for name, figure in _fact_figures().items()))
+    pairs = _totals(fact, "pickup_borough").agg(F.concat(figures, F.expr(top_names)).alias("pairs"))
+    of_fact = pairs.selectExpr("explode(pairs) AS pair").selectExpr("pair[0] AS metric", "pair[1] AS value")
+    return union_all([*_sizes(raw, daily, hourly), of_fact])

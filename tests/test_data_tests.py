@@ -27,7 +27,7 @@ def failures(spark, rides):
 def test_sound_rows_pass_the_gate(spark):
     report = data_tests.run_tests(models(spark, [(1, "card", 1), (2, "rider's tab", 1)]), TESTS)
     assert [row.passed for row in report.collect()] == [True] * 4
-    data_tests.require_passed(report)
+    assert data_tests.failed_tests(report) == []
 
 
 def test_nulls_fail_only_the_not_null_test(spark):

@@ -1,6 +1,7 @@
 """The jobs on delivered files, against a plain Python reading of the same bytes."""
 
 import io
+import re
 from collections import Counter, defaultdict
 from dataclasses import dataclass
 from datetime import datetime
@@ -9,8 +10,10 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from farehouse.plans import drills
+from farehouse.models import relations
+from farehouse.plans import build, drills, rehearsals
 from farehouse.plans import queries as plans
+from farehouse.plans.dictionary import publish_dictionary
 from farehouse.quality.queries import preload_file_checks
 from farehouse.sources.fields import FILE_KEYS
 from farehouse.streaming.queries import stream_file_ingest, stream_files_to_marts
@@ -50,9 +53,8 @@ def latest(deliveries):
     return list({delivery.name: delivery for delivery in deliveries}.values())
 
 
-@pytest.fixture(scope="module")
-def deliveries(data_dir):
-    """All deliveries, oldest first."""
+def delivered(data_dir, name):
+    """All deliveries in a table, oldest first."""
 
     def opened(file_name, delivered_at, content):
         try:
@@ -61,10 +63,31 @@ def deliveries(data_dir):
             return Delivery(file_name, delivered_at, len(content), None, [])
         return Delivery(file_name, delivered_at, len(content), set(rows.column_names), rows.to_pylist())
 
-    table = pq.read_table(f"{data_dir}/trip_files.parquet")
+    table = pq.read_table(f"{data_dir}/{name}.parquet")
     return [opened(**row) for row in table.sort_by("delivered_at").to_pylist()]
 
 
+def trips_in(files):
+    return {key: row for file in latest(files) for key, row in file.trips.items()}
+
+
+def totals_by_date(trips):
+    dated = defaultdict(dict)
+    for key, row in trips.items():
+        dated[time_of(row).date()][key] = row["total_amount"]
+    return dated
+
+
+@pytest.fixture(scope="module")
+def deliveries(data_dir):
+    return delivered(data_dir, "trip_files")
+
+
+@pytest.fixture(scope="module")
+def next_deliveries(data_dir):
+    return delivered(data_dir, "trip_files_next")
+
+
 @pytest.fixture(scope="module")
 def trips(deliveries):
     return [row for delivery in latest(deliveries) for row in delivery.trips.values()]
@@ -183,3 +206,88 @@ def test_warehouse_run_restart(spark, data_dir, trips):
         (day, len(rows), revenue(rows), *mart_sizes(rows, names), len(rows), len(rows)) for day, rows in by_date.items()
     ]
     assert sorted(map(tuple, drills.warehouse_run_restart(spark, data_dir).collect())) == sorted(expected)
+
+
+def test_warehouse_month_backfill(spark, data_dir, deliveries):
+    def stored(month):
+        files = [file for file in latest(deliveries) if re.search(month, file.name)]
+        trips = list(trips_in(files).values())
+        return len(files), sum(len(file.rows) for file in files), len(trips), revenue(trips) or 0
+
+    runs = [(1, "2024-03", "passed", True), (2, "2024-03", "missing_month", False)]
+    runs += [(3, month, "passed", month != "2024-03") for month in ("2024-01", "2024-02", "2024-03")]
+    found = sorted(map(tuple, rehearsals.warehouse_month_backfill(spark, data_dir).collect()))
+    assert found == [(*run, *stored(run[1])) for run in runs]
+
+
+def test_warehouse_release_gate(spark, data_dir, deliveries, next_deliveries):
+    def minutes(row):
+        start, end = (time_of(row, end).replace(second=0, microsecond=0) for end in ("pickup", "dropoff"))
+        return (end - start).total_seconds() / 60
+
+    names, built = {file.name for file in deliveries}, trips_in(deliveries)
+    reissued = built | trips_in(file for file in next_deliveries if file.name in names)
+    extended = reissued | trips_in(next_deliveries)
+    expected, state = [], "none"
+    for phase, fact, in_marts in (("built", built, built), ("reissued", reissued, built), ("extended", extended, extended)):
+        ranges = {
+            "amount_range": ([row["fare_amount"] for row in fact.values()], 0.01, 1000),
+            "distance_range": ([row["trip_distance"] for row in fact.values()], 0.01, 100),
+            "duration_range": (list(map(minutes, fact.values())), 1, 180),
+        }
+        outside = {name: sum(v is not None and (v < low or v > high) for v in values) for name, (values, low, high) in ranges.items()}
+        ours, theirs = totals_by_date(fact), totals_by_date(in_marts)
+        stale = sum(
+            len(ours[day]) != len(theirs[day]) or abs(sum(ours[day].values()) - sum(theirs[day].values())) > 0.005
+            for day in {*ours, *theirs}
+        )
+        checks = [(name, count, 100 * count <= 3 * len(fact)) for name, count in outside.items()]
+        checks += [("data_tests", 0, True), ("daily_mart", stale, not stale), ("hourly_mart", stale, not stale)]
+        state = "current" if all(check[2] for check in checks) else "none" if state == "none" else "outdated"
+        expected += [(phase, *check, state) for check in checks]
+    assert sorted(map(tuple, rehearsals.warehouse_release_gate(spark, data_dir).collect())) == sorted(expected)
+
+
+def test_trip_fact_full_refresh(spark, data_dir, deliveries, next_deliveries):
+    refreshed, lengths = trips_in(deliveries + next_deliveries), {f.name: len(f.rows) for f in deliveries + next_deliveries}
+    after, expected = totals_by_date(refreshed), []
+    for day, totals in totals_by_date(trips_in(deliveries) | refreshed).items():
+        kept = after[day]
+        vanished = sum(number > lengths[name] for name, number in totals)
+        before = len(totals), pytest.approx(sum(totals.values())), vanished, len(totals) - vanished - len(kept)
+        expected.append((day, *before, len(kept), pytest.approx(sum(kept.values())), len(kept), len(kept)))
+    assert all(sum(row[column] for row in expected) for column in (3, 4))
+    assert sorted(map(tuple, rehearsals.trip_fact_full_refresh(spark, data_dir).collect())) == sorted(expected)
+
+
+def test_dev_build_and_test_skips_what_depends_on_a_failure(spark, tmp_path, trial_warehouses):
+    editions = [ZONE_CSV, ZONE_CSV + '\n,"Aldmere",,"Core"', ZONE_CSV.replace("\n2,", "\n22,")]
+    folder = write_tables(
+        tmp_path,
+        trip_files=[{"file_name": "a", "delivered_at": FIRST_LOAD, "content": parquet_bytes([record()] * 3)}],
+        zone_files=[{"fetched_at": datetime(2024, 1, day), "content": text} for day, text in enumerate(editions, 1)],
+    )
+    found = {(row.fetched_at.day, row.model): row[2:] for row in rehearsals.dev_build_and_test(spark, folder).collect()}
+    trips, zones, one, skipped = *(("passed", rows, 0, 0) for rows in (3, 5, 1)), ("skipped", None, None, None)
+    assert [[found[day, model.name] for model in relations.MODELS] for day in (1, 2, 3)] == [
+        [trips, zones, zones, trips, one, one],
+        [trips, ("failed", 6, 2, 2), skipped, skipped, skipped, skipped],
+        [trips, zones, zones, ("failed", 3, 1, 3), skipped, skipped],
+    ]
+    assert sum(trial.table(relations.DAILY_REVENUE).exists() for trial in trial_warehouses) == 1
+
+
+def test_warehouse_catalog_describes_every_column_and_survives_a_rebuild(spark, data_dir, trial_warehouses):
+    entries = {row[:2]: row for row in rehearsals.warehouse_catalog(spark, data_dir).collect()}
+    assert len(entries) == 97
+    assert len({row.relation_description for row in entries.values()} - {None, ""}) == 7
+    raw = sorted((row for row in entries.values() if row.layer == "RAW"), key=lambda row: row.column_position)
+    assert [row.column_name for row in raw if row.column_description] == ["src", "source_file", "source_row_number", "loaded_at"]
+    fact_rows = stated("trip_fact_from_raw", data_dir).num_rows
+    described = "MARTS", 14, fact_rows, "dim_zones,stg_yellow_taxi_trips", "not_null,relationships"
+    assert entries["fct_taxi_trips", "pickup_location_id"][2:7] == described
+
+    (warehouse,) = trial_warehouses
+    warehouse.register(relations.DESCRIBED)
+    build.build_models(warehouse)
+    assert set(publish_dictionary(warehouse).collect()) == set(entries.values())

@@ -8,7 +8,7 @@ import pytest
 from farehouse.cli import main
 from farehouse.models import relations, staging
 from farehouse.models.access import models_in
-from farehouse.plans import build, load
+from farehouse.plans import build, load, release
 from farehouse.plans.drills import DrillStop, stop_after
 from farehouse.plans.monthly import run_monthly_job
 from farehouse.quality.data_tests import DataTestsFailed
@@ -101,6 +101,33 @@ def test_the_steps_run_one_by_one_and_a_failed_test_sets_the_exit_status(command
     assert "accepted_values(dim_zones.borough)" in command("test", "--boroughs", "Aldmere", status=1)
 
 
+def test_the_gate_fails_on_an_abnormal_trip_and_on_stale_marts_and_marks_the_old_summary(warehouse, landing, zone_file):
+    checks = release.SanityChecks()
+    summary = run_monthly_job(warehouse, str(landing), str(zone_file), checks=checks).collect()
+    assert release.summary_state(warehouse) == "current"
+    (landing / "more.parquet").write_bytes(parquet_bytes([record(fare_amount=5000.0), record(fare_amount=float("nan"))]))
+    load.reload_raw(warehouse, str(landing))
+    build.build_fact(warehouse)
+    with pytest.raises(DataTestsFailed) as failure:
+        release.release_summary(warehouse, checks)
+    assert failure.value.tests == ("amount_range", "daily_mart", "hourly_mart")
+    assert {row.failures for row in warehouse.read(relations.RELEASE_CHECKS).where("NOT passed").collect()} == {1}
+    assert sorted(warehouse.read(relations.RUN_SUMMARY).collect()) == sorted((*row, False) for row in summary)
+
+
+def test_a_run_stages_only_the_months_that_it_is_given(warehouse, command, landing, zone_file, tmp_path):
+    (landing / "trips_2024-02.parquet").write_bytes(parquet_bytes([record()]))
+    job = ("run", "--source", landing, "--landing", tmp_path / "staged", "--zones", zone_file, "--months", "2024-01")
+    assert "nothing was delivered for 2023-12" in command(*job, "2023-12", status=1)
+    assert not (tmp_path / "staged").exists()
+    assert "73.50" in command(*job)
+
+
+def test_a_command_prints_all_rows(command, warehouse):
+    warehouse.create_view(relations.STAGED_TRIPS, "SELECT id FROM range(500)")
+    assert command("sql", f"SELECT * FROM {warehouse.sql_name(relations.STAGED_TRIPS)}").split()[1:] == list(map(str, range(500)))
+
+
 def test_a_checked_load_holds_back_a_bad_file(warehouse, landing):
     (landing / "sound.parquet").write_bytes(parquet_bytes([record()]))
     report = load.reload_raw(warehouse, str(landing), max_invalid_percent=5)
