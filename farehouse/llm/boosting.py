@@ -102,7 +102,9 @@ class _Grower:
 
     def _best_split(self, rows: np.ndarray, gradient: np.ndarray, hessian: np.ndarray, limits: tuple) -> tuple | None:
         bins, binned = self._settings.bins, self._binned.take(rows, 1)
-        histograms = [[np.bincount(column, amounts, bins) for column in binned] for amounts in (gradient, hessian, None)]
+        histograms = [
+            [np.bincount(column, amounts, bins) for column in binned] for amounts in (gradient, hessian, None)
+        ]
         below = np.cumsum(histograms, axis=2)
         above = below[:, :, -1:] - below
         (low, low_gain), (high, high_gain) = self._step(*below[:2], limits), self._step(*above[:2], limits)

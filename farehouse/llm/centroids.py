@@ -52,7 +52,7 @@ def balanced_centroids(sample: np.ndarray, count: int, passes: int = 6) -> np.nd
 
 
 class CentroidGraph:
-    """Centroids, each linked to near ones in different directions, to those that chose it, and to the next in a ring."""
+    """Centroids in a ring, each also linked to near ones in different directions and to those that chose it."""
 
     def __init__(self, centroids: np.ndarray, degree: int = 24) -> None:
         self.centroids = centroids
@@ -76,7 +76,8 @@ class CentroidGraph:
         distances, count = _distances(vectors, self.centroids), min(2 * copies, len(self.centroids))
         near = np.sort(np.argpartition(distances, count - 1, axis=1)[:, :count])
         near = np.take_along_axis(near, np.argsort(np.take_along_axis(distances, near, 1), kind="stable"), 1)
-        distances, apart = np.take_along_axis(distances, near, 1), 2 - 2 * self.centroids[near] @ self.centroids[near].mT
+        distances = np.take_along_axis(distances, near, 1)
+        apart = 2 - 2 * self.centroids[near] @ self.centroids[near].mT
         is_chosen = np.zeros(near.shape, bool)
         for place in range(count):
             is_hidden = (is_chosen & (apart[:, place] < distances[:, place, None] - 1e-5)).any(axis=1)

@@ -77,7 +77,9 @@ class _Densities:
         self.set_aside = self.inherited(self._furniture(own_chars))
         self.chars, self.link_chars, self.links = map(self._totals, (own_chars, own_link_chars, is_link))
         tags = [max(count - 1, links) for count, links in zip(self._totals([1] * len(elements)), self.links)]
-        self.density = [composite_density(*counts, link_share) for counts in zip(self.chars, self.link_chars, tags, self.links)]
+        self.density = [
+            composite_density(*counts, link_share) for counts in zip(self.chars, self.link_chars, tags, self.links)
+        ]
         self.density_sum = [composite_density(*own, 1, 0, link_share) for own in zip(own_chars, own_link_chars)]
         for element, density in zip(elements[1:], self.density[1:]):
             self.density_sum[element.parent] += density
@@ -114,7 +116,9 @@ class _Densities:
 def _parts_of_body(elements: list[Element], measured: _Densities, threshold: float) -> set[int]:
     """A body of plain paragraphs is the article. Of one that is laid out in boxes, only the dense boxes are."""
     boxes = {at for at in elements[0].children if elements[at].tag not in _PROSE}
-    boxed = sum(measured.chars[at] for at in boxes if any(elements[child].tag in BLOCKS for child in elements[at].children))
+    boxed = sum(
+        measured.chars[at] for at in boxes if any(elements[child].tag in BLOCKS for child in elements[at].children)
+    )
     if 2 * boxed < measured.chars[0]:
         return {0}
     dense = (at for at in elements[0].children if at not in boxes or measured.density[at] >= threshold)

@@ -81,10 +81,13 @@ class Mixture:
             return (pa.record_batch(schedule.slots(shard)) for batch in batches for shard in batch["id"].to_pylist())
 
         shards = spark.range(schedule.shards, numPartitions=parts_for(schedule.shards * schedule.shard_blocks, 1 << 18))
-        slots = shards.mapInArrow(fill, "shard long, slot long, source_number long, epoch long, block long, length long")
+        slots = shards.mapInArrow(
+            fill, "shard long, slot long, source_number long, epoch long, block long, length long"
+        )
         blocks = F.expr(f"explode(sequence(offset div {width}, (offset + size - 1) div {width}))")
+        pieces = self.layout.where("size > 0").withColumn("block", blocks)
         # Spark takes the slots to be as few as the shards, and would broadcast them.
-        filled = self.layout.where("size > 0").withColumn("block", blocks).join(slots.hint("merge"), ["source_number", "block"])
+        filled = pieces.join(slots.hint("merge"), ["source_number", "block"])
         start, end = f"greatest(block * {width} - offset, 0)", f"least(block * {width} + length - offset, size)"
         return filled.withColumns({"start": F.expr(start), "end": F.expr(end)}).where("start < end").drop("length")
 
@@ -112,11 +115,12 @@ class Mixture:
 
         The offset tells the copies of a repeated row apart. One of them stands in for all, so they meet in no group.
         """
-        spans = self.spans().groupBy("identity", "offset", *by).agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+        stretches = F.collect_list(F.struct("start", "end")).alias("spans")
+        spans = self.spans().groupBy("identity", "offset", *by).agg(stretches)
         uses = spans.groupBy("identity", "offset").agg(F.collect_list(F.struct("offset", *by, "spans")).alias("uses"))
         key, found, cut, use = (unused_name(docs, name) for name in ("identity", "found", "cut", "use"))
-        rows = with_lookup(docs.withColumn(key, _identity()).dropDuplicates([key]), {"identity": F.col(key)}, uses, found)
-        rows = rows.where(F.col(found).isNotNull())
+        distinct = docs.withColumn(key, _identity()).dropDuplicates([key])
+        rows = with_lookup(distinct, {"identity": F.col(key)}, uses, found).where(F.col(found).isNotNull())
         rows = with_computed(rows, _excerpts, ["text", F.col(f"{found}.uses.spans")], f"{cut} array<string>")
         pairs = F.arrays_zip(F.col(f"{found}.uses").alias(use), F.col(cut).alias("text"))
         others = [rows[f"`{name}`"] for name in docs.columns if name != "text"]

@@ -61,7 +61,9 @@ def _sketches(docs: DataFrame, similarity: Similarity) -> DataFrame:
 
 def _shared_buckets(candidates: DataFrame) -> DataFrame:
     """A row for each member of each bucket with several, with the bucket's ``lowest`` id and its total ``load``."""
-    entries = candidates.selectExpr("explode(buckets) AS bucket", "doc_id", f"n_shingles + {_DOCUMENT_WEIGHT} AS weight")
+    entries = candidates.selectExpr(
+        "explode(buckets) AS bucket", "doc_id", f"n_shingles + {_DOCUMENT_WEIGHT} AS weight"
+    )
     buckets = entries.groupBy("bucket").agg(
         F.min("doc_id").alias("lowest"), F.sum("weight").alias("load"), (F.count("*") > 1).alias("is_shared")
     )
@@ -108,7 +110,9 @@ def _verify(seats: DataFrame, texts: DataFrame, similarity: Similarity) -> DataF
     tiles = seats.join(texts, "doc_id").selectExpr(
         "least(block, facing) AS low", "greatest(block, facing) AS high", "block", "group", "text"
     )
-    return tiles.groupBy("low", "high").applyInArrow(lambda tile: _link_tile(tile, similarity), "node long, parent long")
+    return tiles.groupBy("low", "high").applyInArrow(
+        lambda tile: _link_tile(tile, similarity), "node long, parent long"
+    )
 
 
 def _first_seats(homes: DataFrame, similarity: Similarity) -> DataFrame:

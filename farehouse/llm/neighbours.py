@@ -131,7 +131,8 @@ class VectorIndex:
         place = F.row_number().over(Window.partitionBy("list", "embedding").orderBy("vec_id"))
         postings = stored(self.postings.withColumn("place", place).where(F.col("place") <= k + 1).drop("place"))
         probes = stored(_post(queries, choose))
-        asking, posted = self._in_tiles(probes, postings, "across", "down"), self._in_tiles(postings, probes, "down", "across")
+        asking = self._in_tiles(probes, postings, "across", "down")
+        posted = self._in_tiles(postings, probes, "down", "across")
         return _ranked(asking.cogroup(posted).applyInArrow(lambda left, right: _compare(left, right, k), _FOUND), k)
 
     def exact_search(self, queries: pa.Table, k: int) -> DataFrame:
@@ -147,15 +148,16 @@ class VectorIndex:
         """The least pruning ratio that reaches ``recall`` on a sample of the queries, and the recall measured there."""
         queries = _usable(queries, self.dimensions)
         sample = _sample(queries, queries.count(), max_queries)
-        truth = self.exact_search(sample, k)
-        homes = self.postings.join(F.broadcast(truth), "vec_id").groupBy("query_id", "vec_id").agg(F.collect_set("list"))
-        homes = homes.collect()
+        true_postings = self.postings.join(F.broadcast(self.exact_search(sample, k)), "vec_id")
+        homes = true_postings.groupBy("query_id", "vec_id").agg(F.collect_set("list")).collect()
         if not homes:
             return float(_RATIOS[-1]), 1.0
         asked = dict(zip(sample["vec_id"].to_pylist(), _directions(sample, np.float32)))
 
         def measured(ratio: float) -> float:
-            lists = {query: set(self.graph.search(direction, ratio, k + 1).tolist()) for query, direction in asked.items()}
+            lists = {
+                query: set(self.graph.search(direction, ratio, k + 1).tolist()) for query, direction in asked.items()
+            }
             return float(np.mean([not lists[query].isdisjoint(home) for query, _, home in homes]))
 
         ratio = float(_RATIOS[bisect_left(_RATIOS, recall, hi=len(_RATIOS) - 1, key=measured)])

@@ -99,7 +99,11 @@ def _features(measured: dict[str, np.ndarray]) -> np.ndarray:
 
 
 def fit_quality_model(
-    docs: DataFrame, labels: DataFrame, max_texts: int = 20_000, max_bytes: int = 1 << 30, settings: Boosting = Boosting()
+    docs: DataFrame,
+    labels: DataFrame,
+    max_texts: int = 20_000,
+    max_bytes: int = 1 << 30,
+    settings: Boosting = Boosting(),
 ) -> Forest:
     """Fit trees to ``labels`` (doc_id, quality: 1 good, 0 bad), on a sample of at most ``max_texts`` and ``max_bytes``.
 

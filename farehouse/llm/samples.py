@@ -16,7 +16,9 @@ def lot(*columns: str | Column) -> Column:
     return F.shiftrightunsigned(F.xxhash64(*columns), 11) / 2.0**53
 
 
-def labelled_sample(docs: DataFrame, label: str, max_texts: int, max_bytes: int, labels: DataFrame | None = None) -> DataFrame:
+def labelled_sample(
+    docs: DataFrame, label: str, max_texts: int, max_bytes: int, labels: DataFrame | None = None
+) -> DataFrame:
     """Whole, distinct texts with their ``label``, and the ``weight`` of texts of its class that each stands for.
 
     The column ``label`` is that of ``labels``, matched by ``doc_id``, or else that of ``docs``. Rows in which it or the

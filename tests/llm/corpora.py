@@ -48,4 +48,6 @@ def texts_by_id(data_dir: str) -> dict[int, str]:
 
 
 def by_id(rows: DataFrame, *columns: str) -> dict:
-    return {row[0]: row[1] if len(columns) == 1 else tuple(row[1:]) for row in rows.select("doc_id", *columns).collect()}
+    return {
+        row[0]: row[1] if len(columns) == 1 else tuple(row[1:]) for row in rows.select("doc_id", *columns).collect()
+    }

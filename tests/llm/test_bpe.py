@@ -47,7 +47,9 @@ def test_odd_and_long_texts_make_the_round_trip(spark, ranks, encoders):
     texts = [*ODD_TEXTS, "".join(random.Random(0).choices("abc漢", k=30_000)), "a b " * 70_000]
     docs = documents(spark, texts).withColumns({"token_ids": F.lit("old"), "computed": F.lit(7)})
     result = by_id(decode_tokens(encode_texts(docs, ranks), ranks), "token_ids", "decoded", "computed")
-    assert result == {n: (encoders[1].encode_ordinary(text or ""), (text or "").encode(), 7) for n, text in enumerate(texts)}
+    assert result == {
+        n: (encoders[1].encode_ordinary(text or ""), (text or "").encode(), 7) for n, text in enumerate(texts)
+    }
 
 
 def test_unknown_ids_decode_to_the_replacement_character(spark, ranks):

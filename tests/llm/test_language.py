@@ -14,7 +14,9 @@ def model(spark, corpus_dir):
 
 
 def test_a_sample_keeps_its_bounds_and_has_every_class(spark):
-    rows = [(n, prose(n % 400, 20), "rare" if n < 3 else "common") for n in range(800)] + [(0, None, "x"), (1, "y", None)]
+    rows = [(n, prose(n % 400, 20), "rare" if n < 3 else "common") for n in range(800)] + [
+        (0, None, "x"), (1, "y", None)
+    ]
     docs = frame(spark, rows, "doc_id long, text string, lang string")
     sample = labelled_sample(docs, "lang", max_texts=40, max_bytes=3000).collect()
     assert len(sample) <= 40 and sum(len(row.text) for row in sample) <= 3000
@@ -24,7 +26,9 @@ def test_a_sample_keeps_its_bounds_and_has_every_class(spark):
 
 def test_scores_of_short_texts_are_calibrated_and_doubtful_ones_rejected(spark, corpus_dir, model):
     held_out = corpus.read(spark, corpus_dir, "documents").where(corpus.is_held_out())
-    snippets = held_out.select("lang", F.explode(F.expr("transform(sequence(1, 12), n -> substr(text, 40 * n, 3 * n))")).alias("text"))
+    snippets = held_out.select(
+        "lang", F.explode(F.expr("transform(sequence(1, 12), n -> substr(text, 40 * n, 3 * n))")).alias("text")
+    )
     rows = identify_language(snippets, model).where("lang_pred != 'und'").toPandas()
     is_right = rows.lang == rows.lang_pred
     assert rows.lang_score.mean() == pytest.approx(is_right.mean(), abs=0.05)

@@ -26,7 +26,8 @@ def test_links_and_tags_lower_the_density():
     "page",
     [
         f"<body>{STORY}",
-        f"<div><ul>{LINKS}</ul></div><div>We use cookies here.</div><div>{STORY}</div><div>© Site <a href=/>Home</a></div>",
+        f"<div><ul>{LINKS}</ul></div><div>We use cookies here.</div><div>{STORY}</div>"
+        "<div>© Site <a href=/>Home</a></div>",
         f"<table><tr><td><ul>{LINKS}</ul><td>{STORY}<td>Buy <a href=x>this</a> now</table>",
         f"<header><h1>Site</h1></header><main><article>{STORY}</article></main><aside>{THREE * 3}</aside>",
         f'<article>{STORY}<section id="comments">{f"<article><p>{THREE}</p></article>" * 9}</section></article>',
@@ -34,7 +35,8 @@ def test_links_and_tags_lower_the_density():
         f'<article>{STORY}<ul>{LINKS}</ul><div class="ad-slot">Buy</div><p hidden>x</p><form>Send</form></article>',
         f"<article><header><h1>Title</h1></header><p>{ONE}</p><div><p>Short.</p><p>{TWO}</p></div></article>",
         f"<ul>{LINKS}</ul><div><h1>Title</h1><div><p>{ONE}<p>Short.<p>{TWO}</div></div>",
-        f'<ul>{LINKS}</ul><div class="c"><h1>Title</h1><p>{ONE}</div><div>Buy</div><div class="c"><p>Short.<p>{TWO}</div>',
+        f'<ul>{LINKS}</ul><div class="c"><h1>Title</h1><p>{ONE}</div><div>Buy</div>'
+        f'<div class="c"><p>Short.<p>{TWO}</div>',
         f"<ul>{LINKS}</ul><div>Title<br>{ONE}<br><br>Short.<br>{TWO}</div>",
     ],
     ids=range(11),
@@ -55,7 +57,14 @@ def test_deep_or_unbalanced_markup_takes_linear_time(noise):
 
 
 def test_odd_rows(spark):
-    rows = [(0, None), (1, ""), (2, f"<ul>{LINKS}</ul><footer>end</footer>"), (3, "bare"), (3, "bare"), (None, "&#" + "9" * 5000)]
+    rows = [
+        (0, None),
+        (1, ""),
+        (2, f"<ul>{LINKS}</ul><footer>end</footer>"),
+        (3, "bare"),
+        (3, "bare"),
+        (None, "&#" + "9" * 5000),
+    ]
     pages = frame(spark, rows, "page_id long, html string").withColumn("text", F.lit(1))
     assert [row.text for row in extract_main_text(pages).collect()] == ["", "", "", "bare", "bare", "�"]
 

@@ -52,7 +52,9 @@ def test_stopping_early_gives_the_signature_of_complete_shuffles():
 def test_estimates_are_unbiased_and_vary_less_than_with_independent_hashes():
     trials, size = 500, 64
     unions = scramble(np.arange(trials * 20, dtype=np.uint64)).reshape(trials, 20)
-    left, right = (signatures(sets.ravel(), np.arange(trials + 1) * 15, size) for sets in (unions[:, :15], unions[:, 5:]))
+    left, right = (
+        signatures(sets.ravel(), np.arange(trials + 1) * 15, size) for sets in (unions[:, :15], unions[:, 5:])
+    )
     estimates = (left == right).mean(axis=1)
     assert estimates.mean() == pytest.approx(0.5, abs=0.01)
     assert estimates.var() < 0.7 * 0.5 * 0.5 / size

@@ -33,7 +33,12 @@ def test_a_constraint_holds_even_against_the_data():
 
 
 def test_odd_texts_are_counted_exactly_and_without_labels_only_the_rules_decide(spark):
-    texts = [*ODD_TEXTS, "a #1\n\n \n \na #1\r\na #1\n<b>|", f"{prose(1, 10)} {prose(2, 80)} {prose(1, 10)}", prose(3, 50_000, 12)]
+    texts = [
+        *ODD_TEXTS,
+        "a #1\n\n \n \na #1\r\na #1\n<b>|",
+        f"{prose(1, 10)} {prose(2, 80)} {prose(1, 10)}",
+        prose(3, 50_000, 12),
+    ]
     docs = documents(spark, texts).withColumns({"kept": F.lit("clash"), "quality": F.lit(0)})
     model = fit_quality_model(docs, frame(spark, [(3, None), (None, 0), (0, 0)], "doc_id long, quality int"))
     judged = judge_quality(docs, model)
@@ -44,7 +49,9 @@ def test_odd_texts_are_counted_exactly_and_without_labels_only_the_rules_decide(
 def test_the_trees_agree_with_labels_that_they_have_not_seen(spark, corpus_dir):
     docs, labels = (corpus.read(spark, corpus_dir, table) for table in ("documents", "labels"))
     model = fit_quality_model(docs, labels.where(~corpus.is_held_out()))
-    verdicts = by_id(judge_quality(docs.join(labels.where(corpus.is_held_out()), "doc_id"), model), "quality", "quality_score")
+    verdicts = by_id(
+        judge_quality(docs.join(labels.where(corpus.is_held_out()), "doc_id"), model), "quality", "quality_score"
+    )
     for label in (0, 1):
         assert np.mean([(score >= 0.5) == label for quality, score in verdicts.values() if quality == label]) >= 0.85
 

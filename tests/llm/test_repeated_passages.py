@@ -41,7 +41,9 @@ def test_matching_statistics_and_first_occurrences_equal_a_plain_search(alphabet
     ]
     assert lengths.tolist() == longest
     full = np.flatnonzero(lengths == depth)
-    assert index.first_occurrence(rows[full]).tolist() == [haystack.find(needles[at + 1 - depth : at + 1]) for at in full]
+    assert index.first_occurrence(rows[full]).tolist() == [
+        haystack.find(needles[at + 1 - depth : at + 1]) for at in full
+    ]
 
 
 def test_the_index_is_smaller_than_the_suffix_array_alone():
@@ -69,7 +71,9 @@ def test_routes_survive_being_dealt_out_in_several_steps(spark):
 
 
 def test_repeated_rows_null_ids_and_clashing_columns(spark):
-    rows = [(1, "a b c"), (1, "a b c"), (None, "a b c"), (2, " x\ta b c\ny  z "), (2, "p q r"), (3, "p q r"), (-4, None)]
+    rows = [
+        (1, "a b c"), (1, "a b c"), (None, "a b c"), (2, " x\ta b c\ny  z "), (2, "p q r"), (3, "p q r"), (-4, None)
+    ]
     docs = frame(spark, rows).withColumns({"found": F.lit("f"), "variant": F.lit("v"), "n_words": F.lit("n")})
     result = drop_repeated_passages(docs, 3)
     assert result.columns == docs.columns

@@ -15,7 +15,9 @@ def test_gradients_equal_finite_differences():
     for values, gradient in [(inputs, by_input), *((weights[name], gradients[name]) for name in weights)]:
         nudge, before = 1e-7 * chance.normal(size=values.shape), gru.forward(weights, inputs)[0]
         values += nudge
-        assert (gru.forward(weights, inputs)[0] - before) @ by_logit == pytest.approx((gradient * nudge).sum(), rel=1e-3)
+        assert (gru.forward(weights, inputs)[0] - before) @ by_logit == pytest.approx(
+            (gradient * nudge).sum(), rel=1e-3
+        )
 
 
 def test_a_short_insult_is_found_anywhere_in_a_long_text(spark, corpus_dir):
@@ -25,7 +27,9 @@ def test_a_short_insult_is_found_anywhere_in_a_long_text(spark, corpus_dir):
     # An insult made up for the test, from words that the sample labels mark.
     insult = " stupid and worthless idiot "
     texts = [*ODD_TEXTS, clean, insult + clean, clean[:30_001] + insult + clean[30_001:], clean + insult.upper()]
-    scored = score_toxicity(documents(spark, texts).withColumn("toxicity", F.lit("clash")), corpus.toxicity_model(spark, corpus_dir))
+    scored = score_toxicity(
+        documents(spark, texts).withColumn("toxicity", F.lit("clash")), corpus.toxicity_model(spark, corpus_dir)
+    )
     scores = [score for _, score in sorted(by_id(scored, "toxicity").items())]
     assert all(0 <= score < corpus.TOXIC_FROM for score in scores[:-3])
     assert all(corpus.TOXIC_FROM <= score <= 1 for score in scores[-3:])
@@ -39,6 +43,8 @@ def test_without_a_toxic_example_nothing_is_toxic(spark):
 
 def test_the_query_is_right_on_held_out_documents(spark, corpus_dir):
     truth = {row["doc_id"]: row["toxic"] for row in table_rows(corpus_dir, "labels")}
-    rows = [row for row in queries.document_toxicity(spark, corpus_dir).collect() if row.held_out and row.doc_id in truth]
+    rows = [
+        row for row in queries.document_toxicity(spark, corpus_dir).collect() if row.held_out and row.doc_id in truth
+    ]
     assert np.mean([row.predicted for row in rows if truth[row.doc_id]]) >= 0.8
     assert np.mean([row.predicted for row in rows if not truth[row.doc_id]]) <= 0.03
