@@ -50,7 +50,8 @@ def build_and_test(
         relations.HOURLY_DEMAND.name: lambda: refresh_mart(target, HOURLY_MART, full=True),
     }
     load.load_zones(target, zones)
-    built, passed, failed, skipped, lines = {}, {relations.RAW_TRIPS.name}, [], [], [no_rows(target.spark, BUILD_REPORT)]
+    built, passed, failed, skipped = {}, {relations.RAW_TRIPS.name}, [], []
+    lines = [no_rows(target.spark, BUILD_REPORT)]
     for model in relations.MODELS:
         if not passed.issuperset(source.name for source in model.reads):
             skipped.append(model.name)

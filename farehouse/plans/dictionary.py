@@ -23,9 +23,10 @@ def _text(comment: str | None) -> str:
 def _entries(warehouse: Warehouse, relation: Relation, tests: Sequence[DataTest]) -> DataFrame:
     name = warehouse.sql_name(relation)
     rows = warehouse.spark.table(name)
+    its_tests = [test for test in tests if test.model == relation.name]
     columns = (
         f"struct({literal(column.name)} AS column_name, {position} AS column_position,"
-        f" {_listed(test.kind for test in tests if (test.model, test.column) == (relation.name, column.name))} AS tests,"
+        f" {_listed(test.kind for test in its_tests if test.column == column.name)} AS tests,"
         f" {_text(column.metadata.get('comment'))} AS column_description)"
         for position, column in enumerate(rows.schema, 1)
     )

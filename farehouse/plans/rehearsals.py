@@ -15,10 +15,10 @@ from farehouse.plans.development import BUILD_REPORT, BuildFailed, build_and_tes
 from farehouse.plans.dictionary import publish_dictionary
 from farehouse.plans.monthly import run_monthly_job
 from farehouse.quality.data_tests import DataTestsFailed
+from farehouse.session import side_by_side
 from farehouse.sources.landing import MissingMonths, file_month, stage_deliveries
 from farehouse.sources.tables import read_table
 from farehouse.sources.zone_files import save_newest_edition
-from farehouse.session import side_by_side
 from farehouse.storage.scratch import scratch_folder
 from farehouse.storage.table import no_rows
 from farehouse.storage.warehouse import Warehouse
@@ -131,7 +131,9 @@ def dev_build_and_test(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def try_edition(fetched_at: str) -> DataFrame:
         time, target = F.lit(fetched_at).cast("timestamp_ntz"), Warehouse.in_scratch(spark, in_catalog=True)
-        zone_file = save_newest_edition(editions.where(F.col("fetched_at") == time), f"{scratch_folder(spark)}/zones.csv")
+        zone_file = save_newest_edition(
+            editions.where(F.col("fetched_at") == time), f"{scratch_folder(spark)}/zones.csv"
+        )
         with suppress(BuildFailed):
             build_and_test(target, shared.sql_name(relations.RAW_TRIPS), zone_file)
         return target.read(relations.BUILD_REPORT).withColumn("fetched_at", time)

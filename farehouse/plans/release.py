@@ -63,7 +63,7 @@ def check_release(warehouse: Warehouse, checks: SanityChecks) -> DataFrame:
 
 
 def summary_state(warehouse: Warehouse) -> str:
-    """'current' if the last gate released the stored summary, 'outdated' if an earlier one did, and otherwise 'none'."""
+    """'current' if the last gate released the stored summary, 'outdated' if an earlier one did, else 'none'."""
     if not warehouse.table(relations.RUN_SUMMARY).exists():
         return "none"
     return "current" if warehouse.read(relations.RUN_SUMMARY).first().is_current else "outdated"

@@ -120,7 +120,8 @@ def _repeated_values(rows: DataFrame, column: str) -> DataFrame:
     values = rows.select(column).dropna()
     if values.dtypes[0][1] == "string":
         hashed = values.withColumn("value_hash", F.xxhash64(column))
-        values = hashed.join(materialize(hashed.groupBy("value_hash").count().where("count > 1")), "value_hash", "left_semi")
+        shared = materialize(hashed.groupBy("value_hash").count().where("count > 1"))
+        values = hashed.join(shared, "value_hash", "left_semi")
     return values.groupBy(column).count().where("count > 1").select(column)
 
 

@@ -58,7 +58,7 @@ def near_repeats(trips: DataFrame, max_drift_seconds: float = 60) -> DataFrame:
 
 
 def _charges_and_reversals(rows: DataFrame) -> DataFrame:
-    """The fact's trips, and the latest negative rows of the positions that hold none, with their absolute ``amount``."""
+    """The fact's trips, and the latest negative rows of positions without one, with their absolute ``amount``."""
     latest = latest_version(rows.withColumn("is_trip", ~F.expr(IS_REJECTED)), TRIP_KEY, ["is_trip", "loaded_at"])
     return latest.where("is_trip OR total_amount < 0").withColumn("amount", F.abs("total_amount"))
 

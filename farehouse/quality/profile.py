@@ -80,9 +80,10 @@ def value_drift(rows: DataFrame, limit: float = 0.1) -> DataFrame:
         F.expr(f"if(count(*) >= 3, median(own * {_SHARE_STEPS} div row_count), NULL) AS usual_steps")
     )
     seen, expected = F.col("own") + 0.5, F.col("usual_steps") * F.col("row_count") / _SHARE_STEPS + 0.5
+    term = (seen - expected) * F.log(seen / expected) / (F.col("row_count") + _BANDS / 2)
     return (
         by_load.join(usual, ["metric", "band"])
         .groupBy(*LOAD, "metric", "row_count")
-        .agg(F.sum((seen - expected) * F.log(seen / expected) / (F.col("row_count") + _BANDS / 2)).alias("stability_index"))
+        .agg(F.sum(term).alias("stability_index"))
         .withColumn("has_drifted", F.expr(f"(stability_index > {limit} + {_CHANCE_INDEX} / row_count) IS TRUE"))
     )

@@ -76,7 +76,7 @@ def figures_by_date(fact: DataFrame, daily: DataFrame, hourly: DataFrame) -> Dat
 
 
 def stale_dates(fact: DataFrame, daily: DataFrame, hourly: DataFrame, tolerance: float) -> DataFrame:
-    """One row: on how many dates the ``daily_mart`` and the ``hourly_mart`` differ from the fact in trips or revenue."""
+    """One row: on how many dates the ``daily_mart`` and the ``hourly_mart`` miss the fact's trips or revenue."""
     differs = "{0}_trips != fact_trips OR abs({0}_revenue - fact_revenue) > {1}"
     counts = (f"count_if({differs.format(mart, tolerance)}) AS {mart}_mart" for mart in _TABLES[1:])
     return figures_by_date(fact, daily, hourly).selectExpr(*counts)

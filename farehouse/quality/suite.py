@@ -28,7 +28,9 @@ def standard_tests(boroughs: Sequence[str] = BOROUGHS, payment_types: Sequence[i
 
 
 def range_tests(
-    fare: tuple[float, float] = (0.01, 1000), miles: tuple[float, float] = (0.01, 100), minutes: tuple[int, int] = (1, 180)
+    fare: tuple[float, float] = (0.01, 1000),
+    miles: tuple[float, float] = (0.01, 100),
+    minutes: tuple[int, int] = (1, 180),
 ) -> dict[str, DataTest]:
     """The limits of a believable trip, by the name of their check. Cleaning lets more through than these."""
     return {

@@ -1,6 +1,6 @@
 """The summary of a finished run, as rows of ``metric`` and text ``value``."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farehouse.functions.numbers import exact_sum, rounded
@@ -47,9 +47,10 @@ def top_boroughs(fact: DataFrame, limit: int = 5) -> DataFrame:
 
 
 def run_summary(raw: DataFrame, fact: DataFrame, daily: DataFrame, hourly: DataFrame, boroughs: int = 5) -> DataFrame:
-    """The table metrics and the names of the top boroughs, as ``top_borough_1`` and so on, from one scan of the fact."""
+    """The table metrics and the top boroughs, as ``top_borough_1`` and so on, from one scan of the fact."""
     ranked = "sort_array(collect_list(struct(-trip_count, isnull(pickup_borough), pickup_borough)))"
-    top_names = f"transform(slice({ranked}, 1, {boroughs}), (b, i) -> array('top_borough_' || (i + 1), b.pickup_borough))"
+    named = "(borough, place) -> array('top_borough_' || (place + 1), borough.pickup_borough)"
+    top_names = f"transform(slice({ranked}, 1, {boroughs}), {named})"
     figures = F.array(*(F.array(F.lit(name), figure.cast("string")) for name, figure in _fact_figures().items()))
     pairs = _totals(fact, "pickup_borough").agg(F.concat(figures, F.expr(top_names)).alias("pairs"))
     of_fact = pairs.selectExpr("explode(pairs) AS pair").selectExpr("pair[0] AS metric", "pair[1] AS value")

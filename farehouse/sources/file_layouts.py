@@ -53,7 +53,8 @@ def _with_offset(instant: str, zone: str) -> str:
 
 def _timestamp(kind: pa.TimestampType) -> Reading:
     """A variant holds neither nanoseconds, which are kept as text, nor zones."""
-    exact = Reading(T.LongType(), lambda ticks: _as_text(ticks, "ns")) if kind.unit == "ns" else Reading(T.TimestampNTZType())
+    in_nanoseconds = Reading(T.LongType(), lambda ticks: _as_text(ticks, "ns"))
+    exact = in_nanoseconds if kind.unit == "ns" else Reading(T.TimestampNTZType())
     return Reading(exact.data_type, lambda value: _with_offset(exact.to_record(value), kind.tz)) if kind.tz else exact
 
 
@@ -62,10 +63,14 @@ def fields_reading(fields: list[pa.Field]) -> Reading:
     readings = {field.name: _reading(field.type) for field in fields}
 
     def to_record(prefix: str) -> str:
-        pairs = (f"{literal(name)}, {reading.to_record(prefix + identifier(name))}" for name, reading in readings.items())
+        pairs = (
+            f"{literal(name)}, {reading.to_record(prefix + identifier(name))}" for name, reading in readings.items()
+        )
         return f"named_struct({', '.join(pairs)})"
 
-    return Reading(T.StructType([T.StructField(name, reading.data_type) for name, reading in readings.items()]), to_record)
+    return Reading(
+        T.StructType([T.StructField(name, reading.data_type) for name, reading in readings.items()]), to_record
+    )
 
 
 def _nested(kind: pa.DataType) -> Reading:

@@ -102,7 +102,9 @@ def file_month(name: str) -> Column:
 def deliveries_in(spark: SparkSession, folder: str) -> DataFrame:
     """The files of a folder as deliveries, dated by their last change."""
     return spark.read.load(folder, "binaryFile").selectExpr(
-        "substring_index(path, '/', -1) AS file_name", "CAST(modificationTime AS timestamp_ntz) AS delivered_at", "content"
+        "substring_index(path, '/', -1) AS file_name",
+        "CAST(modificationTime AS timestamp_ntz) AS delivered_at",
+        "content",
     )
 
 

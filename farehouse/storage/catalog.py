@@ -33,7 +33,8 @@ def create_database(spark: SparkSession, name: str, location: str) -> None:
 def create_view(spark: SparkSession, name: str, query: str, columns: Iterable[str], description: Description) -> None:
     """Define or replace a view, with comments that ``DESCRIBE`` shows. ``columns`` are those of the query."""
     comments = {column: f" COMMENT {literal(text)}" for column, text in description.columns.items()}
-    described = f"({', '.join(identifier(column) + comments.get(column, '') for column in columns)})" if comments else ""
+    commented = ", ".join(identifier(column) + comments.get(column, "") for column in columns)
+    described = f"({commented})" if comments else ""
     spark.sql(f"CREATE OR REPLACE VIEW {name} {described} COMMENT {literal(description.summary)} AS {query}")
 
 
@@ -47,7 +48,9 @@ def _add_folders(spark: SparkSession, table: str, root: str, folders: Collection
         spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {' '.join(partitions)}")
 
 
-def create_external(spark: SparkSession, table: str, columns: Mapping[str, str], root: str, folders: Collection[str]) -> None:
+def create_external(
+    spark: SparkSession, table: str, columns: Mapping[str, str], root: str, folders: Collection[str]
+) -> None:
     """Name ``folders`` of Parquet files under ``root`` as one table. Dropping it, or any of them, deletes no file."""
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {table} ({column_list(columns)}, table_folder string)"
@@ -60,7 +63,9 @@ def has_folder(spark: SparkSession, table: str, folder: str) -> bool:
     return bool(spark.sql(f"SHOW PARTITIONS {table} {_partition(folder)}").collect())
 
 
-def reuse_external(spark: SparkSession, old: str, table: str, root: str, added: Collection[str], gone: Collection[str]) -> None:
+def reuse_external(
+    spark: SparkSession, old: str, table: str, root: str, added: Collection[str], gone: Collection[str]
+) -> None:
     """Make ``table`` out of the external table ``old``, telling the catalog only which folders differ."""
     if gone:
         spark.sql(f"ALTER TABLE {old} DROP IF EXISTS {', '.join(map(_partition, gone))}")

@@ -45,7 +45,12 @@ def _could_match(batch: DataFrame, column: str) -> Column:
 
 
 def find_matches(
-    table: Table, stored: Version, incoming: Version, key: Sequence[str], newer_by: Sequence[str] = (), track: str = "NULL"
+    table: Table,
+    stored: Version,
+    incoming: Version,
+    key: Sequence[str],
+    newer_by: Sequence[str] = (),
+    track: str = "NULL",
 ) -> DataFrame:
     """A row for each key of both sides: whether the incoming row ``wins``, and the ``folder`` of the row that loses.
 
@@ -63,7 +68,9 @@ def find_matches(
     )
 
 
-def _without_losers(table: Table, side: Version, key: Sequence[str], losers: DataFrame, losses: Mapping[str, int]) -> list[str]:
+def _without_losers(
+    table: Table, side: Version, key: Sequence[str], losers: DataFrame, losses: Mapping[str, int]
+) -> list[str]:
     """The folders of one side of a merge, without the rows that have the keys of ``losers``.
 
     Only a data file that loses rows is written again, and against few keys that takes no shuffle.
@@ -77,7 +84,8 @@ def _without_losers(table: Table, side: Version, key: Sequence[str], losers: Dat
         return untouched
     lost = losers.select(*key).toDF(*(f"lost_{name}" for name in key))
     is_lost = [F.col(name).eqNullSafe(F.col(f"lost_{name}")) for name in key]
-    kept = table.read(replace(side, folders=rewritten)).join(F.broadcast(lost) if are_few else lost, is_lost, "left_anti")
+    rows = table.read(replace(side, folders=rewritten))
+    kept = rows.join(F.broadcast(lost) if are_few else lost, is_lost, "left_anti")
     return untouched + table.write(kept, side.partition_by, gathered=are_few)
 
 
@@ -101,7 +109,9 @@ def _resolve_matches(
         winners = table.read(replace(incoming, folders=folders))
         return folders, *winners.agg(F.count("*"), F.collect_set(F.expr(f"string({track})"))).first()
 
-    old_folders, (new_folders, written, touched) = side_by_side(table.spark, [partial(settle, stored, True), settle_incoming])
+    old_folders, (new_folders, written, touched) = side_by_side(
+        table.spark, [partial(settle, stored, True), settle_incoming]
+    )
     updated = sum(rows for wins, _, rows, _ in losses if wins)
     touched = sorted({*touched, *(value for wins, _, _, values in losses if wins for value in values)})
     return old_folders + new_folders, {"inserted": written - updated, "updated": updated, "touched": touched}
@@ -147,7 +157,9 @@ def merge(
     return table.commit(merged)
 
 
-def update(table: Table, is_changing: Callable[[DataFrame], DataFrame], change: Callable[[DataFrame], DataFrame], track: str) -> Version:
+def update(
+    table: Table, is_changing: Callable[[DataFrame], DataFrame], change: Callable[[DataFrame], DataFrame], track: str
+) -> Version:
     """Apply ``change`` to the data files with a row that ``is_changing`` keeps, noting ``track`` as :func:`merge` does.
 
     ``change`` must keep the columns, leave all other rows as they are and move none to another partition.
@@ -172,7 +184,9 @@ def compact(table: Table, small_bytes: int = SMALL_FILE_BYTES) -> Version:
     return _rewrite(table, stored, scattered, gather, {"touched": []})
 
 
-def _rewrite(table: Table, stored: Version, folders: list[str], change: Callable[[DataFrame], DataFrame], notes: dict) -> Version:
+def _rewrite(
+    table: Table, stored: Version, folders: list[str], change: Callable[[DataFrame], DataFrame], notes: dict
+) -> Version:
     outdated = replace(stored, folders=folders)
     written = table.write(change(table.read(outdated)), stored.partition_by, gathered=True)
     return table.commit(stored.next(folders=stored.added_since(outdated).folders + written, notes=notes))

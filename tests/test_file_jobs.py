@@ -212,7 +212,7 @@ def test_warehouse_month_backfill(spark, data_dir, deliveries):
     def stored(month):
         files = [file for file in latest(deliveries) if re.search(month, file.name)]
         trips = list(trips_in(files).values())
-        return len(files), sum(len(file.rows) for file in files), len(trips), revenue(trips) or 0
+        return len(files), sum(len(file.rows) for file in files), len(trips), revenue(trips) if trips else 0
 
     runs = [(1, "2024-03", "passed", True), (2, "2024-03", "missing_month", False)]
     runs += [(3, month, "passed", month != "2024-03") for month in ("2024-01", "2024-02", "2024-03")]
@@ -229,13 +229,18 @@ def test_warehouse_release_gate(spark, data_dir, deliveries, next_deliveries):
     reissued = built | trips_in(file for file in next_deliveries if file.name in names)
     extended = reissued | trips_in(next_deliveries)
     expected, state = [], "none"
-    for phase, fact, in_marts in (("built", built, built), ("reissued", reissued, built), ("extended", extended, extended)):
+    for phase, fact, in_marts in (
+        ("built", built, built), ("reissued", reissued, built), ("extended", extended, extended)
+    ):
         ranges = {
             "amount_range": ([row["fare_amount"] for row in fact.values()], 0.01, 1000),
             "distance_range": ([row["trip_distance"] for row in fact.values()], 0.01, 100),
             "duration_range": (list(map(minutes, fact.values())), 1, 180),
         }
-        outside = {name: sum(v is not None and (v < low or v > high) for v in values) for name, (values, low, high) in ranges.items()}
+        outside = {
+            name: sum(v is not None and (v < low or v > high) for v in values)
+            for name, (values, low, high) in ranges.items()
+        }
         ours, theirs = totals_by_date(fact), totals_by_date(in_marts)
         stale = sum(
             len(ours[day]) != len(theirs[day]) or abs(sum(ours[day].values()) - sum(theirs[day].values())) > 0.005
@@ -249,7 +254,9 @@ def test_warehouse_release_gate(spark, data_dir, deliveries, next_deliveries):
 
 
 def test_trip_fact_full_refresh(spark, data_dir, deliveries, next_deliveries):
-    refreshed, lengths = trips_in(deliveries + next_deliveries), {f.name: len(f.rows) for f in deliveries + next_deliveries}
+    refreshed, lengths = trips_in(deliveries + next_deliveries), {
+        f.name: len(f.rows) for f in deliveries + next_deliveries
+    }
     after, expected = totals_by_date(refreshed), []
     for day, totals in totals_by_date(trips_in(deliveries) | refreshed).items():
         kept = after[day]
@@ -282,7 +289,9 @@ def test_warehouse_catalog_describes_every_column_and_survives_a_rebuild(spark,
     assert len(entries) == 97
     assert len({row.relation_description for row in entries.values()} - {None, ""}) == 7
     raw = sorted((row for row in entries.values() if row.layer == "RAW"), key=lambda row: row.column_position)
-    assert [row.column_name for row in raw if row.column_description] == ["src", "source_file", "source_row_number", "loaded_at"]
+    assert [row.column_name for row in raw if row.column_description] == [
+        "src", "source_file", "source_row_number", "loaded_at"
+    ]
     fact_rows = stated("trip_fact_from_raw", data_dir).num_rows
     described = "MARTS", 14, fact_rows, "dim_zones,stg_yellow_taxi_trips", "not_null,relationships"
     assert entries["fct_taxi_trips", "pickup_location_id"][2:7] == described

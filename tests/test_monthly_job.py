@@ -105,7 +105,9 @@ def test_the_gate_fails_on_an_abnormal_trip_and_on_stale_marts_and_marks_the_old
     checks = release.SanityChecks()
     summary = run_monthly_job(warehouse, str(landing), str(zone_file), checks=checks).collect()
     assert release.summary_state(warehouse) == "current"
-    (landing / "more.parquet").write_bytes(parquet_bytes([record(fare_amount=5000.0), record(fare_amount=float("nan"))]))
+    (landing / "more.parquet").write_bytes(
+        parquet_bytes([record(fare_amount=5000.0), record(fare_amount=float("nan"))])
+    )
     load.reload_raw(warehouse, str(landing))
     build.build_fact(warehouse)
     with pytest.raises(DataTestsFailed) as failure:
@@ -125,7 +127,9 @@ def test_a_run_stages_only_the_months_that_it_is_given(warehouse, command, landi
 
 def test_a_command_prints_all_rows(command, warehouse):
     warehouse.create_view(relations.STAGED_TRIPS, "SELECT id FROM range(500)")
-    assert command("sql", f"SELECT * FROM {warehouse.sql_name(relations.STAGED_TRIPS)}").split()[1:] == list(map(str, range(500)))
+    assert command("sql", f"SELECT * FROM {warehouse.sql_name(relations.STAGED_TRIPS)}").split()[1:] == list(
+        map(str, range(500))
+    )
 
 
 def test_a_checked_load_holds_back_a_bad_file(warehouse, landing):

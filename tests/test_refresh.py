@@ -83,7 +83,9 @@ def test_a_one_row_merge_rewrites_only_the_data_file_that_holds_the_row(spark, w
     finally:
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     before = warehouse.read(relations.FACT)
-    (holder,) = before.where(before.source_file == rows[0]["source_file"]).select("_metadata.file_name").distinct().first()
+    (holder,) = before.where(before.source_file == rows[0]["source_file"]).select(
+        "_metadata.file_name"
+    ).distinct().first()
 
     merged = merge_fact(warehouse, trips_of(spark, [{**rows[0], "total_amount": 99}]), dimension(spark))
     after = warehouse.read(relations.FACT)

@@ -28,7 +28,9 @@ def typed(rows, column):
 
 
 def test_numbers_are_json_numbers_or_plain_decimal_text(raw):
-    converting = [(0, 0), (1, 1), (12, 12.0), (1e-7, 1e-7), (2.5e10, 2.5e10), ("12.50", 12.5), ("-.5", -0.5), ("+3", 3.0)]
+    converting = [
+        (0, 0), (1, 1), (12, 12.0), (1e-7, 1e-7), (2.5e10, 2.5e10), ("12.50", 12.5), ("-.5", -0.5), ("+3", 3.0)
+    ]
     failing = [None, True, False, "", "n/a", "12,50", "12d", " 12", "1e2", "2.5E10", "NaN", [1], {"a": 1}]
     values, expected = zip(*converting, *((value, None) for value in failing))
     assert typed(raw(*(as_json(fare_amount=value) for value in values)), "fare_amount") == list(expected)

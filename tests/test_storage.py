@@ -178,7 +178,9 @@ def test_compaction_leaves_one_folder_per_partition_and_the_same_rows(spark, ite
 
 
 def test_compaction_leaves_large_files_alone(spark, items):
-    large = items.replace(spark.range(5000, numPartitions=1).selectExpr("int(id % 10) AS id", "md5(string(id)) AS value"))
+    large = items.replace(
+        spark.range(5000, numPartitions=1).selectExpr("int(id % 10) AS id", "md5(string(id)) AS value")
+    )
     for batch in ({1: "a"}, {2: "b"}):
         items.append(rows(spark, batch))
     compacted = compact(items, small_bytes=20_000)

@@ -85,7 +85,10 @@ def test_a_long_stream_frees_its_scratch_space_and_the_files_that_it_has_replace
     scratch = Path(scratch_folder(spark).removeprefix("file:")).parent
     before = set(scratch.iterdir())
     for day in range(1, 5):
-        feed(partial(upsert_trips, warehouse, zones=dimension(spark)), trip(loaded_at=datetime(2024, 2, day), total_amount=day))
+        feed(
+            partial(upsert_trips, warehouse, zones=dimension(spark)),
+            trip(loaded_at=datetime(2024, 2, day), total_amount=day),
+        )
     fact = warehouse.table(relations.FACT)
     assert len(list(Path(fact.path.removeprefix("file:"), "data").iterdir())) == 2
     assert set(scratch.iterdir()) == before

@@ -61,7 +61,9 @@ def test_a_file_adds_all_of_its_rows_or_none(load, slice_bytes):
     assert dict(raw.groupBy("source_file").count().collect()) == {"sound": 10}
 
 
-@pytest.mark.parametrize("fault", [OSError(errno.EIO, "made-up fault"), OSError("made-up fault")], ids=["disk", "network"])
+@pytest.mark.parametrize(
+    "fault", [OSError(errno.EIO, "made-up fault"), OSError("made-up fault")], ids=["disk", "network"]
+)
 def test_a_fault_of_the_storage_fails_the_load_and_leaves_the_raw_table(warehouse, tmp_path, monkeypatch, fault):
     content = parquet_bytes([record()])
     (tmp_path / "sound.parquet").write_bytes(content)
@@ -104,7 +106,9 @@ def test_a_record_keeps_unknown_fields_under_their_exact_names(load):
 def test_nanoseconds_and_zones_are_kept_and_repeated_column_names_refused(load):
     zoned = datetime(2024, 1, 15, 7, tzinfo=timezone(timedelta(hours=-5)))
     times = {"tpep_pickup_datetime": pa.array([zoned]), "ticks": pa.array([[-1]], pa.list_(pa.timestamp("ns")))}
-    inspected, raw = load({"times": parquet_bytes(pa.table(times)), "twins": parquet_bytes(pa.table([[1], [2]], ["a", "a"]))})
+    inspected, raw = load(
+        {"times": parquet_bytes(pa.table(times)), "twins": parquet_bytes(pa.table([[1], [2]], ["a", "a"]))}
+    )
     stored = json.loads(raw.select(F.to_json("src")).first()[0])
     assert stored["ticks"] == ["1969-12-31 23:59:59.999999999"]
     assert (stored["tpep_pickup_datetime"]["utc"], stored["tpep_pickup_datetime"]["zone"]) == (str(NOON), "-05:00")
@@ -113,7 +117,9 @@ def test_nanoseconds_and_zones_are_kept_and_repeated_column_names_refused(load):
 
 
 def test_stored_booleans_are_no_numbers_and_stored_dates_no_times(load, warehouse):
-    _, raw = load({"odd": parquet_bytes([record(total_amount=True, PULocationID=True, tpep_pickup_datetime=NOON.date())])})
+    _, raw = load(
+        {"odd": parquet_bytes([record(total_amount=True, PULocationID=True, tpep_pickup_datetime=NOON.date())])}
+    )
     typed = type_records(warehouse.store(relations.RAW_TRIPS, raw)).first()
     assert (typed.total_amount, typed.pickup_location_id, typed.pickup_at, typed.vendor_id) == (None, None, None, 1)
 

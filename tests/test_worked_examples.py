@@ -34,9 +34,14 @@ def test_a_trip_with_two_faults_counts_under_both_but_is_unsound_once(spark):
 
 
 def test_a_change_of_revenue_splits_into_price_volume_and_mix(spark):
-    zones = [{"locationid": 1, "borough": "Aldmere", "zone": "Cheap"}, {"locationid": 2, "borough": "Aldmere", "zone": "Dear"}]
+    zones = [
+        {"locationid": 1, "borough": "Aldmere", "zone": "Cheap"},
+        {"locationid": 2, "borough": "Aldmere", "zone": "Dear"},
+    ]
     january = [trip(1, total_amount=10), trip(2, pulocationid=2, total_amount=30)]
-    february = [trip(3, FEBRUARY, total_amount=12), *(trip(row, FEBRUARY, pulocationid=2, total_amount=30) for row in (4, 5, 6))]
+    february = [
+        trip(3, FEBRUARY, total_amount=12), *(trip(row, FEBRUARY, pulocationid=2, total_amount=30) for row in (4, 5, 6))
+    ]
     causes = change_causes(daily_revenue(fact_rows(trips_of(spark, january + february), dimension(spark, zones))))
     # From 40 to 102: one trip costs 2 more, there are two more at the old mean of 20, and one is dear instead of cheap.
     assert causes.select("price_effect", "volume_effect", "mix_effect").collect() == [(2, 40, 20)]
