@@ -31,6 +31,10 @@ _FURNITURE_WORDS = frozenset(
     navigation newsletter notice pager pagination popup promo recommended related replies reply respond share sharing
     sidebar signup social sponsor sponsored subscribe toolbar topbar widget""".split()
 )
+_ARTICLE_WORDS = frozenset("article entry post story".split())
+# The headings under which pages in English, German, French and Spanish list what their readers wrote.
+_COMMENTS_HEADING = re.compile(r"[\W\d]*(reader )?(comments?|replies|kommentare|commentaires|comentarios)[\W\d]*", re.I)
+_SUBHEADINGS = HEADINGS - {"h1"}
 _PARAGRAPHS = HEADINGS | frozenset("address caption dd dt figcaption li p pre summary".split())
 _PROSE = _PARAGRAPHS | frozenset("blockquote dl figure hgroup ol table ul".split())
 _NAME_WORD = re.compile("[a-z]+")
@@ -46,6 +50,25 @@ def composite_density(chars: int, link_chars: int, tags: int, links: int, page_l
     return chars / tags * math.log(chars / max(link_chars, 1) * tags / max(links, 1)) / math.log(base)
 
 
+def _name_words(element: Element) -> list[str]:
+    """The words of an element's class and id. The id of a heading only repeats its text."""
+    if not element.attributes:
+        return []
+    anchor = "" if element.tag in HEADINGS else element.attributes.get("id", "")
+    return _NAME_WORD.findall(f"{element.attributes.get('class', '')} {anchor}")
+
+
+def _is_article(element: Element) -> bool:
+    return element.tag in ("article", "main") or not _ARTICLE_WORDS.isdisjoint(_name_words(element))
+
+
+def _comment_sections(page: Page) -> set[int]:
+    """The elements that open with a heading which announces comments."""
+    headings = (run for run in page.runs if page.elements[run.element].tag in _SUBHEADINGS)
+    found = (run.element for run in headings if _COMMENTS_HEADING.fullmatch(run.text))
+    return {at - 1 for at in found if page.elements[at].parent == at - 1} - {0}
+
+
 def _is_furniture(element: Element, in_article: bool) -> bool:
     """Whether the markup says that this is no part of an article. An article's own header is one."""
     if element.tag in _FURNITURE_TAGS or (element.tag == "header" and not in_article):
@@ -56,8 +79,7 @@ def _is_furniture(element: Element, in_article: bool) -> bool:
         return True
     if _HIDING_STYLE.search(attributes.get("style", "")):
         return True
-    anchor = "" if element.tag in HEADINGS else attributes.get("id", "")
-    words = _NAME_WORD.findall(f"{attributes.get('class', '')} {anchor}")
+    words = _name_words(element)
     return not _FURNITURE_WORDS.isdisjoint(words) or ("header" in words and not in_article)
 
 
@@ -74,7 +96,7 @@ class _Densities:
         link_share = max(sum(own_link_chars), 1) / max(sum(own_chars), 1)
 
         self.set_aside = [False] * len(elements)
-        self.set_aside = self.inherited(self._furniture(own_chars))
+        self.set_aside = self.inherited(self._furniture(own_chars, _comment_sections(page)))
         self.chars, self.link_chars, self.links = map(self._totals, (own_chars, own_link_chars, is_link))
         tags = [max(count - 1, links) for count, links in zip(self._totals([1] * len(elements)), self.links)]
         self.density = [
@@ -100,14 +122,14 @@ class _Densities:
             totals[self._elements[at].parent] += totals[at]
         return totals
 
-    def _furniture(self, own_chars: list[int]) -> list[bool]:
+    def _furniture(self, own_chars: list[int], comment_sections: set[int]) -> list[bool]:
         """Whatever its name, a wrapper around the main part, or around a headline and most of the text, is none."""
         tags, chars = [element.tag for element in self._elements], self._totals(own_chars)
-        in_article = self.inherited([tag in ("article", "main") for tag in tags])
+        in_article = self.inherited(list(map(_is_article, self._elements)))
         in_code = self.inherited([tag in ("pre", "code") for tag in tags])
         mains, headlines, paragraphs = (self._totals([tag == kind for tag in tags]) for kind in ("main", "h1", "p"))
         return [
-            _is_furniture(element, in_article[at])
+            (at in comment_sections or _is_furniture(element, in_article[at]))
             and not (in_code[at] or mains[at] or (headlines[at] and paragraphs[at] and 3 * chars[at] > chars[0]))
             for at, element in enumerate(self._elements)
         ]
@@ -125,32 +147,46 @@ def _parts_of_body(elements: list[Element], measured: _Densities, threshold: flo
     return {at for at in dense if not measured.is_mostly_links(at)} or {0}
 
 
-def _article_parts(elements: list[Element], measured: _Densities) -> set[int]:
-    """The core, and the siblings along its path to the body that continue it."""
-    is_declared = [element.tag in ("article", "main") for element in elements]
+def _core(elements: list[Element], measured: _Densities) -> int | None:
+    """The container with the greatest sum of densities. One within a tagged article counts for more."""
     containers = [
         at
         for at, element in enumerate(elements)
         if measured.chars[at] and element.tag in BLOCKS and element.tag not in _PARAGRAPHS
         if not measured.is_mostly_links(at) or any(elements[child].tag == "p" for child in element.children)
     ]
-    if not containers:
-        return set()
-    in_declared = measured.inherited(is_declared)
-    path = [max(containers, key=lambda at: measured.density_sum[at] * (4 if in_declared[at] else 1))]
+    is_tagged = measured.inherited([element.tag in ("article", "main") for element in elements])
+    return max(containers, key=lambda at: measured.density_sum[at] * (4 if is_tagged[at] else 1), default=None)
+
+
+def _lays_out_page(elements: list[Element], measured: _Densities, at: int) -> bool:
+    """Whether an element arranges the boxes of the page, rather than the blocks of an article."""
+    children = elements[at].children
+    has_menu = any(measured.is_mostly_links(child) or elements[child].tag in ("nav", "aside") for child in children)
+    return at == 0 or (has_menu and all(elements[child].tag != "h1" for child in children))
+
+
+def _article_parts(elements: list[Element], measured: _Densities) -> set[int]:
+    """The core, and the siblings along its path to the body that continue it.
+
+    Those are prose, the headline, and containers of the same kind as the one on the path. From where the path
+    reaches the layout of the page, they must also reach the threshold.
+    """
+    path = [_core(elements, measured)]
+    if not path[0]:
+        return set() if path[0] is None else _parts_of_body(elements, measured, measured.density[0])
     while path[-1]:
         path.append(elements[path[-1]].parent)
     threshold = min(measured.density[at] for at in path)
     in_article = measured.inherited([element.tag == "article" for element in elements])
 
-    if path == [0]:
-        return _parts_of_body(elements, measured, threshold)
-    parts = {path[0]}
+    parts, in_layout = {path[0]}, False
     for inner, outer in zip(path, path[1:]):
-        if is_declared[inner]:
+        if elements[inner].tag in ("article", "main"):
             break
         if in_article[outer]:
             parts.add(outer)
+        in_layout = in_layout or _lays_out_page(elements, measured, outer)
         kind = elements[inner].tag, elements[inner].attributes.get("class")
         for at in elements[outer].children:
             sibling = elements[at]
@@ -158,9 +194,12 @@ def _article_parts(elements: list[Element], measured: _Densities) -> set[int]:
                 continue
             tags = {sibling.tag, *(elements[child].tag for child in sibling.children)}
             is_alike = (sibling.tag, sibling.attributes.get("class")) == kind and "p" in tags
-            is_dense = measured.density[at] >= threshold and (is_alike or sibling.tag in _PROSE)
-            is_near = outer and (sibling.tag in _PROSE or "h1" in tags) and measured.chars[inner] == measured.chars[path[0]]
-            if is_dense or is_near or sibling.tag == "h1":
+            if in_layout:
+                continues = sibling.tag in _PROSE or (is_alike and kind != ("div", None))
+                continues = (continues and measured.density[at] >= threshold) or sibling.tag == "h1"
+            else:
+                continues = sibling.tag in _PROSE or is_alike or "h1" in tags
+            if continues:
                 parts.add(at)
     return parts
 

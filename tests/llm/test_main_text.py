@@ -38,8 +38,11 @@ def test_links_and_tags_lower_the_density():
         f'<ul>{LINKS}</ul><div class="c"><h1>Title</h1><p>{ONE}</div><div>Buy</div>'
         f'<div class="c"><p>Short.<p>{TWO}</div>',
         f"<ul>{LINKS}</ul><div>Title<br>{ONE}<br><br>Short.<br>{TWO}</div>",
+        f"<div><p>{THREE}</p></div><ul>{LINKS}</ul><div>{STORY}<div><h3>2 Comments</h3><p>{THREE * 3}</div></div>",
+        f"<div><h1>Title</h1><section><p>{ONE}</section><section><p>Short.</section><section><p>{TWO}</section></div>",
+        f'<div class="post"><header><h1>Title</h1></header><div><p>{ONE}<p>Short.<p>{TWO}</div></div>',
     ],
-    ids=range(11),
+    ids=range(14),
 )
 def test_the_story_is_found_in_any_layout(page):
     assert main_text(page) == STORY_TEXT
