@@ -76,12 +76,13 @@ def with_lookup(rows: DataFrame, keys: dict[str, Column], table: DataFrame, name
 def stored(rows: DataFrame) -> DataFrame:
     """Write ``rows`` to shared scratch space, and let the executors free the shuffle files that led to them."""
     settings = rows.sparkSession.conf
-    before = settings.get(_FREE_SHUFFLES)
+    if settings.get(_FREE_SHUFFLES) == "true":
+        return materialize(rows)
     settings.set(_FREE_SHUFFLES, "true")
     try:
         return materialize(rows)
     finally:
-        settings.set(_FREE_SHUFFLES, before)
+        settings.set(_FREE_SHUFFLES, "false")
 
 
 def parts_for(amount: int | None, per_part: int) -> int:
