@@ -62,7 +62,7 @@ def fit_tip_model(rated: DataFrame, band_width: float | None = 0.5, max_iteratio
     merged, and the fit is exact. A fit that has not converged after ``max_iterations`` raises ``NotConverged``.
     Without trips to learn from, the model gives even chances.
     """
-    examples = materialize(_weighted_examples(rated))
+    examples = materialize(_weighted_examples(rated, band_width))
     (count,) = examples.agg(F.sum("trips")).first()
     if not count:
         even = SQLTransformer(statement="SELECT *, 0.5D AS no, 0.5D AS yes FROM __THIS__")
