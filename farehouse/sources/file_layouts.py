@@ -37,6 +37,12 @@ def layout_of(schema: pa.Schema) -> pa.Schema:
     return pa.schema(sorted((field.name, _widened(field.type)) for field in schema))
 
 
+def needs_case(kind: pa.DataType) -> bool:
+    """Whether two fields side by side, at any depth, have names that differ only in case."""
+    fields = [kind.field(number) for number in range(kind.num_fields)]
+    return len({field.name.lower() for field in fields}) < len(fields) or any(needs_case(f.type) for f in fields)
+
+
 def _as_text(ticks: str, unit: str) -> str:
     """ISO text, with all digits, for a count of ``unit`` since 1970."""
     digits = _DIGITS[unit]

@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 
 from farehouse.operators.frames import union_all
 from farehouse.session import side_by_side, with_settings
-from farehouse.sources.file_layouts import fields_reading, layout_of
+from farehouse.sources.file_layouts import fields_reading, layout_of, needs_case
 from farehouse.sources.landing import open_folder
 from farehouse.storage.catalog import literal
 from farehouse.storage.scratch import materialize
@@ -30,7 +30,7 @@ RAW_SCHEMA = "src variant, source_file string, source_row_number bigint, loaded_
 
 # A task validates about this much. The row groups of a larger file are shared by several.
 SLICE_BYTES = 128 * 1024 * 1024
-_OPEN_COST_BYTES = 1024 * 1024
+_OPEN_COST_BYTES = 4 * 1024 * 1024
 _BATCH_ROWS = 16_384
 
 _FINDINGS = pa.schema(
@@ -115,8 +115,10 @@ def inspect_files(files: DataFrame, slice_bytes: int = SLICE_BYTES) -> DataFrame
     )
 
 
-def _scan(spark: SparkSession, keys: Collection[str] | None, layout: bytes, folder: str, paths: list[str]) -> DataFrame:
-    fields = [field for field in pa.ipc.read_schema(pa.py_buffer(layout)) if keys is None or field.name in keys]
+def _scan(
+    spark: SparkSession, keys: Collection[str] | None, layout: pa.Schema, folder: str, paths: list[str]
+) -> DataFrame:
+    fields = [field for field in layout if keys is None or field.name in keys]
     reading = fields_reading(fields)
     without_patterns = (re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", f"{folder}/{path}") for path in paths)
     return spark.read.schema(reading.data_type).parquet(*without_patterns).selectExpr(
@@ -133,11 +135,13 @@ def read_records(inspected: DataFrame, keys: Collection[str] | None = None) -> D
     ``inspected`` comes from :func:`inspect_files` and has a ``loaded_at`` column. Records keep
     every field under its exact name, unless ``keys`` names the only ones that are needed.
     """
-    loadable = inspected.where("row_count > 0")
-    groups = loadable.groupBy("layout", "folder").agg(F.collect_set("path")).collect()
+    spark, loadable = inspected.sparkSession, inspected.where("row_count > 0")
+    found = loadable.groupBy("layout", "folder").agg(F.collect_set("path")).collect()
+    groups = [(pa.ipc.read_schema(pa.py_buffer(layout)), folder, paths) for layout, folder, paths in found]
     if not groups:
-        return no_rows(inspected.sparkSession, RAW_SCHEMA)
-    spark = with_settings(inspected.sparkSession, {"spark.sql.caseSensitive": "true"})
+        return no_rows(spark, RAW_SCHEMA)
+    if any(needs_case(pa.struct(layout)) for layout, _, _ in groups):
+        spark = with_settings(spark, {"spark.sql.caseSensitive": "true"})
     records = union_all(side_by_side(spark, [partial(_scan, spark, keys, *group) for group in groups]))
     named = records.join(loadable.select("folder", "path", "file_name", "loaded_at"), ["folder", "path"])
     return named.selectExpr("src", "file_name AS source_file", "source_row_number", "loaded_at")
