@@ -64,7 +64,7 @@ class Page:
     def __init__(self, source: str) -> None:
         self.elements, self.runs = [Element("body", {}, -1)], []
         self._open, self._depths, self._block = [0], defaultdict(list), 0
-        at = int(source.startswith("﻿"))
+        at = int(source.startswith("\ufeff"))
         while markup := _MARKUP.search(source, at):
             self._add_text(source[at : markup.start()])
             at, (slash, tag, attributes) = markup.end(), markup.groups("")

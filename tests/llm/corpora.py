@@ -13,7 +13,7 @@ ODD_TEXTS = [
     " \t\r\n\x0b\x0c ",
     "one",
     "one",
-    "no break here \x1c\x00 é 漢字 🙂 İ J̌",
+    "no\u00a0break\u2003here \x1c\x00 é 漢字 🙂 İ J\u030c",
     "  It's 12,345.6 -- we'll  see\n\n\n  <|endoftext|> x ",
     "x" * 5000,
     "la " * 3000,

@@ -54,7 +54,7 @@ def test_odd_and_long_texts_make_the_round_trip(spark, ranks, encoders):
 
 def test_unknown_ids_decode_to_the_replacement_character(spark, ranks):
     rows = frame(spark, [(0, None), (1, [ranks[b"a"], None, -1, 10**6])], "doc_id long, token_ids array<int>")
-    assert by_id(decode_tokens(rows, ranks), "decoded") == {0: b"", 1: "a���".encode()}
+    assert by_id(decode_tokens(rows, ranks), "decoded") == {0: b"", 1: "a\ufffd\ufffd\ufffd".encode()}
 
 
 def test_the_query_equals_the_library(spark, small_corpus_dir, encoders):

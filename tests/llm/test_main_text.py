@@ -69,7 +69,7 @@ def test_odd_rows(spark):
         (None, "&#" + "9" * 5000),
     ]
     pages = frame(spark, rows, "page_id long, html string").withColumn("text", F.lit(1))
-    assert [row.text for row in extract_main_text(pages).collect()] == ["", "", "", "bare", "bare", "�"]
+    assert [row.text for row in extract_main_text(pages).collect()] == ["", "", "", "bare", "bare", "\ufffd"]
 
 
 def test_the_query_returns_the_article_of_every_sample_page(spark, corpus_dir):
