@@ -23,7 +23,7 @@ from farehouse.llm.arrays import bounds_of, owners, ranges, row_sums, run_starts
 from farehouse.llm.boosting import sigmoid
 from farehouse.llm.frames import numbers, with_computed
 from farehouse.llm.samples import in_memory, labelled_sample
-from farehouse.llm.words import LOW_BYTES, Words, eight_bytes, folding_table
+from farehouse.llm.words import LOW_BYTES, Words, eight_bytes, folding_table, lower_case
 
 WINDOW_WORDS = 32
 STRIDE_WORDS = 24
@@ -32,6 +32,7 @@ _LETTERS_AND_DIGITS = folding_table(string.ascii_lowercase + string.digits)
 _RUN_BYTES = 6
 # Keeps strong evidence out of the range in which the gates saturate.
 _EVIDENCE_SCALE = 0.4
+_EXCESS_SCALE = 2
 _WINDOWS_AT_ONCE = 512
 
 
@@ -61,7 +62,7 @@ class Training:
     learning_rate: float = 0.01
     embedding_rate: float = 0.01
     word_dropout: float = 0.5
-    label_noise: float = 0.02
+    label_noise: float = 0.005
 
 
 class _Reading:
@@ -73,7 +74,7 @@ class _Reading:
     """
 
     def __init__(self, texts: pa.Array) -> None:
-        words = Words(texts, _LETTERS_AND_DIGITS)
+        words = Words(lower_case(texts), _LETTERS_AND_DIGITS)
         codes, hashes = pd.factorize(words.hashes())
         example = np.empty(len(hashes), np.int64)
         example[codes] = np.arange(len(codes))
@@ -100,15 +101,22 @@ class _Reading:
     def worst_windows(self, scores: np.ndarray) -> np.ndarray:
         return np.lexsort((scores, owners(np.diff(self.window_bounds))))[self.window_bounds[1:] - 1]
 
-    def summary(self, logits: np.ndarray) -> np.ndarray:
-        """For each text: its worst window's logit, the chances of the next two apart from it, the mean chance and 1."""
+    def summary(self, logits: np.ndarray, ordinary: float) -> np.ndarray:
+        """For each text: its worst window's logit, three excesses over an ``ordinary`` logit, and 1.
+
+        The excesses are those of the next two windows that overlap no worse one, and the mean of all windows.
+        """
+
+        def excess(values: np.ndarray) -> np.ndarray:
+            return np.tanh(np.maximum(values - ordinary, 0) / _EXCESS_SCALE)
+
         text, left, found = owners(np.diff(self.window_bounds)), logits.astype(float), []
         for _ in range(3):
             worst = self.worst_windows(left)
             found.append(left[worst])
             left[np.abs(self._firsts - self._firsts[worst][text]) < WINDOW_WORDS] = -np.inf
-        mean = row_sums(sigmoid(logits), self.window_bounds, float) / np.diff(self.window_bounds)
-        return np.stack([found[0], *map(sigmoid, found[1:]), mean, np.ones(len(mean))], axis=1)
+        mean = row_sums(excess(logits), self.window_bounds, float) / np.diff(self.window_bounds)
+        return np.stack([found[0], *map(excess, found[1:]), mean, np.ones(len(mean))], axis=1)
 
     def uses(self, is_toxic: np.ndarray) -> list[pd.DataFrame]:
         """For words and for runs: how often clean (0) and toxic (1) texts use each. A text's words count once each."""
@@ -188,18 +196,20 @@ def _window_logits(weights: gru.Weights, inputs: _Inputs) -> np.ndarray:
 class ToxicityModel:
     """A fitted network, and the ``head`` that weighs the summary of a text's windows.
 
+    ``ordinary`` is the logit that the worst window of most clean texts stays below.
     Without ``weights`` it is a model of texts that were all labelled alike, and gives every text the same score.
     """
 
     head: np.ndarray
     lexicons: list[_Lexicon] | None = None
     weights: gru.Weights | None = None
+    ordinary: float = 0.0
 
     def scores(self, texts: pa.Array) -> np.ndarray:
         if self.weights is None:
             return sigmoid(np.full(len(texts), self.head[-1]))
         inputs = _Inputs(_Reading(texts), self.lexicons, [lexicon.evidence for lexicon in self.lexicons])
-        return sigmoid(inputs.reading.summary(_window_logits(self.weights, inputs)) @ self.head)
+        return sigmoid(inputs.reading.summary(_window_logits(self.weights, inputs), self.ordinary) @ self.head)
 
 
 def _errors(logits: np.ndarray, is_toxic: np.ndarray, label_noise: float) -> np.ndarray:
@@ -231,8 +241,8 @@ def _train(folds: list[_Inputs], labels: list[np.ndarray], training: Training) -
 
 
 def _fit_head(summaries: np.ndarray, is_toxic: np.ndarray, label_noise: float) -> np.ndarray:
-    """Logistic regression, drawn towards the worst window alone. No bad window may count in a text's favour."""
-    prior, pull = np.array([1.0, 0, 0, 0, 0]), np.array([1.0, 0.3, 0.3, 0.3, 0.1])
+    """Logistic regression, drawn towards weights by which every bad window counts. None may be negative."""
+    prior, pull = np.array([1.0, 2, 2, 4, 0]), np.array([10, 0.3, 0.3, 0.3, 0.01])
     head, step = prior, np.linalg.inv(summaries.T @ summaries / 4 + np.diag(pull))
     for _ in range(500):
         head = head - step @ (summaries.T @ _errors(summaries @ head, is_toxic, label_noise) + pull * (head - prior))
@@ -253,11 +263,14 @@ def fit_on_texts(texts: pa.Array, is_toxic: np.ndarray, weights: np.ndarray, tra
         for reading, own in zip(readings, counts)
     ]
     network = _train(folds, labels, training)
-    summaries = np.vstack([fold.reading.summary(_window_logits(network, fold)) for fold in folds])
+    scored = [(fold.reading, _window_logits(network, fold)) for fold in folds]
+    worst = np.concatenate([logits[reading.worst_windows(logits)] for reading, logits in scored])
+    ordinary = float(np.quantile(worst[~is_toxic], 0.8))
+    summaries = np.vstack([reading.summary(logits, ordinary) for reading, logits in scored])
     head = _fit_head(summaries, is_toxic, training.label_noise)
     # From the odds in the balanced sample to those among all labelled texts.
     head[-1] += np.log(weights[is_toxic].mean() / weights[~is_toxic].mean())
-    return ToxicityModel(head, lexicons, network)
+    return ToxicityModel(head, lexicons, network, ordinary)
 
 
 def fit_toxicity_model(docs: DataFrame, labels: DataFrame, training: Training = Training()) -> ToxicityModel:

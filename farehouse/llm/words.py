@@ -18,6 +18,14 @@ def text_bytes(texts: pa.Array) -> list[bytes]:
     return texts.cast(pa.large_binary()).fill_null(b"").to_pylist()
 
 
+def lower_case(texts: pa.Array) -> pa.Array:
+    """The texts in lower case, in any script. Bytes that are no UTF-8 become replacement characters."""
+    try:
+        return pc.utf8_lower(texts)
+    except pa.ArrowInvalid:
+        return pc.utf8_lower(pa.array([text.decode(errors="replace") for text in text_bytes(texts)]))
+
+
 def spaced_bytes(texts: pa.Array, table: bytes | None = None) -> tuple[np.ndarray, np.ndarray]:
     """The bytes and bounds of all texts, each led by a space. Eight more spaces follow the last bound.
 

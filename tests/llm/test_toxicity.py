@@ -1,10 +1,11 @@
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from farehouse.llm import corpus, gru, queries
-from farehouse.llm.toxicity import fit_toxicity_model, score_toxicity
-from tests.llm.corpora import ODD_TEXTS, by_id, documents, frame, table_rows
+from farehouse.llm.toxicity import Training, fit_on_texts, fit_toxicity_model, score_toxicity
+from tests.llm.corpora import ODD_TEXTS, by_id, documents, frame, prose, table_rows
 
 
 def test_gradients_equal_finite_differences():
@@ -35,6 +36,14 @@ def test_a_short_insult_is_found_anywhere_in_a_long_text(spark, corpus_dir):
     assert all(corpus.TOXIC_FROM <= score <= 1 for score in scores[-3:])
 
 
+def test_an_unseen_form_of_a_known_word_is_found_even_in_capitals():
+    # The marked word is made up for the test, and so are the bytes that are no UTF-8.
+    texts = [prose(n, 40) + (f" grémböld{n} " if n % 2 else "") for n in range(120)]
+    model = fit_on_texts(pa.array(texts), np.arange(120) % 2 == 1, np.ones(120), Training(passes=1))
+    unseen = pa.array([f"{prose(200, 40)} GRÉMBÖLDISH!".encode(), prose(201, 40).encode() + b"\xff"]).view(pa.string())
+    assert (model.scores(unseen) >= corpus.TOXIC_FROM).tolist() == [True, False]
+
+
 def test_without_a_toxic_example_nothing_is_toxic(spark):
     docs = documents(spark, ODD_TEXTS)
     model = fit_toxicity_model(docs, frame(spark, [(0, 1), (3, 0), (3, 0), (4, None)], "doc_id long, toxic int"))
