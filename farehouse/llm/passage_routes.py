@@ -3,9 +3,11 @@
 Documents are cut into overlapping *pieces*, such that each window of words lies whole in exactly one. A piece is
 named by ``doc_id`` and ``piece``, whose low 32 bits number it and whose high bits, the ``variant``, tell apart
 different texts under one id. A *route* says that a piece may repeat something of a source piece that is no later.
+
+Within tasks, windows and routes are columns of integers whose first entry decides the bucket that they go to.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 
 import numpy as np
@@ -13,7 +15,7 @@ import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
 
-from farehouse.llm.arrays import place_in_run, repeated, run_starts
+from farehouse.llm.arrays import place_in_run, repeated, run_starts, scramble
 from farehouse.llm.frames import numbers, parts_for, slices, total_text_bytes
 from farehouse.llm.words import Words, window_hashes
 
@@ -21,6 +23,7 @@ WINDOWS_PER_PIECE = 128
 
 _ROUTE = ("doc_id", "piece", "source_doc_id", "source_piece")
 _PARCEL = "bucket long, lane long, holds_routes boolean, content binary"
+_NO_WINDOWS, _NO_ROUTES = np.zeros((3, 0), np.int64), np.zeros((5, 0), np.int64)
 # At most so many occurrences of a window are routed to the same earlier one, which spreads a common passage.
 _FAN_IN = 256
 _BYTES_PER_WORD = 6
@@ -69,8 +72,8 @@ def _gathered(parts: Iterable[np.ndarray], size: int) -> Iterator[np.ndarray]:
         yield np.hstack(held)
 
 
-def _link(windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct routes among these windows, and the positions of the windows that have been given one."""
+def _link(windows: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray]:
+    """The routes among these windows, each under its window's bucket, and the positions of the windows with one."""
     shared = repeated(windows[0].view(np.uint64))
     shared = shared[np.lexsort(windows.take(shared, 1)[::-1])]
     place = place_in_run(run_starts(windows[0, shared]))
@@ -78,58 +81,68 @@ def _link(windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     sources = shared[later - (place[later] - 1) % _FAN_IN - 1]
     order = np.argsort(shared[later])
     routed = shared[later][order]
-    routes = np.vstack([windows[1:].take(routed, 1), windows[1:].take(sources[order], 1)])
-    return routes.compress(run_starts(*routes), 1), routed
+    ends = windows[1:].take(routed, 1), windows[1:].take(sources[order], 1)
+    return np.vstack([windows[0, routed] % buckets, *ends]), routed
 
 
-def _deal(windows: np.ndarray, buckets: int, span: int) -> pa.Table:
-    """Parcels: one with the routes among ``windows``, and the windows without a route, sorted by fingerprint.
+def _deal(records: np.ndarray, pack: Callable, buckets: int, span: int) -> pa.Table:
+    """Sort the columns of ``records`` into parcels.
 
-    A parcel holds the windows of ``span`` buckets and takes one of ``span`` lanes, so that as much arrives
+    A parcel holds the records of ``span`` buckets and takes one of ``span`` lanes, so that as much arrives
     under each bucket and lane as belongs in one bucket.
     """
-    routes, routed = _link(windows)
-    lot = int(windows[0].sum()) ^ int(windows[1].sum())
-    open_windows = np.delete(np.arange(windows.shape[1]), routed)
-    target = (windows[0, open_windows] % buckets // span).astype(np.min_scalar_type(buckets // span))
+    target = (records[0] % buckets // span).astype(np.min_scalar_type(buckets // span))
     order = np.argsort(target, kind="stable")
     cuts = np.flatnonzero(run_starts(target[order]))
-    contents = [_pack_windows(windows.take(part, 1)) for part in np.split(open_windows[order], cuts[1:])]
+    lane = int(scramble(records.sum(axis=1).view(np.uint64)).sum() % span)
     return pa.table(
         {
-            "bucket": np.append(target[order[cuts]].astype(np.int64), lot % buckets // span),
-            "lane": np.full(len(cuts) + 1, lot % span),
-            "holds_routes": [False] * len(cuts) + [True],
-            "content": [*contents, _pack(routes)],
+            "bucket": target[order[cuts]].astype(np.int64),
+            "lane": np.full(len(cuts), lane),
+            "holds_routes": np.full(len(cuts), len(records) == len(_NO_ROUTES)),
+            "content": pa.array([pack(records.take(part, 1)) for part in np.split(order, cuts)[1:]], pa.binary()),
         }
     )
 
 
-def _send(batches: Iterable[pa.RecordBatch], width: int, size: int, buckets: int, span: int) -> Iterator:
-    parts = (_windows(batch[part], width) for batch in batches for part in slices(batch["text"]))
-    for windows in _gathered(parts, size):
-        yield from _deal(windows, buckets, span).to_batches()
+def _distinct(routes: np.ndarray) -> np.ndarray:
+    routes = routes.compress(run_starts(*routes), 1)
+    routes = routes.take(np.lexsort(routes[::-1]), 1)
+    return routes.compress(run_starts(*routes), 1)
+
+
+def _pass_windows(windows: np.ndarray, found: np.ndarray, buckets: int, span: int) -> pa.Table:
+    """Send on each window, or its route if it has one by now.
 
+    Either goes to the window's bucket. So a bucket misses nothing if a task runs again and meets its rows in another
+    order, whichever attempt it reads.
+    """
+    new, routed = _link(windows, buckets)
+    waiting = _deal(np.delete(windows, routed, 1), _pack_windows, buckets, span)
+    return pa.concat_tables([waiting, _deal(np.hstack([found, new]), _pack, buckets, span)])
 
-def _open(parcels: pa.Table) -> tuple[np.ndarray, pa.Table]:
-    """The windows in these parcels, and the parcels that hold routes instead."""
-    contents = zip(parcels["content"], parcels["holds_routes"].to_pylist())
-    windows = [_unpack_windows(content.as_py()) for content, holds_routes in contents if not holds_routes]
-    return np.hstack([np.zeros((3, 0), np.int64), *windows]), parcels.filter(parcels["holds_routes"])
 
+def _pass_routes(windows: np.ndarray, found: np.ndarray, buckets: int, span: int) -> pa.Table:
+    """Deal out routes by their piece. The windows of a passage find the same route in many buckets."""
+    found = _distinct(np.hstack([found, _link(windows, buckets)[0]])[1:])
+    doc_ids, pieces = found[:2].view(np.uint64)
+    bucket = scramble(scramble(doc_ids) + pieces).view(np.int64) % buckets
+    return _deal(np.vstack([bucket, found]), _pack, buckets, span)
 
-def _forward(parcels: DataFrame, buckets: int, span: int) -> DataFrame:
-    def deal_again(group: pa.Table) -> pa.Table:
-        windows, finished = _open(group)
-        return pa.concat_tables([finished, _deal(windows, buckets, span).cast(group.schema)]) if windows.size else group
 
-    return parcels.groupBy("bucket", "lane").applyInArrow(deal_again, _PARCEL)
+def _open(parcels: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The windows and the routes in these parcels."""
+    windows, found = [_NO_WINDOWS], [_NO_ROUTES]
+    for content, holds_routes in zip(parcels["content"], parcels["holds_routes"].to_pylist()):
+        if holds_routes:
+            found.append(_unpack(content.as_py(), len(_NO_ROUTES)))
+        else:
+            windows.append(_unpack_windows(content.as_py()))
+    return np.hstack(windows), np.hstack(found)
 
 
-def _receive(parcels: pa.Table) -> pa.Table:
-    windows, finished = _open(parcels)
-    routes = np.hstack([_link(windows)[0], *(_unpack(content, 4) for content in finished["content"].to_pylist())])
-    return pa.table(list(np.ascontiguousarray(routes)), _ROUTE)
+def _receive(parcels: DataFrame, handle: Callable[[np.ndarray, np.ndarray], pa.Table], schema: str) -> DataFrame:
+    return parcels.groupBy("bucket", "lane").applyInArrow(lambda arrived: handle(*_open(arrived)), schema)
 
 
 def routes(texts: DataFrame, width: int, windows_per_task: int, fan_out: int = 4096) -> DataFrame:
@@ -144,8 +157,15 @@ def routes(texts: DataFrame, width: int, windows_per_task: int, fan_out: int = 4
     spans = [1]
     while spans[0] * fan_out < buckets:
         spans.insert(0, spans[0] * fan_out)
-    send = partial(_send, width=width, size=windows_per_task, buckets=buckets, span=spans[0])
+
+    def send(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = (_windows(batch[part], width) for batch in batches for part in slices(batch["text"]))
+        for windows in _gathered(parts, windows_per_task):
+            yield from _pass_windows(windows, _NO_ROUTES, buckets, spans[0]).to_batches()
+
     parcels = texts.mapInArrow(send, _PARCEL)
-    for span in spans[1:]:
-        parcels = _forward(parcels, buckets, span)
-    return parcels.groupBy("bucket").applyInArrow(_receive, ", ".join(f"{name} long" for name in _ROUTE)).distinct()
+    for step, its_spans in ((_pass_windows, spans[1:]), (_pass_routes, spans)):
+        for span in its_spans:
+            parcels = _receive(parcels, partial(step, buckets=buckets, span=span), _PARCEL)
+    schema = ", ".join(f"{name} long" for name in _ROUTE)
+    return _receive(parcels, lambda _, found: pa.table(list(_distinct(found[1:])), _ROUTE), schema)

@@ -2,12 +2,13 @@ import hashlib
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from farehouse.llm import queries
 from farehouse.llm.fm_index import UNKNOWN, FMIndex
-from farehouse.llm.passage_routes import routes
+from farehouse.llm.passage_routes import _NO_ROUTES, _open, _pass_windows, routes
 from farehouse.llm.repeated_passages import drop_repeated_passages, remove_repeated_passages
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, frame, prose, texts_by_id, words_of
 
@@ -70,6 +71,15 @@ def test_routes_survive_being_dealt_out_in_several_steps(spark):
     assert sorted(map(tuple, found.collect())) == [(n + 30, 0, n, 0) for n in range(30)]
 
 
+def test_a_bucket_hears_of_all_its_windows_however_a_task_has_grouped_them():
+    windows = np.array([[5, 6, 7, 5, 6, 7], [1, 1, 1, 2, 2, 2], [0] * 6])
+    for attempt in ([windows], np.hsplit(windows, 2)):
+        parcels = pa.concat_tables(_pass_windows(part, _NO_ROUTES, buckets=3, span=1) for part in attempt)
+        for bucket in range(3):
+            waiting, found = _open(parcels.filter(parcels["bucket"].to_numpy() == bucket))
+            assert sorted([*waiting[1], *found[1]]) == [1, 2]
+
+
 def test_repeated_rows_null_ids_and_clashing_columns(spark):
     rows = [
         (1, "a b c"), (1, "a b c"), (None, "a b c"), (2, " x\ta b c\ny  z "), (2, "p q r"), (3, "p q r"), (-4, None)
