@@ -1,6 +1,6 @@
 """How Spark reads the columns of a Parquet file, and how each value goes into a record unaltered."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -64,25 +64,23 @@ def _timestamp(kind: pa.TimestampType) -> Reading:
     return Reading(exact.data_type, lambda value: _with_offset(exact.to_record(value), kind.tz)) if kind.tz else exact
 
 
-def fields_reading(fields: list[pa.Field]) -> Reading:
-    """Several columns as one struct. ``to_record`` takes what comes before each column's name."""
-    readings = {field.name: _reading(field.type) for field in fields}
+def read_schema(fields: Sequence[pa.Field]) -> T.StructType:
+    return T.StructType([T.StructField(field.name, _reading(field.type).data_type) for field in fields])
 
-    def to_record(prefix: str) -> str:
-        pairs = (
-            f"{literal(name)}, {reading.to_record(prefix + identifier(name))}" for name, reading in readings.items()
-        )
-        return f"named_struct({', '.join(pairs)})"
 
-    return Reading(
-        T.StructType([T.StructField(name, reading.data_type) for name, reading in readings.items()]), to_record
-    )
+def record_of(fields: Sequence[pa.Field], values: Sequence[str]) -> str:
+    """SQL for a struct of these fields, given the SQL of their ``values`` as :func:`read_schema` reads them."""
+    pairs = (f"{literal(field.name)}, {_reading(field.type).to_record(value)}" for field, value in zip(fields, values))
+    return f"named_struct({', '.join(pairs)})"
 
 
 def _nested(kind: pa.DataType) -> Reading:
     if pa.types.is_struct(kind):
-        inner = fields_reading(list(kind))
-        return Reading(inner.data_type, lambda value: f"nvl2({value}, {inner.to_record(value + '.')}, NULL)")
+
+        def to_record(value: str) -> str:
+            return f"nvl2({value}, {record_of(kind, [f'{value}.{identifier(field.name)}' for field in kind])}, NULL)"
+
+        return Reading(read_schema(kind), to_record)
     if pa.types.is_map(kind):
         key, item = _reading(kind.key_type), _reading(kind.item_type)
         entry = f"entry -> struct(string({key.to_record('entry.key')}), {item.to_record('entry.value')})"

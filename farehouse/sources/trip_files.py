@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 
 from farehouse.operators.frames import union_all
 from farehouse.session import side_by_side, with_settings
-from farehouse.sources.file_layouts import fields_reading, layout_of, needs_case
+from farehouse.sources.file_layouts import layout_of, needs_case, read_schema, record_of
 from farehouse.sources.landing import open_folder
 from farehouse.storage.catalog import literal
 from farehouse.storage.scratch import materialize
@@ -36,9 +36,6 @@ _BATCH_ROWS = 16_384
 _FINDINGS = pa.schema(
     {"row_count": pa.int64(), "layout": pa.binary(), "columns": pa.list_(pa.string()), "error": pa.string()}
 )
-# Spark gives a file's name as it stands in a URI.
-_NAME = "_metadata.file_name"
-_PATH = f"if(contains({_NAME}, '%'), url_decode(replace({_NAME}, '+', '%2B')), {_NAME})"
 
 
 class StorageFault(Exception):
@@ -119,13 +116,15 @@ def _scan(
     spark: SparkSession, keys: Collection[str] | None, layout: pa.Schema, folder: str, paths: list[str]
 ) -> DataFrame:
     fields = [field for field in layout if keys is None or field.name in keys]
-    reading = fields_reading(fields)
     without_patterns = (re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", f"{folder}/{path}") for path in paths)
-    return spark.read.schema(reading.data_type).parquet(*without_patterns).selectExpr(
-        f"to_variant_object({reading.to_record('')}) AS src",
-        "_metadata.row_index + 1 AS source_row_number",
+    rows = spark.read.schema(read_schema(fields)).parquet(*without_patterns)
+    values, metadata = [f"value_{number}" for number in range(len(fields))], rows.metadataColumn("_metadata")
+    return rows.select("*", metadata.row_index, metadata.file_name).toDF(*values, "row_index", "name").selectExpr(
+        f"to_variant_object({record_of(fields, values)}) AS src",
+        "row_index + 1 AS source_row_number",
         f"{literal(folder)} AS folder",
-        f"{_PATH} AS path",
+        # Spark gives a file's name as it stands in a URI.
+        "if(contains(name, '%'), url_decode(replace(name, '+', '%2B')), name) AS path",
     )
 
 

@@ -97,6 +97,7 @@ def test_drifting_types_stage_to_the_same_values(load):
 
 def test_a_record_keeps_unknown_fields_under_their_exact_names(load):
     plain = {"Airport_fee": 1.25, "airport_fee": 2.5, "a.b `c`": True, "meter": {"seals": [1, 2]}, "nothing": None}
+    plain |= {"_metadata": 1, "it's ${x}": 2, "": 3}
     special = {"day": date(2024, 1, 2), "shift": time(6), "fee": Decimal("1.5")}
     _, raw = load({"extras": parquet_bytes([{**plain, **special}])})
     stored = json.loads(raw.select(F.to_json("src")).first()[0])
