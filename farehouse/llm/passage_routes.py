@@ -100,7 +100,7 @@ def _deal(records: np.ndarray, pack: Callable, buckets: int, span: int) -> pa.Ta
             "bucket": target[order[cuts]].astype(np.int64),
             "lane": np.full(len(cuts), lane),
             "holds_routes": np.full(len(cuts), len(records) == len(_NO_ROUTES)),
-            "content": pa.array([pack(records.take(part, 1)) for part in np.split(order, cuts)[1:]], pa.binary()),
+            "content": pa.array([pack(part) for part in np.hsplit(records.take(order, 1), cuts)[1:]], pa.binary()),
         }
     )
 
