@@ -40,7 +40,9 @@ def parsed_object(data_type: str, name: str, text: str = "src") -> str:
     """
     envelope = f"""concat('{{"record":', {text}, ',"closed":true}}')"""
     parsed = f"from_json({envelope}, 'record {data_type}, closed boolean, broken string', {_STRICT_JSON})"
-    is_whole = f"e.closed AND e.broken IS NULL AND size(json_object_keys({envelope})) = 2"
+    # Nothing can follow an object whose first closing brace ends the text, which spares most records a second parse.
+    is_flat = "startswith(src, '{') AND instr(src, '}') = length(src)"
+    is_whole = f"e.closed AND e.broken IS NULL AND ({is_flat} OR size(json_object_keys({envelope})) = 2)"
     return evaluated_once(f"get(filter(array({parsed}), e -> {is_whole}), 0).record", name)
 
 
