@@ -18,7 +18,7 @@ from farehouse.llm.near_duplicates import Similarity, near_duplicate_groups
 from farehouse.llm.neighbours import build_index
 from farehouse.llm.quality import fit_quality_model, judge_quality
 from farehouse.llm.repeated_passages import remove_repeated_passages
-from farehouse.llm.token_files import TextEncoder, read_token_files, write_token_files
+from farehouse.llm.token_files import WordEncoder, read_token_files, write_token_files
 from farehouse.llm.toxicity import score_toxicity
 from farehouse.storage.scratch import scratch_folder
 
@@ -76,7 +76,7 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_file_contents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents as token files in scratch space, and describe each as it is read back."""
-    folder, encoder = scratch_folder(spark), TextEncoder(tokenizer_file("word_bpe_49k.json"), by_word=True)
+    folder, encoder = scratch_folder(spark), WordEncoder(tokenizer_file("word_bpe_49k.json"))
     write_token_files(corpus.read(spark, data_dir, "documents"), folder, encoder, end_id=2)
     return _with_digest(read_token_files(spark, folder), zlib.crc32, "ids_crc32 long").drop("token_ids")
 

@@ -10,6 +10,7 @@ Each task attempt writes under names of its own, and Spark commits only one atte
 lost attempt are therefore never read. The folder must be on storage that PyArrow can open from every executor.
 """
 
+import re
 import uuid
 from array import array
 from bisect import bisect_left
@@ -20,7 +21,6 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,64 +31,77 @@ from farehouse.llm.arrays import as_lists, bounds_of, flat_bytes, run_starts
 from farehouse.llm.frames import parts_for, slices, stored, total_text_bytes
 from farehouse.llm.words import Words, text_bytes
 from farehouse.operators.running import running_total
+from farehouse.sources.landing import open_folder
 from farehouse.storage import files
 
 _MAGIC = b"TOKEF1"
 _SHARD = "shard string, task int, number int, first_doc_id long, last_doc_id long, n_docs long, n_tokens long"
-_ENCODE_BYTES = 4 << 20
-_LIBRARY_BATCH = 512
-_KNOWN_WORDS = 1 << 20
+_ENCODE_BYTES = 3 << 20
+_KNOWN_WORDS = 600_000
+_KNOWN_WORD_BYTES = 32
 _READ_TOKENS = 1 << 20
+_PLAIN_WORD = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:;?]*)")
 
 
 class TextEncoder:
-    """A tokenizer of the ``tokenizers`` library, which adds no special tokens and neither pads nor truncates.
+    """A tokenizer of the ``tokenizers`` library, which adds no special tokens and neither pads nor truncates."""
 
-    Set ``by_word`` only for a tokenizer that drops white space and never looks across it. Each distinct word is then
-    encoded once in a task, which gives the same ids several times faster.
-    """
-
-    def __init__(self, path: str | Path, by_word: bool = False) -> None:
+    def __init__(self, path: str | Path) -> None:
         self._tokenizer = Tokenizer.from_file(str(path))
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._by_word = by_word
-        self._known: dict[bytes, bytes] = {}
         self.greatest_id = max(self._tokenizer.get_vocab().values())
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and their bounds. Null is empty."""
-        if not self._by_word:
-            data, bounds = flat_bytes(pa.array(self._encode_each(text_bytes(texts)), pa.large_binary()))
-            return data.view(np.uint32), bounds // 4
-        words = Words(texts)
-        coded = words.spellings().dictionary_encode()
-        distinct = coded.dictionary.to_numpy(zero_copy_only=False)
-        if len(self._known) > _KNOWN_WORDS:
-            self._known.clear()
-        new = [word for word in distinct if word not in self._known]
-        self._known.update(zip(new, self._encode_each(new)))
-        encodings = pa.array(list(map(self._known.__getitem__, distinct)), pa.large_binary())
-        data, bounds = flat_bytes(encodings.take(coded.indices))
-        return data.view(np.uint32), bounds[words.bounds] // 4
+        data, bounds = flat_bytes(pa.array(map(self._encode_text, text_bytes(texts)), pa.large_binary()))
+        return data.view(np.uint32), bounds // 4
+
+    def _encode_text(self, text: bytes) -> bytes:
+        return array("I", self._tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False).ids).tobytes()
+
 
-    def _encode_each(self, texts: list[bytes]) -> Iterator[bytes]:
-        for start in range(0, len(texts), _LIBRARY_BATCH):
-            batch = [text.decode(errors="replace") for text in texts[start : start + _LIBRARY_BATCH]]
-            for encoding in self._tokenizer.encode_batch_fast(batch, add_special_tokens=False):
-                yield array("I", encoding.ids).tobytes()
+class WordEncoder(TextEncoder):
+    """The same ids several times faster, for a tokenizer that drops white space and parts letters from punctuation.
 
+    The ids of short words are remembered. A word of Latin letters goes straight to the tokenizer's model,
+    spelt as the tokenizer's own first steps spell each of these letters.
+    """
+
+    def __init__(self, path: str | Path) -> None:
+        super().__init__(path)
+        normalize, split = self._tokenizer.normalizer.normalize_str, self._tokenizer.pre_tokenizer.pre_tokenize_str
+        letters = filter(_PLAIN_WORD.fullmatch, map(chr, range(256)))
+        self._spelling = {ord(letter): split(normalize(letter))[0][0] for letter in letters}
+        self._known: dict[bytes, bytes] = {}
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        words, known = Words(texts), self._known
+        coded = words.spellings().dictionary_encode()
+        if len(known) > _KNOWN_WORDS:
+            known.clear()
+        encodings = [known.get(word) or self._learn(word) for word in coded.dictionary.to_numpy(zero_copy_only=False)]
+        data, bounds = flat_bytes(pa.array(encodings, pa.large_binary()).take(coded.indices))
+        return data.view(np.uint32), bounds[words.bounds] // 4
 
-def _storage(folder: str) -> tuple[pyarrow.fs.FileSystem, str]:
-    """A folder as Spark names it. Its local paths are not percent-encoded, as those in a URI would be."""
-    if folder.startswith("file:"):
-        return pyarrow.fs.LocalFileSystem(), "/" + folder.removeprefix("file:").lstrip("/")
-    return pyarrow.fs.FileSystem.from_uri(folder)
+    def _learn(self, word: bytes) -> bytes:
+        known, plain = self._known, _PLAIN_WORD.fullmatch(word.decode(errors="replace"))
+        if not plain:
+            ids = self._encode_text(word)
+        elif signs := len(plain[2]):
+            letters, ending = word[:-signs], word[-signs:]
+            ids = (known.get(letters) or self._learn(letters)) + (known.get(ending) or self._learn(ending))
+        else:
+            tokens = self._tokenizer.model.tokenize(plain[1].translate(self._spelling))
+            ids = array("I", [token.id for token in tokens]).tobytes()
+        if len(word) <= _KNOWN_WORD_BYTES:
+            known[word] = ids
+        return ids
 
 
 def _write_shard(folder: str, width: int, parts: Iterable[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> dict:
     """Write ``parts`` (doc_id values, token counts and tokens) as a new shard, and describe it."""
-    storage, base = _storage(folder)
+    storage, base = open_folder(folder)
     name, doc_ids, counts = uuid.uuid4().hex, [], []
     with storage.open_output_stream(f"{base}/{name}.ids") as stream:
         for part_ids, part_counts, tokens in parts:
@@ -135,7 +148,8 @@ def write_token_files(
 
     docs = docs.select(F.col("doc_id").cast("long"), "text").dropna(subset="doc_id")
     size = total_text_bytes(docs)
-    tasks = max(parts_for(size, shard_bytes), min(parts_for(size, _ENCODE_BYTES), spark.sparkContext.defaultParallelism))
+    busy_cores = min(parts_for(size, _ENCODE_BYTES), spark.sparkContext.defaultParallelism)
+    tasks = max(parts_for(size, shard_bytes), busy_cores)
     order = "doc_id", F.xxhash64("text")
     write = partial(_write_shards, folder=folder, encoder=encoder, end_id=end_id, shard_bytes=shard_bytes)
     shards = stored(docs.repartitionByRange(tasks, *order).sortWithinPartitions(*order).mapInArrow(write, _SHARD))
@@ -150,7 +164,7 @@ class TokenShard:
     """Random access to one shard, as a training job's loader needs it. Only the coded index is held in memory."""
 
     def __init__(self, folder: str, name: str) -> None:
-        self._storage, base = _storage(folder)
+        self._storage, base = open_folder(folder)
         self._path = f"{base}/{name}.ids"
         with self._storage.open_input_stream(f"{base}/{name}.idx") as stream:
             index = stream.readall()

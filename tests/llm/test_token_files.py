@@ -1,6 +1,8 @@
+import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -9,7 +11,7 @@ from tokenizers import Tokenizer
 
 from farehouse.llm import elias_fano, queries
 from farehouse.llm.bpe import tokenizer_file
-from farehouse.llm.token_files import TextEncoder, TokenShard, read_token_files, write_token_files
+from farehouse.llm.token_files import TextEncoder, TokenShard, WordEncoder, read_token_files, write_token_files
 from tests.llm.corpora import ODD_TEXTS, by_id, frame, prose, texts_by_id
 
 
@@ -33,11 +35,13 @@ def test_boundaries_take_close_to_the_least_possible_space():
     assert 8 * len(elias_fano.encode(boundaries)) / len(boundaries) < 2.1 + np.log2(1000)
 
 
-@pytest.mark.parametrize("vocabulary, by_word, end_id", [("word_bpe_49k.json", True, 2), ("byte_bpe_50k.json", False, 70_000)])
-def test_odd_texts_in_many_shards_are_read_back_in_order(spark, tmp_path, vocabulary, by_word, end_id):
+@pytest.mark.parametrize(
+    "vocabulary, kind, end_id", [("word_bpe_49k.json", WordEncoder, 2), ("byte_bpe_50k.json", TextEncoder, 70_000)]
+)
+def test_odd_texts_in_many_shards_are_read_back_in_order(spark, tmp_path, vocabulary, kind, end_id):
     texts = {(-7) ** (n % 20) + n: text for n, text in enumerate([*ODD_TEXTS, *(prose(n, 100) for n in range(40))])}
     docs = frame(spark, [*texts.items(), (None, "left out")]).withColumn("start", F.lit("clash"))
-    folder, encoder = str(tmp_path / "token files %41"), TextEncoder(tokenizer_file(vocabulary), by_word)
+    folder, encoder = str(tmp_path / "token files %41"), kind(tokenizer_file(vocabulary))
     manifest = write_token_files(docs, folder, encoder, end_id, shard_bytes=10_000).collect()
     expected = laid_out(texts, vocabulary, end_id)
     assert len(manifest) > 3
@@ -48,9 +52,16 @@ def test_odd_texts_in_many_shards_are_read_back_in_order(spark, tmp_path, vocabu
         write_token_files(docs, folder, encoder, end_id)
 
 
+def test_encoding_word_by_word_changes_no_id():
+    chance, signs = random.Random(0), [*map(chr, range(0x180)), *"aest  '.," * 30, "\u0301", "Σ", "<|endoftext|>"]
+    texts = pa.array(["".join(chance.choices(signs, k=200)) for _ in range(300)])
+    by_word, whole = (kind(tokenizer_file("word_bpe_49k.json")).encode(texts) for kind in (WordEncoder, TextEncoder))
+    assert all(map(np.array_equal, by_word, whole))
+
+
 def test_repeated_rows_are_all_written_and_stray_files_never_read(spark, tmp_path):
     (tmp_path / "lost-attempt.ids").write_bytes(b"\x01\x00")
-    encoder = TextEncoder(tokenizer_file("word_bpe_49k.json"), by_word=True)
+    encoder = WordEncoder(tokenizer_file("word_bpe_49k.json"))
     write_token_files(frame(spark, [(5, "a"), (5, "a"), (3, "a")]), str(tmp_path), encoder, 2)
     assert sorted(row[:2] for row in read_token_files(spark, str(tmp_path)).collect()) == [(3, 0), (5, 2), (5, 4)]
 
