@@ -8,9 +8,17 @@ from farehouse.llm.toxicity import ToxicityModel, fit_toxicity_model
 
 TOXIC_FROM = 0.3
 
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 6 << 20
+
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """One of ``documents`` (doc_id, text, lang, source, n_chars), ``labels``, ``pages`` and ``embeddings``."""
+    """One of ``documents`` (doc_id, text, lang, source, n_chars), ``labels``, ``pages`` and ``embeddings``.
+
+    Unless the session sets the size of Arrow batches, it is lowered. Spark's default suits short rows; with texts,
+    every Python step would hold several copies of 64 MB outside the heap.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
     return spark.read.parquet(f"{data_dir}/{table}.parquet")
 
 
