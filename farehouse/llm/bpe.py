@@ -6,11 +6,13 @@ encoding of theirs.* Merging always takes the lowest rank, leftmost first. Until
 of the tokens, the merges within any two neighbours come in the same order as if the two stood alone. So the first merge
 to cross a border would also cross it in that pair alone, and the other way round.
 
-A run of n bytes without a split, on which plain merging is quadratic, thus takes n joins of a few tokens each.
+A join usually settles within a token or two. Only in periodic text can the window run through a whole half.
 """
 
 import base64
+import heapq
 import os
+import weakref
 from collections.abc import Callable, Mapping
 from itertools import chain
 from pathlib import Path
@@ -28,10 +30,9 @@ from farehouse.llm.words import text_bytes
 # The usual split of byte-level vocabularies: contractions, letters, digits, other signs and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-_MEMO_ENTRIES = 1 << 19
-_MEMO_KEY_LENGTH = 64
+# A memo holds about so many bytes. An entry takes a fixed amount, and some for each element of its key.
+_MEMO_BYTES, _ENTRY_BYTES, _ELEMENT_BYTES = 96 << 20, 150, 5
 _DECODE_LEAF_TOKENS = 1 << 16
-_NO_RANK = 1 << 62
 
 Tokens = tuple[int, ...]
 
@@ -48,17 +49,21 @@ def read_ranks(path: str | Path) -> dict[bytes, int]:
 
 
 class _Memo(dict):
-    """The results of a function for short arguments. It starts afresh when full."""
+    """The results of a method. It starts afresh when full, and goes at once with its owner."""
 
-    def __init__(self, function: Callable) -> None:
-        self._function = function
+    __slots__ = ("_function", "_owner", "_held")
+
+    def __init__(self, method: Callable) -> None:
+        self._function, self._owner = method.__func__, weakref.ref(method.__self__)
+        self._held = 0
 
     def __missing__(self, key):
-        value = self._function(key)
-        if len(key) <= _MEMO_KEY_LENGTH:
-            if len(self) >= _MEMO_ENTRIES:
-                self.clear()
-            self[key] = value
+        value = self._function(self._owner(), key)
+        self._held += _ENTRY_BYTES + _ELEMENT_BYTES * len(key)
+        if self._held > _MEMO_BYTES:
+            self.clear()
+            self._held = 0
+        self[key] = value
         return value
 
 
@@ -73,10 +78,19 @@ class TreeEncoder:
         self._pattern = regex.compile(pattern)
         self._matches, self._halves, self._windows = _Memo(self._encode_match), _Memo(self.reduce), _Memo(self._recode)
 
+    def __reduce__(self) -> tuple:
+        return TreeEncoder, (self._ranks, self._pattern.pattern)
+
     def encode(self, text: str) -> list[int]:
         matches = self._pattern.findall(text, concurrent=False)
         return list(chain.from_iterable(map(self._matches.__getitem__, matches)))
 
+    def encode_all(self, texts: pa.Array) -> pa.Array:
+        """A list of ids for each text; an empty one for null."""
+        encoded = [self.encode(text.decode(errors="replace")) for text in text_bytes(texts)]
+        bounds = bounds_of([len(ids) for ids in encoded])
+        return as_lists(np.fromiter(chain.from_iterable(encoded), np.int32, bounds[-1]), bounds)
+
     def reduce(self, data: bytes) -> Tokens:
         """What merging makes of ``data``: the product of the encodings of its halves."""
         middle = len(data) // 2
@@ -113,17 +127,45 @@ class TreeEncoder:
     def _recode(self, window: Tokens) -> Tokens:
         """Merge the bytes of a few tokens afresh: always the pair with the lowest rank, the leftmost of equals."""
         data, rank_of = b"".join(map(self._spelling.__getitem__, window)), self._ranks.get
-        parts = [data[at : at + 1] for at in range(len(data))]
-        merges = [rank_of(data[at : at + 2], _NO_RANK) for at in range(len(data) - 1)]
-        while merges and (lowest := min(merges)) != _NO_RANK:
-            at = merges.index(lowest)
-            parts[at] = merged = parts[at] + parts.pop(at + 1)
-            del merges[at]
-            if at:
-                merges[at - 1] = rank_of(parts[at - 1] + merged, _NO_RANK)
-            if at < len(merges):
-                merges[at] = rank_of(merged + parts[at + 1], _NO_RANK)
-        return tuple(map(rank_of, parts))
+        size = len(data)
+        # For a token that starts at a position: where it ends, and where the one before it starts.
+        ends, previous = list(range(1, size + 1)), list(range(-1, size))
+        pairs = [(rank, at, at + 2) for at in range(size - 1) if (rank := rank_of(data[at : at + 2])) is not None]
+        heapq.heapify(pairs)
+        while pairs:
+            _, start, end = heapq.heappop(pairs)
+            middle = ends[start]
+            if not 0 < middle < end or ends[middle] != end:
+                continue
+            ends[start], ends[middle], previous[end] = end, 0, start
+            if start and (rank := rank_of(data[previous[start] : end])) is not None:
+                heapq.heappush(pairs, (rank, previous[start], end))
+            if end < size and (rank := rank_of(data[start : ends[end]])) is not None:
+                heapq.heappush(pairs, (rank, start, ends[end]))
+        return tuple([rank_of(data[start:end]) for start, end in enumerate(ends) if end])
+
+
+class TreeDecoder:
+    """Decodes ids by ``ranks``. An id that is null or not in the vocabulary gives the replacement character."""
+
+    def __init__(self, ranks: Mapping[bytes, int]) -> None:
+        by_id = {rank: token for token, rank in ranks.items()}
+        self._unknown = max(by_id) + 1
+        spellings = [by_id.get(rank, "\ufffd".encode()) for rank in range(self._unknown + 1)]
+        self._spellings, self._lengths = pa.array(spellings, pa.large_binary()), np.array(list(map(len, spellings)))
+
+    def decode_all(self, lists: pa.Array) -> pa.Array:
+        """The bytes of each list of ids; none for null."""
+        ids = lists.flatten().fill_null(self._unknown).to_numpy()
+        ids = np.where((ids < 0) | (ids > self._unknown), self._unknown, ids)
+        bounds = bounds_of(pc.list_value_length(lists).fill_null(0).to_numpy())
+        return as_binaries(self._concatenate(ids), bounds_of(self._lengths[ids])[bounds])
+
+    def _concatenate(self, ids: np.ndarray) -> np.ndarray:
+        """Decoding needs no repair at a seam, so the halves are simply put together."""
+        if len(ids) <= _DECODE_LEAF_TOKENS:
+            return flat_bytes(self._spellings.take(ids))[0]
+        return np.concatenate([self._concatenate(half) for half in np.array_split(ids, 2)])
 
 
 def encode_texts(docs: DataFrame, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN) -> DataFrame:
@@ -132,20 +174,7 @@ def encode_texts(docs: DataFrame, ranks: Mapping[bytes, int], pattern: str = SPL
     A null or empty text has no tokens. There are no special tokens. Each row is encoded on its own, with no shuffle.
     """
     encoder = TreeEncoder(ranks, pattern)
-
-    def encode(texts: pa.Array) -> tuple[pa.Array]:
-        encoded = [encoder.encode(text.decode(errors="replace")) for text in text_bytes(texts)]
-        bounds = bounds_of([len(ids) for ids in encoded])
-        return (as_lists(np.fromiter(chain.from_iterable(encoded), np.int32, bounds[-1]), bounds),)
-
-    return with_computed(docs, encode, ["text"], "token_ids array<int>")
-
-
-def _concatenate(spellings: pa.Array, ids: np.ndarray) -> np.ndarray:
-    """The bytes of ``ids``. Decoding needs no repair at a seam, so the halves are simply put together."""
-    if len(ids) <= _DECODE_LEAF_TOKENS:
-        return flat_bytes(spellings.take(ids))[0]
-    return np.concatenate([_concatenate(spellings, half) for half in np.array_split(ids, 2)])
+    return with_computed(docs, lambda texts: (encoder.encode_all(texts),), ["text"], "token_ids array<int>")
 
 
 def decode_tokens(rows: DataFrame, ranks: Mapping[bytes, int]) -> DataFrame:
@@ -153,15 +182,16 @@ def decode_tokens(rows: DataFrame, ranks: Mapping[bytes, int]) -> DataFrame:
 
     A null list gives no bytes. An id that is null or not in the vocabulary gives the replacement character.
     """
-    by_id = {rank: token for token, rank in ranks.items()}
-    unknown = max(by_id) + 1
-    spellings = pa.array([by_id.get(rank, "�".encode()) for rank in range(unknown + 1)], pa.large_binary())
-    lengths = pc.binary_length(spellings).to_numpy()
-
-    def decode(lists: pa.Array) -> tuple[pa.Array]:
-        ids = lists.flatten().fill_null(unknown).to_numpy()
-        ids = np.where((ids < 0) | (ids > unknown), unknown, ids)
-        row_bounds = bounds_of(pc.list_value_length(lists).fill_null(0).to_numpy())
-        return (as_binaries(_concatenate(spellings, ids), bounds_of(lengths[ids])[row_bounds]),)
-
-    return with_computed(rows, decode, ["token_ids"], "decoded binary")
+    decoder = TreeDecoder(ranks)
+    return with_computed(rows, lambda lists: (decoder.decode_all(lists),), ["token_ids"], "decoded binary")
+
+
+def encode_and_decode(docs: DataFrame, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN) -> DataFrame:
+    """:func:`encode_texts` and then :func:`decode_tokens`, with one Python worker for each task instead of two."""
+    encoder, decoder = TreeEncoder(ranks, pattern), TreeDecoder(ranks)
+
+    def there_and_back(texts: pa.Array) -> tuple[pa.Array, pa.Array]:
+        lists = encoder.encode_all(texts)
+        return lists, decoder.decode_all(lists)
+
+    return with_computed(docs, there_and_back, ["text"], "token_ids array<int>, decoded binary")

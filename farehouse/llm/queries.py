@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farehouse.llm import corpus
-from farehouse.llm.bpe import decode_tokens, encode_texts, tokenizer_file
+from farehouse.llm.bpe import encode_and_decode, tokenizer_file
 from farehouse.llm.frames import with_computed
 from farehouse.llm.language import fit_language_model, identify_language
 from farehouse.llm.main_text import extract_main_text
@@ -49,8 +49,7 @@ def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def byte_pair_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document encoded with the multilingual byte-level vocabulary, and decoded again."""
-    ranks = corpus.multilingual_ranks()
-    docs = decode_tokens(encode_texts(corpus.read(spark, data_dir, "documents"), ranks), ranks)
+    docs = encode_and_decode(corpus.read(spark, data_dir, "documents"), corpus.multilingual_ranks())
     docs = docs.select("doc_id", "token_ids", F.sha2("decoded", 256).alias("decoded_sha256"))
     docs = _with_digest(docs, lambda ids: hashlib.sha256(ids).hexdigest(), "ids_sha256 string")
     return docs.select("doc_id", "n_tokens", "ids_sha256", "decoded_sha256")

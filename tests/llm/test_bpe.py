@@ -43,6 +43,12 @@ def test_seams_are_repaired_whatever_the_order_of_ranks(seed):
         assert ours.encode(text) == theirs.encode_ordinary(text)
 
 
+@pytest.mark.parametrize("unit", ["a", "-", " ", "ha", "漢"])
+def test_long_periodic_runs_do_not_take_quadratic_time(encoders, unit):
+    text = " " + unit * 30_001
+    assert encoders[0].encode(text) == encoders[1].encode_ordinary(text)
+
+
 def test_odd_and_long_texts_make_the_round_trip(spark, ranks, encoders):
     texts = [*ODD_TEXTS, "".join(random.Random(0).choices("abc漢", k=30_000)), "a b " * 70_000]
     docs = documents(spark, texts).withColumns({"token_ids": F.lit("old"), "computed": F.lit(7)})
