@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farehouse.llm import corpus
-from farehouse.llm.bpe import encode_texts
+from farehouse.llm.bpe import encode_and_decode
 from farehouse.llm.frames import stored, unused_name
 from farehouse.llm.mixing import plan_mixture
 from farehouse.llm.near_duplicates import drop_near_duplicates
@@ -43,9 +43,11 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def encoded_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its ``token_ids`` and their number. A null text has none."""
-    encoded = encode_texts(docs, corpus.multilingual_ranks())
-    return encoded.withColumn("n_tokens", F.size("token_ids").cast("long")).drop("text")
+    """Replace each text by its ``token_ids``, their number, and whether they decode to it. A null text has none."""
+    encoded = encode_and_decode(docs, corpus.multilingual_ranks())
+    is_lossless = F.col("decoded") == F.coalesce("text", F.lit("")).cast("binary")
+    summary = {"n_tokens": F.size("token_ids").cast("long"), "is_lossless": is_lossless}
+    return encoded.withColumns(summary).drop("text", "decoded")
 
 
 STAGES = [
