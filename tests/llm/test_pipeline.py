@@ -56,6 +56,7 @@ def test_each_stage_acts_on_the_cases_planted_for_it(spark, corpus_dir):
     spelling = {rank: token for token, rank in corpus.multilingual_ranks().items()}
     decoded = [b"".join(map(spelling.get, row.token_ids)).decode() for row in seen["byte_pair_encoding"]]
     assert sorted(decoded) == sorted(row.text for row in seen["source_mixing"])
+    assert all(row.is_lossless for row in seen["byte_pair_encoding"])
 
 
 def test_empty_tables_give_empty_results(spark, small_corpus_dir, tmp_path):
