@@ -3,7 +3,9 @@
 import html
 import re
 from collections import defaultdict
+from collections.abc import Sequence
 from dataclasses import dataclass, field
+from functools import cached_property
 from typing import NamedTuple
 
 # Kinds of elements, as the HTML standard defines and renders them.
@@ -78,6 +80,47 @@ class Page:
                 self._start(tag, attributes)
         self._add_text(source[at:])
 
+    @cached_property
+    def own_chars(self) -> list[int]:
+        """The characters that stand directly in each element."""
+        chars = [0] * len(self.elements)
+        for run in self.runs:
+            chars[run.element] += len(run.text.strip())
+        return chars
+
+    @cached_property
+    def is_link(self) -> list[bool]:
+        return [element.tag == "a" and "href" in element.attributes for element in self.elements]
+
+    @cached_property
+    def in_link(self) -> list[bool]:
+        return self.inherited(self.is_link)
+
+    def tagged(self, *tags: str) -> list[bool]:
+        return [element.tag in tags for element in self.elements]
+
+    def inherited(self, flags: Sequence[bool]) -> list[bool]:
+        """Whether each element or any of its ancestors is flagged."""
+        flags = list(flags)
+        for at, element in enumerate(self.elements[1:], 1):
+            flags[at] = flags[at] or flags[element.parent]
+        return flags
+
+    def totals(self, own: Sequence[int], without: Sequence[bool] | None = None) -> list[int]:
+        """The sum of ``own`` over each element and all that it holds, but for the elements flagged in ``without``."""
+        totals = [0 if skip else value for value, skip in zip(own, without)] if without else list(own)
+        for at in range(len(totals) - 1, 0, -1):
+            totals[self.elements[at].parent] += totals[at]
+        return totals
+
+    def lines(self, shown: Sequence[bool]) -> dict[int, str]:
+        """The text of the ``shown`` elements by block, in page order, with single spaces. No line is empty."""
+        blocks = defaultdict(list)
+        for run in self.runs:
+            if shown[run.element]:
+                blocks[run.block].append(run.text)
+        return {block: line for block, texts in blocks.items() if (line := " ".join("".join(texts).split()))}
+
     def _add_text(self, text: str) -> None:
         if "&" in text:
             text = html.unescape(_OVERLONG_REFERENCE.sub(r"&#\1", text))
@@ -89,7 +132,7 @@ class Page:
             self._end(("p",), ("button", "object", "template"))
         if tag in _IMPLIED_ENDS:
             self._end(*_IMPLIED_ENDS[tag])
-        values = {name: "".join(value) for name, *value in _ATTRIBUTE.findall(attributes.lower())} if attributes else {}
+        values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)} if attributes else {}
         self.elements[self._open[-1]].children.append(len(self.elements))
         self.elements.append(Element(tag, values, self._open[-1]))
         if tag not in _VOID and not (attributes.endswith("/") and tag != "a"):

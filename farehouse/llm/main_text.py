@@ -4,41 +4,29 @@ Prose has many characters for each tag and few of them in links. Every element g
 sum of its children's densities. The element with the greatest sum is the core of the article. The least density on the
 path from there to the body is the threshold that other parts must reach to belong to it.
 
-Density cannot tell an article from a notice or a reader's comment, which are prose too. So elements whose markup
-declares them as such are set aside first.
+Density cannot tell an article from a notice or a reader's comment, which are prose too. So what
+:mod:`furniture` recognises as such is set aside first.
 """
 
 import math
-import re
+import string
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from farehouse.llm.frames import with_computed
+from farehouse.llm.furniture import furniture
 from farehouse.llm.html_tree import BLOCKS, HEADINGS, Element, Page
 from farehouse.llm.words import text_bytes
 
-# Tags, ARIA roles and words in a class or id by which pages mark what surrounds an article.
-_FURNITURE_TAGS = frozenset(
-    "aside audio button canvas dialog footer form label menu nav object select svg template video".split()
-)
-_FURNITURE_ROLES = frozenset(
-    "alert alertdialog banner complementary contentinfo dialog form menu menubar navigation search".split()
-)
-_FURNITURE_WORDS = frozenset(
-    """ad ads adsbygoogle advert adverts advertisement advertising banner breadcrumb breadcrumbs comment commentlist
-    comments consent cookie cookies copyright discussion disqus foot footer gdpr masthead menu modal nav navbar
-    navigation newsletter notice pager pagination popup promo recommended related replies reply respond share sharing
-    sidebar signup social sponsor sponsored subscribe toolbar topbar widget""".split()
-)
-_ARTICLE_WORDS = frozenset("article entry post story".split())
-# The headings under which pages in English, German, French and Spanish list what their readers wrote.
-_COMMENTS_HEADING = re.compile(r"[\W\d]*(reader )?(comments?|replies|kommentare|commentaires|comentarios)[\W\d]*", re.I)
-_SUBHEADINGS = HEADINGS - {"h1"}
 _PARAGRAPHS = HEADINGS | frozenset("address caption dd dt figcaption li p pre summary".split())
 _PROSE = _PARAGRAPHS | frozenset("blockquote dl figure hgroup ol table ul".split())
-_NAME_WORD = re.compile("[a-z]+")
-_HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
+# Tags and classes that a column of the page has as often as a part of an article.
+_PLAIN_BOXES = (("div", ""), ("td", ""), ("tr", ""))
+# How much more a container counts for each sign that it holds the article.
+_PREFERENCE = 4
+# The paragraphs under a site's name are a motto; under a headline they are longer than this.
+_MOTTO_CHARS = 160
 
 
 def composite_density(chars: int, link_chars: int, tags: int, links: int, page_link_share: float) -> float:
@@ -50,90 +38,29 @@ def composite_density(chars: int, link_chars: int, tags: int, links: int, page_l
     return chars / tags * math.log(chars / max(link_chars, 1) * tags / max(links, 1)) / math.log(base)
 
 
-def _name_words(element: Element) -> list[str]:
-    """The words of an element's class and id. The id of a heading only repeats its text."""
-    if not element.attributes:
-        return []
-    anchor = "" if element.tag in HEADINGS else element.attributes.get("id", "")
-    return _NAME_WORD.findall(f"{element.attributes.get('class', '')} {anchor}")
-
-
-def _is_article(element: Element) -> bool:
-    return element.tag in ("article", "main") or not _ARTICLE_WORDS.isdisjoint(_name_words(element))
-
-
-def _comment_sections(page: Page) -> set[int]:
-    """The elements that open with a heading which announces comments."""
-    headings = (run for run in page.runs if page.elements[run.element].tag in _SUBHEADINGS)
-    found = (run.element for run in headings if _COMMENTS_HEADING.fullmatch(run.text))
-    return {at - 1 for at in found if page.elements[at].parent == at - 1} - {0}
-
-
-def _is_furniture(element: Element, in_article: bool) -> bool:
-    """Whether the markup says that this is no part of an article. An article's own header is one."""
-    if element.tag in _FURNITURE_TAGS or (element.tag == "header" and not in_article):
-        return True
-    if not (attributes := element.attributes):
-        return False
-    if "hidden" in attributes or attributes.get("aria-hidden") == "true" or attributes.get("role") in _FURNITURE_ROLES:
-        return True
-    if _HIDING_STYLE.search(attributes.get("style", "")):
-        return True
-    words = _name_words(element)
-    return not _FURNITURE_WORDS.isdisjoint(words) or ("header" in words and not in_article)
-
-
 class _Densities:
     """The counts and densities of every element of a page, with furniture set aside. Lists are by element."""
 
     def __init__(self, page: Page) -> None:
-        self._elements = elements = page.elements
-        own_chars = [0] * len(elements)
-        for run in page.runs:
-            own_chars[run.element] += len(run.text.strip())
-        is_link = [element.tag == "a" and "href" in element.attributes for element in elements]
-        own_link_chars = [chars * in_link for chars, in_link in zip(own_chars, self.inherited(is_link))]
-        link_share = max(sum(own_link_chars), 1) / max(sum(own_chars), 1)
-
-        self.set_aside = [False] * len(elements)
-        self.set_aside = self.inherited(self._furniture(own_chars, _comment_sections(page)))
-        self.chars, self.link_chars, self.links = map(self._totals, (own_chars, own_link_chars, is_link))
-        tags = [max(count - 1, links) for count, links in zip(self._totals([1] * len(elements)), self.links)]
+        own_link_chars = [chars * in_link for chars, in_link in zip(page.own_chars, page.in_link)]
+        link_share = max(sum(own_link_chars), 1) / max(sum(page.own_chars), 1)
+
+        self.set_aside = furniture(page)
+        self.chars, self.link_chars, self.links, self.headlines, sizes = (
+            page.totals(own, self.set_aside)
+            for own in (page.own_chars, own_link_chars, page.is_link, page.tagged("h1"), [1] * len(page.elements))
+        )
+        tags = [max(size - 1, links) for size, links in zip(sizes, self.links)]
         self.density = [
             composite_density(*counts, link_share) for counts in zip(self.chars, self.link_chars, tags, self.links)
         ]
-        self.density_sum = [composite_density(*own, 1, 0, link_share) for own in zip(own_chars, own_link_chars)]
-        for element, density in zip(elements[1:], self.density[1:]):
+        self.density_sum = [composite_density(*own, 1, 0, link_share) for own in zip(page.own_chars, own_link_chars)]
+        for element, density in zip(page.elements[1:], self.density[1:]):
             self.density_sum[element.parent] += density
 
-    def inherited(self, flags: list[bool]) -> list[bool]:
-        """Whether each element or any of its ancestors is flagged."""
-        flags = list(flags)
-        for at, element in enumerate(self._elements[1:], 1):
-            flags[at] = flags[at] or flags[element.parent]
-        return flags
-
     def is_mostly_links(self, at: int) -> bool:
         return self.link_chars[at] > 0.6 * self.chars[at]
 
-    def _totals(self, own: list) -> list[int]:
-        totals = [0 if aside else int(value) for value, aside in zip(own, self.set_aside)]
-        for at in range(len(totals) - 1, 0, -1):
-            totals[self._elements[at].parent] += totals[at]
-        return totals
-
-    def _furniture(self, own_chars: list[int], comment_sections: set[int]) -> list[bool]:
-        """Whatever its name, a wrapper around the main part, or around a headline and most of the text, is none."""
-        tags, chars = [element.tag for element in self._elements], self._totals(own_chars)
-        in_article = self.inherited(list(map(_is_article, self._elements)))
-        in_code = self.inherited([tag in ("pre", "code") for tag in tags])
-        mains, headlines, paragraphs = (self._totals([tag == kind for tag in tags]) for kind in ("main", "h1", "p"))
-        return [
-            (at in comment_sections or _is_furniture(element, in_article[at]))
-            and not (in_code[at] or mains[at] or (headlines[at] and paragraphs[at] and 3 * chars[at] > chars[0]))
-            for at, element in enumerate(self._elements)
-        ]
-
 
 def _parts_of_body(elements: list[Element], measured: _Densities, threshold: float) -> set[int]:
     """A body of plain paragraphs is the article. Of one that is laid out in boxes, only the dense boxes are."""
@@ -147,16 +74,46 @@ def _parts_of_body(elements: list[Element], measured: _Densities, threshold: flo
     return {at for at in dense if not measured.is_mostly_links(at)} or {0}
 
 
-def _core(elements: list[Element], measured: _Densities) -> int | None:
-    """The container with the greatest sum of densities. One within a tagged article counts for more."""
+def _reads_on(elements: list[Element], measured: _Densities, at: int) -> bool:
+    """Whether a box is nothing but prose and starts as a later part of an article would."""
+    children = [child for child in elements[at].children if measured.chars[child]]
+    is_prose = all(elements[child].tag in _PROSE and not measured.is_mostly_links(child) for child in children)
+    return is_prose and elements[at].tag != "td" and any(elements[child].tag in ("p", "h2") for child in children[:1])
+
+
+def _headed_stories(elements: list[Element], measured: _Densities) -> list[bool]:
+    """Flag each box that has a headline and paragraphs of its own, and the boxes after it that read on."""
+    flags = [False] * len(elements)
+    for element in elements:
+        in_story = False
+        for at in filter(measured.chars.__getitem__, element.children):
+            if measured.headlines[at]:
+                paragraphs = (child for child in elements[at].children if elements[child].tag == "p")
+                in_story = sum(measured.chars[child] for child in paragraphs) > _MOTTO_CHARS
+            else:
+                in_story = in_story and _reads_on(elements, measured, at)
+            flags[at] = in_story
+    return flags
+
+
+def _kind(element: Element) -> tuple[str, str]:
+    """The tag and class that the parts of one article share, however they are numbered."""
+    return element.tag, element.attributes.get("class", "").rstrip(string.digits)
+
+
+def _core(page: Page, measured: _Densities) -> int | None:
+    """The container with the greatest sum of densities. One in a tagged article or a headed story counts for more."""
+    elements = page.elements
     containers = [
         at
         for at, element in enumerate(elements)
         if measured.chars[at] and element.tag in BLOCKS and element.tag not in _PARAGRAPHS
         if not measured.is_mostly_links(at) or any(elements[child].tag == "p" for child in element.children)
     ]
-    is_tagged = measured.inherited([element.tag in ("article", "main") for element in elements])
-    return max(containers, key=lambda at: measured.density_sum[at] * (4 if is_tagged[at] else 1), default=None)
+    is_tagged = page.inherited(page.tagged("article", "main"))
+    is_headed = page.inherited(_headed_stories(elements, measured))
+    weights = [_PREFERENCE ** (tagged + headed) for tagged, headed in zip(is_tagged, is_headed)]
+    return max(containers, key=lambda at: measured.density_sum[at] * weights[at], default=None)
 
 
 def _lays_out_page(elements: list[Element], measured: _Densities, at: int) -> bool:
@@ -166,60 +123,78 @@ def _lays_out_page(elements: list[Element], measured: _Densities, at: int) -> bo
     return at == 0 or (has_menu and all(elements[child].tag != "h1" for child in children))
 
 
-def _article_parts(elements: list[Element], measured: _Densities) -> set[int]:
+def _headline_before(elements: list[Element], measured: _Densities, at: int) -> set[int]:
+    """The headline, or the box with it, that stands right before an element which has none."""
+    siblings = elements[elements[at].parent].children
+    previous = [] if measured.headlines[at] else siblings[: siblings.index(at)][-1:]
+    return {before for before in previous if measured.headlines[before] and not measured.is_mostly_links(before)}
+
+
+def _is_further_part(elements: list[Element], measured: _Densities, inner: int, at: int, in_layout: bool) -> bool:
+    """Whether a sibling is a box like ``inner``, with paragraphs. Where no class proves that, its content must."""
+    own, sibling = elements[inner], elements[at]
+    if _kind(sibling) != _kind(own) or all(elements[child].tag != "p" for child in sibling.children):
+        return False
+    if _kind(own) in _PLAIN_BOXES:
+        return not in_layout and (not measured.headlines[inner] or _reads_on(elements, measured, at))
+    return sibling.attributes.get("class") == own.attributes.get("class") or _reads_on(elements, measured, at)
+
+
+def _article_parts(page: Page, measured: _Densities) -> set[int]:
     """The core, and the siblings along its path to the body that continue it.
 
     Those are prose, the headline, and containers of the same kind as the one on the path. From where the path
     reaches the layout of the page, they must also reach the threshold.
     """
-    path = [_core(elements, measured)]
+    elements, path = page.elements, [_core(page, measured)]
     if not path[0]:
         return set() if path[0] is None else _parts_of_body(elements, measured, measured.density[0])
     while path[-1]:
         path.append(elements[path[-1]].parent)
     threshold = min(measured.density[at] for at in path)
-    in_article = measured.inherited([element.tag == "article" for element in elements])
+    in_article = page.inherited(page.tagged("article"))
+    is_untitled = _reads_on(elements, measured, path[0]) and elements[path[0] + 1].tag not in HEADINGS
 
     parts, in_layout = {path[0]}, False
     for inner, outer in zip(path, path[1:]):
+        if is_untitled:
+            parts |= _headline_before(elements, measured, inner)
         if elements[inner].tag in ("article", "main"):
             break
         if in_article[outer]:
             parts.add(outer)
         in_layout = in_layout or _lays_out_page(elements, measured, outer)
-        kind = elements[inner].tag, elements[inner].attributes.get("class")
         for at in elements[outer].children:
             sibling = elements[at]
             if at == inner or measured.is_mostly_links(at):
                 continue
-            tags = {sibling.tag, *(elements[child].tag for child in sibling.children)}
-            is_alike = (sibling.tag, sibling.attributes.get("class")) == kind and "p" in tags
+            continues = sibling.tag in _PROSE or _is_further_part(elements, measured, inner, at, in_layout)
             if in_layout:
-                continues = sibling.tag in _PROSE or (is_alike and kind != ("div", None))
                 continues = (continues and measured.density[at] >= threshold) or sibling.tag == "h1"
             else:
-                continues = sibling.tag in _PROSE or is_alike or "h1" in tags
+                continues = continues or any(elements[child].tag == "h1" for child in sibling.children)
             if continues:
                 parts.add(at)
     return parts
 
 
+def _is_link_box(element: Element, measured: _Densities, at: int) -> bool:
+    """Whether a block only points elsewhere. A paragraph, a cell or a headline may be one link and still be text."""
+    if element.tag not in BLOCKS or element.tag in _PARAGRAPHS or not measured.is_mostly_links(at):
+        return False
+    return measured.links[at] > 1 or (element.tag in ("center", "div", "section") and not measured.headlines[at])
+
+
 def main_text(source: str) -> str:
     """The article of a page: one line for each block, with single spaces. Empty if the page has none."""
     page = Page(source)
     measured = _Densities(page)
-    parts = _article_parts(page.elements, measured)
+    parts = _article_parts(page, measured)
     shown = [0 in parts]
     for at, element in enumerate(page.elements[1:], 1):
-        is_link_list = element.tag in BLOCKS and element.tag not in _PARAGRAPHS and measured.links[at] > 1
-        is_dropped = measured.set_aside[at] or (is_link_list and at not in parts and measured.is_mostly_links(at))
-        shown.append((at in parts or shown[element.parent]) and not is_dropped)
-
-    blocks: dict[int, list[str]] = {}
-    for run in page.runs:
-        if shown[run.element]:
-            blocks.setdefault(run.block, []).append(run.text)
-    return "\n".join(filter(None, (" ".join("".join(texts).split()) for texts in blocks.values())))
+        is_kept = at in parts or (shown[element.parent] and not _is_link_box(element, measured, at))
+        shown.append(is_kept and not measured.set_aside[at])
+    return "\n".join(page.lines(shown).values())
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:

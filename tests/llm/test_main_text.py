@@ -1,6 +1,7 @@
 """All pages here are made up for the tests."""
 
 import html
+import random
 import re
 
 import pytest
@@ -48,6 +49,71 @@ def test_the_story_is_found_in_any_layout(page):
     assert main_text(page) == STORY_TEXT
 
 
+MENU = f"<div><ul>{LINKS}</ul></div>"
+DATED_POST = f'<div class="k9"><div><a href=/u>ann</a> <time>2 May</time></div><p>{THREE}</p><a href=#>Quote</a></div>'
+NAMED_POST = f"<div><b>ann</b><p>{THREE}</p></div>"
+BODY = STORY.removeprefix("<h1>Title</h1>")
+OPENING, REST = f"<h1>Title</h1><p>{ONE}", f"<p>Short.<p>{TWO}"
+UNDECLARED = {
+    "long thread": f"<div><div>{STORY}</div><div>{DATED_POST * 40}</div></div>",
+    "thread of bare names": f"<main><div>{STORY}</div><div><h3>Voices</h3>{NAMED_POST * 30}</div></main>",
+    "thread in the article": f"<article>{STORY}<h3>Voices</h3><section>{DATED_POST * 2}</section></article>",
+    "nested articles": f"<article>{STORY}{f'<article><footer>ann</footer><p>{THREE}</article>' * 3}</article>",
+    "comments without a box": f"<div>{STORY}<h3>Comments</h3><h4>Ann</h4><p>{THREE}<p>{THREE}</div>",
+    "wrapped heading": f"<div>{STORY}<div><div><h3>3 Responses</h3></div><p>{THREE}</div></div>",
+    "plain sidebar": f"<div><div>{STORY}</div><div><h3>About</h3><p>{THREE}</div></div>",
+    "table columns": f"<table><tr><td>{STORY}<td><p>{THREE}</table>",
+    "long notice": f"<div><p>{THREE * 2}<p>{THREE * 2}</p><button>Accept</button></div><div>{STORY}</div>",
+    "prompt": f"<div>{STORY}<div><p>Get our letter.</p><input><button>Send</button></div></div>",
+    "labelled advert": f"<div>{STORY}<div><small>Advertisement</small><p>Buy this now.</div></div>",
+    "linked advert": f"<div>{STORY}<div><a href=/buy>Buy this now</a></div></div>",
+    "camel case": f'<div>{STORY}<div class="userComments"><p>{THREE}</div><div ID="topAd">Buy</div></div>',
+    "state and topic": f'<h1>Title</h1><div class="has-sidebar category-social css-1ad4f">{BODY}</div>',
+    "numbered parts": f'<div><div class="p1">{OPENING}</div><aside>Buy</aside><div class="p2">{REST}</div></div>',
+    "plain parts": f"<div><div>{OPENING}</div><div>{REST}</div></div>",
+    "headline outside": f"<main><h1>Title</h1><article>{BODY}</article></main>",
+}
+
+
+@pytest.mark.parametrize("layout", UNDECLARED)
+def test_furniture_is_known_by_its_shape_where_names_say_nothing(layout):
+    assert main_text(f"{MENU}{UNDECLARED[layout]}<div><p>All rights reserved.</p></div>") == STORY_TEXT
+
+
+@pytest.mark.parametrize(
+    "ending",
+    [
+        f"<section><h2>Part</h2><p>{THREE}</p></section>" * 3,
+        f"<div><b>Why?</b><p>{THREE}</p></div>" * 3,
+        f"<div>{f'<div><time>1999</time><p>{THREE}</p></div>' * 3}</div><p>The end.</p>",
+        f"<ul>{'<li><time>1999</time> A year.</li>' * 3}</ul>",
+        f"<h2>Responses</h2><p>{THREE}</p>",
+        "<table><tr><td><a href=/>Oslo</a></td><td>A long way north</td></tr></table>",
+    ],
+    ids=["sections", "questions", "timeline", "dated list", "subheading", "linked cell"],
+)
+def test_parts_of_an_article_that_look_like_furniture_stay(ending):
+    lines = filter(None, re.split("<[^>]+>", re.sub("</?(a|b|time)\\b[^>]*>", "", ending)))
+    assert main_text(f"{MENU}<div>{STORY}{ending}</div>") == "\n".join([STORY_TEXT, *lines])
+
+
+def test_a_long_lead_under_the_headline_does_not_displace_the_body():
+    page = f'{MENU}<div class="top">{OPENING}</div><div class="text"><p>{TWO}<p>{THREE}</div>'
+    assert main_text(page) == f"Title\n{ONE}\n{TWO}\n{THREE}"
+
+
+def test_any_soup_of_tags_gives_trimmed_lines():
+    tags = "div p h1 h3 article li td a time form".split()
+    pieces = [*(f"<{slash}{tag}>" for tag in tags for slash in ("", "/")), "Comments", "Anzeige", "\x1c", " ", ONE]
+    for seed in range(2000):
+        text = main_text("".join(random.Random(seed).choices(pieces, k=40)))
+        assert all(line and line == line.strip() for line in text.splitlines())
+
+
+def test_posts_that_follow_no_prose_are_the_page():
+    assert main_text(f"{MENU}<div><h1>Title</h1>{NAMED_POST * 2}</div>") == "Title" + f"\nann\n{THREE}" * 2
+
+
 def test_markup_references_and_white_space():
     page = """<title>t</title><script>a = "</p><p>" < 3</script><P title="a>b">x &lt; y &amp;amp; 1 < 2&#33;
         in<b>li</b>ne <a href=/>link</a><!-- <p>no</p> --><style>p {}</style>&nbsp;&#x1F642;<p>last"""
