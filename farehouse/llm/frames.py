@@ -73,6 +73,19 @@ def with_lookup(rows: DataFrame, keys: dict[str, Column], table: DataFrame, name
     return rows.join(found, [key == F.col(name)[column] for column, key in keys.items()], "left")
 
 
+def with_group_summary(rows: DataFrame, key: str, *aggregates: str, having: str = "true") -> DataFrame:
+    """Add to each row the ``aggregates`` of all rows with its ``key``. Only groups that meet ``having`` stay.
+
+    A plain join would send a huge group through one task, and Spark splits no skewed join against an aggregate. So rows
+    are dealt into 64 lanes by ``doc_id``, and a summary is repeated for each lane that its group uses. Both sides are
+    then shuffled afresh, which also lets adaptive execution split a lane that is still too large.
+    """
+    dealt = rows.withColumn("lane", F.expr("int(xxhash64(doc_id) & 63)"))
+    groups = dealt.groupBy(key).agg(*map(F.expr, (*aggregates, "bit_or(shiftleft(1L, lane)) AS lanes"))).where(having)
+    used = F.expr("explode(filter(sequence(0, 63), lane -> bit_get(lanes, lane) = 1))")
+    return dealt.join(groups.withColumn("lane", used), [key, "lane"]).drop("lane", "lanes")
+
+
 def stored(rows: DataFrame) -> DataFrame:
     """Write ``rows`` to shared scratch space, and let the executors free the shuffle files that led to them."""
     settings = rows.sparkSession.conf

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farehouse.llm.arrays import as_lists, bounds_of, ranges, row_sums
-from farehouse.llm.frames import numbers, stored, unused_name, with_computed
+from farehouse.llm.frames import numbers, stored, unused_name, with_computed, with_group_summary
 from farehouse.llm.superminhash import band_keys, shingle_sets, signatures
 from farehouse.llm.union_find import DisjointSets, merge_forests
 
@@ -64,18 +64,16 @@ def _shared_buckets(candidates: DataFrame) -> DataFrame:
     entries = candidates.selectExpr(
         "explode(buckets) AS bucket", "doc_id", f"n_shingles + {_DOCUMENT_WEIGHT} AS weight"
     )
-    buckets = entries.groupBy("bucket").agg(
-        F.min("doc_id").alias("lowest"), F.sum("weight").alias("load"), (F.count("*") > 1).alias("is_shared")
-    )
-    return entries.join(buckets.where("is_shared").drop("is_shared"), "bucket")
+    summary = "min(doc_id) AS lowest", "sum(weight) AS load", "count(*) > 1 AS is_shared"
+    return with_group_summary(entries, "bucket", *summary, having="is_shared").drop("is_shared")
 
 
 def _in_blocks(docs: DataFrame, family: Column, similarity: Similarity) -> DataFrame:
     """Add a ``block``: one for each family, or as many as its ``weight`` calls for, filled at random."""
-    docs = docs.withColumn("family", family)
-    parts = docs.groupBy("family").agg(F.ceil(F.sum("weight") / similarity.block_shingles).alias("parts"))
+    parts = f"ceil(sum(weight) / {similarity.block_shingles}) AS parts"
+    docs = with_group_summary(docs.withColumn("family", family), "family", parts)
     block = F.xxhash64("family", F.pmod(F.xxhash64("doc_id", "family"), "parts"))
-    return docs.join(parts, "family").withColumn("block", block).drop("family", "parts")
+    return docs.withColumn("block", block).drop("family", "parts")
 
 
 def _link_tile(tile: pa.Table, similarity: Similarity) -> pa.Table:
@@ -127,12 +125,9 @@ def _unsettled(members: DataFrame, homes: DataFrame, forest: DataFrame) -> DataF
     grouped = homes.join(forest.toDF("doc_id", "parent"), "doc_id", "left").selectExpr(
         "doc_id", "block AS home", "coalesce(parent, doc_id) AS group"
     )
-    members = members.join(grouped.join(grouped.groupBy("group").count(), "group"), "doc_id")
-    buckets = members.groupBy("bucket").agg(
-        F.max(F.struct("count", "group")).alias("largest"),
-        F.expr("min(group) != max(group) AND min(home) != max(home) AS is_open"),
-    )
-    return members.join(buckets.where("is_open"), "bucket").selectExpr(
+    members = members.join(with_group_summary(grouped, "group", "count(*) AS size"), "doc_id")
+    summary = "max(struct(size, group)) AS largest", "min(group) != max(group) AND min(home) != max(home) AS is_open"
+    return with_group_summary(members, "bucket", *summary, having="is_open").selectExpr(
         "bucket", "doc_id", "weight", "group", "largest", "group != largest.group AS is_stray"
     )
 
@@ -158,8 +153,9 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     sketches = stored(_sketches(docs, similarity))
     linkable = sketches.where("doc_id IS NOT NULL AND n_shingles > 0")
-    originals = linkable.groupBy("digest").agg(F.min("doc_id").alias("parent"))
-    copies = linkable.join(originals, "digest").where("doc_id != parent").selectExpr("doc_id AS node", "parent")
+    ids = "min(doc_id) AS parent", "max(doc_id) AS highest"
+    equals = with_group_summary(linkable, "digest", *ids, having="parent != highest")
+    copies = equals.where("doc_id != parent").selectExpr("doc_id AS node", "parent")
     candidates = linkable.groupBy("digest").agg(
         F.min("doc_id").alias("doc_id"), *(F.first(name).alias(name) for name in ("n_shingles", "buckets"))
     )
