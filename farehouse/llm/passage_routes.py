@@ -12,42 +12,52 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import zstandard
 from pyspark.sql import DataFrame
 
-from farehouse.llm.arrays import place_in_run, repeated, run_starts, scramble
+from farehouse.llm.arrays import as_binaries, flat_bytes, repeated, run_starts, scramble
 from farehouse.llm.frames import numbers, parts_for, slices, total_text_bytes
 from farehouse.llm.words import Words, window_hashes
 
 WINDOWS_PER_PIECE = 128
+# So many consecutive pieces share a shard, so that a copy that straddles two of them is streamed only once.
+NEIGHBOURING_PIECES = 16
 
 _ROUTE = ("doc_id", "piece", "source_doc_id", "source_piece")
-_PARCEL = "bucket long, lane long, holds_routes boolean, content binary"
+_PARCEL = "bucket long, lane long, holds_routes boolean, template binary, varying long, content binary"
 _NO_WINDOWS, _NO_ROUTES = np.zeros((3, 0), np.int64), np.zeros((5, 0), np.int64)
-# At most so many occurrences of a window are routed to the same earlier one, which spreads a common passage.
+# About so many occurrences of a window are routed to the same earlier one, which spreads a common passage.
 _FAN_IN = 256
 _BYTES_PER_WORD = 6
 
 
-def _pack(columns: np.ndarray) -> bytes:
-    """Compress rows of slowly changing integers: their changes, byte plane by byte plane."""
-    changes = columns.copy()
-    changes[:, 1:] ^= columns[:, :-1]
-    return zstandard.compress(changes.view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
+def _pack(records: np.ndarray, bounds: np.ndarray) -> dict[str, pa.Array]:
+    """Parcels of the records between ``bounds``. Only the bytes that vary travel; a template holds all others.
 
-
-def _unpack(content: bytes, rows: int) -> np.ndarray:
-    planes = np.frombuffer(zstandard.decompress(content), np.uint8).reshape(8, -1)
-    return np.bitwise_xor.accumulate(np.stack(planes, axis=1).view(np.int64).reshape(rows, -1), axis=1)
-
-
-def _pack_windows(windows: np.ndarray) -> bytes:
-    return windows.shape[1].to_bytes(8, "little") + windows[0].tobytes() + _pack(windows[1:])
-
-
-def _unpack_windows(content: bytes) -> np.ndarray:
-    count = int.from_bytes(content[:8], "little")
-    return np.vstack([np.frombuffer(content, np.int64, count, 8), _unpack(content[8 + 8 * count :], 2)])
+    All parcels are cut from one array, so the time and the bytes that a record takes do not depend on their number.
+    """
+    rows = np.ascontiguousarray(records.T).view(np.uint8)
+    differs = np.bitwise_or.reduce(records ^ records[:, :1], axis=1).view(np.uint8)
+    # One byte always travels, so that a parcel's length tells the number of its records.
+    varying, count = np.union1d([0], np.flatnonzero(differs)), len(bounds) - 1
+    return {
+        "template": pa.repeat(rows[:1].tobytes(), count),
+        "varying": pa.repeat(int((1 << varying).sum()), count),
+        "content": as_binaries(rows.take(varying, 1).ravel(), bounds * len(varying)).cast(pa.binary()),
+    }
+
+
+def _unpack(parcels: pa.Table, fields: int) -> np.ndarray:
+    """The records of parcels from :func:`_pack`. All in which the same bytes vary are opened at once."""
+    parts, kinds = [np.zeros((fields, 0), np.int64)], parcels["varying"].to_numpy()
+    for kind in np.unique(kinds):
+        alike = parcels.filter(kinds == kind)
+        varying = np.flatnonzero(kind >> np.arange(8 * fields) & 1)
+        templates, _ = flat_bytes(alike["template"].combine_chunks())
+        content, bounds = flat_bytes(alike["content"].combine_chunks())
+        rows = np.repeat(templates.reshape(-1, 8 * fields), np.diff(bounds) // len(varying), axis=0)
+        rows[:, varying] = content.reshape(-1, len(varying))
+        parts.append(np.ascontiguousarray(rows.view(np.int64).T))
+    return np.hstack(parts)
 
 
 def _windows(batch: pa.RecordBatch, width: int) -> np.ndarray:
@@ -72,20 +82,34 @@ def _gathered(parts: Iterable[np.ndarray], size: int) -> Iterator[np.ndarray]:
         yield np.hstack(held)
 
 
+def _mixed(records: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each record."""
+    hashes = np.zeros(records.shape[1], np.uint64)
+    for values in records:
+        hashes = scramble(hashes + values.view(np.uint64))
+    return hashes
+
+
 def _link(windows: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray]:
-    """The routes among these windows, each under its window's bucket, and the positions of the windows with one."""
+    """The routes among these windows, each under its window's bucket, and the positions of the windows with one.
+
+    An occurrence is routed to the last relay before it, or else to the first occurrence. Whether a piece is a relay
+    follows from its name, so the windows of a near copy agree on a few sources, whichever other copies hold each.
+    """
     shared = repeated(windows[0].view(np.uint64))
     shared = shared[np.lexsort(windows.take(shared, 1)[::-1])]
-    place = place_in_run(run_starts(windows[0, shared]))
-    later = np.flatnonzero(place)
-    sources = shared[later - (place[later] - 1) % _FAN_IN - 1]
+    fingerprints, doc_ids, pieces = windows.take(shared, 1)
+    is_first = run_starts(fingerprints)
+    is_relay = _mixed(np.stack([doc_ids, pieces // NEIGHBOURING_PIECES])) % _FAN_IN == 0
+    later = np.flatnonzero(~is_first)
+    sources = shared[np.maximum.accumulate(np.arange(len(shared)) * (is_first | is_relay))[later - 1]]
     order = np.argsort(shared[later])
     routed = shared[later][order]
     ends = windows[1:].take(routed, 1), windows[1:].take(sources[order], 1)
     return np.vstack([windows[0, routed] % buckets, *ends]), routed
 
 
-def _deal(records: np.ndarray, pack: Callable, buckets: int, span: int) -> pa.Table:
+def _deal(records: np.ndarray, buckets: int, span: int) -> pa.Table:
     """Sort the columns of ``records`` into parcels.
 
     A parcel holds the records of ``span`` buckets and takes one of ``span`` lanes, so that as much arrives
@@ -100,14 +124,14 @@ def _deal(records: np.ndarray, pack: Callable, buckets: int, span: int) -> pa.Ta
             "bucket": target[order[cuts]].astype(np.int64),
             "lane": np.full(len(cuts), lane),
             "holds_routes": np.full(len(cuts), len(records) == len(_NO_ROUTES)),
-            "content": pa.array([pack(part) for part in np.hsplit(records.take(order, 1), cuts)[1:]], pa.binary()),
+            **_pack(records.take(order, 1), np.append(cuts, len(order))),
         }
     )
 
 
 def _distinct(routes: np.ndarray) -> np.ndarray:
     routes = routes.compress(run_starts(*routes), 1)
-    routes = routes.take(np.lexsort(routes[::-1]), 1)
+    routes = routes.take(np.argsort(_mixed(routes)), 1)
     return routes.compress(run_starts(*routes), 1)
 
 
@@ -118,27 +142,21 @@ def _pass_windows(windows: np.ndarray, found: np.ndarray, buckets: int, span: in
     order, whichever attempt it reads.
     """
     new, routed = _link(windows, buckets)
-    waiting = _deal(np.delete(windows, routed, 1), _pack_windows, buckets, span)
-    return pa.concat_tables([waiting, _deal(np.hstack([found, new]), _pack, buckets, span)])
+    waiting = _deal(np.delete(windows, routed, 1), buckets, span)
+    return pa.concat_tables([waiting, _deal(np.hstack([found, new]), buckets, span)])
 
 
 def _pass_routes(windows: np.ndarray, found: np.ndarray, buckets: int, span: int) -> pa.Table:
     """Deal out routes by their piece. The windows of a passage find the same route in many buckets."""
     found = _distinct(np.hstack([found, _link(windows, buckets)[0]])[1:])
-    doc_ids, pieces = found[:2].view(np.uint64)
-    bucket = scramble(scramble(doc_ids) + pieces).view(np.int64) % buckets
-    return _deal(np.vstack([bucket, found]), _pack, buckets, span)
+    return _deal(np.vstack([_mixed(found[:2]).view(np.int64) % buckets, found]), buckets, span)
 
 
 def _open(parcels: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     """The windows and the routes in these parcels."""
-    windows, found = [_NO_WINDOWS], [_NO_ROUTES]
-    for content, holds_routes in zip(parcels["content"], parcels["holds_routes"].to_pylist()):
-        if holds_routes:
-            found.append(_unpack(content.as_py(), len(_NO_ROUTES)))
-        else:
-            windows.append(_unpack_windows(content.as_py()))
-    return np.hstack(windows), np.hstack(found)
+    (holds_routes,) = numbers(parcels, "holds_routes")
+    windows, found = parcels.filter(~holds_routes), parcels.filter(holds_routes)
+    return _unpack(windows, len(_NO_WINDOWS)), _unpack(found, len(_NO_ROUTES))
 
 
 def _receive(parcels: DataFrame, handle: Callable[[np.ndarray, np.ndarray], pa.Table], schema: str) -> DataFrame:
@@ -150,7 +168,7 @@ def routes(texts: DataFrame, width: int, windows_per_task: int, fan_out: int = 4
 
     Every window whose 64-bit fingerprint has occurred before gives its piece a route to a piece with such an
     occurrence. Each task first settles the repeats among its own windows, so it sends a common window on only once.
-    The rest travel in packed parcels, at about nine bytes a window. A task fills at most ``fan_out`` parcels, so
+    The rest travel in packed parcels, at about eleven bytes a window. A task fills at most ``fan_out`` parcels, so
     that they stay large; to reach more buckets than that they are dealt out again.
     """
     buckets = parts_for(total_text_bytes(texts), _BYTES_PER_WORD * windows_per_task)

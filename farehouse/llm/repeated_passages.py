@@ -20,16 +20,18 @@ from pyspark.sql import functions as F
 from farehouse.llm.arrays import owners
 from farehouse.llm.fm_index import UNKNOWN, FMIndex
 from farehouse.llm.frames import numbers, parts_for, slices, stored, unused_name, with_computed, with_lookup
-from farehouse.llm.passage_routes import WINDOWS_PER_PIECE, routes
+from farehouse.llm.passage_routes import NEIGHBOURING_PIECES, WINDOWS_PER_PIECE, routes
 from farehouse.llm.words import Words, text_bytes
 
-# So many consecutive pieces share a shard, so that a copy that straddles two of them is streamed only once.
-_NEIGHBOURING_PIECES = 16
 _STREAM_BYTES = 4 << 20
 _SPAN = ("doc_id", "variant", "start", "end")
 
 
-def _variant() -> Column:
+def _variant(docs: DataFrame) -> Column:
+    """What tells texts under one id apart. If no id repeats it is 0, which need not travel with every window."""
+    ids = docs.select(F.col("doc_id").cast("long")).dropna()
+    if ids.groupBy("doc_id").count().where("count > 1").isEmpty():
+        return F.lit(0).cast("long")
     return F.pmod(F.xxhash64("text"), F.lit(1 << 24))
 
 
@@ -39,7 +41,7 @@ def _first_word(pieces: np.ndarray) -> np.ndarray:
 
 def _visits(routed: DataFrame, shards: int) -> DataFrame:
     """For each document, which of its pieces go to which shards, to be ``indexed`` there, ``streamed`` or both."""
-    shard = f"pmod(xxhash64(source_doc_id, source_piece div {_NEIGHBOURING_PIECES}), {shards}) AS shard"
+    shard = f"pmod(xxhash64(source_doc_id, source_piece div {NEIGHBOURING_PIECES}), {shards}) AS shard"
     ends = "stack(2, source_doc_id, source_piece, true, doc_id, piece, false) AS (doc_id, piece, is_source)"
     return (
         routed.selectExpr(shard, ends)
@@ -109,17 +111,12 @@ def _search_shard(pieces: pa.Table, width: int) -> pa.Table:
     return pa.table(list(np.hstack(spans)), _SPAN)
 
 
-def repeated_spans(
-    docs: DataFrame, min_words: int = 50, pieces_per_shard: int = 4096, windows_per_task: int = 1 << 20
+def _spans(
+    docs: DataFrame, variant: Column, min_words: int, pieces_per_shard: int = 4096, windows_per_task: int = 1 << 20
 ) -> DataFrame:
-    """The intervals of words, ``start`` to before ``end``, made of windows of ``min_words`` that also start earlier.
-
-    Earlier means under a smaller ``doc_id``, or further up in the same text. Intervals may overlap. ``variant``
-    tells different texts under one id apart. The two sizes bound the memory of a task and change no covered word.
-    """
     if min_words < 1:
         raise ValueError("min_words must be positive")
-    texts = docs.select(F.col("doc_id").cast("long"), _variant().alias("variant"), "text").dropna()
+    texts = docs.select(F.col("doc_id").cast("long"), variant.alias("variant"), "text").dropna()
     routed = stored(routes(texts, min_words, windows_per_task))
     visiting = texts.join(_visits(routed, parts_for(routed.count(), pieces_per_shard)), ["doc_id", "variant"])
     pieces = visiting.dropDuplicates(["doc_id", "variant"]).mapInArrow(
@@ -130,6 +127,17 @@ def repeated_spans(
     return stored(pieces.groupBy("shard").applyInArrow(lambda shard: _search_shard(shard, min_words), schema))
 
 
+def repeated_spans(
+    docs: DataFrame, min_words: int = 50, pieces_per_shard: int = 4096, windows_per_task: int = 1 << 20
+) -> DataFrame:
+    """The intervals of words, ``start`` to before ``end``, made of windows of ``min_words`` that also start earlier.
+
+    Earlier means under a smaller ``doc_id``, or further up in the same text. Intervals may overlap. ``variant``
+    tells different texts under one id apart. The two sizes bound the memory of a task and change no covered word.
+    """
+    return _spans(docs, _variant(docs), min_words, pieces_per_shard, windows_per_task)
+
+
 def _without_spans(texts: pa.Array, spans: pa.Array) -> tuple:
     words, flat = Words(texts), spans.flatten()
     base = np.repeat(words.bounds[:-1], pc.list_value_length(spans).fill_null(0).to_numpy())
@@ -151,10 +159,12 @@ def _without_spans(texts: pa.Array, spans: pa.Array) -> tuple:
     return pa.array(left, pa.binary(), mask=is_null).view(pa.string()), words.counts, n_removed
 
 
-def _cut(docs: DataFrame, spans: DataFrame, n_words: str, n_removed: str) -> DataFrame:
+def _cut(docs: DataFrame, min_words: int, n_words: str, n_removed: str, **sizes: int) -> DataFrame:
+    variant = _variant(docs)
+    spans = _spans(docs, variant, min_words, **sizes)
     by_doc = spans.groupBy("doc_id", "variant").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
     found = unused_name(docs, "found")
-    marked = with_lookup(docs, {"doc_id": F.col("doc_id"), "variant": _variant()}, by_doc, found)
+    marked = with_lookup(docs, {"doc_id": F.col("doc_id"), "variant": variant}, by_doc, found)
     schema = f"text string, {n_words} long, {n_removed} long"
     return with_computed(marked, _without_spans, ["text", F.col(found).spans], schema).drop(found)
 
@@ -167,11 +177,11 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 50, **sizes: int)
     trimmed. Any other text is unchanged: also a null or empty one, and one with a null ``doc_id``, which takes no part.
     Rows equal in id and text are one document and fare alike. Different texts under one id are ordered by a hash.
     """
-    return _cut(docs, repeated_spans(docs, min_words, **sizes), "n_words", "n_removed")
+    return _cut(docs, min_words, "n_words", "n_removed", **sizes)
 
 
 def drop_repeated_passages(docs: DataFrame, min_words: int = 50, **sizes: int) -> DataFrame:
     """As :func:`remove_repeated_passages`, but with no new columns, and without the rows that lose all their words."""
     n_words, n_removed = unused_name(docs, "n_words"), unused_name(docs, "n_removed")
-    cut = _cut(docs, repeated_spans(docs, min_words, **sizes), n_words, n_removed)
+    cut = _cut(docs, min_words, n_words, n_removed, **sizes)
     return cut.where(f"{n_removed} = 0 OR {n_removed} < {n_words}").drop(n_words, n_removed)

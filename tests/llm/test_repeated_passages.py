@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from farehouse.llm import queries
 from farehouse.llm.fm_index import UNKNOWN, FMIndex
-from farehouse.llm.passage_routes import _NO_ROUTES, _open, _pass_windows, routes
+from farehouse.llm.passage_routes import _NO_ROUTES, _link, _open, _pass_windows, routes
 from farehouse.llm.repeated_passages import drop_repeated_passages, remove_repeated_passages
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, frame, prose, texts_by_id, words_of
 
@@ -80,6 +80,21 @@ def test_a_bucket_hears_of_all_its_windows_however_a_task_has_grouped_them():
             assert sorted([*waiting[1], *found[1]]) == [1, 2]
 
 
+def test_the_windows_of_a_near_copy_agree_on_a_few_sources():
+    doc_ids, fingerprints = np.nonzero(np.random.default_rng(0).random((5000, 128)) < 0.8)
+    found, _ = _link(np.stack([fingerprints, doc_ids, np.zeros_like(doc_ids)]), buckets=1)
+    assert found.shape[1] == len(doc_ids) - 128 and (found[3] < found[1]).all()
+    assert len(np.unique(found[1] << 32 | found[3])) < 5 * 5000
+
+
+def test_a_window_takes_no_more_bytes_among_many_buckets_than_among_few():
+    places = np.arange(50_000)
+    windows = np.stack([np.random.default_rng(0).integers(-(2**63), 2**63, len(places)), places // 500 - 9, places % 4])
+    few, many = (_pass_windows(windows, _NO_ROUTES, buckets, span=1) for buckets in (4, 4000))
+    assert sum(map(len, many["content"].to_pylist())) == sum(map(len, few["content"].to_pylist()))
+    assert sorted(_open(many)[0].T.tolist()) == sorted(windows.T.tolist())
+
+
 def test_repeated_rows_null_ids_and_clashing_columns(spark):
     rows = [
         (1, "a b c"), (1, "a b c"), (None, "a b c"), (2, " x\ta b c\ny  z "), (2, "p q r"), (3, "p q r"), (-4, None)
