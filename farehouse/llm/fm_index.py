@@ -156,10 +156,12 @@ class FMIndex:
 
     def first_occurrence(self, rows: np.ndarray) -> np.ndarray:
         """The least position in the text at which the first ``depth`` symbols of each row's suffix occur."""
-        rows = self._earliest_in_group.select(self._group_starts.rank(rows + 1) - 1)
+        groups = self._group_starts.rank(rows + 1) - 1
+        is_asked = np.bincount(groups) > 0
+        rows = self._earliest_in_group.select(np.flatnonzero(is_asked))
         positions, live = np.empty(len(rows), np.int64), np.arange(len(rows))
         for steps in range(_SAMPLE_EVERY):
             sampled = self._sampled.get(rows)
             positions[live[sampled]] = self._samples[self._sampled.rank(rows[sampled])] + steps
             live, rows = live[~sampled], self._transform.follow(rows[~sampled])
-        return positions
+        return positions[np.cumsum(is_asked)[groups] - 1]

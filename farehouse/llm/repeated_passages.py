@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farehouse.llm.arrays import owners
+from farehouse.llm.arrays import bounds_of, owners, ranges
 from farehouse.llm.fm_index import UNKNOWN, FMIndex
 from farehouse.llm.frames import numbers, parts_for, slices, stored, unused_name, with_computed, with_lookup
 from farehouse.llm.passage_routes import NEIGHBOURING_PIECES, WINDOWS_PER_PIECE, routes
@@ -64,13 +64,20 @@ def _cut_pieces(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[pa.Re
 
 
 class _Sequence:
-    """The words of pieces in a row, with a separator after each piece."""
+    """The words of pieces in a row, with a separator after each piece.
+
+    Attributes:
+        words: those of the distinct texts only, so that copies share one search.
+        distinct_at: for each position among all pieces, the one among the distinct texts.
+    """
 
     def __init__(self, pieces: pa.Table) -> None:
-        self.words = Words(pieces["text"].combine_chunks())
+        texts = pieces["text"].combine_chunks().dictionary_encode()
+        self.words, text_of = Words(texts.dictionary), texts.indices.to_numpy()
+        lengths = self.words.counts + 1
+        self.distinct_at = ranges(bounds_of(lengths)[text_of], lengths[text_of])
         self._doc_ids, self._pieces = numbers(pieces, "doc_id", "piece")
-        self._starts = self.words.bounds[:-1] + np.arange(len(pieces))
-        self._piece_at = owners(self.words.counts + 1)
+        self._starts, self._piece_at = bounds_of(lengths[text_of]), owners(lengths[text_of])
 
     def separated(self, symbols: pa.Array, separator: int) -> np.ndarray:
         return np.insert(symbols.to_numpy(), self.words.bounds[1:], separator)
@@ -90,10 +97,16 @@ def _precedes(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return before
 
 
+def _first_copies(pieces: pa.Table) -> pa.Table:
+    """The first piece with each text, in their order."""
+    text_of = pieces["text"].combine_chunks().dictionary_encode().indices.to_numpy()
+    return pieces.take(np.sort(np.unique(text_of, return_index=True)[1]))
+
+
 def _search_shard(pieces: pa.Table, width: int) -> pa.Table:
     """The intervals of the streamed pieces whose windows start earlier in an indexed piece."""
     pieces = pieces.sort_by([("doc_id", "ascending"), ("piece", "ascending")])
-    shard, streamed = _Sequence(pieces.filter(pieces["indexed"])), pieces.filter(pieces["streamed"])
+    shard, streamed = _Sequence(_first_copies(pieces.filter(pieces["indexed"]))), pieces.filter(pieces["streamed"])
     coded = shard.words.spellings().dictionary_encode()
     index = FMIndex(shard.separated(coded.indices, len(coded.dictionary)), width)
 
@@ -102,9 +115,11 @@ def _search_shard(pieces: pa.Table, width: int) -> pa.Table:
         stream = _Sequence(streamed[part])
         symbols = pc.index_in(stream.words.spellings(), coded.dictionary).fill_null(UNKNOWN)
         lengths, rows = index.matching_statistics(stream.separated(symbols, UNKNOWN))
-        ends = np.flatnonzero(lengths >= width)
+        is_whole, earliest = lengths >= width, np.zeros_like(rows)
+        earliest[is_whole] = index.first_occurrence(rows[is_whole])
+        ends = np.flatnonzero(is_whole[stream.distinct_at])
         starts = ends - width + 1
-        starts = starts[_precedes(shard.in_corpus(index.first_occurrence(rows[ends])), stream.in_corpus(starts))]
+        starts = starts[_precedes(shard.in_corpus(earliest[stream.distinct_at[ends]]), stream.in_corpus(starts))]
         opens = np.diff(starts, prepend=-width - 1) > width
         first, last = stream.in_corpus(starts[opens]), stream.in_corpus(starts[np.roll(opens, -1)])
         spans.append(np.vstack([first, last[2] + width]))

@@ -90,7 +90,7 @@ class _Reading:
         text = owners(counts)
         offsets = np.minimum(ranges(np.zeros_like(counts), counts) * STRIDE_WORDS, beyond_first[text])
         self._firsts, self._ends = words.bounds[text] + offsets, words.bounds[text + 1]
-        self._codes, self._word_counts = np.append(codes, len(hashes)), words.counts
+        self._codes, self._word_counts = np.append(codes, len(hashes)).astype(np.int32), words.counts
         self.window_bounds = bounds_of(counts)
 
     def windows(self, which: slice | np.ndarray) -> np.ndarray:
@@ -122,16 +122,28 @@ class _Reading:
         """For words and for runs: how often clean (0) and toxic (1) texts use each. A text's words count once each."""
         pairs = np.sort(owners(self._word_counts) << 32 | self._codes[:-1])
         text, word = np.divmod(pairs[run_starts(pairs)], 1 << 32)
-        of_words = np.bincount(2 * word + is_toxic[text], minlength=2 * len(self.keys[0])).reshape(-1, 2)
+        of_words = np.bincount(2 * word + is_toxic[text], minlength=2 * len(self.keys[0]))
+        of_words = of_words.astype(np.int32).reshape(-1, 2)
         of_runs = pd.DataFrame(np.repeat(of_words, np.diff(self.run_bounds), axis=0)).groupby(self.keys[1]).sum()
         return [pd.DataFrame(of_words, self.keys[0]), of_runs]
 
 
+def _summed(fold_counts: list[pd.DataFrame]) -> pd.DataFrame:
+    """The counts of all folds by key. They are added fold by fold, so that no second copy of them all is held."""
+    keys = np.concatenate([fold.index for fold in fold_counts])
+    keys.sort()
+    keys = keys[run_starts(keys)]
+    sums = np.zeros((len(keys), 2), np.int32)
+    for fold in fold_counts:
+        sums[np.searchsorted(keys, fold.index)] += fold.to_numpy()
+    return pd.DataFrame(sums, keys)
+
+
 class _Lexicon:
     """The known words, or runs of characters, with their evidence and embeddings. The last entry is for all others."""
 
     def __init__(self, fold_counts: list[pd.DataFrame], training: Training) -> None:
-        counts = pd.concat(fold_counts).groupby(level=0).sum()
+        counts = _summed(fold_counts)
         self._prior = np.outer(training.prior_uses, (counts.sum().to_numpy() + 1) / (counts.to_numpy().sum() + 2))
         self._counts = counts[counts.sum(axis=1) >= training.min_uses]
         self._min_uses = training.min_uses
@@ -142,7 +154,8 @@ class _Lexicon:
         return self._counts.index.get_indexer(keys)
 
     def evidence_without(self, fold: pd.DataFrame) -> np.ndarray:
-        counts = (self._counts - fold.reindex(self._counts.index, fill_value=0)).to_numpy()
+        counts, entries = self._counts.to_numpy(copy=True), self.entries(fold.index.to_numpy())
+        counts[entries[entries >= 0]] -= fold.to_numpy()[entries >= 0]
         clean, toxic = np.log1p(counts[:, None] / self._prior).T
         evidence = _EVIDENCE_SCALE * np.maximum(toxic - clean, 0) * (counts.sum(axis=1) >= self._min_uses)
         return np.pad(evidence, [(0, 0), (0, 1)]).astype(np.float32, order="C")
@@ -154,9 +167,9 @@ class _Inputs:
     def __init__(self, reading: _Reading, lexicons: list[_Lexicon], evidence: list[np.ndarray]) -> None:
         self.reading, (self._words, self._runs) = reading, lexicons
         self._word_entries, self._run_entries = (
-            np.append(lexicon.entries(keys), -1) for lexicon, keys in zip(lexicons, reading.keys)
+            np.append(lexicon.entries(keys), -1).astype(np.int32) for lexicon, keys in zip(lexicons, reading.keys)
         )
-        self._run_bounds = np.append(reading.run_bounds, len(self._run_entries))
+        self._run_bounds = np.append(reading.run_bounds, len(self._run_entries)).astype(np.int32)
         self._run_counts = np.diff(self._run_bounds)
         strongest_run = np.maximum.reduceat(evidence[1].take(self._run_entries, 1), reading.run_bounds, axis=1)
         self.evidence = np.vstack([strongest_run, evidence[0].take(self._word_entries, 1)])
@@ -259,8 +272,8 @@ def fit_on_texts(texts: pa.Array, is_toxic: np.ndarray, weights: np.ndarray, tra
     counts = [reading.uses(fold_labels) for reading, fold_labels in zip(readings, labels)]
     lexicons = [_Lexicon(list(of_kind), training) for of_kind in zip(*counts)]
     folds = [
-        _Inputs(reading, lexicons, [lexicon.evidence_without(table) for lexicon, table in zip(lexicons, own)])
-        for reading, own in zip(readings, counts)
+        _Inputs(reading, lexicons, [lexicon.evidence_without(table) for lexicon, table in zip(lexicons, counts.pop(0))])
+        for reading in readings
     ]
     network = _train(folds, labels, training)
     scored = [(fold.reading, _window_logits(network, fold)) for fold in folds]

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from farehouse.llm import queries
 from farehouse.llm.fm_index import UNKNOWN, FMIndex
 from farehouse.llm.passage_routes import _NO_ROUTES, _link, _open, _pass_windows, routes
-from farehouse.llm.repeated_passages import drop_repeated_passages, remove_repeated_passages
+from farehouse.llm.repeated_passages import _search_shard, drop_repeated_passages, remove_repeated_passages
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, frame, prose, texts_by_id, words_of
 
 
@@ -95,6 +95,15 @@ def test_a_window_takes_no_more_bytes_among_many_buckets_than_among_few():
     assert sorted(_open(many)[0].T.tolist()) == sorted(windows.T.tolist())
 
 
+def test_copies_of_a_piece_share_one_search_and_are_judged_each_on_its_own(monkeypatch):
+    searched, search = [], FMIndex.matching_statistics
+    monkeypatch.setattr(FMIndex, "matching_statistics", lambda *given: searched.append(len(given[1])) or search(*given))
+    piece = {"piece": 0, "indexed": True, "streamed": True, "text": prose(1, 100).encode()}
+    spans = _search_shard(pa.Table.from_pylist([{"doc_id": doc_id, **piece} for doc_id in range(50)]), 20)
+    assert [tuple(span.values()) for span in spans.to_pylist()] == [(doc_id, 0, 0, 100) for doc_id in range(1, 50)]
+    assert searched == [101]
+
+
 def test_repeated_rows_null_ids_and_clashing_columns(spark):
     rows = [
         (1, "a b c"), (1, "a b c"), (None, "a b c"), (2, " x\ta b c\ny  z "), (2, "p q r"), (3, "p q r"), (-4, None)

@@ -1,10 +1,13 @@
+import tracemalloc
+
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from farehouse.llm import corpus, gru, queries
-from farehouse.llm.toxicity import Training, fit_on_texts, fit_toxicity_model, score_toxicity
+from farehouse.llm.toxicity import Training, _Lexicon, fit_on_texts, fit_toxicity_model, score_toxicity
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, frame, prose, table_rows
 
 
@@ -57,3 +60,15 @@ def test_the_query_is_right_on_held_out_documents(spark, corpus_dir):
     ]
     assert np.mean([row.predicted for row in rows if truth[row.doc_id]]) >= 0.8
     assert np.mean([row.predicted for row in rows if not truth[row.doc_id]]) <= 0.03
+
+
+def test_a_lexicon_holds_no_second_copy_of_the_counts_of_its_folds():
+    folds = [pd.DataFrame(np.ones((20_000, 2), np.int32), np.arange(20_000, dtype=np.uint64))] * 32
+    tracemalloc.start()
+    try:
+        lexicon = _Lexicon(folds, Training())
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert lexicon.entries(np.array([7, 20_000], np.uint64)).tolist() == [7, -1]
+    assert peak < 32 * 20_000 * 16
