@@ -78,8 +78,9 @@ def build_fact(warehouse: Warehouse) -> Version:
 def rebuild_fact(warehouse: Warehouse) -> Version:
     """Replace the fact with the staged trips. Unlike a merge, this drops the trips that have left the raw table."""
     raw = warehouse.table(relations.RAW_TRIPS).latest()
-    rows = fact_rows(current_trips(warehouse.read(relations.STAGED_TRIPS), raw), _zones_by_id(warehouse))
-    return warehouse.table(relations.FACT).replace(rows, progress=_having_read(warehouse, raw))
+    fact = warehouse.table(relations.FACT)
+    trips = fact.gather(current_trips(warehouse.read(relations.STAGED_TRIPS), raw), fact.partition_by)
+    return fact.replace(fact_rows(trips, _zones_by_id(warehouse)), gathered=True, progress=_having_read(warehouse, raw))
 
 
 def extend_fact(warehouse: Warehouse, strict: bool = False) -> Version:

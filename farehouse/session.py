@@ -1,11 +1,13 @@
 """Starting a Spark session, and keeping it busy with several jobs at once."""
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
+from threading import Lock
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 _SETTINGS = {
     "spark.ui.enabled": "false",
@@ -16,6 +18,11 @@ _SETTINGS = {
 
 _CONCURRENT_JOBS = 5
 
+# Spark lists up to so many paths without a job.
+FEW_PATHS = 32
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+_LISTING = Lock()
+
 
 def spark_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Get or start a session. The library needs no particular settings."""
@@ -31,6 +38,21 @@ def with_settings(spark: SparkSession, settings: Mapping[str, str]) -> SparkSess
     return own
 
 
+def read_paths(spark: SparkSession, schema: StructType | str, paths: Sequence[str]) -> DataFrame:
+    """Read Parquet files or folders. Unless the session says otherwise, listing takes a task per core, not per path."""
+    read = spark.read.schema(schema).parquet
+    if len(paths) <= FEW_PATHS:
+        return read(*paths)
+    with _LISTING:
+        if spark.conf.get(_LISTING_TASKS, None) is not None:
+            return read(*paths)
+        spark.conf.set(_LISTING_TASKS, spark.sparkContext.defaultParallelism)
+        try:
+            return read(*paths)
+        finally:
+            spark.conf.unset(_LISTING_TASKS)
+
+
 def side_by_side(spark: SparkSession, jobs: Iterable[Callable[[], object]]) -> list:
     """Run independent jobs at the same time, so that one fills the executors that another leaves idle.
 

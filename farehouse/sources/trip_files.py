@@ -19,7 +19,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
 from farehouse.operators.frames import union_all
-from farehouse.session import side_by_side, with_settings
+from farehouse.session import read_paths, side_by_side, with_settings
 from farehouse.sources.file_layouts import layout_of, needs_case, read_schema, record_of
 from farehouse.sources.landing import open_folder
 from farehouse.storage.catalog import literal
@@ -116,8 +116,8 @@ def _scan(
     spark: SparkSession, keys: Collection[str] | None, layout: pa.Schema, folder: str, paths: list[str]
 ) -> DataFrame:
     fields = [field for field in layout if keys is None or field.name in keys]
-    without_patterns = (re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", f"{folder}/{path}") for path in paths)
-    rows = spark.read.schema(read_schema(fields)).parquet(*without_patterns)
+    without_patterns = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", f"{folder}/{path}") for path in paths]
+    rows = read_paths(spark, read_schema(fields), without_patterns)
     values, metadata = [f"value_{number}" for number in range(len(fields))], rows.metadataColumn("_metadata")
     return rows.select("*", metadata.row_index, metadata.file_name).toDF(*values, "row_index", "name").selectExpr(
         f"to_variant_object({record_of(fields, values)}) AS src",

@@ -210,10 +210,10 @@ class Table:
         query = f"SELECT {', '.join(map(catalog.identifier, version.columns))} FROM {external}"
         catalog.create_view(self.spark, self.name, query, version.columns, self.description)
 
-    def replace(self, rows: DataFrame, **changes) -> Version:
-        """Make ``rows`` the table's whole content. ``changes`` sets further fields of the version."""
+    def replace(self, rows: DataFrame, gathered: bool = False, **changes) -> Version:
+        """Make ``rows`` the table's whole content, by :meth:`write`. ``changes`` sets further fields of the version."""
         base = self.latest()
-        folders = self.write(rows, self.partition_by)
+        folders = self.write(rows, self.partition_by, gathered)
         fresh = replace(base, columns=columns_of(rows), partition_by=self.partition_by, dropped_columns=[])
         return self.commit(fresh.next(folders=folders, **changes))
 

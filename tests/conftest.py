@@ -1,5 +1,6 @@
 import os
-from collections.abc import Iterator
+import uuid
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pytest
@@ -60,3 +61,17 @@ def trial_warehouses(monkeypatch: pytest.MonkeyPatch) -> list[Warehouse]:
 
     monkeypatch.setattr(Warehouse, "in_scratch", noting)
     return made
+
+
+@pytest.fixture
+def widest_stage(spark: SparkSession) -> Iterator[Callable[[], int]]:
+    """Tells the most tasks that one stage has had so far in a test."""
+    group, tracker = uuid.uuid4().hex, spark.sparkContext.statusTracker()
+
+    def tasks() -> int:
+        stages = (stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds)
+        return max(info.numTasks for info in map(tracker.getStageInfo, stages) if info)
+
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", group)
+    yield tasks
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)

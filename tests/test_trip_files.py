@@ -42,6 +42,15 @@ def test_row_numbers_follow_the_file_however_it_is_split(load, slice_bytes, coun
     assert raw.where("variant_get(src, '$.stops[0]', 'bigint') IS DISTINCT FROM source_row_number").isEmpty()
 
 
+def test_many_small_files_do_not_take_a_task_each(spark, load, widest_stage):
+    cores, content, settings = spark.sparkContext.defaultParallelism, parquet_bytes([record()]), spark.conf.getAll
+    names = {f"{number}.parquet" for number in range(40 + 2 * cores)}
+    _, raw = load(dict.fromkeys(names, content))
+    assert sorted(row.source_file for row in raw.select("source_file").collect()) == sorted(names)
+    assert widest_stage() <= max(2 * cores, 8)
+    assert spark.conf.getAll == settings
+
+
 def test_no_loaded_row_passes_through_python(load, capsys):
     narrow, wide = (parquet_bytes(pa.table({"VendorID": pa.array([7], kind)})) for kind in (pa.int32(), pa.int64()))
     _, raw = load({"narrow": narrow, "wide": wide, "other": parquet_bytes([record()])})
