@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from farehouse.models import relations
 from farehouse.models.marts import measures
 from farehouse.operators.frames import union_all
+from farehouse.operators.row_sets import ROW_WORD, row_bits
 from farehouse.plans import trials
 from farehouse.plans.monthly import run_monthly_job
 from farehouse.quality.data_tests import DataTestsFailed
@@ -58,6 +59,21 @@ def warehouse_run_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def trips_by_file(fact: DataFrame, *keys: str) -> DataFrame:
+    """The rows, distinct trips, revenue and last load of each file, within ``keys``.
+
+    The fact defines a ``trip_id`` by file and row number. So a file's distinct trips are counted as the bits of its
+    row numbers, and no id is shuffled. All rows without a number are one trip.
+    """
+    by_file = (*keys, "source_file")
+    last_load = F.max("loaded_at").alias("last_loaded_at")
+    sums = fact.groupBy(*by_file).agg(*measures("trip_count", "gross_revenue"), last_load)
+    words = fact.groupBy(*by_file, F.expr(ROW_WORD)).agg(row_bits("true").alias("bits"))
+    trips = words.groupBy(*by_file).agg(F.expr("sum(if(row_word IS NULL, 1, bit_count(bits))) AS distinct_trips"))
+    figures = ("trip_count", "distinct_trips", "gross_revenue", "last_loaded_at")
+    return union_all([sums, trips]).groupBy(*by_file).agg(*(F.max(name).alias(name) for name in figures))
+
+
 def trip_fact_merge_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stop a merge after it has written its data, run it again, and then once more.
 
@@ -70,13 +86,4 @@ def trip_fact_merge_restart(spark: SparkSession, data_dir: str) -> DataFrame:
         with suppress(DrillStop):
             trials.merge_next_batch(warehouse, data_dir, before_commit=stop)
         phases.append(warehouse.read(relations.FACT).withColumn("phase", F.lit(phase)))
-    return (
-        union_all(phases)
-        .groupBy("phase", "source_file")
-        .agg(
-            *measures("trip_count"),
-            F.count_distinct("trip_id").alias("distinct_trips"),
-            *measures("gross_revenue"),
-            F.max("loaded_at").alias("last_loaded_at"),
-        )
-    )
+    return trips_by_file(union_all(phases), "phase")

@@ -5,7 +5,7 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import replace
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from farehouse.operators.versions import version_rank
@@ -16,10 +16,15 @@ from farehouse.storage.table import FOLDER, Table, Version, columns_of, place_of
 
 # Up to this many counted keys, some tens of megabytes, are broadcast to the files that lose them.
 MAX_BROADCAST_KEYS = 500_000
+# They travel as one bit for each row. The bits of a block of rows take at most the room of so many keys.
+_BLOCK_ROWS, _KEYS_PER_BLOCK = 4096, 16
 # Up to this many values of the key's first column are listed in the scan for matches; more are given as a range.
 MAX_LISTED_VALUES = 1000
 SMALL_FILE_BYTES = 32 * 1024 * 1024
 
+# SQL for where a stored row lies. A folder has several files only if the session limits the rows of a file.
+_ADDRESS = f"struct({FOLDER} AS folder, xxhash64(_metadata.file_name) AS file, _metadata.row_index AS position)"
+
 
 def _sync_columns(table: Table, base: Version, columns: dict[str, str]) -> Version:
     """The stored rows under a new column list: added columns are null, removed ones gone.
@@ -52,41 +57,75 @@ def find_matches(
     newer_by: Sequence[str] = (),
     track: str = "NULL",
 ) -> DataFrame:
-    """A row for each key of both sides: whether the incoming row ``wins``, and the ``folder`` of the row that loses.
+    """A row for each key of both sides: whether the incoming row ``wins``, and where the row that loses lies.
 
+    That is a ``folder``, a ``file`` in it and a ``position`` in the file.
     Only keys, versions and the stored value of ``track`` are read, and only in the partitions of the batch.
     """
     batch, rank = table.read(incoming), version_rank(newer_by)
-    offers = batch.select(*key, rank, F.expr(FOLDER)).toDF(*(f"offered_{name}" for name in (*key, "rank", "folder")))
-    rivals = table.read(stored.only(incoming.partitions())).withColumn("stored_folder", F.expr(FOLDER))
+    offered = (f"offered_{name}" for name in (*key, "rank", "row_address"))
+    offers = batch.select(*key, rank, F.expr(_ADDRESS)).toDF(*offered)
+    rivals = table.read(stored.only(incoming.partitions())).withColumn("stored_address", F.expr(_ADDRESS))
+    loser = "if(wins, stored_address, offered_row_address) AS loser"
     wins = F.col("offered_rank") > rank if newer_by else F.lit(True)
     return (
         rivals.where(_could_match(batch, key[0]))
         .join(offers, [F.col(name).eqNullSafe(F.col(f"offered_{name}")) for name in key])
         .withColumn("wins", wins)
-        .selectExpr(*key, "wins", "if(wins, stored_folder, offered_folder) AS folder", f"string({track}) AS tracked")
+        .selectExpr("wins", loser, f"string({track}) AS tracked")
+        .select("wins", "loser.*", "tracked")
+    )
+
+
+def _without_positions(rows: DataFrame, losers: DataFrame, broadcast: bool) -> DataFrame:
+    """Stored ``rows`` but for those at the addresses of ``losers``, which are gathered into blocks of 64-bit words."""
+    blocks = (
+        losers.groupBy("folder", "file", F.expr("position div 64 AS word"))
+        .agg(F.expr("bit_or(shiftleft(1L, int(position & 63))) AS bits"))
+        .groupBy("folder", "file", F.expr(f"word div {_BLOCK_ROWS // 64}"))
+        .agg(F.map_from_entries(F.collect_list(F.struct("word", "bits"))))
+        .toDF("lost_folder", "lost_file", "lost_block", "lost_words")
+    )
+    is_lost = F.expr(
+        "stored_address.folder = lost_folder AND stored_address.file = lost_file"
+        f" AND stored_address.position div {_BLOCK_ROWS} = lost_block AND bit_get("
+        "try_element_at(lost_words, stored_address.position div 64), int(stored_address.position & 63)) = 1"
     )
+    addressed = rows.withColumn("stored_address", F.expr(_ADDRESS))
+    return addressed.join(F.broadcast(blocks) if broadcast else blocks, is_lost, "left_anti").drop("stored_address")
 
 
-def _without_losers(
-    table: Table, side: Version, key: Sequence[str], losers: DataFrame, losses: Mapping[str, int]
-) -> list[str]:
-    """The folders of one side of a merge, without the rows that have the keys of ``losers``.
+def _portions(sizes: Mapping[str, int], limit: int) -> list[list[str]]:
+    """The folders in groups whose sizes add up to at most ``limit``, but for one group of all that exceed it alone."""
+    groups, room = [[folder for folder, size in sizes.items() if size > limit]], 0
+    for folder, size in sizes.items():
+        if size <= limit:
+            if size > room:
+                groups.append([])
+                room = limit
+            groups[-1].append(folder)
+            room -= size
+    return [group for group in groups if group]
 
-    Only a data file that loses rows is written again, and against few keys that takes no shuffle.
+
+def _without_losers(table: Table, side: Version, losers: DataFrame, losses: Mapping[str, Row]) -> list[str]:
+    """The folders of one side of a merge, without the rows of ``losers``.
+
+    Only a data file that loses rows is written again. Its rows are not shuffled: the lost positions are broadcast,
+    for as many files at a time as keep them small.
     """
-    untouched = [folder for folder in side.folders if folder not in losses]
-    rewritten, are_few = list(losses), sum(losses.values()) <= MAX_BROADCAST_KEYS
-    if not are_few:
-        sizes = table.read(replace(side, folders=rewritten)).groupBy(F.expr(FOLDER)).count().collect()
-        rewritten = [folder for folder, rows in sizes if rows > losses[folder]]
-    if not rewritten:
-        return untouched
-    lost = losers.select(*key).toDF(*(f"lost_{name}" for name in key))
-    is_lost = [F.col(name).eqNullSafe(F.col(f"lost_{name}")) for name in key]
-    rows = table.read(replace(side, folders=rewritten))
-    kept = rows.join(F.broadcast(lost) if are_few else lost, is_lost, "left_anti")
-    return untouched + table.write(kept, side.partition_by, gathered=are_few)
+    untouched, rewritten = [folder for folder in side.folders if folder not in losses], list(losses)
+    if sum(loss.rows for loss in losses.values()) > MAX_BROADCAST_KEYS:
+        counts = table.read(replace(side, folders=rewritten)).groupBy(F.expr(FOLDER)).count().collect()
+        rewritten = [folder for folder, rows in counts if rows > losses[folder].rows]
+    sizes = {name: _KEYS_PER_BLOCK * min(losses[name].rows, losses[name].last // _BLOCK_ROWS + 1) for name in rewritten}
+
+    def rewrite(folders: list[str]) -> list[str]:
+        are_few = sum(map(sizes.get, folders)) <= MAX_BROADCAST_KEYS
+        kept = partial(_without_positions, losers=losers.where(F.col("folder").isin(folders)), broadcast=are_few)
+        return table.write(kept(table.read(replace(side, folders=folders))), side.partition_by, gathered=are_few)
+
+    return untouched + [folder for folders in _portions(sizes, MAX_BROADCAST_KEYS) for folder in rewrite(folders)]
 
 
 def _resolve_matches(
@@ -96,13 +135,14 @@ def _resolve_matches(
     matches, losses = None, []
     if stored.only(incoming.partitions()).folders:
         matches = materialize(find_matches(table, stored, incoming, key, newer_by, track))
-        losses = matches.groupBy("wins", "folder").agg(F.count("*"), F.collect_set("tracked")).collect()
+        figures = "count(*) AS rows", "max(position) AS last", "collect_set(tracked) AS tracked"
+        losses = matches.groupBy("wins", "folder").agg(*map(F.expr, figures)).collect()
 
     def settle(side: Version, when_incoming_wins: bool) -> list[str]:
-        its_losses = {folder: rows for wins, folder, rows, _ in losses if wins == when_incoming_wins}
+        its_losses = {loss.folder: loss for loss in losses if loss.wins == when_incoming_wins}
         if not its_losses:
             return side.folders
-        return _without_losers(table, side, key, matches.where(F.col("wins") == when_incoming_wins), its_losses)
+        return _without_losers(table, side, matches.where(F.col("wins") == when_incoming_wins), its_losses)
 
     def settle_incoming() -> tuple[list[str], int, list[str]]:
         folders = settle(incoming, False)
@@ -112,8 +152,8 @@ def _resolve_matches(
     old_folders, (new_folders, written, touched) = side_by_side(
         table.spark, [partial(settle, stored, True), settle_incoming]
     )
-    updated = sum(rows for wins, _, rows, _ in losses if wins)
-    touched = sorted({*touched, *(value for wins, _, _, values in losses if wins for value in values)})
+    updated = sum(loss.rows for loss in losses if loss.wins)
+    touched = sorted({*touched, *(value for loss in losses if loss.wins for value in loss.tracked)})
     return old_folders + new_folders, {"inserted": written - updated, "updated": updated, "touched": touched}
 
 

@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 from farehouse.storage import catalog, files
 
 _PARTITION = "table_partition"
+# Unlike Spark's default codec, this one shrinks hexadecimal keys, which are a large part of a table.
+_CODEC = "zstd"
 
 # SQL for the folder from which a row of a partitioned table was read, as a version names it.
 FOLDER = "substring_index(substring_index(_metadata.file_path, '/', -4), '/', 3)"
@@ -172,7 +174,8 @@ class Table:
         else:
             own_folder = F.expr(f"concat({self._place(partition_by)}, '_', spark_partition_id())")
             placed = (rows if gathered else self.gather(rows, partition_by)).withColumn(_PARTITION, own_folder)
-            placed.sortWithinPartitions(_PARTITION, *self.sort_by).write.partitionBy(_PARTITION).parquet(target)
+            placed = placed.sortWithinPartitions(_PARTITION, *self.sort_by)
+            placed.write.partitionBy(_PARTITION).parquet(target, compression=_CODEC)
             folders = [f"{folder}/{name}" for name in files.list_names(self.spark, target)]
         self.written.update(folders or [folder])
         return folders

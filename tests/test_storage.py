@@ -5,7 +5,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from farehouse.plans.drills import DrillStop, stop_before_commit
+from farehouse.plans.drills import DrillStop, stop_before_commit, trips_by_file
 from farehouse.session import side_by_side
 from farehouse.storage.merge import compact, merge, update
 from farehouse.storage.scratch import scratch_folder
@@ -217,3 +217,35 @@ def test_jobs_side_by_side_all_finish_before_an_error_is_raised(spark):
     with pytest.raises(ZeroDivisionError):
         side_by_side(spark, [lambda: 1 / 0, lambda: finished.append(spark.range(3).count())])
     assert finished == [3]
+
+
+def test_a_merge_of_more_keys_than_are_broadcast_shuffles_no_stored_row(spark, warehouse, monkeypatch):
+    table = warehouse.table(Relation("marts", "wide_items", partition_by="string(id div 5000)"))
+    merge(table, spark.range(15_000).selectExpr("id", "'old' AS value"), ["id"])
+    gathered, gather = [], Table.gather
+    monkeypatch.setattr(Table, "gather", lambda *given: gathered.append(given) or gather(*given))
+    monkeypatch.setattr("farehouse.storage.merge.MAX_BROADCAST_KEYS", 64)
+    merged = merge(table, spark.range(0, 15_000, 3).selectExpr("id", "'new' AS value"), ["id"])
+    assert (len(gathered), merged.notes["updated"]) == (1, 5000)
+    assert sorted(map(tuple, table.read().collect())) == [(n, "old" if n % 3 else "new") for n in range(15_000)]
+
+
+def test_a_merge_tells_apart_the_files_of_one_folder(spark, items):
+    spark.conf.set("spark.sql.files.maxRecordsPerFile", 2)
+    try:
+        merge(items, rows(spark, {1: "a", 2: "b", 3: "c", 4: "d"}), ["id"])
+    finally:
+        spark.conf.unset("spark.sql.files.maxRecordsPerFile")
+    merge(items, rows(spark, {3: "C"}), ["id"])
+    assert sorted(map(tuple, items.read().collect())) == [(1, "a"), (2, "b"), (3, "C"), (4, "d")]
+
+
+def test_a_doubled_trip_shows_in_the_figures_of_its_file(spark):
+    numbers = spark.createDataFrame([(n,) for n in (1, 1, 63, 64, -1, None, None)], "source_row_number long")
+    fact = numbers.selectExpr("*", "'a' AS source_file", "2d AS total_amount", "7 AS loaded_at")
+    assert list(map(tuple, trips_by_file(fact).collect())) == [("a", 7, 5, 14.0, 7)]
+
+
+def test_hexadecimal_keys_are_stored_in_far_less_than_their_length(spark, items):
+    items.replace(spark.range(20_000).selectExpr("1 AS id", "md5(string(id)) AS value"))
+    assert sum(file.stat().st_size for file in Path(items.path.removeprefix("file:")).rglob("*.parquet")) < 22 * 20_000
