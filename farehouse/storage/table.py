@@ -18,6 +18,7 @@ from dataclasses import asdict, dataclass, field, replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from farehouse.session import read_paths
 from farehouse.storage import catalog, files
 
 _PARTITION = "table_partition"
@@ -154,7 +155,7 @@ class Table:
         schema = catalog.column_list(version.columns)
         if not version.folders:
             return no_rows(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(*self._paths(version))
+        return read_paths(self.spark, schema, self._paths(version))
 
     def gather(self, rows: DataFrame, partition_by: str) -> DataFrame:
         """Shuffle rows into the data files to be. Spark merges and splits these by their bytes."""

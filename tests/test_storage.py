@@ -249,3 +249,11 @@ def test_a_doubled_trip_shows_in_the_figures_of_its_file(spark):
 def test_hexadecimal_keys_are_stored_in_far_less_than_their_length(spark, items):
     items.replace(spark.range(20_000).selectExpr("1 AS id", "md5(string(id)) AS value"))
     assert sum(file.stat().st_size for file in Path(items.path.removeprefix("file:")).rglob("*.parquet")) < 22 * 20_000
+
+
+def test_reading_many_folders_does_not_take_a_task_each(spark, widest_stage):
+    cores, table = spark.sparkContext.defaultParallelism, Warehouse.in_scratch(spark).table(ITEMS)
+    values = {10 * number: "a" for number in range(34 + 2 * cores)}
+    table.replace(rows(spark, values))
+    assert content(table) == values
+    assert widest_stage() <= max(2 * cores, 8)
