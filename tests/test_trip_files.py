@@ -51,6 +51,18 @@ def test_many_small_files_do_not_take_a_task_each(spark, load, widest_stage):
     assert spark.conf.getAll == settings
 
 
+def test_the_large_files_among_many_small_ones_do_not_share_a_task(spark, load):
+    large = parquet_bytes(pa.table({"total_amount": [number**0.5 for number in range(50_000)]}))
+    small = parquet_bytes(pa.table({"total_amount": [1.0]}))
+    spark.conf.set("spark.sql.files.minPartitionNum", 4)
+    try:
+        _, raw = load({f"{number}.parquet": large if number < 3 else small for number in range(36)})
+        sizes = [rows for _, rows in raw.groupBy(F.spark_partition_id()).count().collect()]
+    finally:
+        spark.conf.unset("spark.sql.files.minPartitionNum")
+    assert sum(sizes) == 150_033 and max(sizes) < 100_000
+
+
 def test_no_loaded_row_passes_through_python(load, capsys):
     narrow, wide = (parquet_bytes(pa.table({"VendorID": pa.array([7], kind)})) for kind in (pa.int32(), pa.int64()))
     _, raw = load({"narrow": narrow, "wide": wide, "other": parquet_bytes([record()])})
