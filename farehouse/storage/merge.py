@@ -123,7 +123,8 @@ def _without_losers(table: Table, side: Version, losers: DataFrame, losses: Mapp
     def rewrite(folders: list[str]) -> list[str]:
         are_few = sum(map(sizes.get, folders)) <= MAX_BROADCAST_KEYS
         kept = partial(_without_positions, losers=losers.where(F.col("folder").isin(folders)), broadcast=are_few)
-        return table.write(kept(table.read(replace(side, folders=folders))), side.partition_by, gathered=are_few)
+        losing = replace(side, folders=folders)
+        return table.write_again(losing, kept) if are_few else table.write(kept(table.read(losing)), side.partition_by)
 
     return untouched + [folder for folders in _portions(sizes, MAX_BROADCAST_KEYS) for folder in rewrite(folders)]
 
@@ -209,7 +210,8 @@ def update(
         changing = is_changing(table.read(stored).withColumn("stored_folder", F.expr(FOLDER)))
         touched = dict(changing.groupBy("stored_folder").agg(F.collect_set(track)).collect())
     notes = {"touched": sorted({str(value) for values in touched.values() for value in values})}
-    return _rewrite(table, stored, list(touched), change, notes)
+    outdated = replace(stored, folders=list(touched))
+    return _swap(table, stored, outdated, table.write_again(outdated, change), notes)
 
 
 def compact(table: Table, small_bytes: int = SMALL_FILE_BYTES) -> Version:
@@ -220,13 +222,10 @@ def compact(table: Table, small_bytes: int = SMALL_FILE_BYTES) -> Version:
     scattered = [folder for folder in small if neighbours[place_of(folder)] > 1]
     if not scattered:
         return stored
-    gather = partial(replace(table, cluster_by="0").gather, partition_by=stored.partition_by)
-    return _rewrite(table, stored, scattered, gather, {"touched": []})
+    outdated = replace(stored, folders=scattered)
+    written = replace(table, cluster_by="0").write(table.read(outdated), stored.partition_by)
+    return _swap(table, stored, outdated, written, {"touched": []})
 
 
-def _rewrite(
-    table: Table, stored: Version, folders: list[str], change: Callable[[DataFrame], DataFrame], notes: dict
-) -> Version:
-    outdated = replace(stored, folders=folders)
-    written = table.write(change(table.read(outdated)), stored.partition_by, gathered=True)
+def _swap(table: Table, stored: Version, outdated: Version, written: list[str], notes: dict) -> Version:
     return table.commit(stored.next(folders=stored.added_since(outdated).folders + written, notes=notes))

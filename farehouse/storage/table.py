@@ -12,18 +12,20 @@ import json
 import uuid
 from bisect import bisect_left
 from collections import Counter
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farehouse.session import read_paths
+from farehouse.session import read_paths, with_settings
 from farehouse.storage import catalog, files
 
 _PARTITION = "table_partition"
 # Unlike Spark's default codec, this one shrinks hexadecimal keys, which are a large part of a table.
 _CODEC = "zstd"
+# A task that may keep several files open needs no sort by folder. With more folders than this, Spark sorts the rest.
+_OPEN_FILES = {"spark.sql.maxConcurrentOutputFileWriters": "16"}
 
 # SQL for the folder from which a row of a partitioned table was read, as a version names it.
 FOLDER = "substring_index(substring_index(_metadata.file_path, '/', -4), '/', 3)"
@@ -162,7 +164,7 @@ class Table:
         keys = {_PARTITION: F.expr(self._place(partition_by)), "table_cluster": F.expr(self.cluster_by)}
         return rows.withColumns(keys).hint("rebalance", *keys).drop(*keys)
 
-    def write(self, rows: DataFrame, partition_by: str | None, gathered: bool = False) -> list[str]:
+    def write(self, rows: DataFrame, partition_by: str | None, gathered: bool = False, sort: bool = True) -> list[str]:
         """Write rows to new folders, which no reader sees until a version names them.
 
         ``gathered`` says that the rows stem from :meth:`gather` or from stored partitions, and need no shuffle.
@@ -175,12 +177,21 @@ class Table:
         else:
             own_folder = F.expr(f"concat({self._place(partition_by)}, '_', spark_partition_id())")
             placed = (rows if gathered else self.gather(rows, partition_by)).withColumn(_PARTITION, own_folder)
-            placed = placed.sortWithinPartitions(_PARTITION, *self.sort_by)
+            placed = placed.sortWithinPartitions(_PARTITION, *self.sort_by) if sort else placed
             placed.write.partitionBy(_PARTITION).parquet(target, compression=_CODEC)
             folders = [f"{folder}/{name}" for name in files.list_names(self.spark, target)]
         self.written.update(folders or [folder])
         return folders
 
+    def write_again(self, version: Version, change: Callable[[DataFrame], DataFrame]) -> list[str]:
+        """Like :meth:`write`, for the rows of ``version`` after a ``change`` that drops or alters them one by one.
+
+        They were sorted when they were first written, so they stream through. A new file holds the sorted runs
+        of the old ones that its task has read.
+        """
+        rows = replace(self, spark=with_settings(self.spark, _OPEN_FILES)).read(version)
+        return self.write(change(rows), version.partition_by, gathered=True, sort=False)
+
     def commit(self, version: Version) -> Version:
         """Make a version the latest. Raises ``FileExistsError`` if another writer got there first."""
         base, fields = self.version(_base_of(version.number)), asdict(version)

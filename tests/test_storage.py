@@ -257,3 +257,11 @@ def test_reading_many_folders_does_not_take_a_task_each(spark, widest_stage):
     table.replace(rows(spark, values))
     assert content(table) == values
     assert widest_stage() <= max(2 * cores, 8)
+
+
+def test_an_update_keeps_the_order_of_a_file_without_sorting_it_again(spark, warehouse, monkeypatch):
+    table = warehouse.table(Relation("marts", "sorted_items", partition_by="'all'", sort_by=("id",)))
+    table.replace(rows(spark, {3: "c", 1: "a", 2: "b"}))
+    monkeypatch.setattr(type(table.read()), "sortWithinPartitions", lambda *_: pytest.fail("the rows were sorted"))
+    update(table, lambda found: found, lambda found: found.selectExpr("id", "upper(value) AS value"), track="id")
+    assert list(map(tuple, table.read().collect())) == [(1, "A"), (2, "B"), (3, "C")]
