@@ -223,8 +223,7 @@ def compact(table: Table, small_bytes: int = SMALL_FILE_BYTES) -> Version:
     if not scattered:
         return stored
     outdated = replace(stored, folders=scattered)
-    written = replace(table, cluster_by="0").write(table.read(outdated), stored.partition_by)
-    return _swap(table, stored, outdated, written, {"touched": []})
+    return _swap(table, stored, outdated, table.concatenate(outdated, 2 * small_bytes), {"touched": []})
 
 
 def _swap(table: Table, stored: Version, outdated: Version, written: list[str], notes: dict) -> Version:

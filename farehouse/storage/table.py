@@ -18,6 +18,7 @@ from dataclasses import asdict, dataclass, field, replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from farehouse.operators.frames import union_all
 from farehouse.session import read_paths, with_settings
 from farehouse.storage import catalog, files
 
@@ -192,6 +193,19 @@ class Table:
         rows = replace(self, spark=with_settings(self.spark, _OPEN_FILES)).read(version)
         return self.write(change(rows), version.partition_by, gathered=True, sort=False)
 
+    def concatenate(self, version: Version, file_bytes: int) -> list[str]:
+        """Like :meth:`write`, for the files of ``version`` joined into ones of up to ``file_bytes``.
+
+        Each split of a partition is scanned on its own and Spark packs its files into tasks, so no row is shuffled.
+        """
+        sizes = {"maxPartitionBytes": file_bytes, "openCostInBytes": 0, "minPartitionNum": 1}
+        packing = {f"spark.sql.files.{name}": str(value) for name, value in sizes.items()}
+        packed, places = replace(self, spark=with_settings(self.spark, _OPEN_FILES | packing)), {}
+        for folder in version.folders:
+            places.setdefault(place_of(folder), []).append(folder)
+        rows = union_all([packed.read(replace(version, folders=folders)) for folders in places.values()])
+        return self.write(rows, version.partition_by, gathered=True, sort=False)
+
     def commit(self, version: Version) -> Version:
         """Make a version the latest. Raises ``FileExistsError`` if another writer got there first."""
         base, fields = self.version(_base_of(version.number)), asdict(version)

@@ -265,3 +265,11 @@ def test_an_update_keeps_the_order_of_a_file_without_sorting_it_again(spark, war
     monkeypatch.setattr(type(table.read()), "sortWithinPartitions", lambda *_: pytest.fail("the rows were sorted"))
     update(table, lambda found: found, lambda found: found.selectExpr("id", "upper(value) AS value"), track="id")
     assert list(map(tuple, table.read().collect())) == [(1, "A"), (2, "B"), (3, "C")]
+
+
+def test_compaction_shuffles_no_row(spark, items, monkeypatch):
+    for batch in ({1: "a", 11: "b"}, {2: "c", 12: "d"}):
+        items.append(rows(spark, batch))
+    monkeypatch.setattr(Table, "gather", lambda *_, **__: pytest.fail("the rows were shuffled"))
+    assert compact(items).partitions() == {"0": 1, "1": 1}
+    assert content(items) == {1: "a", 2: "c", 11: "b", 12: "d"}
