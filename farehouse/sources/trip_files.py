@@ -30,7 +30,7 @@ RAW_SCHEMA = "src variant, source_file string, source_row_number bigint, loaded_
 
 # A task validates about this much. The row groups of a larger file are shared by several.
 SLICE_BYTES = 128 * 1024 * 1024
-_OPEN_COST_BYTES = 4 * 1024 * 1024
+_OPEN_COST_BYTES = 256 * 1024
 _BATCH_ROWS = 16_384
 
 # Making records costs far more than opening a file. Spark's usual sizes would put all the largest files into one task,
@@ -97,11 +97,12 @@ def inspect_files(files: DataFrame, slice_bytes: int = SLICE_BYTES) -> DataFrame
     A sound file gets its ``row_count``, ``layout`` and sorted ``columns``; one that does not decode only an ``error``.
     Any error of the storage fails the task instead, and Spark tries it again.
     """
-    (work,) = files.agg(F.sum(F.col("size_bytes") + _OPEN_COST_BYTES)).first()
+    count, work = files.agg(F.count("*"), F.sum(F.col("size_bytes") + _OPEN_COST_BYTES)).first()
+    busy_cores = min(math.ceil(count / FEW_PATHS), files.sparkSession.sparkContext.defaultParallelism)
     pieces = (
         files.withColumn("slices", F.greatest(F.ceil(F.col("size_bytes") / slice_bytes), F.lit(1)))
         .withColumn("slice", F.expr("explode(sequence(0, slices - 1))"))
-        .repartition(math.ceil((work or 1) / SLICE_BYTES))
+        .repartition(max(math.ceil((work or 1) / SLICE_BYTES), busy_cores))
     )
     sound = F.min("error").isNull()
     return materialize(

@@ -63,6 +63,15 @@ def test_the_large_files_among_many_small_ones_do_not_share_a_task(spark, load):
     assert sum(sizes) == 150_033 and max(sizes) < 100_000
 
 
+def test_small_files_are_validated_in_few_tasks(spark, tmp_path, widest_stage):
+    cores, content = spark.sparkContext.defaultParallelism, parquet_bytes([record()])
+    count = 300 + 32 * cores
+    for number in range(count):
+        (tmp_path / f"{number}.parquet").write_bytes(content)
+    assert inspect_files(list_landing(spark, str(tmp_path))).where("row_count = 1").count() == count
+    assert widest_stage() <= max(cores, 8)
+
+
 def test_no_loaded_row_passes_through_python(load, capsys):
     narrow, wide = (parquet_bytes(pa.table({"VendorID": pa.array([7], kind)})) for kind in (pa.int32(), pa.int64()))
     _, raw = load({"narrow": narrow, "wide": wide, "other": parquet_bytes([record()])})
