@@ -73,6 +73,21 @@ def with_lookup(rows: DataFrame, keys: dict[str, Column], table: DataFrame, name
     return rows.join(found, [key == F.col(name)[column] for column, key in keys.items()], "left")
 
 
+def split_by_ids(docs: DataFrame, ids: DataFrame, blocks: int = 1 << 19) -> tuple[DataFrame, DataFrame]:
+    """The rows of ``docs`` whose ``doc_id`` may be in ``ids``, and the rest, whose is not. Neither is shuffled.
+
+    The ids are broadcast as a Bloom filter of at most ``blocks`` 64-bit integers, however many they are. With up to
+    four ids a block, it lets under 1% of the other rows into the first part, so an exact join must follow.
+    """
+    hashed = "xxhash64(bigint(doc_id))"
+    its_block = F.expr(f"pmod({hashed} >> 24, {blocks})")
+    its_bits = F.expr(" | ".join(f"shiftleft(1L, int(({hashed} >> {shift}) & 63))" for shift in (0, 6, 12, 18)))
+    block, bits = unused_name(docs, "block"), unused_name(docs, "bits")
+    bloom = F.broadcast(ids.groupBy(its_block.alias(block)).agg(F.bit_or(its_bits).alias(bits)))
+    matches = [its_block == F.col(block), its_bits.bitwiseAND(F.col(bits)) == its_bits]
+    return docs.join(bloom, matches, "left_semi"), docs.join(bloom, matches, "left_anti")
+
+
 def with_group_summary(rows: DataFrame, key: str, *aggregates: str, having: str = "true") -> DataFrame:
     """Add to each row the ``aggregates`` of all rows with its ``key``. Only groups that meet ``having`` stay.
 

@@ -8,14 +8,14 @@ Within tasks, windows and routes are columns of integers whose first entry decid
 """
 
 from collections.abc import Callable, Iterable, Iterator
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from farehouse.llm.arrays import as_binaries, flat_bytes, repeated, run_starts, scramble
-from farehouse.llm.frames import numbers, parts_for, slices, total_text_bytes
+from farehouse.llm.arrays import as_binaries, flat_bytes, owners, repeated, run_starts, scramble
+from farehouse.llm.frames import numbers, parts_for, slices, stored, total_text_bytes
 from farehouse.llm.words import Words, window_hashes
 
 WINDOWS_PER_PIECE = 128
@@ -28,6 +28,8 @@ _NO_WINDOWS, _NO_ROUTES = np.zeros((3, 0), np.int64), np.zeros((5, 0), np.int64)
 # About so many occurrences of a window are routed to the same earlier one, which spreads a common passage.
 _FAN_IN = 256
 _BYTES_PER_WORD = 6
+# Fingerprints outweigh the compressed texts. Each pass reads the texts again and puts only its share of them on disk.
+_PASSES = 2
 
 
 def _pack(records: np.ndarray, bounds: np.ndarray) -> dict[str, pa.Array]:
@@ -60,13 +62,16 @@ def _unpack(parcels: pa.Table, fields: int) -> np.ndarray:
     return np.hstack(parts)
 
 
-def _windows(batch: pa.RecordBatch, width: int) -> np.ndarray:
-    """A column of fingerprint, doc_id and piece for every window."""
+def _windows(batch: pa.RecordBatch, width: int, share: int, shares: int) -> np.ndarray:
+    """A column of fingerprint, doc_id and piece for every window whose fingerprint falls into this ``share``."""
     words = Words(batch["text"])
     firsts, counts = words.windows(width)
+    fingerprints = window_hashes(words.hashes(), width)[firsts].view(np.int64)
+    chosen = np.flatnonzero((fingerprints >> 32).astype(np.uint8) % shares == share)
+    doc = owners(counts)[chosen]
     doc_ids, variants = numbers(batch, "doc_id", "variant")
-    pieces = np.repeat(variants << 32, counts) + (firsts - np.repeat(words.bounds[:-1], counts)) // WINDOWS_PER_PIECE
-    return np.stack([window_hashes(words.hashes(), width)[firsts].view(np.int64), np.repeat(doc_ids, counts), pieces])
+    pieces = (variants << 32)[doc] + (firsts[chosen] - words.bounds[doc]) // WINDOWS_PER_PIECE
+    return np.stack([fingerprints[chosen], doc_ids[doc], pieces])
 
 
 def _gathered(parts: Iterable[np.ndarray], size: int) -> Iterator[np.ndarray]:
@@ -163,21 +168,20 @@ def _receive(parcels: DataFrame, handle: Callable[[np.ndarray, np.ndarray], pa.T
     return parcels.groupBy("bucket", "lane").applyInArrow(lambda arrived: handle(*_open(arrived)), schema)
 
 
-def routes(texts: DataFrame, width: int, windows_per_task: int, fan_out: int = 4096) -> DataFrame:
-    """The distinct routes between the pieces of ``texts`` (doc_id, variant, text).
-
-    Every window whose 64-bit fingerprint has occurred before gives its piece a route to a piece with such an
-    occurrence. Each task first settles the repeats among its own windows, so it sends a common window on only once.
-    The rest travel in packed parcels, at about eleven bytes a window. A task fills at most ``fan_out`` parcels, so
-    that they stay large; to reach more buckets than that they are dealt out again.
-    """
-    buckets = parts_for(total_text_bytes(texts), _BYTES_PER_WORD * windows_per_task)
+def _routes_among(
+    texts: DataFrame,
+    windows_of: Callable[[pa.RecordBatch], np.ndarray],
+    buckets: int,
+    windows_per_task: int,
+    fan_out: int,
+) -> DataFrame:
+    """The distinct routes that follow from the windows which ``windows_of`` takes from each batch of ``texts``."""
     spans = [1]
     while spans[0] * fan_out < buckets:
         spans.insert(0, spans[0] * fan_out)
 
     def send(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = (_windows(batch[part], width) for batch in batches for part in slices(batch["text"]))
+        parts = (windows_of(batch[part]) for batch in batches for part in slices(batch["text"]))
         for windows in _gathered(parts, windows_per_task):
             yield from _pass_windows(windows, _NO_ROUTES, buckets, spans[0]).to_batches()
 
@@ -187,3 +191,22 @@ def routes(texts: DataFrame, width: int, windows_per_task: int, fan_out: int = 4
             parcels = _receive(parcels, partial(step, buckets=buckets, span=span), _PARCEL)
     schema = ", ".join(f"{name} long" for name in _ROUTE)
     return _receive(parcels, lambda _, found: pa.table(list(_distinct(found[1:])), _ROUTE), schema)
+
+
+def routes(texts: DataFrame, width: int, windows_per_task: int, fan_out: int = 4096) -> DataFrame:
+    """The distinct routes between the pieces of ``texts`` (doc_id, variant, text).
+
+    Every window whose 64-bit fingerprint has occurred before gives its piece a route to a piece with such an
+    occurrence. Each task first settles the repeats among its own windows, so it sends a common window on only once.
+    The rest travel in packed parcels, at about eleven bytes a window. A task fills at most ``fan_out`` parcels, so
+    that they stay large; to reach more buckets than that they are dealt out again.
+
+    The fingerprints are split by value into shares, so equal windows still meet. The routes of one share are stored,
+    and its parcels freed, before the next is sent.
+    """
+    buckets = parts_for(total_text_bytes(texts), _BYTES_PER_WORD * windows_per_task)
+    shares, found = min(_PASSES, buckets), []
+    for share in range(shares):
+        windows_of = partial(_windows, width=width, share=share, shares=shares)
+        found.append(stored(_routes_among(texts, windows_of, parts_for(buckets, shares), windows_per_task, fan_out)))
+    return reduce(DataFrame.union, found).distinct()

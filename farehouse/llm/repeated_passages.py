@@ -6,6 +6,7 @@
    the threshold and the match first occurs earlier in the corpus, the interval is reported.
 
 Fingerprints only choose which shards a piece visits. What is removed is decided by the index, on the words themselves.
+Documents that neither repeat nor are repeated are set aside before each join, so their texts need not be shuffled.
 """
 
 from collections.abc import Iterable, Iterator
@@ -19,7 +20,16 @@ from pyspark.sql import functions as F
 
 from farehouse.llm.arrays import bounds_of, owners, ranges
 from farehouse.llm.fm_index import UNKNOWN, FMIndex
-from farehouse.llm.frames import numbers, parts_for, slices, stored, unused_name, with_computed, with_lookup
+from farehouse.llm.frames import (
+    numbers,
+    parts_for,
+    slices,
+    split_by_ids,
+    stored,
+    unused_name,
+    with_computed,
+    with_lookup,
+)
 from farehouse.llm.passage_routes import NEIGHBOURING_PIECES, WINDOWS_PER_PIECE, routes
 from farehouse.llm.words import Words, text_bytes
 
@@ -133,7 +143,8 @@ def _spans(
         raise ValueError("min_words must be positive")
     texts = docs.select(F.col("doc_id").cast("long"), variant.alias("variant"), "text").dropna()
     routed = stored(routes(texts, min_words, windows_per_task))
-    visiting = texts.join(_visits(routed, parts_for(routed.count(), pieces_per_shard)), ["doc_id", "variant"])
+    involved, _ = split_by_ids(texts, routed.selectExpr("stack(2, doc_id, source_doc_id) AS doc_id"))
+    visiting = involved.join(_visits(routed, parts_for(routed.count(), pieces_per_shard)), ["doc_id", "variant"])
     pieces = visiting.dropDuplicates(["doc_id", "variant"]).mapInArrow(
         partial(_cut_pieces, width=min_words),
         "piece long, shard long, indexed boolean, streamed boolean, doc_id long, text binary",
@@ -174,14 +185,16 @@ def _without_spans(texts: pa.Array, spans: pa.Array) -> tuple:
     return pa.array(left, pa.binary(), mask=is_null).view(pa.string()), words.counts, n_removed
 
 
-def _cut(docs: DataFrame, min_words: int, n_words: str, n_removed: str, **sizes: int) -> DataFrame:
+def _cut(docs: DataFrame, min_words: int, n_words: str, n_removed: str, **sizes: int) -> tuple[DataFrame, DataFrame]:
+    """The rows that may lose words, cut and with the two counts, and all other rows as they are."""
     variant = _variant(docs)
     spans = _spans(docs, variant, min_words, **sizes)
     by_doc = spans.groupBy("doc_id", "variant").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
     found = unused_name(docs, "found")
-    marked = with_lookup(docs, {"doc_id": F.col("doc_id"), "variant": variant}, by_doc, found)
+    affected, intact = split_by_ids(docs, spans)
+    marked = with_lookup(affected, {"doc_id": F.col("doc_id"), "variant": variant}, by_doc, found)
     schema = f"text string, {n_words} long, {n_removed} long"
-    return with_computed(marked, _without_spans, ["text", F.col(found).spans], schema).drop(found)
+    return with_computed(marked, _without_spans, ["text", F.col(found).spans], schema).drop(found), intact
 
 
 def remove_repeated_passages(docs: DataFrame, min_words: int = 50, **sizes: int) -> DataFrame:
@@ -192,11 +205,13 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 50, **sizes: int)
     trimmed. Any other text is unchanged: also a null or empty one, and one with a null ``doc_id``, which takes no part.
     Rows equal in id and text are one document and fare alike. Different texts under one id are ordered by a hash.
     """
-    return _cut(docs, min_words, "n_words", "n_removed", **sizes)
+    cut, intact = _cut(docs, min_words, "n_words", "n_removed", **sizes)
+    counted = with_computed(intact, lambda texts: (Words(texts).counts,), ["text"], "n_words long")
+    return cut.union(counted.withColumn("n_removed", F.lit(0).cast("long")))
 
 
 def drop_repeated_passages(docs: DataFrame, min_words: int = 50, **sizes: int) -> DataFrame:
     """As :func:`remove_repeated_passages`, but with no new columns, and without the rows that lose all their words."""
     n_words, n_removed = unused_name(docs, "n_words"), unused_name(docs, "n_removed")
-    cut = _cut(docs, min_words, n_words, n_removed, **sizes)
-    return cut.where(f"{n_removed} = 0 OR {n_removed} < {n_words}").drop(n_words, n_removed)
+    cut, intact = _cut(docs, min_words, n_words, n_removed, **sizes)
+    return cut.where(f"{n_removed} = 0 OR {n_removed} < {n_words}").drop(n_words, n_removed).union(intact)

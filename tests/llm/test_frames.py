@@ -1,6 +1,7 @@
+import pytest
 from pyspark.sql import functions as F
 
-from farehouse.llm.frames import with_group_summary
+from farehouse.llm.frames import split_by_ids, with_group_summary
 from farehouse.session import with_settings
 
 
@@ -13,3 +14,13 @@ def test_a_group_with_a_third_of_the_rows_is_summarised_whole_and_joined_in_many
     assert sorted(found["doc_id"]) == list(range(0, 9000, 3))
     assert set(found["size"]) == {3000}
     assert found["task"].value_counts().max() < 1000
+
+
+@pytest.mark.parametrize("blocks, most", [(1, 20_000), (250, 2180)])
+def test_a_split_by_ids_loses_no_row_and_no_match_however_full_its_filter_is(spark, blocks, most):
+    docs = spark.range(20_000).selectExpr("id AS block", "nullif(int(id % 10000 - 5000), 1) AS doc_id", "'b' AS bits")
+    ids = spark.range(-5000, 5000, 10).toDF("doc_id")
+    likely, rest = (part.collect() for part in split_by_ids(docs, ids, blocks))
+    assert sorted(likely + rest) == docs.collect()
+    assert all(row.block % 10 for row in rest)
+    assert len(likely) <= most

@@ -1,15 +1,18 @@
 import hashlib
 import random
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farehouse.llm import queries
+from farehouse.llm import frames, queries
 from farehouse.llm.fm_index import UNKNOWN, FMIndex
 from farehouse.llm.passage_routes import _NO_ROUTES, _link, _open, _pass_windows, routes
 from farehouse.llm.repeated_passages import _search_shard, drop_repeated_passages, remove_repeated_passages
+from farehouse.session import with_settings
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, frame, prose, texts_by_id, words_of
 
 
@@ -104,6 +107,50 @@ def test_copies_of_a_piece_share_one_search_and_are_judged_each_on_its_own(monke
     assert searched == [101]
 
 
+def shuffled_bytes(plan) -> int:
+    written, children = plan.metrics().get("shuffleBytesWritten"), plan.children()
+    below = sum(shuffled_bytes(children.apply(at)) for at in range(children.size()))
+    return below + (written.get().value() if written.isDefined() else 0)
+
+
+@pytest.fixture
+def measured_cut(spark, monkeypatch) -> Callable:
+    """Applies an operator with joins as at scale, and tells the texts left and the bytes that each step shuffled."""
+    as_at_scale = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    steps, materialize = [], frames.materialize
+
+    def noting(rows: DataFrame) -> DataFrame:
+        rows.collect()
+        steps.append(shuffled_bytes(rows._jdf.queryExecution().executedPlan()))
+        return materialize(rows)
+
+    def run(operator: Callable, texts: dict[int, str], **sizes: int) -> tuple[dict, list[int]]:
+        docs = frame(with_settings(spark, as_at_scale), list(texts.items()))
+        left = by_id(noting(operator(docs, 20, **sizes)), "text")
+        return {doc_id: words_of(text) for doc_id, text in left.items()}, steps
+
+    monkeypatch.setattr(frames, "materialize", noting)
+    return run
+
+
+@pytest.mark.parametrize("operator", [drop_repeated_passages, remove_repeated_passages])
+def test_texts_without_a_shared_passage_are_not_shuffled(measured_cut, operator):
+    # Words made up for the test, long and random so that the texts outweigh all else that is shuffled.
+    chance = random.Random(0)
+    texts = {doc_id: " ".join(chance.randbytes(100).hex() for _ in range(25)) for doc_id in range(200)}
+    texts[200] = f"{texts[7]} and more"
+    left, steps = measured_cut(operator, texts)
+    assert left == kept_words(texts, 20)
+    assert sum(steps) < sum(map(len, texts.values())) / 10
+
+
+def test_only_a_share_of_the_fingerprints_is_shuffled_at_once(measured_cut):
+    texts = {doc_id: f"{prose(doc_id, 999)} {prose(1000 + doc_id % 50, 20)}" for doc_id in range(100)}
+    left, steps = measured_cut(drop_repeated_passages, texts, windows_per_task=20_000)
+    assert left == kept_words(texts, 20)
+    assert max(steps) < 6 * 100 * 1000
+
+
 def test_repeated_rows_null_ids_and_clashing_columns(spark):
     rows = [
         (1, "a b c"), (1, "a b c"), (None, "a b c"), (2, " x\ta b c\ny  z "), (2, "p q r"), (3, "p q r"), (-4, None)
