@@ -162,6 +162,13 @@ def test_repeated_rows_null_ids_and_clashing_columns(spark):
     assert sorted(map(tuple, result.collect()), key=str) == sorted(((*row, "f", "v", "n") for row in expected), key=str)
 
 
+def test_cut_and_intact_rows_agree_on_their_columns(spark):
+    docs = documents(spark, ["a b c", "a b c d e"]).select(F.lit("r").alias("n_removed"), "text", "doc_id")
+    result = remove_repeated_passages(docs, 3)
+    assert result.columns == ["n_removed", "text", "doc_id", "n_words"]
+    assert sorted(map(tuple, result.collect())) == [(0, "a b c", 0, 3), (3, "d e", 1, 5)]
+
+
 def test_the_query_equals_a_plain_scan(spark, corpus_dir):
     texts = texts_by_id(corpus_dir)
     expected = {
