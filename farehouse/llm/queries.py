@@ -1,7 +1,6 @@
 """Each corpus operator applied to a whole table of a corpus folder, with digests in place of bulky output."""
 
 import hashlib
-import zlib
 from collections.abc import Callable
 
 import pyarrow as pa
@@ -77,7 +76,8 @@ def token_file_contents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents as token files in scratch space, and describe each as it is read back."""
     folder, encoder = scratch_folder(spark), WordEncoder(tokenizer_file("word_bpe_49k.json"))
     write_token_files(corpus.read(spark, data_dir, "documents"), folder, encoder, end_id=2)
-    return _with_digest(read_token_files(spark, folder), zlib.crc32, "ids_crc32 long").drop("token_ids")
+    docs = read_token_files(spark, folder, packed=True)
+    return docs.selectExpr("doc_id", "start", "length(token_ids) div 4 AS n_tokens", "crc32(token_ids) AS ids_crc32")
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

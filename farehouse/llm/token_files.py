@@ -21,13 +21,13 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
+from pyspark import Broadcast, TaskContext, cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from farehouse.llm import elias_fano
-from farehouse.llm.arrays import as_lists, bounds_of, flat_bytes, run_starts
+from farehouse.llm.arrays import as_binaries, as_lists, bounds_of, flat_bytes, run_starts
 from farehouse.llm.frames import parts_for, slices, stored, total_text_bytes
 from farehouse.llm.words import Words, text_bytes
 from farehouse.operators.running import running_total
@@ -99,6 +99,16 @@ class WordEncoder(TextEncoder):
         return ids
 
 
+class _Shipped:
+    """Unpickles as the encoder itself. A plain broadcast would fail for a class that executors cannot import."""
+
+    def __init__(self, encoder: TextEncoder) -> None:
+        self._encoder = encoder
+
+    def __reduce__(self) -> tuple:
+        return cloudpickle.loads, (cloudpickle.dumps(self._encoder),)
+
+
 def _write_shard(folder: str, width: int, parts: Iterable[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> dict:
     """Write ``parts`` (doc_id values, token counts and tokens) as a new shard, and describe it."""
     storage, base = open_folder(folder)
@@ -116,8 +126,10 @@ def _write_shard(folder: str, width: int, parts: Iterable[tuple[np.ndarray, np.n
 
 
 def _write_shards(
-    batches: Iterable[pa.RecordBatch], folder: str, encoder: TextEncoder, end_id: int, shard_bytes: int
+    batches: Iterable[pa.RecordBatch], folder: str, shared: Broadcast[TextEncoder], end_id: int, shard_bytes: int
 ) -> Iterator[pa.RecordBatch]:
+    encoder = shared.value
+
     def encoded(docs: pa.RecordBatch) -> tuple:
         tokens, bounds = encoder.encode(docs["text"])
         return docs["doc_id"].to_numpy().copy(), np.diff(bounds) + 1, np.insert(tokens, bounds[1:], end_id)
@@ -151,8 +163,13 @@ def write_token_files(
     busy_cores = min(parts_for(size, _ENCODE_BYTES), spark.sparkContext.defaultParallelism)
     tasks = max(parts_for(size, shard_bytes), busy_cores)
     order = "doc_id", F.xxhash64("text")
-    write = partial(_write_shards, folder=folder, encoder=encoder, end_id=end_id, shard_bytes=shard_bytes)
-    shards = stored(docs.repartitionByRange(tasks, *order).sortWithinPartitions(*order).mapInArrow(write, _SHARD))
+    # A worker loads a broadcast once for all its tasks. Each tokenizer it loaded would leave some megabytes behind.
+    shared = spark.sparkContext.broadcast(_Shipped(encoder))
+    write = partial(_write_shards, folder=folder, shared=shared, end_id=end_id, shard_bytes=shard_bytes)
+    try:
+        shards = stored(docs.repartitionByRange(tasks, *order).sortWithinPartitions(*order).mapInArrow(write, _SHARD))
+    finally:
+        shared.destroy()
 
     placed = running_total(shards, [], ["task", "number"], F.col("n_tokens"), band=F.expr("task div 1024"))
     manifest = placed.selectExpr(*shards.drop("task", "number").columns, "running_total - n_tokens AS start")
@@ -191,21 +208,27 @@ class TokenShard:
         return self.tokens(*self.boundaries.take(np.array([number, number + 1])))
 
 
-def _read_shards(batches: Iterable[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBatch]:
+def _read_shards(batches: Iterable[pa.RecordBatch], folder: str, packed: bool) -> Iterator[pa.RecordBatch]:
     for entry in (entry for batch in batches for entry in batch.to_pylist()):
         shard = TokenShard(folder, entry["shard"])
         for numbers in np.array_split(np.arange(len(shard)), parts_for(len(shard), 1 << 16)):
             cuts = np.flatnonzero(run_starts(shard.boundaries.take(numbers) // _READ_TOKENS))
             for docs in np.split(numbers, cuts[1:]):
                 bounds = shard.boundaries.take(np.append(docs, docs[-1] + 1))
-                lists = as_lists(shard.tokens(bounds[0], bounds[-1]).astype(np.int32), bounds - bounds[0])
+                tokens, offsets = shard.tokens(bounds[0], bounds[-1]).astype("<i4"), bounds - bounds[0]
+                ids = as_binaries(tokens.view(np.uint8), 4 * offsets) if packed else as_lists(tokens, offsets)
                 starts = entry["start"] + bounds[:-1]
-                yield pa.record_batch({"doc_id": shard.doc_ids.take(docs), "start": starts, "token_ids": lists})
+                yield pa.record_batch({"doc_id": shard.doc_ids.take(docs), "start": starts, "token_ids": ids})
+
 
+def read_token_files(spark: SparkSession, folder: str, packed: bool = False) -> DataFrame:
+    """A row for each document of a token folder: ``doc_id``, ``start`` (the ids before it) and ``token_ids``.
 
-def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
-    """A row for each document of a token folder: ``doc_id``, ``start`` (the ids before it) and ``token_ids``."""
+    The ids are an array or, if ``packed``, one binary of little-endian unsigned 32-bit integers. Spark's own functions
+    can hash that, which saves each task a second Python worker.
+    """
     folder = files.qualified(spark, folder)
     manifest = spark.read.parquet(f"{folder}/manifest").select("shard", "start")
     spread = manifest.repartitionByRange(max(manifest.count(), 1), "start")
-    return spread.mapInArrow(partial(_read_shards, folder=folder), "doc_id long, start long, token_ids array<int>")
+    schema = f"doc_id long, start long, token_ids {'binary' if packed else 'array<int>'}"
+    return spread.mapInArrow(partial(_read_shards, folder=folder, packed=packed), schema)

@@ -1,4 +1,6 @@
+import os
 import random
+import re
 import zlib
 
 import numpy as np
@@ -70,3 +72,39 @@ def test_the_query_equals_the_library(spark, small_corpus_dir):
     laid = laid_out(texts_by_id(small_corpus_dir), "word_bpe_49k.json", 2)
     expected = {doc_id: (start, len(ids), zlib.crc32(np.array(ids, "<u4"))) for doc_id, (start, ids) in laid.items()}
     assert by_id(queries.token_file_contents(spark, small_corpus_dir), "start", "n_tokens", "ids_crc32") == expected
+
+
+def test_a_worker_loads_the_encoder_once_however_many_shards_it_writes(spark, tmp_path):
+    loads, folder = tmp_path / "loads", str(tmp_path / "tokens")
+
+    class NotingEncoder(WordEncoder):
+        def __setstate__(self, state: dict) -> None:
+            vars(self).update(state)
+            with loads.open("a") as file:
+                file.write(f"{os.getpid()}\n")
+
+    cores = spark.sparkContext.defaultParallelism
+    texts = {n: prose(n, 100) for n in range(8 * cores)}
+    encoder = NotingEncoder(tokenizer_file("word_bpe_49k.json"))
+    manifest = write_token_files(frame(spark, list(texts.items())), folder, encoder, 2, shard_bytes=1000)
+    workers = loads.read_text().split()
+    assert manifest.count() > 3 * cores
+    assert len(workers) == len(set(workers))
+    assert by_id(read_token_files(spark, folder), "start", "token_ids") == laid_out(texts, "word_bpe_49k.json", 2)
+
+
+def test_the_query_reads_and_digests_with_one_python_worker_for_each_task(spark, tmp_path, capsys):
+    frame(spark, [(1, "a")]).write.parquet(str(tmp_path / "documents.parquet"))
+    contents = queries.token_file_contents(spark, str(tmp_path))
+    contents.explain()
+    assert re.findall(r"\w*(?:Python|Arrow|Pandas)\w*", capsys.readouterr().out) == ["MapInArrow"]
+    assert contents.dtypes == [(name, "bigint") for name in ("doc_id", "start", "n_tokens", "ids_crc32")]
+
+
+@pytest.mark.parametrize("end_id", [2, 70_000])
+def test_packed_ids_take_four_bytes_whatever_their_width_in_the_files(spark, tmp_path, end_id):
+    texts, encoder = dict(enumerate(ODD_TEXTS)), WordEncoder(tokenizer_file("word_bpe_49k.json"))
+    write_token_files(frame(spark, list(texts.items())), str(tmp_path), encoder, end_id)
+    laid = laid_out(texts, "word_bpe_49k.json", end_id)
+    expected = {doc_id: (start, np.array(ids, "<u4").tobytes()) for doc_id, (start, ids) in laid.items()}
+    assert by_id(read_token_files(spark, str(tmp_path), packed=True), "start", "token_ids") == expected
